@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.functions.periods import DAILY, HOURLY, Grain
 from flowtally.operators.activity import KEY, MEASURES
-from flowtally.operators.flows import read_calls
+from flowtally.operators.flows import read_calls, with_trigger_time
 from flowtally.operators.joins import union_all
 from flowtally.plans.defaults import INSTALMENTS
 from flowtally.sources.inputs import Inputs
+from flowtally.sources.scratch import materialize
 from flowtally.sources.store import without_bookkeeping
 from flowtally.streaming.activity import start_activity, start_activity_windows, start_top_agents
 from flowtally.streaming.legs import start_flow_legs
@@ -47,12 +48,17 @@ def stream_activity_daily(
 
 
 def stream_activity_windows(
-    spark: SparkSession, data_dir: str, *, instalments: int = INSTALMENTS, delay: str = "7 days"
+    spark: SparkSession, data_dir: str, *, instalments: int = INSTALMENTS
 ) -> DataFrame:
-    """Hourly activity as a feed of final rows, each emitted once `delay` has passed."""
+    """Hourly activity as a feed of final rows, each hour appended as soon as the next has flows.
+
+    That job cannot take late responses, so history is fed to it in the order of trigger time.
+    """
     inputs = Inputs(spark, data_dir)
-    job = partial(start_activity_windows, grain=HOURLY, delay=delay)
-    store = replay(inputs, _responses(inputs, instalments), job)
+    timed = with_trigger_time(inputs.table("responses"), inputs.table("units"), how="left")
+    parts = in_order_of(materialize(timed), "coalesce(unix_seconds(event_time), 0)", instalments)
+    deliveries = {"responses": [part.drop("event_time") for part in parts]}
+    store = replay(inputs, deliveries, partial(start_activity_windows, grain=HOURLY))
     return without_bookkeeping(store.activity_windows(HOURLY).read())
 
 

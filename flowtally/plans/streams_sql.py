@@ -1,15 +1,10 @@
 """The results of the `streams` plans in SQL, where no batch plan already gives the same."""
 
-from flowtally.plans.activity_sql import ACTIVITY_HOURLY, LEGS
+from flowtally.plans.activity_sql import ACTIVITY_HOURLY
 from flowtally.plans.balances_sql import BALANCES_HOURLY, FIRST_CHECKS
 from flowtally.plans.pricing_sql import usd_sum
 from flowtally.plans.users_sql import DAILY_CALLS
 
-# Holds as long as no response is more than the seven days late that the stream waits.
-SETTLED_HOURLY_ACTIVITY = f"""
-FROM ({ACTIVITY_HOURLY})
-WHERE (period + 1) * 3600 <= (SELECT max(seconds) - 7 * 86400 FROM ({LEGS}))"""
-
 SLIDING_LEADERBOARDS = f"""
 WITH hourly AS MATERIALIZED ({ACTIVITY_HOURLY}),
 totals AS (
