@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named
 
-EXACT_USD = "DECIMAL(38, 2)"
-
 # From here on doubles lie more than a cent apart, so rounding to cents gives the same double.
 _COARSER_THAN_CENTS = 2**46
 _FRACTION_BITS = 58
+_BLOCK_USD = 2**20
 
 
 def round_cents(value: str) -> Column:
@@ -39,12 +38,18 @@ def usable_rate(rate: str) -> Column:
 
 def exact_sum(value: str) -> Column:
     """The sum of USD values as a decimal, for further arithmetic that must stay exact."""
-    return F.expr(f"sum(CAST({value} AS {EXACT_USD}))")
+    return F.expr(f"sum(CAST({value} AS DECIMAL(38, 2)))")
 
 
 def usd_sum(value: str) -> Column:
-    """The sum of USD values, exact to the cent in any row order; null if all of them are."""
-    return F.expr(f"double(sum(CAST({value} AS {EXACT_USD})))")
+    """The sum of USD values, exact to the cent in any row order; null if all of them are.
+
+    Each value is split into whole blocks of about a million dollars and the remaining cents.
+    Both are whole numbers, which add up exactly and several times faster than decimals.
+    """
+    blocks = f"rint(({value}) / {_BLOCK_USD})"
+    cents = f"bigint(rint((({value}) - {blocks} * {_BLOCK_USD}) * 100))"
+    return F.expr(f"(sum({blocks}) * {_BLOCK_USD * 100} + sum({cents})) / 100")
 
 
 def usd_sums(*names: str) -> list[Column]:

@@ -1,7 +1,7 @@
 """Bring a whole store up to date. This is the job to run at start-up and then on a schedule."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,13 +10,24 @@ from flowtally.functions.money import usd_sum
 from flowtally.functions.periods import DAILY, HOURLY
 from flowtally.jobs.activity import ActivityUpdater
 from flowtally.jobs.catalog import add_missing_tokens
+from flowtally.jobs.parallel import side_by_side
 from flowtally.jobs.snapshots import snapshot_if_due
 from flowtally.operators.flows import flow_legs, high_water_mark, responses_after
+from flowtally.operators.joins import union_all
 from flowtally.operators.valuation import CurrentPricing
-from flowtally.sources.inputs import Inputs, require_rows
+from flowtally.sources.inputs import LEDGER_TABLES, Inputs, require_rows
 from flowtally.sources.scratch import materialize
 from flowtally.sources.store import Store
 
+CATCH_UP_INPUTS = (
+    *LEDGER_TABLES,
+    "balances",
+    "asset_definitions",
+    "asset_metadata",
+    "metadata_fetches",
+    "rates",
+)
+
 
 def catch_up(inputs: Inputs, store: Store, now: datetime | None = None) -> None:
     """Complete the catalogue, then update hourly activity, daily activity and the snapshot.
@@ -46,12 +57,16 @@ def catch_up(inputs: Inputs, store: Store, now: datetime | None = None) -> None:
     )
 
     pricing = CurrentPricing(rates, store.catalog.read())
-    for updater in behind:
-        update = updater.add(responses_after(legs, updater.cursor), pricing, batch=updater.cursor)
-        updater.commit(update, cursor=newest)
-    snapshot_if_due(
-        inputs.table("balances"), inputs.table("asset_definitions"), pricing, store, now
-    )
+
+    def update(updater: ActivityUpdater) -> None:
+        unseen = responses_after(legs, updater.cursor)
+        updater.commit(updater.add(unseen, pricing, batch=updater.cursor), cursor=newest)
+
+    def snapshot() -> None:
+        balances, definitions = inputs.table("balances"), inputs.table("asset_definitions")
+        snapshot_if_due(balances, definitions, pricing, store, now)
+
+    side_by_side(inputs.spark, [*(partial(update, updater) for updater in behind), snapshot])
 
 
 def store_summary(store: Store) -> DataFrame:
@@ -75,4 +90,4 @@ def store_summary(store: Store) -> DataFrame:
         )
         for job, (table, value) in tables.items()
     ]
-    return reduce(DataFrame.unionByName, summaries)
+    return union_all(*summaries)

@@ -24,18 +24,20 @@ def exchange_ratios(legs: DataFrame, max_fee: int) -> DataFrame:
         .agg(*named(net="sum(if(direction = 'in', amount, -amount))"))
         .where(f"abs(net) > if(asset IS NULL, {max_fee:d}, 0)")
     )
+    side = "struct(net, asset)"
     exchanges = (
         net.groupBy("aa_response_id")
-        .agg(*named(assets="count(*)", got="max(struct(net, asset))", gave="min(struct(net, asset))"))
+        .agg(*named(assets="count(*)", got=f"max({side})", gave=f"min({side})"))
         .where("assets = 2 AND got.net > 0 AND gave.net < 0")
         .selectExpr(
             """stack(2, got.asset, gave.asset, ln(-gave.net / got.net),
                         gave.asset, got.asset, ln(-got.net / gave.net)) AS (asset, other, ratio)"""
         )
     )
+    quartiles = "percentile_approx(ratio, array(0.25, 0.5, 0.75), 1000)"
     return (
         exchanges.groupBy("asset", "other")
-        .agg(*named(exchanges="count(*)", q="percentile_approx(ratio, array(0.25, 0.5, 0.75), 1000)"))
+        .agg(*named(exchanges="count(*)", q=quartiles))
         .selectExpr("asset", "other", "exchanges", "q[1] AS log_ratio", "q[2] - q[0] AS spread")
     )
 

@@ -24,7 +24,7 @@ _LEAST_SPREAD = 1e-12
 def agent_features(responses: DataFrame) -> DataFrame:
     """Each agent's size, audience, and shares of bounced, answered and agent-sent triggers."""
     per_sender = responses.groupBy("aa_address", "trigger_address").agg(
-        *named(responses="count(*)", bounces="count_if(bounced = 1)", replies="count(response_unit)")
+        *named(responses="count(*)", bounces="sum(bounced)", replies="count(response_unit)")
     )
     return (
         with_is_agent(per_sender, "trigger_address", responses)

@@ -17,7 +17,7 @@ from flowtally.sources.scratch import scratch_table
 
 
 def _members(responses: DataFrame) -> DataFrame:
-    """Each agent's users, with its audience's `size` and the number of users `left` from each on."""
+    """Each agent's users, with its audience's `size` and how many are `left` from each one on."""
     members = scratch_table(
         responses.selectExpr("aa_address AS address", "trigger_address AS member").distinct()
     )
@@ -70,7 +70,7 @@ def _candidates(members: DataFrame, union_per_shared: int) -> DataFrame:
 
 
 def audience_overlap(responses: DataFrame, union_per_shared: int = 10) -> DataFrame:
-    """All pairs of agents whose audiences have a Jaccard index of 1 / `union_per_shared` or more."""
+    """All pairs of agents that share at least one in `union_per_shared` of their joint users."""
     members = _members(responses)
     # Candidates are verified from the last user that they were seen to share. That user is
     # looked up again, which keeps pairs with no further one in the inner joins.

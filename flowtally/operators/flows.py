@@ -112,19 +112,32 @@ def _count_responses(responses: DataFrame) -> tuple[int, bool]:
     return total or 0, (most or 0) >= _CROWDED_IN_SAMPLE
 
 
+def _all_legs(calls: DataFrame, outputs: DataFrame, crowded: bool, hint: str | None) -> DataFrame:
+    """Legs of both directions. For a crowd, inflows get their own join on unit and payee.
+
+    That join spreads a crowded unit over the tasks, and does not pair each of its responses with
+    each of its outputs.
+    """
+    if not crowded:
+        return legs_in_one_pass(calls, outputs, hint)
+    return inflow_legs(calls, outputs).unionByName(outflow_legs(calls, outputs))
+
+
+def call_legs(calls: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The legs of stored calls. Spark knows the size of stored rows and picks the join itself."""
+    return _all_legs(calls, outputs, crowded=_count_responses(calls)[1], hint=None)
+
+
 def flow_legs(ledger: Ledger, direction: Literal["in", "out"] | None = None) -> DataFrame:
     """Every payment into or out of an agent, or those of one direction.
 
     The responses are counted first, which only decides how to join. A small batch is broadcast,
-    so that a refresh shuffles neither units nor outputs. If one unit triggered a crowd of
-    agents, inflows get their own join on unit and payee, which spreads that unit over the tasks
-    and does not pair each of its responses with each of its outputs.
+    so that a refresh shuffles neither units nor outputs.
     """
     count, crowded = _count_responses(ledger.responses)
     hint = join_hint(ledger.responses.sparkSession, count * _RESPONSE_BYTES)
     calls = with_trigger_time(ledger.responses.hint(hint), ledger.units)
-    if direction is None and not crowded:
-        return legs_in_one_pass(calls, ledger.outputs, hint)
-    inflows = inflow_legs(calls.hint(hint), ledger.outputs)
-    outflows = outflow_legs(calls.hint(hint), ledger.outputs)
-    return {"in": inflows, "out": outflows, None: inflows.unionByName(outflows)}[direction]
+    if direction is None:
+        return _all_legs(calls, ledger.outputs, crowded, hint)
+    one_way = {"in": inflow_legs, "out": outflow_legs}[direction]
+    return one_way(calls.hint(hint), ledger.outputs)

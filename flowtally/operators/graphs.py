@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named
-from flowtally.sources.scratch import scratch_table, scratch_table_with
+from flowtally.operators.joins import join_hint, union_all
+from flowtally.sources.scratch import materialize_with, scratch_table, scratch_table_with
+
+# A node with its state in a hash table.
+_NODE_BYTES = 80
 
 
 def forest_roots(links: DataFrame) -> DataFrame:
@@ -50,8 +54,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moved towards smaller nodes until each component is a star, which takes few steps even on
     long paths (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
     """
-    pairs = edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
-    pairs, seen = scratch_table_with(pairs.distinct(), moved="count(*)")
+    pairs = edges.selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
+    pairs, seen = scratch_table_with(pairs.where("high != low").distinct(), moved="count(*)")
     while seen["moved"]:
         # Large star: a node's larger neighbours move to its smallest neighbour.
         lowest = pairs.groupBy("high").agg(*named(lowest="min(low)"))
@@ -61,7 +65,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Small star: a node's smaller neighbours move to the smallest of them.
         lowest = hooked.groupBy("high").agg(*named(lowest="min(low)"))
         gathered = hooked.join(lowest, "high").selectExpr(
-            "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
+            "if(low = lowest, high, low) AS high",
+            "lowest AS low",
+            "moved OR low != lowest AS moved",
         )
         pairs, seen = scratch_table_with(
             gathered.groupBy("high", "low").agg(*named(moved="bool_or(moved)")),
@@ -70,33 +76,59 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return pairs.selectExpr("high AS node", "low AS component")
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Edges between node numbers, with the `share` of its score that the source sends along each.
+
+    The edges of a source with very many are dealt over several `shard`s. Every node also gets
+    an empty link to itself, so that one without incoming edges stays in the scores.
+    """
+    sources = nodes.selectExpr("node AS src", "number", "degree", "shards AS own_shards")
+    targets = nodes.selectExpr("node AS dst", "number AS target", "shards")
+    shard = "pmod(hash(target), own_shards)"
+    return (
+        edges.join(sources, "src")
+        .join(targets, "dst")
+        .selectExpr("number", f"{shard} AS shard", "target", "shards", "1 / degree AS share")
+        .union(nodes.selectExpr("number", "0L", "number", "shards", "0D"))
+    )
+
+
+def page_rank(
+    edges: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_shard: int = 10_000
+) -> DataFrame:
     """The PageRank `score` of each `node` of a graph of distinct (`src`, `dst`) edges.
 
     Scores start even and add up to 1. A node without outgoing edges shares its score with all.
+    The links are partitioned once and stay where they are; only scores move in each iteration.
     """
     edges = scratch_table(edges)
-    ends = edges.selectExpr("stack(2, src, 1, dst, 0) AS (node, leaving)")
-    nodes, seen = scratch_table_with(
-        ends.groupBy("node").agg(*named(degree="sum(leaving)")), count="count(*)"
-    )
-    count = seen["count"] or 1
-    links = scratch_table(
-        edges.join(nodes.withColumnRenamed("node", "src"), "src").select("src", "dst", "degree")
+    degrees = (
+        edges.selectExpr("stack(2, src, 1, dst, 0) AS (node, leaving)")
+        .groupBy("node")
+        .agg(*named(degree="sum(leaving)", shards=f"sum(leaving) div {edges_per_shard:d} + 1"))
     )
-    base, received = 1 / count, nodes.selectExpr("node AS src", "0D AS received").limit(0)
-    for _ in range(iterations):
-        score = f"({base!r}D + {damping!r}D * coalesce(received, 0))"
-        received, seen = scratch_table_with(
-            links.join(received, "src", "left")
-            .groupBy(*named(src="dst"))
-            .agg(*named(received=f"sum({score} / degree)")),
-            passed="coalesce(sum(received), 0)",
-        )
-        base = (1 - damping * seen["passed"]) / count
-    return nodes.join(received.withColumnRenamed("src", "node"), "node", "left").selectExpr(
-        "node", f"{base!r}D + {damping!r}D * coalesce(received, 0) AS score"
+    nodes, seen = scratch_table_with(
+        degrees.withColumn("number", F.monotonically_increasing_id()), count="greatest(count(*), 1)"
     )
+    count = seen["count"]
+    hint = join_hint(edges.sparkSession, count * _NODE_BYTES)
+    links = _links(edges, nodes).repartition("number", "shard").persist()
+    scores = nodes.selectExpr("number", "shards", f"1 / {count} AS score")
+    try:
+        for _ in range(iterations):
+            sent = scores.selectExpr("number", "score", "explode(sequence(0, shards - 1)) AS shard")
+            received, seen = materialize_with(
+                links.join(sent.hint(hint), ["number", "shard"])
+                .groupBy("target", "shards")
+                .agg(*named(received=f"{damping!r}D * sum(score * share)")),
+                passed_on="coalesce(sum(received), 0)",
+            )
+            # Whatever was not passed on along an edge is shared evenly.
+            score = f"received + {(1 - seen['passed_on']) / count!r}D"
+            scores = received.selectExpr("target AS number", "shards", f"{score} AS score")
+    finally:
+        links.unpersist()
+    return nodes.join(scores.hint(hint), "number").select("node", "score")
 
 
 def earliest_arrivals(transfers: DataFrame, sources: DataFrame, start: datetime) -> DataFrame:
@@ -105,15 +137,19 @@ def earliest_arrivals(transfers: DataFrame, sources: DataFrame, start: datetime)
     The `node`s of `sources` are reached at `start`. Each step follows only the nodes whose
     arrival improved in the step before, until none does.
     """
-    moment = F.lit(start)
-    transfers = scratch_table(transfers.where(F.col("time") >= moment).where("src != dst").distinct())
-    reached = sources.select("node", *named(reached_at=moment, improved="true"))
+    usable = transfers.where(F.col("time") >= F.lit(start)).where("src != dst")
+    usable = scratch_table(usable.distinct())
+    reached = sources.select("node", *named(reached_at=F.lit(start), improved="true"))
     while True:
-        offers = transfers.join(
-            reached.where("improved"), F.expr("src = node AND time >= reached_at")
+        reached, seen = materialize_with(reached, improved="count_if(improved)")
+        if not seen["improved"]:
+            return reached.drop("improved")
+        hint = join_hint(transfers.sparkSession, seen["improved"] * _NODE_BYTES)
+        offers = usable.join(
+            reached.where("improved").hint(hint), F.expr("src = node AND time >= reached_at")
         ).selectExpr("dst AS node", "time AS offered")
-        merged = (
-            offers.unionByName(reached.drop("improved"), allowMissingColumns=True)
+        reached = (
+            union_all(offers, reached)
             .groupBy("node")
             .agg(*named(known="min(reached_at)", offered="min(offered)"))
             .selectExpr(
@@ -122,6 +158,3 @@ def earliest_arrivals(transfers: DataFrame, sources: DataFrame, start: datetime)
                 "least(known, offered) IS DISTINCT FROM known AS improved",
             )
         )
-        reached, seen = scratch_table_with(merged, improved="count_if(improved)")
-        if not seen["improved"]:
-            return reached.drop("improved")

@@ -13,9 +13,19 @@ from flowtally.sources.scratch import materialize
 
 
 def _snapshot_hours(snapshots: DataFrame) -> DataFrame:
-    """Each hour that has a snapshot, with the next one. One row per hour is safe to broadcast."""
-    hours = snapshots.select("period").distinct()
-    return hours.selectExpr("period", "lead(period) OVER (ORDER BY period) AS next_period")
+    """Each hour that has a snapshot, with its neighbours.
+
+    At one row per hour of history, this is safe to sort in one task and to broadcast.
+    """
+    return (
+        snapshots.select("period")
+        .distinct()
+        .selectExpr(
+            "period",
+            "lag(period) OVER (ORDER BY period) AS previous_period",
+            "lead(period) OVER (ORDER BY period) AS next_period",
+        )
+    )
 
 
 def tvl_coverage(balances: DataFrame, definitions: DataFrame, pricing: CurrentPricing) -> DataFrame:
@@ -57,40 +67,52 @@ def tvl_change_attribution(holdings: DataFrame, pricing: HistoricPricing) -> Dat
     `price_effect` is what the old balances gained from new prices, and `holding_effect` is the
     rest. Only assets with a price at both hours take part.
 
-    Each holding is the old side of one step and the new side of another, and each value depends
-    on one side only, so the two snapshots never have to be joined.
+    A holding is the new side of the step that ends at its hour and the old side of the next one.
+    It is valued for both in one pass, so the snapshots never have to be joined to each other.
     """
-    step = ["period", "previous_period"]
-    holdings = materialize(holdings)
-    roles = _snapshot_hours(holdings).where("next_period IS NOT NULL")
-    roles = roles.selectExpr(
-        "next_period AS period",
-        "period AS previous_period",
-        "stack(2, period, true, next_period, false) AS (held_at, is_old)",
+    hours = F.broadcast(materialize(_snapshot_hours(holdings)))
+    needed = materialize(
+        holdings.join(hours, "period")
+        .selectExpr("asset", "stack(3, previous_period, period, next_period) AS period")
+        .where("period IS NOT NULL")
+        .distinct()
     )
-    sides = holdings.withColumnRenamed("period", "held_at").join(F.broadcast(roles), "held_at")
-
-    needed = sides.select("asset", *step).distinct()
-    needed = materialize(needed.selectExpr("*", "stack(2, period, previous_period) AS hour"))
     prices = (
-        pricing.with_unit_price(needed, F.col("hour"))
-        .groupBy("asset", *step)
-        .agg(*named(old_price="min_by(unit_price, hour)", new_price="max_by(unit_price, hour)"))
-        .where("old_price IS NOT NULL AND new_price IS NOT NULL")
+        pricing.with_unit_price(needed, F.col("period"))
+        .selectExpr(
+            "asset",
+            "period",
+            "lag(unit_price) OVER (PARTITION BY asset ORDER BY period) AS previous_price",
+            "unit_price AS price",
+            "lead(unit_price) OVER (PARTITION BY asset ORDER BY period) AS next_price",
+        )
+        .where("price IS NOT NULL")
     )
-    return (
-        join_null_safe(sides, prices, ["asset", *step], "inner")
-        .withColumns({"at_old": usd("balance", "old_price"), "at_new": usd("balance", "new_price")})
-        .groupBy(*step, "address")
-        .agg(
-            *named(
-                before=exact_sum("if(is_old, at_old, 0)"),
-                repriced=exact_sum("if(is_old, at_new, 0)"),
-                after=exact_sum("if(is_old, 0, at_new)"),
-            )
+    values = {
+        "before": usd("balance", "if(next_price IS NULL, NULL, price)"),
+        "repriced": usd("balance", "next_price"),
+        "after": usd("balance", "if(previous_price IS NULL, NULL, price)"),
+    }
+    sides = (
+        join_null_safe(holdings, prices, ["asset", "period"], "inner")
+        .withColumns(values)
+        .groupBy("period", "address")
+        .agg(*named(**{name: exact_sum(name) for name in values}))
+        .join(hours, "period")
+        .selectExpr(
+            "address",
+            """stack(2, period, previous_period, NULL, NULL, after,
+                        next_period, period, before, repriced, NULL)
+               AS (period, previous_period, before, repriced, after)""",
         )
+        .where("coalesce(before, after) IS NOT NULL")
+    )
+    return (
+        sides.groupBy("period", "previous_period", "address")
+        .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in values}))
         .selectExpr(
-            *step,
+            "period",
+            "previous_period",
             "address",
             "double(before) AS usd_before",
             "double(after) AS usd_after",

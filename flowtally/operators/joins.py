@@ -37,40 +37,36 @@ def join_hint(spark: SparkSession, size_in_bytes: int) -> str:
     return "shuffle_hash" if size_in_bytes <= partitions * _HASH_TABLE_BYTES else "merge"
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which a null key, the native coin, matches itself. Keys come from `left`."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(*renamed.values())
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
-    key: str,
-    *,
+    *keys: str,
     how: str = "left",
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join facts to a dimension on one key, where null matches null.
+    """Join facts to a dimension, where null matches null.
 
     A dimension within the broadcast limit is broadcast. A larger one is copied `SALTS` times and
     each fact picks a copy by its `spread_by` columns (by default its text columns), so that a
     key like the native coin, with most of the facts, does not land in one task.
     """
-    dimension = dimension.withColumnRenamed(key, "_key")
-    same_key = f"{key} <=> _key"
     if fits_broadcast(dimension):
-        joined = facts.join(F.broadcast(dimension), F.expr(same_key), how)
-    else:
-        spread_by = spread_by or [name for name, kind in facts.dtypes if kind == "string"]
-        salt = f"pmod(xxhash64({', '.join([key, *spread_by])}), {SALTS})"
-        copies = dimension.selectExpr("*", f"explode(sequence(0L, {SALTS - 1})) AS _salt")
-        joined = facts.join(copies, F.expr(f"{same_key} AND {salt} = _salt"), how)
-    return joined.drop("_key", "_salt")
+        return join_null_safe(facts, F.broadcast(dimension), keys, how)
+    spread_by = spread_by or [name for name, kind in facts.dtypes if kind == "string"]
+    salt = f"pmod(xxhash64({', '.join([*keys, *spread_by])}), {SALTS})"
+    copies = dimension.selectExpr("*", f"explode(sequence(0L, {SALTS - 1})) AS _salt")
+    salted = facts.selectExpr("*", f"{salt} AS _salt")
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def union_all(*parts: DataFrame) -> DataFrame:
     """The rows of all parts, with null for the columns that a part lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left equi-join in which a null key, the native coin, matches itself."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())

@@ -19,7 +19,9 @@ from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.scratch import scratch_table, scratch_table_with
 
 
-def agent_transfers(outflows: DataFrame, responses: DataFrame, pricing: CurrentPricing) -> DataFrame:
+def agent_transfers(
+    outflows: DataFrame, responses: DataFrame, pricing: CurrentPricing
+) -> DataFrame:
     """Payments between agents per payer, payee and asset, each seen once as the payer's outflow."""
     agents = agent_addresses(responses, "payee")
     totals = (
@@ -111,7 +113,7 @@ def trigger_chains(responses: DataFrame) -> DataFrame:
 def origin_users(responses: DataFrame) -> DataFrame:
     """The people behind each agent's calls; `hidden_users` only reach it through other agents."""
     roles = _with_chain(responses).selectExpr(
-        "address", "depth", "stack(2, trigger_address, true, origin_address, false) AS (who, direct)"
+        "*", "stack(2, trigger_address, true, origin_address, false) AS (who, direct)"
     )
     return (
         roles.groupBy("address", "who")
@@ -179,5 +181,5 @@ def fund_tracing(
     After an exploit, this is the widest set of addresses that may hold the proceeds.
     """
     sources = legs.sparkSession.sql("SELECT string(:source) AS node", {"source": source}).dropna()
-    reached = earliest_arrivals(_payments(legs), sources, since).withColumnRenamed("node", "address")
-    return with_is_agent(reached, "address", responses).select("address", "is_agent", "reached_at")
+    reached = with_is_agent(earliest_arrivals(_payments(legs), sources, since), "node", responses)
+    return reached.selectExpr("node AS address", "is_agent", "reached_at")

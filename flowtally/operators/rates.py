@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from flowtally.functions.columns import named
 from flowtally.functions.money import usable_rate
 from flowtally.functions.periods import DAILY, HOURLY, period_of
+from flowtally.operators.joins import union_all
 
 _QUOTE = "struct(valid_from, quote_id, rate)"
 _MICROS_PER_MINUTE = 60 * 10**6
@@ -32,16 +33,14 @@ def rates_at(wanted: DataFrame, quotes: DataFrame) -> DataFrame:
     keeps an older rate from standing in for a null one.
     """
     first_hour = period_of("valid_from - INTERVAL 1 MICROSECOND", HOURLY) + 1
-    offered = quotes.select("pair", *named(rate_hour=first_hour, quote=_QUOTE, wanted="false"))
-    asked = wanted.selectExpr("pair", "rate_hour", "true AS wanted").distinct()
+    offered = quotes.groupBy("pair", *named(rate_hour=first_hour)).agg(
+        *named(quote=f"max({_QUOTE})")
+    )
+    in_force = "last(quote, true) OVER (PARTITION BY pair ORDER BY rate_hour, quote IS NULL)"
     return (
-        offered.unionByName(asked, allowMissingColumns=True)
-        .groupBy("pair", "rate_hour")
-        .agg(*named(quote="max(quote)", wanted="bool_or(wanted)"))
-        .selectExpr(
-            "*", "last(quote, true) OVER (PARTITION BY pair ORDER BY rate_hour) AS in_force"
-        )
-        .where("wanted")
+        union_all(offered, wanted.select("pair", "rate_hour").distinct())
+        .selectExpr("*", f"{in_force} AS in_force")
+        .where("quote IS NULL")
         .selectExpr("pair", "rate_hour", "in_force.rate")
     )
 

@@ -1,16 +1,19 @@
 """Answer a whole table of report requests in one run, each with its own parameters."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named, sums
-from flowtally.functions.money import exact_sum
+from flowtally.functions.money import usd_sums
 from flowtally.functions.periods import DAILY, HOURLY, period_of
 from flowtally.operators.activity import COUNTERS, KEY, MEASURES, USD_AMOUNTS
 from flowtally.operators.catalog import enrich, resolve_assets
+from flowtally.operators.joins import lookup, measured, union_all
 from flowtally.operators.ordering import highest_first, top_k_within
 from flowtally.operators.reports import ACTIVITY_METRICS, COMBINED_METRICS, DEFAULT_LIMIT, MAX_LIMIT
-from flowtally.sources.scratch import materialize, materialize_with
+from flowtally.sources.scratch import materialize
 
 # The reports that can be requested: time series, which need a range, and all the others.
 SERIES_REPORTS = ("address_activity", "address_tvl", "total_tvl", "total_activity")
@@ -24,7 +27,9 @@ REPORTS = (
     "asset_catalog",
 )
 
+_RANGE = ("from_period", "to_period")
 _TIMEFRAME = "if(timeframe = 'daily', 'daily', 'hourly')"
+_METRIC_BIT = f"shiftleft(1, int(array_position(array{ACTIVITY_METRICS}, metric)))"
 
 # A request's scope names the assets it wants. Each activity row is in two scopes.
 _REQUEST_SCOPE = "concat_ws(':', selection, asset_id) AS scope"
@@ -32,10 +37,9 @@ _ROW_SCOPES = "stack(2, 'all', coalesce('token:' || asset, 'native')) AS scope"
 
 
 def _with_selection(requests: DataFrame, metadata: DataFrame) -> DataFrame:
-    selection = "CASE WHEN NOT asset_given THEN 'all' WHEN asset IS NULL THEN 'native' ELSE 'token' END"
-    if_given = {
-        name: F.expr(f"if(asset_given, {name}, NULL)") for name in ("asset_id", "decimals", "symbol")
-    }
+    selection = "if(asset_given, if(asset IS NULL, 'native', 'token'), 'all')"
+    details = ("asset_id", "decimals", "symbol")
+    if_given = {name: F.expr(f"if(asset_given, {name}, NULL)") for name in details}
     resolved = resolve_assets(requests, "asset", metadata, spread_by=("request_id",))
     return resolved.withColumns({"selection": F.expr(selection), **if_given})
 
@@ -85,31 +89,32 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _match_periods(questions: DataFrame, facts: DataFrame, on: list[str]) -> DataFrame:
-    """Pair each question with the facts in its timeframe and range that agree with it on `on`.
-
-    Ranges are cut to the span of the facts and spelled out period by period. That makes it an
-    equi-join, in which a question never meets a fact that it does not want.
-    """
-    facts, span = materialize_with(
-        facts,
-        **{
-            f"{bound}_{timeframe}": f"coalesce({bound}(if(timeframe = '{timeframe}', period, NULL)), 0)"
-            for bound in ("min", "max")
-            for timeframe in ("hourly", "daily")
-        },
-    )
-    first = f"greatest(from_period, if(timeframe = 'daily', {span['min_daily']}, {span['min_hourly']}))"
-    last = f"least(to_period, if(timeframe = 'daily', {span['max_daily']}, {span['max_hourly']}))"
-    per_period = questions.where(f"from_period <= to_period AND {first} <= {last}").selectExpr(
-        "*", f"explode(sequence({first}, {last})) AS period"
+def _scoped_facts(hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    return union_all(
+        hourly.selectExpr("'hourly' AS timeframe", _ROW_SCOPES, *KEY, *MEASURES),
+        daily.selectExpr("'daily' AS timeframe", _ROW_SCOPES, *KEY, *MEASURES),
     )
-    return per_period.join(facts, ["timeframe", "period", *on])
 
 
-def _both_timeframes(hourly: DataFrame, daily: DataFrame) -> DataFrame:
-    return hourly.selectExpr("'hourly' AS timeframe", *KEY, *MEASURES).unionByName(
-        daily.selectExpr("'daily' AS timeframe", *KEY, *MEASURES)
+def _per_period(questions: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
+    """Each question once for every `period` of its range that the facts of its timeframe span.
+
+    Matching is then an equi-join, in which a question never meets a fact that it does not want.
+    """
+    spans = union_all(
+        *(
+            rows.selectExpr(f"'{name}' AS timeframe", "min(period) AS first", "max(period) AS last")
+            for name, rows in facts.items()
+        )
+    )
+    return (
+        questions.join(F.broadcast(spans), "timeframe")
+        .where("from_period <= to_period AND from_period <= last AND to_period >= first")
+        .selectExpr(
+            *questions.columns,
+            "explode(sequence(greatest(from_period, first), least(to_period, last))) AS period",
+        )
+        .drop("from_period", "to_period")
     )
 
 
@@ -118,12 +123,12 @@ def batch_address_activity(
 ) -> DataFrame:
     """The rows of every `address_activity` request, under its `request_id`."""
     questions = _with_selection(requests.where("report = 'address_activity'"), metadata).selectExpr(
-        "request_id", "address", f"{_TIMEFRAME} AS timeframe", "from_period", "to_period", _REQUEST_SCOPE
-    )
-    facts = enrich(_both_timeframes(hourly, daily), metadata).selectExpr("*", _ROW_SCOPES)
-    return _match_periods(questions, facts, ["address", "scope"]).select(
-        "request_id", *KEY, *MEASURES, "decimals", "symbol"
+        "request_id", "address", _REQUEST_SCOPE, f"{_TIMEFRAME} AS timeframe", *_RANGE
     )
+    wanted = _per_period(questions, {"hourly": hourly, "daily": daily})
+    facts = _scoped_facts(hourly, daily)
+    answers = facts.join(wanted, ["timeframe", "period", "address", "scope"])
+    return enrich(answers.select("request_id", *KEY, *MEASURES), metadata, ("request_id",))
 
 
 def batch_top_agents(
@@ -131,33 +136,34 @@ def batch_top_agents(
 ) -> DataFrame:
     """The leaderboard of every valid `top_agents` request, under its `request_id`.
 
-    Requests that differ only in their limit are one question, which is ranked once.
+    Requests for the same range and assets are one question. Its sums are computed once, and
+    ranked once for each metric that was asked for.
     """
-    parameters = ["timeframe", "scope", "from_period", "to_period", "metric"]
-    valid = _with_status_and_defaults(requests.where("report = 'top_agents'")).where("status = 'ok'")
+    parameters = ["timeframe", "scope", *_RANGE]
+    checked = _with_status_and_defaults(requests.where("report = 'top_agents'"))
     asked = materialize(
-        _with_selection(valid, metadata)
-        .selectExpr("*", _REQUEST_SCOPE)
-        .select("request_id", "row_limit", *parameters)
+        _with_selection(checked.where("status = 'ok'"), metadata).selectExpr(
+            "request_id", "metric", "row_limit", "timeframe", _REQUEST_SCOPE, *_RANGE
+        )
     )
-    questions = asked.groupBy(*parameters).agg(*named(question="min(request_id)"))
-    facts = (
-        _both_timeframes(hourly, daily)
-        .selectExpr("*", _ROW_SCOPES)
-        .groupBy("timeframe", "scope", "period", "address")
-        .agg(*named(**{name: exact_sum(name) for name in USD_AMOUNTS}), *sums(*COUNTERS))
+    questions = asked.groupBy(*parameters).agg(
+        *named(question="min(request_id)", metrics=f"bit_or({_METRIC_BIT})")
     )
-    score = " ".join(f"WHEN '{metric}' THEN {metric}" for metric in ACTIVITY_METRICS)
-    totals = (
-        _match_periods(questions, facts, ["scope"])
-        .groupBy("question", "metric", "address")
-        .agg(*named(**{name: f"double(sum({name}))" for name in USD_AMOUNTS}), *sums(*COUNTERS))
-        .selectExpr("*", f"CASE metric {score} END AS score")
+    wanted = measured(_per_period(questions, {"hourly": hourly, "daily": daily}))
+    facts = _scoped_facts(hourly, daily)
+    scores = ", ".join(f"'{metric}', double({metric})" for metric in ACTIVITY_METRICS)
+    entries = (
+        lookup(facts, wanted, "timeframe", "scope", "period", how="inner", spread_by=["address"])
+        .groupBy("question", "metrics", "address")
+        .agg(*usd_sums(*USD_AMOUNTS), *sums(*COUNTERS))
+        .selectExpr("*", f"explode(map({scores})) AS (metric, score)")
+        .where(f"metrics & {_METRIC_BIT} != 0")
     )
-    leaders = top_k_within(totals, ["question"], highest_first("score", "address"), MAX_LIMIT)
+    board = ["question", "metric"]
+    leaders = top_k_within(entries, board, highest_first("score", "address"), MAX_LIMIT)
     places = asked.join(questions, parameters).selectExpr(
-        "request_id", "question", "explode(sequence(1L, row_limit)) AS position"
+        "request_id", *board, "explode(sequence(1L, row_limit)) AS position"
     )
-    return places.join(leaders, ["question", "position"]).select(
+    return places.join(leaders, [*board, "position"]).select(
         "request_id", "position", "address", *USD_AMOUNTS, *COUNTERS
     )

@@ -46,7 +46,9 @@ def leaderboard_history(daily: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFra
     )
     # One row per day.
     markets = ranked.groupBy("period").agg(*named(market=usd_sum("usd_amount_in")))
-    yesterday = ranked.selectExpr("period + 1 AS period", "address", "position AS previous_position")
+    yesterday = ranked.selectExpr(
+        "period + 1 AS period", "address", "position AS previous_position"
+    )
     return (
         ranked.where(f"position <= {limit:d}")
         .join(F.broadcast(markets), "period")

@@ -51,7 +51,7 @@ def fund_tracing(
     source: str | None = None,
     since: datetime = START_OF_LAST_WEEK,
 ) -> DataFrame:
-    """Where money leaving `source`, by default the busiest agent, could have gone since a moment."""
+    """Where money leaving `source`, by default the busiest agent, could have gone `since` then."""
     ledger = Inputs(spark, data_dir).ledger()
     recent = replace(ledger, units=ledger.units.where(f"timestamp >= {int(since.timestamp())}"))
     source = busiest_agent(ledger.responses) if source is None else source

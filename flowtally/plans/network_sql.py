@@ -60,7 +60,8 @@ SELECT if(direction = 'in', trigger_address, address) AS src,
 FROM ({LEGS})"""
 
 ADDRESS_INFLUENCE = f"""
-WITH RECURSIVE edges AS MATERIALIZED (SELECT DISTINCT src, dst FROM ({_TRANSFERS}) WHERE src <> dst),
+WITH RECURSIVE edges AS MATERIALIZED (
+    SELECT DISTINCT src, dst FROM ({_TRANSFERS}) WHERE src <> dst),
 nodes AS MATERIALIZED (
     SELECT address, (SELECT count(*) FROM edges WHERE src = address) AS degree,
            count(*) OVER () AS n

@@ -16,7 +16,7 @@ def usd_sum(value: str) -> str:
 
 def _unit_price(asset: str, rate: str, metadata: str) -> str:
     decimals = f"(SELECT m.decimals FROM {metadata} m WHERE m.asset = {asset} AND m.decimals > 0)"
-    return f"({rate} / CASE WHEN {asset} IS NULL THEN 1e9 ELSE pow(10, coalesce({decimals}, 0)) END)"
+    return f"({rate} / if({asset} IS NULL, 1e9, pow(10, coalesce({decimals}, 0))))"
 
 
 def price(asset: str, metadata: str = "asset_metadata") -> str:

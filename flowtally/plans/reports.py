@@ -33,8 +33,10 @@ class _Tables:
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None):
         self._inputs = Inputs(spark, data_dir)
         self._store = Store(spark, store_dir) if store_dir else None
-        stored = self._store and self._store.catalog.is_written()
-        self.metadata = self._store.catalog.read() if stored else self._inputs.table("asset_metadata")
+        if self._store and self._store.catalog.is_written():
+            self.metadata = self._store.catalog.read()
+        else:
+            self.metadata = self._inputs.table("asset_metadata")
 
     def activity(self, grain: Grain, selective: bool = True) -> DataFrame:
         """Activity rows. The filters of a `selective` report are pushed down to the ledger."""
@@ -61,8 +63,8 @@ def address_activity(
 ) -> DataFrame:
     """The busiest agent's hourly activity per asset over the last 30 days."""
     tables = _Tables(spark, data_dir, store_dir)
-    options = tables.with_agent(_HOURS_OF_30_DAYS | options)
-    return reports.address_activity(tables.activity(HOURLY), tables.metadata, grain=HOURLY, **options)
+    activity, options = tables.activity(HOURLY), tables.with_agent(_HOURS_OF_30_DAYS | options)
+    return reports.address_activity(activity, tables.metadata, grain=HOURLY, **options)
 
 
 def address_activity_daily_token(

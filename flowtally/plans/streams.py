@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.functions.periods import DAILY, HOURLY, Grain
 from flowtally.operators.activity import KEY, MEASURES
-from flowtally.operators.flows import read_calls, with_trigger_time
+from flowtally.operators.flows import flow_legs, read_calls
 from flowtally.operators.joins import union_all
 from flowtally.plans.defaults import INSTALMENTS
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.scratch import materialize
 from flowtally.sources.store import without_bookkeeping
-from flowtally.streaming.activity import start_activity, start_activity_windows, start_top_agents
+from flowtally.streaming.activity import start_activity, start_top_agents
 from flowtally.streaming.legs import start_flow_legs
 from flowtally.streaming.live import start_live
 from flowtally.streaming.rates import start_latest_rates
 from flowtally.streaming.replay import cut_points, in_any_order, in_order_of, replay, split_at
 from flowtally.streaming.tvl import start_total_tvl
 from flowtally.streaming.users import start_new_users
+from flowtally.streaming.windows import start_activity_windows
 
 
 def _responses(inputs: Inputs, instalments: int) -> dict[str, list[DataFrame]]:
@@ -52,12 +53,11 @@ def stream_activity_windows(
 ) -> DataFrame:
     """Hourly activity as a feed of final rows, each hour appended as soon as the next has flows.
 
-    That job cannot take late responses, so history is fed to it in the order of trigger time.
+    That job cannot take late legs, so they are fed to it in the order of their time.
     """
     inputs = Inputs(spark, data_dir)
-    timed = with_trigger_time(inputs.table("responses"), inputs.table("units"), how="left")
-    parts = in_order_of(materialize(timed), "coalesce(unix_seconds(event_time), 0)", instalments)
-    deliveries = {"responses": [part.drop("event_time") for part in parts]}
+    legs = materialize(flow_legs(inputs.ledger()))
+    deliveries = {"flow_legs": in_order_of(legs, "unix_seconds(event_time)", instalments)}
     store = replay(inputs, deliveries, partial(start_activity_windows, grain=HOURLY))
     return without_bookkeeping(store.activity_windows(HOURLY).read())
 
@@ -87,7 +87,7 @@ def stream_flow_legs(
     deliveries = _responses(inputs, instalments) | {
         name: in_any_order(inputs.table(name), instalments) for name in ("units", "outputs")
     }
-    return replay(inputs, deliveries, start_flow_legs).flow_legs.read()
+    return without_bookkeeping(replay(inputs, deliveries, start_flow_legs).flow_legs.read())
 
 
 def stream_latest_rates(
@@ -119,9 +119,9 @@ def _on_one_clock(inputs: Inputs, instalments: int) -> dict[str, list[DataFrame]
     moments = cut_points(inputs.table("balance_checks"), times["balance_checks"], instalments)
     moments = [max(moment, first_quote[0] or 0) for moment in moments]
     # Responses carry no arrival time, but none arrives before its trigger was sent.
-    still_to_come = [f"min(if(unix_seconds(event_time) > {m}, aa_response_id, NULL))" for m in moments]
+    next_ids = [f"min(if(unix_seconds(event_time) > {m}, aa_response_id, NULL))" for m in moments]
     last_ids = read_calls(inputs).selectExpr(
-        *(f"coalesce({first_id} - 1, max(aa_response_id), 0)" for first_id in still_to_come)
+        *(f"coalesce({next_id} - 1, max(aa_response_id), 0)" for next_id in next_ids)
     )
     feeds = {name: split_at(inputs.table(name), time, moments) for name, time in times.items()}
     feeds["responses"] = split_at(inputs.table("responses"), "aa_response_id", last_ids.first())

@@ -22,6 +22,8 @@ SETTINGS = {
     # Stream state can outgrow the heap, so it lives on disk.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every micro-batch runs the same plans, and together they outgrow the default code cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column slows down each micro-batch and iteration.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

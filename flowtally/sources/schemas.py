@@ -42,6 +42,11 @@ CATALOG = f"{_CATALOG}, fetch_id BIGINT"
 
 CURRENT_RATES = "pair STRING, quote_id BIGINT, rate DOUBLE, valid_from TIMESTAMP"
 
+ARRIVALS = f"""
+    {INPUTS["responses"]}, {INPUTS["outputs"]}, timestamp BIGINT, feed STRING, batch BIGINT"""
+
+CALLS = f"{INPUTS['responses']}, event_time TIMESTAMP"
+
 FLOW_LEGS = """
     aa_response_id BIGINT, direction STRING, event_time TIMESTAMP, address STRING,
     trigger_address STRING, payee STRING, asset STRING, amount BIGINT, bounced INT"""
@@ -56,8 +61,6 @@ LEADERBOARDS = """
 
 USER_SKETCHES = "period BIGINT, address STRING, calls BIGINT, users_sketch BINARY"
 
-USER_VISITS = "period BIGINT, address STRING, trigger_address STRING, batch BIGINT"
+USER_VISITS = "period BIGINT, address STRING, trigger_address STRING"
 
 DAILY_USERS = "period BIGINT, address STRING, new_users BIGINT, returning_users BIGINT"
-
-DAILY_USER_CHANGES = f"{DAILY_USERS}, batch BIGINT"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.periods import Grain
 from flowtally.sources import schemas
 from flowtally.sources.scratch import scratch_folder
-from flowtally.sources.tables import CurrentStateTable, Marker, PartitionedTable, Table
+from flowtally.sources.tables import BatchLog, CurrentStateTable, Marker, PartitionedTable, Table
 
 
 class Store:
@@ -20,7 +20,6 @@ class Store:
         self.current_rates = self._current("current_rates", schemas.CURRENT_RATES)
         self.ledger_defects = self._current("ledger_defects", schemas.LEDGER_DEFECTS)
         self.total_tvl = self._current("total_tvl", schemas.TOTAL_TVL)
-        self.flow_legs = Table(spark, f"{self.root}/flow_legs", schemas.FLOW_LEGS)
         self.snapshots = self._partitioned(
             "balances_hourly", schemas.SNAPSHOTS, ("period",), sort_by=("address",)
         )
@@ -28,11 +27,12 @@ class Store:
             "leaderboards", schemas.LEADERBOARDS, ("day",), sort_by=("period", "position")
         )
         self.user_sketches = self._partitioned("user_sketches", schemas.USER_SKETCHES, ("period",))
-        self.user_visits = self._partitioned("user_visits", schemas.USER_VISITS, ("batch",))
         self.daily_users = self._partitioned("daily_users", schemas.DAILY_USERS, ("period",))
-        self.daily_user_changes = self._partitioned(
-            "daily_user_changes", schemas.DAILY_USER_CHANGES, ("batch",), sort_by=("period",)
-        )
+        self.daily_user_changes = self._log("daily_user_changes", schemas.DAILY_USERS)
+        self.user_visits = self._log("user_visits", schemas.USER_VISITS)
+        self.arrivals = self._partitioned("arrivals", schemas.ARRIVALS, ("feed", "batch"))
+        self.calls = self._log("calls", schemas.CALLS)
+        self.flow_legs = self._log("flow_legs", schemas.FLOW_LEGS)
 
     def activity(self, grain: Grain) -> PartitionedTable:
         """Published activity. Files are sorted by agent, so one agent's report skips the rest."""
@@ -46,7 +46,12 @@ class Store:
 
     def activity_windows(self, grain: Grain) -> PartitionedTable:
         """Activity that is appended once per period and never corrected."""
-        return self._partitioned(f"windows_{grain.name}", schemas.ACTIVITY_WINDOWS, ("day", "batch"))
+        name = f"windows_{grain.name}"
+        return self._partitioned(name, schemas.ACTIVITY_WINDOWS, ("day", "batch"))
+
+    def arrived(self, name: str) -> BatchLog:
+        """The part of `arrivals` that came from one ledger table."""
+        return self._log(f"arrivals/feed={name}", schemas.INPUTS[name])
 
     def progress(self, table: Table) -> Marker:
         """How far the job that maintains a table has come."""
@@ -58,6 +63,9 @@ class Store:
     def _current(self, name: str, schema: str) -> CurrentStateTable:
         return CurrentStateTable(self.spark, f"{self.root}/{name}", schema)
 
+    def _log(self, name: str, schema: str) -> BatchLog:
+        return BatchLog(self.spark, f"{self.root}/{name}", f"{schema}, batch BIGINT")
+
     def _partitioned(
         self, name: str, schema: str, partition_by: tuple[str, ...], sort_by: tuple[str, ...] = ()
     ) -> PartitionedTable:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowtally.functions.columns import named
@@ -92,17 +93,45 @@ class PartitionedTable(Table):
         single file.
         """
         observation = Observation()
+        balanced = rows.selectExpr(*self.columns).hint("rebalance", *self.partition_by)
+        self.overwrite(balanced.observe(observation, *named(row_count="count(*)", **aggregates)))
+        return observation.get
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """`replace_partitions` without the shuffle, for rows that fall in very few partitions."""
         (
             rows.selectExpr(*self.columns)
-            .hint("rebalance", *self.partition_by)
-            .observe(observation, *named(row_count="count(*)", **aggregates))
             .sortWithinPartitions(*self.partition_by, *self.sort_by)
             .write.partitionBy(*self.partition_by)
             .option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
             .parquet(self.path)
         )
-        return observation.get
+
+
+@dataclass(frozen=True)
+class BatchLog(PartitionedTable):
+    """An append-only table with one partition for each numbered batch of a stream."""
+
+    partition_by: tuple[str, ...] = ("batch",)
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch, unless an earlier attempt did; readers thus never see its rows twice."""
+        if not files.exists(self.spark, f"{self.path}/batch={batch}"):
+            self.overwrite(rows.withColumn("batch", F.lit(batch)))
+
+    def of(self, batch: int) -> DataFrame:
+        return self.read_partitions([batch]).drop("batch")
+
+    def up_to(self, batch: int) -> DataFrame:
+        return self.read().where(f"batch <= {batch:d}").drop("batch")
+
+    def stream(self) -> DataFrame:
+        """Follow the batches as they are added."""
+        self.create()
+        # Without partition discovery, which would change the schema once the first batch lands.
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(self.path).drop("batch")
 
 
 @dataclass(frozen=True)

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.functions.periods import HOURLY, Grain, period_day, period_of
+from flowtally.functions.periods import HOURLY, Grain, period_day
 from flowtally.jobs.activity import ActivityUpdater, Update
-from flowtally.operators.activity import activity_aggregates, tally_aggregates, value_activity
-from flowtally.operators.flows import flow_legs, inflow_legs, outflow_legs, with_trigger_time
+from flowtally.operators.flows import flow_legs
 from flowtally.operators.trends import sliding_leaderboards
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.inputs import Inputs
-from flowtally.sources.store import Store, with_write_time
+from flowtally.sources.store import Store
 from flowtally.streaming.runner import start
 
 
@@ -62,43 +61,3 @@ def start_top_agents(inputs: Inputs, store: Store, every: str | None = None) ->
         updater.commit(update)
 
     return start(inputs.stream("responses").writeStream.foreachBatch(process), store, job, every)
-
-
-def windowed_activity(legs: DataFrame, grain: Grain, delay: str) -> DataFrame:
-    """Roll a stream of legs up in tumbling windows, each emitted once, `delay` after its end.
-
-    State is one row per sender in each open window, and users are counted by a second
-    aggregation over those rows, so no set of users is ever held.
-    """
-    length = f"{grain.length * grain.unit_hours} hours"
-    window = F.window("event_time", length, startTime=f"{grain.anchor * grain.unit_hours} hours")
-    return (
-        legs.withWatermark("event_time", delay)
-        .groupBy(window, "address", "asset", "trigger_address")
-        .agg(*tally_aggregates())
-        .groupBy("window", "address", "asset")
-        .agg(*activity_aggregates())
-        .withColumn("period", period_of("window.start", grain))
-        .drop("window")
-    )
-
-
-def start_activity_windows(
-    inputs: Inputs, store: Store, grain: Grain, delay: str = "0 seconds", every: str | None = None
-) -> StreamingQuery:
-    """Append each period once and for good, for consumers that cannot take corrections.
-
-    Unlike `start_activity`, this keeps no state for closed periods, and so leaves out responses
-    that arrive more than `delay` after a later period has begun.
-    """
-    ledger, table = inputs.ledger(), store.activity_windows(grain)
-    calls = with_trigger_time(inputs.stream("responses"), ledger.units)
-    legs = inflow_legs(calls, ledger.outputs).unionByName(outflow_legs(calls, ledger.outputs))
-
-    def process(rollup: DataFrame, batch: int) -> None:
-        rows = with_write_time(value_activity(rollup, CurrentPricing.read(inputs), grain))
-        partition = {"day": period_day("period", grain), "batch": F.lit(batch)}
-        table.replace_partitions(rows.withColumns(partition))
-
-    writer = windowed_activity(legs, grain, delay).writeStream.foreachBatch(process)
-    return start(writer, store, f"stream_windows_{grain.name}", every)

@@ -1,20 +1,40 @@
-"""Match responses with their units and outputs as all three arrive on separate streams."""
+"""Match responses with their units and outputs as all three arrive on separate streams.
 
+They may come in any order and any time apart, so nothing that has arrived can be forgotten. That
+is too much state for the executors to hold. It is kept in tables instead, one partition per
+batch, and each batch joins only its own rows to them. A small batch is broadcast, so the history
+is scanned but not shuffled.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.operators.flows import legs_in_one_pass, with_trigger_time
-from flowtally.sources.inputs import Inputs
+from flowtally.operators.flows import call_legs, with_trigger_time
+from flowtally.sources.inputs import LEDGER_TABLES, Inputs
 from flowtally.sources.store import Store
-from flowtally.streaming.runner import start
+from flowtally.streaming.runner import interleave, start
+
+
+def _process(store: Store, events: DataFrame, batch: int) -> None:
+    store.arrivals.overwrite(events.withColumn("batch", F.lit(batch)))
+    responses, units, outputs = map(store.arrived, LEDGER_TABLES)
+
+    # A match is found in the batch that brings the later of its two sides, and in no other.
+    calls = with_trigger_time(responses.of(batch), units.up_to(batch))
+    if batch > 0:
+        calls = calls.union(with_trigger_time(responses.up_to(batch - 1), units.of(batch)))
+    store.calls.write(calls, batch)
+
+    legs = call_legs(store.calls.of(batch), outputs.up_to(batch))
+    if batch > 0:
+        legs = legs.union(call_legs(store.calls.up_to(batch - 1), outputs.of(batch)))
+    store.flow_legs.write(legs, batch)
 
 
 def start_flow_legs(inputs: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
-    """Append each leg exactly once, as soon as its response, trigger unit and output are all in.
-
-    They may come in any order and any time apart, and outputs carry no time, so the joins have
-    no watermark and their state grows with the ledger. Keep it in the RocksDB state store.
-    """
-    calls = with_trigger_time(inputs.stream("responses"), inputs.stream("units"))
-    legs = legs_in_one_pass(calls, inputs.stream("outputs"))
-    writer = legs.writeStream.format("parquet").option("path", store.flow_legs.path)
+    """Append each leg exactly once, as soon as its response, trigger unit and output are all in."""
+    writer = interleave(inputs, LEDGER_TABLES).writeStream.foreachBatch(partial(_process, store))
     return start(writer, store, "stream_flow_legs", every)

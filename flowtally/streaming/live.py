@@ -1,20 +1,22 @@
 """The whole statistics service as one stream: rates, catalogue, both rollups and snapshots."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.functions.periods import DAILY, HOURLY
+from flowtally.functions.periods import DAILY, HOURLY, Grain
 from flowtally.jobs.activity import ActivityUpdater
 from flowtally.jobs.catalog import apply_fetches
+from flowtally.jobs.parallel import side_by_side
 from flowtally.jobs.snapshots import snapshot_checks
 from flowtally.operators.flows import flow_legs
-from flowtally.operators.joins import union_all
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.inputs import Inputs, require_rows
-from flowtally.sources.scratch import materialize, scratch_table_with
+from flowtally.sources.scratch import materialize, materialize_with
 from flowtally.sources.store import Store
 from flowtally.streaming.rates import apply_quotes
-from flowtally.streaming.runner import start
+from flowtally.streaming.runner import interleave, rows_of_feed, start
 
 FEEDS = ("rate_history", "metadata_fetches", "responses", "balance_checks")
 
@@ -22,22 +24,31 @@ _JOB = "stream_live"
 
 
 def _process(inputs: Inputs, store: Store, events: DataFrame, batch: int) -> None:
-    events, arrived = scratch_table_with(events, **{name: f"count({name})" for name in FEEDS})
-    feed = {name: events.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in FEEDS}
+    counts = {name: f"count_if(feed = '{name}')" for name in FEEDS}
+    events, arrived = materialize_with(events, **counts)
+    feed = {name: rows_of_feed(events, name) for name in FEEDS}
 
+    steps = []
     if arrived["rate_history"]:
-        apply_quotes(store, feed["rate_history"])
+        steps.append(partial(apply_quotes, store, feed["rate_history"]))
     if arrived["metadata_fetches"] or not store.catalog.is_written():
-        apply_fetches(store, inputs.table("asset_metadata"), feed["metadata_fetches"])
+        initial = inputs.table("asset_metadata")
+        steps.append(partial(apply_fetches, store, initial, feed["metadata_fetches"]))
+    side_by_side(inputs.spark, steps)
     pricing = CurrentPricing(store.current_rates.read(), store.catalog.read())
 
+    def update(legs: DataFrame, grain: Grain) -> None:
+        updater = ActivityUpdater(store, grain, _JOB)
+        updater.commit(updater.add(legs, pricing, batch))
+
+    steps = []
     if arrived["responses"]:
-        legs = materialize(flow_legs(inputs.ledger().with_responses(feed["responses"])).drop("payee"))
-        for grain in (HOURLY, DAILY):
-            updater = ActivityUpdater(store, grain, _JOB)
-            updater.commit(updater.add(legs, pricing, batch))
+        legs = materialize(flow_legs(inputs.ledger().with_responses(feed["responses"])))
+        steps += [partial(update, legs, grain) for grain in (HOURLY, DAILY)]
     if arrived["balance_checks"]:
-        snapshot_checks(feed["balance_checks"], inputs.table("asset_definitions"), pricing, store)
+        definitions = inputs.table("asset_definitions")
+        steps.append(partial(snapshot_checks, feed["balance_checks"], definitions, pricing, store))
+    side_by_side(inputs.spark, steps)
 
 
 def start_live(inputs: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
@@ -50,6 +61,5 @@ def start_live(inputs: Inputs, store: Store, every: str | None = None) -> Stream
     """
     require_rows(inputs.table("rate_history"), "exchange rates")
     require_rows(inputs.table("asset_metadata"), "asset metadata")
-    events = union_all(*(inputs.stream(name).selectExpr(f"struct(*) AS {name}") for name in FEEDS))
-    writer = events.writeStream.foreachBatch(lambda rows, batch: _process(inputs, store, rows, batch))
+    writer = interleave(inputs, FEEDS).writeStream.foreachBatch(partial(_process, inputs, store))
     return start(writer, store, _JOB, every)

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from flowtally.jobs.parallel import side_by_side
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.store import Store
 
@@ -43,13 +45,14 @@ def replay(
     """Run a job on a new scratch store, and return that store.
 
     `deliveries` gives each streamed table in as many parts. One part of each lands at a time,
-    and the job is then started, drained and stopped. Other tables are read from `inputs`.
+    in the store's folder of that name, and the job is then started, drained and stopped. Other
+    tables are read from `inputs`.
     """
     store = Store(inputs.spark)
-    landing = {name: f"{store.root}/_landing/{name}" for name in deliveries}
+    landing = {name: f"{store.root}/{name}" for name in deliveries}
     inputs = replace(inputs, locations={**inputs.locations, **landing})
     for parts in zip(*deliveries.values(), strict=True):
-        for folder, part in zip(landing.values(), parts):
-            part.write.mode("append").parquet(folder)
+        writers = zip((part.write.mode("append") for part in parts), landing.values())
+        side_by_side(inputs.spark, [partial(writer.parquet, folder) for writer, folder in writers])
         start_job(inputs, store).awaitTermination()
     return store

@@ -1,10 +1,27 @@
-"""Start a stream with its checkpoint in the store."""
+"""Read several tables as one stream, and start a stream with its checkpoint in the store."""
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from flowtally.operators.joins import union_all
+from flowtally.sources.inputs import Inputs
+from flowtally.sources.schemas import INPUTS
 from flowtally.sources.store import Store
 
 
+def interleave(inputs: Inputs, feeds: Sequence[str]) -> DataFrame:
+    """Several tables as one stream, told apart by `feed`, so that they share their batches."""
+    return union_all(*(inputs.stream(name).selectExpr("*", f"'{name}' AS feed") for name in feeds))
+
+
+def rows_of_feed(events: DataFrame, name: str) -> DataFrame:
+    """One table's rows in a batch of an interleaved stream."""
+    return events.where(f"feed = '{name}'").select(*StructType.fromDDL(INPUTS[name]).names)
+
+
 def start(writer: DataStreamWriter, store: Store, job: str, every: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", store.stream_checkpoint(job))
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -16,19 +16,19 @@ def count_new_users(store: Store, calls: DataFrame, batch: int) -> None:
     """Add one batch of calls to the stored counts.
 
     The batch's visits, and the changes they make to the counts, are stored under its number, so
-    repeating it replaces them. Only days with a change are summed again.
+    repeating it adds nothing. Only days with a change are summed again.
     """
-    store.user_visits.replace_partitions(visits(calls).withColumn("batch", F.lit(batch)))
-    stored = store.user_visits.read()
-    changes = new_user_changes(stored.where(f"batch < {batch}"), stored.where(f"batch = {batch}"))
-    seen = store.daily_user_changes.replace_partitions(
-        changes.withColumn("batch", F.lit(batch)), days="collect_set(period)"
+    seen, changes = store.user_visits, store.daily_user_changes
+    seen.write(visits(calls), batch)
+    changes.write(new_user_changes(seen.up_to(batch - 1), seen.of(batch)), batch)
+    # One row per day.
+    days = F.broadcast(changes.of(batch).select("period").distinct())
+    store.daily_users.replace_partitions(
+        changes.up_to(batch)
+        .join(days, "period", "left_semi")
+        .groupBy("period", "address")
+        .agg(*sums("new_users", "returning_users"))
     )
-    if seen["days"]:
-        history = store.daily_user_changes.read().where(F.col("period").isin(*seen["days"]))
-        store.daily_users.replace_partitions(
-            history.groupBy("period", "address").agg(*sums("new_users", "returning_users"))
-        )
 
 
 def start_new_users(inputs: Inputs, store: Store, every: str | None = None) -> StreamingQuery:

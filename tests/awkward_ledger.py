@@ -34,7 +34,8 @@ def _ledger(random: Random) -> dict[str, list[tuple]]:
         answer = random.choice([None, None, trigger, *names[-2:], *[f"r{number}"] * 8])
         names += [trigger] + [answer] * (answer is not None)
         responses.append((number * 3, sender, agent, trigger, answer, int(random.random() < 0.2)))
-        for unit, payees in ((trigger, [agent] * 5), (answer, [sender, *random.sample(_AGENTS, 2)])):
+        paid_back = [sender, *random.sample(_AGENTS, 2)]
+        for unit, payees in ((trigger, [agent] * 5), (answer, paid_back)):
             for _ in range(random.randrange(3) * (unit is not None)):
                 amount = random.choice([1, 1005, 2**53 + 1, *random.sample(range(1, 10**11), 12)])
                 asset = random.choice([None] * 8 + ["tok"] * 4 + _TOKENS)
