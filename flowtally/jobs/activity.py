@@ -77,8 +77,19 @@ class ActivityUpdater:
         if saved.get("feed", feed) != feed:
             raise ValueError(f"{self._table.path} is maintained by {saved['feed']}, not {feed}")
         self.cursor: int = saved.get("cursor", 0)
+        self._claimed: int = saved.get("claimed", 0)
         self._open_period: int | None = saved.get("open_period")
 
+    def claim(self, newest_id: int) -> int:
+        """Note how far the next refresh goes before it writes anything, and return that id.
+
+        It is at least as far as a refresh that was stopped, so all of its tallies are replaced.
+        """
+        if newest_id > self._claimed:
+            self._progress.save(feed=self._feed, claimed=newest_id)
+            self._claimed = newest_id
+        return self._claimed
+
     def add(self, legs: DataFrame, pricing: Pricing, batch: int) -> Update:
         """Store a batch's tallies and publish what they change. Safe to repeat until `commit`."""
         grain, was_open = self._grain, self._open_period
@@ -125,7 +136,8 @@ def refresh_activity(
     """
     updater = ActivityUpdater(store, grain)
     cursor = updater.cursor
-    newest = high_water_mark(responses_after(ledger.responses, cursor, up_to), "aa_response_id")
+    waiting = responses_after(ledger.responses, cursor, up_to)
+    newest = updater.claim(high_water_mark(waiting, "aa_response_id"))
     if newest > cursor:
         legs = flow_legs(ledger.with_responses(responses_after(ledger.responses, cursor, newest)))
         updater.commit(updater.add(legs, pricing, batch=cursor), cursor=newest)

@@ -7,14 +7,14 @@ from flowtally.sources.scratch import materialize_with
 from flowtally.sources.store import Store
 
 
-def _current(store: Store, initial: DataFrame) -> DataFrame:
+def current_catalog(store: Store, initial: DataFrame) -> DataFrame:
     return store.catalog.read() if store.catalog.is_written() else initial
 
 
 def apply_fetches(store: Store, initial: DataFrame, fetches: DataFrame) -> DataFrame:
     """Merge fetched records into the catalogue, and return it with each token's `outcome`."""
     merged, seen = materialize_with(
-        upsert_metadata(_current(store, initial), fetches), changes="count_if(replaced)"
+        upsert_metadata(current_catalog(store, initial), fetches), changes="count_if(replaced)"
     )
     if seen["changes"] or not store.catalog.is_written():
         store.catalog.replace(merged)
@@ -28,7 +28,7 @@ def add_missing_tokens(
 
     Returns the catalogue, with `added` true for the tokens that this run added.
     """
-    wanted = fetches_for_missing(flows, _current(store, initial), fetches)
+    wanted = fetches_for_missing(flows, current_catalog(store, initial), fetches)
     return apply_fetches(store, initial, wanted).selectExpr(
         "asset", "name", "decimals", "outcome = 'inserted' AS added"
     )

@@ -9,9 +9,10 @@ from flowtally.functions.columns import named
 from flowtally.functions.money import usd_sum
 from flowtally.functions.periods import DAILY, HOURLY
 from flowtally.jobs.activity import ActivityUpdater
-from flowtally.jobs.catalog import add_missing_tokens
+from flowtally.jobs.catalog import add_missing_tokens, current_catalog
 from flowtally.jobs.parallel import side_by_side
 from flowtally.jobs.snapshots import snapshot_if_due
+from flowtally.operators.catalog import distinct_assets
 from flowtally.operators.flows import flow_legs, high_water_mark, responses_after
 from flowtally.operators.joins import union_all
 from flowtally.operators.valuation import CurrentPricing
@@ -29,6 +30,15 @@ CATCH_UP_INPUTS = (
 )
 
 
+def _complete_catalog(inputs: Inputs, store: Store, new_legs: DataFrame | None) -> None:
+    """Add the records of unlisted tokens in use. One without a record yet is tried again later."""
+    initial, wanted = inputs.table("asset_metadata"), store.unlisted_tokens
+    if new_legs is not None:
+        in_use = distinct_assets(union_all(new_legs, wanted.read()))
+        wanted.replace(in_use.join(current_catalog(store, initial), "asset", "left_anti"))
+    add_missing_tokens(store, initial, wanted.read(), inputs.table("metadata_fetches"))
+
+
 def catch_up(inputs: Inputs, store: Store, now: datetime | None = None) -> None:
     """Complete the catalogue, then update hourly activity, daily activity and the snapshot.
 
@@ -40,22 +50,15 @@ def catch_up(inputs: Inputs, store: Store, now: datetime | None = None) -> None:
     for table in (store.activity(HOURLY), store.activity(DAILY), store.snapshots):
         table.create()
 
-    ledger = inputs.ledger()
+    ledger, legs = inputs.ledger(), None
     updaters = [ActivityUpdater(store, grain) for grain in (HOURLY, DAILY)]
     cursor = min(updater.cursor for updater in updaters)
     newest = high_water_mark(responses_after(ledger.responses, cursor), "aa_response_id")
-    behind = [updater for updater in updaters if updater.cursor < newest]
-
-    # Tokens of earlier runs are looked up again, since their records may have arrived by now.
-    tokens = store.sender_tallies(DAILY).read().select("asset")
+    behind = [updater for updater in updaters if updater.claim(newest) > updater.cursor]
     if behind:
         new_responses = responses_after(ledger.responses, cursor, newest)
         legs = materialize(flow_legs(ledger.with_responses(new_responses)).drop("payee"))
-        tokens = tokens.unionByName(legs.select("asset"))
-    add_missing_tokens(
-        store, inputs.table("asset_metadata"), tokens, inputs.table("metadata_fetches")
-    )
-
+    _complete_catalog(inputs, store, legs)
     pricing = CurrentPricing(rates, store.catalog.read())
 
     def update(updater: ActivityUpdater) -> None:

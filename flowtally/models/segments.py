@@ -45,7 +45,9 @@ def agent_segments(responses: DataFrame, segments: int = 5, seed: int = 1) -> Da
         for name in _FEATURES
         if seen[f"{name}_spread"] > _LEAST_SPREAD
     ]
-    if not scaled:
+    # Spark's k-means fails when it is asked for more segments than there are distinct points.
+    segments = agents.select(*scaled).distinct().limit(segments).count()
+    if segments < 2:
         return agents.withColumn("segment", F.lit(0))
     points = agents.withColumn("features", array_to_vector(F.array(*scaled)))
     k_means = KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=40, tol=0.01)

@@ -16,7 +16,7 @@ from flowtally.sources.inputs import Inputs, Ledger
 # A response in a hash table, filed under both of its units.
 _RESPONSE_BYTES = 320
 
-# A trigger unit is crowded if it shows up this often in a sample: about 500 responses or more.
+# A unit is crowded if it shows up this often in a sample: about 500 responses or more.
 _SAMPLE_SHARE = 0.01
 _CROWDED_IN_SAMPLE = 5
 
@@ -105,9 +105,10 @@ def legs_in_one_pass(calls: DataFrame, outputs: DataFrame, hint: str | None = No
 
 
 def _count_responses(responses: DataFrame) -> tuple[int, bool]:
-    """How many responses there are, and whether any one unit triggered a crowd of them."""
-    sampled_unit = f"if(rand(0) < {_SAMPLE_SHARE}, trigger_unit, NULL) AS unit"
-    per_unit = responses.selectExpr(sampled_unit).groupBy("unit").count()
+    """How many responses there are, and whether a crowd of them share a trigger or an answer."""
+    sampled = f"""CASE WHEN rand(1) < {_SAMPLE_SHARE} THEN trigger_unit
+                       WHEN rand(2) < {_SAMPLE_SHARE} THEN response_unit END AS unit"""
+    per_unit = responses.selectExpr(sampled).groupBy("unit").count()
     total, most = per_unit.selectExpr("sum(count)", "max(if(unit IS NULL, 0, count))").first()
     return total or 0, (most or 0) >= _CROWDED_IN_SAMPLE
 
@@ -120,6 +121,7 @@ def _all_legs(calls: DataFrame, outputs: DataFrame, crowded: bool, hint: str | N
     """
     if not crowded:
         return legs_in_one_pass(calls, outputs, hint)
+    calls = calls.hint(hint) if hint else calls
     return inflow_legs(calls, outputs).unionByName(outflow_legs(calls, outputs))
 
 
@@ -136,6 +138,8 @@ def flow_legs(ledger: Ledger, direction: Literal["in", "out"] | None = None) ->
     """
     count, crowded = _count_responses(ledger.responses)
     hint = join_hint(ledger.responses.sparkSession, count * _RESPONSE_BYTES)
+    if crowded and hint == "shuffle_hash":
+        hint = "merge"  # A crowd lands in one task, where only a sort can spill.
     calls = with_trigger_time(ledger.responses.hint(hint), ledger.units)
     if direction is None:
         return _all_legs(calls, ledger.outputs, crowded, hint)

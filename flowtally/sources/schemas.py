@@ -40,6 +40,8 @@ SNAPSHOTS = """
 
 CATALOG = f"{_CATALOG}, fetch_id BIGINT"
 
+TOKENS = "asset STRING"
+
 CURRENT_RATES = "pair STRING, quote_id BIGINT, rate DOUBLE, valid_from TIMESTAMP"
 
 ARRIVALS = f"""

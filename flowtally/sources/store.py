@@ -17,6 +17,7 @@ class Store:
         self.root = root or scratch_folder(spark, "store")
 
         self.catalog = self._current("catalog", schemas.CATALOG)
+        self.unlisted_tokens = self._current("unlisted_tokens", schemas.TOKENS)
         self.current_rates = self._current("current_rates", schemas.CURRENT_RATES)
         self.ledger_defects = self._current("ledger_defects", schemas.LEDGER_DEFECTS)
         self.total_tvl = self._current("total_tvl", schemas.TOTAL_TVL)

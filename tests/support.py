@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.sources.schemas import INPUTS
+from flowtally.sources.store import without_bookkeeping
 
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
@@ -35,8 +37,10 @@ def land(folder: Path | str, **tables: Sequence[tuple]) -> str:
         table_dir = Path(folder, f"{name}.parquet")
         table_dir.mkdir(parents=True, exist_ok=True)
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-        number = len(list(table_dir.iterdir()))
-        pq.write_table(pa.Table.from_pylist(records, schema), table_dir / f"{number}.parquet")
+        # A running stream must not see the file before it is complete.
+        pending = table_dir / "_pending"
+        pq.write_table(pa.Table.from_pylist(records, schema), pending)
+        pending.rename(table_dir / f"{len(list(table_dir.iterdir()))}.parquet")
     return str(folder)
 
 
@@ -70,6 +74,30 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     assert in_order(frame.collect()) == in_order(expected)
 
 
+def assert_activity(frame: DataFrame, expected: Iterable[Sequence]) -> None:
+    """`assert_rows` for activity, stored or not, given without its start time."""
+    assert_rows(without_bookkeeping(frame).drop("period_start_date"), expected)
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def files_in(folder: str) -> dict[Path, int]:
+    """Every file below a folder, with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop(*_args, **_keywords) -> None:
+    raise Stopped
+
+
 def _without_zones(table: pa.Table) -> pa.Table:
     kinds = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     return table.cast(pa.schema(zip(table.schema.names, kinds)))
