@@ -71,9 +71,9 @@ def flow_stats(legs: DataFrame, grain: Grain) -> DataFrame:
     )
 
 
-def flow_amounts(legs: DataFrame, grain: Grain) -> DataFrame:
+def flow_amounts(legs: DataFrame, grain: Grain, *also_by: str) -> DataFrame:
     """Only the amounts of a rollup, which take one shuffle less than its counters."""
-    return _in_periods(legs, grain).groupBy(*KEY).agg(*named(**_AMOUNT_SUMS))
+    return _in_periods(legs, grain).groupBy(*KEY, *also_by).agg(*named(**_AMOUNT_SUMS))
 
 
 def tally_aggregates() -> list[Column]:

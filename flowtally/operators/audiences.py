@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named
-from flowtally.operators.joins import lookup
+from flowtally.operators.joins import lookup, lookup_stored, measured
 from flowtally.operators.ordering import with_running
 from flowtally.sources.scratch import scratch_table
 
@@ -23,7 +23,7 @@ def _members(responses: DataFrame) -> DataFrame:
     )
     reach = members.groupBy("member").agg(*named(agents="count(*)"))
     sizes = members.groupBy("address").agg(*named(size="count(*)"))
-    counted = lookup(lookup(members, reach, "member"), sizes, "address")
+    counted = lookup(lookup_stored(members, reach, "member"), measured(sizes), "address")
     common_first = [F.desc("agents"), "member"]
     numbered = with_running(counted, "left", "sum", "1", order=common_first, within=["address"])
     return scratch_table(numbered.drop("agents"))

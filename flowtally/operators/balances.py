@@ -34,16 +34,14 @@ def hourly_holdings(checks: DataFrame, definitions: DataFrame) -> DataFrame:
     # One timestamp per hour of history, whatever the number of holdings.
     earliest = checks.groupBy(hour).agg(*named(checked_at="min(checked_at)")).select("checked_at")
     first_checks = checks.join(F.broadcast(earliest), "checked_at", "left_semi")
-    return drop_self_issued(first_checks.withColumn("period", hour), definitions).drop("checked_at")
+    return drop_self_issued(first_checks.withColumn("period", hour), definitions)
 
 
 def value_holdings(holdings: DataFrame, pricing: Pricing) -> DataFrame:
     """Snapshot rows: holdings with their hour's start and their USD value at that moment."""
-    return (
-        pricing.value(holdings, ["balance"], F.col("period"))
-        .withColumn("date", period_start("period", HOURLY))
-        .select("period", "date", "address", "asset", "balance", "usd_balance")
-    )
+    valued = pricing.value(holdings, ["balance"], F.col("period"))
+    others = [name for name in valued.columns if name != "period"]
+    return valued.select("period", *named(date=period_start("period", HOURLY)), *others)
 
 
 def balance_snapshot(
@@ -55,5 +53,5 @@ def balance_snapshot(
 
 
 def hourly_snapshots(checks: DataFrame, definitions: DataFrame, pricing: Pricing) -> DataFrame:
-    """One snapshot for every hour in which the balances were checked."""
+    """One snapshot for every hour in which the balances were checked, with its `checked_at`."""
     return value_holdings(hourly_holdings(checks, definitions), pricing)

@@ -3,18 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.functions.periods import HOURLY, Grain
+from flowtally.functions.periods import HOURLY, Grain, period_start
+
+# Timestamps end with the year 9999, but a caller may use any large number for "no end".
+_LAST_DATABLE_HOUR = 70_000_000
 
 
 def in_periods(facts: DataFrame, start: int, end: int, grain: Grain = HOURLY) -> DataFrame:
     """Rows from period `start` to `end`, both included.
 
-    Spark cannot tell which days those are, so a table partitioned by day is told as well.
+    Spark cannot work back from periods to what they were derived from, so the range is also
+    stated for the partition `day` of stored rows and the `checked_at` of raw ones.
     """
     if not isinstance(start, int) or not isinstance(end, int):
         raise ValueError(f"a range needs two whole periods, got {start!r} and {end!r}")
     if "day" in facts.columns:
         facts = facts.where(f"day BETWEEN {grain.day_of(start)} AND {grain.day_of(end)}")
+    if "checked_at" in facts.columns and max(abs(start), abs(end)) < _LAST_DATABLE_HOUR:
+        since, until = period_start(f"{start}L", grain), period_start(f"{end + 1}L", grain)
+        facts = facts.where((F.col("checked_at") >= since) & (F.col("checked_at") < until))
     return facts.where(f"period BETWEEN {start} AND {end}")
 
 

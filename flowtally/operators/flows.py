@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.operators.joins import join_hint, lookup, measured
+from flowtally.operators.joins import join_hint, key_filter, lookup, measured
 from flowtally.sources.inputs import Inputs, Ledger
 
 # A response in a hash table, filed under both of its units.
@@ -134,14 +134,20 @@ def flow_legs(ledger: Ledger, direction: Literal["in", "out"] | None = None) ->
     """Every payment into or out of an agent, or those of one direction.
 
     The responses are counted first, which only decides how to join. A small batch is broadcast,
-    so that a refresh shuffles neither units nor outputs.
+    so that a refresh shuffles neither units nor outputs. A larger one filters them first, and
+    shuffles little more than its own.
     """
-    count, crowded = _count_responses(ledger.responses)
-    hint = join_hint(ledger.responses.sparkSession, count * _RESPONSE_BYTES)
+    responses, units, outputs = ledger.responses, ledger.units, ledger.outputs
+    count, crowded = _count_responses(responses)
+    hint = join_hint(responses.sparkSession, count * _RESPONSE_BYTES)
     if crowded and hint == "shuffle_hash":
         hint = "merge"  # A crowd lands in one task, where only a sort can spill.
-    calls = with_trigger_time(ledger.responses.hint(hint), ledger.units)
+    if ledger.partial and hint != "broadcast":
+        own_units = responses.selectExpr("stack(2, trigger_unit, response_unit) AS unit")
+        units, outputs = map(key_filter(own_units, 2 * count), (units, outputs))
+
+    calls = with_trigger_time(responses.hint(hint), units)
     if direction is None:
-        return _all_legs(calls, ledger.outputs, crowded, hint)
+        return _all_legs(calls, outputs, crowded, hint)
     one_way = {"in": inflow_legs, "out": outflow_legs}[direction]
-    return one_way(calls.hint(hint), ledger.outputs)
+    return one_way(calls.hint(hint), outputs)

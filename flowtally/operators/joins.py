@@ -1,14 +1,20 @@
-"""Joins against dimensions that grow with the ledger and have a few very popular keys."""
+"""Joins between tables that all grow with the ledger and have a few very popular keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.functions.columns import named
 from flowtally.sources.scratch import scratch_table
 
 SALTS = 16
+_HOT_KEYS = 100
+
+# Six keys in a word let about 2% of the other rows pass.
+_KEYS_PER_WORD = 6
+_MAX_FILTER_WORDS = 2**21
 
 # The most that one task is asked to hold in a hash table, which cannot spill.
 _HASH_TABLE_BYTES = 128 * 2**20
@@ -67,6 +73,38 @@ def lookup(
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_stored(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """`lookup` for a dimension too large to copy, with one row per key, and facts cheap to reread.
+
+    A first pass names the at most `_HOT_KEYS` most frequent keys. Their dimension rows are
+    broadcast, so their facts are not shuffled at all; the others take an ordinary join.
+    """
+    if fits_broadcast(dimension):
+        return join_null_safe(facts, F.broadcast(dimension), [key], how)
+    frequent = facts.select(key).dropna().freqItems([key], 1 / _HOT_KEYS).first()[0]
+    is_hot = F.col(key).isNull() | F.col(key).isin(frequent)
+    hot = join_null_safe(facts.where(is_hot), F.broadcast(dimension.where(is_hot)), [key], how)
+    return join_null_safe(facts.where(~is_hot), dimension, [key], how).union(hot)
+
+
+def key_filter(keys: DataFrame, count: int) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the one column of `keys` that keeps their about `count` values and few others.
+
+    Applied before a join, it keeps a large table from being shuffled for a small part of it. It
+    is a blocked Bloom filter in the form of a table: each key sets four bits in one 64-bit word.
+    There are never more than `_MAX_FILTER_WORDS` words to broadcast; with more keys than suit
+    that size, more other rows pass.
+    """
+    (key,) = keys.columns
+    word = f"pmod(xxhash64({key}), {min(count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)})"
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {6 * n}) & 63)" for n in range(4))
+    words = F.broadcast(keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})")))
+    is_set = F.expr(f"_word = {word} AND _bits & _probe = _probe")
+    return lambda rows: (
+        rows.selectExpr("*", f"{bits} AS _probe").join(words, is_set, "left_semi").drop("_probe")
+    )
+
+
 def union_all(*parts: DataFrame) -> DataFrame:
     """The rows of all parts, with null for the columns that a part lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -13,7 +13,7 @@ from flowtally.operators.graphs import (
     forest_roots,
     page_rank,
 )
-from flowtally.operators.joins import lookup, union_all
+from flowtally.operators.joins import lookup, lookup_stored, union_all
 from flowtally.operators.ordering import with_running
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.scratch import scratch_table, scratch_table_with
@@ -51,9 +51,9 @@ def _parents(responses: DataFrame) -> DataFrame:
         "response_unit AS unit", "aa_response_id AS sender"
     )
     senders = sent.groupBy("unit").agg(*named(earliest="min(sender)", parent="max(sender)"))
+    triggered = responses.selectExpr("trigger_unit AS unit", "aa_response_id AS node")
     links, seen = scratch_table_with(
-        responses.selectExpr("trigger_unit AS unit", "aa_response_id AS node")
-        .join(senders, "unit")
+        lookup_stored(triggered, senders, "unit", how="inner")
         .where("earliest < node")
         .selectExpr("node", "parent", "if(parent >= node, unit, NULL) AS unit"),
         undecided="count(unit)",
@@ -80,7 +80,7 @@ def _with_chain(responses: DataFrame) -> DataFrame:
     paths = forest_roots(_parents(responses)).selectExpr(
         "node AS aa_response_id", "parent AS parent_id", "root AS root_id", "depth"
     )
-    chains = (
+    chains = scratch_table(
         paths.groupBy("root_id")
         .agg(*named(chain_size="count(*) + 1"))
         .join(
@@ -89,7 +89,7 @@ def _with_chain(responses: DataFrame) -> DataFrame:
         )
     )
     roots = chains.selectExpr("*", "root_id AS aa_response_id")
-    chained = union_all(paths.join(chains, "root_id"), roots)
+    chained = union_all(lookup_stored(paths, chains, "root_id"), roots)
     return responses.join(chained, "aa_response_id", "left").selectExpr(
         "aa_response_id",
         "parent_id",
@@ -157,7 +157,7 @@ def agent_clusters(responses: DataFrame, snapshot: DataFrame) -> DataFrame:
         .groupBy("cluster_id")
         .agg(*named(cluster_size="count(*)", cluster_usd_balance=usd_sum("usd_balance")))
     )
-    return lookup(members, clusters, "cluster_id")
+    return lookup_stored(members, scratch_table(clusters), "cluster_id")
 
 
 def _payments(legs: DataFrame) -> DataFrame:

@@ -231,12 +231,15 @@ def top_agents_combined(
     return top_k(totals, order, row_limit(limit))
 
 
+def asset_totals(facts: DataFrame, metadata: DataFrame, amount: str) -> DataFrame:
+    """One amount and its USD value summed per period and asset, with decimals and symbol."""
+    totals = {f"total_{amount}": f"sum({amount})", f"total_usd_{amount}": usd_sum(f"usd_{amount}")}
+    return enrich(facts.groupBy("period", "asset").agg(*named(**totals)), metadata)
+
+
 def _top_assets(facts: DataFrame, metadata: DataFrame, amount: str, limit: int | None) -> DataFrame:
-    value = f"total_usd_{amount}"
-    totals = facts.groupBy("period", "asset").agg(
-        *named(**{f"total_{amount}": f"sum({amount})", value: usd_sum(f"usd_{amount}")})
-    )
-    return top_k(enrich(totals, metadata), highest_first(value, "asset"), row_limit(limit))
+    order = highest_first(f"total_usd_{amount}", "asset")
+    return top_k(asset_totals(facts, metadata, amount), order, row_limit(limit))
 
 
 def top_assets_by_tvl(

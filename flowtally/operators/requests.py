@@ -1,19 +1,11 @@
-"""Answer a whole table of report requests in one run, each with its own parameters."""
-
-from collections.abc import Mapping
+"""Read a table of report requests: which are valid, and what exactly each one asks for."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.functions.columns import named, sums
-from flowtally.functions.money import usd_sums
 from flowtally.functions.periods import DAILY, HOURLY, period_of
-from flowtally.operators.activity import COUNTERS, KEY, MEASURES, USD_AMOUNTS
-from flowtally.operators.catalog import enrich, resolve_assets
-from flowtally.operators.joins import lookup, measured, union_all
-from flowtally.operators.ordering import highest_first, top_k_within
+from flowtally.operators.catalog import resolve_assets
 from flowtally.operators.reports import ACTIVITY_METRICS, COMBINED_METRICS, DEFAULT_LIMIT, MAX_LIMIT
-from flowtally.sources.scratch import materialize
 
 # The reports that can be requested: time series, which need a range, and all the others.
 SERIES_REPORTS = ("address_activity", "address_tvl", "total_tvl", "total_activity")
@@ -27,16 +19,12 @@ REPORTS = (
     "asset_catalog",
 )
 
-_RANGE = ("from_period", "to_period")
-_TIMEFRAME = "if(timeframe = 'daily', 'daily', 'hourly')"
-_METRIC_BIT = f"shiftleft(1, int(array_position(array{ACTIVITY_METRICS}, metric)))"
-
-# A request's scope names the assets it wants. Each activity row is in two scopes.
-_REQUEST_SCOPE = "concat_ws(':', selection, asset_id) AS scope"
-_ROW_SCOPES = "stack(2, 'all', coalesce('token:' || asset, 'native')) AS scope"
+# Anything but exactly 'daily' asks for hours.
+TIMEFRAME = "if(timeframe = 'daily', 'daily', 'hourly')"
 
 
-def _with_selection(requests: DataFrame, metadata: DataFrame) -> DataFrame:
+def with_selection(requests: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Add the columns of `requested_assets` to the requests."""
     selection = "if(asset_given, if(asset IS NULL, 'native', 'token'), 'all')"
     details = ("asset_id", "decimals", "symbol")
     if_given = {name: F.expr(f"if(asset_given, {name}, NULL)") for name in details}
@@ -46,12 +34,13 @@ def _with_selection(requests: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def requested_assets(requests: DataFrame, metadata: DataFrame) -> DataFrame:
     """Whether each request wants 'all' assets, the 'native' coin or a 'token', and which one."""
-    return _with_selection(requests, metadata).select(
+    return with_selection(requests, metadata).select(
         "request_id", "selection", "asset_id", "decimals", "symbol"
     )
 
 
-def _with_status_and_defaults(requests: DataFrame) -> DataFrame:
+def with_status_and_defaults(requests: DataFrame) -> DataFrame:
+    """Add `status`, the first fault that applies or else 'ok', and fill in the defaults."""
     status = f"""CASE
         WHEN report IS NULL OR report NOT IN {REPORTS} THEN 'unknown_report'
         WHEN report = 'top_agents' AND (metric IN {ACTIVITY_METRICS}) IS NOT TRUE
@@ -69,7 +58,7 @@ def _with_status_and_defaults(requests: DataFrame) -> DataFrame:
     return requests.withColumns(
         {
             "status": F.expr(status),
-            "timeframe": F.expr(_TIMEFRAME),
+            "timeframe": F.expr(TIMEFRAME),
             "from_period": F.coalesce("from_period", last_period),
             "to_period": F.coalesce("to_period", last_period),
             "at_period": F.coalesce("at_period", last_hour),
@@ -84,86 +73,6 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     The defaults are those of the reports, as they stood at the time of the request.
     """
     parameters = ("timeframe", "from_period", "to_period", "at_period", "row_limit")
-    return _with_status_and_defaults(requests).selectExpr(
+    return with_status_and_defaults(requests).selectExpr(
         "request_id", "status", *(f"if(status = 'ok', {p}, NULL) AS {p}" for p in parameters)
     )
-
-
-def _scoped_facts(hourly: DataFrame, daily: DataFrame) -> DataFrame:
-    return union_all(
-        hourly.selectExpr("'hourly' AS timeframe", _ROW_SCOPES, *KEY, *MEASURES),
-        daily.selectExpr("'daily' AS timeframe", _ROW_SCOPES, *KEY, *MEASURES),
-    )
-
-
-def _per_period(questions: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
-    """Each question once for every `period` of its range that the facts of its timeframe span.
-
-    Matching is then an equi-join, in which a question never meets a fact that it does not want.
-    """
-    spans = union_all(
-        *(
-            rows.selectExpr(f"'{name}' AS timeframe", "min(period) AS first", "max(period) AS last")
-            for name, rows in facts.items()
-        )
-    )
-    return (
-        questions.join(F.broadcast(spans), "timeframe")
-        .where("from_period <= to_period AND from_period <= last AND to_period >= first")
-        .selectExpr(
-            *questions.columns,
-            "explode(sequence(greatest(from_period, first), least(to_period, last))) AS period",
-        )
-        .drop("from_period", "to_period")
-    )
-
-
-def batch_address_activity(
-    requests: DataFrame, hourly: DataFrame, daily: DataFrame, metadata: DataFrame
-) -> DataFrame:
-    """The rows of every `address_activity` request, under its `request_id`."""
-    questions = _with_selection(requests.where("report = 'address_activity'"), metadata).selectExpr(
-        "request_id", "address", _REQUEST_SCOPE, f"{_TIMEFRAME} AS timeframe", *_RANGE
-    )
-    wanted = _per_period(questions, {"hourly": hourly, "daily": daily})
-    facts = _scoped_facts(hourly, daily)
-    answers = facts.join(wanted, ["timeframe", "period", "address", "scope"])
-    return enrich(answers.select("request_id", *KEY, *MEASURES), metadata, ("request_id",))
-
-
-def batch_top_agents(
-    requests: DataFrame, hourly: DataFrame, daily: DataFrame, metadata: DataFrame
-) -> DataFrame:
-    """The leaderboard of every valid `top_agents` request, under its `request_id`.
-
-    Requests for the same range and assets are one question. Its sums are computed once, and
-    ranked once for each metric that was asked for.
-    """
-    parameters = ["timeframe", "scope", *_RANGE]
-    checked = _with_status_and_defaults(requests.where("report = 'top_agents'"))
-    asked = materialize(
-        _with_selection(checked.where("status = 'ok'"), metadata).selectExpr(
-            "request_id", "metric", "row_limit", "timeframe", _REQUEST_SCOPE, *_RANGE
-        )
-    )
-    questions = asked.groupBy(*parameters).agg(
-        *named(question="min(request_id)", metrics=f"bit_or({_METRIC_BIT})")
-    )
-    wanted = measured(_per_period(questions, {"hourly": hourly, "daily": daily}))
-    facts = _scoped_facts(hourly, daily)
-    scores = ", ".join(f"'{metric}', double({metric})" for metric in ACTIVITY_METRICS)
-    entries = (
-        lookup(facts, wanted, "timeframe", "scope", "period", how="inner", spread_by=["address"])
-        .groupBy("question", "metrics", "address")
-        .agg(*usd_sums(*USD_AMOUNTS), *sums(*COUNTERS))
-        .selectExpr("*", f"explode(map({scores})) AS (metric, score)")
-        .where(f"metrics & {_METRIC_BIT} != 0")
-    )
-    board = ["question", "metric"]
-    leaders = top_k_within(entries, board, highest_first("score", "address"), MAX_LIMIT)
-    places = asked.join(questions, parameters).selectExpr(
-        "request_id", *board, "explode(sequence(1L, row_limit)) AS position"
-    )
-    return places.join(leaders, [*board, "position"]).select(
-        "request_id", "position", "address", *USD_AMOUNTS, *COUNTERS
-    )

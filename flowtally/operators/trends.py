@@ -132,3 +132,25 @@ def external_volume(legs: DataFrame, responses: DataFrame, pricing: CurrentPrici
         )
     )
     return pricing.value(volumes, ["external_in", "external_out"])
+
+
+def returned_volume(legs: DataFrame, pricing: CurrentPricing) -> DataFrame:
+    """How much of each agent's daily USD inflow went back to its senders on the same day.
+
+    Money counts as returned as far as the agent paid the same address in the same asset. Paying
+    in and out again costs next to nothing, so a high `returned_share` warns that a place on the
+    leaderboard may have been bought that way. Refunds of bounced calls count too.
+    """
+    party = "if(direction = 'in', trigger_address, payee)"
+    per_asset = (
+        flow_amounts(legs.selectExpr("*", f"{party} AS party"), DAILY, "party")
+        .groupBy(*KEY)
+        .agg(*sums("amount_in"), *named(returned="sum(least(amount_in, amount_out))"))
+        .where("amount_in > 0")
+    )
+    return (
+        pricing.value(per_asset, ["amount_in", "returned"])
+        .groupBy("period", "address")
+        .agg(*usd_sums("usd_amount_in", "usd_returned"))
+        .selectExpr("*", "try_divide(usd_returned, usd_amount_in) AS returned_share")
+    )

@@ -51,3 +51,9 @@ def external_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     ledger = inputs.ledger()
     return trends.external_volume(flow_legs(ledger), ledger.responses, CurrentPricing.read(inputs))
+
+
+def returned_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each agent's daily inflow that went straight back to those who paid it."""
+    inputs = Inputs(spark, data_dir)
+    return trends.returned_volume(flow_legs(inputs.ledger()), CurrentPricing.read(inputs))

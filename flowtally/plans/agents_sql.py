@@ -85,3 +85,20 @@ volumes AS (
 SELECT * EXCLUDE (price), {cents("external_in * price")} AS usd_external_in,
        {cents("external_out * price")} AS usd_external_out
 FROM (SELECT *, {price("v.asset")} AS price FROM volumes v)"""
+
+RETURNED_VOLUME = f"""
+WITH sides AS (
+    SELECT seconds // 86400 AS period, address, asset, direction,
+           if(direction = 'in', trigger_address, payee) AS party, sum(amount) AS amount
+    FROM ({LEGS}) GROUP BY ALL),
+matched AS (
+    SELECT i.period, i.address, i.asset, sum(i.amount)::BIGINT AS paid,
+           sum(least(i.amount, coalesce(o.amount, 0)))::BIGINT AS returned
+    FROM sides i LEFT JOIN sides o
+      ON o.direction = 'out' AND o.period = i.period AND o.address = i.address
+     AND o.party = i.party AND o.asset IS NOT DISTINCT FROM i.asset
+    WHERE i.direction = 'in' GROUP BY ALL)
+SELECT period, address, {usd_sum(cents("paid * price"))} AS usd_amount_in,
+       {usd_sum(cents("returned * price"))} AS usd_returned,
+       usd_returned / nullif(usd_amount_in, 0) AS returned_share
+FROM (SELECT *, {price("v.asset")} AS price FROM matched v) GROUP BY period, address"""

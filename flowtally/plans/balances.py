@@ -43,7 +43,7 @@ def balances_hourly(
 def balances_as_of_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hourly snapshot, valued at the rates in force at the start of its hour."""
     inputs = Inputs(spark, data_dir)
-    return hourly_snapshots(*_checks(inputs), HistoricPricing.read(inputs))
+    return hourly_snapshots(*_checks(inputs), HistoricPricing.read(inputs)).drop("checked_at")
 
 
 def tvl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The results of the `requests` plans in SQL."""
 
 from flowtally.plans.activity_sql import ACTIVITY_DAILY, ACTIVITY_HOURLY
+from flowtally.plans.balances_sql import BALANCES_HOURLY
+from flowtally.plans.pricing_sql import usd_sum
 from flowtally.plans.reports_sql import ACTIVITY_SUMS, enriched
 
 REQUESTED_ASSETS = """
@@ -76,3 +78,43 @@ SELECT request_id,
            address) AS position,
        * EXCLUDE (request_id, metric, row_limit)
 FROM totals QUALIFY position <= row_limit"""
+
+BATCH_ADDRESS_TVL = enriched(f"""
+SELECT request_id, f.* EXCLUDE (date)
+FROM report_requests r JOIN ({REQUESTED_ASSETS}) USING (request_id)
+JOIN ({BALANCES_HOURLY}) f ON f.address = r.address AND {_WANTED}
+WHERE report = 'address_tvl'""")
+
+BATCH_TOTAL_ACTIVITY = f"""
+SELECT request_id, period, (sum(amount_in) FILTER (asset_given))::BIGINT AS amount_in,
+       (sum(amount_out) FILTER (asset_given))::BIGINT AS amount_out, {ACTIVITY_SUMS}, decimals
+FROM report_requests r JOIN ({REQUESTED_ASSETS}) USING (request_id)
+JOIN ({_FACTS}) f ON grain = if(timeframe = 'daily', 'daily', 'hourly') AND {_WANTED}
+WHERE report = 'total_activity' GROUP BY request_id, period, decimals"""
+
+BATCH_TOTAL_TVL = f"""
+SELECT request_id, period, (sum(balance) FILTER (asset_given))::BIGINT AS balance,
+       {usd_sum("usd_balance")} AS usd_balance, decimals
+FROM report_requests r JOIN ({REQUESTED_ASSETS}) USING (request_id)
+JOIN ({BALANCES_HOURLY}) f ON {_WANTED}
+WHERE report = 'total_tvl' GROUP BY request_id, period, decimals"""
+
+
+def _batch_top_assets(report: str, facts: str, amount: str) -> str:
+    return enriched(f"""
+WITH totals AS (
+    SELECT period, asset, sum({amount})::BIGINT AS total_{amount},
+           {usd_sum(f"usd_{amount}")} AS total_usd_{amount}
+    FROM ({facts}) GROUP BY ALL)
+SELECT request_id, row_number() OVER (
+           PARTITION BY request_id
+           ORDER BY total_usd_{amount} DESC NULLS LAST, totals.asset NULLS FIRST) AS position,
+       totals.*
+FROM ({VALIDATED_REQUESTS}) v JOIN report_requests USING (request_id)
+JOIN totals ON period = v.at_period
+WHERE report = '{report}' AND status = 'ok' QUALIFY position <= v.row_limit""")
+
+
+BATCH_TOP_ASSETS_BY_TVL = _batch_top_assets("top_assets_by_tvl", BALANCES_HOURLY, "balance")
+
+BATCH_TOP_ASSETS_BY_INFLOW = _batch_top_assets("top_assets_by_inflow", ACTIVITY_HOURLY, "amount_in")

@@ -17,15 +17,19 @@ class InputError(ValueError):
 
 @dataclass(frozen=True)
 class Ledger:
-    """Agents' responses to triggers, the units (transactions) involved, and their payments."""
+    """Agents' responses to triggers, the units (transactions) involved, and their payments.
+
+    `partial` says that most units and outputs belong to other responses than these.
+    """
 
     responses: DataFrame
     units: DataFrame
     outputs: DataFrame
+    partial: bool = False
 
     def with_responses(self, responses: DataFrame) -> "Ledger":
-        """The same units and outputs under other responses, such as only the new ones."""
-        return replace(self, responses=responses)
+        """The same units and outputs under only some of the responses, such as the new ones."""
+        return replace(self, responses=responses, partial=True)
 
 
 @dataclass(frozen=True)

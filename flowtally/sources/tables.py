@@ -4,6 +4,7 @@ Every table expects one writer at a time.
 """
 
 import json
+import uuid
 from collections.abc import Collection
 from contextlib import suppress
 from dataclasses import dataclass
@@ -64,11 +65,14 @@ class Table:
     def read(self) -> DataFrame:
         return self._scan(self.path)
 
+    def _empty(self) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
+
     def _scan(self, pattern: str, **options: str) -> DataFrame:
         if not files.exists(self.spark, pattern):
-            fields = StructType.fromDDL(self.schema)
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self._empty()
         reader = self.spark.read.schema(self.schema).options(**options)
         return reader.parquet(pattern).selectExpr(*self.columns)
 
@@ -138,28 +142,21 @@ class BatchLog(PartitionedTable):
 class CurrentStateTable(Table):
     """A table of current state, such as the catalogue, which is replaced as a whole.
 
-    New content is usually derived from the old, so it goes to the next of a few rotating
-    copies, and a marker switches readers over once that copy is complete.
+    New content is usually derived from the old, so it goes to a new folder, and a marker
+    switches readers over once that is complete. Earlier versions stay, for readers still at them.
     """
 
-    COPIES = 3
-
     def is_written(self) -> bool:
-        return self._version() > 0
+        return "folder" in self._marker().load()
 
     def read(self) -> DataFrame:
-        return self._scan(self._copy(self._version()))
+        folder = self._marker().load().get("folder")
+        return self._scan(f"{self.path}/{folder}") if folder else self._empty()
 
     def replace(self, rows: DataFrame) -> None:
-        target = self._copy(self._version() + 1)
-        rows.selectExpr(*self.columns).write.mode("overwrite").parquet(target)
-        self._marker().save(folder=target.rpartition("/")[2])
+        folder = f"version-{uuid.uuid4().hex}"
+        rows.selectExpr(*self.columns).write.parquet(f"{self.path}/{folder}")
+        self._marker().save(folder=folder)
 
     def _marker(self) -> Marker:
         return Marker(self.spark, f"{self.path}/_current")
-
-    def _version(self) -> int:
-        return self._marker().load()["sequence"]
-
-    def _copy(self, version: int) -> str:
-        return f"{self.path}/copy-{version % self.COPIES}"

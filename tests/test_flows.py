@@ -1,4 +1,5 @@
 from flowtally.operators.flows import busiest_agent, flow_legs, high_water_mark, responses_after
+from flowtally.sources.inputs import Ledger
 from tests.support import assert_rows, plan_of
 from tests.worked_ledger import START
 
@@ -30,6 +31,16 @@ def test_a_large_ledger_is_not_broadcast(worked, large_cluster_plans):
     assert "Broadcast" not in plan_of(flow_legs(worked.ledger()))
 
 
+def test_a_ledger_bucketed_by_unit_stays_in_place(spark, worked, tmp_path, large_cluster_plans):
+    for name in ("units", "outputs"):
+        writer = worked.table(name).write.bucketBy(4, "unit").option("path", str(tmp_path / name))
+        writer.saveAsTable(f"bucketed_{name}")
+    tables = map(spark.table, ("bucketed_units", "bucketed_outputs"))
+    legs = flow_legs(Ledger(worked.table("responses"), *tables))
+    assert "hashpartitioning(unit#" not in plan_of(legs)
+    assert_rows(legs, flow_legs(worked.ledger()).collect())
+
+
 def test_a_unit_that_triggers_a_crowd_is_joined_on_its_payees(make_inputs):
     agents = [f"agent{number}" for number in range(5000)]
     inputs = make_inputs(

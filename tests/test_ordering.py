@@ -1,4 +1,4 @@
-"""Rankings, running totals and lookups on a table where one group holds most of the rows."""
+"""Rankings and running totals on a table where one group holds most of the rows."""
 
 from itertools import accumulate, groupby
 from operator import add
@@ -7,7 +7,6 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from flowtally.operators.joins import join_hint, lookup
 from flowtally.operators.ordering import highest_first, rank_all, top_k_within, with_running
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -48,16 +47,3 @@ def test_groups_are_cut_to_their_top_rows_before_the_shuffle(frame):
     top = top_k_within(frame, ["asset"], highest_first("value", "number"), 3)
     assert "row_number(), 3, Partial" in plan_of(top)
     assert top.count() == 9
-
-
-def test_a_large_dimension_spreads_its_hot_key(spark, frame, rows):
-    names = spark.createDataFrame([(None, "native"), ("a", "first")], "asset STRING, name STRING")
-    joined = lookup(frame, names, "asset", spread_by=["number"])
-    assert "Broadcast" not in plan_of(joined)
-    assert_rows(joined, [(*row, {None: "native", "a": "first"}.get(row[0])) for row in rows])
-    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("name")).collect()
-    assert max(count for _, count in per_task) < len(rows) / 2
-
-
-def test_a_side_too_large_for_hash_tables_is_sorted(spark):
-    assert [join_hint(spark, size) for size in (2**20, 2**40)] == ["shuffle_hash", "merge"]
