@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from contextlib import suppress
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from flowtally.plans import (
     streams,
     users,
 )
-from flowtally.reporting import REPORTS, run_report
+from flowtally.reporting import REPORTS, check_keywords, run_report
 from flowtally.session import build_session
 from flowtally.sources.inputs import LEDGER_TABLES, Inputs
 from flowtally.sources.store import Store
@@ -112,7 +114,20 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(PLANS[args.plan](spark, args.input), args)
+    plan, keywords = PLANS[args.plan], dict(args.set)
+    check_keywords(plan, spark, args.input, **keywords)
+    _deliver(plan(spark, args.input, **keywords), args)
+
+
+def _keyword(setting: str) -> tuple[str, int | datetime | str]:
+    """Read NAME=VALUE, where the value is a whole number, an ISO time (UTC by default) or text."""
+    name, value = setting.split("=", 1)
+    with suppress(ValueError):
+        return name, int(value)
+    with suppress(ValueError):
+        time = datetime.fromisoformat(value)
+        return name, time.replace(tzinfo=time.tzinfo or UTC)
+    return name, value
 
 
 def _add_report_arguments(report: argparse.ArgumentParser) -> None:
@@ -169,6 +184,14 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "run a ready-made analysis on the input tables", reads, delivers)
     run.add_argument("plan", choices=PLANS, metavar="plan")
+    run.add_argument(
+        "--set",
+        type=_keyword,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a keyword of the plan, such as store_dir=/data/stats or cutoff=2025-01-06",
+    )
     run.formatter_class = argparse.RawDescriptionHelpFormatter
     run.epilog = "plans:\n" + "\n".join(
         f"  {name}\n      {inspect.getdoc(plan).splitlines()[0]}" for name, plan in PLANS.items()
@@ -179,6 +202,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("flowtally").setLevel(logging.INFO)
     try:
         args.handler(spark or build_session(), args)
     except ValueError as error:

@@ -21,8 +21,8 @@ def round_cents(value: str) -> Column:
     """
     quarters = f"(abs({value}) * 4)"
     fraction = f"bigint(({quarters} - floor({quarters})) * {2**_FRACTION_BITS})"
-    odd_cents = f"shiftright(25 * {fraction} + {2 ** (_FRACTION_BITS - 1)}, {_FRACTION_BITS})"
-    cents = f"bigint(signum({value})) * (25 * floor({quarters}) + {odd_cents})"
+    rest = f"shiftright(25 * {fraction} + {2 ** (_FRACTION_BITS - 1)}, {_FRACTION_BITS})"
+    cents = f"bigint(signum({value})) * (25 * floor({quarters}) + {rest})"
     return F.expr(f"if(abs({value}) < {_COARSER_THAN_CENTS}, {cents} / 100, {value})")
 
 
@@ -36,20 +36,27 @@ def usable_rate(rate: str) -> Column:
     return F.expr(f"if({rate} != 0 AND abs({rate}) < double('Infinity'), {rate}, NULL)")
 
 
-def exact_sum(value: str) -> Column:
-    """The sum of USD values as a decimal, for further arithmetic that must stay exact."""
-    return F.expr(f"sum(CAST({value} AS DECIMAL(38, 2)))")
+def _blocks(value: str) -> str:
+    return f"rint(({value}) / {_BLOCK_USD})"
 
 
-def usd_sum(value: str) -> Column:
-    """The sum of USD values, exact to the cent in any row order; null if all of them are.
+def _odd_cents(value: str) -> str:
+    return f"bigint(rint((({value}) - {_blocks(value)} * {_BLOCK_USD}) * 100))"
 
-    Each value is split into whole blocks of about a million dollars and the remaining cents.
-    Both are whole numbers, which add up exactly and several times faster than decimals.
+
+def usd_sum(value: str, minus: str | None = None) -> Column:
+    """The sum of USD values, or of their differences from `minus`; null if all of them are.
+
+    It is exact to the cent in any row order. Each value is split into whole blocks of about a
+    million dollars and the remaining cents. Both are whole numbers, which add up exactly and
+    several times faster than decimals.
     """
-    blocks = f"rint(({value}) / {_BLOCK_USD})"
-    cents = f"bigint(rint((({value}) - {blocks} * {_BLOCK_USD}) * 100))"
-    return F.expr(f"(sum({blocks}) * {_BLOCK_USD * 100} + sum({cents})) / 100")
+    terms = [value] if minus is None else [value, minus]
+    dollars = f"sum({' - '.join(map(_blocks, terms))}) * {_BLOCK_USD}"
+    cents = f"sum({' - '.join(map(_odd_cents, terms))})"
+    # Either way, only the last operation can lose anything that a double could have held.
+    return F.expr(f"""if(abs({dollars}) < {_COARSER_THAN_CENTS},
+                         ({dollars} * 100 + {cents}) / 100, {dollars} + {cents} / 100)""")
 
 
 def usd_sums(*names: str) -> list[Column]:

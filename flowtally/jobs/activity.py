@@ -6,6 +6,7 @@ are never joined to the ledger again, a late response repairs its own period, an
 either step after a stop only replaces what it wrote before.
 """
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -32,6 +33,8 @@ from flowtally.sources.inputs import Ledger
 from flowtally.sources.scratch import materialize_with
 from flowtally.sources.store import Store, with_write_time
 
+_log = logging.getLogger(__name__)
+
 
 def _as_stored(activity: DataFrame, grain: Grain) -> DataFrame:
     return with_write_time(activity).withColumn("day", period_day("period", grain))
@@ -101,21 +104,23 @@ class ActivityUpdater:
         )
         if not seen["row_count"]:
             return Update(frozenset(), was_open)
-        if was_open is None:
-            was_open = seen["newest"]
-        if seen["oldest"] == seen["newest"] == was_open:
-            # The usual case: all legs fall in the open period, and nothing published changes.
-            return Update(frozenset(), was_open)
-        update = Update(frozenset(seen["days"]), was_open)
-        if seen["newest"] > was_open:
-            update = Update(update.days | {grain.day_of(was_open)}, seen["newest"])
-        self._publish(update, pricing)
+        now_open = seen["newest"] if was_open is None else max(was_open, seen["newest"])
+        days = set()
+        if seen["oldest"] < now_open:
+            days.update(seen["days"])
+        if was_open not in (None, now_open):
+            days.add(grain.day_of(was_open))
+        # Often all legs fall in the period that was open already, and there is nothing to publish.
+        update = Update(frozenset(days), now_open)
+        if update.days:
+            self._publish(update, pricing)
         return update
 
     def commit(self, update: Update, cursor: int = 0) -> None:
         """Save the progress. This comes last, so that a stop before it only repeats work."""
         self._progress.save(feed=self._feed, cursor=cursor, open_period=update.open_period)
         self.cursor, self._open_period = cursor, update.open_period
+        _log.info("%s: cursor %d, open period %s", self._table.path, cursor, update.open_period)
 
     def _publish(self, update: Update, pricing: Pricing) -> None:
         """Rewrite whole days. Rows whose flows are unchanged keep the values they were given."""
@@ -123,7 +128,8 @@ class ActivityUpdater:
         activity = value_activity(merge_flows(add_up_tallies(tallies)), pricing, self._grain)
         published = self._table.read_partitions(update.days)
         rows = _overlay(_as_stored(activity, self._grain), published, (*KEY, *AMOUNTS, *COUNTERS))
-        self._table.replace_partitions(rows)
+        written = self._table.replace_partitions(rows)["row_count"]
+        _log.info("%s: %d rows for days %s", self._table.path, written, sorted(update.days))
 
 
 def refresh_activity(
@@ -164,7 +170,8 @@ def restate_activity(
         affected.withColumnsRenamed(old_names), AMOUNTS, closing_hour("period", grain)
     )
     differs = " OR ".join(f"{new} IS DISTINCT FROM {old}" for new, old in old_names.items())
-    changed, seen = materialize_with(revalued.where(differs), days="collect_set(day)")
+    revalued, seen = materialize_with(revalued, days=f"collect_set(if({differs}, day, NULL))")
+    changed = revalued.where(differs)
     if seen["days"]:
         stored = table.read_partitions(seen["days"])
         table.replace_partitions(_overlay(stored, with_write_time(changed), KEY))

@@ -6,10 +6,13 @@ from flowtally.functions.columns import named, sums
 from flowtally.functions.money import usd_sums
 from flowtally.operators.activity import COUNTERS, USD_AMOUNTS
 
+# Differences between amounts well below this count for little.
+_SMALL_USD = 100
+
 # What an unusually high value suggests, on a log scale because volumes are heavy-tailed.
 _SIGNALS = {
-    "drain": "log1p(greatest(usd_amount_out, 0))",
-    "inflated_volume": "log1p(greatest(usd_amount_in, 0) / num_users)",
+    "drain": f"log1p(greatest(usd_amount_out, 0) / {_SMALL_USD})",
+    "inflated_volume": f"log1p(greatest(usd_amount_in, 0) / num_users / {_SMALL_USD})",
     "repeated_calls": "ln(triggers_count / num_users)",
     "user_surge": "ln(num_users)",
 }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named
-from flowtally.operators.flows import with_trigger_time
+from flowtally.operators.flows import paid_to_agents, with_trigger_time
 from flowtally.operators.joins import lookup
 from flowtally.sources.inputs import Ledger
 from flowtally.sources.scratch import scratch_table, scratch_table_with
@@ -24,7 +24,8 @@ _LEAST_RISK = 1e-6
 
 def _described_calls(ledger: Ledger, cutoff: datetime) -> DataFrame:
     native_paid = (
-        ledger.outputs.where("asset IS NULL")
+        paid_to_agents(ledger)
+        .where("asset IS NULL")
         .groupBy(*named(trigger_unit="unit", aa_address="address"))
         .agg(*named(paid="sum(amount)"))
     )

@@ -1,5 +1,7 @@
 """Estimate prices for tokens without a quote from the exchanges that agents make."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,9 +50,10 @@ def implied_token_prices(
     """A `usd_price` per whole token for every unquoted token that exchanges link to a quoted one.
 
     Prices spread outward: tokens exchanged for quoted assets get theirs first (`hops` 1), then
-    tokens exchanged for those, until none is left. Each price is a geometric mean over the
-    partners priced before it, weighted by their `exchanges`. Many exchanges with a small
-    `spread` make a trustworthy price.
+    tokens exchanged for those, until none is left. Of the partners priced before it, a token
+    takes its price from the one it was exchanged with most often, `priced_via`, since rare
+    pairs often are no trades at all. Many `exchanges` with a small `spread` make a trustworthy
+    price.
     """
     ratios = scratch_table(exchange_ratios(legs, max_fee))
     quoted = scratch_table(
@@ -59,19 +62,21 @@ def implied_token_prices(
         .selectExpr("asset", "ln(unit_price) AS log_price", "0 AS hops")
     )
     priced, newest = quoted, quoted
-    while True:
-        partners = newest.selectExpr("asset AS other", "log_price", "hops")
+    evidence = "struct(exchanges, -spread AS tight, other, log_price, log_ratio)"
+    for hops in count(1):
+        partners = newest.selectExpr("asset AS other", "log_price")
         unpriced = lookup(ratios, priced.select("asset"), "asset", how="anti")
         newest, seen = scratch_table_with(
             lookup(unpriced, partners, "other", how="inner")
             .groupBy("asset")
-            .agg(
-                *named(
-                    log_price="sum(exchanges * (log_price + log_ratio)) / sum(exchanges)",
-                    hops="min(hops) + 1",
-                    exchanges="sum(exchanges)",
-                    spread="sum(exchanges * spread) / sum(exchanges)",
-                )
+            .agg(*named(best=f"max({evidence})"))
+            .selectExpr(
+                "asset",
+                "best.log_price + best.log_ratio AS log_price",
+                f"{hops} AS hops",
+                "best.other AS priced_via",
+                "best.exchanges",
+                "abs(best.tight) AS spread",
             ),
             tokens="count(*)",
         )
@@ -84,6 +89,7 @@ def implied_token_prices(
         "decimals",
         *named(usd_price=F.exp("log_price") * units_per_token("decimals")),
         "hops",
+        "priced_via",
         "exchanges",
         "spread",
     )

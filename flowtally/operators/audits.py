@@ -8,7 +8,7 @@ from flowtally.functions.columns import named, sums
 from flowtally.functions.money import usd_sum
 from flowtally.functions.periods import DAILY, HOURLY, HOURS_PER_DAY, period_day, period_of
 from flowtally.operators.activity import KEY, MEASURES, USD_AMOUNTS
-from flowtally.operators.flows import flow_legs
+from flowtally.operators.flows import flow_legs, paid_to_agents
 from flowtally.operators.joins import lookup
 from flowtally.operators.ordering import rank_all, with_running
 from flowtally.sources.inputs import Ledger
@@ -41,7 +41,7 @@ def ledger_defects(ledger: Ledger) -> DataFrame:
         .where("found")
         .drop("found")
     )
-    payments = ledger.outputs.selectExpr("unit AS trigger_unit", "address").distinct()
+    payments = paid_to_agents(ledger).selectExpr("unit AS trigger_unit", "address").distinct()
     unpaid = responses.join(payments, ["trigger_unit", "address"], "left_anti")
     return unit_defects.unionByName(
         unpaid.selectExpr("aa_response_id", "'no_inflow' AS defect", "address")

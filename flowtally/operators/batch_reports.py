@@ -142,7 +142,7 @@ def batch_top_agents(
     questions = asked.groupBy(*parameters).agg(
         *named(question="min(request_id)", metrics=f"bit_or({_METRIC_BIT})")
     )
-    wanted, key = measured(_per_period(questions, facts)), ["timeframe", "scope", "period"]
+    wanted, key = scratch_table(_per_period(questions, facts)), ["timeframe", "scope", "period"]
     scores = ", ".join(f"'{metric}', double({metric})" for metric in ACTIVITY_METRICS)
     entries = (
         lookup(_scoped(facts), wanted, *key, how="inner", spread_by=["address"])

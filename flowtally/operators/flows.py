@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.operators.joins import join_hint, key_filter, lookup, measured
+from flowtally.operators.joins import join_hint, keep_likely_matches, lookup, measured
 from flowtally.sources.inputs import Inputs, Ledger
 
 # A response in a hash table, filed under both of its units.
@@ -45,6 +45,11 @@ def with_is_agent(
     return lookup(rows, agents, column, spread_by=spread_by).fillna({"is_agent": False})
 
 
+def paid_to_agents(ledger: Ledger) -> DataFrame:
+    """The outputs whose payee is an agent. Only these can be inflows."""
+    return lookup(ledger.outputs, agent_addresses(ledger.responses), "address", how="semi")
+
+
 def busiest_agent(responses: DataFrame) -> str | None:
     """The agent with the most responses (ties: smallest address), or None if there are none."""
     counts = responses.groupBy("aa_address").count()
@@ -144,7 +149,7 @@ def flow_legs(ledger: Ledger, direction: Literal["in", "out"] | None = None) ->
         hint = "merge"  # A crowd lands in one task, where only a sort can spill.
     if ledger.partial and hint != "broadcast":
         own_units = responses.selectExpr("stack(2, trigger_unit, response_unit) AS unit")
-        units, outputs = map(key_filter(own_units, 2 * count), (units, outputs))
+        units, outputs = keep_likely_matches(own_units, 2 * count, units, outputs)
 
     calls = with_trigger_time(responses.hint(hint), units)
     if direction is None:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.functions.assets import rate_pair
 from flowtally.functions.columns import named
-from flowtally.functions.money import exact_sum, usd, usd_sum, usd_sums
+from flowtally.functions.money import usd, usd_sum, usd_sums
 from flowtally.operators.balances import drop_self_issued, with_self_issued
-from flowtally.operators.joins import join_null_safe, lookup
+from flowtally.operators.joins import lookup
 from flowtally.operators.ordering import with_running
+from flowtally.operators.rates import rates_at
 from flowtally.operators.valuation import CurrentPricing, HistoricPricing
 from flowtally.sources.scratch import materialize
 
@@ -71,53 +73,40 @@ def tvl_change_attribution(holdings: DataFrame, pricing: HistoricPricing) -> Dat
     It is valued for both in one pass, so the snapshots never have to be joined to each other.
     """
     hours = F.broadcast(materialize(_snapshot_hours(holdings)))
-    needed = materialize(
-        holdings.join(hours, "period")
-        .selectExpr("asset", "stack(3, previous_period, period, next_period) AS period")
-        .where("period IS NOT NULL")
-        .distinct()
+    held = holdings.withColumn("pair", rate_pair("asset")).join(hours, "period")
+    needed = held.selectExpr("pair", "stack(3, previous_period, period, next_period) AS rate_hour")
+    rates = rates_at(needed.dropna(), pricing.rates).selectExpr(
+        "pair",
+        "rate_hour AS period",
+        "lag(rate) OVER (PARTITION BY pair ORDER BY rate_hour) AS previous_rate",
+        "rate",
+        "lead(rate) OVER (PARTITION BY pair ORDER BY rate_hour) AS next_rate",
     )
-    prices = (
-        pricing.with_unit_price(needed, F.col("period"))
-        .selectExpr(
-            "asset",
-            "period",
-            "lag(unit_price) OVER (PARTITION BY asset ORDER BY period) AS previous_price",
-            "unit_price AS price",
-            "lead(unit_price) OVER (PARTITION BY asset ORDER BY period) AS next_price",
-        )
-        .where("price IS NOT NULL")
-    )
-    values = {
-        "before": usd("balance", "if(next_price IS NULL, NULL, price)"),
-        "repriced": usd("balance", "next_price"),
-        "after": usd("balance", "if(previous_price IS NULL, NULL, price)"),
-    }
-    sides = (
-        join_null_safe(holdings, prices, ["asset", "period"], "inner")
-        .withColumns(values)
-        .groupBy("period", "address")
-        .agg(*named(**{name: exact_sum(name) for name in values}))
-        .join(hours, "period")
-        .selectExpr(
-            "address",
-            """stack(2, period, previous_period, NULL, NULL, after,
-                        next_period, period, before, repriced, NULL)
-               AS (period, previous_period, before, repriced, after)""",
-        )
-        .where("coalesce(before, after) IS NOT NULL")
+    sides = held.join(rates.where("rate IS NOT NULL"), ["pair", "period"]).selectExpr(
+        "address",
+        "asset",
+        """stack(2, period, previous_period, 0L, balance, previous_rate, rate,
+                    next_period, period, balance, 0L, rate, next_rate)
+           AS (period, previous_period, old_balance, new_balance, old_rate, new_rate)""",
     )
     return (
-        sides.groupBy("period", "previous_period", "address")
-        .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in values}))
-        .selectExpr(
-            "period",
-            "previous_period",
-            "address",
-            "double(before) AS usd_before",
-            "double(after) AS usd_after",
-            "double(repriced - before) AS price_effect",
-            "double(after - repriced) AS holding_effect",
+        pricing.per_unit(sides, old_price="old_rate", new_price="new_rate")
+        .where("old_price IS NOT NULL AND new_price IS NOT NULL")
+        .withColumns(
+            {
+                "before": usd("old_balance", "old_price"),
+                "repriced": usd("old_balance", "new_price"),
+                "after": usd("new_balance", "new_price"),
+            }
+        )
+        .groupBy("period", "previous_period", "address")
+        .agg(
+            *named(
+                usd_before=usd_sum("before"),
+                usd_after=usd_sum("after"),
+                price_effect=usd_sum("repriced", minus="before"),
+                holding_effect=usd_sum("after", minus="repriced"),
+            )
         )
     )
 

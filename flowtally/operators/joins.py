@@ -1,6 +1,6 @@
 """Joins between tables that all grow with the ledger and have a few very popular keys."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,10 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of the files behind `rows` is within the session's broadcast limit."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -39,8 +43,8 @@ def join_hint(spark: SparkSession, size_in_bytes: int) -> str:
     """The cheapest join that is safe for a side whose size has been counted."""
     if size_in_bytes <= _broadcast_limit(spark):
         return "broadcast"
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return "shuffle_hash" if size_in_bytes <= partitions * _HASH_TABLE_BYTES else "merge"
+    per_task = size_in_bytes / shuffle_partitions(spark)
+    return "shuffle_hash" if per_task <= _HASH_TABLE_BYTES else "merge"
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -87,11 +91,11 @@ def lookup_stored(facts: DataFrame, dimension: DataFrame, key: str, how: str = "
     return join_null_safe(facts.where(~is_hot), dimension, [key], how).union(hot)
 
 
-def key_filter(keys: DataFrame, count: int) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the one column of `keys` that keeps their about `count` values and few others.
+def keep_likely_matches(keys: DataFrame, count: int, *tables: DataFrame) -> list[DataFrame]:
+    """Cut tables down to their rows that match one of about `count` keys, and a few others.
 
-    Applied before a join, it keeps a large table from being shuffled for a small part of it. It
-    is a blocked Bloom filter in the form of a table: each key sets four bits in one 64-bit word.
+    Before a join, this keeps a large table from being shuffled for a small part of it. The keys
+    become a blocked Bloom filter in the form of a table: each sets four bits in one 64-bit word.
     There are never more than `_MAX_FILTER_WORDS` words to broadcast; with more keys than suit
     that size, more other rows pass.
     """
@@ -99,10 +103,8 @@ def key_filter(keys: DataFrame, count: int) -> Callable[[DataFrame], DataFrame]:
     word = f"pmod(xxhash64({key}), {min(count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)})"
     bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {6 * n}) & 63)" for n in range(4))
     words = F.broadcast(keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})")))
-    is_set = F.expr(f"_word = {word} AND _bits & _probe = _probe")
-    return lambda rows: (
-        rows.selectExpr("*", f"{bits} AS _probe").join(words, is_set, "left_semi").drop("_probe")
-    )
+    all_set = F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0")
+    return [table.join(words, all_set, "left_semi") for table in tables]
 
 
 def union_all(*parts: DataFrame) -> DataFrame:

@@ -53,14 +53,13 @@ def rank_all(rows: DataFrame, order: Order) -> DataFrame:
             "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
         )
     )
-    shifts = (
-        ordered.groupBy("_slice")
-        .agg(*named(size="count(*)", last_serial="max(_serial)"))
-        .selectExpr("_slice", "sum(size) OVER (ORDER BY _slice) - last_serial AS _shift")
-    )
-    return ordered.join(F.broadcast(shifts), "_slice").selectExpr(
-        "_serial + _shift AS position", *rows.columns
-    )
+    slices = ordered.groupBy("_slice").agg(*named(size="count(*)", last_serial="max(_serial)"))
+    shifts, rows_so_far = {}, 0
+    for number, size, last_serial in sorted(slices.collect()):
+        rows_so_far += size
+        shifts[number] = rows_so_far - last_serial
+    by_slice = ", ".join(f"{shifts.get(n, 0)}L" for n in range(max(shifts, default=0) + 1))
+    return ordered.selectExpr(f"_serial + array({by_slice})[_slice] AS position", *rows.columns)
 
 
 def with_running(

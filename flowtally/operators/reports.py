@@ -28,6 +28,7 @@ from flowtally.operators.filters import (
     with_usd_balance,
     with_usd_flow,
 )
+from flowtally.operators.joins import union_all
 from flowtally.operators.ordering import highest_first, rank_all, top_k, top_k_within
 
 # What agents can be ranked by, and the usual and the greatest length of a leaderboard.
@@ -194,10 +195,10 @@ def combine(activity: DataFrame, snapshots: DataFrame) -> DataFrame:
     flows = activity.select("address", *USD_AMOUNTS, *COUNTERS)
     holdings = snapshots.select("address", "usd_balance")
     return (
-        flows.unionByName(holdings, allowMissingColumns=True)
+        union_all(flows, holdings)
+        .fillna(0)
         .groupBy("address")
         .agg(*usd_sums(*USD_AMOUNTS), *sums(*COUNTERS), *usd_sums("usd_balance"))
-        .fillna(0)
     )
 
 

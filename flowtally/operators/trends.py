@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named, sums
-from flowtally.functions.money import exact_sum, usd_sum, usd_sums
+from flowtally.functions.money import usd_sum, usd_sums
 from flowtally.functions.periods import DAILY, DAYS_PER_WEEK, HOURLY, HOURS_PER_DAY, period_of
 from flowtally.operators.activity import KEY, flow_amounts
 from flowtally.operators.flows import with_is_agent
+from flowtally.operators.joins import shuffle_partitions
 from flowtally.operators.ordering import highest_first, top_k_within, with_running
 from flowtally.operators.reports import DEFAULT_LIMIT
 from flowtally.operators.valuation import CurrentPricing
@@ -72,18 +73,17 @@ def sliding_leaderboards(
     Rows are spread over the leaderboards they count for only after the shuffle by agent, and
     each leaderboard is cut before the next one, so the 24 copies never cross the network.
     """
-    per_hour = hourly.groupBy("period", "address").agg(
-        *named(usd_amount_in=exact_sum("usd_amount_in")), *sums("triggers_count")
-    )
+    measures = [*usd_sums("usd_amount_in"), *sums("triggers_count")]
+    per_hour = hourly.groupBy("period", "address").agg(*measures)
     boards = F.expr(f"explode(sequence(period, period + {HOURS_PER_DAY - 1}))")
     # One row per hour.
     wanted = F.broadcast(hours.select("period").distinct())
     totals = (
-        per_hour.repartition("address")
+        per_hour.repartition(shuffle_partitions(hourly.sparkSession), "address")
         .withColumn("period", boards)
         .join(wanted, "period", "left_semi")
         .groupBy("period", "address")
-        .agg(*named(usd_amount_in="double(sum(usd_amount_in))"), *sums("triggers_count"))
+        .agg(*measures)
     )
     return top_k_within(totals, ["period"], highest_first("usd_amount_in", "address"), limit)
 
@@ -99,7 +99,7 @@ def outflow_spikes(hourly: DataFrame, min_usd: int = 1000) -> DataFrame:
     return (
         hourly.where("usd_amount_out != 0")
         .groupBy("period", "address")
-        .agg(*named(paid=exact_sum("usd_amount_out")))
+        .agg(*named(paid=usd_sum("usd_amount_out").cast("decimal(38, 2)")))
         .selectExpr("*", f"coalesce(sum(paid) {week_before}, 0) AS paid_before")
         .where(f"paid >= {min_usd:d} AND paid > paid_before")
         .where(F.col("period") >= first_hour + _HOURS_PER_WEEK)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flowtally.functions.assets import asset_decimals, rate_pair, units_per_token
+from flowtally.functions.assets import NATIVE_DECIMALS, rate_pair, units_per_token
 from flowtally.functions.columns import named
 from flowtally.functions.money import usable_rate, usd
 from flowtally.operators.joins import lookup
@@ -28,16 +29,17 @@ class Pricing(ABC):
     def _with_rate(self, rows: DataFrame, at_hour: Column | None) -> DataFrame:
         """Add the `rate` of each row's `pair`."""
 
+    def per_unit(self, rows: DataFrame, **rates: str) -> DataFrame:
+        """Turn rate columns into new columns of USD per smallest unit, null where unusable."""
+        listed = self.metadata.select("asset", *named(_units=units_per_token("decimals")))
+        units = F.expr(f"if(asset IS NULL, 1e{NATIVE_DECIMALS}, coalesce(_units, 1))")
+        prices = {name: usable_rate(rate) / units for name, rate in rates.items()}
+        return lookup(rows, listed, "asset").withColumns(prices).drop("_units", *rates.values())
+
     def with_unit_price(self, rows: DataFrame, at_hour: Column | None = None) -> DataFrame:
         """Add `unit_price`: USD per smallest unit of the row's asset, null if it is unpriced."""
         quoted = self._with_rate(rows.withColumn("pair", rate_pair("asset")), at_hour)
-        listed = self.metadata.selectExpr("asset", "decimals AS _decimals")
-        unit_price = usable_rate("rate") / units_per_token("_decimals")
-        return (
-            lookup(quoted, listed, "asset")
-            .withColumn("_decimals", asset_decimals("asset", "_decimals"))
-            .select(*rows.columns, *named(unit_price=unit_price))
-        )
+        return self.per_unit(quoted, unit_price="rate").selectExpr(*rows.columns, "unit_price")
 
     def value(
         self, rows: DataFrame, amounts: Sequence[str], at_hour: Column | None = None

@@ -1,5 +1,6 @@
 """The ten reports, answered from a store alone."""
 
+from collections.abc import Callable
 from inspect import signature
 from typing import Any
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from flowtally.functions.periods import HOURLY
 from flowtally.operators import catalog, reports
+from flowtally.sources.inputs import InputError
 from flowtally.sources.store import Store
 
 REPORTS = {
@@ -23,6 +25,14 @@ REPORTS = {
 }
 
 
+def check_keywords(function: Callable, *arguments: Any, **keywords: Any) -> None:
+    """Raise `ValueError` if a user's keywords are not those that a function takes."""
+    try:
+        signature(function).bind(*arguments, **keywords)
+    except TypeError as error:
+        raise ValueError(f"{function.__name__}: {error}") from error
+
+
 def run_report(store: Store, name: str, **parameters: Any) -> DataFrame:
     """Run a report on the stored tables that it names as its arguments.
 
@@ -37,10 +47,9 @@ def run_report(store: Store, name: str, **parameters: Any) -> DataFrame:
         "snapshots": store.snapshots,
         "metadata": store.catalog,
     }
-    accepted = signature(report)
-    tables = {role: table.read() for role, table in stored.items() if role in accepted.parameters}
-    try:
-        accepted.bind(**tables, **parameters)
-    except TypeError as error:
-        raise ValueError(f"{name}: {error}") from error
-    return report(**tables, **parameters)
+    tables = {role: stored[role].read() for role in stored.keys() & signature(report).parameters}
+    check_keywords(report, **tables, **parameters)
+    result = report(**tables, **parameters)
+    if "metadata" in tables and not store.catalog.is_written():
+        raise InputError("the store has no catalogue yet; catch-up or upsert_metadata adds one")
+    return result

@@ -10,10 +10,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches a path or a glob pattern."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern; for a plain path, itself if it exists."""
     file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -71,10 +71,11 @@ class Table:
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
     def _scan(self, pattern: str, **options: str) -> DataFrame:
-        if not files.exists(self.spark, pattern):
+        paths = files.matching(self.spark, pattern)
+        if not paths:
             return self._empty()
         reader = self.spark.read.schema(self.schema).options(**options)
-        return reader.parquet(pattern).selectExpr(*self.columns)
+        return reader.parquet(*paths).selectExpr(*self.columns)
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,7 @@ class BatchLog(PartitionedTable):
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Add a batch, unless an earlier attempt did; readers thus never see its rows twice."""
-        if not files.exists(self.spark, f"{self.path}/batch={batch}"):
+        if not files.matching(self.spark, f"{self.path}/batch={batch}"):
             self.overwrite(rows.withColumn("batch", F.lit(batch)))
 
     def of(self, batch: int) -> DataFrame:

@@ -44,7 +44,7 @@ def start_activity_windows(
     def process(rollup: DataFrame, batch: int) -> None:
         rows = with_write_time(value_activity(rollup, CurrentPricing.read(inputs), grain))
         partition = {"day": period_day("period", grain), "batch": F.lit(batch)}
-        table.replace_partitions(rows.withColumns(partition))
+        table.overwrite(rows.withColumns(partition))
 
     windows = windowed_activity(store.flow_legs.stream(), grain, delay)
     return start(windows.writeStream.foreachBatch(process), store, f"windows_{grain.name}", every)

@@ -46,6 +46,21 @@ def test_run_a_plan(run, worked, capsys):
     assert "self_issued" in capsys.readouterr().out
 
 
+def test_a_report_needs_the_catalogue_that_a_plan_can_store(run, worked, store, capsys):
+    with pytest.raises(SystemExit):
+        run(f"report asset_catalog --store {store.root}")
+    assert "no catalogue" in capsys.readouterr().err
+    run(f"run upsert_metadata --input {worked.root} --set store_dir={store.root}")
+    capsys.readouterr()
+    run(f"report asset_catalog --store {store.root}")
+    assert "NOPRICE" in capsys.readouterr().out
+
+
+def test_plan_keywords_can_be_times(run, worked, capsys):
+    run(f"run balance_snapshot --input {worked.root} --set now=2024-10-04T00:30")
+    assert str(HOUR) in capsys.readouterr().out
+
+
 def test_a_bad_parameter_is_explained(run, store, capsys):
     with pytest.raises(SystemExit):
         run(f"report top_agents --store {store.root} --metric amount_in")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from flowtally.operators.joins import join_hint, key_filter, lookup, lookup_stored
+from flowtally.operators.joins import join_hint, keep_likely_matches, lookup, lookup_stored
 from tests.support import assert_rows, plan_of
 
 pytestmark = pytest.mark.usefixtures("large_cluster_plans")
@@ -38,9 +38,9 @@ def test_hot_keys_of_stored_facts_are_joined_apart(facts, names):
     assert_whole_and_spread(lookup_stored(facts, names, "asset"))
 
 
-def test_a_key_filter_keeps_all_its_keys_and_few_others(spark):
+def test_likely_matches_are_all_true_ones_and_few_others(spark):
     rows = spark.range(100_000).selectExpr("id", "string(id) AS unit")
-    kept = key_filter(rows.where("id < 5000").select("unit"), 5000)(rows)
+    (kept,) = keep_likely_matches(rows.where("id < 5000").select("unit"), 5000, rows)
     assert kept.where("id < 5000").count() == 5000
     assert kept.where("id >= 5000").count() < 0.03 * 95_000
 

@@ -43,6 +43,18 @@ def test_sums_are_exact_to_the_cent(spark):
     assert evaluate(spark, usd_sum("x"), [amount / 100 for amount in cents]) == [sum(cents) / 100]
 
 
+def test_a_sum_of_one_value_is_that_value_at_any_size(spark):
+    random = Random(3)
+    values = [round(random.uniform(0, 10**size), 2) for size in range(22) for _ in range(99)]
+    numbered = spark.createDataFrame(enumerate(values), "number BIGINT, x DOUBLE")
+    assert dict(numbered.groupBy("number").agg(usd_sum("x")).collect()) == dict(enumerate(values))
+
+
+def test_differences_of_large_values_keep_their_cents(spark):
+    pairs = spark.createDataFrame([(2e17, 0.01), (0.04, 2e17)], "x DOUBLE, y DOUBLE")
+    assert pairs.agg(usd_sum("x", minus="y")).first()[0] == 0.03
+
+
 @pytest.mark.parametrize(
     "values, total",
     [([0.1, 0.2, None], 0.3), ([None, None], None), ([3e18, 0.01, -3e18], 0.01), ([1e60], 1e60)],
