@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named
-from flowtally.operators.joins import join_hint, lookup_stored, union_all
+from flowtally.operators.joins import join_hint, lookup_stored, shuffle_partitions, union_all
 from flowtally.sources.scratch import materialize_with, scratch_table, scratch_table_with
 
 # A node with its state in a hash table.
@@ -106,11 +106,14 @@ def page_rank(
         .agg(*named(degree="sum(leaving)", shards=f"sum(leaving) div {edges_per_shard:d} + 1"))
     )
     nodes, seen = scratch_table_with(
-        degrees.withColumn("number", F.monotonically_increasing_id()), count="greatest(count(*), 1)"
+        degrees.withColumn("number", F.monotonically_increasing_id()),
+        count="greatest(count(*), 1)",
+        edges="coalesce(sum(degree), 0)",
     )
-    count = seen["count"]
-    hint = join_hint(edges.sparkSession, count * _NODE_BYTES)
-    links = _links(edges, nodes).repartition("number", "shard").persist()
+    spark, count = edges.sparkSession, seen["count"]
+    hint = join_hint(spark, count * _NODE_BYTES)
+    partitions = min(seen["edges"] // edges_per_shard + 1, shuffle_partitions(spark))
+    links = _links(edges, nodes).repartition(partitions, "number", "shard").persist()
     scores = nodes.selectExpr("number", "shards", f"1 / {count} AS score")
     try:
         for _ in range(iterations):

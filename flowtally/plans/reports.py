@@ -1,10 +1,9 @@
 """The standard reports. Given a `store_dir` they read its tables, otherwise the raw inputs.
 
-Other keywords go to the report of the same kind in `operators.reports`, and replace the standard
-parameters stated here.
+`flowtally.reporting` runs the same reports on a store with any combination of parameters.
 """
 
-from typing import Any
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,18 +13,20 @@ from flowtally.operators.activity import activity_rollup, activity_view
 from flowtally.operators.balances import hourly_snapshots
 from flowtally.operators.flows import busiest_agent
 from flowtally.operators.valuation import CurrentPricing
-from flowtally.plans import defaults
+from flowtally.plans.defaults import (
+    DAY_30_DAYS_AGO,
+    FEATURED_TOKEN,
+    HOUR_30_DAYS_AGO,
+    HOUR_A_DAY_AGO,
+    LAST_HOUR,
+    MIDNIGHT_TWO_DAYS_AGO,
+    NOON_YESTERDAY,
+    NOW,
+    YESTERDAY,
+)
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.store import Store
 
-_CLOCK = {"now": defaults.NOW}
-_FEATURED_TOKEN = {"asset": defaults.FEATURED_TOKEN}
-_NATIVE_COIN = {"asset": None}
-_LAST_24_HOURS = {"start": defaults.HOUR_A_DAY_AGO, "end": defaults.LAST_HOUR}
-_SINCE_TWO_DAYS_AGO = {"start": defaults.MIDNIGHT_TWO_DAYS_AGO, "end": defaults.LAST_HOUR}
-_HOURS_OF_30_DAYS = {"start": defaults.HOUR_30_DAYS_AGO, "end": defaults.LAST_HOUR}
-_LAST_30_DAYS = {"start": defaults.DAY_30_DAYS_AGO, "end": defaults.YESTERDAY}
-
 
 class _Tables:
     """The tables that reports read: those of a store, or views on the raw inputs."""
@@ -33,10 +34,11 @@ class _Tables:
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None):
         self._inputs = Inputs(spark, data_dir)
         self._store = Store(spark, store_dir) if store_dir else None
+
+    def metadata(self) -> DataFrame:
         if self._store and self._store.catalog.is_written():
-            self.metadata = self._store.catalog.read()
-        else:
-            self.metadata = self._inputs.table("asset_metadata")
+            return self._store.catalog.read()
+        return self._inputs.table("asset_metadata")
 
     def activity(self, grain: Grain, selective: bool = True) -> DataFrame:
         """Activity rows. The filters of a `selective` report are pushed down to the ledger."""
@@ -51,142 +53,228 @@ class _Tables:
         checks, definitions = map(self._inputs.table, ("balance_checks", "asset_definitions"))
         return hourly_snapshots(checks, definitions, CurrentPricing.read(self._inputs))
 
-    def with_agent(self, options: dict[str, Any]) -> dict[str, Any]:
-        """The options, with the busiest agent as the address unless they name one."""
-        if "address" in options:
-            return options
-        return options | {"address": busiest_agent(self._inputs.table("responses"))}
+    def agent(self, address: str | None) -> str | None:
+        """The given agent, or else the busiest."""
+        return busiest_agent(self._inputs.table("responses")) if address is None else address
 
 
 def address_activity(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    address: str | None = None,
+    start: int = HOUR_30_DAYS_AGO,
+    end: int = LAST_HOUR,
 ) -> DataFrame:
-    """The busiest agent's hourly activity per asset over the last 30 days."""
+    """One agent's hourly activity per asset; by default the busiest one's, over 30 days."""
     tables = _Tables(spark, data_dir, store_dir)
-    activity, options = tables.activity(HOURLY), tables.with_agent(_HOURS_OF_30_DAYS | options)
-    return reports.address_activity(activity, tables.metadata, grain=HOURLY, **options)
+    return reports.address_activity(
+        tables.activity(HOURLY),
+        tables.metadata(),
+        address=tables.agent(address),
+        start=start,
+        end=end,
+    )
 
 
 def address_activity_daily_token(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    address: str | None = None,
+    token: str = FEATURED_TOKEN,
+    start: int = DAY_30_DAYS_AGO,
+    end: int = YESTERDAY,
 ) -> DataFrame:
-    """The busiest agent's daily activity in the featured token over the last 30 days."""
+    """One agent's daily activity in one token; by default the busiest one's, over 30 days."""
     tables = _Tables(spark, data_dir, store_dir)
-    options = tables.with_agent(_LAST_30_DAYS | _FEATURED_TOKEN | options)
-    return reports.address_activity(tables.activity(DAILY), tables.metadata, grain=DAILY, **options)
+    return reports.address_activity(
+        tables.activity(DAILY),
+        tables.metadata(),
+        address=tables.agent(address),
+        start=start,
+        end=end,
+        grain=DAILY,
+        asset=token,
+    )
 
 
 def address_tvl(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    address: str | None = None,
+    start: int = MIDNIGHT_TWO_DAYS_AGO,
+    end: int = LAST_HOUR,
 ) -> DataFrame:
-    """The busiest agent's hourly holdings per asset since the day before yesterday."""
+    """One agent's hourly holdings per asset; by default the busiest one's."""
     tables = _Tables(spark, data_dir, store_dir)
-    options = tables.with_agent(_SINCE_TWO_DAYS_AGO | options)
-    return reports.address_tvl(tables.snapshots(), tables.metadata, **options)
+    return reports.address_tvl(
+        tables.snapshots(), tables.metadata(), address=tables.agent(address), start=start, end=end
+    )
 
 
 def total_tvl(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    start: int = MIDNIGHT_TWO_DAYS_AGO,
+    end: int = LAST_HOUR,
 ) -> DataFrame:
-    """The total value locked, hour by hour since the day before yesterday."""
+    """The total value locked in all agents, hour by hour."""
     tables = _Tables(spark, data_dir, store_dir)
-    options = _SINCE_TWO_DAYS_AGO | options
-    return reports.total_tvl(tables.snapshots(), tables.metadata, **options)
+    return reports.total_tvl(tables.snapshots(), tables.metadata(), start=start, end=end)
 
 
 def total_tvl_native(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    start: int = MIDNIGHT_TWO_DAYS_AGO,
+    end: int = LAST_HOUR,
 ) -> DataFrame:
-    """How much of the native coin all agents hold, hour by hour since the day before yesterday."""
-    return total_tvl(spark, data_dir, store_dir=store_dir, **(_NATIVE_COIN | options))
+    """How much of the native coin all agents hold, hour by hour."""
+    tables = _Tables(spark, data_dir, store_dir)
+    return reports.total_tvl(
+        tables.snapshots(), tables.metadata(), start=start, end=end, asset=None
+    )
 
 
 def total_activity(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    start: int = HOUR_30_DAYS_AGO,
+    end: int = LAST_HOUR,
 ) -> DataFrame:
-    """The hourly activity of all agents in all assets over the last 30 days."""
+    """The hourly activity of all agents in all assets."""
     tables = _Tables(spark, data_dir, store_dir)
-    activity, options = tables.activity(HOURLY, selective=False), _HOURS_OF_30_DAYS | options
-    return reports.total_activity(activity, tables.metadata, grain=HOURLY, **options)
+    activity = tables.activity(HOURLY, selective=False)
+    return reports.total_activity(activity, tables.metadata(), start=start, end=end)
 
 
 def total_activity_daily_native(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    start: int = DAY_30_DAYS_AGO,
+    end: int = YESTERDAY,
 ) -> DataFrame:
-    """The daily activity of all agents in the native coin over the last 30 days."""
+    """The daily activity of all agents in the native coin, with raw amounts."""
     tables = _Tables(spark, data_dir, store_dir)
     activity = tables.activity(DAILY, selective=False)
-    options = _LAST_30_DAYS | _NATIVE_COIN | options
-    return reports.total_activity(activity, tables.metadata, grain=DAILY, **options)
+    return reports.total_activity(
+        activity, tables.metadata(), start=start, end=end, grain=DAILY, asset=None
+    )
 
 
 def top_agents(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    metric: str = "usd_amount_in",
+    start: int = HOUR_30_DAYS_AGO,
+    end: int = LAST_HOUR,
+    limit: int | None = None,
 ) -> DataFrame:
-    """The 50 agents that took in the most USD in the hours of the last 30 days."""
+    """The leading agents over a range of hours; by default the 50 that took in the most USD."""
     tables = _Tables(spark, data_dir, store_dir)
     activity = tables.activity(HOURLY, selective=False)
-    options = _HOURS_OF_30_DAYS | {"metric": "usd_amount_in"} | options
-    return reports.top_agents(activity, tables.metadata, grain=HOURLY, **options)
+    return reports.top_agents(
+        activity, tables.metadata(), metric=metric, start=start, end=end, limit=limit
+    )
 
 
 def top_agents_daily_token(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    token: str = FEATURED_TOKEN,
+    start: int = DAY_30_DAYS_AGO,
+    end: int = YESTERDAY,
 ) -> DataFrame:
-    """The top 50 agents in the featured token over the last 30 days, by each activity metric."""
+    """The top 50 agents in one token over a range of days, by each of the activity metrics."""
     tables = _Tables(spark, data_dir, store_dir)
-    activity, options = tables.activity(DAILY), _LAST_30_DAYS | _FEATURED_TOKEN | options
-    return reports.top_agents_by_each_metric(activity, tables.metadata, grain=DAILY, **options)
+    return reports.top_agents_by_each_metric(
+        tables.activity(DAILY), tables.metadata(), start=start, end=end, grain=DAILY, asset=token
+    )
 
 
 def top_agents_by_tvl(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, **options: Any
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
     """All agents, ranked by the USD value they held in the previous hour."""
     tables = _Tables(spark, data_dir, store_dir)
-    return reports.top_agents_by_tvl(tables.snapshots(), tables.metadata, **(_CLOCK | options))
+    return reports.top_agents_by_tvl(tables.snapshots(), tables.metadata(), now=now)
 
 
 def top_agents_by_tvl_token(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    token: str = FEATURED_TOKEN,
+    period: int = NOON_YESTERDAY,
 ) -> DataFrame:
-    """All agents that held the featured token at noon yesterday, ranked by its USD value."""
-    options = _FEATURED_TOKEN | {"period": defaults.NOON_YESTERDAY} | options
-    return top_agents_by_tvl(spark, data_dir, store_dir=store_dir, **options)
+    """All agents that held one token at a chosen hour, ranked by its USD value."""
+    tables = _Tables(spark, data_dir, store_dir)
+    return reports.top_agents_by_tvl(
+        tables.snapshots(), tables.metadata(), period=period, asset=token
+    )
 
 
 def top_agents_combined(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    metric: str = "usd_amount_in",
+    start: int = HOUR_A_DAY_AGO,
+    end: int = LAST_HOUR,
 ) -> DataFrame:
-    """All agents by USD inflow in the last 24 hours, beside their other activity and their TVL."""
+    """All agents ranked over a range of hours, with their value locked in its last hour."""
     tables = _Tables(spark, data_dir, store_dir)
-    activity, snapshots = tables.activity(HOURLY), tables.snapshots()
-    options = _CLOCK | _LAST_24_HOURS | {"metric": "usd_amount_in"} | options
-    return reports.top_agents_combined(activity, snapshots, grain=HOURLY, **options)
+    return reports.top_agents_combined(
+        tables.activity(HOURLY), tables.snapshots(), metric=metric, start=start, end=end, period=end
+    )
 
 
 def top_agents_combined_by_balance(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    now: datetime = NOW,
+    limit: int = 5000,
 ) -> DataFrame:
-    """The longest leaderboard allowed by value locked, beside each agent's activity yesterday."""
+    """The top agents by value locked, 1,000 at most, beside their activity of the previous day."""
     tables = _Tables(spark, data_dir, store_dir)
     activity, snapshots = tables.activity(DAILY), tables.snapshots()
-    options = _CLOCK | {"metric": "usd_balance", "limit": reports.MAX_LIMIT} | options
-    return reports.top_agents_combined(activity, snapshots, grain=DAILY, **options)
+    return reports.top_agents_combined(
+        activity, snapshots, metric="usd_balance", grain=DAILY, limit=limit, now=now
+    )
 
 
 def top_assets_by_tvl(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, **options: Any
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
     """The 50 assets with the most USD value locked in agents in the previous hour."""
     tables = _Tables(spark, data_dir, store_dir)
-    return reports.top_assets_by_tvl(tables.snapshots(), tables.metadata, **(_CLOCK | options))
+    return reports.top_assets_by_tvl(tables.snapshots(), tables.metadata(), now=now)
 
 
 def top_assets_by_inflow(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, **options: Any
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
     """The 50 assets in which the most USD was paid to agents in the previous hour."""
     tables = _Tables(spark, data_dir, store_dir)
-    activity, options = tables.activity(HOURLY), _CLOCK | options
-    return reports.top_assets_by_inflow(activity, tables.metadata, **options)
+    return reports.top_assets_by_inflow(tables.activity(HOURLY), tables.metadata(), now=now)

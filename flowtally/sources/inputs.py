@@ -6,13 +6,14 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flowtally.sources import files
 from flowtally.sources.schemas import INPUTS
 
 LEDGER_TABLES = ("responses", "units", "outputs")
 
 
 class InputError(ValueError):
-    """An input table is unfit for the job: it has the wrong columns, or is empty but needed."""
+    """An input table is unfit for the job, for example by having the wrong columns."""
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,8 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """Follow a table whose folder keeps receiving files."""
+        if not files.is_folder(self.spark, self.path(name)):
+            raise InputError(f"{self.path(name)} must be a folder to be read as a stream")
         return self.spark.readStream.schema(INPUTS[name]).parquet(self.path(name))
 
     def ledger(self) -> Ledger:

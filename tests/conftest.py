@@ -9,7 +9,7 @@ from flowtally.sources.schemas import INPUTS
 from flowtally.sources.store import Store
 from tests import worked_ledger
 from tests.awkward_ledger import awkward_tables
-from tests.support import land, settings
+from tests.support import LARGE_CLUSTER_PLANS, land, settings
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +18,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Hundreds of tiny queries gain nothing from the JVM's slower, optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -33,14 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def large_cluster_plans(spark):
-    """Plan as if nothing were small: salted lookups, shuffled joins and many slices."""
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with settings(spark, LARGE_CLUSTER_PLANS):
         yield
 
 

@@ -15,6 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from flowtally.sources.schemas import INPUTS
 from flowtally.sources.store import without_bookkeeping
 
+# Plan as if nothing were small: salted lookups, shuffled joins and many slices.
+LARGE_CLUSTER_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),

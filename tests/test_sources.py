@@ -20,6 +20,12 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         Inputs(spark, str(tmp_path)).verify("outputs")
 
 
+def test_only_a_folder_can_be_streamed(spark, tmp_path):
+    (tmp_path / "responses.parquet").touch()
+    with pytest.raises(InputError, match="must be a folder"):
+        Inputs(spark, str(tmp_path)).stream("responses")
+
+
 def test_scratch_data_lies_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in scratch_table(spark.range(5)).inputFiles())
