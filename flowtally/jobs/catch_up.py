@@ -53,8 +53,9 @@ def catch_up(inputs: Inputs, store: Store, now: datetime | None = None) -> None:
     ledger, legs = inputs.ledger(), None
     updaters = [ActivityUpdater(store, grain) for grain in (HOURLY, DAILY)]
     cursor = min(updater.cursor for updater in updaters)
-    newest = high_water_mark(responses_after(ledger.responses, cursor), "aa_response_id")
-    behind = [updater for updater in updaters if updater.claim(newest) > updater.cursor]
+    landed = high_water_mark(responses_after(ledger.responses, cursor), "aa_response_id")
+    newest = max(updater.claim(landed) for updater in updaters)
+    behind = [updater for updater in updaters if updater.cursor < newest]
     if behind:
         new_responses = responses_after(ledger.responses, cursor, newest)
         legs = materialize(flow_legs(ledger.with_responses(new_responses)).drop("payee"))

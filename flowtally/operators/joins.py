@@ -16,14 +16,22 @@ _HOT_KEYS = 100
 _KEYS_PER_WORD = 6
 _MAX_FILTER_WORDS = 2**21
 
-# The most that one task is asked to hold in a hash table, which cannot spill.
-_HASH_TABLE_BYTES = 128 * 2**20
+# The part of its heap that a task may fill with a hash table, which cannot spill.
+_HASH_TABLE_SHARE = 0.1
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _heap_per_task(spark: SparkSession) -> float:
+    context = spark.sparkContext
+    if context._jsc.sc().isLocal():
+        return spark._jvm.Runtime.getRuntime().maxMemory() / context.defaultParallelism
+    cores = int(spark.conf.get("spark.executor.cores", "8"))
+    return context._jsc.sc().executorMemory() * 2**20 / cores
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -44,7 +52,7 @@ def join_hint(spark: SparkSession, size_in_bytes: int) -> str:
     if size_in_bytes <= _broadcast_limit(spark):
         return "broadcast"
     per_task = size_in_bytes / shuffle_partitions(spark)
-    return "shuffle_hash" if per_task <= _HASH_TABLE_BYTES else "merge"
+    return "shuffle_hash" if per_task <= _HASH_TABLE_SHARE * _heap_per_task(spark) else "merge"
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

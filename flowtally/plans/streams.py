@@ -1,6 +1,6 @@
 """Plans that replay the input tables through the streaming jobs and return what those stored.
 
-The history arrives in `instalments` (two or more), and the job is restarted for each.
+The history arrives in `instalments`, and the job is restarted for each.
 """
 
 from functools import partial
@@ -124,8 +124,8 @@ def _on_one_clock(inputs: Inputs, instalments: int) -> dict[str, list[DataFrame]
         *(f"coalesce({next_id} - 1, max(aa_response_id), 0)" for next_id in next_ids)
     )
     feeds = {name: split_at(inputs.table(name), time, moments) for name, time in times.items()}
-    feeds["responses"] = split_at(inputs.table("responses"), "aa_response_id", last_ids.first())
-    return feeds
+    responses = split_at(inputs.table("responses"), "aa_response_id", last_ids.first() or ())
+    return feeds | {"responses": responses}
 
 
 def stream_live_valuation(

@@ -15,6 +15,8 @@ from flowtally.sources.store import Store
 
 def cut_points(rows: DataFrame, key: str, parts: int) -> list[int]:
     """Values of a whole-number expression that cut the rows into parts of about equal size."""
+    if parts < 2:
+        return []
     shares = ", ".join(f"{part / parts}D" for part in range(1, parts))
     found = rows.selectExpr(f"percentile_approx({key}, array({shares}), 100)").first()[0]
     return found or [0] * (parts - 1)
@@ -22,17 +24,19 @@ def cut_points(rows: DataFrame, key: str, parts: int) -> list[int]:
 
 def split_at(rows: DataFrame, key: str, cuts: Sequence[int]) -> list[DataFrame]:
     """All the rows in consecutive parts, each ending with one of the ascending `cuts`."""
+    if not cuts:
+        return [rows]
     middle = [f"{key} > {low}L AND {key} <= {high}L" for low, high in pairwise(cuts)]
     return [rows.where(part) for part in (f"{key} <= {cuts[0]}L", *middle, f"{key} > {cuts[-1]}L")]
 
 
 def in_order_of(rows: DataFrame, key: str, parts: int) -> list[DataFrame]:
-    """All the rows in two or more parts of about equal size, by ascending `key`."""
+    """All the rows in parts of about equal size, by ascending `key`."""
     return split_at(rows, key, cut_points(rows, key, parts))
 
 
 def in_any_order(rows: DataFrame, parts: int) -> list[DataFrame]:
-    """All the rows in two or more parts, for a table that does not say when each row arrived."""
+    """All the rows in parts, for a table that does not say when each row arrived."""
     cuts = [2**32 * part // parts - 2**31 for part in range(1, parts)]
     return split_at(rows, f"hash({', '.join(rows.columns)})", cuts)
 

@@ -85,6 +85,15 @@ def test_a_stop_loses_and_doubles_nothing(make_inputs, pricing, store, monkeypat
     assert_rows(open_hour.select("legs_in"), [(1,)])
 
 
+def test_a_day_lost_in_the_middle_of_a_write_is_rebuilt(make_inputs, pricing, store, monkeypatch):
+    ledger = make_inputs(responses=[*RESPONSES, LATE_RESPONSE]).ledger()
+    with monkeypatch.context() as patch:
+        patch.setattr(ActivityUpdater, "_publish", lambda *_: None)
+        refresh_activity(ledger, pricing, store, HOURLY, up_to=7)
+    refresh_activity(ledger, pricing, store, HOURLY)
+    assert_activity(store.activity(HOURLY).read(), REPAIRED_HOURLY_ROWS)
+
+
 def test_a_table_refuses_a_second_feed(worked, pricing, store):
     refresh_activity(worked.ledger(), pricing, store, HOURLY, up_to=1)
     with pytest.raises(ValueError, match="maintained by refresh"):

@@ -158,6 +158,10 @@ def test_live_rows_keep_the_prices_known_when_they_were_written(make_inputs, sto
     assert_rows(snapshots, [(HOUR + 1, 60.0), (HOUR + 2, 120.0)])
 
 
+def test_history_can_be_replayed_in_one_piece(spark, worked):
+    assert_activity(streams.stream_activity_hourly(spark, worked.root, instalments=1), HOURLY_ROWS)
+
+
 def test_the_live_service_waits_for_rates(make_inputs, store):
     with pytest.raises(InputError, match="exchange rates"):
         start_live(make_inputs(rate_history=[]), store)
