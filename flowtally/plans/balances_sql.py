@@ -78,8 +78,8 @@ valued AS (
            {exact(cents("new_balance * new_price"))} AS c
     FROM priced WHERE old_price IS NOT NULL AND new_price IS NOT NULL)
 SELECT period, previous_period, address,
-       {usd_sum("a")} AS usd_before, {usd_sum("c")} AS usd_after,
-       {usd_sum("b - a")} AS price_effect, {usd_sum("c - b")} AS holding_effect
+       sum(a)::VARCHAR::DOUBLE AS usd_before, sum(c)::VARCHAR::DOUBLE AS usd_after,
+       sum(b - a)::VARCHAR::DOUBLE AS price_effect, sum(c - b)::VARCHAR::DOUBLE AS holding_effect
 FROM valued GROUP BY ALL"""
 
 ASSET_CONCENTRATION = f"""

@@ -7,7 +7,8 @@ def cents(value: str) -> str:
 
 
 def exact(value: str) -> str:
-    return f"({value})::VARCHAR::DECIMAL(38, 2)"
+    """A USD value as a decimal, with all its digits even where a shorter text would name it."""
+    return f"printf('%.2f', {value})::DECIMAL(38, 2)"
 
 
 def usd_sum(value: str) -> str:
