@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named
-from flowtally.operators.joins import join_hint, lookup_stored, shuffle_partitions, union_all
+from flowtally.operators.joins import join_hint, join_skewed, shuffle_partitions, union_all
 from flowtally.sources.scratch import materialize_with, scratch_table, scratch_table_with
 
 # A node with its state in a hash table.
@@ -29,7 +29,7 @@ def forest_roots(links: DataFrame) -> DataFrame:
         above = paths.selectExpr(
             "node AS root", "root AS next_root", "depth AS further", "settled AS next_settled"
         )
-        extended = lookup_stored(paths.where("NOT settled"), above, "root").selectExpr(
+        extended = join_skewed(paths.where("NOT settled"), above, "root").selectExpr(
             "node",
             "parent",
             "coalesce(next_root, root) AS root",
@@ -56,13 +56,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Large star: a node's larger neighbours move to its smallest neighbour.
         lowest = pairs.groupBy("high").agg(*named(lowest="min(low)"))
         hooked = scratch_table(
-            lookup_stored(pairs, lowest.withColumnRenamed("high", "low"), "low").selectExpr(
+            join_skewed(pairs, lowest.withColumnRenamed("high", "low"), "low").selectExpr(
                 "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
             )
         )
         # Small star: a node's smaller neighbours move to the smallest of them.
         lowest = hooked.groupBy("high").agg(*named(lowest="min(low)"))
-        gathered = lookup_stored(hooked, lowest, "high").selectExpr(
+        gathered = join_skewed(hooked, lowest, "high").selectExpr(
             "if(low = lowest, high, low) AS high",
             "lowest AS low",
             "moved OR low != lowest AS moved",
@@ -84,7 +84,7 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     targets = nodes.selectExpr("node AS dst", "number AS target", "shards")
     shard = "pmod(hash(target), own_shards)"
     return (
-        lookup_stored(edges, sources, "src")
+        join_skewed(edges, sources, "src")
         .join(targets, "dst")
         .selectExpr("number", f"{shard} AS shard", "target", "shards", "1 / degree AS share")
         .union(nodes.selectExpr("number", "0L", "number", "shards", "0D"))

@@ -11,6 +11,7 @@ from flowtally.sources.scratch import scratch_table
 
 SALTS = 16
 _HOT_KEYS = 100
+_HOT_ROWS = 250
 
 # Six keys in a word let about 2% of the other rows pass.
 _KEYS_PER_WORD = 6
@@ -99,6 +100,32 @@ def lookup_stored(facts: DataFrame, dimension: DataFrame, key: str, how: str = "
     return join_null_safe(facts.where(~is_hot), dimension, [key], how).union(hot)
 
 
+def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
+    """Hashes of the at most `_HOT_KEYS` keys that are frequent enough to swamp a task."""
+    sketch = f"approx_top_k(xxhash64({', '.join(keys)}), {_HOT_KEYS}, {10 * _HOT_KEYS})"
+    return [key for key, count in rows.selectExpr(sketch).first()[0] if count >= _HOT_ROWS]
+
+
+def join_skewed(
+    facts: DataFrame,
+    dimension: DataFrame,
+    *keys: str,
+    how: str = "left",
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
+    """Join facts that are cheap to reread to a dimension with one row per key; null matches null.
+
+    The dimension rows of the `hot_keys` are broadcast, so their facts are not shuffled at all.
+    The others take an ordinary join. Pass `hot` if it is known, to save a pass over the facts.
+    """
+    hot = hot_keys(facts, *keys) if hot is None else hot
+    if not hot:
+        return join_null_safe(facts, dimension, keys, how)
+    is_hot = F.xxhash64(*keys).isin(*hot)
+    apart = join_null_safe(facts.where(is_hot), F.broadcast(dimension.where(is_hot)), keys, how)
+    return join_null_safe(facts.where(~is_hot), dimension, keys, how).union(apart)
+
+
 def keep_likely_matches(keys: DataFrame, count: int, *tables: DataFrame) -> list[DataFrame]:
     """Cut tables down to their rows that match one of about `count` keys, and a few others.
 

@@ -57,3 +57,12 @@ def scratch_table_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, M
     """`scratch_table`, and get some aggregates over all the rows from the same pass."""
     observation = Observation()
     return scratch_table(rows.observe(observation, *named(**aggregates))), observation.get
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors drop the shuffle files of finished jobs now.
+
+    Spark only notices that they are unused at a garbage collection, which it otherwise forces
+    every half hour.
+    """
+    spark._jvm.System.gc()
