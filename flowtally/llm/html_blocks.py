@@ -1,10 +1,10 @@
-"""Cut an HTML page into leaf blocks, runs of text that no block element interrupts, with features."""
+"""Cut a page into leaf blocks, the runs of text between block elements, and describe them."""
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 
@@ -18,9 +18,7 @@ _BLOCK_TAGS = _names("""
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav
     ol p pre section summary table tbody td tfoot th thead tr ul""")
 _VOID_TAGS = _names("area base br col embed hr img input link meta param source track wbr")
-_UNREAD_TAGS = _names("""
-    audio button canvas datalist iframe noscript object script select style svg template textarea
-    title video""")
+_UNREAD_TAGS = _names("audio button canvas iframe noscript object select svg template video")
 
 # Elements whose end tag may be left out: the open elements that each of them ends, and the ones
 # beyond which it does not look.
@@ -47,6 +45,18 @@ _REGION_WORDS = {
 }
 _REGIONS = {region: _names(words) for region, words in _REGION_WORDS.items()}
 
+# Markup that is never closed runs to the end of the page, so no part of a page is scanned twice.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <(script|style|textarea|title)(?=[\s>]).*?(?:</\1\s*>|\Z)
+      | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
+         (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to convert thousands of digits, and no character has such a number anyway.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -83,17 +93,16 @@ def _descend(outer: Ancestry, tag: str, names: str, is_hidden: bool) -> Ancestry
     )
 
 
-class _BlockParser(HTMLParser):
+class _BlockReader:
     """Follows the open elements as a browser would, tolerating missing and stray end tags."""
 
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [("", Ancestry())]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._run: list[tuple[str, Ancestry]] = []
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
             self._close(self._innermost(["p"]))
@@ -101,23 +110,24 @@ class _BlockParser(HTMLParser):
             if ended and self._innermost(ended) > self._innermost(limits):
                 self._close(self._innermost(ended))
         if tag == "br":
-            self.handle_data(" ")
-        if tag not in _VOID_TAGS:
-            given = dict(attrs)
-            names = " ".join(filter(None, map(given.get, ("class", "id", "role"))))
-            is_hidden = "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style") or ""))
-            self._depths[tag].append(len(self._open))
-            self._open.append((tag, _descend(self._open[-1][1], tag, names, is_hidden)))
-
-    def handle_endtag(self, tag):
+            self.add_text(" ")
+        if tag in _VOID_TAGS or tag in _UNREAD_TAGS and attributes.endswith("/"):
+            return
+        given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+        names = " ".join(filter(None, map(given.get, ("class", "id", "role"))))
+        is_hidden = "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style", "")))
+        self._depths[tag].append(len(self._open))
+        self._open.append((tag, _descend(self._open[-1][1], tag, names, is_hidden)))
+
+    def end_tag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
         self._close(self._innermost([tag]))
 
-    def handle_data(self, data):
+    def add_text(self, source: str) -> None:
         ancestry = self._open[-1][1]
-        if not ancestry.is_unread:
-            self._run.append((data, ancestry))
+        if source and not ancestry.is_unread:
+            self._run.append((unescape(_ENDLESS_REFERENCE.sub("\ufffd", source)), ancestry))
 
     def end_block(self) -> None:
         run, self._run = self._run, []
@@ -138,11 +148,17 @@ class _BlockParser(HTMLParser):
 
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+    reader, position = _BlockReader(), 0
+    for markup in _MARKUP.finditer(html):
+        reader.add_text(html[position : markup.start()])
+        position = markup.end()
+        if markup["end"]:
+            reader.end_tag(markup["tag"].lower())
+        elif markup["tag"]:
+            reader.start_tag(markup["tag"].lower(), markup["attributes"])
+    reader.add_text(html[position:])
+    reader.end_block()
+    return reader.blocks
 
 
 @lru_cache(maxsize=4096)
