@@ -22,6 +22,8 @@ from flowtally.llm.tasks import map_slices, text_or_empty
 from flowtally.llm.words import Ragged, shingle_sets
 from flowtally.sources.scratch import release_shuffles, scratch_table, scratch_table_with
 
+_SHINGLES_PER_TASK = 1_500_000
+
 _KEY_BYTES = 6
 _KEY_BITS = 8 * _KEY_BYTES
 _STEPS_PER_DOUBLING = 512
@@ -139,9 +141,7 @@ def _shared_tokens(blocks: list[pa.RecordBatch], crowded: pd.Series) -> Iterator
     yield pa.record_batch({"set_id": set_ids[shares], "tokens": lists})
 
 
-def order_shingles(
-    documents: DataFrame, width: int, keep: str, shingles_per_task: int = 1_500_000
-) -> OrderedSets:
+def order_shingles(documents: DataFrame, width: int, keep: str) -> OrderedSets:
     """Count the `width`-word shingles of all documents and store the sets that satisfy `keep`."""
     spark = documents.sparkSession
     texts = documents.select(
@@ -157,7 +157,7 @@ def order_shingles(
         shingles="coalesce(sum(n_shingles), 0)",
     )
     crowded = spark.sparkContext.broadcast(_crowded_keys(described))
-    buckets = seen["shingles"] // shingles_per_task + 1
+    buckets = seen["shingles"] // _SHINGLES_PER_TASK + 1
     tokens = (
         map_slices(
             texts.select("text"),

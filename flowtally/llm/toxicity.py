@@ -119,7 +119,7 @@ def _evidence(examples: list[np.ndarray], labels: np.ndarray, coordinates: int)
         counts[label, present] += 1
     shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
     rates = counts / shares[:, None] + 2 / shares.min()
-    return np.maximum(np.log(rates[1] / rates[0]), 0) ** 2
+    return np.maximum(np.log(rates[1] / rates[0]), 0)
 
 
 def train_toxicity(
