@@ -53,10 +53,9 @@ def land(folder: Path | str, **tables: Sequence[tuple]) -> str:
 def query(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the input tables of a folder."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
