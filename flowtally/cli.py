@@ -5,14 +5,15 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.functions.periods import DAILY, HOURLY, TIMEFRAMES
 from flowtally.jobs.activity import backfill_activity, refresh_activity
-from flowtally.jobs.catch_up import CATCH_UP_INPUTS, catch_up, store_summary
+from flowtally.jobs.catch_up import catch_up, store_summary
+from flowtally.jobs.ingest import ingest
 from flowtally.operators.valuation import CurrentPricing, HistoricPricing
 from flowtally.plans import (
     activity,
@@ -29,7 +30,7 @@ from flowtally.plans import (
 )
 from flowtally.reporting import REPORTS, check_keywords, run_report
 from flowtally.session import build_session
-from flowtally.sources.inputs import LEDGER_TABLES, Inputs
+from flowtally.sources.inputs import Inputs
 from flowtally.sources.store import Store
 from flowtally.streaming.activity import start_activity, start_top_agents
 from flowtally.streaming.legs import start_flow_legs
@@ -82,10 +83,16 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.show, truncate=False)
 
 
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
+    return Inputs(spark, args.input, dict(place.split("=", 1) for place in args.location))
+
+
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
-    inputs = Inputs(spark, args.input)
-    inputs.verify(*CATCH_UP_INPUTS)
-    catch_up(inputs, Store(spark, args.store), args.now)
+    catch_up(_inputs(spark, args), Store(spark, args.store), args.now)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    ingest(_inputs(spark, args).ledger(), Store(spark, args.store), args.number)
 
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,8 +100,7 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _update_activity(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
-    inputs = Inputs(spark, args.input)
-    inputs.verify(*LEDGER_TABLES)
+    inputs = _inputs(spark, args)
     pricing = (HistoricPricing if args.historic_rates else CurrentPricing).read(inputs)
     job(inputs.ledger(), pricing, Store(spark, args.store), TIMEFRAMES[args.timeframe])
 
@@ -102,8 +108,10 @@ def _update_activity(job: Callable, spark: SparkSession, args: argparse.Namespac
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start = STREAMS[args.job]
     if args.job == "activity-windows":
-        start = partial(start, delay=args.delay)
-    start(Inputs(spark, args.input), Store(spark, args.store), every=args.every).awaitTermination()
+        if args.delay is None:
+            raise ValueError("activity-windows needs a --delay")
+        start = partial(start, delay=timedelta(minutes=args.delay))
+    start(_inputs(spark, args), Store(spark, args.store), every=args.every).awaitTermination()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,6 +156,14 @@ def _add_report_arguments(report: argparse.ArgumentParser) -> None:
 def _parser() -> argparse.ArgumentParser:
     reads = argparse.ArgumentParser(add_help=False)
     reads.add_argument("--input", required=True, help="folder of input tables")
+    feeds = argparse.ArgumentParser(add_help=False, parents=[reads])
+    feeds.add_argument(
+        "--location",
+        action="append",
+        default=[],
+        metavar="TABLE=PLACE",
+        help="where a table lies instead: a path, table:NAME, or for ledger a store",
+    )
     stores = argparse.ArgumentParser(add_help=False)
     stores.add_argument("--store", required=True, help="folder of stored tables")
     delivers = argparse.ArgumentParser(add_help=False)
@@ -163,22 +179,24 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    update = command("catch-up", _catch_up, "bring the whole store up to date", reads, stores)
+    update = command("catch-up", _catch_up, "bring the whole store up to date", feeds, stores)
     update.add_argument("--now", type=datetime.fromisoformat, help="the clock")
+    load = command("ingest", _ingest, "add one instalment to the stored ledger", feeds, stores)
+    load.add_argument("number", type=int, help="from 0; a number that is stored already is skipped")
     command("summary", _summary, "describe what the store holds", stores, delivers)
 
     for name, job, summary in (
         ("backfill", backfill_activity, "rebuild one activity table from the whole ledger"),
         ("refresh", refresh_activity, "add new responses to one activity table"),
     ):
-        update = command(name, partial(_update_activity, job), summary, reads, stores)
+        update = command(name, partial(_update_activity, job), summary, feeds, stores)
         update.add_argument("timeframe", choices=TIMEFRAMES)
         update.add_argument("--historic-rates", action="store_true", help="price as of each period")
 
-    stream = command("stream", _stream, "run a streaming job", reads, stores)
+    stream = command("stream", _stream, "run a streaming job", feeds, stores)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="such as '1 minute' (default: drain the input and stop)")
-    stream.add_argument("--delay", default="1 hour", help="how long activity-windows waits")
+    stream.add_argument("--delay", type=int, help="minutes that activity-windows waits for legs")
 
     _add_report_arguments(command("report", _report, "report from the store", stores, delivers))
 

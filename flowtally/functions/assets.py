@@ -19,6 +19,13 @@ def rate_pair(asset: str) -> Column:
     return F.expr(f"concat(coalesce({asset}, '{NATIVE_SYMBOL}'), '_USD')")
 
 
+def quoted_assets(pair: str) -> Column:
+    """The assets that a pair prices, the reverse of `rate_pair`: none unless it is in USD."""
+    token = f"left({pair}, length({pair}) - 4)"
+    return F.expr(f"""CASE WHEN {pair} = '{NATIVE_SYMBOL}_USD' THEN array({token}, NULL)
+                           WHEN endswith({pair}, '_USD') THEN array({token}) END""")
+
+
 def asset_decimals(asset: str, listed_decimals: str) -> Column:
     """An asset's decimals, given what the catalogue lists; it has no row for the native coin."""
     return F.expr(f"if({asset} IS NULL, {NATIVE_DECIMALS}, {listed_decimals})")

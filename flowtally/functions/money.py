@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowtally.functions.assets import NATIVE_DECIMALS, units_per_token
 from flowtally.functions.columns import named
 
 # From here on doubles lie more than a cent apart, so rounding to cents gives the same double.
@@ -36,6 +37,11 @@ def usable_rate(rate: str) -> Column:
     return F.expr(f"if({rate} != 0 AND abs({rate}) < double('Infinity'), {rate}, NULL)")
 
 
+def unit_price(rate: str) -> Column:
+    """USD per smallest unit of a row's `asset` with its listed `decimals`; null if unusable."""
+    return usable_rate(rate) / units_per_token(f"if(asset IS NULL, {NATIVE_DECIMALS}, decimals)")
+
+
 def _blocks(value: str) -> str:
     return f"rint(({value}) / {_BLOCK_USD})"
 
@@ -44,6 +50,13 @@ def _odd_cents(value: str) -> str:
     return f"bigint(rint((({value}) - {_blocks(value)} * {_BLOCK_USD}) * 100))"
 
 
+def _total(blocks: str, odd_cents: str) -> Column:
+    dollars, cents = f"sum({blocks}) * {_BLOCK_USD}", f"sum({odd_cents})"
+    # Either way, only the last operation can lose anything that a double could have held.
+    return F.expr(f"""if(abs({dollars}) < {_COARSER_THAN_CENTS},
+                         ({dollars} * 100 + {cents}) / 100, {dollars} + {cents} / 100)""")
+
+
 def usd_sum(value: str, minus: str | None = None) -> Column:
     """The sum of USD values, or of their differences from `minus`; null if all of them are.
 
@@ -52,13 +65,22 @@ def usd_sum(value: str, minus: str | None = None) -> Column:
     several times faster than decimals.
     """
     terms = [value] if minus is None else [value, minus]
-    dollars = f"sum({' - '.join(map(_blocks, terms))}) * {_BLOCK_USD}"
-    cents = f"sum({' - '.join(map(_odd_cents, terms))})"
-    # Either way, only the last operation can lose anything that a double could have held.
-    return F.expr(f"""if(abs({dollars}) < {_COARSER_THAN_CENTS},
-                         ({dollars} * 100 + {cents}) / 100, {dollars} + {cents} / 100)""")
+    return _total(" - ".join(map(_blocks, terms)), " - ".join(map(_odd_cents, terms)))
 
 
 def usd_sums(*names: str) -> list[Column]:
     """`usd_sum` of each column, under the column's own name."""
     return named(**{name: usd_sum(name) for name in names})
+
+
+def usd_parts(*names: str) -> list[Column]:
+    """Two whole-number subtotals of each USD column, which can be summed again without loss."""
+    parts = {"blocks": _blocks, "cents": _odd_cents}
+    return named(
+        **{f"{name}_{part}": f"sum({of(name)})" for name in names for part, of in parts.items()}
+    )
+
+
+def usd_from_parts(*names: str) -> list[Column]:
+    """`usd_sums` of the values behind rows of `usd_parts`."""
+    return named(**{name: _total(f"{name}_blocks", f"{name}_cents") for name in names})

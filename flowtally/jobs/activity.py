@@ -1,13 +1,13 @@
 """Build the stored activity tables and keep them current.
 
 An update has two steps. The new legs are stored as sender tallies under their batch number, and
-the days they touch are then published again from all the tallies of those days. Old responses
-are never joined to the ledger again, a late response repairs its own period, and repeating
+the rows they touch or close are then computed again from all the tallies of those rows. Old
+responses are never joined to the ledger again, a late response repairs its own row, and repeating
 either step after a stop only replaces what it wrote before.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,32 +26,35 @@ from flowtally.operators.activity import (
     sender_tallies,
     value_activity,
 )
-from flowtally.operators.flows import flow_legs, high_water_mark, responses_after
-from flowtally.operators.joins import join_null_safe, lookup, measured
+from flowtally.operators.flows import flow_legs, high_water_mark
+from flowtally.operators.joins import join_null_safe, join_skewed
 from flowtally.operators.valuation import Pricing
-from flowtally.sources.inputs import Ledger
-from flowtally.sources.scratch import materialize_with
+from flowtally.sources.ledger import Ledger
+from flowtally.sources.scratch import materialize, materialize_with
 from flowtally.sources.store import Store, with_write_time
 
 _log = logging.getLogger(__name__)
 
 
-def _as_stored(activity: DataFrame, grain: Grain) -> DataFrame:
+def as_stored(activity: DataFrame, grain: Grain) -> DataFrame:
+    """Activity rows with their write time and the `day` that they are filed under."""
     return with_write_time(activity).withColumn("day", period_day("period", grain))
 
 
-def _overlay(rows: DataFrame, values: DataFrame, on: Collection[str]) -> DataFrame:
-    """Give rows the USD values and the write time of their match in `values`, if they have one."""
-    columns = (*USD_AMOUNTS, "creation_date")
-    others = values.selectExpr(*on, f"struct({', '.join(columns)}) AS other")
-    return join_null_safe(rows, others, list(on), "left").withColumns(
-        {name: F.expr(f"if(other IS NULL, {name}, other.{name})") for name in columns}
-    )
+def _merge(
+    stored: DataFrame, fresh: DataFrame, compared: Sequence[str] = (*AMOUNTS, *COUNTERS)
+) -> DataFrame:
+    """The stored rows, except where a fresh one is new or differs in the `compared` columns."""
+    row = f"struct({', '.join(stored.columns)})"
+    same = " AND ".join(f"old.{name} <=> new.{name}" for name in compared)
+    old, new = stored.selectExpr(*KEY, f"{row} AS old"), fresh.selectExpr(*KEY, f"{row} AS new")
+    chosen = f"if(new IS NULL OR {same}, old, new) AS chosen"
+    return join_null_safe(old, new, KEY, "full").selectExpr(chosen).select("chosen.*")
 
 
 def backfill_activity(ledger: Ledger, pricing: Pricing, store: Store, grain: Grain) -> None:
     """Compute all closed periods from the ledger and store them, replacing whole days."""
-    rows = _as_stored(activity_rollup(ledger, pricing, grain), grain)
+    rows = as_stored(activity_rollup(ledger, pricing, grain), grain)
     store.activity(grain).replace_partitions(rows)
 
 
@@ -75,8 +78,7 @@ class ActivityUpdater:
         self._feed = feed
         self._table = store.activity(grain)
         self._tallies = store.sender_tallies(grain)
-        self._progress = store.progress(self._table)
-        saved = self._progress.load()
+        saved = self._table.state()
         if saved.get("feed", feed) != feed:
             raise ValueError(f"{self._table.path} is maintained by {saved['feed']}, not {feed}")
         self.cursor: int = saved.get("cursor", 0)
@@ -86,10 +88,10 @@ class ActivityUpdater:
     def claim(self, newest_id: int) -> int:
         """Note how far the next refresh goes before it writes anything, and return that id.
 
-        It is at least as far as a refresh that was stopped, so all of its tallies are replaced.
+        It is at least as far as a refresh that was stopped, so all that it published stays true.
         """
         if newest_id > self._claimed:
-            self._progress.save(feed=self._feed, claimed=newest_id)
+            self._table.save_state(feed=self._feed, claimed=newest_id)
             self._claimed = newest_id
         return self._claimed
 
@@ -97,39 +99,42 @@ class ActivityUpdater:
         """Store a batch's tallies and publish what they change. Safe to repeat until `commit`."""
         grain, was_open = self._grain, self._open_period
         tallies = sender_tallies(legs, grain).withColumns(
-            {"day": period_day("period", grain), "batch": F.lit(batch)}
-        )
-        seen = self._tallies.replace_partitions(
-            tallies, days="collect_set(day)", oldest="min(period)", newest="max(period)"
+            {"day": period_day("period", grain), "batch": F.lit(batch).cast("long")}
         )
-        if not seen["row_count"]:
-            return Update(frozenset(), was_open)
-        now_open = seen["newest"] if was_open is None else max(was_open, seen["newest"])
-        days = set()
-        if seen["oldest"] < now_open:
-            days.update(seen["days"])
-        if was_open not in (None, now_open):
-            days.add(grain.day_of(was_open))
+        periods = self._tallies.append(tallies, batch, periods="collect_set(period)")["periods"]
+        periods = {*periods, was_open} - {None}
+        now_open = max(periods, default=None)
         # Often all legs fall in the period that was open already, and there is nothing to publish.
-        update = Update(frozenset(days), now_open)
-        if update.days:
-            self._publish(update, pricing)
-        return update
+        closed = periods - {now_open}
+        if closed:
+            self._publish(closed, pricing, batch)
+        return Update(frozenset(map(grain.day_of, closed)), now_open)
 
     def commit(self, update: Update, cursor: int = 0) -> None:
         """Save the progress. This comes last, so that a stop before it only repeats work."""
-        self._progress.save(feed=self._feed, cursor=cursor, open_period=update.open_period)
+        self._table.save_state(feed=self._feed, cursor=cursor, open_period=update.open_period)
         self.cursor, self._open_period = cursor, update.open_period
         _log.info("%s: cursor %d, open period %s", self._table.path, cursor, update.open_period)
 
-    def _publish(self, update: Update, pricing: Pricing) -> None:
-        """Rewrite whole days. Rows whose flows are unchanged keep the values they were given."""
-        tallies = before_period(self._tallies.read_partitions(update.days), update.open_period)
-        activity = value_activity(merge_flows(add_up_tallies(tallies)), pricing, self._grain)
-        published = self._table.read_partitions(update.days)
-        rows = _overlay(_as_stored(activity, self._grain), published, (*KEY, *AMOUNTS, *COUNTERS))
+    def _publish(self, periods: set[int], pricing: Pricing, batch: int) -> None:
+        """Value the rows that a batch touched or closed, and merge them into their days.
+
+        Stored rows whose flows are unchanged keep the values they were given.
+        """
+        grain, days = self._grain, set(map(self._grain.day_of, periods))
+        listed = ", ".join(map(str, sorted(periods)))
+        tallies = self._tallies.read_partitions(days).where(f"period IN ({listed})")
+        if self._open_period is not None and min(periods) < self._open_period:
+            is_repair = F.col("period") < self._open_period
+            touched = tallies.where(is_repair).where(f"batch = {batch}").select(*KEY).distinct()
+            repaired = join_null_safe(tallies.where(is_repair), touched, KEY, "semi")
+            tallies = tallies.where(~is_repair).union(repaired)
+        rollup = materialize(merge_flows(add_up_tallies(tallies)))
+        rows = as_stored(value_activity(rollup, pricing.expecting(rollup), grain), grain)
+        if self._table.partitions() & {(day,) for day in days}:
+            rows = _merge(self._table.read_partitions(days), rows)
         written = self._table.replace_partitions(rows)["row_count"]
-        _log.info("%s: %d rows for days %s", self._table.path, written, sorted(update.days))
+        _log.info("%s: %d rows for days %s", self._table.path, written, sorted(days))
 
 
 def refresh_activity(
@@ -142,10 +147,9 @@ def refresh_activity(
     """
     updater = ActivityUpdater(store, grain)
     cursor = updater.cursor
-    waiting = responses_after(ledger.responses, cursor, up_to)
-    newest = updater.claim(high_water_mark(waiting, "aa_response_id"))
+    newest = updater.claim(high_water_mark(ledger.responses_after(cursor, up_to), "aa_response_id"))
     if newest > cursor:
-        legs = flow_legs(ledger.with_responses(responses_after(ledger.responses, cursor, newest)))
+        legs = flow_legs(ledger.with_responses(ledger.responses_after(cursor, newest)))
         updater.commit(updater.add(legs, pricing, batch=cursor), cursor=newest)
 
 
@@ -164,8 +168,9 @@ def restate_activity(
         .select("asset")
     )
     table = store.activity(grain)
+    pricing = pricing.expecting(table.read())
     old_names = {name: f"old_{name}" for name in USD_AMOUNTS}
-    affected = lookup(table.read(), measured(rescaled), "asset", how="semi")
+    affected = join_skewed(table.read(), rescaled, "asset", how="semi", hot=pricing.hot_assets)
     revalued = pricing.value(
         affected.withColumnsRenamed(old_names), AMOUNTS, closing_hour("period", grain)
     )
@@ -174,5 +179,5 @@ def restate_activity(
     changed = revalued.where(differs)
     if seen["days"]:
         stored = table.read_partitions(seen["days"])
-        table.replace_partitions(_overlay(stored, with_write_time(changed), KEY))
+        table.replace_partitions(_merge(stored, with_write_time(changed), USD_AMOUNTS))
     return changed.select(*KEY, *old_names.values(), *USD_AMOUNTS)

@@ -13,22 +13,14 @@ from flowtally.jobs.catalog import add_missing_tokens, current_catalog
 from flowtally.jobs.parallel import side_by_side
 from flowtally.jobs.snapshots import snapshot_if_due
 from flowtally.operators.catalog import distinct_assets
-from flowtally.operators.flows import flow_legs, high_water_mark, responses_after
+from flowtally.operators.flows import flow_legs, high_water_mark
 from flowtally.operators.joins import union_all
 from flowtally.operators.valuation import CurrentPricing
-from flowtally.sources.inputs import LEDGER_TABLES, Inputs, require_rows
+from flowtally.sources.inputs import Inputs, require_rows
+from flowtally.sources.ledger import responses_after
 from flowtally.sources.scratch import materialize
 from flowtally.sources.store import Store
 
-CATCH_UP_INPUTS = (
-    *LEDGER_TABLES,
-    "balances",
-    "asset_definitions",
-    "asset_metadata",
-    "metadata_fetches",
-    "rates",
-)
-
 
 def _complete_catalog(inputs: Inputs, store: Store, new_legs: DataFrame | None) -> None:
     """Add the records of unlisted tokens in use. One without a record yet is tried again later."""
@@ -45,19 +37,20 @@ def catch_up(inputs: Inputs, store: Store, now: datetime | None = None) -> None:
     Nothing is written before there are rates, because stored rows keep their USD values. The
     new responses are joined to the ledger once, for the catalogue and both grains.
     """
-    rates = inputs.table("rates")
+    inputs.verify("balances", "asset_definitions", "asset_metadata", "metadata_fetches")
+    ledger, rates = inputs.ledger(), inputs.table("rates")
     require_rows(rates, "exchange rates")
     for table in (store.activity(HOURLY), store.activity(DAILY), store.snapshots):
         table.create()
 
-    ledger, legs = inputs.ledger(), None
+    legs = None
     updaters = [ActivityUpdater(store, grain) for grain in (HOURLY, DAILY)]
     cursor = min(updater.cursor for updater in updaters)
-    landed = high_water_mark(responses_after(ledger.responses, cursor), "aa_response_id")
+    landed = high_water_mark(ledger.responses_after(cursor), "aa_response_id")
     newest = max(updater.claim(landed) for updater in updaters)
     behind = [updater for updater in updaters if updater.cursor < newest]
     if behind:
-        new_responses = responses_after(ledger.responses, cursor, newest)
+        new_responses = ledger.responses_after(cursor, newest)
         legs = materialize(flow_legs(ledger.with_responses(new_responses)).drop("payee"))
     _complete_catalog(inputs, store, legs)
     pricing = CurrentPricing(rates, store.catalog.read())

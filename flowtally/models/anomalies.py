@@ -1,10 +1,12 @@
 """Score each hour of an agent against that agent's own recent past."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named, sums
 from flowtally.functions.money import usd_sums
 from flowtally.operators.activity import COUNTERS, USD_AMOUNTS
+from flowtally.sources.scratch import materialize
 
 # Differences between amounts well below this count for little.
 _SMALL_USD = 100
@@ -20,20 +22,41 @@ _SIGNALS = {
 # Added to each signal's variance, so that a very regular agent is not flagged for a small step.
 _VARIANCE_FLOOR = 0.1
 
+# In an agent's history, the past of the whole ledger weighs as much as this many hours.
+_PRIOR_HOURS = 2
 
-def unusual_flows(
-    hourly: DataFrame, history_hours: int = 336, min_active_hours: int = 12, threshold: float = 4.0
-) -> DataFrame:
+
+def _ledger_past(totals: DataFrame) -> DataFrame:
+    """For each hour, the mean and mean square of each signal over all agents' earlier hours.
+
+    One made-up hour with a mean of 0 and a mean square of 1 stands in before there are any. At one
+    row per hour, this is safe to sort in one task and to broadcast.
+    """
+    terms = {"hours": "1", "bounces": "bounced_count", "triggers": "triggers_count"}
+    for name, signal in _SIGNALS.items():
+        terms |= {name: signal, f"{name}_square": f"power({signal}, 2)"}
+    before = "OVER (ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    past = {name: f"coalesce(sum({name}) {before}, 0)" for name in terms}
+    priors = {"usual_bounce_rate": f"({past['bounces']} + 1) / ({past['triggers']} + 2)"}
+    for name in _SIGNALS:
+        priors[f"usual_{name}"] = f"{past[name]} / ({past['hours']} + 1)"
+        priors[f"usual_{name}_square"] = f"({past[f'{name}_square']} + 1) / ({past['hours']} + 1)"
+    per_hour = totals.groupBy("period").agg(*named(**{n: f"sum({t})" for n, t in terms.items()}))
+    return per_hour.select("period", *named(**priors))
+
+
+def unusual_flows(hourly: DataFrame, history_hours: int = 336, threshold: float = 4.0) -> DataFrame:
     """Each agent's active hours with a `score` for how unusual they are, and the main `reason`.
 
     A signal's score is how many standard deviations it lies above its mean over the agent's
-    active hours in the `history_hours` before; later hours play no part. A 'drain' counts in
-    proportion to the outflow that the same hour's inflow does not cover, and 'bounces', which
-    often precede an exploit, are compared with a binomial count at the agent's usual rate.
+    active hours in the `history_hours` before; later hours play no part. A short history is filled
+    up with what has been usual for all agents, so even an agent's first hour has a score.
 
-    Hours with too little history have no score. `flagged` marks scores at or over `threshold`.
+    A 'drain' counts in proportion to the outflow that the same hour's inflow does not cover, and
+    'bounces', which often precede an exploit, are compared with a binomial count at the agent's
+    usual rate. `flagged` marks scores at or over `threshold`.
     """
-    totals = (
+    totals = materialize(
         hourly.groupBy("period", "address").agg(*usd_sums(*USD_AMOUNTS), *sums(*COUNTERS)).fillna(0)
     )
     # Sums over a sliding frame are differences of two growing ones, which Spark keeps up to date
@@ -47,30 +70,32 @@ def unusual_flows(
 
     history = {
         "active_hours": past_sum("1"),
-        "bounce_rate": f"({past_sum('bounced_count')} + 1) / ({past_sum('triggers_count')} + 2)",
+        "past_bounces": past_sum("bounced_count"),
+        "past_triggers": past_sum("triggers_count"),
     }
-    scores = {}
+    scores, hours = {}, f"(active_hours + {_PRIOR_HOURS})"
     for name, signal in _SIGNALS.items():
         history[f"{name}_sum"] = past_sum(signal)
         history[f"{name}_squares"] = past_sum(f"power({signal}, 2)")
-        mean = f"({name}_sum / active_hours)"
-        variance = f"{name}_squares / active_hours - {mean} * {mean}"
+        mean = f"(({name}_sum + {_PRIOR_HOURS} * usual_{name}) / {hours})"
+        mean_square = f"({name}_squares + {_PRIOR_HOURS} * usual_{name}_square) / {hours}"
+        variance = f"{mean_square} - {mean} * {mean}"
         scores[name] = f"({signal} - {mean}) / sqrt({variance} + {_VARIANCE_FLOOR})"
     scores["drain"] += " * greatest(1 - try_divide(usd_amount_in, usd_amount_out), 0)"
-    expected = "triggers_count * bounce_rate"
-    scores["bounces"] = f"(bounced_count - {expected}) / sqrt({expected} * (1 - bounce_rate) + 1)"
+    rate = "((past_bounces + 2 * usual_bounce_rate) / (past_triggers + 2))"
+    expected = f"triggers_count * {rate}"
+    scores["bounces"] = f"(bounced_count - {expected}) / sqrt({expected} * (1 - {rate}) + 1)"
 
     findings = ", ".join(f"struct({z} AS score, '{name}' AS reason)" for name, z in scores.items())
     return (
         totals.select("*", *named(**history))
-        .selectExpr(
-            "*", f"if(active_hours >= {min_active_hours:d}, greatest({findings}), NULL) AS worst"
-        )
+        .join(F.broadcast(_ledger_past(totals)), "period")
+        .selectExpr("*", f"greatest({findings}) AS worst")
         .selectExpr(
             *totals.columns,
             "active_hours",
             "worst.score",
             "worst.reason",
-            f"coalesce(worst.score >= {threshold!r}D, false) AS flagged",
+            f"worst.score >= {threshold!r}D AS flagged",
         )
     )

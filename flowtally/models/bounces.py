@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named
 from flowtally.operators.flows import paid_to_agents, with_trigger_time
-from flowtally.operators.joins import lookup
-from flowtally.sources.inputs import Ledger
+from flowtally.operators.joins import hot_keys, lookup
+from flowtally.sources.ledger import Ledger
 from flowtally.sources.scratch import scratch_table, scratch_table_with
 
 # A call is described by the past bounce rates of its agent, of its sender, and of triggers that
@@ -52,8 +52,9 @@ def _with_log_odds(calls: DataFrame, records: dict[str, DataFrame], prior: float
     """
     bounces = f"(coalesce(bounces, 0) - if(past, bounced, 0) + {_PRIOR_CALLS * prior!r}D)"
     total = f"(coalesce(calls, 0) - int(past) + {_PRIOR_CALLS})"
+    hot = {trait: hot_keys(calls, trait) for trait in records}
     for trait, record in records.items():
-        calls = lookup(calls, record, trait, spread_by=["aa_response_id"]).selectExpr(
+        calls = lookup(calls, record, trait, hot=hot[trait]).selectExpr(
             *calls.columns, f"ln({bounces} / ({total} - {bounces})) AS {trait}_odds"
         )
     return calls

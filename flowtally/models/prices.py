@@ -1,17 +1,21 @@
 """Estimate prices for tokens without a quote from the exchanges that agents make."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.assets import units_per_token
 from flowtally.functions.columns import named
 from flowtally.operators.catalog import enrich
-from flowtally.operators.joins import lookup
+from flowtally.operators.joins import hot_keys, join_skewed, union_all
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.scratch import scratch_table, scratch_table_with
 
+# Offers within this factor of each other agree.
+_AGREEMENT = 1.5
+
+# The support below which a price is thin, and from which it needs no more.
+_THIN, _AMPLE = 2, 8
+
 
 def exchange_ratios(legs: DataFrame, max_fee: int) -> DataFrame:
     """The typical log of units of `other` exchanged per unit of `asset`, for both orders of a pair.
@@ -44,44 +48,60 @@ def exchange_ratios(legs: DataFrame, max_fee: int) -> DataFrame:
     )
 
 
+def _estimates(ratios: DataFrame, priced: DataFrame, hot: list[int]) -> DataFrame:
+    """For each unpriced token, the weighted median of what all its priced partners imply.
+
+    An offer weighs as much as its exchanges, less the more they scatter, and no more than its
+    partner's own `support`. The offers that agree with the median make up the token's support.
+    """
+    unpriced = join_skewed(ratios, priced.select("asset"), "asset", how="anti", hot=hot)
+    partners = priced.selectExpr("asset AS other", "log_price", "support", "hops")
+    offers = join_skewed(unpriced, partners, "other", how="inner", hot=hot).selectExpr(
+        "*", "log_price + log_ratio AS offer", "least(exchanges / (1 + spread), support) AS weight"
+    )
+    token = "PARTITION BY asset"
+    is_past_half = f"2 * sum(weight) OVER ({token} ORDER BY offer) >= sum(weight) OVER ({token})"
+    agreeing = f"if(abs(offer - median) <= ln({_AGREEMENT}), weight, 0)"
+    return (
+        offers.selectExpr("*", f"{is_past_half} AS past_half")
+        .selectExpr("*", f"min(if(past_half, offer, NULL)) OVER ({token}) AS median")
+        .groupBy("asset")
+        .agg(
+            *named(
+                log_price=f"sum({agreeing} * offer) / sum({agreeing})",
+                support=f"sum({agreeing}) * sum({agreeing}) / sum(weight)",
+                main=f"max(struct({agreeing}, other, hops, spread))",
+                partners="count(*)",
+                exchanges="sum(exchanges)",
+            )
+        )
+        .selectExpr("*", "main.hops + 1 AS hops", "main.other AS priced_via", "main.spread")
+        .drop("main")
+    )
+
+
 def implied_token_prices(
     legs: DataFrame, pricing: CurrentPricing, max_fee: int = 10_000
 ) -> DataFrame:
     """A `usd_price` per whole token for every unquoted token that exchanges link to a quoted one.
 
-    Prices spread outward: tokens exchanged for quoted assets get theirs first (`hops` 1), then
-    tokens exchanged for those, until none is left. Of the partners priced before it, a token
-    takes its price from the one it was exchanged with most often, `priced_via`, since rare
-    pairs often are no trades at all. Many `exchanges` with a small `spread` make a trustworthy
-    price.
+    Prices spread outward from quoted assets, the best supported first, so that a stray exchange
+    cannot price a token for which good evidence is a step further away. `priced_via` is the
+    weightiest partner, `hops` away from a quote. `support` is about the number of exchanges that
+    agree with the price; a price with little of it is marked as `thin`.
     """
     ratios = scratch_table(exchange_ratios(legs, max_fee))
-    quoted = scratch_table(
+    hot = hot_keys(ratios, "asset")
+    priced = scratch_table(
         pricing.with_unit_price(ratios.select("asset").distinct())
         .where("unit_price > 0")
-        .selectExpr("asset", "ln(unit_price) AS log_price", "0 AS hops")
+        .selectExpr("asset", "ln(unit_price) AS log_price", "double('inf') AS support", "0 AS hops")
     )
-    priced, newest = quoted, quoted
-    evidence = "struct(exchanges, -spread AS tight, other, log_price, log_ratio)"
-    for hops in count(1):
-        partners = newest.selectExpr("asset AS other", "log_price")
-        unpriced = lookup(ratios, priced.select("asset"), "asset", how="anti")
-        newest, seen = scratch_table_with(
-            lookup(unpriced, partners, "other", how="inner")
-            .groupBy("asset")
-            .agg(*named(best=f"max({evidence})"))
-            .selectExpr(
-                "asset",
-                "best.log_price + best.log_ratio AS log_price",
-                f"{hops} AS hops",
-                "best.other AS priced_via",
-                "best.exchanges",
-                "abs(best.tight) AS spread",
-            ),
-            tokens="count(*)",
-        )
-        priced = priced.unionByName(newest, allowMissingColumns=True)
-        if not seen["tokens"]:
+    while True:
+        estimates, seen = scratch_table_with(_estimates(ratios, priced, hot), best="max(support)")
+        enough = max(step for step in (0, _THIN, _AMPLE) if step <= (seen["best"] or 0))
+        priced = union_all(priced, estimates.where(f"support >= {enough}"))
+        if seen["best"] is None:
             break
     return enrich(priced.where("hops > 0"), pricing.metadata).select(
         "asset",
@@ -90,6 +110,9 @@ def implied_token_prices(
         *named(usd_price=F.exp("log_price") * units_per_token("decimals")),
         "hops",
         "priced_via",
+        "partners",
         "exchanges",
         "spread",
+        "support",
+        *named(thin=f"support < {_THIN}"),
     )

@@ -11,6 +11,8 @@ subtotals per period, agent, asset and sender. Every rollup passes through them,
 splits a busy agent by sender and counts distinct users without collecting them.
 """
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from flowtally.functions.periods import (
 )
 from flowtally.operators.flows import flow_legs, legs_in_one_pass, with_trigger_time
 from flowtally.operators.valuation import Pricing
-from flowtally.sources.inputs import Ledger
+from flowtally.sources.ledger import Ledger
 from flowtally.sources.scratch import materialize_with
 
 KEY = ("period", "address", "asset")
@@ -39,7 +41,7 @@ _AMOUNT_SUMS = {
     "amount_in": "sum(if(direction = 'in', amount, 0))",
     "amount_out": "sum(if(direction = 'out', amount, 0))",
 }
-_TALLIES = {
+TALLIES = {
     **_AMOUNT_SUMS,
     "legs_in": "count_if(direction = 'in')",
     "legs_out": "count_if(direction = 'out')",
@@ -78,7 +80,7 @@ def flow_amounts(legs: DataFrame, grain: Grain, *also_by: str) -> DataFrame:
 
 def tally_aggregates() -> list[Column]:
     """Aggregates that turn a sender's legs into a tally."""
-    return named(**_TALLIES)
+    return named(**TALLIES)
 
 
 def activity_aggregates() -> list[Column]:
@@ -98,7 +100,7 @@ def sender_tallies(legs: DataFrame, grain: Grain) -> DataFrame:
 
 def add_up_tallies(tallies: DataFrame) -> DataFrame:
     """Combine tallies from several batches or finer periods into one per sender."""
-    return tallies.groupBy(*KEY, "trigger_address").agg(*sums(*_TALLIES))
+    return tallies.groupBy(*KEY, "trigger_address").agg(*sums(*TALLIES))
 
 
 def merge_flows(tallies: DataFrame) -> DataFrame:
@@ -131,7 +133,7 @@ def open_period(ledger: Ledger, grain: Grain) -> int | None:
         return legs.agg(F.max(period_of("event_time", grain))).first()[0]
 
     calls = with_trigger_time(ledger.responses, F.broadcast(newest(ledger.units, "timestamp")))
-    period = last_period(legs_in_one_pass(newest(calls, "event_time"), ledger.outputs, "broadcast"))
+    period = last_period(legs_in_one_pass(newest(calls, "event_time"), ledger.outputs, F.broadcast))
     return last_period(flow_legs(ledger)) if period is None else period
 
 
@@ -146,29 +148,43 @@ def value_activity(rollup: DataFrame, pricing: Pricing, grain: Grain) -> DataFra
 
 def activity_rollup(ledger: Ledger, pricing: Pricing, grain: Grain) -> DataFrame:
     """The whole activity table of a ledger at one grain."""
-    rollup = merge_flows(sender_tallies(flow_legs(ledger), grain))
-    return value_activity(closed_periods(rollup), pricing, grain)
+    rollup = closed_periods(merge_flows(sender_tallies(flow_legs(ledger), grain)))
+    return value_activity(rollup, pricing.expecting(rollup), grain)
 
 
 def volume_rollup(ledger: Ledger, pricing: Pricing, grain: Grain) -> DataFrame:
     """`activity_rollup` without the counters, for analyses that only look at money."""
-    return value_activity(closed_periods(flow_amounts(flow_legs(ledger), grain)), pricing, grain)
-
-
-def activity_view(ledger: Ledger, pricing: Pricing, grain: Grain) -> DataFrame:
-    """The rows of `activity_rollup` as a lazy plan, for readers of a small part of them.
-
-    Filters on agent, asset and period are pushed through it, down to the scans of the ledger.
+    rollup = closed_periods(flow_amounts(flow_legs(ledger), grain))
+    return value_activity(rollup, pricing.expecting(rollup), grain)
+
+
+def activity_view(
+    ledger: Ledger,
+    pricing: Pricing,
+    grain: Grain,
+    start: int = 0,
+    end: int = sys.maxsize,
+    address: str | None = None,
+) -> DataFrame:
+    """The rows of `activity_rollup` from period `start` to `end`, optionally of one agent only.
+
+    The ledger is filtered before it is joined, and a filter on the asset is pushed through to the
+    outputs. Whether the range's periods are closed is judged by the units from its start on.
     """
-    rollup = merge_flows(sender_tallies(flow_legs(ledger), grain))
-    return value_activity(before_period(rollup, open_period(ledger, grain)), pricing, grain)
+    since, until = start * grain.unit_seconds, (end + grain.length) * grain.unit_seconds
+    part = ledger.between(since, until)
+    if address is not None:
+        part = part.with_responses(part.responses.where(F.col("aa_address") == address))
+    rollup = merge_flows(sender_tallies(flow_legs(part), grain))
+    closed = before_period(rollup, open_period(ledger.between(since), grain))
+    return value_activity(closed, pricing, grain)
 
 
 def hourly_and_daily(ledger: Ledger, pricing: Pricing) -> tuple[DataFrame, DataFrame]:
     """The hourly and the daily activity table from a single pass over the ledger."""
     by_hour, seen = materialize_with(sender_tallies(flow_legs(ledger), HOURLY), hour="max(period)")
     by_day = add_up_tallies(by_hour.withColumn("period", period_day("period", HOURLY)))
-    open_hour = seen["hour"] or 0
+    open_hour, pricing = seen["hour"] or 0, pricing.expecting(by_hour)
     hourly = before_period(merge_flows(by_hour), open_hour)
     daily = before_period(merge_flows(by_day), HOURLY.day_of(open_hour))
     return value_activity(hourly, pricing, HOURLY), value_activity(daily, pricing, DAILY)

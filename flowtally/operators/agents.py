@@ -6,11 +6,11 @@ from flowtally.functions.columns import named
 from flowtally.functions.money import usd_sums
 from flowtally.functions.periods import DAILY, period_of
 from flowtally.operators.activity import USD_AMOUNTS
-from flowtally.operators.balances import with_self_issued
+from flowtally.operators.balances import value_balances
 from flowtally.operators.flows import flow_legs, with_is_agent, with_trigger_time
 from flowtally.operators.joins import union_all
 from flowtally.operators.valuation import CurrentPricing
-from flowtally.sources.inputs import Ledger
+from flowtally.sources.ledger import Ledger
 
 
 def agent_call_counts(ledger: Ledger) -> DataFrame:
@@ -22,7 +22,7 @@ def agent_call_counts(ledger: Ledger) -> DataFrame:
     day = named(period=period_of("event_time", DAILY))
     calls = with_trigger_time(ledger.responses, ledger.units)
     counts = (
-        with_is_agent(calls, "trigger_address", ledger.responses, spread_by=("aa_response_id",))
+        with_is_agent(calls, "trigger_address", ledger.responses)
         .groupBy(*day, *named(address="aa_address"))
         .agg(
             *named(
@@ -67,7 +67,7 @@ def agent_overview(
             )
         )
     )
-    locked = pricing.value(with_self_issued(balances, definitions), ["balance"]).selectExpr(
+    locked = value_balances(balances, definitions, pricing).selectExpr(
         "address", "if(self_issued, NULL, usd_balance) AS usd_balance"
     )
     return (

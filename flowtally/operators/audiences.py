@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named
-from flowtally.operators.joins import lookup, lookup_stored, measured
+from flowtally.operators.joins import hot_keys, join_salted, join_skewed, lookup
 from flowtally.operators.ordering import with_running
 from flowtally.sources.scratch import scratch_table
 
@@ -23,7 +23,8 @@ def _members(responses: DataFrame) -> DataFrame:
     )
     reach = members.groupBy("member").agg(*named(agents="count(*)"))
     sizes = members.groupBy("address").agg(*named(size="count(*)"))
-    counted = lookup(lookup_stored(members, reach, "member"), measured(sizes), "address")
+    popular = hot_keys(members, "address")
+    counted = lookup(join_skewed(members, reach, "member"), sizes, "address", hot=popular)
     common_first = [F.desc("agents"), "member"]
     numbered = with_running(counted, "left", "sum", "1", order=common_first, within=["address"])
     return scratch_table(numbered.drop("agents"))
@@ -61,7 +62,7 @@ def _candidates(members: DataFrame, union_per_shared: int) -> DataFrame:
         *(f"{name} AS y_{name}" for name in ("address", "size", "largest")),
     )
     return (
-        smaller.join(larger, ["member", "x_class", "y_class"])
+        join_salted(larger, smaller, ["member", "x_class", "y_class"], hot_keys(members, "member"))
         .where("x_size < y_size OR x_size = y_size AND x_address < y_address")
         .where("y_size <= x_largest AND x_size <= y_largest")
         .groupBy("x_address", "x_size", "y_address", "y_size")
@@ -74,10 +75,12 @@ def audience_overlap(responses: DataFrame, union_per_shared: int = 10) -> DataFr
     members = _members(responses)
     # Candidates are verified from the last user that they were seen to share. That user is
     # looked up again, which keeps pairs with no further one in the inner joins.
-    rest = _candidates(members, union_per_shared).join(
-        members.select("address", "member", "left"),
-        F.expr("address = x_address AND left <= x_left"),
-    )
+    rest = join_salted(
+        members.selectExpr("address AS x_address", "member", "left"),
+        _candidates(members, union_per_shared),
+        ["x_address"],
+        hot_keys(members, "address"),
+    ).where("left <= x_left")
     return (
         rest.join(members.selectExpr("address AS y_address", "member"), ["y_address", "member"])
         .groupBy("x_address", "x_size", "y_address", "y_size")

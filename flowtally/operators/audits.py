@@ -9,9 +9,9 @@ from flowtally.functions.money import usd_sum
 from flowtally.functions.periods import DAILY, HOURLY, HOURS_PER_DAY, period_day, period_of
 from flowtally.operators.activity import KEY, MEASURES, USD_AMOUNTS
 from flowtally.operators.flows import flow_legs, paid_to_agents
-from flowtally.operators.joins import lookup
+from flowtally.operators.joins import hot_keys, join_skewed, lookup
 from flowtally.operators.ordering import rank_all, with_running
-from flowtally.sources.inputs import Ledger
+from flowtally.sources.ledger import Ledger
 from flowtally.sources.scratch import materialize_with, scratch_table_with
 
 
@@ -138,18 +138,16 @@ def balance_flow_reconciliation(ledger: Ledger, checks: DataFrame) -> DataFrame:
     key = ["from_time", "to_time", "address", "asset"]
 
     ends = intervals.selectExpr("*", "stack(2, from_time, -1, to_time, 1) AS (checked_at, sign)")
-    balances = lookup(checks, ends, "checked_at", how="inner")
+    balances = join_skewed(checks, ends, "checked_at", how="inner")
     balances = balances.withColumn("asset", normalize_asset("asset"))
 
     hours = F.sequence(period_of("from_time", HOURLY), period_of("to_time", HOURLY))
-    units = ledger.units.where(f"timestamp BETWEEN {span['first']} AND {span['last']}")
-    legs = flow_legs(Ledger(ledger.responses, units, ledger.outputs))
+    checked = ledger.between(span["first"], span["last"] + 1)
     legs = lookup(
-        legs.withColumn("hour", period_of("event_time", HOURLY)),
+        flow_legs(checked).withColumn("hour", period_of("event_time", HOURLY)),
         intervals.withColumn("hour", F.explode(hours)),
         "hour",
-        how="inner",
-        spread_by=["aa_response_id"],
+        hot=hot_keys(checked.units, f"timestamp div {HOURLY.unit_seconds}"),
     ).where("event_time >= from_time AND event_time < to_time")
 
     entries = balances.selectExpr(*key, "sign * balance AS balance_change", "0L AS net_flow").union(

@@ -1,57 +1,72 @@
 """Balance snapshots: what each agent holds at an hour. Their USD sum is the value locked (TVL)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.assets import normalize_asset
 from flowtally.functions.columns import named
 from flowtally.functions.periods import HOURLY, period_of, period_start
-from flowtally.operators.joins import lookup
+from flowtally.operators.joins import join_skewed
 from flowtally.operators.valuation import Pricing
 
+_SELF_ISSUED = "definer_address <=> address"
 
-def with_self_issued(balances: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Raw balances with the native coin as null, and with a `self_issued` flag.
 
-    The flag marks an uncapped token held by its own definer. The holder can issue any amount of
-    it, so that balance says nothing about value. A token without a definition is never flagged.
-    """
-    issuers = definitions.where("coalesce(cap, 0) = 0").select("asset", "definer_address")
-    holdings = balances.withColumn("asset", normalize_asset("asset"))
-    return lookup(holdings, issuers, "asset").selectExpr(
-        *balances.columns, "definer_address <=> address AS self_issued"
-    )
+def _issuers(definitions: DataFrame) -> DataFrame:
+    return definitions.where("coalesce(cap, 0) = 0").select("asset", "definer_address")
+
+
+def _holdings(balances: DataFrame) -> DataFrame:
+    return balances.withColumn("asset", normalize_asset("asset"))
 
 
 def drop_self_issued(balances: DataFrame, definitions: DataFrame) -> DataFrame:
-    """The holdings that count as locked, zero, negative and unpriced ones included."""
-    return with_self_issued(balances, definitions).where("NOT self_issued").drop("self_issued")
+    """The holdings that count as locked, with the native coin as null.
 
+    An uncapped token held by its own definer does not count. The holder can issue any amount of
+    it, so that balance says nothing about value. Zero, negative and undefined holdings stay.
+    """
+    joined = join_skewed(_holdings(balances), _issuers(definitions), "asset")
+    return joined.where(f"NOT {_SELF_ISSUED}").select(*balances.columns)
 
-def hourly_holdings(checks: DataFrame, definitions: DataFrame) -> DataFrame:
-    """The locked holdings of each hour's earliest check. Hours without a check have no rows."""
+
+def value_balances(
+    balances: DataFrame, definitions: DataFrame, pricing: Pricing, at_hour: Column | None = None
+) -> DataFrame:
+    """All holdings with their `usd_balance` and a `self_issued` flag, from a single join."""
+    pricing = pricing if balances.isStreaming else pricing.expecting(balances)
+    valued = pricing.value(_holdings(balances), ["balance"], at_hour, _issuers(definitions))
+    return valued.selectExpr(*balances.columns, "usd_balance", f"{_SELF_ISSUED} AS self_issued")
+
+
+def first_checks(checks: DataFrame) -> DataFrame:
+    """The rows of each hour's earliest check, with that hour as `period`."""
     hour = period_of("checked_at", HOURLY)
     # One timestamp per hour of history, whatever the number of holdings.
     earliest = checks.groupBy(hour).agg(*named(checked_at="min(checked_at)")).select("checked_at")
-    first_checks = checks.join(F.broadcast(earliest), "checked_at", "left_semi")
-    return drop_self_issued(first_checks.withColumn("period", hour), definitions)
+    return checks.join(F.broadcast(earliest), "checked_at", "left_semi").withColumn("period", hour)
+
+
+def hourly_holdings(checks: DataFrame, definitions: DataFrame) -> DataFrame:
+    """The locked holdings of each hour's earliest check. Hours without a check have no rows."""
+    return drop_self_issued(first_checks(checks), definitions)
 
 
-def value_holdings(holdings: DataFrame, pricing: Pricing) -> DataFrame:
-    """Snapshot rows: holdings with their hour's start and their USD value at that moment."""
-    valued = pricing.value(holdings, ["balance"], F.col("period"))
-    others = [name for name in valued.columns if name != "period"]
-    return valued.select("period", *named(date=period_start("period", HOURLY)), *others)
+def _snapshots(balances: DataFrame, definitions: DataFrame, pricing: Pricing) -> DataFrame:
+    """Locked holdings with the start of their `period` and their USD value at that moment."""
+    valued = value_balances(balances, definitions, pricing, F.col("period"))
+    others = [name for name in valued.columns if name not in ("period", "self_issued")]
+    date = named(date=period_start("period", HOURLY))
+    return valued.where("NOT self_issued").select("period", *date, *others)
 
 
 def balance_snapshot(
     balances: DataFrame, definitions: DataFrame, pricing: Pricing, hour: int
 ) -> DataFrame:
     """The current balances as the snapshot of one epoch hour."""
-    holdings = drop_self_issued(balances, definitions).selectExpr("*", f"{hour:d}L AS period")
-    return value_holdings(holdings, pricing)
+    return _snapshots(balances.selectExpr("*", f"{hour:d}L AS period"), definitions, pricing)
 
 
 def hourly_snapshots(checks: DataFrame, definitions: DataFrame, pricing: Pricing) -> DataFrame:
     """One snapshot for every hour in which the balances were checked, with its `checked_at`."""
-    return value_holdings(hourly_holdings(checks, definitions), pricing)
+    return _snapshots(first_checks(checks), definitions, pricing)

@@ -1,4 +1,4 @@
-"""Answer all requests for a report in one run, each with its own parameters.
+"""Answer all requests for a time series in one run, each with its own parameters.
 
 Results have the rows of the same report in `reports`, under each `request_id`. A request that
 cannot be answered, or that matches nothing, has no rows.
@@ -13,34 +13,28 @@ from flowtally.functions.columns import named, sums
 from flowtally.functions.money import usd_sums
 from flowtally.operators.activity import AMOUNTS, COUNTERS, KEY, MEASURES, USD_AMOUNTS
 from flowtally.operators.catalog import enrich
-from flowtally.operators.joins import lookup, measured, union_all
-from flowtally.operators.ordering import highest_first, top_k_within
-from flowtally.operators.reports import ACTIVITY_METRICS, MAX_LIMIT, asset_totals
-from flowtally.operators.requests import TIMEFRAME, with_selection, with_status_and_defaults
+from flowtally.operators.joins import hot_keys, join_skewed, union_all
+from flowtally.operators.requests import TIMEFRAME, with_selection
 from flowtally.sources.scratch import scratch_table
 
 # A table of facts for each timeframe.
 Facts = Mapping[str, DataFrame]
 
-_RANGE = ("from_period", "to_period")
-_POSITIONS = "explode(sequence(1L, row_limit)) AS position"
-_METRIC_BIT = f"shiftleft(1, int(array_position(array{ACTIVITY_METRICS}, metric)))"
+RANGE = ("from_period", "to_period")
 
 # A request's scope names the assets it wants. Each fact is in two scopes.
-_REQUEST_SCOPE = "concat_ws(':', selection, asset_id) AS scope"
+REQUEST_SCOPE = "concat_ws(':', selection, asset_id) AS scope"
 _FACT_SCOPES = "stack(2, 'all', coalesce('token:' || asset, 'native')) AS scope"
 
 
-def _scoped(facts: Facts) -> DataFrame:
+def scoped(facts: Facts) -> DataFrame:
+    """All facts with their `timeframe`, once for each `scope` that they are in."""
     tables = [rows.withColumn("timeframe", F.lit(name)) for name, rows in facts.items()]
     return union_all(*tables).selectExpr("*", _FACT_SCOPES)
 
 
-def _per_period(questions: DataFrame, facts: Facts) -> DataFrame:
-    """Each question once for every `period` of its range that the facts of its timeframe span.
-
-    Matching is then an equi-join, in which a question never meets a fact that it does not want.
-    """
+def with_span(questions: DataFrame, facts: Facts) -> DataFrame:
+    """The questions whose range meets their timeframe's facts, with the `first` and `last` there."""
     spans = [
         rows.selectExpr(f"'{name}' AS timeframe", "min(period) AS first", "max(period) AS last")
         for name, rows in facts.items()
@@ -50,29 +44,34 @@ def _per_period(questions: DataFrame, facts: Facts) -> DataFrame:
         .where("from_period <= to_period AND from_period <= last AND to_period >= first")
         .selectExpr(
             *questions.columns,
-            "explode(sequence(greatest(from_period, first), least(to_period, last))) AS period",
+            "greatest(from_period, first) AS first",
+            "least(to_period, last) AS last",
         )
-        .drop(*_RANGE)
     )
 
 
 def _series_points(
     requests: DataFrame, report: str, facts: Facts, metadata: DataFrame
 ) -> DataFrame:
-    """The periods that requests for a time series want. Without daily facts, all want hours."""
+    """Each request once for every `period` it wants. Without daily facts, all want hours.
+
+    Matching is then an equi-join, in which a request never meets a fact that it does not want.
+    """
     timeframe = TIMEFRAME if "daily" in facts else "'hourly'"
     questions = with_selection(requests.where(f"report = '{report}'"), metadata).selectExpr(
-        "request_id", "address", "decimals", _REQUEST_SCOPE, f"{timeframe} AS timeframe", *_RANGE
+        "request_id", "address", "decimals", REQUEST_SCOPE, f"{timeframe} AS timeframe", *RANGE
     )
-    return _per_period(questions, facts)
+    points = with_span(questions, facts).selectExpr("*", "explode(sequence(first, last)) AS period")
+    return points.drop("first", "last", *RANGE)
 
 
 def _agent_series(
     requests: DataFrame, report: str, facts: Facts, metadata: DataFrame, measures: Sequence[str]
 ) -> DataFrame:
     wanted = _series_points(requests, report, facts, metadata)
-    answers = _scoped(facts).join(wanted, ["timeframe", "scope", "period", "address"])
-    return enrich(answers.select("request_id", *KEY, *measures), metadata, ("request_id",))
+    answers = scoped(facts).join(wanted, ["timeframe", "scope", "period", "address"])
+    hot = hot_keys(facts["hourly"], "asset")
+    return enrich(answers.select("request_id", *KEY, *measures), metadata, hot)
 
 
 def batch_address_activity(
@@ -101,9 +100,9 @@ def _total_series(
     key = ["timeframe", "scope", "period"]
     values = [f"usd_{amount}" for amount in amounts]
     raw = named(**{amount: f"sum(if(scope = 'all', NULL, {amount}))" for amount in amounts})
-    totals = _scoped(facts).groupBy(*key).agg(*raw, *usd_sums(*values), *sums(*counters))
+    totals = scoped(facts).groupBy(*key).agg(*raw, *usd_sums(*values), *sums(*counters))
     wanted = _series_points(requests, report, facts, metadata)
-    return lookup(wanted, measured(totals), *key, how="inner", spread_by=["request_id"]).select(
+    return join_skewed(wanted, scratch_table(totals), *key, how="inner").select(
         "request_id", "period", *amounts, *values, *counters, "decimals"
     )
 
@@ -119,65 +118,3 @@ def batch_total_activity(
 def batch_total_tvl(requests: DataFrame, snapshots: DataFrame, metadata: DataFrame) -> DataFrame:
     """The series of every `total_tvl` request; the raw balance is null for all assets."""
     return _total_series(requests, "total_tvl", {"hourly": snapshots}, metadata, ["balance"])
-
-
-def _valid(requests: DataFrame, report: str) -> DataFrame:
-    return with_status_and_defaults(requests.where(f"report = '{report}'")).where("status = 'ok'")
-
-
-def batch_top_agents(
-    requests: DataFrame, hourly: DataFrame, daily: DataFrame, metadata: DataFrame
-) -> DataFrame:
-    """The leaderboard of every valid `top_agents` request, without raw amounts.
-
-    Requests for the same range and assets are one question. Its sums are computed once, and
-    ranked once for each metric that was asked for.
-    """
-    facts, parameters = {"hourly": hourly, "daily": daily}, ["timeframe", "scope", *_RANGE]
-    asked = scratch_table(
-        with_selection(_valid(requests, "top_agents"), metadata).selectExpr(
-            "request_id", "metric", "row_limit", "timeframe", _REQUEST_SCOPE, *_RANGE
-        )
-    )
-    questions = asked.groupBy(*parameters).agg(
-        *named(question="min(request_id)", metrics=f"bit_or({_METRIC_BIT})")
-    )
-    wanted, key = scratch_table(_per_period(questions, facts)), ["timeframe", "scope", "period"]
-    scores = ", ".join(f"'{metric}', double({metric})" for metric in ACTIVITY_METRICS)
-    entries = (
-        lookup(_scoped(facts), wanted, *key, how="inner", spread_by=["address"])
-        .groupBy("question", "metrics", "address")
-        .agg(*usd_sums(*USD_AMOUNTS), *sums(*COUNTERS))
-        .selectExpr("*", f"explode(map({scores})) AS (metric, score)")
-        .where(f"metrics & {_METRIC_BIT} != 0")
-    )
-    board = ["question", "metric"]
-    leaders = top_k_within(entries, board, highest_first("score", "address"), MAX_LIMIT)
-    return (
-        lookup(asked, questions, *parameters, spread_by=["request_id"])
-        .selectExpr("request_id", *board, _POSITIONS)
-        .join(leaders, [*board, "position"])
-        .select("request_id", "position", "address", *USD_AMOUNTS, *COUNTERS)
-    )
-
-
-def _top_assets(asked: DataFrame, facts: DataFrame, metadata: DataFrame, amount: str) -> DataFrame:
-    """Each hour is ranked once, and a request picks the places it wants."""
-    order = highest_first(f"total_usd_{amount}", "asset")
-    leaders = top_k_within(asset_totals(facts, metadata, amount), ["period"], order, MAX_LIMIT)
-    places = asked.selectExpr("request_id", "at_period AS period", _POSITIONS)
-    return places.join(leaders, ["period", "position"]).select("request_id", *leaders.columns)
-
-
-def batch_top_assets_by_tvl(
-    requests: DataFrame, snapshots: DataFrame, metadata: DataFrame
-) -> DataFrame:
-    """The leaderboard of every valid `top_assets_by_tvl` request."""
-    return _top_assets(_valid(requests, "top_assets_by_tvl"), snapshots, metadata, "balance")
-
-
-def batch_top_assets_by_inflow(
-    requests: DataFrame, hourly: DataFrame, metadata: DataFrame
-) -> DataFrame:
-    """The leaderboard of every valid `top_assets_by_inflow` request."""
-    return _top_assets(_valid(requests, "top_assets_by_inflow"), hourly, metadata, "amount_in")

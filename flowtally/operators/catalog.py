@@ -1,5 +1,6 @@
 """The token catalogue: looking up symbols and decimals, and keeping it complete."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.assets import NATIVE_DECIMALS, asset_decimals, asset_symbol, rate_pair
 from flowtally.functions.columns import named
 from flowtally.functions.money import usable_rate
-from flowtally.operators.joins import lookup
+from flowtally.operators.joins import join_skewed, lookup
 
 CATALOG_COLUMNS = ("asset", "name", "decimals")
 
@@ -38,10 +39,10 @@ def asset_catalog(metadata: DataFrame) -> DataFrame:
     return metadata.select(*CATALOG_COLUMNS)
 
 
-def enrich(rows: DataFrame, metadata: DataFrame, spread_by: tuple[str, ...] = ()) -> DataFrame:
+def enrich(rows: DataFrame, metadata: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
     """Add the `decimals` and `symbol` of each row's asset; both are null for an unknown token."""
     listed = metadata.selectExpr("asset", "decimals", "name AS symbol")
-    return lookup(rows, listed, "asset", spread_by=spread_by).withColumns(
+    return lookup(rows, listed, "asset", hot=hot).withColumns(
         {"decimals": asset_decimals("asset", "decimals"), "symbol": asset_symbol("asset", "symbol")}
     )
 
@@ -56,9 +57,7 @@ def _spellings(metadata: DataFrame) -> DataFrame:
     )
 
 
-def resolve_assets(
-    rows: DataFrame, column: str, metadata: DataFrame, spread_by: tuple[str, ...] = ()
-) -> DataFrame:
+def resolve_assets(rows: DataFrame, column: str, metadata: DataFrame) -> DataFrame:
     """Add the `asset_id`, `decimals` and `symbol` that the id or symbol in `column` stands for.
 
     Text matches exactly. An id wins over a name, the smallest id wins among tokens that share a
@@ -70,7 +69,7 @@ def resolve_assets(
         .agg(*named(best="min(struct(precedence, asset_id, decimals, symbol))"))
         .selectExpr(f"text AS {column}", "best.asset_id", "best.decimals", "best.symbol")
     )
-    return lookup(rows, meanings, column, spread_by=spread_by).withColumns(
+    return join_skewed(rows, meanings, column).withColumns(
         {
             "asset_id": F.coalesce("asset_id", column),
             "decimals": asset_decimals(column, "decimals"),
@@ -143,13 +142,9 @@ def missing_assets(legs: DataFrame, metadata: DataFrame, rates: DataFrame) -> Da
 
     The `priced` ones matter most: without decimals, each smallest unit is valued as a whole token.
     """
-    listed = metadata.select("asset")
-    unlisted = lookup(
-        legs.where("asset IS NOT NULL"), listed, "asset", how="anti", spread_by=["aa_response_id"]
-    )
-    usage = unlisted.groupBy("asset").agg(
-        *named(legs="count(*)", agents="count(DISTINCT address)", first_seen="min(event_time)")
-    )
+    measures = named(legs="count(*)", agents="count(DISTINCT address)", first_seen="min(event_time)")
+    tokens = legs.where("asset IS NOT NULL").groupBy("asset").agg(*measures)
+    usage = tokens.join(metadata, "asset", "left_anti")
     return (
         usage.withColumn("pair", rate_pair("asset"))
         .join(rates, "pair", "left")

@@ -13,18 +13,24 @@ def in_periods(facts: DataFrame, start: int, end: int, grain: Grain = HOURLY) ->
     """Rows from period `start` to `end`, both included.
 
     Spark cannot work back from periods to what they were derived from, so the range is also
-    stated for the partition `day` of stored rows and the `checked_at` of raw ones.
+    stated for the partition `day` of stored rows.
     """
     if not isinstance(start, int) or not isinstance(end, int):
         raise ValueError(f"a range needs two whole periods, got {start!r} and {end!r}")
     if "day" in facts.columns:
         facts = facts.where(f"day BETWEEN {grain.day_of(start)} AND {grain.day_of(end)}")
-    if "checked_at" in facts.columns and max(abs(start), abs(end)) < _LAST_DATABLE_HOUR:
-        since, until = period_start(f"{start}L", grain), period_start(f"{end + 1}L", grain)
-        facts = facts.where((F.col("checked_at") >= since) & (F.col("checked_at") < until))
     return facts.where(f"period BETWEEN {start} AND {end}")
 
 
+def checked_in(checks: DataFrame, start: int, end: int) -> DataFrame:
+    """The rows of balance checks from hour `start` to `end`, both included."""
+    since, until = (
+        period_start(f"{max(-_LAST_DATABLE_HOUR, min(hour, _LAST_DATABLE_HOUR))}L", HOURLY)
+        for hour in (start, end + 1)
+    )
+    return checks.where((F.col("checked_at") >= since) & (F.col("checked_at") < until))
+
+
 def at_period(facts: DataFrame, hour: int) -> DataFrame:
     """Rows of exactly one hour; an earlier hour never stands in for a missing one."""
     return in_periods(facts, hour, hour)

@@ -5,49 +5,46 @@ A *call* is a response with the time of its trigger unit. A *leg* is one payment
 anybody else). Equal outputs are separate payments, and both directions take the call's time.
 """
 
+from collections.abc import Callable
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.operators.joins import join_hint, keep_likely_matches, lookup, measured
-from flowtally.sources.inputs import Inputs, Ledger
+from flowtally.operators.joins import broadcast_if_few, hot_keys, join_skewed, lookup
+from flowtally.sources.inputs import Inputs
+from flowtally.sources.ledger import Ledger
+from flowtally.sources.scratch import scratch_table
 
-# A response in a hash table, filed under both of its units.
-_RESPONSE_BYTES = 320
+# Marks rows for broadcast, or leaves them as they are.
+Mark = Callable[[DataFrame], DataFrame]
 
 # A unit is crowded if it shows up this often in a sample: about 500 responses or more.
 _SAMPLE_SHARE = 0.01
 _CROWDED_IN_SAMPLE = 5
 
 
-def responses_after(responses: DataFrame, cursor: int = 0, up_to: int | None = None) -> DataFrame:
-    """Responses with an id above the cursor, and optionally no higher than `up_to`."""
-    newer = responses.where(f"aa_response_id > {cursor:d}")
-    return newer if up_to is None else newer.where(f"aa_response_id <= {up_to:d}")
-
-
 def high_water_mark(rows: DataFrame, column: str) -> int:
     """The greatest id or period in a column, 0 if there is none."""
     return rows.agg(F.max(column)).first()[0] or 0
 
 
 def agent_addresses(responses: DataFrame, name: str = "address") -> DataFrame:
-    """Every address that has handled a trigger, in a column of the given name."""
-    return measured(responses.selectExpr(f"aa_address AS {name}").distinct())
+    """Every address that has handled a trigger, stored so that Spark knows how few they are."""
+    return scratch_table(responses.selectExpr(f"aa_address AS {name}").distinct())
 
 
-def with_is_agent(
-    rows: DataFrame, column: str, responses: DataFrame, spread_by: tuple[str, ...] = ()
-) -> DataFrame:
+def with_is_agent(rows: DataFrame, column: str, responses: DataFrame) -> DataFrame:
     """Add `is_agent`: whether the address in `column` has ever handled a trigger."""
     agents = agent_addresses(responses, column).selectExpr("*", "true AS is_agent")
-    return lookup(rows, agents, column, spread_by=spread_by).fillna({"is_agent": False})
+    busy = hot_keys(responses.selectExpr("stack(2, aa_address, trigger_address) AS party"), "party")
+    return lookup(rows, agents, column, hot=busy).fillna({"is_agent": False})
 
 
 def paid_to_agents(ledger: Ledger) -> DataFrame:
     """The outputs whose payee is an agent. Only these can be inflows."""
-    return lookup(ledger.outputs, agent_addresses(ledger.responses), "address", how="semi")
+    return join_skewed(ledger.outputs, agent_addresses(ledger.responses), "address", how="semi")
 
 
 def busiest_agent(responses: DataFrame) -> str | None:
@@ -63,6 +60,16 @@ def with_trigger_time(responses: DataFrame, units: DataFrame, how: str = "inner"
     return responses.join(times, "trigger_unit", how)
 
 
+def ledger_calls(ledger: Ledger) -> DataFrame:
+    """The calls of a ledger. If little is left of one table, the other is not shuffled."""
+    responses, units = ledger.responses, ledger.units
+    if ledger.narrowed == "responses":
+        responses = broadcast_if_few(responses)
+    elif ledger.narrowed == "units":
+        units = broadcast_if_few(units)
+    return with_trigger_time(responses, units)
+
+
 def read_calls(inputs: Inputs) -> DataFrame:
     """The calls of a folder of input tables."""
     return with_trigger_time(inputs.table("responses"), inputs.table("units"))
@@ -92,7 +99,7 @@ def outflow_legs(calls: DataFrame, outputs: DataFrame) -> DataFrame:
     return _legs(calls, outputs, "unit = response_unit AND address != aa_address", "'out'")
 
 
-def legs_in_one_pass(calls: DataFrame, outputs: DataFrame, hint: str | None = None) -> DataFrame:
+def legs_in_one_pass(calls: DataFrame, outputs: DataFrame, mark: Mark) -> DataFrame:
     """Inflow and outflow legs from a single join, which reads and shuffles the outputs once.
 
     Each call is filed under both of its units. The payee is checked after the match on unit, so
@@ -101,12 +108,8 @@ def legs_in_one_pass(calls: DataFrame, outputs: DataFrame, hint: str | None = No
     sides = calls.selectExpr(
         "*", "stack(2, true, trigger_unit, false, response_unit) AS (inward, paying_unit)"
     )
-    return _legs(
-        sides.hint(hint) if hint else sides,
-        outputs,
-        "unit = paying_unit AND inward = (address = aa_address)",
-        "if(inward, 'in', 'out')",
-    )
+    match = "unit = paying_unit AND inward = (address = aa_address)"
+    return _legs(mark(sides), outputs, match, "if(inward, 'in', 'out')")
 
 
 def _count_responses(responses: DataFrame) -> tuple[int, bool]:
@@ -118,41 +121,30 @@ def _count_responses(responses: DataFrame) -> tuple[int, bool]:
     return total or 0, (most or 0) >= _CROWDED_IN_SAMPLE
 
 
-def _all_legs(calls: DataFrame, outputs: DataFrame, crowded: bool, hint: str | None) -> DataFrame:
+def _all_legs(calls: DataFrame, outputs: DataFrame, crowded: bool, mark: Mark) -> DataFrame:
     """Legs of both directions. For a crowd, inflows get their own join on unit and payee.
 
     That join spreads a crowded unit over the tasks, and does not pair each of its responses with
     each of its outputs.
     """
     if not crowded:
-        return legs_in_one_pass(calls, outputs, hint)
-    calls = calls.hint(hint) if hint else calls
-    return inflow_legs(calls, outputs).unionByName(outflow_legs(calls, outputs))
+        return legs_in_one_pass(calls, outputs, mark)
+    return inflow_legs(mark(calls), outputs).unionByName(outflow_legs(mark(calls), outputs))
 
 
 def call_legs(calls: DataFrame, outputs: DataFrame) -> DataFrame:
-    """The legs of stored calls. Spark knows the size of stored rows and picks the join itself."""
-    return _all_legs(calls, outputs, crowded=_count_responses(calls)[1], hint=None)
+    """The legs of some calls. Few of them are broadcast, so that the outputs are not shuffled."""
+    count, crowded = _count_responses(calls)
+    return _all_legs(calls, outputs, crowded, partial(broadcast_if_few, count=count))
 
 
 def flow_legs(ledger: Ledger, direction: Literal["in", "out"] | None = None) -> DataFrame:
-    """Every payment into or out of an agent, or those of one direction.
-
-    The responses are counted first, which only decides how to join. A small batch is broadcast,
-    so that a refresh shuffles neither units nor outputs. A larger one filters them first, and
-    shuffles little more than its own.
-    """
-    responses, units, outputs = ledger.responses, ledger.units, ledger.outputs
-    count, crowded = _count_responses(responses)
-    hint = join_hint(responses.sparkSession, count * _RESPONSE_BYTES)
-    if crowded and hint == "shuffle_hash":
-        hint = "merge"  # A crowd lands in one task, where only a sort can spill.
-    if ledger.partial and hint != "broadcast":
-        own_units = responses.selectExpr("stack(2, trigger_unit, response_unit) AS unit")
-        units, outputs = keep_likely_matches(own_units, 2 * count, units, outputs)
-
-    calls = with_trigger_time(responses.hint(hint), units)
-    if direction is None:
-        return _all_legs(calls, outputs, crowded, hint)
-    one_way = {"in": inflow_legs, "out": outflow_legs}[direction]
-    return one_way(calls.hint(hint), outputs)
+    """Every payment into or out of an agent, or those of one direction."""
+    calls, outputs = ledger_calls(ledger), ledger.outputs
+    if direction:
+        return {"in": inflow_legs, "out": outflow_legs}[direction](calls, outputs)
+    if ledger.narrowed == "units":
+        return call_legs(calls, outputs)
+    count, crowded = _count_responses(ledger.responses)
+    mark = partial(broadcast_if_few, count=count) if ledger.narrowed else lambda rows: rows
+    return _all_legs(calls, outputs, crowded, mark)

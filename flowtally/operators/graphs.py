@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named
-from flowtally.operators.joins import join_hint, join_skewed, shuffle_partitions, union_all
+from flowtally.operators.joins import (
+    broadcast_if_few,
+    hot_keys,
+    join_skewed,
+    lookup,
+    shuffle_partitions,
+    union_all,
+)
 from flowtally.sources.scratch import materialize_with, scratch_table, scratch_table_with
 
-# A node with its state in a hash table.
-_NODE_BYTES = 80
-
 
 def forest_roots(links: DataFrame) -> DataFrame:
     """For each (`node`, `parent`) of a forest, add the node's `root` and its `depth` below it.
@@ -84,8 +88,7 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     targets = nodes.selectExpr("node AS dst", "number AS target", "shards")
     shard = "pmod(hash(target), own_shards)"
     return (
-        join_skewed(edges, sources, "src")
-        .join(targets, "dst")
+        lookup(join_skewed(edges, sources, "src"), targets, "dst", hot=hot_keys(edges, "dst"))
         .selectExpr("number", f"{shard} AS shard", "target", "shards", "1 / degree AS share")
         .union(nodes.selectExpr("number", "0L", "number", "shards", "0D"))
     )
@@ -111,7 +114,6 @@ def page_rank(
         edges="coalesce(sum(degree), 0)",
     )
     spark, count = edges.sparkSession, seen["count"]
-    hint = join_hint(spark, count * _NODE_BYTES)
     partitions = min(seen["edges"] // edges_per_shard + 1, shuffle_partitions(spark))
     links = _links(edges, nodes).repartition(partitions, "number", "shard").persist()
     scores = nodes.selectExpr("number", "shards", f"1 / {count} AS score")
@@ -119,7 +121,7 @@ def page_rank(
         for _ in range(iterations):
             sent = scores.selectExpr("number", "score", "explode(sequence(0, shards - 1)) AS shard")
             received, seen = materialize_with(
-                links.join(sent.hint(hint), ["number", "shard"])
+                links.join(broadcast_if_few(sent, count), ["number", "shard"])
                 .groupBy("target", "shards")
                 .agg(*named(received=f"{damping!r}D * sum(score * share)")),
                 passed_on="coalesce(sum(received), 0)",
@@ -129,7 +131,7 @@ def page_rank(
             scores = received.selectExpr("target AS number", "shards", f"{score} AS score")
     finally:
         links.unpersist()
-    return nodes.join(scores.hint(hint), "number").select("node", "score")
+    return nodes.join(broadcast_if_few(scores, count), "number").select("node", "score")
 
 
 def earliest_arrivals(transfers: DataFrame, sources: DataFrame, start: datetime) -> DataFrame:
@@ -140,15 +142,19 @@ def earliest_arrivals(transfers: DataFrame, sources: DataFrame, start: datetime)
     """
     usable = transfers.where(F.col("time") >= F.lit(start)).where("src != dst")
     usable = scratch_table(usable.distinct())
+    hubs = hot_keys(usable, "src")
     reached = sources.select("node", *named(reached_at=F.lit(start), improved="true"))
     while True:
         reached, seen = materialize_with(reached, improved="count_if(improved)")
         if not seen["improved"]:
             return reached.drop("improved")
-        hint = join_hint(transfers.sparkSession, seen["improved"] * _NODE_BYTES)
-        offers = usable.join(
-            reached.where("improved").hint(hint), F.expr("src = node AND time >= reached_at")
-        ).selectExpr("dst AS node", "time AS offered")
+        frontier = reached.where("improved").selectExpr("node AS src", "reached_at")
+        frontier = broadcast_if_few(frontier, seen["improved"])
+        offers = (
+            join_skewed(usable, frontier, "src", how="inner", hot=hubs)
+            .where("time >= reached_at")
+            .selectExpr("dst AS node", "time AS offered")
+        )
         reached = (
             union_all(offers, reached)
             .groupBy("node")

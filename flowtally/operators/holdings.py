@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.functions.assets import rate_pair
 from flowtally.functions.columns import named
 from flowtally.functions.money import usd, usd_sum, usd_sums
-from flowtally.operators.balances import drop_self_issued, with_self_issued
-from flowtally.operators.joins import lookup
+from flowtally.operators.balances import drop_self_issued, value_balances
+from flowtally.operators.joins import hot_keys, lookup
 from flowtally.operators.ordering import with_running
-from flowtally.operators.rates import rates_at
 from flowtally.operators.valuation import CurrentPricing, HistoricPricing
 from flowtally.sources.scratch import materialize
 
@@ -35,7 +33,7 @@ def tvl_coverage(balances: DataFrame, definitions: DataFrame, pricing: CurrentPr
     status = """CASE WHEN self_issued THEN 'self_issued'
                      WHEN usd_balance IS NULL THEN 'unpriced' ELSE 'counted' END"""
     return (
-        pricing.value(with_self_issued(balances, definitions), ["balance"])
+        value_balances(balances, definitions, pricing)
         .groupBy("asset", *named(status=status))
         .agg(
             *named(
@@ -72,26 +70,26 @@ def tvl_change_attribution(holdings: DataFrame, pricing: HistoricPricing) -> Dat
     A holding is the new side of the step that ends at its hour and the old side of the next one.
     It is valued for both in one pass, so the snapshots never have to be joined to each other.
     """
+    holdings = materialize(holdings)
     hours = F.broadcast(materialize(_snapshot_hours(holdings)))
-    held = holdings.withColumn("pair", rate_pair("asset")).join(hours, "period")
-    needed = held.selectExpr("pair", "stack(3, previous_period, period, next_period) AS rate_hour")
-    rates = rates_at(needed.dropna(), pricing.rates).selectExpr(
-        "pair",
+    held = holdings.join(hours, "period")
+    needed = held.selectExpr("asset", "stack(3, previous_period, period, next_period) AS rate_hour")
+    prices = pricing.prices_at(needed.where("rate_hour IS NOT NULL")).selectExpr(
+        "asset",
         "rate_hour AS period",
-        "lag(rate) OVER (PARTITION BY pair ORDER BY rate_hour) AS previous_rate",
-        "rate",
-        "lead(rate) OVER (PARTITION BY pair ORDER BY rate_hour) AS next_rate",
+        "lag(unit_price) OVER (PARTITION BY asset ORDER BY rate_hour) AS previous_price",
+        "unit_price AS price",
+        "lead(unit_price) OVER (PARTITION BY asset ORDER BY rate_hour) AS next_price",
     )
-    sides = held.join(rates.where("rate IS NOT NULL"), ["pair", "period"]).selectExpr(
+    priced = lookup(held, materialize(prices), "asset", "period", hot=hot_keys(holdings, "asset"))
+    sides = priced.selectExpr(
         "address",
-        "asset",
-        """stack(2, period, previous_period, 0L, balance, previous_rate, rate,
-                    next_period, period, balance, 0L, rate, next_rate)
-           AS (period, previous_period, old_balance, new_balance, old_rate, new_rate)""",
+        """stack(2, period, previous_period, 0L, balance, previous_price, price,
+                    next_period, period, balance, 0L, price, next_price)
+           AS (period, previous_period, old_balance, new_balance, old_price, new_price)""",
     )
     return (
-        pricing.per_unit(sides, old_price="old_rate", new_price="new_rate")
-        .where("old_price IS NOT NULL AND new_price IS NOT NULL")
+        sides.where("old_price IS NOT NULL AND new_price IS NOT NULL")
         .withColumns(
             {
                 "before": usd("old_balance", "old_price"),
@@ -122,7 +120,7 @@ def asset_concentration(balances: DataFrame, definitions: DataFrame) -> DataFram
     largest_first = [F.desc("balance"), "address"]
     running = with_running(held, "so_far", "sum", "balance", order=largest_first, within=["asset"])
     return (
-        lookup(running, totals, "asset")
+        lookup(running, totals, "asset", hot=hot_keys(balances, "asset"))
         .selectExpr("*", "balance / total_balance AS share", "so_far - balance AS ahead")
         .groupBy("asset")
         .agg(

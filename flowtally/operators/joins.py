@@ -1,59 +1,28 @@
-"""Joins between tables that all grow with the ledger and have a few very popular keys."""
+"""Joins between tables that all grow with the ledger and have a few very popular keys.
+
+Spark chooses how to join. These helpers only keep the rows of a *hot* key out of a single task.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.functions.columns import named
-from flowtally.sources.scratch import scratch_table
+MAX_BROADCAST_ROWS = 150_000
 
-SALTS = 16
 _HOT_KEYS = 100
 _HOT_ROWS = 250
 
-# Six keys in a word let about 2% of the other rows pass.
-_KEYS_PER_WORD = 6
-_MAX_FILTER_WORDS = 2**21
-
-# The part of its heap that a task may fill with a hash table, which cannot spill.
-_HASH_TABLE_SHARE = 0.1
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _heap_per_task(spark: SparkSession) -> float:
-    context = spark.sparkContext
-    if context._jsc.sc().isLocal():
-        return spark._jvm.Runtime.getRuntime().maxMemory() / context.defaultParallelism
-    cores = int(spark.conf.get("spark.executor.cores", "8"))
-    return context._jsc.sc().executorMemory() * 2**20 / cores
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of the files behind `rows` is within the session's broadcast limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= _broadcast_limit(rows.sparkSession)
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """Give a small summary of a large table its true size, by writing it out if need be."""
-    return rows if fits_broadcast(rows) else scratch_table(rows)
-
-
-def join_hint(spark: SparkSession, size_in_bytes: int) -> str:
-    """The cheapest join that is safe for a side whose size has been counted."""
-    if size_in_bytes <= _broadcast_limit(spark):
-        return "broadcast"
-    per_task = size_in_bytes / shuffle_partitions(spark)
-    return "shuffle_hash" if per_task <= _HASH_TABLE_SHARE * _heap_per_task(spark) else "merge"
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark rows for broadcast if there are few of them. Spark cannot tell what a filter leaves."""
+    count = rows.count() if count is None else count
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -64,48 +33,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    *keys: str,
-    how: str = "left",
-    spread_by: Sequence[str] = (),
-) -> DataFrame:
-    """Join facts to a dimension, where null matches null.
-
-    A dimension within the broadcast limit is broadcast. A larger one is copied `SALTS` times and
-    each fact picks a copy by its `spread_by` columns (by default its text columns), so that a
-    key like the native coin, with most of the facts, does not land in one task.
-    """
-    if fits_broadcast(dimension):
-        return join_null_safe(facts, F.broadcast(dimension), keys, how)
-    spread_by = spread_by or [name for name, kind in facts.dtypes if kind == "string"]
-    salt = f"pmod(xxhash64({', '.join([*keys, *spread_by])}), {SALTS})"
-    copies = dimension.selectExpr("*", f"explode(sequence(0L, {SALTS - 1})) AS _salt")
-    salted = facts.selectExpr("*", f"{salt} AS _salt")
-    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def lookup_stored(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """`lookup` for a dimension too large to copy, with one row per key, and facts cheap to reread.
-
-    A first pass names the at most `_HOT_KEYS` most frequent keys. Their dimension rows are
-    broadcast, so their facts are not shuffled at all; the others take an ordinary join.
-    """
-    if fits_broadcast(dimension):
-        return join_null_safe(facts, F.broadcast(dimension), [key], how)
-    frequent = facts.select(key).dropna().freqItems([key], 1 / _HOT_KEYS).first()[0]
-    is_hot = F.col(key).isNull() | F.col(key).isin(frequent)
-    hot = join_null_safe(facts.where(is_hot), F.broadcast(dimension.where(is_hot)), [key], how)
-    return join_null_safe(facts.where(~is_hot), dimension, [key], how).union(hot)
-
-
 def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
     """Hashes of the at most `_HOT_KEYS` keys that are frequent enough to swamp a task."""
     sketch = f"approx_top_k(xxhash64({', '.join(keys)}), {_HOT_KEYS}, {10 * _HOT_KEYS})"
     return [key for key, count in rows.selectExpr(sketch).first()[0] if count >= _HOT_ROWS]
 
 
+def _among(hot: Sequence[int], *keys: str) -> Column:
+    listed = ", ".join(f"{key}L" for key in hot)
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})" if hot else "false")
+
+
 def join_skewed(
     facts: DataFrame,
     dimension: DataFrame,
@@ -113,7 +51,7 @@ def join_skewed(
     how: str = "left",
     hot: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Join facts that are cheap to reread to a dimension with one row per key; null matches null.
+    """Join facts that are cheap to reread to a dimension with few rows per key; null matches null.
 
     The dimension rows of the `hot_keys` are broadcast, so their facts are not shuffled at all.
     The others take an ordinary join. Pass `hot` if it is known, to save a pass over the facts.
@@ -121,25 +59,42 @@ def join_skewed(
     hot = hot_keys(facts, *keys) if hot is None else hot
     if not hot:
         return join_null_safe(facts, dimension, keys, how)
-    is_hot = F.xxhash64(*keys).isin(*hot)
+    is_hot = _among(hot, *keys)
     apart = join_null_safe(facts.where(is_hot), F.broadcast(dimension.where(is_hot)), keys, how)
     return join_null_safe(facts.where(~is_hot), dimension, keys, how).union(apart)
 
 
-def keep_likely_matches(keys: DataFrame, count: int, *tables: DataFrame) -> list[DataFrame]:
-    """Cut tables down to their rows that match one of about `count` keys, and a few others.
+def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, hot: Sequence[int] = ()) -> DataFrame:
+    """A left `join_skewed` that reads the facts only once, for costly ones and for streams.
+
+    Rows whose first key is null or among `hot` get their match from a broadcast. If Spark then
+    shuffles the facts for the other keys, those rows are spread evenly over all tasks.
+    """
+    is_hot = F.col(keys[0]).isNull() | _among(hot, keys[0])
+    values = f"struct({', '.join(name for name in dimension.columns if name not in keys)})"
+    few = dimension.where(is_hot).selectExpr(*keys, f"{values} AS _hot")
+    rest = dimension.selectExpr(*keys, f"{values} AS _rest", f"hash({keys[0]}) AS _slot")
+    slot = F.when(is_hot, F.hash(*facts.columns)).otherwise(F.hash(keys[0]))
+    spread = join_null_safe(facts, F.broadcast(few), keys, "left").withColumn("_slot", slot)
+    return (
+        join_null_safe(spread, rest, [*keys, "_slot"], "left")
+        .selectExpr(*facts.columns, "coalesce(_hot, _rest) AS _match")
+        .selectExpr(*facts.columns, "_match.*")
+    )
+
+
+def join_salted(
+    many: DataFrame, other: DataFrame, keys: Sequence[str], hot: Sequence[int]
+) -> DataFrame:
+    """An inner join in which both sides can have any number of rows for a key.
 
-    Before a join, this keeps a large table from being shuffled for a small part of it. The keys
-    become a blocked Bloom filter in the form of a table: each sets four bits in one 64-bit word.
-    There are never more than `_MAX_FILTER_WORDS` words to broadcast; with more keys than suit
-    that size, more other rows pass.
+    Where the first key is among `hot`, the rows of `many` are dealt over as many parts as there
+    are shuffle partitions, and those of `other` are copied to each part.
     """
-    (key,) = keys.columns
-    word = f"pmod(xxhash64({key}), {min(count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)})"
-    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {6 * n}) & 63)" for n in range(4))
-    words = F.broadcast(keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})")))
-    all_set = F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0")
-    return [table.join(words, all_set, "left_semi") for table in tables]
+    parts = F.when(_among(hot, keys[0]), shuffle_partitions(many.sparkSession)).otherwise(1)
+    dealt = many.withColumn("_part", F.pmod(F.hash(*many.columns), parts))
+    copied = other.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied, [*keys, "_part"]).drop("_part")
 
 
 def union_all(*parts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from flowtally.operators.graphs import (
     forest_roots,
     page_rank,
 )
-from flowtally.operators.joins import lookup, lookup_stored, union_all
+from flowtally.operators.joins import join_skewed, union_all
 from flowtally.operators.ordering import with_running
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.scratch import scratch_table, scratch_table_with
@@ -23,9 +23,9 @@ def agent_transfers(
     outflows: DataFrame, responses: DataFrame, pricing: CurrentPricing
 ) -> DataFrame:
     """Payments between agents per payer, payee and asset, each seen once as the payer's outflow."""
-    agents = agent_addresses(responses, "payee")
     totals = (
-        lookup(outflows, agents, "payee", how="semi", spread_by=["aa_response_id"])
+        with_is_agent(outflows, "payee", responses)
+        .where("is_agent")
         .groupBy(*named(from_address="address", to_address="payee"), "asset")
         .agg(
             *named(
@@ -53,7 +53,7 @@ def _parents(responses: DataFrame) -> DataFrame:
     senders = sent.groupBy("unit").agg(*named(earliest="min(sender)", parent="max(sender)"))
     triggered = responses.selectExpr("trigger_unit AS unit", "aa_response_id AS node")
     links, seen = scratch_table_with(
-        lookup_stored(triggered, senders, "unit", how="inner")
+        join_skewed(triggered, senders, "unit", how="inner")
         .where("earliest < node")
         .selectExpr("node", "parent", "if(parent >= node, unit, NULL) AS unit"),
         undecided="count(unit)",
@@ -89,7 +89,7 @@ def _with_chain(responses: DataFrame) -> DataFrame:
         )
     )
     roots = chains.selectExpr("*", "root_id AS aa_response_id")
-    chained = union_all(lookup_stored(paths, chains, "root_id"), roots)
+    chained = union_all(join_skewed(paths, chains, "root_id"), roots)
     return responses.join(chained, "aa_response_id", "left").selectExpr(
         "aa_response_id",
         "parent_id",
@@ -145,7 +145,7 @@ def agent_clusters(responses: DataFrame, snapshot: DataFrame) -> DataFrame:
     """
     agents = agent_addresses(responses, "src")
     triggers = responses.selectExpr("trigger_address AS src", "aa_address AS dst")
-    labels = connected_components(lookup(triggers, agents, "src", how="semi"))
+    labels = connected_components(join_skewed(triggers, agents, "src", how="semi"))
     members = scratch_table(
         agents.withColumnRenamed("src", "node")
         .join(labels, "node", "left")
@@ -157,7 +157,7 @@ def agent_clusters(responses: DataFrame, snapshot: DataFrame) -> DataFrame:
         .groupBy("cluster_id")
         .agg(*named(cluster_size="count(*)", cluster_usd_balance=usd_sum("usd_balance")))
     )
-    return lookup_stored(members, scratch_table(clusters), "cluster_id")
+    return join_skewed(members, scratch_table(clusters), "cluster_id")
 
 
 def _payments(legs: DataFrame) -> DataFrame:

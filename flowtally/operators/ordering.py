@@ -1,6 +1,6 @@
 """Rankings and running totals that never send a whole table or a whole group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,9 @@ from flowtally.sources.scratch import materialize
 
 Order = Sequence[str | Column]
 
+# An aggregate and the expression that it is taken of.
+Total = tuple[Literal["sum", "max"], str]
+
 
 def highest_first(metric: str, tie_break: str) -> Order:
     """Descending with nulls last; ties in ascending byte order with null first."""
@@ -62,16 +65,10 @@ def rank_all(rows: DataFrame, order: Order) -> DataFrame:
     return ordered.selectExpr(f"_serial + array({by_slice})[_slice] AS position", *rows.columns)
 
 
-def with_running(
-    rows: DataFrame,
-    name: str,
-    aggregate: Literal["sum", "max"],
-    value: str,
-    *,
-    order: Order,
-    within: Sequence[str] = (),
+def running(
+    rows: DataFrame, totals: Mapping[str, Total], *, order: Order, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the running sum or maximum of `value` in each group, up to and including the row.
+    """Add named running sums or maxima in each group, up to and including the row.
 
     Rows are cut into even slices by range, so a large group spans several. A window runs over
     each slice, and what earlier slices hold of the same group is carried in. Only a slice's
@@ -84,18 +81,35 @@ def with_running(
     earlier_slices = (
         Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    per_slice, carried, local, combined = {}, {}, {}, {}
+    for name, (aggregate, value) in totals.items():
+        own, carry = f"_own_{name}", f"_carried_{name}"
+        per_slice[own] = f"{aggregate}({value})"
+        carried[carry] = F.expr(f"{aggregate}({own})").over(earlier_slices)
+        local[own] = F.expr(per_slice[own]).over(so_far)
+        combined[name] = {
+            "sum": f"coalesce({own} + {carry}, {own}, {carry})",
+            "max": f"greatest({own}, {carry})",
+        }[aggregate]
     carries = (
         sliced.groupBy(*part)
-        .agg(*named(total=f"{aggregate}({value})"))
-        .select(*part, *named(_carry=F.expr(f"{aggregate}(total)").over(earlier_slices)))
-        .where("_carry IS NOT NULL")
-    )
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumn("_local", F.expr(f"{aggregate}({value})").over(so_far))
-    combined = {
-        "sum": "coalesce(_local + _carry, _local, _carry)",
-        "max": "greatest(_local, _carry)",
-    }[aggregate]
-    return join_null_safe(local, F.broadcast(carries), part, "left").selectExpr(
-        *rows.columns, f"{combined} AS {name}"
+        .agg(*named(**per_slice))
+        .select(*part, *named(**carried))
+        .dropna(how="all", subset=list(carried))
     )
+    joined = join_null_safe(sliced.withColumns(local), F.broadcast(carries), part, "left")
+    return joined.select(*rows.columns, *named(**combined))
+
+
+def with_running(
+    rows: DataFrame,
+    name: str,
+    aggregate: Literal["sum", "max"],
+    value: str,
+    *,
+    order: Order,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """`running` for a single sum or maximum."""
+    return running(rows, {name: (aggregate, value)}, order=order, within=within)

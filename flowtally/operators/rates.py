@@ -5,10 +5,11 @@ that arrived later is a correction and counts.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named
 from flowtally.functions.money import usable_rate
-from flowtally.functions.periods import DAILY, HOURLY, period_of
+from flowtally.functions.periods import DAILY, HOURLY, period_of, period_start
 from flowtally.operators.joins import union_all
 
 _QUOTE = "struct(valid_from, quote_id, rate)"
@@ -26,22 +27,26 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def rates_at(wanted: DataFrame, quotes: DataFrame) -> DataFrame:
-    """For each distinct (`pair`, `rate_hour`), the `rate` in force as that epoch hour starts.
+    """For each distinct row with a `pair`, the `rate` in force as its epoch `rate_hour` starts.
 
     Quotes are first reduced to the last one before each full hour, so the window over a pair
-    sees one row per hour however busy the pair is. The whole quote is carried forward, which
-    keeps an older rate from standing in for a null one.
+    sees one row per hour however busy the pair is, and a single row for all hours before the
+    first wanted one. The whole quote is carried forward, which keeps an older rate from standing
+    in for a null one.
     """
     first_hour = period_of("valid_from - INTERVAL 1 MICROSECOND", HOURLY) + 1
-    offered = quotes.groupBy("pair", *named(rate_hour=first_hour)).agg(
-        *named(quote=f"max({_QUOTE})")
+    earliest, latest = (hour or 0 for hour in wanted.agg(F.min("rate_hour"), F.max("rate_hour")).first())
+    offered = (
+        quotes.where(F.col("valid_from") <= period_start(f"{latest}L", HOURLY))
+        .groupBy("pair", *named(rate_hour=F.greatest(first_hour, F.lit(earliest))))
+        .agg(*named(quote=f"max({_QUOTE})"))
     )
     in_force = "last(quote, true) OVER (PARTITION BY pair ORDER BY rate_hour, quote IS NULL)"
     return (
-        union_all(offered, wanted.select("pair", "rate_hour").distinct())
+        union_all(offered, wanted.distinct())
         .selectExpr("*", f"{in_force} AS in_force")
         .where("quote IS NULL")
-        .selectExpr("pair", "rate_hour", "in_force.rate")
+        .selectExpr(*wanted.columns, "in_force.rate")
     )
 
 

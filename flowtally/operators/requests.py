@@ -28,7 +28,7 @@ def with_selection(requests: DataFrame, metadata: DataFrame) -> DataFrame:
     selection = "if(asset_given, if(asset IS NULL, 'native', 'token'), 'all')"
     details = ("asset_id", "decimals", "symbol")
     if_given = {name: F.expr(f"if(asset_given, {name}, NULL)") for name in details}
-    resolved = resolve_assets(requests, "asset", metadata, spread_by=("request_id",))
+    resolved = resolve_assets(requests, "asset", metadata)
     return resolved.withColumns({"selection": F.expr(selection), **if_given})
 
 
@@ -39,8 +39,8 @@ def requested_assets(requests: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
-def with_status_and_defaults(requests: DataFrame) -> DataFrame:
-    """Add `status`, the first fault that applies or else 'ok', and fill in the defaults."""
+def with_status(requests: DataFrame) -> DataFrame:
+    """Add `status`: the first fault that applies, or else 'ok'."""
     status = f"""CASE
         WHEN report IS NULL OR report NOT IN {REPORTS} THEN 'unknown_report'
         WHEN report = 'top_agents' AND (metric IN {ACTIVITY_METRICS}) IS NOT TRUE
@@ -50,14 +50,18 @@ def with_status_and_defaults(requests: DataFrame) -> DataFrame:
             THEN 'missing_range'
         WHEN row_limit < 0 THEN 'negative_limit'
         ELSE 'ok' END"""
+    return requests.withColumn("status", F.expr(status))
+
+
+def with_status_and_defaults(requests: DataFrame) -> DataFrame:
+    """Add `status`, and fill in the defaults."""
     limit = f"""CASE
         WHEN row_limit > 0 THEN least(row_limit, {MAX_LIMIT})
         WHEN report != 'top_agents_combined' THEN {DEFAULT_LIMIT} END"""
     last_hour, last_day = (period_of("requested_at", grain) - 1 for grain in (HOURLY, DAILY))
     last_period = F.when(F.expr("timeframe = 'daily'"), last_day).otherwise(last_hour)
-    return requests.withColumns(
+    return with_status(requests).withColumns(
         {
-            "status": F.expr(status),
             "timeframe": F.expr(TIMEFRAME),
             "from_period": F.coalesce("from_period", last_period),
             "to_period": F.coalesce("to_period", last_period),

@@ -120,7 +120,7 @@ def external_volume(legs: DataFrame, responses: DataFrame, pricing: CurrentPrici
     """
     parties = legs.selectExpr("*", "if(direction = 'in', trigger_address, payee) AS party")
     volumes = (
-        with_is_agent(parties, "party", responses, spread_by=("aa_response_id",))
+        with_is_agent(parties, "party", responses)
         .groupBy(*named(period=period_of("event_time", DAILY)), "asset")
         .agg(
             *named(

@@ -1,52 +1,67 @@
-"""Value amounts in USD, at today's rates or at the rates of their own time."""
+"""Value amounts in USD, at today's rates or at the rates of their own time.
+
+Rates, decimals and whatever else is known of an asset are first put into one narrow table, so the
+rows to value take a single `lookup`.
+"""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.functions.assets import NATIVE_DECIMALS, rate_pair, units_per_token
+from flowtally.functions.assets import quoted_assets, rate_pair
 from flowtally.functions.columns import named
-from flowtally.functions.money import usable_rate, usd
-from flowtally.operators.joins import lookup
+from flowtally.functions.money import unit_price, usd
+from flowtally.operators.joins import hot_keys, lookup, union_all
 from flowtally.operators.rates import rates_at
 from flowtally.sources.inputs import Inputs
+from flowtally.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Pricing(ABC):
     """Rates per whole token, and the catalogue that says how many smallest units that is.
 
-    `at_hour` is the epoch hour at whose start a row is priced. Current rates ignore it.
+    `at_hour` is the epoch hour at whose start a row is priced. Current rates ignore it. `details`
+    is a table with one row per token, whose columns are added in the same join.
     """
 
     rates: DataFrame
     metadata: DataFrame
+    hot_assets: Sequence[int] = ()
 
-    @abstractmethod
-    def _with_rate(self, rows: DataFrame, at_hour: Column | None) -> DataFrame:
-        """Add the `rate` of each row's `pair`."""
+    def expecting(self, rows: DataFrame) -> Self:
+        """The same prices, with the tokens that crowd `rows` set apart like the native coin."""
+        return replace(self, hot_assets=hot_keys(rows, "asset"))
 
-    def per_unit(self, rows: DataFrame, **rates: str) -> DataFrame:
-        """Turn rate columns into new columns of USD per smallest unit, null where unusable."""
-        listed = self.metadata.select("asset", *named(_units=units_per_token("decimals")))
-        units = F.expr(f"if(asset IS NULL, 1e{NATIVE_DECIMALS}, coalesce(_units, 1))")
-        prices = {name: usable_rate(rate) / units for name, rate in rates.items()}
-        return lookup(rows, listed, "asset").withColumns(prices).drop("_units", *rates.values())
+    def _per_asset(self, *details: DataFrame) -> DataFrame:
+        records = union_all(self.metadata.select("asset", "decimals"), *details)
+        columns = named(**{name: f"max({name})" for name in records.columns[1:]})
+        return records.groupBy("asset").agg(*columns) if details else records
 
-    def with_unit_price(self, rows: DataFrame, at_hour: Column | None = None) -> DataFrame:
+    @abstractmethod
+    def with_unit_price(
+        self, rows: DataFrame, at_hour: Column | None = None, *details: DataFrame
+    ) -> DataFrame:
         """Add `unit_price`: USD per smallest unit of the row's asset, null if it is unpriced."""
-        quoted = self._with_rate(rows.withColumn("pair", rate_pair("asset")), at_hour)
-        return self.per_unit(quoted, unit_price="rate").selectExpr(*rows.columns, "unit_price")
 
     def value(
-        self, rows: DataFrame, amounts: Sequence[str], at_hour: Column | None = None
+        self,
+        rows: DataFrame,
+        amounts: Sequence[str],
+        at_hour: Column | None = None,
+        *details: DataFrame,
     ) -> DataFrame:
         """Add `usd_<amount>` for each amount column, rounded to cents."""
         values = {f"usd_{amount}": usd(amount, "unit_price") for amount in amounts}
-        return self.with_unit_price(rows, at_hour).withColumns(values).drop("unit_price")
+        return self.with_unit_price(rows, at_hour, *details).withColumns(values).drop("unit_price")
+
+
+def _priced(assets: DataFrame) -> DataFrame:
+    return assets.withColumn("unit_price", unit_price("rate")).drop("rate", "decimals")
 
 
 class CurrentPricing(Pricing):
@@ -56,8 +71,11 @@ class CurrentPricing(Pricing):
     def read(cls, inputs: Inputs) -> "CurrentPricing":
         return cls(inputs.table("rates"), inputs.table("asset_metadata"))
 
-    def _with_rate(self, rows: DataFrame, at_hour: Column | None) -> DataFrame:
-        return lookup(rows, self.rates.select("pair", "rate"), "pair")
+    def with_unit_price(
+        self, rows: DataFrame, at_hour: Column | None = None, *details: DataFrame
+    ) -> DataFrame:
+        rates = self.rates.select(*named(asset=F.explode(quoted_assets("pair"))), "rate")
+        return lookup(rows, _priced(self._per_asset(rates, *details)), "asset", hot=self.hot_assets)
 
 
 class HistoricPricing(Pricing):
@@ -71,8 +89,18 @@ class HistoricPricing(Pricing):
     def read(cls, inputs: Inputs) -> "HistoricPricing":
         return cls(inputs.table("rate_history"), inputs.table("asset_metadata"))
 
-    def _with_rate(self, rows: DataFrame, at_hour: Column | None) -> DataFrame:
+    def prices_at(self, wanted: DataFrame, *details: DataFrame) -> DataFrame:
+        """The `unit_price` of each distinct (`asset`, `rate_hour`)."""
+        points = wanted.select("asset", "rate_hour", *named(pair=rate_pair("asset")))
+        rates = rates_at(points, self.rates).drop("pair")
+        return _priced(rates.join(self._per_asset(*details), "asset", "left"))
+
+    def with_unit_price(
+        self, rows: DataFrame, at_hour: Column | None = None, *details: DataFrame
+    ) -> DataFrame:
         if at_hour is None:
             raise ValueError("historic prices need the hour at which each row is priced")
         timed = rows.withColumn("rate_hour", at_hour)
-        return timed.join(rates_at(timed, self.rates), ["pair", "rate_hour"], "left")
+        # What is broadcast of a hot asset is one row per hour.
+        prices = materialize(self.prices_at(timed, *details))
+        return lookup(timed, prices, "asset", "rate_hour", hot=self.hot_assets).drop("rate_hour")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.functions.periods import DAILY, HOURLY, WEEKLY, Grain
 from flowtally.jobs import activity as jobs
+from flowtally.jobs.revisions import publish_versions
 from flowtally.operators import activity, catalog, flows
 from flowtally.operators.valuation import CurrentPricing, HistoricPricing
 from flowtally.plans.defaults import INSTALMENTS
@@ -53,7 +54,10 @@ def activity_as_of_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.activity_rollup(inputs.ledger(), HistoricPricing.read(inputs), HOURLY)
 
 
-def _refresh(inputs: Inputs, store: Store, grain: Grain, instalments: int) -> DataFrame:
+def _refresh(
+    store: Store, data_dir: str, ledger_dir: str | None, grain: Grain, instalments: int
+) -> DataFrame:
+    inputs = Inputs(store.spark, data_dir, {"ledger": ledger_dir} if ledger_dir else {})
     ledger, pricing = inputs.ledger(), HistoricPricing.read(inputs)
     for up_to in (*cut_points(ledger.responses, "aa_response_id", instalments), None):
         jobs.refresh_activity(ledger, pricing, store, grain, up_to)
@@ -65,13 +69,15 @@ def refresh_activity_hourly(
     data_dir: str,
     *,
     store_dir: str | None = None,
+    ledger_dir: str | None = None,
     instalments: int = INSTALMENTS,
 ) -> DataFrame:
     """Catch the stored hourly table up in instalments, each resuming from the saved cursor.
 
     Rows are valued at the rates of their own time, so the cuts leave no trace in the result.
+    `ledger_dir` names a store with an ingested ledger, to be read in place of the raw one.
     """
-    return _refresh(Inputs(spark, data_dir), Store(spark, store_dir), HOURLY, instalments)
+    return _refresh(Store(spark, store_dir), data_dir, ledger_dir, HOURLY, instalments)
 
 
 def refresh_activity_daily(
@@ -79,10 +85,20 @@ def refresh_activity_daily(
     data_dir: str,
     *,
     store_dir: str | None = None,
+    ledger_dir: str | None = None,
     instalments: int = INSTALMENTS,
 ) -> DataFrame:
     """Catch the stored daily table up in instalments, with a cursor of its own."""
-    return _refresh(Inputs(spark, data_dir), Store(spark, store_dir), DAILY, instalments)
+    return _refresh(Store(spark, store_dir), data_dir, ledger_dir, DAILY, instalments)
+
+
+def activity_revisions(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """Publish daily activity as versions, and list the rows that each inserted or corrected."""
+    inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
+    publish_versions(inputs.ledger(), CurrentPricing.read(inputs), store)
+    return store.activity_revisions.read()
 
 
 def restate_activity(

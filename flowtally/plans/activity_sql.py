@@ -78,3 +78,32 @@ revalued AS (
            {cents("amount_out * price")} AS usd_amount_out
     FROM (SELECT *, {price("d.asset", "updated")} AS price FROM ({ACTIVITY_DAILY}) d))
 FROM revalued WHERE usd_amount_in <> old_usd_amount_in OR usd_amount_out <> old_usd_amount_out"""
+
+ACTIVITY_REVISIONS = f"""
+WITH legs AS (SELECT *, {_DAY} AS period, direction = 'in' AS inward FROM ({LEGS})),
+versions AS (
+    SELECT aa_response_id AS version, max(period) OVER (ORDER BY aa_response_id) AS open_day
+    FROM (SELECT DISTINCT aa_response_id, period FROM legs)
+    QUALIFY aa_response_id = max(aa_response_id) OVER () OR period > max(period) OVER (
+        ORDER BY aa_response_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+shown AS (
+    SELECT *, inward = bool_or(inward) OVER (PARTITION BY version, period, address, asset) AS counted
+    FROM versions JOIN legs ON aa_response_id <= version AND period < open_day),
+whole AS (
+    SELECT version, period, address, asset,
+           sum(if(inward, amount, 0))::BIGINT AS amount_in,
+           sum(if(inward, 0, amount))::BIGINT AS amount_out,
+           count(*) FILTER (counted) AS triggers_count,
+           (sum(bounced) FILTER (counted))::BIGINT AS bounced_count,
+           count(DISTINCT trigger_address) FILTER (counted) AS num_users
+    FROM shown GROUP BY ALL),
+changed AS (
+    SELECT *, {price("whole.asset")} AS price,
+           if(row_number() OVER same_row = 1, 'inserted', 'corrected') AS outcome
+    FROM whole WINDOW same_row AS (PARTITION BY period, address, asset ORDER BY version)
+    QUALIFY [amount_in, amount_out, triggers_count, bounced_count, num_users] IS DISTINCT FROM
+        lag([amount_in, amount_out, triggers_count, bounced_count, num_users]) OVER same_row)
+SELECT version, period, address, asset, outcome, amount_in, amount_out,
+       {cents("amount_in * price")} AS usd_amount_in,
+       {cents("amount_out * price")} AS usd_amount_out, triggers_count, bounced_count, num_users
+FROM changed"""

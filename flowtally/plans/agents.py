@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.functions.periods import DAILY, HOURLY, Grain
-from flowtally.operators import agents, trends
+from flowtally.operators import agents, stock, trends
 from flowtally.operators.activity import volume_rollup
 from flowtally.operators.flows import flow_legs
 from flowtally.operators.valuation import CurrentPricing
@@ -56,4 +56,10 @@ def external_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def returned_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of each agent's daily inflow that went straight back to those who paid it."""
     inputs = Inputs(spark, data_dir)
-    return trends.returned_volume(flow_legs(inputs.ledger()), CurrentPricing.read(inputs))
+    pricing = CurrentPricing.read(inputs).expecting(inputs.table("outputs"))
+    return trends.returned_volume(flow_legs(inputs.ledger()), pricing)
+
+
+def holding_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long money stays in each agent, to tell locked value from money that passes through."""
+    return stock.holding_times(flow_legs(Inputs(spark, data_dir).ledger()))

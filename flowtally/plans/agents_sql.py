@@ -102,3 +102,34 @@ SELECT period, address, {usd_sum(cents("paid * price"))} AS usd_amount_in,
        {usd_sum(cents("returned * price"))} AS usd_returned,
        usd_returned / nullif(usd_amount_in, 0) AS returned_share
 FROM (SELECT *, {price("v.asset")} AS price FROM matched v) GROUP BY period, address"""
+
+HOLDING_TIMES = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (ORDER BY seconds, direction) AS turn FROM ({LEGS})),
+totals AS (
+    SELECT *, sum(if(direction = 'in', amount, 0)) OVER so_far AS got,
+           sum(if(direction = 'out', amount, 0)) OVER so_far AS paid
+    FROM numbered WINDOW so_far AS (PARTITION BY address, asset ORDER BY turn)),
+covered AS (
+    SELECT *, paid - greatest(max(paid - got) OVER so_far, 0) AS taken
+    FROM totals WINDOW so_far AS (PARTITION BY address, asset ORDER BY turn)),
+lots AS (
+    SELECT *, lag(taken, 1, 0) OVER (PARTITION BY address, asset ORDER BY turn) AS taken_before,
+           max(taken) OVER (PARTITION BY address, asset) AS all_taken
+    FROM covered),
+matches AS (
+    SELECT i.address, i.asset, i.all_taken, o.seconds - i.seconds AS held,
+           least(i.got, o.taken) - greatest(i.got - i.amount, o.taken_before) AS part
+    FROM lots i JOIN lots o ON i.address = o.address AND i.asset IS NOT DISTINCT FROM o.asset
+    WHERE i.direction = 'in' AND part > 0),
+times AS (
+    SELECT address, asset, sum(part * held) / sum(part) AS mean_seconds,
+           min(held) FILTER (2 * up_to >= all_taken) AS median_seconds
+    FROM (SELECT *, sum(part) OVER (PARTITION BY address, asset ORDER BY held) AS up_to FROM matches)
+    GROUP BY ALL)
+SELECT l.address, l.asset, max(taken)::BIGINT AS matched_amount,
+       (max(paid) - max(taken))::BIGINT AS unfunded_amount,
+       (max(got) - max(taken))::BIGINT AS remaining_amount, mean_seconds, median_seconds,
+       make_timestamp(min(seconds) FILTER (got > all_taken) * 1000000) AS oldest_remaining
+FROM lots l LEFT JOIN times t ON l.address = t.address AND l.asset IS NOT DISTINCT FROM t.asset
+GROUP BY ALL"""

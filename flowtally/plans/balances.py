@@ -4,12 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtally.functions.periods import HOURLY, relative_period
 from flowtally.jobs.snapshots import snapshot_checks, snapshot_if_due
 from flowtally.operators import holdings
 from flowtally.operators.balances import hourly_holdings, hourly_snapshots
 from flowtally.operators.valuation import CurrentPricing, HistoricPricing
-from flowtally.plans.defaults import NOW
+from flowtally.plans.defaults import Clock
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.store import Store, without_bookkeeping
 
@@ -23,12 +22,12 @@ def _checks(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
 
 
 def balance_snapshot(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime = NOW
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Store the current balances as this hour's snapshot if it has none, and return that hour."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
-    snapshot_if_due(*_balances(inputs), CurrentPricing.read(inputs), store, now)
-    return without_bookkeeping(store.snapshots.read_partitions([relative_period(now, HOURLY)]))
+    inputs, store, clock = Inputs(spark, data_dir), Store(spark, store_dir), Clock(now)
+    snapshot_if_due(*_balances(inputs), CurrentPricing.read(inputs), store, clock.now)
+    return without_bookkeeping(store.snapshots.read_partitions([clock.hours_ago(0)]))
 
 
 def balances_hourly(

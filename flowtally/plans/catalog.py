@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from flowtally.jobs.catalog import add_missing_tokens, apply_fetches
 from flowtally.operators import catalog, rates
 from flowtally.operators.flows import flow_legs
-from flowtally.operators.joins import lookup
-from flowtally.sources.inputs import Inputs, Ledger
+from flowtally.operators.joins import join_skewed
+from flowtally.sources.inputs import Inputs
+from flowtally.sources.ledger import Ledger
 from flowtally.sources.store import Store
 
 
 def _unlisted_legs(inputs: Inputs) -> DataFrame:
     """Legs in tokens without metadata. All other outputs are dropped before the ledger join."""
-    unlisted = lookup(
+    unlisted = join_skewed(
         inputs.table("outputs").where("asset IS NOT NULL"),
         inputs.table("asset_metadata").select("asset"),
         "asset",

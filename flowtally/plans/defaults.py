@@ -1,25 +1,51 @@
-"""The standard parameters of the plans, all counted back from one reporting time."""
+"""The standard parameters of the plans, most of them counted back from the reporting time."""
 
+import os
 from datetime import UTC, datetime
 
 from flowtally.functions.periods import DAILY, HOURLY, HOURS_PER_DAY, WEEKLY, relative_period
 
-# A fixed clock makes a plan give the same answer whenever it runs.
-NOW = datetime(2024, 10, 7, 14, 40, tzinfo=UTC)
-
-FEATURED_TOKEN = "QUILVA"
-
 # The number of parts in which history is fed to incremental and streaming jobs.
 INSTALMENTS = 3
 
-LAST_HOUR = relative_period(NOW, HOURLY, -1)
-HOUR_A_DAY_AGO = relative_period(NOW, HOURLY, -HOURS_PER_DAY)
-HOUR_30_DAYS_AGO = relative_period(NOW, HOURLY, -30 * HOURS_PER_DAY)
 
-YESTERDAY = relative_period(NOW, DAILY, -1)
-DAY_30_DAYS_AGO = relative_period(NOW, DAILY, -30)
-NOON_YESTERDAY = YESTERDAY * HOURS_PER_DAY + 12
-MIDNIGHT_TWO_DAYS_AGO = relative_period(NOW, DAILY, -2) * HOURS_PER_DAY
+class Clock:
+    """The reporting time: `now`, else the ISO time in FLOWTALLY_NOW, else the system's.
+
+    A scheduler sets that variable to make a rerun give the answer of its original time.
+    """
+
+    def __init__(self, now: datetime | None = None):
+        fixed = os.environ.get("FLOWTALLY_NOW")
+        self.now = now or (datetime.fromisoformat(fixed) if fixed else datetime.now(UTC))
+
+    def hours_ago(self, hours: int) -> int:
+        return relative_period(self.now, HOURLY, -hours)
+
+    def days_ago(self, days: int) -> int:
+        return relative_period(self.now, DAILY, -days)
+
+    def midnight(self, days_ago: int) -> int:
+        """The first epoch hour of an earlier day."""
+        return self.days_ago(days_ago) * HOURS_PER_DAY
+
+    @property
+    def last_week(self) -> int:
+        """The epoch day of the Monday before this week's."""
+        return relative_period(self.now, WEEKLY, -1)
+
+    @property
+    def start_of_last_week(self) -> datetime:
+        return datetime.fromtimestamp(self.last_week * DAILY.unit_seconds, UTC)
+
+
+def given_or[T](value: T | None, default: T) -> T:
+    return default if value is None else value
+
 
-LAST_WEEK = relative_period(NOW, WEEKLY, -1)
-START_OF_LAST_WEEK = datetime.fromtimestamp(LAST_WEEK * DAILY.unit_seconds, UTC)
+def featured_token(token: str | None = None) -> str:
+    """The id or symbol that one-token reports cover: `token`, else that in FLOWTALLY_TOKEN."""
+    token = given_or(token, os.environ.get("FLOWTALLY_TOKEN"))
+    if token is None:
+        raise ValueError("name a token, or set FLOWTALLY_TOKEN")
+    return token

@@ -10,7 +10,7 @@ from flowtally.operators import sketches
 from flowtally.operators.activity import activity_rollup
 from flowtally.operators.flows import flow_legs, read_calls
 from flowtally.operators.valuation import CurrentPricing
-from flowtally.plans.defaults import LAST_WEEK, START_OF_LAST_WEEK
+from flowtally.plans.defaults import Clock, given_or
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.store import Store
 
@@ -34,17 +34,17 @@ def approx_heavy_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_recipients(Inputs(spark, data_dir).table("outputs"))
 
 
-def bounce_risk(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = START_OF_LAST_WEEK
-) -> DataFrame:
-    """The probability that each call from `cutoff` on bounces, learned from earlier calls."""
+def bounce_risk(spark: SparkSession, data_dir: str, *, cutoff: datetime | None = None) -> DataFrame:
+    """The probability that each call from `cutoff`, by default last week's start, on bounces."""
+    cutoff = cutoff or Clock().start_of_last_week
     return bounces.bounce_risk(Inputs(spark, data_dir).ledger(), cutoff)
 
 
 def activity_forecast(
-    spark: SparkSession, data_dir: str, *, first_day: int = LAST_WEEK
+    spark: SparkSession, data_dir: str, *, first_day: int | None = None
 ) -> DataFrame:
-    """Each agent's predicted and actual daily calls in the week from `first_day` on."""
+    """Each agent's predicted and actual daily calls in the week from `first_day`, or last week."""
+    first_day = given_or(first_day, Clock().last_week)
     return forecast.activity_forecast(read_calls(Inputs(spark, data_dir)), first_day)
 
 

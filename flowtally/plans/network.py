@@ -1,22 +1,22 @@
 """Plans over the network of agents and users."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.operators import network
-from flowtally.operators.balances import drop_self_issued
+from flowtally.operators.balances import value_balances
 from flowtally.operators.flows import busiest_agent, flow_legs
 from flowtally.operators.valuation import CurrentPricing
-from flowtally.plans.defaults import START_OF_LAST_WEEK
+from flowtally.plans.defaults import Clock
 from flowtally.sources.inputs import Inputs
 
 
 def agent_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments between agents, per payer, payee and asset, and in USD."""
     inputs = Inputs(spark, data_dir)
-    ledger, pricing = inputs.ledger(), CurrentPricing.read(inputs)
+    ledger = inputs.ledger()
+    pricing = CurrentPricing.read(inputs).expecting(ledger.outputs)
     return network.agent_transfers(flow_legs(ledger, "out"), ledger.responses, pricing)
 
 
@@ -33,9 +33,9 @@ def origin_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents grouped into the applications they form, with each one's size and value locked."""
     inputs = Inputs(spark, data_dir)
-    holdings = drop_self_issued(inputs.table("balances"), inputs.table("asset_definitions"))
-    locked = CurrentPricing.read(inputs).value(holdings, ["balance"])
-    return network.agent_clusters(inputs.table("responses"), locked)
+    balances, definitions = inputs.table("balances"), inputs.table("asset_definitions")
+    held = value_balances(balances, definitions, CurrentPricing.read(inputs))
+    return network.agent_clusters(inputs.table("responses"), held.where("NOT self_issued"))
 
 
 def address_influence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +49,10 @@ def fund_tracing(
     data_dir: str,
     *,
     source: str | None = None,
-    since: datetime = START_OF_LAST_WEEK,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Where money leaving `source`, by default the busiest agent, could have gone `since` then."""
-    ledger = Inputs(spark, data_dir).ledger()
-    recent = replace(ledger, units=ledger.units.where(f"timestamp >= {int(since.timestamp())}"))
+    ledger, since = Inputs(spark, data_dir).ledger(), since or Clock().start_of_last_week
+    recent = ledger.between(int(since.timestamp()))
     source = busiest_agent(ledger.responses) if source is None else source
     return network.fund_tracing(flow_legs(recent), ledger.responses, source, since)

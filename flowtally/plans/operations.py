@@ -5,35 +5,55 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.jobs.catch_up import catch_up, store_summary
+from flowtally.jobs.ingest import control_totals, ingest
 from flowtally.operators import audits
 from flowtally.operators.activity import hourly_and_daily
 from flowtally.operators.flows import read_calls
 from flowtally.operators.valuation import CurrentPricing
-from flowtally.plans.defaults import NOW
-from flowtally.sources.inputs import LEDGER_TABLES, Inputs
+from flowtally.plans.defaults import INSTALMENTS, Clock
+from flowtally.sources.inputs import Inputs
+from flowtally.sources.ledger import LEDGER_TABLES, Ledger
 from flowtally.sources.store import Store
+from flowtally.streaming.replay import in_any_order
 
 
 def startup_catch_up(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime = NOW
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Bring a store up to date and summarise its three main tables.
 
     The first start may have all of history to work off, so a second one resumes from the store
     and picks up whatever landed meanwhile.
     """
-    inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
+    inputs, store, now = Inputs(spark, data_dir), Store(spark, store_dir), Clock(now).now
     catch_up(inputs, store, now)
     catch_up(inputs, store, now)
     return store_summary(store)
 
 
+def ingest_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    instalments: int = INSTALMENTS,
+) -> DataFrame:
+    """Load an archived ledger into a store in instalments, and give its daily control totals.
+
+    Rows are dealt to instalments by their hash, so a rerun delivers the same ones and adds nothing.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
+    parts = [in_any_order(inputs.table(name), instalments) for name in LEDGER_TABLES]
+    for number, tables in enumerate(zip(*parts)):
+        ingest(Ledger(*tables), store, number)
+    return control_totals(store)
+
+
 def validate_ledger(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Check the ledger's columns, then store and return the defects of its responses."""
     inputs, report = Inputs(spark, data_dir), Store(spark, store_dir).ledger_defects
-    inputs.verify(*LEDGER_TABLES)
     report.replace(audits.ledger_defects(inputs.ledger()))
     return report.read()
 

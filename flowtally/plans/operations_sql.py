@@ -105,3 +105,19 @@ SELECT make_timestamp(since) AS from_time, make_timestamp(until) AS to_time, add
        sum(change)::BIGINT AS balance_change, sum(flow)::BIGINT AS net_flow,
        sum(change - flow)::BIGINT AS unexplained
 FROM entries GROUP BY ALL HAVING unexplained <> 0"""
+
+CONTROL_TOTALS = f"""
+WITH entries AS (
+    SELECT timestamp AS seconds, 'unit' AS kind FROM units
+    UNION ALL BY NAME SELECT timestamp AS seconds, 'response' AS kind, aa_response_id
+        FROM responses LEFT JOIN units ON unit = trigger_unit
+    UNION ALL BY NAME SELECT timestamp AS seconds, 'output' AS kind, asset, amount
+        FROM outputs LEFT JOIN units USING (unit)
+    UNION ALL BY NAME SELECT seconds, 'leg' AS kind FROM ({LEGS}))
+SELECT seconds // 86400 AS period, count(*) FILTER (kind = 'unit') AS unit_count,
+       count(*) FILTER (kind = 'response') AS response_count,
+       count(*) FILTER (kind = 'output') AS output_count,
+       count(*) FILTER (kind = 'leg') AS leg_count,
+       coalesce(sum(amount) FILTER (asset IS NULL), 0)::BIGINT AS native_amount,
+       coalesce(max(aa_response_id), 0) AS last_response_id
+FROM entries GROUP BY ALL"""

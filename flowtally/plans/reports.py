@@ -7,55 +7,28 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtally.functions.periods import DAILY, HOURLY, Grain
+from flowtally.functions.periods import DAILY, HOURLY, HOURS_PER_DAY
 from flowtally.operators import reports
-from flowtally.operators.activity import activity_rollup, activity_view
-from flowtally.operators.balances import hourly_snapshots
-from flowtally.operators.flows import busiest_agent
-from flowtally.operators.valuation import CurrentPricing
-from flowtally.plans.defaults import (
-    DAY_30_DAYS_AGO,
-    FEATURED_TOKEN,
-    HOUR_30_DAYS_AGO,
-    HOUR_A_DAY_AGO,
-    LAST_HOUR,
-    MIDNIGHT_TWO_DAYS_AGO,
-    NOON_YESTERDAY,
-    NOW,
-    YESTERDAY,
-)
-from flowtally.sources.inputs import Inputs
-from flowtally.sources.store import Store
-
-
-class _Tables:
-    """The tables that reports read: those of a store, or views on the raw inputs."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None):
-        self._inputs = Inputs(spark, data_dir)
-        self._store = Store(spark, store_dir) if store_dir else None
-
-    def metadata(self) -> DataFrame:
-        if self._store and self._store.catalog.is_written():
-            return self._store.catalog.read()
-        return self._inputs.table("asset_metadata")
-
-    def activity(self, grain: Grain, selective: bool = True) -> DataFrame:
-        """Activity rows. The filters of a `selective` report are pushed down to the ledger."""
-        if self._store:
-            return self._store.activity(grain).read()
-        build = activity_view if selective else activity_rollup
-        return build(self._inputs.ledger(), CurrentPricing.read(self._inputs), grain)
-
-    def snapshots(self) -> DataFrame:
-        if self._store:
-            return self._store.snapshots.read()
-        checks, definitions = map(self._inputs.table, ("balance_checks", "asset_definitions"))
-        return hourly_snapshots(checks, definitions, CurrentPricing.read(self._inputs))
-
-    def agent(self, address: str | None) -> str | None:
-        """The given agent, or else the busiest."""
-        return busiest_agent(self._inputs.table("responses")) if address is None else address
+from flowtally.plans.defaults import Clock, featured_token, given_or
+from flowtally.plans.tables import ReportTables
+
+
+def _hours(start: int | None, end: int | None, days: int = 30) -> dict[str, int]:
+    """A range of hours; by default the last `days`, up to the previous hour."""
+    clock = Clock()
+    first, last = clock.hours_ago(days * HOURS_PER_DAY), clock.hours_ago(1)
+    return {"start": given_or(start, first), "end": given_or(end, last)}
+
+
+def _snapshot_hours(start: int | None, end: int | None) -> dict[str, int]:
+    """A range of hours; by default from midnight two days ago."""
+    return _hours(given_or(start, Clock().midnight(days_ago=2)), end)
+
+
+def _days(start: int | None, end: int | None) -> dict[str, int]:
+    """A range of days; by default the 30 up to yesterday."""
+    clock = Clock()
+    return {"start": given_or(start, clock.days_ago(30)), "end": given_or(end, clock.days_ago(1))}
 
 
 def address_activity(
@@ -64,18 +37,13 @@ def address_activity(
     *,
     store_dir: str | None = None,
     address: str | None = None,
-    start: int = HOUR_30_DAYS_AGO,
-    end: int = LAST_HOUR,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """One agent's hourly activity per asset; by default the busiest one's, over 30 days."""
-    tables = _Tables(spark, data_dir, store_dir)
-    return reports.address_activity(
-        tables.activity(HOURLY),
-        tables.metadata(),
-        address=tables.agent(address),
-        start=start,
-        end=end,
-    )
+    tables = ReportTables(spark, data_dir, store_dir)
+    part = _hours(start, end) | {"address": tables.agent(address)}
+    return reports.address_activity(tables.activity(HOURLY, **part), tables.metadata(), **part)
 
 
 def address_activity_daily_token(
@@ -84,21 +52,14 @@ def address_activity_daily_token(
     *,
     store_dir: str | None = None,
     address: str | None = None,
-    token: str = FEATURED_TOKEN,
-    start: int = DAY_30_DAYS_AGO,
-    end: int = YESTERDAY,
+    token: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """One agent's daily activity in one token; by default the busiest one's, over 30 days."""
-    tables = _Tables(spark, data_dir, store_dir)
-    return reports.address_activity(
-        tables.activity(DAILY),
-        tables.metadata(),
-        address=tables.agent(address),
-        start=start,
-        end=end,
-        grain=DAILY,
-        asset=token,
-    )
+    tables, asset = ReportTables(spark, data_dir, store_dir), featured_token(token)
+    part = _days(start, end) | {"grain": DAILY, "address": tables.agent(address)}
+    return reports.address_activity(tables.activity(**part), tables.metadata(), **part, asset=asset)
 
 
 def address_tvl(
@@ -107,13 +68,13 @@ def address_tvl(
     *,
     store_dir: str | None = None,
     address: str | None = None,
-    start: int = MIDNIGHT_TWO_DAYS_AGO,
-    end: int = LAST_HOUR,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """One agent's hourly holdings per asset; by default the busiest one's."""
-    tables = _Tables(spark, data_dir, store_dir)
+    tables, hours = ReportTables(spark, data_dir, store_dir), _snapshot_hours(start, end)
     return reports.address_tvl(
-        tables.snapshots(), tables.metadata(), address=tables.agent(address), start=start, end=end
+        tables.snapshots(**hours), tables.metadata(), address=tables.agent(address), **hours
     )
 
 
@@ -122,12 +83,12 @@ def total_tvl(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    start: int = MIDNIGHT_TWO_DAYS_AGO,
-    end: int = LAST_HOUR,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """The total value locked in all agents, hour by hour."""
-    tables = _Tables(spark, data_dir, store_dir)
-    return reports.total_tvl(tables.snapshots(), tables.metadata(), start=start, end=end)
+    tables, hours = ReportTables(spark, data_dir, store_dir), _snapshot_hours(start, end)
+    return reports.total_tvl(tables.snapshots(**hours), tables.metadata(), **hours)
 
 
 def total_tvl_native(
@@ -135,14 +96,12 @@ def total_tvl_native(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    start: int = MIDNIGHT_TWO_DAYS_AGO,
-    end: int = LAST_HOUR,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """How much of the native coin all agents hold, hour by hour."""
-    tables = _Tables(spark, data_dir, store_dir)
-    return reports.total_tvl(
-        tables.snapshots(), tables.metadata(), start=start, end=end, asset=None
-    )
+    tables, hours = ReportTables(spark, data_dir, store_dir), _snapshot_hours(start, end)
+    return reports.total_tvl(tables.snapshots(**hours), tables.metadata(), **hours, asset=None)
 
 
 def total_activity(
@@ -150,13 +109,12 @@ def total_activity(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    start: int = HOUR_30_DAYS_AGO,
-    end: int = LAST_HOUR,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """The hourly activity of all agents in all assets."""
-    tables = _Tables(spark, data_dir, store_dir)
-    activity = tables.activity(HOURLY, selective=False)
-    return reports.total_activity(activity, tables.metadata(), start=start, end=end)
+    tables, hours = ReportTables(spark, data_dir, store_dir), _hours(start, end)
+    return reports.total_activity(tables.activity(HOURLY, **hours), tables.metadata(), **hours)
 
 
 def total_activity_daily_native(
@@ -164,15 +122,12 @@ def total_activity_daily_native(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    start: int = DAY_30_DAYS_AGO,
-    end: int = YESTERDAY,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """The daily activity of all agents in the native coin, with raw amounts."""
-    tables = _Tables(spark, data_dir, store_dir)
-    activity = tables.activity(DAILY, selective=False)
-    return reports.total_activity(
-        activity, tables.metadata(), start=start, end=end, grain=DAILY, asset=None
-    )
+    tables, days = ReportTables(spark, data_dir, store_dir), _days(start, end) | {"grain": DAILY}
+    return reports.total_activity(tables.activity(**days), tables.metadata(), **days, asset=None)
 
 
 def top_agents(
@@ -181,16 +136,14 @@ def top_agents(
     *,
     store_dir: str | None = None,
     metric: str = "usd_amount_in",
-    start: int = HOUR_30_DAYS_AGO,
-    end: int = LAST_HOUR,
+    start: int | None = None,
+    end: int | None = None,
     limit: int | None = None,
 ) -> DataFrame:
     """The leading agents over a range of hours; by default the 50 that took in the most USD."""
-    tables = _Tables(spark, data_dir, store_dir)
-    activity = tables.activity(HOURLY, selective=False)
-    return reports.top_agents(
-        activity, tables.metadata(), metric=metric, start=start, end=end, limit=limit
-    )
+    tables, hours = ReportTables(spark, data_dir, store_dir), _hours(start, end)
+    activity = tables.activity(HOURLY, **hours)
+    return reports.top_agents(activity, tables.metadata(), metric=metric, **hours, limit=limit)
 
 
 def top_agents_daily_token(
@@ -198,23 +151,23 @@ def top_agents_daily_token(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    token: str = FEATURED_TOKEN,
-    start: int = DAY_30_DAYS_AGO,
-    end: int = YESTERDAY,
+    token: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """The top 50 agents in one token over a range of days, by each of the activity metrics."""
-    tables = _Tables(spark, data_dir, store_dir)
+    tables, days = ReportTables(spark, data_dir, store_dir), _days(start, end) | {"grain": DAILY}
     return reports.top_agents_by_each_metric(
-        tables.activity(DAILY), tables.metadata(), start=start, end=end, grain=DAILY, asset=token
+        tables.activity(**days), tables.metadata(), **days, asset=featured_token(token)
     )
 
 
 def top_agents_by_tvl(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime = NOW
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """All agents, ranked by the USD value they held in the previous hour."""
-    tables = _Tables(spark, data_dir, store_dir)
-    return reports.top_agents_by_tvl(tables.snapshots(), tables.metadata(), now=now)
+    tables, hour = ReportTables(spark, data_dir, store_dir), Clock(now).hours_ago(1)
+    return reports.top_agents_by_tvl(tables.snapshots(hour, hour), tables.metadata(), period=hour)
 
 
 def top_agents_by_tvl_token(
@@ -222,13 +175,14 @@ def top_agents_by_tvl_token(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    token: str = FEATURED_TOKEN,
-    period: int = NOON_YESTERDAY,
+    token: str | None = None,
+    period: int | None = None,
 ) -> DataFrame:
-    """All agents that held one token at a chosen hour, ranked by its USD value."""
-    tables = _Tables(spark, data_dir, store_dir)
+    """All agents that held one token at an hour, by default noon yesterday, ranked by its value."""
+    tables = ReportTables(spark, data_dir, store_dir)
+    hour = given_or(period, Clock().midnight(days_ago=1) + 12)
     return reports.top_agents_by_tvl(
-        tables.snapshots(), tables.metadata(), period=period, asset=token
+        tables.snapshots(hour, hour), tables.metadata(), period=hour, asset=featured_token(token)
     )
 
 
@@ -238,14 +192,14 @@ def top_agents_combined(
     *,
     store_dir: str | None = None,
     metric: str = "usd_amount_in",
-    start: int = HOUR_A_DAY_AGO,
-    end: int = LAST_HOUR,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """All agents ranked over a range of hours, with their value locked in its last hour."""
-    tables = _Tables(spark, data_dir, store_dir)
-    return reports.top_agents_combined(
-        tables.activity(HOURLY), tables.snapshots(), metric=metric, start=start, end=end, period=end
-    )
+    tables, hours = ReportTables(spark, data_dir, store_dir), _hours(start, end, days=1)
+    last = hours["end"]
+    activity, snapshots = tables.activity(HOURLY, **hours), tables.snapshots(last, last)
+    return reports.top_agents_combined(activity, snapshots, metric=metric, **hours, period=last)
 
 
 def top_agents_combined_by_balance(
@@ -253,28 +207,30 @@ def top_agents_combined_by_balance(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    now: datetime = NOW,
+    now: datetime | None = None,
     limit: int = 5000,
 ) -> DataFrame:
     """The top agents by value locked, 1,000 at most, beside their activity of the previous day."""
-    tables = _Tables(spark, data_dir, store_dir)
-    activity, snapshots = tables.activity(DAILY), tables.snapshots()
+    tables, clock = ReportTables(spark, data_dir, store_dir), Clock(now)
+    day, hour = clock.days_ago(1), clock.hours_ago(1)
+    activity, snapshots = tables.activity(DAILY, day, day), tables.snapshots(hour, hour)
     return reports.top_agents_combined(
-        activity, snapshots, metric="usd_balance", grain=DAILY, limit=limit, now=now
+        activity, snapshots, metric="usd_balance", grain=DAILY, limit=limit, now=clock.now
     )
 
 
 def top_assets_by_tvl(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime = NOW
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """The 50 assets with the most USD value locked in agents in the previous hour."""
-    tables = _Tables(spark, data_dir, store_dir)
-    return reports.top_assets_by_tvl(tables.snapshots(), tables.metadata(), now=now)
+    tables, hour = ReportTables(spark, data_dir, store_dir), Clock(now).hours_ago(1)
+    return reports.top_assets_by_tvl(tables.snapshots(hour, hour), tables.metadata(), period=hour)
 
 
 def top_assets_by_inflow(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime = NOW
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """The 50 assets in which the most USD was paid to agents in the previous hour."""
-    tables = _Tables(spark, data_dir, store_dir)
-    return reports.top_assets_by_inflow(tables.activity(HOURLY), tables.metadata(), now=now)
+    tables, hour = ReportTables(spark, data_dir, store_dir), Clock(now).hours_ago(1)
+    activity = tables.activity(HOURLY, hour, hour)
+    return reports.top_assets_by_inflow(activity, tables.metadata(), period=hour)

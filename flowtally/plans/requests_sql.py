@@ -118,3 +118,68 @@ WHERE report = '{report}' AND status = 'ok' QUALIFY position <= v.row_limit""")
 BATCH_TOP_ASSETS_BY_TVL = _batch_top_assets("top_assets_by_tvl", BALANCES_HOURLY, "balance")
 
 BATCH_TOP_ASSETS_BY_INFLOW = _batch_top_assets("top_assets_by_inflow", ACTIVITY_HOURLY, "amount_in")
+
+BATCH_TOP_AGENTS_BY_TVL = f"""
+WITH totals AS (
+    SELECT request_id, period, f.address, (sum(balance) FILTER (asset_given))::BIGINT AS balance,
+           {usd_sum("usd_balance")} AS usd_balance, decimals
+    FROM ({VALIDATED_REQUESTS}) v JOIN report_requests USING (request_id)
+    JOIN ({REQUESTED_ASSETS}) USING (request_id)
+    JOIN ({BALANCES_HOURLY}) f
+      ON period = v.at_period AND (selection = 'all' OR f.asset IS NOT DISTINCT FROM asset_id)
+    WHERE report = 'top_agents_by_tvl' AND status = 'ok' GROUP BY ALL)
+SELECT request_id, row_number() OVER (
+           PARTITION BY request_id ORDER BY usd_balance DESC NULLS LAST, address) AS position,
+       * EXCLUDE (request_id)
+FROM totals"""
+
+BATCH_TOP_AGENTS_COMBINED = f"""
+WITH asked AS (
+    SELECT v.*, metric FROM ({VALIDATED_REQUESTS}) v JOIN report_requests USING (request_id)
+    WHERE report = 'top_agents_combined' AND status = 'ok'),
+flows AS (
+    SELECT request_id, address, {ACTIVITY_SUMS}
+    FROM asked JOIN ({_FACTS}) ON grain = timeframe AND period BETWEEN from_period AND to_period
+    WHERE usd_amount_in > 0 OR usd_amount_out > 0 GROUP BY ALL),
+locked AS (
+    SELECT request_id, address, {usd_sum("usd_balance")} AS usd_balance
+    FROM asked JOIN ({BALANCES_HOURLY}) ON period = at_period WHERE usd_balance > 0 GROUP BY ALL),
+totals AS (
+    SELECT request_id, address, coalesce(COLUMNS(* EXCLUDE (request_id, address)), 0)
+    FROM (FROM flows FULL JOIN locked USING (request_id, address))),
+scored AS (
+    SELECT totals.*, row_limit,
+           CASE metric WHEN 'usd_amount_in' THEN usd_amount_in
+               WHEN 'usd_amount_out' THEN usd_amount_out WHEN 'triggers_count' THEN triggers_count
+               WHEN 'num_users' THEN num_users ELSE usd_balance END AS score,
+           if(metric = 'usd_balance', usd_amount_in, usd_balance) AS fallback
+    FROM totals JOIN asked USING (request_id))
+SELECT request_id, row_number() OVER (
+           PARTITION BY request_id
+           ORDER BY score DESC, if(score = 0, fallback, 0) DESC, address) AS position,
+       * EXCLUDE (request_id, row_limit, score, fallback)
+FROM scored QUALIFY row_limit IS NULL OR position <= row_limit"""
+
+_LEADER = "if(position = 1, address, NULL)"
+_ANSWER_ROWS = " UNION ALL ".join(
+    f"SELECT request_id, {usd} AS usd, {leader} AS leader, true AS present FROM ({answers})"
+    for answers, usd, leader in (
+        (BATCH_TOP_AGENTS, "usd_amount_in", _LEADER),
+        (BATCH_TOP_AGENTS_BY_TVL, "usd_balance", _LEADER),
+        (BATCH_TOP_AGENTS_COMBINED, "usd_amount_in", _LEADER),
+        (BATCH_ADDRESS_ACTIVITY, "usd_amount_in", "NULL"),
+        (BATCH_ADDRESS_TVL, "usd_balance", "NULL"),
+        (BATCH_TOTAL_ACTIVITY, "usd_amount_in", "NULL"),
+        (BATCH_TOTAL_TVL, "usd_balance", "NULL"),
+        (BATCH_TOP_ASSETS_BY_TVL, "total_usd_balance", "NULL"),
+        (BATCH_TOP_ASSETS_BY_INFLOW, "total_usd_amount_in", "NULL"),
+        ("FROM report_requests JOIN asset_metadata ON report = 'asset_catalog'", "NULL", "NULL"),
+    )
+)
+
+SERVING_SUMMARY = f"""
+SELECT v.request_id, status, if(status = 'ok', count(present), NULL) AS row_count,
+       {usd_sum("usd")} AS usd_total, max(leader) AS top_address
+FROM ({VALIDATED_REQUESTS}) v
+LEFT JOIN ({_ANSWER_ROWS}) a ON a.request_id = v.request_id AND status = 'ok'
+GROUP BY v.request_id, status"""

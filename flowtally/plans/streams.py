@@ -3,12 +3,13 @@
 The history arrives in `instalments`, and the job is restarted for each.
 """
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.functions.periods import DAILY, HOURLY, Grain
-from flowtally.operators.activity import KEY, MEASURES
+from flowtally.operators.activity import KEY, MEASURES, merge_flows, sender_tallies, value_activity
 from flowtally.operators.flows import flow_legs, read_calls
 from flowtally.operators.joins import union_all
 from flowtally.plans.defaults import INSTALMENTS
@@ -49,17 +50,21 @@ def stream_activity_daily(
 
 
 def stream_activity_windows(
-    spark: SparkSession, data_dir: str, *, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, *, instalments: int = INSTALMENTS, delay_minutes: int = 0
 ) -> DataFrame:
-    """Hourly activity as a feed of final rows, each hour appended as soon as the next has flows.
+    """Hourly activity as a feed of final rows, and as `late` rows what came too late for them.
 
-    That job cannot take late legs, so they are fed to it in the order of their time.
+    Legs are fed in their order of arrival. Without a delay, the amounts of both kinds of rows add
+    up to those of `activity_hourly`.
     """
     inputs = Inputs(spark, data_dir)
-    legs = materialize(flow_legs(inputs.ledger()))
-    deliveries = {"flow_legs": in_order_of(legs, "unix_seconds(event_time)", instalments)}
-    store = replay(inputs, deliveries, partial(start_activity_windows, grain=HOURLY))
-    return without_bookkeeping(store.activity_windows(HOURLY).read())
+    legs = in_order_of(materialize(flow_legs(inputs.ledger())), "aa_response_id", instalments)
+    job = partial(start_activity_windows, grain=HOURLY, delay=timedelta(minutes=delay_minutes))
+    store = replay(inputs, {"flow_legs": legs}, job)
+    set_aside = merge_flows(sender_tallies(store.late_legs(HOURLY).read(), HOURLY))
+    late = value_activity(set_aside, CurrentPricing.read(inputs), HOURLY)
+    final = without_bookkeeping(store.activity_windows(HOURLY).read())
+    return union_all(final.selectExpr("*", "false AS late"), late.selectExpr("*", "true AS late"))
 
 
 def stream_top_agents(
@@ -109,23 +114,23 @@ def stream_total_tvl(
 
 
 def _on_one_clock(inputs: Inputs, instalments: int) -> dict[str, list[DataFrame]]:
-    """The live service's four feeds, all cut at the same moments, none before the first quote."""
+    """The live feeds, cut at moments that divide the responses evenly, after the first quote."""
     times = {
         "rate_history": "unix_seconds(valid_from)",
         "metadata_fetches": "unix_seconds(fetched_at)",
         "balance_checks": "unix_seconds(checked_at)",
     }
     first_quote = inputs.table("rate_history").selectExpr(f"min({times['rate_history']})").first()
-    moments = cut_points(inputs.table("balance_checks"), times["balance_checks"], instalments)
-    moments = [max(moment, first_quote[0] or 0) for moment in moments]
+    calls = read_calls(inputs)
+    last_ids = cut_points(calls, "aa_response_id", instalments)
     # Responses carry no arrival time, but none arrives before its trigger was sent.
-    next_ids = [f"min(if(unix_seconds(event_time) > {m}, aa_response_id, NULL))" for m in moments]
-    last_ids = read_calls(inputs).selectExpr(
-        *(f"coalesce({next_id} - 1, max(aa_response_id), 0)" for next_id in next_ids)
-    )
+    fronts = [f"max(if(aa_response_id <= {n}, unix_seconds(event_time), 0))" for n in last_ids]
+    moments = [max(front or 0, first_quote[0] or 0) for front in calls.selectExpr(*fronts).first() or ()]
     feeds = {name: split_at(inputs.table(name), time, moments) for name, time in times.items()}
-    responses = split_at(inputs.table("responses"), "aa_response_id", last_ids.first() or ())
-    return feeds | {"responses": responses}
+    feeds["responses"] = split_at(inputs.table("responses"), "aa_response_id", last_ids)
+    # A check is many files, of which some land only with a further delivery.
+    feeds["balance_checks"][-1:] = in_any_order(feeds["balance_checks"][-1], 2)
+    return {name: [*parts, parts[0].limit(0)][: instalments + 1] for name, parts in feeds.items()}
 
 
 def stream_live_valuation(

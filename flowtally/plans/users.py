@@ -26,7 +26,8 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten senders who paid each agent the most in USD."""
     inputs = Inputs(spark, data_dir)
-    return users.top_users(flow_legs(inputs.ledger(), "in"), CurrentPricing.read(inputs))
+    pricing = CurrentPricing.read(inputs).expecting(inputs.table("outputs"))
+    return users.top_users(flow_legs(inputs.ledger(), "in"), pricing)
 
 
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

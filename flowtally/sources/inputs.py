@@ -1,81 +1,91 @@
 """Read the input tables, as batches or as streams, with their declared schemas."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flowtally.sources import files
+from flowtally.sources.ledger import LEDGER_TABLES, Ledger, StoredLedger, as_input
 from flowtally.sources.schemas import INPUTS
+from flowtally.sources.store import Store
 
-LEDGER_TABLES = ("responses", "units", "outputs")
+_CATALOG_TABLE = "table:"
 
 
 class InputError(ValueError):
     """An input table is unfit for the job, for example by having the wrong columns."""
 
 
-@dataclass(frozen=True)
-class Ledger:
-    """Agents' responses to triggers, the units (transactions) involved, and their payments.
-
-    `partial` says that most units and outputs belong to other responses than these.
-    """
-
-    responses: DataFrame
-    units: DataFrame
-    outputs: DataFrame
-    partial: bool = False
-
-    def with_responses(self, responses: DataFrame) -> "Ledger":
-        """The same units and outputs under only some of the responses, such as the new ones."""
-        return replace(self, responses=responses, partial=True)
+def verify_columns(name: str, rows: DataFrame) -> None:
+    """Raise `InputError` if rows lack a column of the named input table or have another type."""
+    found, problems = dict(rows.dtypes), []
+    for declared in StructType.fromDDL(INPUTS[name]):
+        column, wanted = declared.name, declared.dataType.simpleString()
+        if column not in found:
+            problems.append(f"{name}.{column} is missing")
+        elif found[column].replace("timestamp_ntz", "timestamp") != wanted:
+            problems.append(f"{name}.{column} is {found[column]}, not {wanted}")
+    if problems:
+        raise InputError("; ".join(problems))
 
 
 @dataclass(frozen=True)
 class Inputs:
     """A folder with one Parquet file or folder per input table, named `<table>.parquet`.
 
-    `locations` gives the paths of any tables that lie elsewhere.
+    `locations` gives the paths of any tables that lie elsewhere, or `table:NAME` for one in Spark's
+    catalogue, which may be bucketed. Under `ledger` it can name a store with an ingested ledger.
+
+    A table is verified when it is first opened. A read with a declared schema would fill a missing
+    column with nulls, which for `asset` quietly turns every payment into one in the native coin.
     """
 
     spark: SparkSession
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
+    _verified: set[str] = field(default_factory=set, compare=False, repr=False)
 
     def path(self, name: str) -> str:
         return self.locations.get(name, f"{self.root}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUTS[name]).parquet(self.path(name))
+        self.verify(name)
+        if self.path(name).startswith(_CATALOG_TABLE):
+            return as_input(self._as_found(name), name)
+        return as_input(self.spark.read.schema(INPUTS[name]).parquet(self.path(name)), name)
 
     def stream(self, name: str) -> DataFrame:
         """Follow a table whose folder keeps receiving files."""
         if not files.is_folder(self.spark, self.path(name)):
             raise InputError(f"{self.path(name)} must be a folder to be read as a stream")
+        self.verify(name)
         return self.spark.readStream.schema(INPUTS[name]).parquet(self.path(name))
 
     def ledger(self) -> Ledger:
+        if "ledger" in self.locations:
+            return StoredLedger(Store(self.spark, self.locations["ledger"]).ledger)
         return Ledger(*map(self.table, LEDGER_TABLES))
 
     def verify(self, *names: str) -> None:
-        """Raise `InputError` if a table lacks a declared column or stores it as another type.
-
-        A read with a declared schema fills a missing column with nulls, which for `asset` would
-        quietly turn every payment into one in the native coin.
-        """
-        problems = []
+        """Check some tables now, before a job writes anything. One without files yet passes."""
         for name in names:
-            found = dict(self.spark.read.parquet(self.path(name)).dtypes)
-            for declared in StructType.fromDDL(INPUTS[name]):
-                column, wanted = declared.name, declared.dataType.simpleString()
-                if column not in found:
-                    problems.append(f"{name}.{column} is missing")
-                elif found[column].replace("timestamp_ntz", "timestamp") != wanted:
-                    problems.append(f"{name}.{column} is {found[column]}, not {wanted}")
-        if problems:
-            raise InputError("; ".join(problems))
+            path = self.path(name)
+            if path in self._verified or "ledger" in self.locations and name in LEDGER_TABLES[1:]:
+                continue
+            try:
+                verify_columns(name, self._as_found(name))
+                self._verified.add(path)
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+
+    def _as_found(self, name: str) -> DataFrame:
+        if self.path(name).startswith(_CATALOG_TABLE):
+            return self.spark.table(self.path(name).removeprefix(_CATALOG_TABLE))
+        return self.spark.read.parquet(self.path(name))
 
 
 def require_rows(table: DataFrame, what: str) -> None:

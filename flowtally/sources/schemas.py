@@ -1,6 +1,14 @@
 """Declared schemas of the input tables and of the stored ones."""
 
 _CATALOG = "asset STRING, name STRING, decimals INT"
+_KEY = "period BIGINT, address STRING, asset STRING"
+_AMOUNTS = "amount_in BIGINT, amount_out BIGINT"
+_ACTIVITY_SUMS = """
+    usd_amount_in DOUBLE, usd_amount_out DOUBLE,
+    triggers_count BIGINT, bounced_count BIGINT, num_users BIGINT"""
+_BALANCES = "balance BIGINT, usd_balance DOUBLE"
+_LABELS = "decimals INT, symbol STRING"
+_PLACE = "request_id BIGINT, position BIGINT"
 
 INPUTS = {
     "responses": """
@@ -27,7 +35,7 @@ ACTIVITY = """
     triggers_count BIGINT, bounced_count BIGINT, num_users BIGINT,
     creation_date TIMESTAMP, day BIGINT"""
 
-ACTIVITY_WINDOWS = f"{ACTIVITY}, batch BIGINT"
+ACTIVITY_REVISIONS = f"version BIGINT, {_KEY}, outcome STRING, {_AMOUNTS}, {_ACTIVITY_SUMS}"
 
 SENDER_TALLIES = """
     period BIGINT, address STRING, asset STRING, trigger_address STRING,
@@ -44,10 +52,9 @@ TOKENS = "asset STRING"
 
 CURRENT_RATES = "pair STRING, quote_id BIGINT, rate DOUBLE, valid_from TIMESTAMP"
 
-ARRIVALS = f"""
-    {INPUTS["responses"]}, {INPUTS["outputs"]}, timestamp BIGINT, feed STRING, batch BIGINT"""
-
-CALLS = f"{INPUTS['responses']}, event_time TIMESTAMP"
+LEDGER = f"""
+    {INPUTS["responses"]}, {INPUTS["outputs"]},
+    timestamp BIGINT, arrived BIGINT, feed STRING, day BIGINT"""
 
 FLOW_LEGS = """
     aa_response_id BIGINT, direction STRING, event_time TIMESTAMP, address STRING,
@@ -63,6 +70,26 @@ LEADERBOARDS = """
 
 USER_SKETCHES = "period BIGINT, address STRING, calls BIGINT, users_sketch BINARY"
 
-USER_VISITS = "period BIGINT, address STRING, trigger_address STRING"
+USER_VISITS = "period BIGINT, address STRING, trigger_address STRING, visitor BIGINT, kind STRING"
 
 DAILY_USERS = "period BIGINT, address STRING, new_users BIGINT, returning_users BIGINT"
+
+REJECTED_REQUESTS = f"{INPUTS['report_requests']}, status STRING"
+
+ANSWERS = {
+    "address_activity": f"request_id BIGINT, {_KEY}, {_AMOUNTS}, {_ACTIVITY_SUMS}, {_LABELS}",
+    "address_tvl": f"request_id BIGINT, {_KEY}, {_BALANCES}, {_LABELS}",
+    "total_activity": f"""
+        request_id BIGINT, period BIGINT, {_AMOUNTS}, {_ACTIVITY_SUMS}, decimals INT""",
+    "total_tvl": f"request_id BIGINT, period BIGINT, {_BALANCES}, decimals INT",
+    "top_agents": f"{_PLACE}, address STRING, {_ACTIVITY_SUMS}",
+    "top_agents_by_tvl": f"{_PLACE}, period BIGINT, address STRING, {_BALANCES}, decimals INT",
+    "top_agents_combined": f"{_PLACE}, address STRING, {_ACTIVITY_SUMS}, usd_balance DOUBLE",
+    "top_assets_by_tvl": f"""
+        {_PLACE}, period BIGINT, asset STRING,
+        total_balance BIGINT, total_usd_balance DOUBLE, {_LABELS}""",
+    "top_assets_by_inflow": f"""
+        {_PLACE}, period BIGINT, asset STRING,
+        total_amount_in BIGINT, total_usd_amount_in DOUBLE, {_LABELS}""",
+    "asset_catalog": "request_id BIGINT",
+}

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from flowtally.functions.columns import named
 
@@ -36,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Metrics]:
+def materialize_with(rows: DataFrame, **aggregates: str | Column) -> tuple[DataFrame, Metrics]:
     """`materialize`, and get some aggregates over all the rows from the same pass."""
     observation = Observation()
     return materialize(rows.observe(observation, *named(**aggregates))), observation.get
@@ -53,7 +53,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def scratch_table_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Metrics]:
+def scratch_table_with(rows: DataFrame, **aggregates: str | Column) -> tuple[DataFrame, Metrics]:
     """`scratch_table`, and get some aggregates over all the rows from the same pass."""
     observation = Observation()
     return scratch_table(rows.observe(observation, *named(**aggregates))), observation.get

@@ -1,12 +1,14 @@
 """The store: every table that the jobs maintain, under one root folder."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.periods import Grain
 from flowtally.sources import schemas
 from flowtally.sources.scratch import scratch_folder
-from flowtally.sources.tables import BatchLog, CurrentStateTable, Marker, PartitionedTable, Table
+from flowtally.sources.tables import BatchLog, CurrentStateTable, PartitionedTable
 
 
 class Store:
@@ -29,10 +31,15 @@ class Store:
         )
         self.user_sketches = self._partitioned("user_sketches", schemas.USER_SKETCHES, ("period",))
         self.daily_users = self._partitioned("daily_users", schemas.DAILY_USERS, ("period",))
-        self.daily_user_changes = self._log("daily_user_changes", schemas.DAILY_USERS)
-        self.user_visits = self._log("user_visits", schemas.USER_VISITS)
-        self.arrivals = self._partitioned("arrivals", schemas.ARRIVALS, ("feed", "batch"))
-        self.calls = self._log("calls", schemas.CALLS)
+        self.user_visits = self._partitioned(
+            "user_visits", schemas.USER_VISITS, ("kind", "period"), key="visitor"
+        )
+        self.ledger = self._partitioned("ledger", schemas.LEDGER, ("feed", "day"), key="unit")
+        self.activity_revisions = self._partitioned(
+            "activity_revisions", schemas.ACTIVITY_REVISIONS, ("version",)
+        )
+        self.rejected_requests = self._current("rejected_requests", schemas.REJECTED_REQUESTS)
+        self.served_catalog = self._current("served_catalog", schemas.INPUTS["asset_metadata"])
         self.flow_legs = self._log("flow_legs", schemas.FLOW_LEGS)
 
     def activity(self, grain: Grain) -> PartitionedTable:
@@ -43,20 +50,23 @@ class Store:
 
     def sender_tallies(self, grain: Grain) -> PartitionedTable:
         """Per-sender subtotals of each batch, from which activity is published and repaired."""
-        return self._partitioned(f"tallies_{grain.name}", schemas.SENDER_TALLIES, ("day", "batch"))
+        return self._partitioned(f"tallies_{grain.name}", schemas.SENDER_TALLIES, ("day",))
 
     def activity_windows(self, grain: Grain) -> PartitionedTable:
         """Activity that is appended once per period and never corrected."""
-        name = f"windows_{grain.name}"
-        return self._partitioned(name, schemas.ACTIVITY_WINDOWS, ("day", "batch"))
+        return self._partitioned(f"windows_{grain.name}", schemas.ACTIVITY, ("day",))
+
+    def window_tallies(self, grain: Grain) -> PartitionedTable:
+        """Per-sender subtotals of the legs that came in time for `activity_windows`."""
+        return self._partitioned(f"window_tallies_{grain.name}", schemas.SENDER_TALLIES, ("day",))
 
-    def arrived(self, name: str) -> BatchLog:
-        """The part of `arrivals` that came from one ledger table."""
-        return self._log(f"arrivals/feed={name}", schemas.INPUTS[name])
+    def late_legs(self, grain: Grain) -> BatchLog:
+        """The legs that came after their period was appended to `activity_windows`."""
+        return self._log(f"late_legs_{grain.name}", schemas.FLOW_LEGS)
 
-    def progress(self, table: Table) -> Marker:
-        """How far the job that maintains a table has come."""
-        return Marker(self.spark, f"{table.path}/_progress")
+    def answers(self, report: str) -> CurrentStateTable:
+        """The rows of one report, under the id of each request that was served them."""
+        return self._current(f"answers/{report}", schemas.ANSWERS[report])
 
     def stream_checkpoint(self, job: str) -> str:
         return f"{self.root}/_streams/{job}"
@@ -68,9 +78,9 @@ class Store:
         return BatchLog(self.spark, f"{self.root}/{name}", f"{schema}, batch BIGINT")
 
     def _partitioned(
-        self, name: str, schema: str, partition_by: tuple[str, ...], sort_by: tuple[str, ...] = ()
+        self, name: str, schema: str, partition_by: tuple[str, ...], **layout: Any
     ) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, partition_by, sort_by)
+        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, partition_by, **layout)
 
 
 def with_write_time(rows: DataFrame) -> DataFrame:

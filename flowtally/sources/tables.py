@@ -1,14 +1,17 @@
-"""Parquet tables whose writes can be repeated safely, and markers of how far a job has come.
+"""Parquet tables whose writes can be repeated safely, and records of how far a job has come.
 
 Every table expects one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping
 from contextlib import suppress
 from dataclasses import dataclass
-from typing import Any
+from functools import cached_property
+from types import MappingProxyType
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,10 @@ from flowtally.functions.columns import named
 from flowtally.sources import files
 from flowtally.sources.scratch import Metrics
 
+_NO_STATE: Mapping[str, Any] = MappingProxyType({})
+_MAX_PIECES = 16
+_MAX_PROBES = 5_000
+
 
 @dataclass(frozen=True)
 class Marker:
@@ -55,78 +62,195 @@ class Table:
     path: str
     schema: str
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
     def create(self) -> None:
         files.make_folder(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        return self._scan(self.path)
+    def _record(self) -> Marker:
+        return Marker(self.spark, f"{self.path}/_current")
 
     def _empty(self) -> DataFrame:
         fields = StructType.fromDDL(self.schema)
         nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
-    def _scan(self, pattern: str, **options: str) -> DataFrame:
-        paths = files.matching(self.spark, pattern)
+    def _scan(self, paths: list[str], **options: str) -> DataFrame:
         if not paths:
             return self._empty()
         reader = self.spark.read.schema(self.schema).options(**options)
         return reader.parquet(*paths).selectExpr(*self.columns)
 
 
+class _Piece(NamedTuple):
+    """One partition of one write, with how often its rows have been merged with others."""
+
+    folder: str
+    partition: tuple
+    batch: int | None
+    merges: int
+
+
+def _among(pieces: list[_Piece], names: Collection) -> list[_Piece]:
+    names = set(names)
+    return [piece for piece in pieces if piece.partition in names or piece.partition[0] in names]
+
+
+def _without(pieces: list[_Piece], names: Collection) -> list[_Piece]:
+    dropped = set(_among(pieces, names))
+    return [piece for piece in pieces if piece not in dropped]
+
+
+def _bloom_filter_on(column: str | None) -> dict[str, str]:
+    """Parquet options for a filter so sharp that `_MAX_PROBES` absent keys rarely open a file."""
+    settings = {f"enabled#{column}": "true", f"fpp#{column}": "1e-6", "adaptive.enabled": "true"}
+    return {f"parquet.bloom.filter.{name}": value for name, value in settings.items() if column}
+
+
 @dataclass(frozen=True)
 class PartitionedTable(Table):
-    """A growing table that is written one whole partition at a time."""
+    """A growing table in which a write of any number of partitions shows whole or not at all.
+
+    Every write goes to a new folder, and no file is ever changed. One record says which partitions
+    of which folders make up the table, and holds the `state` of the job that writes it. Saving that
+    record is the commit. A partition is named by the tuple of its values, and a first value alone
+    names all partitions that have it.
+
+    With a `key`, files carry Parquet Bloom filters on that column, which `find` makes use of.
+    """
 
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
+    key: str | None = None
 
-    def read_partitions(self, values: Collection[int]) -> DataFrame:
-        """Read some values of the first partition column, without listing the other files."""
-        choices = ",".join(map(str, sorted(values)))
-        return self._scan(f"{self.path}/{self.partition_by[0]}={{{choices}}}", basePath=self.path)
+    def state(self) -> dict[str, Any]:
+        """The values that were committed with the rows."""
+        return self._record().load().get("state", {})
 
-    def replace_partitions(self, rows: DataFrame, **aggregates: str) -> Metrics:
-        """Replace the partitions that `rows` fall in, and return aggregates over those rows.
+    def save_state(self, **values: Any) -> None:
+        self._commit(self._pieces(), values)
 
-        Spark stages the files and moves each partition into place only after every task has
-        succeeded. Rebalancing splits a busy partition over many tasks and gives a quiet one a
-        single file.
-        """
-        observation = Observation()
-        balanced = rows.selectExpr(*self.columns).hint("rebalance", *self.partition_by)
-        self.overwrite(balanced.observe(observation, *named(row_count="count(*)", **aggregates)))
-        return observation.get
+    def partitions(self) -> set[tuple]:
+        return {piece.partition for piece in self._pieces()}
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """`replace_partitions` without the shuffle, for rows that fall in very few partitions."""
+    def read(self) -> DataFrame:
+        return self._read(self._pieces())
+
+    def read_partitions(self, names: Collection) -> DataFrame:
+        """Read some partitions, without listing the files of the others."""
+        return self._read(_among(self._pieces(), names))
+
+    def find(self, keys: DataFrame, within: str) -> DataFrame:
+        """The rows with some values of `key`, in the partitions whose first value is `within`.
+
+        Up to `_MAX_PROBES` keys are pushed down to the scan, which then skips the files that have
+        none of them. More take a join.
+        """
+        pieces = _among(self._pieces(), [within])
+        rows, keys = self._read(pieces), keys.dropna().distinct()
+        if not pieces:
+            return rows
+        few = [key for (key,) in keys.take(_MAX_PROBES + 1)]
+        if len(few) > _MAX_PROBES:
+            return rows.join(keys, self.key, "left_semi")
+        literals = (f"string(X'{key.encode().hex()}')" if isinstance(key, str) else f"{key}L" for key in few)
+        return rows.where(f"{self.key} IN ({', '.join(literals)})" if few else "false")
+
+    def replace_partitions(
+        self, rows: DataFrame, state: Mapping[str, Any] = _NO_STATE, **aggregates: str
+    ) -> Metrics:
+        """Replace the partitions that `rows` fall in, and return aggregates over those rows."""
+        new, seen = self._write(rows, None, 0, aggregates)
+        self._commit(_without(self._pieces(), {piece.partition for piece in new}) + new, state)
+        return seen
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch: int,
+        replacing: Collection = (),
+        state: Mapping[str, Any] = _NO_STATE,
+        **aggregates: str,
+    ) -> Metrics:
+        """Add a numbered batch in place of an earlier attempt at it, and of some partitions."""
+        earlier = [piece for piece in self._pieces() if piece.batch != batch]
+        new, seen = self._write(rows, batch, 0, aggregates)
+        self._commit(self._compacted(_without(earlier, replacing)) + new, state)
+        return seen
+
+    def discard(self, batch: int) -> None:
+        """Take back what an unfinished attempt at the latest batch has appended."""
+        pieces = self._pieces()
+        if any(piece.batch == batch for piece in pieces):
+            self._commit([piece for piece in pieces if piece.batch != batch], _NO_STATE)
+
+    def _compacted(self, pieces: list[_Piece]) -> list[_Piece]:
+        """Merge pieces of like age, so that a partition's files grow with the log of its batches."""
+        sizes = Counter((piece.merges, piece.partition) for piece in pieces)
+        crowded = [piece for piece in pieces if sizes[piece.merges, piece.partition] >= _MAX_PIECES]
+        if not crowded:
+            return pieces
+        merges = min(piece.merges for piece in crowded)
+        old = {piece for piece in crowded if piece.merges == merges}
+        merged, _ = self._write(self._read(old), None, merges + 1, {})
+        return [piece for piece in pieces if piece not in old] + merged
+
+    def _write(
+        self, rows: DataFrame, batch: int | None, merges: int, aggregates: Mapping[str, str]
+    ) -> tuple[list[_Piece], Metrics]:
+        """Rebalancing splits a busy partition over many tasks and gives a quiet one a single file."""
+        folder, observation = f"write=w{uuid.uuid4().hex}", Observation()
+        found = f"collect_set(struct({', '.join(self.partition_by)}))"
         (
             rows.selectExpr(*self.columns)
+            .hint("rebalance", *self.partition_by)
+            .observe(observation, *named(row_count="count(*)", partitions=found, **aggregates))
             .sortWithinPartitions(*self.partition_by, *self.sort_by)
             .write.partitionBy(*self.partition_by)
-            .option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .parquet(self.path)
+            .options(**_bloom_filter_on(self.key))
+            .parquet(f"{self.path}/{folder}")
         )
+        seen = observation.get
+        return [_Piece(folder, tuple(name), batch, merges) for name in seen["partitions"]], seen
+
+    def _read(self, pieces: Collection[_Piece]) -> DataFrame:
+        def location(piece: _Piece) -> str:
+            levels = (f"{column}={value}" for column, value in zip(self.partition_by, piece.partition))
+            return "/".join([self.path, piece.folder, *levels])
+
+        return self._scan([location(piece) for piece in pieces], basePath=self.path)
+
+    def _pieces(self) -> list[_Piece]:
+        saved = self._record().load().get("pieces", ())
+        return [_Piece(folder, tuple(partition), *rest) for folder, partition, *rest in saved]
+
+    def _commit(self, pieces: list[_Piece], state: Mapping[str, Any]) -> None:
+        self._record().save(pieces=pieces, state=self.state() | dict(state))
 
 
 @dataclass(frozen=True)
-class BatchLog(PartitionedTable):
-    """An append-only table with one partition for each numbered batch of a stream."""
+class BatchLog(Table):
+    """An append-only table with a folder for each numbered batch, which other streams can follow."""
 
-    partition_by: tuple[str, ...] = ("batch",)
+    def has(self, batch: int) -> bool:
+        return bool(files.matching(self.spark, f"{self.path}/batch={batch}"))
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch, unless an earlier attempt did; readers thus never see its rows twice."""
-        if not files.matching(self.spark, f"{self.path}/batch={batch}"):
-            self.overwrite(rows.withColumn("batch", F.lit(batch)))
+        """Add a batch, unless an earlier attempt did; readers thus never see its rows twice.
+
+        Spark stages the folder and moves it into place only after every task has succeeded.
+        """
+        if not self.has(batch):
+            writer = rows.withColumn("batch", F.lit(batch)).selectExpr(*self.columns).write
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "batch")
+
+    def read(self) -> DataFrame:
+        return self._scan(files.matching(self.spark, self.path))
 
     def of(self, batch: int) -> DataFrame:
-        return self.read_partitions([batch]).drop("batch")
+        return self.read().where(f"batch = {batch:d}").drop("batch")
 
     def up_to(self, batch: int) -> DataFrame:
         return self.read().where(f"batch <= {batch:d}").drop("batch")
@@ -143,21 +267,18 @@ class BatchLog(PartitionedTable):
 class CurrentStateTable(Table):
     """A table of current state, such as the catalogue, which is replaced as a whole.
 
-    New content is usually derived from the old, so it goes to a new folder, and a marker
+    New content is usually derived from the old, so it goes to a new folder, and a record
     switches readers over once that is complete. Earlier versions stay, for readers still at them.
     """
 
     def is_written(self) -> bool:
-        return "folder" in self._marker().load()
+        return "folder" in self._record().load()
 
     def read(self) -> DataFrame:
-        folder = self._marker().load().get("folder")
-        return self._scan(f"{self.path}/{folder}") if folder else self._empty()
+        folder = self._record().load().get("folder")
+        return self._scan([f"{self.path}/{folder}"] if folder else [])
 
     def replace(self, rows: DataFrame) -> None:
         folder = f"version-{uuid.uuid4().hex}"
         rows.selectExpr(*self.columns).write.parquet(f"{self.path}/{folder}")
-        self._marker().save(folder=folder)
-
-    def _marker(self) -> Marker:
-        return Marker(self.spark, f"{self.path}/_current")
+        self._record().save(folder=folder)

@@ -1,37 +1,55 @@
 """Match responses with their units and outputs as all three arrive on separate streams.
 
 They may come in any order and any time apart, so nothing that has arrived can be forgotten. That
-is too much state for the executors to hold. It is kept in tables instead, one partition per
-batch, and each batch joins only its own rows to them. A small batch is broadcast, so the history
-is scanned but not shuffled.
+is too much state for the executors to hold. It is ingested into the store's ledger instead, of
+which a batch reads only the days that its own units belong to.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.operators.flows import call_legs, with_trigger_time
-from flowtally.sources.inputs import LEDGER_TABLES, Inputs
+from flowtally.jobs.ingest import ingest
+from flowtally.operators.flows import call_legs
+from flowtally.sources.inputs import Inputs
+from flowtally.sources.ledger import LEDGER_TABLES, Ledger, StoredLedger, as_input
+from flowtally.sources.scratch import materialize, scratch_table
 from flowtally.sources.store import Store
-from flowtally.streaming.runner import interleave, start
+from flowtally.streaming.runner import interleave, rows_of_feed, start
+
+
+def _completed_legs(ledger: StoredLedger, batch: int) -> DataFrame:
+    """The legs whose last missing part came with the batch that was ingested last."""
+    days = ledger.table.state()["last_days"]
+
+    def filed(*feeds: str) -> DataFrame:
+        return ledger.table.read_partitions([(feed, day) for feed in feeds for day in days])
+
+    touched_units = filed(*LEDGER_TABLES).where(f"arrived = {batch}").select("unit").distinct()
+    touched = filed("responses", "answers").join(touched_units, "unit", "left_semi")
+    columns = as_input(touched, "responses").columns
+    responses = scratch_table(touched.select(*columns, "arrived").distinct())
+    units, outputs = ledger.around(responses)
+    triggers = units.selectExpr("unit AS trigger_unit", "timestamp", "arrived AS unit_arrived")
+    calls = scratch_table(
+        responses.join(triggers, "trigger_unit").selectExpr(
+            *columns,
+            "timestamp_seconds(timestamp) AS event_time",
+            f"{batch} IN (arrived, unit_arrived) AS is_new",
+        )
+    )
+    new_outputs = as_input(outputs.where(f"arrived = {batch}"), "outputs")
+    return call_legs(calls.where("is_new"), as_input(outputs, "outputs")).union(
+        call_legs(calls.where("NOT is_new"), new_outputs)
+    )
 
 
 def _process(store: Store, events: DataFrame, batch: int) -> None:
-    store.arrivals.overwrite(events.withColumn("batch", F.lit(batch)))
-    responses, units, outputs = map(store.arrived, LEDGER_TABLES)
-
-    # A match is found in the batch that brings the later of its two sides, and in no other.
-    calls = with_trigger_time(responses.of(batch), units.up_to(batch))
-    if batch > 0:
-        calls = calls.union(with_trigger_time(responses.up_to(batch - 1), units.of(batch)))
-    store.calls.write(calls, batch)
-
-    legs = call_legs(store.calls.of(batch), outputs.up_to(batch))
-    if batch > 0:
-        legs = legs.union(call_legs(store.calls.up_to(batch - 1), outputs.of(batch)))
-    store.flow_legs.write(legs, batch)
+    events = materialize(events)
+    ingest(Ledger(*(rows_of_feed(events, name) for name in LEDGER_TABLES)), store, batch)
+    if not store.flow_legs.has(batch):
+        store.flow_legs.write(_completed_legs(StoredLedger(store.ledger), batch), batch)
 
 
 def start_flow_legs(inputs: Inputs, store: Store, every: str | None = None) -> StreamingQuery:

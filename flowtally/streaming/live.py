@@ -9,7 +9,7 @@ from flowtally.functions.periods import DAILY, HOURLY, Grain
 from flowtally.jobs.activity import ActivityUpdater
 from flowtally.jobs.catalog import apply_fetches
 from flowtally.jobs.parallel import side_by_side
-from flowtally.jobs.snapshots import snapshot_checks
+from flowtally.jobs.snapshots import snapshot_pieces
 from flowtally.operators.flows import flow_legs
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.inputs import Inputs, require_rows
@@ -46,8 +46,8 @@ def _process(inputs: Inputs, store: Store, events: DataFrame, batch: int) -> Non
         legs = materialize(flow_legs(inputs.ledger().with_responses(feed["responses"])))
         steps += [partial(update, legs, grain) for grain in (HOURLY, DAILY)]
     if arrived["balance_checks"]:
-        definitions = inputs.table("asset_definitions")
-        steps.append(partial(snapshot_checks, feed["balance_checks"], definitions, pricing, store))
+        pieces, definitions = feed["balance_checks"], inputs.table("asset_definitions")
+        steps.append(partial(snapshot_pieces, pieces, definitions, pricing, store, batch))
     side_by_side(inputs.spark, steps)
 
 
@@ -56,9 +56,10 @@ def start_live(inputs: Inputs, store: Store, every: str | None = None) -> Stream
 
     The four feeds form one stream, so they share their progress and each batch applies its
     quotes and catalogue records before it values anything. Later quotes never change a stored
-    row; only a late response has its own row written, and valued, again. A balance check must
-    land as a whole. The service does not start before there are quotes and a catalogue.
+    row; only a late response has its own row written, and valued, again. A balance check may
+    land in pieces. The service does not start before there are quotes and a catalogue.
     """
+    inputs.verify("units", "outputs", "asset_definitions")
     require_rows(inputs.table("rate_history"), "exchange rates")
     require_rows(inputs.table("asset_metadata"), "asset metadata")
     writer = interleave(inputs, FEEDS).writeStream.foreachBatch(partial(_process, inputs, store))

@@ -4,11 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from flowtally.operators.joins import union_all
 from flowtally.sources.inputs import Inputs
-from flowtally.sources.schemas import INPUTS
+from flowtally.sources.ledger import as_input
 from flowtally.sources.store import Store
 
 
@@ -19,7 +18,7 @@ def interleave(inputs: Inputs, feeds: Sequence[str]) -> DataFrame:
 
 def rows_of_feed(events: DataFrame, name: str) -> DataFrame:
     """One table's rows in a batch of an interleaved stream."""
-    return events.where(f"feed = '{name}'").select(*StructType.fromDDL(INPUTS[name]).names)
+    return as_input(events.where(f"feed = '{name}'"), name)
 
 
 def start(writer: DataStreamWriter, store: Store, job: str, every: str | None) -> StreamingQuery:

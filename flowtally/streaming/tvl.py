@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowtally.functions.columns import named
 from flowtally.functions.money import usd_sum
 from flowtally.functions.periods import HOURLY, period_of
-from flowtally.operators.balances import with_self_issued
+from flowtally.operators.balances import value_balances
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.store import Store
@@ -28,11 +28,10 @@ def start_total_tvl(inputs: Inputs, store: Store, every: str | None = None) -> S
     The state is one running total per check, so a check may come in pieces, and an earlier check
     that arrives later takes over its hour. Rates and definitions are read when the job starts.
     """
-    holdings = with_self_issued(inputs.stream("balance_checks"), inputs.table("asset_definitions"))
+    pricing = CurrentPricing.read(inputs).expecting(inputs.table("balance_checks"))
     # Self-issued rows stay until here: a check with nothing else is still its hour's earliest.
     totals = (
-        CurrentPricing.read(inputs)
-        .value(holdings, ["balance"])
+        value_balances(inputs.stream("balance_checks"), inputs.table("asset_definitions"), pricing)
         .groupBy("checked_at")
         .agg(
             *named(

@@ -1,13 +1,14 @@
 """Daily counts of new and returning users, from a stream of responses."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.functions.columns import sums
-from flowtally.operators.flows import with_trigger_time
+from flowtally.functions.columns import named, sums
+from flowtally.operators.flows import ledger_calls
+from flowtally.operators.joins import union_all
 from flowtally.operators.users import new_user_changes, visits
 from flowtally.sources.inputs import Inputs
+from flowtally.sources.scratch import scratch_table, scratch_table_with
 from flowtally.sources.store import Store
 from flowtally.streaming.runner import start
 
@@ -15,19 +16,38 @@ from flowtally.streaming.runner import start
 def count_new_users(store: Store, calls: DataFrame, batch: int) -> None:
     """Add one batch of calls to the stored counts.
 
-    The batch's visits, and the changes they make to the counts, are stored under its number, so
-    repeating it adds nothing. Only days with a change are summed again.
+    Of the past, this needs the visits on the batch's own days and the first visits of its own
+    users. Visits are stored under the batch's number, and the counts are committed with it, so
+    repeating a batch adds nothing.
     """
-    seen, changes = store.user_visits, store.daily_user_changes
-    seen.write(visits(calls), batch)
-    changes.write(new_user_changes(seen.up_to(batch - 1), seen.of(batch)), batch)
-    # One row per day.
-    days = F.broadcast(changes.of(batch).select("period").distinct())
-    store.daily_users.replace_partitions(
-        changes.up_to(batch)
-        .join(days, "period", "left_semi")
+    counts, history = store.daily_users, store.user_visits
+    if counts.state().get("batch") == batch:
+        return
+    history.discard(batch)
+    arrived, seen = scratch_table_with(
+        visits(calls).selectExpr("*", "xxhash64(address, trigger_address) AS visitor"),
+        days="collect_set(period)",
+    )
+    firsts = scratch_table(history.find(arrived.select("visitor"), within="first"))
+    known = union_all(firsts, history.read_partitions([("any", day) for day in seen["days"]]))
+    changes, changed = scratch_table_with(
+        new_user_changes(known, arrived), days="collect_set(period)"
+    )
+
+    user = ["address", "trigger_address"]
+    earlier = firsts.groupBy(*user).agg(*named(first_day="min(period)"))
+    new_firsts = (
+        arrived.groupBy(*user, "visitor")
+        .agg(*named(period="min(period)", kind="'first'"))
+        .join(earlier, user, "left")
+        .where("first_day IS NULL OR period < first_day")
+    )
+    history.append(union_all(arrived.selectExpr("*", "'any' AS kind"), new_firsts), batch)
+    counts.replace_partitions(
+        union_all(counts.read_partitions(changed["days"]), changes)
         .groupBy("period", "address")
-        .agg(*sums("new_users", "returning_users"))
+        .agg(*sums("new_users", "returning_users")),
+        state={"batch": batch},
     )
 
 
@@ -35,7 +55,7 @@ def start_new_users(inputs: Inputs, store: Store, every: str | None = None) -> S
     """Keep each agent's first-time and returning users per day. Late calls correct past days."""
 
     def process(responses: DataFrame, batch: int) -> None:
-        count_new_users(store, with_trigger_time(responses, inputs.table("units")), batch)
+        count_new_users(store, ledger_calls(inputs.ledger().with_responses(responses)), batch)
 
     writer = inputs.stream("responses").writeStream.foreachBatch(process)
     return start(writer, store, "stream_new_users", every)

@@ -1,50 +1,60 @@
-"""Activity as an append-only feed of final rows, with bounded state."""
+"""Activity as an append-only feed of final rows, for readers that take no corrections.
+
+A period is published once a leg from `delay` after its end has been seen. Spark's own watermarks
+would drop legs that come later still without a trace, so the watermark is kept with the table, and
+those legs go to a table of their own.
+"""
+
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.functions.periods import Grain, period_day, period_of
-from flowtally.operators.activity import activity_aggregates, tally_aggregates, value_activity
+from flowtally.jobs.activity import as_stored
+from flowtally.operators.activity import add_up_tallies, merge_flows, sender_tallies, value_activity
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.inputs import Inputs
-from flowtally.sources.store import Store, with_write_time
+from flowtally.sources.scratch import materialize_with
+from flowtally.sources.store import Store
 from flowtally.streaming.runner import start
 
-
-def windowed_activity(legs: DataFrame, grain: Grain, delay: str) -> DataFrame:
-    """Roll a stream of legs up in tumbling windows, each emitted once, `delay` after its end.
-
-    State is one row per sender in each open window, and users are counted by a second
-    aggregation over those rows, so no set of users is ever held.
-    """
-    length = f"{grain.length * grain.unit_hours} hours"
-    window = F.window("event_time", length, startTime=f"{grain.anchor * grain.unit_hours} hours")
-    return (
-        legs.withWatermark("event_time", delay)
-        .groupBy(window, "address", "asset", "trigger_address")
-        .agg(*tally_aggregates())
-        .groupBy("window", "address", "asset")
-        .agg(*activity_aggregates())
-        .withColumn("period", period_of("window.start", grain))
-        .drop("window")
-    )
+_BEFORE_ALL_PERIODS = -(2**40)
+
+
+def _process(
+    inputs: Inputs, store: Store, grain: Grain, delay: timedelta, legs: DataFrame, batch: int
+) -> None:
+    published, tallies = store.activity_windows(grain), store.window_tallies(grain)
+    state = published.state()
+    if state.get("batch") == batch:
+        return
+    pricing = CurrentPricing.read(inputs)
+    was_open = state.get("open_from", _BEFORE_ALL_PERIODS)
+    watermark = f"max(event_time) - INTERVAL {delay // timedelta(seconds=1)} SECONDS"
+    is_late = period_of("event_time", grain) < was_open
+    legs, seen = materialize_with(legs, open=period_of(watermark, grain), late=F.count_if(is_late))
+    if seen["open"] is None:
+        return
+    if seen["late"]:
+        store.late_legs(grain).write(legs.where(is_late), batch)
+    in_time = sender_tallies(legs.where(~is_late), grain)
+    tallies.append(in_time.withColumn("day", period_day("period", grain)), batch)
+
+    if (now_open := seen["open"]) > was_open:
+        days = range(grain.day_of(was_open), grain.day_of(now_open) + 1)
+        closed = tallies.read_partitions([day for (day,) in tallies.partitions() if day in days])
+        rollup = merge_flows(add_up_tallies(closed.where(f"period BETWEEN {was_open} AND {now_open - 1}")))
+        rows = as_stored(value_activity(rollup, pricing.expecting(closed), grain), grain)
+        published.append(rows, batch, state={"batch": batch, "open_from": now_open})
 
 
 def start_activity_windows(
-    inputs: Inputs, store: Store, grain: Grain, delay: str = "0 seconds", every: str | None = None
+    inputs: Inputs, store: Store, grain: Grain, delay: timedelta, every: str | None = None
 ) -> StreamingQuery:
-    """Follow the stored legs and append each period once, for readers that take no corrections.
-
-    No state is kept for a period once a leg `delay` past its end has been seen, so legs that
-    come later still are left out. `streaming.activity` counts those too.
-    """
-    table = store.activity_windows(grain)
-
-    def process(rollup: DataFrame, batch: int) -> None:
-        rows = with_write_time(value_activity(rollup, CurrentPricing.read(inputs), grain))
-        partition = {"day": period_day("period", grain), "batch": F.lit(batch)}
-        table.overwrite(rows.withColumns(partition))
-
-    windows = windowed_activity(store.flow_legs.stream(), grain, delay)
-    return start(windows.writeStream.foreachBatch(process), store, f"windows_{grain.name}", every)
+    """Follow the stored legs. Each ends up in one row of `activity_windows` or in `late_legs`."""
+    process = partial(_process, inputs, store, grain, delay)
+    writer = store.flow_legs.stream().writeStream.foreachBatch(process)
+    return start(writer, store, f"windows_{grain.name}", every)
