@@ -8,8 +8,7 @@ from random import Random
 
 from flowtally.operators.reports import COMBINED_METRICS
 from flowtally.operators.requests import REPORTS
-from flowtally.plans.defaults import NOW
-from tests.support import at
+from tests.support import NOW, at
 
 _NOW = int(NOW.timestamp())
 _HOUR = _NOW // 3600

@@ -9,7 +9,15 @@ from flowtally.sources.schemas import INPUTS
 from flowtally.sources.store import Store
 from tests import worked_ledger
 from tests.awkward_ledger import awkward_tables
-from tests.support import LARGE_CLUSTER_PLANS, land, settings
+from tests.support import LARGE_CLUSTER_PLANS, NOW, land, settings
+
+
+@pytest.fixture(scope="session", autouse=True)
+def reporting_defaults():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("FLOWTALLY_NOW", NOW.isoformat())
+        patch.setenv("FLOWTALLY_TOKEN", "QUILVA")
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +26,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -37,6 +47,8 @@ def large_cluster_plans(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

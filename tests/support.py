@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flowtally.sources.schemas import INPUTS
 from flowtally.sources.store import without_bookkeeping
 
-# Plan as if nothing were small: salted lookups, shuffled joins and many slices.
+# The present of the sample and of the awkward ledger.
+NOW = datetime(2024, 10, 7, 14, 40, tzinfo=UTC)
+
+# Plan as if nothing were small: shuffled joins and many slices.
 LARGE_CLUSTER_PLANS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 
 import pytest
@@ -14,9 +15,10 @@ from flowtally.operators.activity import (
     hourly_and_daily,
     open_period,
 )
-from flowtally.operators.flows import responses_after
 from flowtally.operators.valuation import HistoricPricing
+from flowtally.plans import reports
 from flowtally.sources.inputs import Inputs
+from flowtally.sources.ledger import responses_after
 from tests.support import assert_activity, assert_rows, at, land, plan_of
 from tests.worked_ledger import DAILY_ROWS, HOUR, HOURLY_ROWS, START, TABLES
 
@@ -44,6 +46,25 @@ def test_filters_on_the_view_reach_the_ledger(worked, pricing):
     assert "EqualTo(asset,tok)" in plan
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        reports.address_activity,
+        reports.address_activity_daily_token,
+        reports.total_activity,
+        reports.total_activity_daily_native,
+        reports.top_agents,
+        reports.top_agents_daily_token,
+        reports.top_agents_combined_by_balance,
+        reports.top_assets_by_inflow,
+    ],
+)
+def test_reports_filter_the_ledger_before_they_join_it(spark, worked, large_cluster_plans, report):
+    plan = plan_of(report(spark, worked.root))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp,.*LessThan\(timestamp,", plan)
+    assert not re.search(r"hashpartitioning\(\w*unit#", plan)
+
+
 def test_historic_prices_are_those_in_force_as_the_hour_closes(make_inputs):
     end = START + 3600
     inputs = make_inputs(

@@ -1,5 +1,6 @@
-from flowtally.operators.flows import busiest_agent, flow_legs, high_water_mark, responses_after
-from flowtally.sources.inputs import Ledger
+from flowtally.operators.flows import busiest_agent, flow_legs, high_water_mark
+from flowtally.sources.inputs import Inputs
+from flowtally.sources.ledger import responses_after
 from tests.support import assert_rows, plan_of
 from tests.worked_ledger import START
 
@@ -35,8 +36,8 @@ def test_a_ledger_bucketed_by_unit_stays_in_place(spark, worked, tmp_path, large
     for name in ("units", "outputs"):
         writer = worked.table(name).write.bucketBy(4, "unit").option("path", str(tmp_path / name))
         writer.saveAsTable(f"bucketed_{name}")
-    tables = map(spark.table, ("bucketed_units", "bucketed_outputs"))
-    legs = flow_legs(Ledger(worked.table("responses"), *tables))
+    locations = {name: f"table:bucketed_{name}" for name in ("units", "outputs")}
+    legs = flow_legs(Inputs(spark, worked.root, locations).ledger())
     assert "hashpartitioning(unit#" not in plan_of(legs)
     assert_rows(legs, flow_legs(worked.ledger()).collect())
 

@@ -1,6 +1,10 @@
 """The batch jobs, stopped, repeated and resumed."""
 
+import json
+import time
+from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
@@ -13,9 +17,12 @@ from flowtally.jobs.activity import (
 )
 from flowtally.jobs.catalog import add_missing_tokens, apply_fetches
 from flowtally.jobs.catch_up import catch_up, store_summary
+from flowtally.jobs.revisions import activity_in_version, publish_versions
 from flowtally.jobs.snapshots import snapshot_checks, snapshot_if_due
 from flowtally.operators.flows import flow_legs
-from flowtally.sources.inputs import InputError
+from flowtally.plans.balances import balance_snapshot
+from flowtally.sources.inputs import InputError, Inputs
+from flowtally.sources.tables import Marker
 from tests.support import Stopped, assert_activity, assert_rows, at, files_in, land, stop
 from tests.worked_ledger import (
     DAILY_ROWS,
@@ -54,8 +61,7 @@ def test_a_late_response_rewrites_only_its_own_row(make_inputs, pricing, store):
     refresh_activity(ledger, pricing, store, HOURLY, up_to=7)
     before = set(store.activity(HOURLY).read().collect())
 
-    dearer = replace(pricing, rates=pricing.rates.selectExpr("pair", "rate * 2 AS rate"))
-    refresh_activity(ledger, dearer, store, HOURLY)
+    refresh_activity(ledger, doubled(pricing), store, HOURLY)
     after = store.activity(HOURLY).read().collect()
     (repaired,) = set(after) - before
     assert len(after) == len(before)
@@ -85,13 +91,90 @@ def test_a_stop_loses_and_doubles_nothing(make_inputs, pricing, store, monkeypat
     assert_rows(open_hour.select("legs_in"), [(1,)])
 
 
-def test_a_day_lost_in_the_middle_of_a_write_is_rebuilt(make_inputs, pricing, store, monkeypatch):
-    ledger = make_inputs(responses=[*RESPONSES, LATE_RESPONSE]).ledger()
-    with monkeypatch.context() as patch:
-        patch.setattr(ActivityUpdater, "_publish", lambda *_: None)
-        refresh_activity(ledger, pricing, store, HOURLY, up_to=7)
-    refresh_activity(ledger, pricing, store, HOURLY)
-    assert_activity(store.activity(HOURLY).read(), REPAIRED_HOURLY_ROWS)
+def doubled(pricing):
+    return replace(pricing, rates=pricing.rates.selectExpr("pair", "rate * 2 AS rate"))
+
+
+@contextmanager
+def stopped_at_commit(monkeypatch, table, after=False):
+    """Kill a job once it has written files for a table: before it commits them, or just after."""
+    save = Marker.save
+
+    def stopping(marker, **values):
+        adds_files = json.dumps(values.get("pieces")) != json.dumps(marker.load().get("pieces", []))
+        is_the_commit = marker.path.startswith(table.path) and adds_files
+        if after or not is_the_commit:
+            save(marker, **values)
+        if is_the_commit:
+            stop()
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Marker, "save", stopping)
+        yield
+
+
+def test_a_stop_inside_a_republish_leaves_the_old_day(make_inputs, pricing, store, monkeypatch):
+    ledger, table = make_inputs(responses=[*RESPONSES, LATE_RESPONSE]).ledger(), store.activity(HOURLY)
+    refresh_activity(ledger, pricing, store, HOURLY, up_to=7)
+    earlier_reader = table.read()
+    with stopped_at_commit(monkeypatch, table):
+        refresh_activity(ledger, doubled(pricing), store, HOURLY)
+    assert_activity(table.read(), HOURLY_ROWS)
+    with stopped_at_commit(monkeypatch, table, after=True):
+        refresh_activity(ledger, pricing, store, HOURLY)
+    refresh_activity(ledger, doubled(pricing), store, HOURLY)
+    assert_activity(table.read(), REPAIRED_HOURLY_ROWS)
+    assert_activity(earlier_reader, HOURLY_ROWS)
+
+
+@pytest.mark.parametrize(
+    "job, source",
+    [(partial(snapshot_if_due, now=at(START)), "balances"), (snapshot_checks, "balance_checks")],
+    ids=["current", "checked"],
+)
+def test_no_stop_lets_a_visible_snapshot_change(worked, pricing, store, monkeypatch, job, source):
+    balances, definitions = worked.table(source), worked.table("asset_definitions")
+    richer = balances.withColumn("balance", balances.balance * 2)
+    with stopped_at_commit(monkeypatch, store.snapshots):
+        job(richer, definitions, pricing, store)
+    assert_rows(store.snapshots.read(), [])
+    with stopped_at_commit(monkeypatch, store.snapshots, after=True):
+        job(balances, definitions, pricing, store)
+    job(richer, definitions, doubled(pricing), store)
+    assert_rows(store.snapshots.read().drop("period", "date", "creation_date"), SNAPSHOT_ROWS)
+
+
+def test_published_versions_stay_as_they_stood(make_inputs, pricing, store, monkeypatch):
+    inputs = make_inputs()
+    publish_versions(inputs.ledger(), pricing, store)
+    land(inputs.root, responses=[LATE_RESPONSE])
+    with stopped_at_commit(monkeypatch, store.activity_revisions):
+        publish_versions(inputs.ledger(), pricing, store)
+    with pytest.raises(ValueError, match="never published"):
+        activity_in_version(store, 8)
+    publish_versions(inputs.ledger(), doubled(pricing), store)
+
+    corrected = (DAY, "A", None, 3_900_000_000, 90_000_000, 156.0, 3.6, 6, 1, 3)
+    for version, rows in ((1, []), (7, DAILY_ROWS), (8, [corrected, *DAILY_ROWS[1:]])):
+        assert_rows(activity_in_version(store, version), rows)
+    assert_rows(store.activity_revisions.read_partitions([8]).select("outcome"), [("corrected",)])
+    before = files_in(store.root)
+    publish_versions(inputs.ledger(), pricing, store)
+    assert files_in(store.root) == before
+
+
+@pytest.mark.parametrize("name", ["outputs", "balances", "metadata_fetches"])
+def test_catching_up_rejects_a_missing_column_before_it_writes(spark, worked, store, tmp_path, name):
+    worked.table(name).drop("asset").write.parquet(faulty := str(tmp_path / name))
+    with pytest.raises(InputError, match=f"{name}.asset is missing"):
+        catch_up(Inputs(spark, worked.root, {name: faulty}), store)
+    assert files_in(store.root) == {}
+
+
+def test_a_snapshot_plan_reads_the_real_clock(spark, worked, monkeypatch):
+    monkeypatch.delenv("FLOWTALLY_NOW")
+    before = time.time() // 3600
+    assert before <= balance_snapshot(spark, worked.root).first().period <= time.time() // 3600
 
 
 def test_a_table_refuses_a_second_feed(worked, pricing, store):

@@ -1,10 +1,14 @@
 """The join helpers where nothing may be broadcast whole and a few keys hold most of the rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from flowtally.operators.joins import join_hint, keep_likely_matches, lookup, lookup_stored
-from tests.support import assert_rows, plan_of
+from flowtally.operators.balances import balance_snapshot
+from flowtally.operators.joins import broadcast_if_few, hot_keys, join_salted, join_skewed, lookup
+from flowtally.operators.valuation import CurrentPricing, HistoricPricing
+from tests.support import assert_rows, plan_of, settings
 
 pytestmark = pytest.mark.usefixtures("large_cluster_plans")
 
@@ -28,22 +32,32 @@ def assert_whole_and_spread(joined):
     assert max(count for _, count in per_task) < KEYS.count("hot")
 
 
-def test_salting_spreads_hot_keys(facts, names):
-    joined = lookup(facts, names, "asset", spread_by=["number"])
-    assert "Broadcast" not in plan_of(joined)
-    assert_whole_and_spread(joined)
+def test_a_lookup_spreads_hot_keys_over_all_tasks(spark, facts, names):
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        joined = lookup(facts, names, "asset", hot=hot_keys(facts, "asset"))
+        assert_whole_and_spread(joined)
+        tasks = joined.select("name", F.spark_partition_id().alias("task")).distinct()
+        assert tasks.where("name IN ('native', 'popular')").count() == 80
 
 
 def test_hot_keys_of_stored_facts_are_joined_apart(facts, names):
-    assert_whole_and_spread(lookup_stored(facts, names, "asset"))
+    assert_whole_and_spread(join_skewed(facts, names, "asset"))
+
+
+def test_salting_finds_every_pair_once(facts, names):
+    twice = names.union(names)
+    joined = join_salted(facts, twice, ["asset"], hot_keys(facts, "asset"))
+    assert_rows(joined, facts.join(twice, "asset").collect())
+    assert joined.groupBy(F.spark_partition_id()).count().where("count >= 2000").isEmpty()
 
 
-def test_likely_matches_are_all_true_ones_and_few_others(spark):
-    rows = spark.range(100_000).selectExpr("id", "string(id) AS unit")
-    (kept,) = keep_likely_matches(rows.where("id < 5000").select("unit"), 5000, rows)
-    assert kept.where("id < 5000").count() == 5000
-    assert kept.where("id >= 5000").count() < 0.03 * 95_000
+def test_only_few_rows_are_broadcast(facts, names):
+    assert "Broadcast" in plan_of(facts.join(broadcast_if_few(names), "asset"))
+    assert "Broadcast" not in plan_of(facts.join(broadcast_if_few(names, 10**9), "asset"))
 
 
-def test_a_side_too_large_for_hash_tables_is_sorted(spark):
-    assert [join_hint(spark, size) for size in (2**20, 2**40)] == ["shuffle_hash", "merge"]
+@pytest.mark.parametrize("prices", [CurrentPricing, HistoricPricing])
+def test_valuing_balances_takes_a_single_shuffled_join(worked, prices):
+    balances, definitions = worked.table("balances"), worked.table("asset_definitions")
+    plan = plan_of(balance_snapshot(balances, definitions, prices.read(worked), 0))
+    assert len(re.findall(r"\(\d+\) (SortMerge|ShuffledHash)Join", plan)) == 1

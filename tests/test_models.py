@@ -16,9 +16,11 @@ from flowtally.models.segments import agent_segments
 from flowtally.operators.flows import flow_legs, read_calls
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.plans import activity_sql, estimates, users_sql
-from flowtally.plans.defaults import LAST_WEEK, START_OF_LAST_WEEK
+from flowtally.plans.defaults import Clock
 from flowtally.sources.inputs import Inputs
-from tests.support import assert_rows, query
+from tests.support import NOW, assert_rows, query
+
+LAST_WEEK, START_OF_LAST_WEEK = Clock(NOW).last_week, Clock(NOW).start_of_last_week
 
 MODELS = [
     estimates.bounce_risk,
@@ -112,7 +114,6 @@ def test_segment_features_of_fewer_agents_than_segments(worked):
 def test_planted_incidents_are_flagged_for_the_right_reason(spark):
     # Made-up hours: USD in, USD out, triggers, bounces, users.
     incidents = {
-        5: (100.0, 90_000.0, 12, 0, 10),  # too early to score
         60: (100.0, 90_000.0, 12, 0, 10),
         90: (80_000.0, 80_000.0, 12, 0, 10),
         120: (100.0, 100.0, 14, 14, 10),
@@ -127,12 +128,15 @@ def test_planted_incidents_are_flagged_for_the_right_reason(spark):
 
     hours = [(hour, "A", *incidents.get(hour, usual())) for hour in range(200)]
     hours += [(hour, "unpriced", None, None, 1, 0, 1) for hour in range(200)]
+    hours += [(hour, "new", *incidents.get(hour, usual())) for hour in (58, 59, 60)]
     schema = """period BIGINT, address STRING, usd_amount_in DOUBLE, usd_amount_out DOUBLE,
                 triggers_count BIGINT, bounced_count BIGINT, num_users BIGINT"""
     scored = unusual_flows(spark.createDataFrame(hours, schema), history_hours=100)
+    assert scored.where("score IS NOT NULL").count() == len(hours)
     assert_rows(
         scored.where("flagged").select("period", "reason", "active_hours"),
         [
+            (60, "drain", 2),
             (60, "drain", 60),
             (90, "inflated_volume", 90),
             (120, "bounces", 100),
@@ -164,16 +168,31 @@ def test_prices_spread_outward_through_exchanges(spark, pricing):
     }
 
 
+def test_partners_that_agree_outvote_the_most_frequent_one(spark, pricing):
+    # What one unit of the token fetches: 10 USD in each of two assets, and 2,000 USD in a third.
+    sales = [("own", 10)] * 3 + [("tok", 2000)] * 3 + [("raw", 1000)] * 4
+    legs = [(n, "out", *sale, 0) for n, sale in enumerate(sales)]
+    legs += [(n, "in", "new", 1, 0) for n in range(len(sales))]
+    legs += [(99, "in", "once", 1, 0), (99, "out", "own", 7, 0)]
+    schema = "aa_response_id BIGINT, direction STRING, asset STRING, amount BIGINT, bounced INT"
+    prices = implied_token_prices(spark.createDataFrame(legs, schema), pricing).collect()
+    assert {row.asset: (row.usd_price, row.partners, row.thin) for row in prices} == {
+        "new": (pytest.approx(10.0), 3, False),
+        "once": (pytest.approx(7.0), 1, True),
+    }
+
+
 def test_implied_prices_come_close_to_quotes_that_were_held_back(spark, sample_dir):
     inputs = Inputs(spark, sample_dir)
     pricing = CurrentPricing.read(inputs)
     quotes = dict(pricing.rates.where("rate > 0").collect())
     native_only = replace(pricing, rates=pricing.rates.where("pair = 'GBYTE_USD'"))
     implied = implied_token_prices(flow_legs(inputs.ledger()), native_only)
-    errors = [
-        abs(math.log(row.usd_price / quotes[f"{row.asset}_USD"]))
-        for row in implied.where("decimals IS NOT NULL").collect()
-        if f"{row.asset}_USD" in quotes
-    ]
+    rows = [r for r in implied.where("decimals IS NOT NULL").collect() if f"{r.asset}_USD" in quotes]
+    errors = np.abs(np.log([row.usd_price / quotes[f"{row.asset}_USD"] for row in rows]))
+    is_thin = np.array([row.thin for row in rows])
+    assert is_thin.mean() <= 0.5
+    assert np.mean(errors[~is_thin] > math.log(2)) <= 0.05
+    assert errors[~is_thin].max() <= math.log(10)
     assert len(errors) >= 30
     assert np.median(errors) <= math.log(1.25)

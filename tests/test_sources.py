@@ -2,10 +2,11 @@ from pathlib import Path
 
 import pytest
 
+from flowtally.sources import tables
 from flowtally.sources.inputs import InputError, Inputs
 from flowtally.sources.scratch import materialize_with, scratch_table, shared_folder
 from flowtally.sources.tables import BatchLog, CurrentStateTable, Marker, PartitionedTable
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def failing(rows):
@@ -52,12 +53,35 @@ def test_partitions_are_replaced_whole_or_not_at_all(spark, tmp_path):
     table.replace_partitions(spark.range(4).selectExpr("id", "id div 2 AS day"))
     table.replace_partitions(spark.range(9, 10).selectExpr("id", "1L AS day"))
     with pytest.raises(Exception, match="task lost"):
-        table.overwrite(failing(spark.range(4)).selectExpr("id", "0L AS day"))
+        table.replace_partitions(failing(spark.range(4)).selectExpr("id", "0L AS day"))
     assert_rows(table.read(), [(0, 0), (1, 0), (9, 1)])
     assert_rows(table.read_partitions([1, 5]), [(9, 1)])
     assert_rows(table.read_partitions([5]), [])
 
 
+def test_appended_batches_replace_their_own_attempts_and_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_PIECES", 2)
+    table = PartitionedTable(spark, str(tmp_path / "t"), "id BIGINT, day BIGINT", ("day",))
+    for batch in (0, 1, 2, 2, 3, 4, 5):
+        table.append(spark.range(batch, batch + 1).selectExpr("id", "0L AS day"), batch)
+    assert_rows(table.read().select("id"), [(number,) for number in range(6)])
+    assert len(table.read().inputFiles()) == 3
+    table.discard(5)
+    assert table.read().count() == 5
+
+
+@pytest.mark.parametrize("probes", [1, 10])
+def test_rows_are_found_by_few_keys_or_by_many(spark, tmp_path, monkeypatch, probes):
+    monkeypatch.setattr(tables, "_MAX_PROBES", probes)
+    schema = "name STRING, kind STRING"
+    table = PartitionedTable(spark, str(tmp_path / "t"), schema, ("kind",), key="name")
+    rows = spark.createDataFrame([("é'", "a"), ("", "a"), ("x", "a"), ("y", "b"), (None, "a")], schema)
+    table.append(rows, 0)
+    found = table.find(rows.where("name IS DISTINCT FROM 'x'").select("name"), within="a")
+    assert_rows(found, [("é'", "a"), ("", "a")])
+    assert ("PushedFilters: [In(name" in plan_of(found)) == (probes == 10)
+
+
 def test_a_batch_is_logged_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), "id BIGINT, batch BIGINT")
     log.write(spark.range(1), 0)

@@ -1,17 +1,19 @@
 """The streaming jobs, fed a few rows at a time and restarted after each delivery."""
 
+from datetime import timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from flowtally.functions.columns import sums
 from flowtally.functions.periods import DAILY, HOURLY
 from flowtally.jobs.activity import ActivityUpdater
 from flowtally.operators.activity import AMOUNTS, COUNTERS, KEY
 from flowtally.operators.flows import flow_legs
 from flowtally.plans import activity_sql, balances_sql, streams
-from flowtally.sources.inputs import InputError
+from flowtally.sources.inputs import InputError, Inputs
 from flowtally.streaming.activity import start_activity, start_top_agents
 from flowtally.streaming.legs import start_flow_legs
 from flowtally.streaming.live import start_live
@@ -99,16 +101,25 @@ def test_legs_appear_once_whichever_table_comes_last(make_inputs, store, every_b
 
 
 @pytest.mark.parametrize(
-    "delay, expected", [("0 seconds", HOURLY_ROWS), ("1 hour", REPAIRED_HOURLY_ROWS)]
+    "hours, expected, late", [(0, HOURLY_ROWS, [(8, 50_000_000)]), (1, REPAIRED_HOURLY_ROWS, [])]
 )
-def test_windows_wait_only_as_long_as_their_delay(make_inputs, store, delay, expected):
+def test_windows_wait_only_as_long_as_their_delay(make_inputs, store, hours, expected, late):
     inputs = make_inputs(responses=[])
-    windows = partial(start_activity_windows, grain=HOURLY, delay=delay)
+    windows = partial(start_activity_windows, grain=HOURLY, delay=timedelta(hours=hours))
     deliver(windows, inputs, store)
     for responses in (RESPONSES[:6], [RESPONSES[6], LATE_RESPONSE]):
         deliver(start_flow_legs, inputs, store, responses=responses)
         deliver(windows, inputs, store)
     assert_activity(store.activity_windows(HOURLY).read(), expected)
+    assert_rows(store.late_legs(HOURLY).read().select("aa_response_id", "amount"), late)
+
+
+def test_final_and_late_rows_add_up_to_the_hourly_table(spark, sample_dir, every_batch_twice):
+    rows = streams.stream_activity_windows(spark, sample_dir)
+    assert not rows.where("late").isEmpty()
+    assert rows.groupBy(*KEY, "late").count().where("count > 1").isEmpty()
+    amounts = f"SELECT {', '.join(KEY + AMOUNTS)} FROM ({activity_sql.ACTIVITY_HOURLY})"
+    assert_matches_sql(rows.groupBy(*KEY).agg(*sums(*AMOUNTS)), amounts, sample_dir)
 
 
 def test_an_older_quote_never_replaces_a_newer_one(make_inputs, store, every_batch_twice):
@@ -158,6 +169,32 @@ def test_live_rows_keep_the_prices_known_when_they_were_written(make_inputs, sto
     assert_rows(snapshots, [(HOUR + 1, 60.0), (HOUR + 2, 120.0)])
 
 
+def test_a_live_check_is_stored_whole_from_three_batches(make_inputs, store, every_batch_twice):
+    run = partial(deliver, start_live, make_inputs(responses=[], balance_checks=[]), store)
+    for pieces, holders in (
+        ([(900, "B")], "B"),
+        ([(900, "C"), (901, "X")], "BC"),
+        ([(900, "D")], "BCD"),
+        ([(901, "Y")], "BCD"),
+        ([(1, "E")], "E"),
+    ):
+        run(balance_checks=[(at(START + second), holder, "own", 5) for second, holder in pieces])
+        stored = store.snapshots.read().select("period", "address", "usd_balance")
+        assert_rows(stored, [(HOUR, holder, 5.0) for holder in holders])
+
+
+def test_the_live_replay_spreads_responses_over_its_batches(spark, sample_dir):
+    deliveries = streams._on_one_clock(Inputs(spark, sample_dir), 3)
+    sizes = [part.count() for part in deliveries["responses"]]
+    assert max(sizes) < 0.4 * sum(sizes)
+
+
+def test_a_stream_rejects_a_missing_column(spark, worked, store, tmp_path):
+    worked.table("rate_history").drop("rate").write.parquet(faulty := str(tmp_path / "quotes"))
+    with pytest.raises(InputError, match="rate_history.rate is missing"):
+        start_latest_rates(Inputs(spark, worked.root, {"rate_history": faulty}), store)
+
+
 def test_history_can_be_replayed_in_one_piece(spark, worked):
     assert_activity(streams.stream_activity_hourly(spark, worked.root, instalments=1), HOURLY_ROWS)
 
