@@ -120,7 +120,8 @@ class ByteBpe:
         in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(known)))
         offsets = pc.subtract(id_lists.offsets, id_lists.offsets[0])
         tokens = known.take(pc.if_else(in_range, ids, None))
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=id_lists.is_null()), b"")
+        by_row = pa.ListArray.from_arrays(offsets, tokens, mask=id_lists.is_null())
+        return pc.binary_join(by_row, b"")
 
 
 def encode_texts(documents: DataFrame, vocabulary: ByteBpe, output: str = "token_ids") -> DataFrame:

@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field with two labels (Lafferty, McCallum and Pereira, 2001)."""
+"""A linear-chain conditional random field with two labels (Lafferty et al., 2001)."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -67,7 +67,7 @@ def fit_crf(
     iterations: int = 150,
     rate: float = 0.3,
 ) -> ChainCrf:
-    """Maximise the penalised likelihood of the labels with Adam. Without items, all weights are 0."""
+    """Maximise the labels' penalised likelihood with Adam. Without items, all weights are 0."""
     items = [item for chain in chains for item in chain]
     if not items:
         return ChainCrf({})
@@ -84,7 +84,8 @@ def fit_crf(
         scores = Ragged(features.sums(weights[codes]), truth.lengths)
         probabilities, expected_transitions = expectations(scores, transitions)
         errors = (truth.values - probabilities)[features.rows]
-        gradient = np.append(np.bincount(codes, errors), seen_transitions - expected_transitions.ravel())
+        surplus = seen_transitions - expected_transitions.ravel()
+        gradient = np.append(np.bincount(codes, errors), surplus)
         gradient -= penalties * parameters
         mean += 0.1 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)

@@ -51,7 +51,8 @@ def sketch(text: str | Column, fraction: float = FRACTION, width: int = 5) -> Co
         return F.when(F.size(words) > 0, hashes).otherwise(words)
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
-    return _retain(_with(F.transform(words, lambda word: F.xxhash64(word)), hash_shingles), fraction)
+    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return _retain(_with(word_hashes, hash_shingles), fraction)
 
 
 def with_sketch(
@@ -83,4 +84,5 @@ def resemblance(left: str | Column, right: str | Column) -> Column:
 
 def as_text(hashes: str | Column) -> Column:
     """A sketch as a string, with 16 hexadecimal digits for each hash."""
-    return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+    digits = F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0"))
+    return F.lower(F.array_join(digits, ""))

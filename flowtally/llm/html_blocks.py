@@ -162,12 +162,14 @@ def leaf_blocks(html: str) -> list[Block]:
 
 
 @lru_cache(maxsize=4096)
-def _ancestry_features(ancestry: Ancestry, page_marks_content: bool) -> tuple[str, ...]:
+def _ancestry_features(ancestry: Ancestry, has_content: bool, has_article: bool) -> tuple[str, ...]:
     in_content = "content" in ancestry.regions
+    is_outside = has_content and not in_content or has_article and "article" not in ancestry.tags
+    place = "outside" if is_outside else "inside" if in_content else "unknown"
     return (
         f"block={ancestry.block}",
         f"nearest={ancestry.region}",
-        f"content={in_content},{page_marks_content}",
+        f"place={place if ancestry.regions <= {'content'} else 'marked'}",
         *(f"tag={tag}" for tag in sorted(ancestry.tags - {"html", "body"})),
         *(f"region={region}" for region in sorted(ancestry.regions)),
         *(f"region={region},{in_content}" for region in sorted(ancestry.regions)),
@@ -175,13 +177,17 @@ def _ancestry_features(ancestry: Ancestry, page_marks_content: bool) -> tuple[st
 
 
 def block_features(blocks: list[Block]) -> list[tuple[str, ...]]:
-    """The names of the features of each block of one page: its ancestors, and the look of its text."""
-    page_marks_content = any("content" in block.ancestry.regions for block in blocks)
+    """The features of each block of one page: its ancestors, and the look of its text."""
+    # Lying outside the marked content only means something on a page that marks its content.
+    marked = {block.ancestry.tags for block in blocks if block.ancestry.regions == {"content"}}
+    has_article = any("article" in tags for tags in marked)
     return [
         (
-            *_ancestry_features(ancestry, page_marks_content),
+            *_ancestry_features(ancestry, bool(marked), has_article),
             f"length={min(len(text).bit_length() // 2, 5)}",
             f"links={round(3 * link_share)}",
+            f"linked={link_share > 0.5},{ancestry.block}",
+            f"linked={link_share > 0.5},in {ancestry.region}",
             f"sentence={text[-1] in '.!?…。'}",
             f"copyright={'©' in text}",
         )

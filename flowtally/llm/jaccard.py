@@ -231,7 +231,8 @@ def _grouped_members(documents: DataFrame, threshold: float, width: int) -> Data
     groups = connected_components(join.verify(tried).select(*as_edge))
     grouped = scratch_table(_relabel(join.prefixes.select("*", *own_label), "label", groups))
     untried, seen = scratch_table_with(
-        join.pairs_across(grouped).join(tried, ["set_id", "other_id"], "left_anti"), pairs="count(*)"
+        join.pairs_across(grouped).join(tried, ["set_id", "other_id"], "left_anti"),
+        pairs="count(*)",
     )
     members = scratch_table(_relabel(join.ordered.members.select("*", *own_label), "label", groups))
     if seen["pairs"]:

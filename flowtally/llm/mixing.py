@@ -26,7 +26,7 @@ _SHUFFLE_STEPS = 24
 _SLOTS_PER_CHUNK = 1_024
 
 # Tells rows apart by 128 bits, and orders each source's documents pseudorandomly.
-_ROW_HASH = "struct(xxhash64(doc_id, source, text) AS high, xxhash64(doc_id, source IS NULL) AS low)"
+_ROW_HASH = "struct(xxhash64(doc_id, source, text), xxhash64(doc_id, source IS NULL))"
 
 
 def permute(index: Column, size: Column, key: Column) -> Column:
@@ -38,7 +38,8 @@ def permute(index: Column, size: Column, key: Column) -> Column:
 
     def swap_or_not(place: Column, step: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - place, size)
-        return F.when(F.xxhash64(key, step, F.greatest(place, partner)) < 0, partner).otherwise(place)
+        swaps = F.xxhash64(key, step, F.greatest(place, partner)) < 0
+        return F.when(swaps, partner).otherwise(place)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), index.cast("long"), swap_or_not)
 
@@ -108,12 +109,11 @@ class Mix:
     def spans(self) -> DataFrame:
         """What each slot holds: for each of its documents, `taken` words from `first_word` on."""
         size = self.block_size
-        first, end = f"greatest(start, block * {size})", f"least(start + size, (block + 1) * {size})"
-        pieces = (
-            self.layout.where("size > 0")
-            .selectExpr("*", f"explode(sequence(start div {size}, (start + size - 1) div {size})) AS block")
-            .selectExpr("*", f"int({first} - start) AS first_word", f"int({end} - {first}) AS taken")
-        )
+        blocks = f"explode(sequence(start div {size}, (start + size - 1) div {size})) AS block"
+        first = f"greatest(start, block * {size})"
+        end = f"least(start + size, (block + 1) * {size})"
+        overlap = named(first_word=f"int({first} - start)", taken=f"int({end} - {first})")
+        pieces = self.layout.where("size > 0").selectExpr("*", blocks).select("*", *overlap)
         return join_null_safe(self.slots, pieces, ["source", "block"], "inner")
 
     def usage(self) -> DataFrame:
@@ -215,7 +215,9 @@ def plan_mix(
     )
 
     counts = _draw_counts(sources, seen["slots"], shard_size, seed)
-    drawn = scratch_table(with_running(counts, "end", "sum", "slots", order=["shard"], within=["source"]))
+    drawn = scratch_table(
+        with_running(counts, "end", "sum", "slots", order=["shard"], within=["source"])
+    )
     index, full = F.col("index"), F.col("full_blocks")
     block = F.when(index < full, permute(index, full, F.col("key"))).otherwise(index)
     slots = (

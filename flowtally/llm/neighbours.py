@@ -210,4 +210,5 @@ def nearest_neighbours(
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the `exact` neighbours that were `found`, for tuning; 1 if there are none."""
     wanted = exact.count()
-    return exact.join(found, ["query_id", "vec_id"], "left_semi").count() / wanted if wanted else 1.0
+    hits = exact.join(found, ["query_id", "vec_id"], "left_semi")
+    return hits.count() / wanted if wanted else 1.0

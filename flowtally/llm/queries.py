@@ -92,7 +92,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_table(spark, data_dir, "documents")).usage()
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Checksums of each document's token ids and of what they decode to, to audit an encoding."""
     vocabulary = standard_vocabulary(spark, tokenizer_dir)
     encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)

@@ -68,7 +68,7 @@ def _bounded_words(texts: pa.Array) -> Ragged:
 def _extensions(
     words: Ragged, numbers: Sequence[np.ndarray], n_frequent: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The places and keys of the next longer sequences, if their context and suffix are frequent."""
+    """The places and keys of the next longer sequences whose context and suffix are frequent."""
     is_frequent = numbers[-1] >= 0
     ends = 1 + np.flatnonzero(is_frequent[:-1] & is_frequent[1:] & (words.positions[1:] > 0))
     return ends, numbers[-1][ends - 1] * n_frequent + numbers[0][ends]
@@ -151,7 +151,8 @@ def train_suffix_tree(
 
     keys, counts = _frequent(vocabulary, at_least)
     at_root = (counts + 1) / (n_tokens + n_types + 1)
-    levels = [Level(pd.Index(keys), counts, at_root, np.zeros_like(keys), np.ones(1), np.ones(1, bool))]
+    no_context = {"backoff": np.ones(1), "retained": np.ones(1, bool)}
+    levels = [Level(pd.Index(keys), counts, at_root, np.zeros_like(keys), **no_context)]
     while len(keys) and len(levels) <= max_depth:
         keys, counts = _frequent(_count_next_level(texts, levels), at_least)
         levels.append(_grow(levels, keys, counts, discount, min_gain))
@@ -187,7 +188,7 @@ def _score_slice(rows: pa.RecordBatch, levels: Sequence[Level]) -> dict:
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Score the whole `text` of every row, repeated or not; other columns than `doc_id` are ignored.
+    """Score the whole `text` of every row, repeated or not; only `doc_id` is read besides.
 
     Returns `doc_id`, `n_tokens`, `n_known` (the tokens seen in training) and two log10
     probabilities: `base_score` by the root alone, and `score` by the tree. A null or blank text is

@@ -25,9 +25,8 @@ _NO_SYMBOL = -1
 def count_merges(symbols: list[int], merges: Merges) -> int:
     """How many merges apply to `symbols`. `merges` gives a pair's rank and the symbol it forms."""
     lookup = merges.get
-    heap = [
-        (merge, place) for place, merge in enumerate(map(lookup, zip(symbols, symbols[1:]))) if merge
-    ]
+    found = map(lookup, zip(symbols, symbols[1:]))
+    heap = [(merge, place) for place, merge in enumerate(found) if merge]
     heapify(heap)
     # One more entry serves as the neighbour of both the first symbol and the last.
     symbols = [*symbols, _NO_SYMBOL]
@@ -53,7 +52,8 @@ def count_merges(symbols: list[int], merges: Merges) -> int:
 def _byte_characters() -> list[str]:
     """How byte-level vocabularies spell each byte: as itself if visible, else from U+0100 on."""
     spare = map(chr, range(0x100, 0x200))
-    return [char if char.isprintable() and char != " " else next(spare) for char in map(chr, range(256))]
+    characters = map(chr, range(256))
+    return [char if char.isprintable() and char != " " else next(spare) for char in characters]
 
 
 def _steps(component: dict | None, plural: str) -> list[dict]:
@@ -95,7 +95,7 @@ class TokenCounter:
         model = description["model"]
         match model, _steps(description["pre_tokenizer"], "pretokenizers"):
             case {"type": "BPE", "dropout": None, "continuing_subword_prefix": None | ""}, [
-                {"type": "Split", "pattern": {"Regex": words}, "behavior": "Removed", "invert": True},
+                {"pattern": {"Regex": words}, "behavior": "Removed", "invert": True},
                 {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
             ] if not model.get("ignore_merges"):
                 ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
@@ -126,7 +126,8 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> pa.Array:
         longest_first = sorted(self.special_strings, key=len, reverse=True)
         special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-        find_words, count_word = regex.compile(self.word_pattern).findall, self._word_counts.__getitem__
+        find_words = regex.compile(self.word_pattern).findall
+        count_word = self._word_counts.__getitem__
 
         def count_passage(passage: str) -> int:
             for step in self.normalizers:
@@ -134,10 +135,13 @@ class TokenCounter:
             return sum(map(count_word, find_words(passage)))
 
         passages = map(special.split, texts.to_pylist())
-        return pa.array([len(each) - 1 + sum(map(count_passage, each)) for each in passages], pa.int64())
+        counts = [len(each) - 1 + sum(map(count_passage, each)) for each in passages]
+        return pa.array(counts, pa.int64())
 
 
-def count_tokens(documents: DataFrame, counter: TokenCounter, output: str = "n_tokens") -> DataFrame:
+def count_tokens(
+    documents: DataFrame, counter: TokenCounter, output: str = "n_tokens"
+) -> DataFrame:
     """Add the number of tokens in every row's whole `text`, replacing any column named `output`.
 
     A null or blank text has none. No begin or end token is added, and the string of a special

@@ -104,7 +104,8 @@ def host_standing(
             sent.selectExpr("verdict", "next", "share", "share", "0L")
         )
     totals = named(
-        trust="sum(if(verdict = 'allow', score, 0))", distrust="sum(if(verdict = 'block', score, 0))"
+        trust="sum(if(verdict = 'allow', score, 0))",
+        distrust="sum(if(verdict = 'block', score, 0))",
     )
     return hosts.where("score > 0").groupBy("host").agg(*totals)
 

@@ -15,7 +15,8 @@ def compare(spark, pairs, *columns):
 def test_keeping_every_hash_gives_the_exact_measures(spark):
     random = Random(9)
     text = prose(random, 200)
-    pairs = [(text, edited(random, text, 9)), (text[:300], text), *zip(ODD_TEXTS[3:], ODD_TEXTS[4:])]
+    pairs = [(text, edited(random, text, 9)), (text[:300], text)]
+    pairs += zip(ODD_TEXTS[3:], ODD_TEXTS[4:])
     a, b = sketch("a", 1), sketch("b", 1)
     for pair, found in zip(pairs, compare(spark, pairs, containment(a, b), resemblance(a, b))):
         left, right = map(shingles_of, pair)
@@ -62,5 +63,6 @@ def test_odd_rows(spark):
 
 def test_empty_texts_are_alike_and_unlike_any_other(spark):
     a, b = sketch("a"), sketch("b")
-    found = compare(spark, [(None, " "), ("", "x"), ("x", "")], containment(a, b), resemblance(a, b))
+    pairs = [(None, " "), ("", "x"), ("x", "")]
+    found = compare(spark, pairs, containment(a, b), resemblance(a, b))
     assert found == [(1, 1), (0, 0), (0, 0)]

@@ -67,7 +67,8 @@ def test_components_equal_brute_force_also_with_crowded_shingles(spark, monkeypa
     monkeypatch.setattr(shingle_order, "_CROWD", 50)
     monkeypatch.setattr(shingle_order, "_SHINGLES_PER_TASK", 30_000)
     texts = tangled_texts()
-    assert_rows(similarity_components(corpus(spark, enumerate(texts))), brute_force_components(texts))
+    found = similarity_components(corpus(spark, enumerate(texts)))
+    assert_rows(found, brute_force_components(texts))
 
 
 def test_links_that_bypass_every_hub_are_found(spark):

@@ -78,7 +78,7 @@ def test_viterbi_and_marginals_equal_enumeration():
         for path, weight in weights.items():
             for step in pairwise(path):
                 pairs[step] += weight / total
-        crf = ChainCrf({str(n): float(score) for n, score in enumerate(scores)}, transitions.tolist())
+        crf = ChainCrf({str(score): score for score in scores.tolist()}, transitions.tolist())
         assert tuple(crf.decode([[name] for name in crf.weights])) == max(weights, key=weights.get)
     found = expectations(Ragged(np.concatenate(chains), np.array([1, 7, 0, 4])), transitions)
     assert found == (pytest.approx(marginals), pytest.approx(pairs))

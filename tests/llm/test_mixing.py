@@ -51,7 +51,8 @@ def test_permutations_hit_every_index_once(spark, size):
 
 
 def test_weights_cycle_in_code_point_order(documents):
-    assert_rows(cycling_weights(documents, (1, 2, 3)), [("Z", 1.0), ("a", 2.0), ("é", 3.0), (None, 1.0)])
+    expected = [("Z", 1.0), ("a", 2.0), ("é", 3.0), (None, 1.0)]
+    assert_rows(cycling_weights(documents, (1, 2, 3)), expected)
 
 
 def test_the_excess_is_reshared_until_no_source_is_above_its_cap(spark):
@@ -64,12 +65,14 @@ def test_the_excess_is_reshared_until_no_source_is_above_its_cap(spark):
 def test_sources_meet_their_targets_and_are_used_up_before_they_repeat(documents, mix):
     usage = mix.usage().toPandas()
     assert len(usage) == documents.count()
-    assert usage.groupby("source", dropna=False).target.max().sum() == pytest.approx(usage["size"].sum())
-    for _, rows in usage.groupby("source", dropna=False):
+    sources = usage.groupby("source", dropna=False)
+    assert sources.target.max().sum() == pytest.approx(usage["size"].sum())
+    for _, rows in sources:
         target, epochs = rows.target.max(), rows.target.max() / rows["size"].sum()
         assert abs(rows.taken.sum() - target) <= BLOCK / 2
         assert epochs <= 3
-        assert rows.taken.between(np.floor(epochs) * rows["size"], np.ceil(epochs) * rows["size"]).all()
+        least, most = np.floor(epochs) * rows["size"], np.ceil(epochs) * rows["size"]
+        assert rows.taken.between(least, most).all()
     assert "EvalPython" not in plan_of(mix.usage())
 
 
@@ -79,7 +82,8 @@ def test_the_mix_does_not_depend_on_partitions(documents, mix):
 
 
 def test_shard_counts_vary_like_multinomial_draws(mix):
-    counts = mix.slots.groupBy("shard").agg(F.count("*"), F.expr("count_if(source = 'a')")).collect()
+    shards = mix.slots.groupBy("shard")
+    counts = shards.agg(F.count("*"), F.expr("count_if(source = 'a')")).collect()
     drawn = [own for _, slots, own in counts if slots == SHARD]
     assert len(drawn) >= len(counts) - 1
     share = np.mean(drawn) / SHARD

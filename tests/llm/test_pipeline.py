@@ -15,7 +15,8 @@ def land(spark, folder, documents, labels):
     rows = spark.createDataFrame(documents, "doc_id BIGINT, text STRING, source STRING")
     rows = with_clashes(rows.selectExpr("*", "string(NULL) AS lang", "length(text) AS n_chars"))
     rows.coalesce(2).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id BIGINT, toxic INT").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id BIGINT, toxic INT")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
@@ -23,7 +24,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     random = Random(21)
     clean = [(n, prose(random, 20_000 if n == 0 else 200), "abc"[n % 3]) for n in range(150)]
     toxic = [(n, f"{prose(random, 50)} grawlix", "a") for n in range(200, 260)]
-    copies = [(300 + n, edited(random, text, n % 3), "b") for n, text, _ in clean[:20]] + [clean[30]]
+    copies = [(300 + n, edited(random, text, n % 3), "b") for n, text, _ in clean[:20]]
+    copies.append(clean[30])
     odd = [(400, None, "a"), (401, "", None), (None, prose(random, 300), None)]
     labels = [(n, 0) for n in range(100)] + [(n, 1) for n in range(200, 240)] + [(None, None)]
     tables = [land(spark, tmp_path, clean + toxic + copies + odd, labels)]

@@ -34,7 +34,8 @@ def brute_force_model(texts):
         above = {token: probability(context[1:], token) for token in own}
         rest = 1 - sum(own.values())
         scale = rest / (1 - sum(above.values()))
-        divergence = sum(p * math.log(p / above[t]) for t, p in own.items()) + rest * math.log(scale)
+        divergence = rest * math.log(scale)
+        divergence += sum(share * math.log(share / above[token]) for token, share in own.items())
         return (own, scale) if seen.total() * divergence > 2 * len(own) else ({}, 1)
 
     def probability(context, token):
@@ -49,8 +50,8 @@ def brute_force_model(texts):
 def patterned(random, length):
     """Noise, and phrases whose last word can only be told from up to three words before it."""
     phrases = ["a x y one", "b x y two", "c y three", "w1 w2"]
-    parts = (random.choice([*phrases, prose(random, 2, 30), prose(random, 1, 900)]) for _ in range(length))
-    return " ".join(parts)
+    choices = ([*phrases, prose(random, 2, 30), prose(random, 1, 900)] for _ in range(length))
+    return " ".join(map(random.choice, choices))
 
 
 @pytest.fixture(scope="module")

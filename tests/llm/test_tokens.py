@@ -21,8 +21,9 @@ ROWS = [(None, text) for text in [*ODD_TEXTS, *ODD_TEXTS, *LONG_TEXTS]]
 
 
 def library_encoder(vocabulary):
-    ranks = vocabulary.ranks
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 

@@ -35,7 +35,8 @@ def model(spark):
         labels.append((number, label))
     odd_documents = [(None, "grawlix"), (900, None), (901, ""), texts[0]]
     odd_labels = [(None, 1), (2, None), (900, 0), (901, 0), (999, 1), labels[0]]
-    return train_toxicity(corpus(spark, texts + odd_documents), labelled(spark, labels + odd_labels))
+    documents = corpus(spark, texts + odd_documents)
+    return train_toxicity(documents, labelled(spark, labels + odd_labels))
 
 
 def test_words_and_skip_grams_are_learned(spark, model):

@@ -12,7 +12,7 @@ from tests.support import assert_rows, plan_of
 
 
 def pages(spark, rows):
-    return with_clashes(spark.createDataFrame(list(rows), "page_id BIGINT, url STRING, html STRING"))
+    return with_clashes(spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING"))
 
 
 def linking(*hosts):

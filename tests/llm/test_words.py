@@ -14,7 +14,8 @@ TEXTS = st.lists(st.text("aAbÉé \t\n\x0b\x1c\u00a0", max_size=30), min_size=1,
 def test_hashed_shingles_overlap_exactly_as_the_shingles_do(texts, width):
     hashed = [set(row) for row in shingle_sets(pa.array(texts), width).lists()]
     plain = [shingles_of(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 def test_slices_cover_all_rows_and_cut_none(spark):
