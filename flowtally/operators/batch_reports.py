@@ -34,7 +34,7 @@ def scoped(facts: Facts) -> DataFrame:
 
 
 def with_span(questions: DataFrame, facts: Facts) -> DataFrame:
-    """The questions whose range meets their timeframe's facts, with the `first` and `last` there."""
+    """The questions whose range meets their facts, with the `first` and `last` period there."""
     spans = [
         rows.selectExpr(f"'{name}' AS timeframe", "min(period) AS first", "max(period) AS last")
         for name, rows in facts.items()

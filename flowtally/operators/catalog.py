@@ -142,8 +142,10 @@ def missing_assets(legs: DataFrame, metadata: DataFrame, rates: DataFrame) -> Da
 
     The `priced` ones matter most: without decimals, each smallest unit is valued as a whole token.
     """
-    measures = named(legs="count(*)", agents="count(DISTINCT address)", first_seen="min(event_time)")
-    tokens = legs.where("asset IS NOT NULL").groupBy("asset").agg(*measures)
+    in_tokens = legs.where("asset IS NOT NULL")
+    tokens = in_tokens.groupBy("asset").agg(
+        *named(legs="count(*)", agents="count(DISTINCT address)", first_seen="min(event_time)")
+    )
     usage = tokens.join(metadata, "asset", "left_anti")
     return (
         usage.withColumn("pair", rate_pair("asset"))

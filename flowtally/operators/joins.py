@@ -64,7 +64,9 @@ def join_skewed(
     return join_null_safe(facts.where(~is_hot), dimension, keys, how).union(apart)
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, hot: Sequence[int] = ()) -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, *keys: str, hot: Sequence[int] = ()
+) -> DataFrame:
     """A left `join_skewed` that reads the facts only once, for costly ones and for streams.
 
     Rows whose first key is null or among `hot` get their match from a broadcast. If Spark then

@@ -35,7 +35,8 @@ def rates_at(wanted: DataFrame, quotes: DataFrame) -> DataFrame:
     in for a null one.
     """
     first_hour = period_of("valid_from - INTERVAL 1 MICROSECOND", HOURLY) + 1
-    earliest, latest = (hour or 0 for hour in wanted.agg(F.min("rate_hour"), F.max("rate_hour")).first())
+    span = wanted.agg(F.min("rate_hour"), F.max("rate_hour")).first()
+    earliest, latest = (hour or 0 for hour in span)
     offered = (
         quotes.where(F.col("valid_from") <= period_start(f"{latest}L", HOURLY))
         .groupBy("pair", *named(rate_hour=F.greatest(first_hour, F.lit(earliest))))

@@ -18,7 +18,9 @@ _HOLDING = ("address", "asset")
 def _lots(legs: DataFrame) -> DataFrame:
     """Each moment's inflow and covered outflow as a range of unit numbers, from `start` on."""
     moments = legs.groupBy(*_HOLDING, "event_time").agg(
-        *named(got="sum(if(direction = 'in', amount, 0))", paid="sum(if(direction = 'out', amount, 0))")
+        *named(
+            got="sum(if(direction = 'in', amount, 0))", paid="sum(if(direction = 'out', amount, 0))"
+        )
     )
     in_time = {"order": ["event_time"], "within": _HOLDING}
     totals = running(moments, {"all_got": ("sum", "got"), "all_paid": ("sum", "paid")}, **in_time)
@@ -37,52 +39,62 @@ def _lots(legs: DataFrame) -> DataFrame:
     )
 
 
-def holding_times(legs: DataFrame) -> DataFrame:
-    """Per agent and asset: how much was paid out of stock, and how long that had been held.
+def _durations(lots: DataFrame) -> DataFrame:
+    """The `amount` that was held for each number of `seconds`; null seconds for what remains.
 
-    At equal times inflows come first. What the stock cannot cover is `unfunded_amount` for good.
-    The mean and the median are weighted by amount, and null if no stock was ever taken.
+    Wherever a lot starts, the inflow and the outflow that have started last overlap for a while.
     """
-    lots = materialize(_lots(legs))
-    lot = "struct(stop, event_time)"
+    # A last outflow without a time or an end takes whatever stock remains.
+    last = named(start="max(stop)", stop=f"{2**63 - 1}L", inward="false", unfunded="max(unfunded)")
+    ends = lots.where("NOT inward").groupBy(*_HOLDING).agg(*last)
     current = {
-        "inflow": ("max", f"if(inward, {lot}, NULL)"),
-        "outflow": ("max", f"if(inward, NULL, {lot})"),
+        "inflow": ("max", "if(inward, struct(stop, event_time), NULL)"),
+        "outflow": ("max", "if(inward, NULL, struct(stop, event_time))"),
     }
-    # A last outflow without a time or an end takes whatever stock remains.
-    ends = lots.where("NOT inward").groupBy(*_HOLDING).agg(
-        *named(start="max(stop)", stop=f"{2**63 - 1}L", inward="false", unfunded="max(unfunded)")
-    )
-    overlaps = running(
-        union_all(lots.where("stop > start"), ends), current, order=["start", "inward"], within=_HOLDING
-    ).selectExpr(
-        *_HOLDING,
-        "unfunded",
-        "greatest(least(coalesce(inflow.stop, 0), coalesce(outflow.stop, 0)) - start, 0) AS amount",
-        "unix_seconds(outflow.event_time) - unix_seconds(inflow.event_time) AS seconds",
-        "inflow.event_time AS since",
-    )
-    by_duration = materialize(
-        overlaps.groupBy(*_HOLDING, "seconds").agg(
-            *named(amount="sum(amount)", unfunded="max(unfunded)", since="min(if(amount > 0, since, NULL))")
+    starts = union_all(lots.where("stop > start"), ends)
+    overlap = "greatest(least(coalesce(inflow.stop, 0), coalesce(outflow.stop, 0)) - start, 0)"
+    held = "unix_seconds(outflow.event_time) - unix_seconds(inflow.event_time)"
+    return (
+        running(starts, current, order=["start", "inward"], within=_HOLDING)
+        .groupBy(*_HOLDING, *named(seconds=held))
+        .agg(
+            *named(
+                amount=f"sum({overlap})",
+                unfunded="max(unfunded)",
+                since=f"min(if({overlap} > 0, inflow.event_time, NULL))",
+            )
         )
     )
-    taken = by_duration.where("seconds IS NOT NULL AND amount > 0").select(*_HOLDING, "seconds", "amount")
+
+
+def _past_half(durations: DataFrame) -> DataFrame:
+    """The durations within which at least half of the taken stock had left."""
+    taken = durations.where("seconds IS NOT NULL AND amount > 0")
     # Starting from minus half of all, the running amount reaches 0 at the median.
     halves = taken.groupBy(*_HOLDING).agg(*named(amount="sum(amount) div 2 - sum(amount)"))
-    past_half = running(
-        union_all(taken, halves), {"excess": ("sum", "amount")}, order=["seconds"], within=_HOLDING
-    ).where("excess >= 0")
-    matched = "coalesce(sum(if(seconds IS NULL, 0, amount)), 0)"
+    excess = {"excess": ("sum", "amount")}
+    counted = running(union_all(taken, halves), excess, order=["seconds"], within=_HOLDING)
+    return counted.where("excess >= 0").selectExpr(*_HOLDING, "seconds AS past_half")
+
+
+def holding_times(legs: DataFrame) -> DataFrame:
+    """Per agent and asset: how much was paid out of stock, and how long that had been held.
+
+    At equal times inflows come first. What the stock cannot cover is `unfunded_amount` for good.
+    The mean and the median are weighted by amount, and null if no stock was ever taken.
+    """
+    durations = materialize(_durations(materialize(_lots(legs))))
+    matched = "sum(if(seconds IS NULL, 0, amount))"
+    unit_seconds = "double(sum(CAST(amount AS DECIMAL(19)) * seconds))"
     return (
-        union_all(by_duration, past_half.selectExpr(*_HOLDING, "seconds AS past_half"))
+        union_all(durations, _past_half(durations))
         .groupBy(*_HOLDING)
         .agg(
             *named(
                 matched_amount=matched,
                 unfunded_amount="max(unfunded)",
                 remaining_amount="sum(if(seconds IS NULL, amount, 0))",
-                mean_seconds=f"try_divide(double(sum(CAST(amount AS DECIMAL(19)) * seconds)), {matched})",
+                mean_seconds=f"try_divide({unit_seconds}, {matched})",
                 median_seconds="min(past_half)",
                 oldest_remaining="min(if(seconds IS NULL, since, NULL))",
             )

@@ -87,7 +87,8 @@ versions AS (
     QUALIFY aa_response_id = max(aa_response_id) OVER () OR period > max(period) OVER (
         ORDER BY aa_response_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 shown AS (
-    SELECT *, inward = bool_or(inward) OVER (PARTITION BY version, period, address, asset) AS counted
+    SELECT *,
+           inward = bool_or(inward) OVER (PARTITION BY version, period, address, asset) AS counted
     FROM versions JOIN legs ON aa_response_id <= version AND period < open_day),
 whole AS (
     SELECT version, period, address, asset,

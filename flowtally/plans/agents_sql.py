@@ -125,7 +125,8 @@ matches AS (
 times AS (
     SELECT address, asset, sum(part * held) / sum(part) AS mean_seconds,
            min(held) FILTER (2 * up_to >= all_taken) AS median_seconds
-    FROM (SELECT *, sum(part) OVER (PARTITION BY address, asset ORDER BY held) AS up_to FROM matches)
+    FROM (
+        SELECT *, sum(part) OVER (PARTITION BY address, asset ORDER BY held) AS up_to FROM matches)
     GROUP BY ALL)
 SELECT l.address, l.asset, max(taken)::BIGINT AS matched_amount,
        (max(paid) - max(taken))::BIGINT AS unfunded_amount,

@@ -125,7 +125,8 @@ def _on_one_clock(inputs: Inputs, instalments: int) -> dict[str, list[DataFrame]
     last_ids = cut_points(calls, "aa_response_id", instalments)
     # Responses carry no arrival time, but none arrives before its trigger was sent.
     fronts = [f"max(if(aa_response_id <= {n}, unix_seconds(event_time), 0))" for n in last_ids]
-    moments = [max(front or 0, first_quote[0] or 0) for front in calls.selectExpr(*fronts).first() or ()]
+    reached = calls.selectExpr(*fronts).first() or ()
+    moments = [max(front or 0, first_quote[0] or 0) for front in reached]
     feeds = {name: split_at(inputs.table(name), time, moments) for name, time in times.items()}
     feeds["responses"] = split_at(inputs.table("responses"), "aa_response_id", last_ids)
     # A check is many files, of which some land only with a further delivery.

@@ -33,9 +33,14 @@ class Ledger:
     narrowed: str | None = None
 
     def __init__(
-        self, responses: DataFrame, units: DataFrame, outputs: DataFrame, narrowed: str | None = None
+        self,
+        responses: DataFrame,
+        units: DataFrame,
+        outputs: DataFrame,
+        narrowed: str | None = None,
     ):
-        self.responses, self.units, self.outputs, self.narrowed = responses, units, outputs, narrowed
+        self.responses, self.units, self.outputs = responses, units, outputs
+        self.narrowed = narrowed
 
     def responses_after(self, cursor: int, up_to: int | None = None) -> DataFrame:
         return responses_after(self.responses, cursor, up_to)
@@ -97,7 +102,8 @@ class StoredLedger(Ledger):
 
     def responses_after(self, cursor: int, up_to: int | None = None) -> DataFrame:
         days = [day for day, newest_id in self._newest_ids().items() if newest_id > cursor]
-        return responses_after(as_input(self.on_days("responses", days), "responses"), cursor, up_to)
+        recent = as_input(self.on_days("responses", days), "responses")
+        return responses_after(recent, cursor, up_to)
 
     def around(self, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows of some responses' units, and of the outputs of those units' days."""
@@ -107,7 +113,8 @@ class StoredLedger(Ledger):
 
     def with_responses(self, responses: DataFrame) -> Ledger:
         units, outputs = self.around(responses)
-        return Ledger(responses, as_input(units, "units"), as_input(outputs, "outputs"), "responses")
+        units, outputs = as_input(units, "units"), as_input(outputs, "outputs")
+        return Ledger(responses, units, outputs, "responses")
 
 
 def as_input(rows: DataFrame, name: str) -> DataFrame:

@@ -103,6 +103,11 @@ def _without(pieces: list[_Piece], names: Collection) -> list[_Piece]:
     return [piece for piece in pieces if piece not in dropped]
 
 
+def _literal(key: str | int) -> str:
+    """A key in SQL. One statement is much quicker to build than thousands of literal columns."""
+    return f"string(X'{key.encode().hex()}')" if isinstance(key, str) else f"{key:d}L"
+
+
 def _bloom_filter_on(column: str | None) -> dict[str, str]:
     """Parquet options for a filter so sharp that `_MAX_PROBES` absent keys rarely open a file."""
     settings = {f"enabled#{column}": "true", f"fpp#{column}": "1e-6", "adaptive.enabled": "true"}
@@ -155,8 +160,7 @@ class PartitionedTable(Table):
         few = [key for (key,) in keys.take(_MAX_PROBES + 1)]
         if len(few) > _MAX_PROBES:
             return rows.join(keys, self.key, "left_semi")
-        literals = (f"string(X'{key.encode().hex()}')" if isinstance(key, str) else f"{key}L" for key in few)
-        return rows.where(f"{self.key} IN ({', '.join(literals)})" if few else "false")
+        return rows.where(f"{self.key} IN ({', '.join(map(_literal, few))})" if few else "false")
 
     def replace_partitions(
         self, rows: DataFrame, state: Mapping[str, Any] = _NO_STATE, **aggregates: str
@@ -187,7 +191,7 @@ class PartitionedTable(Table):
             self._commit([piece for piece in pieces if piece.batch != batch], _NO_STATE)
 
     def _compacted(self, pieces: list[_Piece]) -> list[_Piece]:
-        """Merge pieces of like age, so that a partition's files grow with the log of its batches."""
+        """Merge pieces of like age, so a partition's files grow with the log of its batches."""
         sizes = Counter((piece.merges, piece.partition) for piece in pieces)
         crowded = [piece for piece in pieces if sizes[piece.merges, piece.partition] >= _MAX_PIECES]
         if not crowded:
@@ -200,7 +204,7 @@ class PartitionedTable(Table):
     def _write(
         self, rows: DataFrame, batch: int | None, merges: int, aggregates: Mapping[str, str]
     ) -> tuple[list[_Piece], Metrics]:
-        """Rebalancing splits a busy partition over many tasks and gives a quiet one a single file."""
+        """Rebalancing splits a busy partition over many tasks and gives a quiet one one file."""
         folder, observation = f"write=w{uuid.uuid4().hex}", Observation()
         found = f"collect_set(struct({', '.join(self.partition_by)}))"
         (
@@ -217,7 +221,7 @@ class PartitionedTable(Table):
 
     def _read(self, pieces: Collection[_Piece]) -> DataFrame:
         def location(piece: _Piece) -> str:
-            levels = (f"{column}={value}" for column, value in zip(self.partition_by, piece.partition))
+            levels = map("{}={}".format, self.partition_by, piece.partition)
             return "/".join([self.path, piece.folder, *levels])
 
         return self._scan([location(piece) for piece in pieces], basePath=self.path)
@@ -232,7 +236,7 @@ class PartitionedTable(Table):
 
 @dataclass(frozen=True)
 class BatchLog(Table):
-    """An append-only table with a folder for each numbered batch, which other streams can follow."""
+    """An append-only table with a folder for each numbered batch, which streams can follow."""
 
     def has(self, batch: int) -> bool:
         return bool(files.matching(self.spark, f"{self.path}/batch={batch}"))
@@ -243,8 +247,12 @@ class BatchLog(Table):
         Spark stages the folder and moves it into place only after every task has succeeded.
         """
         if not self.has(batch):
-            writer = rows.withColumn("batch", F.lit(batch)).selectExpr(*self.columns).write
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "batch")
+            (
+                rows.withColumn("batch", F.lit(batch))
+                .selectExpr(*self.columns)
+                .write.option("partitionOverwriteMode", "dynamic")
+                .parquet(self.path, mode="overwrite", partitionBy="batch")
+            )
 
     def read(self) -> DataFrame:
         return self._scan(files.matching(self.spark, self.path))

@@ -46,7 +46,8 @@ def _process(
     if (now_open := seen["open"]) > was_open:
         days = range(grain.day_of(was_open), grain.day_of(now_open) + 1)
         closed = tallies.read_partitions([day for (day,) in tallies.partitions() if day in days])
-        rollup = merge_flows(add_up_tallies(closed.where(f"period BETWEEN {was_open} AND {now_open - 1}")))
+        closed = closed.where(f"period >= {was_open} AND period < {now_open}")
+        rollup = merge_flows(add_up_tallies(closed))
         rows = as_stored(value_activity(rollup, pricing.expecting(closed), grain), grain)
         published.append(rows, batch, state={"batch": batch, "open_from": now_open})
 

@@ -18,7 +18,7 @@ def only(inputs, wanted):
     return Ledger(*(inputs.table(name).where(str(name == wanted)) for name in LEDGER_TABLES))
 
 
-def test_instalments_are_stored_once_in_any_order_and_across_a_stop(make_inputs, store, monkeypatch):
+def test_instalments_are_stored_once_in_any_order_despite_a_stop(make_inputs, store, monkeypatch):
     outputs = [*TABLES["outputs"], *[("ghost", "A", None, 5)] * 2]
     inputs = make_inputs(outputs=outputs)
     ingest(only(inputs, "outputs"), store, 2)
@@ -36,7 +36,11 @@ def test_instalments_are_stored_once_in_any_order_and_across_a_stop(make_inputs,
     assert_rows(StoredLedger(store.ledger).outputs, outputs)
     assert_rows(
         control_totals(store),
-        [(DAY, 9, 6, 13, 11, 3_990_000_016, 6), (DAY + 1, 1, 1, 1, 1, 10**9, 7), (None, 0, 0, 2, 0, 10, 0)],
+        [
+            (DAY, 9, 6, 13, 11, 3_990_000_016, 6),
+            (DAY + 1, 1, 1, 1, 1, 10**9, 7),
+            (None, 0, 0, 2, 0, 10, 0),
+        ],
     )
 
 

@@ -114,7 +114,8 @@ def stopped_at_commit(monkeypatch, table, after=False):
 
 
 def test_a_stop_inside_a_republish_leaves_the_old_day(make_inputs, pricing, store, monkeypatch):
-    ledger, table = make_inputs(responses=[*RESPONSES, LATE_RESPONSE]).ledger(), store.activity(HOURLY)
+    ledger = make_inputs(responses=[*RESPONSES, LATE_RESPONSE]).ledger()
+    table = store.activity(HOURLY)
     refresh_activity(ledger, pricing, store, HOURLY, up_to=7)
     earlier_reader = table.read()
     with stopped_at_commit(monkeypatch, table):
@@ -164,7 +165,7 @@ def test_published_versions_stay_as_they_stood(make_inputs, pricing, store, monk
 
 
 @pytest.mark.parametrize("name", ["outputs", "balances", "metadata_fetches"])
-def test_catching_up_rejects_a_missing_column_before_it_writes(spark, worked, store, tmp_path, name):
+def test_catching_up_writes_nothing_if_a_column_is_missing(spark, worked, store, tmp_path, name):
     worked.table(name).drop("asset").write.parquet(faulty := str(tmp_path / name))
     with pytest.raises(InputError, match=f"{name}.asset is missing"):
         catch_up(Inputs(spark, worked.root, {name: faulty}), store)

@@ -44,11 +44,12 @@ def test_hot_keys_of_stored_facts_are_joined_apart(facts, names):
     assert_whole_and_spread(join_skewed(facts, names, "asset"))
 
 
-def test_salting_finds_every_pair_once(facts, names):
+def test_salting_finds_every_pair_once(spark, facts, names):
     twice = names.union(names)
-    joined = join_salted(facts, twice, ["asset"], hot_keys(facts, "asset"))
-    assert_rows(joined, facts.join(twice, "asset").collect())
-    assert joined.groupBy(F.spark_partition_id()).count().where("count >= 2000").isEmpty()
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        joined = join_salted(facts, twice, ["asset"], hot_keys(facts, "asset"))
+        assert_rows(joined, facts.join(twice, "asset").collect())
+        assert joined.groupBy(F.spark_partition_id()).count().where("count >= 2000").isEmpty()
 
 
 def test_only_few_rows_are_broadcast(facts, names):

@@ -188,7 +188,8 @@ def test_implied_prices_come_close_to_quotes_that_were_held_back(spark, sample_d
     quotes = dict(pricing.rates.where("rate > 0").collect())
     native_only = replace(pricing, rates=pricing.rates.where("pair = 'GBYTE_USD'"))
     implied = implied_token_prices(flow_legs(inputs.ledger()), native_only)
-    rows = [r for r in implied.where("decimals IS NOT NULL").collect() if f"{r.asset}_USD" in quotes]
+    listed = implied.where("decimals IS NOT NULL").collect()
+    rows = [row for row in listed if f"{row.asset}_USD" in quotes]
     errors = np.abs(np.log([row.usd_price / quotes[f"{row.asset}_USD"] for row in rows]))
     is_thin = np.array([row.thin for row in rows])
     assert is_thin.mean() <= 0.5

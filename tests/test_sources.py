@@ -75,7 +75,7 @@ def test_rows_are_found_by_few_keys_or_by_many(spark, tmp_path, monkeypatch, pro
     monkeypatch.setattr(tables, "_MAX_PROBES", probes)
     schema = "name STRING, kind STRING"
     table = PartitionedTable(spark, str(tmp_path / "t"), schema, ("kind",), key="name")
-    rows = spark.createDataFrame([("é'", "a"), ("", "a"), ("x", "a"), ("y", "b"), (None, "a")], schema)
+    rows = spark.createDataFrame(zip(["é'", "", "x", None, "y"], "aaaab"), schema)
     table.append(rows, 0)
     found = table.find(rows.where("name IS DISTINCT FROM 'x'").select("name"), within="a")
     assert_rows(found, [("é'", "a"), ("", "a")])

@@ -28,12 +28,13 @@ def unit_by_unit(legs):
 @pytest.mark.usefixtures("large_cluster_plans")
 def test_holding_times_equal_a_queue_of_single_units(spark):
     random = Random(23)
-    agents = ["busy"] * 60 + [str(number) for number in range(60)]
+    pick, agents = random.choice, ["busy"] * 60 + [str(number) for number in range(60)]
     legs = [
-        (random.randrange(60), random.choice(["in", "out"]), random.choice(agents), asset, random.randint(1, 9))
+        (pick(range(60)), pick(["in", "out"]), pick(agents), asset, pick(range(1, 10)))
         for asset in [None, "tok"] * 300
     ]
     schema = "second BIGINT, direction STRING, address STRING, asset STRING, amount BIGINT"
-    rows = spark.createDataFrame(legs, schema).selectExpr("*", "timestamp_seconds(second) AS event_time")
-    found = holding_times(rows)
-    assert_rows(found.selectExpr(*found.columns[:-1], "unix_seconds(oldest_remaining)"), unit_by_unit(legs))
+    rows = spark.createDataFrame(legs, schema)
+    found = holding_times(rows.selectExpr("*", "timestamp_seconds(second) AS event_time"))
+    found = found.selectExpr(*found.columns[:-1], "unix_seconds(oldest_remaining)")
+    assert_rows(found, unit_by_unit(legs))
