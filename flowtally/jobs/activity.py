@@ -21,7 +21,6 @@ from flowtally.operators.activity import (
     USD_AMOUNTS,
     activity_rollup,
     add_up_tallies,
-    before_period,
     merge_flows,
     sender_tallies,
     value_activity,
@@ -41,6 +40,12 @@ def as_stored(activity: DataFrame, grain: Grain) -> DataFrame:
     return with_write_time(activity).withColumn("day", period_day("period", grain))
 
 
+def batch_tallies(legs: DataFrame, grain: Grain, batch: int) -> DataFrame:
+    """The sender tallies of one batch of legs, as they are stored."""
+    filed = {"day": period_day("period", grain), "batch": F.lit(batch).cast("long")}
+    return sender_tallies(legs, grain).withColumns(filed)
+
+
 def _merge(
     stored: DataFrame, fresh: DataFrame, compared: Sequence[str] = (*AMOUNTS, *COUNTERS)
 ) -> DataFrame:
@@ -98,9 +103,7 @@ class ActivityUpdater:
     def add(self, legs: DataFrame, pricing: Pricing, batch: int) -> Update:
         """Store a batch's tallies and publish what they change. Safe to repeat until `commit`."""
         grain, was_open = self._grain, self._open_period
-        tallies = sender_tallies(legs, grain).withColumns(
-            {"day": period_day("period", grain), "batch": F.lit(batch).cast("long")}
-        )
+        tallies = batch_tallies(legs, grain, batch)
         periods = self._tallies.append(tallies, batch, periods="collect_set(period)")["periods"]
         periods = {*periods, was_open} - {None}
         now_open = max(periods, default=None)

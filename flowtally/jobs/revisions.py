@@ -5,7 +5,6 @@ It is named by that response's id and holds the closed days of the responses up
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named, sums
 from flowtally.functions.periods import DAILY, period_of

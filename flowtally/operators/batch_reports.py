@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named, sums
 from flowtally.functions.money import usd_sums
-from flowtally.operators.activity import AMOUNTS, COUNTERS, KEY, MEASURES, USD_AMOUNTS
+from flowtally.operators.activity import AMOUNTS, COUNTERS, KEY, MEASURES
 from flowtally.operators.catalog import enrich
 from flowtally.operators.joins import hot_keys, join_skewed, union_all
 from flowtally.operators.requests import TIMEFRAME, with_selection

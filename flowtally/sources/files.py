@@ -21,6 +21,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder last changed, in epoch milliseconds; None if there is none."""
+    file_system, location = _locate(spark, path)
+    statuses = file_system.globStatus(location) or ()
+    return max((status.getModificationTime() for status in statuses), default=None)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,16 @@ def verify_columns(name: str, rows: DataFrame) -> None:
         raise InputError("; ".join(problems))
 
 
+@lru_cache(maxsize=256)
+def _verify_files(spark: SparkSession, name: str, path: str, _modified_at: int | None) -> None:
+    """Reading a schema takes a Spark job, so an unchanged table is verified only once."""
+    try:
+        verify_columns(name, spark.read.parquet(path))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder with one Parquet file or folder per input table, named `<table>.parquet`.
@@ -39,14 +50,13 @@ class Inputs:
     `locations` gives the paths of any tables that lie elsewhere, or `table:NAME` for one in Spark's
     catalogue, which may be bucketed. Under `ledger` it can name a store with an ingested ledger.
 
-    A table is verified when it is first opened. A read with a declared schema would fill a missing
+    A table is verified when it is opened. A read with a declared schema would fill a missing
     column with nulls, which for `asset` quietly turns every payment into one in the native coin.
     """
 
     spark: SparkSession
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
-    _verified: set[str] = field(default_factory=set, compare=False, repr=False)
 
     def path(self, name: str) -> str:
         return self.locations.get(name, f"{self.root}/{name}.parquet")
@@ -54,7 +64,7 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         self.verify(name)
         if self.path(name).startswith(_CATALOG_TABLE):
-            return as_input(self._as_found(name), name)
+            return as_input(self._catalog_table(name), name)
         return as_input(self.spark.read.schema(INPUTS[name]).parquet(self.path(name)), name)
 
     def stream(self, name: str) -> DataFrame:
@@ -64,28 +74,27 @@ class Inputs:
         self.verify(name)
         return self.spark.readStream.schema(INPUTS[name]).parquet(self.path(name))
 
+    @property
+    def raw_ledger_tables(self) -> tuple[str, ...]:
+        """The input tables that `ledger` reads; an ingested one was verified as it was stored."""
+        return () if "ledger" in self.locations else LEDGER_TABLES
+
     def ledger(self) -> Ledger:
-        if "ledger" in self.locations:
-            return StoredLedger(Store(self.spark, self.locations["ledger"]).ledger)
-        return Ledger(*map(self.table, LEDGER_TABLES))
+        if self.raw_ledger_tables:
+            return Ledger(*map(self.table, self.raw_ledger_tables))
+        return StoredLedger(Store(self.spark, self.locations["ledger"]).ledger)
 
     def verify(self, *names: str) -> None:
         """Check some tables now, before a job writes anything. One without files yet passes."""
         for name in names:
             path = self.path(name)
-            if path in self._verified or "ledger" in self.locations and name in LEDGER_TABLES[1:]:
-                continue
-            try:
-                verify_columns(name, self._as_found(name))
-                self._verified.add(path)
-            except AnalysisException as error:
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
-
-    def _as_found(self, name: str) -> DataFrame:
-        if self.path(name).startswith(_CATALOG_TABLE):
-            return self.spark.table(self.path(name).removeprefix(_CATALOG_TABLE))
-        return self.spark.read.parquet(self.path(name))
+            if path.startswith(_CATALOG_TABLE):
+                verify_columns(name, self._catalog_table(name))
+            else:
+                _verify_files(self.spark, name, path, files.modified_at(self.spark, path))
+
+    def _catalog_table(self, name: str) -> DataFrame:
+        return self.spark.table(self.path(name).removeprefix(_CATALOG_TABLE))
 
 
 def require_rows(table: DataFrame, what: str) -> None:

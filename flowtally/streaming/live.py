@@ -59,7 +59,7 @@ def start_live(inputs: Inputs, store: Store, every: str | None = None) -> Stream
     row; only a late response has its own row written, and valued, again. A balance check may
     land in pieces. The service does not start before there are quotes and a catalogue.
     """
-    inputs.verify("units", "outputs", "asset_definitions")
+    inputs.verify("asset_definitions", *inputs.raw_ledger_tables)
     require_rows(inputs.table("rate_history"), "exchange rates")
     require_rows(inputs.table("asset_metadata"), "asset metadata")
     writer = interleave(inputs, FEEDS).writeStream.foreachBatch(partial(_process, inputs, store))

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.functions.periods import Grain, period_day, period_of
-from flowtally.jobs.activity import as_stored
-from flowtally.operators.activity import add_up_tallies, merge_flows, sender_tallies, value_activity
+from flowtally.functions.periods import Grain, period_of
+from flowtally.jobs.activity import as_stored, batch_tallies
+from flowtally.operators.activity import add_up_tallies, merge_flows, value_activity
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.scratch import materialize_with
@@ -40,8 +40,7 @@ def _process(
         return
     if seen["late"]:
         store.late_legs(grain).write(legs.where(is_late), batch)
-    in_time = sender_tallies(legs.where(~is_late), grain)
-    tallies.append(in_time.withColumn("day", period_day("period", grain)), batch)
+    tallies.append(batch_tallies(legs.where(~is_late), grain, batch), batch)
 
     if (now_open := seen["open"]) > was_open:
         days = range(grain.day_of(was_open), grain.day_of(now_open) + 1)
