@@ -1,4 +1,6 @@
-"""Shorthand for naming the columns of a projection or an aggregation."""
+"""Shorthand for the columns of a projection, an aggregation or a filter."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +17,11 @@ def named(**expressions: str | Column) -> list[Column]:
 def sums(*names: str) -> list[Column]:
     """The sum of each column, under the column's own name."""
     return named(**{name: f"sum({name})" for name in names})
+
+
+def is_in(value: str, keys: Iterable[str | int]) -> Column:
+    """`isin` as a single SQL expression, which is far quicker to build for thousands of keys."""
+    listed = ", ".join(
+        f"string(X'{key.encode().hex()}')" if isinstance(key, str) else f"{key:d}L" for key in keys
+    )
+    return F.expr(f"{value} IN ({listed})" if listed else "false")

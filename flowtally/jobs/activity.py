@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.functions.columns import is_in
 from flowtally.functions.periods import Grain, closing_hour, period_day
 from flowtally.operators.activity import (
     AMOUNTS,
@@ -125,8 +126,7 @@ class ActivityUpdater:
         Stored rows whose flows are unchanged keep the values they were given.
         """
         grain, days = self._grain, set(map(self._grain.day_of, periods))
-        listed = ", ".join(map(str, sorted(periods)))
-        tallies = self._tallies.read_partitions(days).where(f"period IN ({listed})")
+        tallies = self._tallies.read_partitions(days).where(is_in("period", periods))
         if self._open_period is not None and min(periods) < self._open_period:
             is_repair = F.col("period") < self._open_period
             touched = tallies.where(is_repair).where(f"batch = {batch}").select(*KEY).distinct()

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.functions.columns import is_in
+
 MAX_BROADCAST_ROWS = 150_000
 
 _HOT_KEYS = 100
@@ -40,8 +42,7 @@ def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
 
 
 def _among(hot: Sequence[int], *keys: str) -> Column:
-    listed = ", ".join(f"{key}L" for key in hot)
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})" if hot else "false")
+    return is_in(f"xxhash64({', '.join(keys)})", hot)
 
 
 def join_skewed(

@@ -4,15 +4,16 @@ Of two quotes for a pair, the one that took effect later counts; for the same mo
 that arrived later is a correction and counts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.functions.columns import named
+from flowtally.functions.columns import is_in, named
 from flowtally.functions.money import usable_rate
-from flowtally.functions.periods import DAILY, HOURLY, period_of, period_start
+from flowtally.functions.periods import DAILY, HOURLY, HOURS_PER_DAY, period_of, period_start
 from flowtally.operators.joins import union_all
 
 _QUOTE = "struct(valid_from, quote_id, rate)"
+_MAX_LISTED_PAIRS = 2_000
 _MICROS_PER_MINUTE = 60 * 10**6
 _MICROS_PER_DAY = DAILY.unit_seconds * 10**6
 
@@ -26,6 +27,30 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
+def _relevant_quotes(wanted: DataFrame, quotes: DataFrame) -> tuple[DataFrame, int]:
+    """The feed under filters that reach its scan but lose no wanted rate, and the first hour.
+
+    For a batch with few pairs, old quotes are only read for those not quoted on the day before it.
+    """
+
+    def by_hour(hour: int) -> Column:
+        return F.col("valid_from") <= period_start(f"{hour}L", HOURLY)
+
+    span = (F.min("rate_hour"), F.max("rate_hour"))
+    spans = wanted.groupBy("pair").agg(*span).take(_MAX_LISTED_PAIRS + 1)
+    if not spans:
+        return quotes.limit(0), 0
+    if len(spans) > _MAX_LISTED_PAIRS:
+        earliest, latest = wanted.agg(*span).first()
+        return quotes.where(by_hour(latest)), earliest
+    pairs, firsts, lasts = zip(*spans)
+    earliest = min(firsts)
+    is_recent = ~by_hour(earliest - HOURS_PER_DAY) & is_in("pair", pairs)
+    quoted = quotes.where(is_recent & by_hour(earliest)).select("pair").distinct().collect()
+    is_stale = is_in("pair", set(pairs) - {pair for (pair,) in quoted})
+    return quotes.where(by_hour(max(lasts)) & (is_recent | is_stale)), earliest
+
+
 def rates_at(wanted: DataFrame, quotes: DataFrame) -> DataFrame:
     """For each distinct row with a `pair`, the `rate` in force as its epoch `rate_hour` starts.
 
@@ -35,13 +60,9 @@ def rates_at(wanted: DataFrame, quotes: DataFrame) -> DataFrame:
     in for a null one.
     """
     first_hour = period_of("valid_from - INTERVAL 1 MICROSECOND", HOURLY) + 1
-    span = wanted.agg(F.min("rate_hour"), F.max("rate_hour")).first()
-    earliest, latest = (hour or 0 for hour in span)
-    offered = (
-        quotes.where(F.col("valid_from") <= period_start(f"{latest}L", HOURLY))
-        .groupBy("pair", *named(rate_hour=F.greatest(first_hour, F.lit(earliest))))
-        .agg(*named(quote=f"max({_QUOTE})"))
-    )
+    relevant, earliest = _relevant_quotes(wanted, quotes)
+    hour = named(rate_hour=F.greatest(first_hour, F.lit(earliest)))
+    offered = relevant.groupBy("pair", *hour).agg(*named(quote=f"max({_QUOTE})"))
     in_force = "last(quote, true) OVER (PARTITION BY pair ORDER BY rate_hour, quote IS NULL)"
     return (
         union_all(offered, wanted.distinct())

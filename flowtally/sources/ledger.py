@@ -92,7 +92,8 @@ class StoredLedger(Ledger):
         all of history, where Bloom filters spare most files.
         """
         newest = self._newest_ids()
-        recent = self.on_days("units", sorted(newest, key=newest.get)[-_RECENT_DAYS:])
+        days = sorted(newest.keys() - {UNDATED}, key=newest.get)
+        recent = self.on_days("units", days[-_RECENT_DAYS:])
         older = self.table.find(wanted.join(recent, "unit", "left_anti"), within="units")
         return recent.join(wanted, "unit", "left_semi").unionByName(older)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowtally.functions.columns import named
+from flowtally.functions.columns import is_in, named
 from flowtally.sources import files
 from flowtally.sources.scratch import Metrics
 
@@ -103,11 +103,6 @@ def _without(pieces: list[_Piece], names: Collection) -> list[_Piece]:
     return [piece for piece in pieces if piece not in dropped]
 
 
-def _literal(key: str | int) -> str:
-    """A key in SQL. One statement is much quicker to build than thousands of literal columns."""
-    return f"string(X'{key.encode().hex()}')" if isinstance(key, str) else f"{key:d}L"
-
-
 def _bloom_filter_on(column: str | None) -> dict[str, str]:
     """Parquet options for a filter so sharp that `_MAX_PROBES` absent keys rarely open a file."""
     settings = {f"enabled#{column}": "true", f"fpp#{column}": "1e-6", "adaptive.enabled": "true"}
@@ -160,7 +155,7 @@ class PartitionedTable(Table):
         few = [key for (key,) in keys.take(_MAX_PROBES + 1)]
         if len(few) > _MAX_PROBES:
             return rows.join(keys, self.key, "left_semi")
-        return rows.where(f"{self.key} IN ({', '.join(map(_literal, few))})" if few else "false")
+        return rows.where(is_in(self.key, few))
 
     def replace_partitions(
         self, rows: DataFrame, state: Mapping[str, Any] = _NO_STATE, **aggregates: str

@@ -59,7 +59,9 @@ def test_filters_on_the_view_reach_the_ledger(worked, pricing):
         reports.top_assets_by_inflow,
     ],
 )
-def test_reports_filter_the_ledger_before_they_join_it(spark, worked, large_cluster_plans, report):
+@pytest.mark.usefixtures("large_cluster_plans")
+def test_reports_filter_the_ledger_before_they_join_it(spark, worked, monkeypatch, report):
+    monkeypatch.setenv("FLOWTALLY_NOW", at(START + 86400).isoformat())
     plan = plan_of(report(spark, worked.root))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp,.*LessThan\(timestamp,", plan)
     assert not re.search(r"hashpartitioning\(\w*unit#", plan)
