@@ -6,7 +6,7 @@ hash, its *key*, in the low ones. Sorting tokens thus sorts by rarity. Most shin
 set alone; they come first in the order and can match nothing, so they get no token.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +20,13 @@ from xxhash import xxh3_64_intdigest
 from flowtally.functions.columns import named
 from flowtally.llm.tasks import map_slices, text_or_empty
 from flowtally.llm.words import Ragged, shingle_sets
+from flowtally.operators.joins import union_all
 from flowtally.sources.scratch import release_shuffles, scratch_table, scratch_table_with
 
 _SHINGLES_PER_TASK = 1_500_000
+_BLOCK = "bucket INT, set_ids ARRAY<BIGINT>, lengths ARRAY<INT>, packed BINARY"
 
+_TOKEN_BYTES = 8
 _KEY_BYTES = 6
 _KEY_BITS = 8 * _KEY_BYTES
 _STEPS_PER_DOUBLING = 512
@@ -92,42 +95,58 @@ def _crowded_keys(described: DataFrame) -> pd.Series:
     return pd.Series(crowded["holders"].to_numpy(), crowded["key"].to_numpy())
 
 
-def _pack(texts: pa.Array, width: int, buckets: int, crowded: pd.Series) -> dict:
-    """One block per bucket, of sets and their keys there. Crowded keys are dealt by set."""
-    sets = shingle_sets(texts, width)
-    set_ids = _set_ids(sets)
-    sets = _without_copies(sets, set_ids)
-    keys = _keys(sets.values)
-    is_crowded = crowded.index.get_indexer(keys) >= 0
-    dealt_by = np.where(is_crowded, set_ids.view(np.uint64)[sets.rows], sets.values)
-    bucket = (dealt_by % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-
-    cells = bucket[order].astype(np.int64) * len(set_ids) + sets.rows[order]
+def _blocks(set_ids: np.ndarray, held: Ragged, buckets: np.ndarray, value_bytes: int) -> dict:
+    """One row for each bucket that values go to: the sets with values there, and those values."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    cells = buckets[order].astype(np.int64) * len(set_ids) + held.rows[order]
     starts = np.flatnonzero(np.diff(cells, prepend=-1))
     run_buckets, run_sets = np.divmod(cells[starts], len(set_ids))
     used, first_runs, runs = np.unique(run_buckets, return_index=True, return_counts=True)
-    packed = keys[order].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
+    packed = held.values[order].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :value_bytes]
     blocks = [block.tobytes() for block in np.split(packed, starts[first_runs])[1:]]
     return {
         "bucket": used.astype(np.int32),
         "set_ids": Ragged(set_ids[run_sets], runs).to_arrow(),
-        "lengths": Ragged(np.diff(starts, append=len(keys)).astype(np.int32), runs).to_arrow(),
-        "keys": pa.array(blocks, pa.binary()),
+        "lengths": Ragged(np.diff(starts, append=len(cells)).astype(np.int32), runs).to_arrow(),
+        "packed": pa.array(blocks, pa.binary()),
     }
 
 
-def _shared_tokens(blocks: list[pa.RecordBatch], crowded: pd.Series) -> Iterator[pa.RecordBatch]:
-    """Count the keys of one bucket, and give each set the tokens of those that it shares."""
-    if not blocks:
-        return
-    bucket = pa.Table.from_batches(blocks)
-    set_ids = pc.list_flatten(bucket["set_ids"]).to_numpy()
-    lengths = pc.list_flatten(bucket["lengths"]).to_numpy()
-    packed = np.frombuffer(b"".join(bucket["keys"].to_pylist()), np.uint8).reshape(-1, _KEY_BYTES)
-    keys = np.pad(packed, [(0, 0), (0, 8 - _KEY_BYTES)]).view("<i8").ravel()
-    held = _without_copies(Ragged(keys, lengths), set_ids)
+def _unpack(blocks: pa.Table, value_bytes: int) -> tuple[np.ndarray, Ragged]:
+    """The sets in some `_blocks`, once for each block that has them, and their values."""
+    packed = np.frombuffer(b"".join(blocks["packed"].drop_null().to_pylist()), np.uint8)
+    values = np.pad(packed.reshape(-1, value_bytes), [(0, 0), (0, 8 - value_bytes)]).view("<i8")
+    set_ids, lengths = (pc.list_flatten(blocks[name]).to_numpy() for name in ("set_ids", "lengths"))
+    return set_ids, Ragged(values.ravel(), lengths)
+
+
+def _by_bucket(
+    blocks: DataFrame, buckets: int, function: Callable[[pa.Table], dict], schema: str
+) -> DataFrame:
+    """Give all rows of each `bucket` to `function`, in a task of its own."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            yield pa.record_batch(function(pa.Table.from_batches(received)))
+
+    return blocks.repartitionById(buckets, "bucket").mapInArrow(apply, schema)
+
 
+def _send_keys(texts: pa.Array, width: int, buckets: int, crowded: pd.Series) -> dict:
+    """Deal keys to the buckets that count them. Crowded keys need no count and go by their set."""
+    sets = shingle_sets(texts, width)
+    set_ids = _set_ids(sets)
+    sets = _without_copies(sets, set_ids)
+    keys = Ragged(_keys(sets.values), sets.lengths)
+    is_crowded = crowded.index.get_indexer(keys.values) >= 0
+    dealt_by = np.where(is_crowded, set_ids.view(np.uint64)[keys.rows], sets.values)
+    return _blocks(set_ids, keys, dealt_by % np.uint64(buckets), _KEY_BYTES)
+
+
+def _send_tokens(blocks: pa.Table, buckets: int, crowded: pd.Series) -> dict:
+    """Count the keys of one bucket, and deal the tokens of the shared ones by their set."""
+    set_ids, held = _unpack(blocks, _KEY_BYTES)
+    held = _without_copies(held, set_ids)
     distinct, counts = np.unique(held.values, return_counts=True)
     holders = pd.concat([crowded, pd.Series(counts[counts > 1], distinct[counts > 1])])
     holders = holders[~holders.index.duplicated()]
@@ -136,9 +155,20 @@ def _shared_tokens(blocks: list[pa.RecordBatch], crowded: pd.Series) -> Iterator
 
     found = holders.index.get_indexer(held.values)
     shared = Ragged(found, held.lengths).where(found >= 0)
-    shares = shared.lengths > 0
-    lists = Ragged(tokens[shared.values], shared.lengths[shares]).to_arrow()
-    yield pa.record_batch({"set_id": set_ids[shares], "tokens": lists})
+    shared = Ragged(tokens[shared.values], shared.lengths)
+    return _blocks(set_ids, shared, (set_ids % buckets)[shared.rows], _TOKEN_BYTES)
+
+
+def _gather_tokens(blocks_and_sizes: pa.Table) -> dict:
+    """Each set of a bucket with its size and all its tokens in order."""
+    sizes = blocks_and_sizes.select(["set_id", "n_shingles"]).drop_null()
+    set_ids, pieces = _unpack(blocks_and_sizes, _TOKEN_BYTES)
+    owners = pd.Index(sizes["set_id"].to_numpy()).get_indexer(set_ids)[pieces.rows]
+    lengths = np.bincount(owners, minlength=len(sizes))
+    tokens = Ragged(pieces.values[np.argsort(owners)], lengths).sorted()
+    return {name: sizes[name].to_numpy() for name in sizes.column_names} | {
+        "tokens": tokens.to_arrow()
+    }
 
 
 def order_shingles(documents: DataFrame, width: int, keep: str) -> OrderedSets:
@@ -158,23 +188,19 @@ def order_shingles(documents: DataFrame, width: int, keep: str) -> OrderedSets:
     )
     crowded = spark.sparkContext.broadcast(_crowded_keys(described))
     buckets = seen["shingles"] // _SHINGLES_PER_TASK + 1
-    tokens = (
-        map_slices(
-            texts.select("text"),
-            lambda rows: _pack(rows["text"], width, buckets, crowded.value),
-            "bucket INT, set_ids ARRAY<BIGINT>, lengths ARRAY<INT>, keys BINARY",
-        )
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(
-            lambda blocks: _shared_tokens(list(blocks), crowded.value),
-            "set_id BIGINT, tokens ARRAY<BIGINT>",
-        )
-        # A task has one row per set, so there is nothing to combine before the shuffle.
-        .repartition("set_id")
-        .groupBy("set_id")
-        .agg(*named(tokens="sort_array(flatten(collect_list(tokens)))"))
+    keys = map_slices(
+        texts.select("text"),
+        lambda rows: _send_keys(rows["text"], width, buckets, crowded.value),
+        _BLOCK,
+    )
+    tokens = _by_bucket(
+        keys, buckets, lambda blocks: _send_tokens(blocks, buckets, crowded.value), _BLOCK
+    )
+    sizes = described.groupBy("set_id").agg(
+        *named(n_shingles="max(n_shingles)", bucket=f"int(pmod(set_id, {buckets}))")
     )
-    sizes = described.groupBy("set_id").agg(*named(n_shingles="max(n_shingles)"))
-    sets = scratch_table(sizes.join(tokens, "set_id").where(keep))
+    schema = "set_id BIGINT, n_shingles BIGINT, tokens ARRAY<BIGINT>"
+    gathered = _by_bucket(union_all(tokens, sizes), buckets, _gather_tokens, schema)
+    sets = scratch_table(gathered.where(keep))
     release_shuffles(spark)
     return OrderedSets(described.drop("repeats"), sets)

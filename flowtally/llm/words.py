@@ -54,11 +54,15 @@ class Ragged:
         """Add up one term per value, by row."""
         return np.bincount(self.rows, terms, len(self.lengths)).astype(np.float64)
 
-    def distinct(self) -> "Ragged":
-        """Each row as a sorted set."""
+    def sorted(self) -> "Ragged":
         ordered = Ragged(self.values.copy(), self.lengths)
         for row in ordered.lists():
             row.sort()
+        return ordered
+
+    def distinct(self) -> "Ragged":
+        """Each row as a sorted set."""
+        ordered = self.sorted()
         is_new = np.ones(len(self.values), bool)
         is_new[1:] = ordered.values[1:] != ordered.values[:-1]
         is_new[ordered.offsets[:-1][self.lengths > 0]] = True
