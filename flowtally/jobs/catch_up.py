@@ -10,12 +10,12 @@ from flowtally.functions.money import usd_sum
 from flowtally.functions.periods import DAILY, HOURLY
 from flowtally.jobs.activity import ActivityUpdater
 from flowtally.jobs.catalog import add_missing_tokens, current_catalog
-from flowtally.jobs.parallel import side_by_side
 from flowtally.jobs.snapshots import snapshot_if_due
 from flowtally.operators.catalog import distinct_assets
 from flowtally.operators.flows import flow_legs, high_water_mark
 from flowtally.operators.joins import union_all
 from flowtally.operators.valuation import CurrentPricing
+from flowtally.parallel import side_by_side
 from flowtally.sources.inputs import Inputs, require_rows
 from flowtally.sources.ledger import responses_after
 from flowtally.sources.scratch import materialize

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from flowtally.functions.columns import named
 from flowtally.functions.money import usd_sum
 from flowtally.functions.periods import DAILY, HOURLY
-from flowtally.jobs.parallel import side_by_side
 from flowtally.operators import batch_rankings, batch_reports
 from flowtally.operators.joins import union_all
 from flowtally.operators.requests import REPORTS, with_status
+from flowtally.parallel import side_by_side
 from flowtally.sources.store import Store
 
 # An answer is summarised by the first of these columns that it has.

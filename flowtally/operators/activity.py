@@ -12,6 +12,7 @@ splits a busy agent by sender and counts distinct users without collecting them.
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from flowtally.functions.periods import (
 )
 from flowtally.operators.flows import flow_legs, legs_in_one_pass, with_trigger_time
 from flowtally.operators.valuation import Pricing
+from flowtally.parallel import side_by_side
 from flowtally.sources.ledger import Ledger
 from flowtally.sources.scratch import materialize_with
 
@@ -175,8 +177,9 @@ def activity_view(
     part = ledger.between(since, until)
     if address is not None:
         part = part.with_responses(part.responses.where(F.col("aa_address") == address))
-    rollup = merge_flows(sender_tallies(flow_legs(part), grain))
-    closed = before_period(rollup, open_period(ledger.between(since), grain))
+    probes = [partial(flow_legs, part), partial(open_period, ledger.between(since), grain)]
+    legs, newest = side_by_side(ledger.units.sparkSession, probes)
+    closed = before_period(merge_flows(sender_tallies(legs, grain)), newest)
     return value_activity(closed, pricing, grain)
 
 

@@ -2,17 +2,17 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> None:
-    """Run steps that write different tables, wait for all of them, and raise the first failure.
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Any]]) -> list[Any]:
+    """Run independent steps, wait for all, and return their results or raise the first failure.
 
-    A small update cannot keep a cluster busy, so several of them finish sooner together.
+    A small step cannot keep a cluster busy, so several of them finish sooner together.
     """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]

@@ -17,6 +17,10 @@ SETTINGS = {
     # that costs the next step a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch is often a little data in many partitions, whose files are best written in parallel
+    # and listed without a job of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state can outgrow the heap, so it lives on disk.

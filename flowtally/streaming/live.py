@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from flowtally.functions.periods import DAILY, HOURLY, Grain
 from flowtally.jobs.activity import ActivityUpdater
 from flowtally.jobs.catalog import apply_fetches
-from flowtally.jobs.parallel import side_by_side
 from flowtally.jobs.snapshots import snapshot_pieces
 from flowtally.operators.flows import flow_legs
 from flowtally.operators.valuation import CurrentPricing
+from flowtally.parallel import side_by_side
 from flowtally.sources.inputs import Inputs, require_rows
 from flowtally.sources.scratch import materialize, materialize_with
 from flowtally.sources.store import Store

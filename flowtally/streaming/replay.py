@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.jobs.parallel import side_by_side
+from flowtally.parallel import side_by_side
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.store import Store
 
