@@ -25,7 +25,7 @@ from flowtally.sources.scratch import scratch_table, scratch_table_with
 _SHUFFLE_STEPS = 24
 _SLOTS_PER_CHUNK = 1_024
 
-# Tells rows apart by 128 bits, and orders each source's documents pseudorandomly.
+# Tells rows apart, and orders each source's documents pseudorandomly.
 _ROW_HASH = "struct(xxhash64(doc_id, source, text), xxhash64(doc_id, source IS NULL))"
 
 
@@ -71,6 +71,19 @@ def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataF
         per_weight, capped = max(per_weight, next_per_weight), now_capped
 
 
+def _with_quotas(targets: DataFrame, block_size: int) -> DataFrame:
+    """Add each source's `blocks`, its `full_blocks`, and the `quota` that best meets its target."""
+    epochs = "coalesce(floor(try_divide(target, source_size)), 0)"
+    rest = f"(target - {epochs} * source_size)"
+    nearest = f"least(full_blocks, bigint(round({rest} / {block_size})))"
+    all_is_nearer = f"source_size - {rest} < abs({nearest} * {block_size} - {rest})"
+    return targets.selectExpr(
+        "*",
+        f"(source_size + {block_size - 1}) div {block_size} AS blocks",
+        f"source_size div {block_size} AS full_blocks",
+    ).selectExpr("*", f"{epochs} * blocks + if({all_is_nearer}, blocks, {nearest}) AS quota")
+
+
 def _draw_counts(sources: DataFrame, total: int, shard_size: int, seed: int) -> DataFrame:
     """The number of `slots` of each `source` in each `shard`.
 
@@ -92,6 +105,21 @@ def _draw_counts(sources: DataFrame, total: int, shard_size: int, seed: int) ->
     )
 
 
+def _fill_slots(counts: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Number each source's slots through the shards, and map them to its blocks epoch by epoch."""
+    drawn = with_running(counts, "end", "sum", "slots", order=["shard"], within=["source"])
+    index, full = F.col("index"), F.col("full_blocks")
+    block = F.when(index < full, permute(index, full, F.col("key"))).otherwise(index)
+    return (
+        join_skewed(scratch_table(drawn), sources, "source")
+        .repartition(counts.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr("*", "explode(sequence(end - slots, end - 1)) AS draw")
+        .selectExpr("*", "draw div blocks AS epoch", "draw % blocks AS index")
+        .selectExpr("*", f"xxhash64({seed:d}, source, epoch) AS key")
+        .select("shard", "source", "epoch", *named(block=block))
+    )
+
+
 @dataclass(frozen=True)
 class Mix:
     """A planned mix, as three tables without texts.
@@ -186,13 +214,9 @@ def plan_mix(
     within half a block of its target, and is used up before any of it is taken again. `shard_size`
     counts blocks. Only a source's last block can be short, and it ends each epoch.
     """
-    sizes = scratch_table(
-        documents.select(
-            "doc_id",
-            "source",
-            *named(row_hash=_ROW_HASH, size=f"bigint(coalesce(regexp_count(text, r'{WORD}'), 0))"),
-        )
-    )
+    size = f"bigint(coalesce(regexp_count(text, r'{WORD}'), 0))"
+    measures = named(row_hash=_ROW_HASH, size=size)
+    sizes = scratch_table(documents.select("doc_id", "source", *measures))
     layout = scratch_table(
         with_running(sizes, "end", "sum", "size", order=["row_hash"], within=["source"]).selectExpr(
             *sizes.columns, "end - size AS start", "monotonically_increasing_id() AS row"
@@ -201,37 +225,10 @@ def plan_mix(
 
     totals = sizes.groupBy("source").agg(*named(source_size="sum(size)"))
     weighted = join_null_safe(totals, weights.select("source", "weight"), ["source"], "left")
-    blocks = f"((source_size + {block_size - 1}) div {block_size})"
-    epochs = "coalesce(floor(try_divide(target, source_size)), 0)"
-    rest = f"(target - {epochs} * source_size)"
-    whole_blocks = f"least(source_size div {block_size}, bigint(round({rest} / {block_size})))"
-    last_epoch = f"""if(source_size - {rest} < abs({whole_blocks} * {block_size} - {rest}),
-                        {blocks}, {whole_blocks})"""
+    targets = source_targets(scratch_table(weighted.fillna({"weight": 0})), share, max_epochs)
     sources, seen = scratch_table_with(
-        source_targets(scratch_table(weighted.fillna({"weight": 0})), share, max_epochs).selectExpr(
-            "*", f"{epochs} * {blocks} + {last_epoch} AS quota"
-        ),
-        slots="coalesce(sum(quota), 0)",
+        _with_quotas(targets, block_size), slots="coalesce(sum(quota), 0)"
     )
 
     counts = _draw_counts(sources, seen["slots"], shard_size, seed)
-    drawn = scratch_table(
-        with_running(counts, "end", "sum", "slots", order=["shard"], within=["source"])
-    )
-    index, full = F.col("index"), F.col("full_blocks")
-    block = F.when(index < full, permute(index, full, F.col("key"))).otherwise(index)
-    slots = (
-        join_skewed(drawn, sources, "source")
-        .repartition(documents.sparkSession.sparkContext.defaultParallelism)
-        .selectExpr("*", "explode(sequence(end - slots, end - 1)) AS draw")
-        .selectExpr(
-            "shard",
-            "source",
-            f"draw div {blocks} AS epoch",
-            f"draw % {blocks} AS index",
-            f"source_size div {block_size} AS full_blocks",
-            f"xxhash64({seed:d}, source, draw div {blocks}) AS key",
-        )
-        .select("shard", "source", "epoch", *named(block=block))
-    )
-    return Mix(sources, layout, scratch_table(slots), block_size)
+    return Mix(sources, layout, scratch_table(_fill_slots(counts, sources, seed)), block_size)
