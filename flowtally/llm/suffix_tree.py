@@ -117,10 +117,11 @@ def _grow(
         return np.bincount(contexts, terms, len(above.keys))
 
     own, inherited = (counts - discount) / above.counts[contexts], above.probabilities[suffixes]
-    own_rest = 1 - by_context(own)
-    backoff = own_rest / (1 - by_context(inherited))
-    divergence = by_context(own * np.log(own / inherited)) + own_rest * np.log(backoff)
-    retained = above.counts * divergence > min_gain * by_context(None)
+    backoff = (1 - by_context(own)) / (1 - by_context(inherited))
+    # Weighted by what was seen, so that the mass set aside by smoothing is no divergence itself.
+    unlisted = above.counts - by_context(counts)
+    gain = by_context(counts * np.log(own / inherited)) + unlisted * np.log(backoff)
+    retained = gain > min_gain * by_context(None)
     probabilities = np.where(retained[contexts], own, inherited)
     backoff = np.where(retained, backoff, 1)
     return Level(pd.Index(keys), counts, probabilities, suffixes, backoff, retained)

@@ -79,11 +79,11 @@ def test_links_that_bypass_every_hub_are_found(spark):
 
 def test_the_full_join_has_each_link_once(spark):
     texts = dense_texts()
-    joined = similar_pairs(corpus(spark, enumerate(texts)), threshold=0.6, width=1)
+    joined = similar_pairs(corpus(spark, enumerate(texts)), threshold=0.55, width=1)
     set_of = dict(joined.members.select("doc_id", "set_id").collect())
     expected = {
         (*sorted((set_of[a], set_of[b])), similarity)
-        for a, b, similarity in brute_force_links(texts, 60, 1)
+        for a, b, similarity in brute_force_links(texts, 55, 1)
         if similarity < 1
     }
     assert len(expected) > 50

@@ -32,11 +32,9 @@ def brute_force_model(texts):
         seen = followers[context]
         own = {token: (count - 0.9) / seen.total() for token, count in seen.items() if count >= 4}
         above = {token: probability(context[1:], token) for token in own}
-        rest = 1 - sum(own.values())
-        scale = rest / (1 - sum(above.values()))
-        divergence = rest * math.log(scale)
-        divergence += sum(share * math.log(share / above[token]) for token, share in own.items())
-        return (own, scale) if seen.total() * divergence > 2 * len(own) else ({}, 1)
+        scale = (1 - sum(own.values())) / (1 - sum(above.values()))
+        gain = sum(n * math.log(own[t] / above[t] if t in own else scale) for t, n in seen.items())
+        return (own, scale) if gain > 2 * len(own) else ({}, 1)
 
     def probability(context, token):
         if not context:
