@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from flowtally.llm.tasks import WordMemo, sliced_udf, text_or_empty
@@ -146,3 +147,17 @@ def decode_ids(
     shared = spark.sparkContext.broadcast(vocabulary)
     decode = sliced_udf(spark, lambda id_lists: shared.value.decode(id_lists), "binary")
     return rows.withColumn(output, decode(ids))
+
+
+def encode_and_decode(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """Add both `token_ids` and what they give when `decoded`, with one Python worker per task."""
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "bytes"])
+
+    both = sliced_udf(spark, there_and_back, "struct<ids: array<int>, bytes: binary>")
+    parts = {"token_ids": F.col("decoded.ids"), "decoded": F.col("decoded.bytes")}
+    return documents.withColumn("decoded", both(text_or_empty())).withColumns(parts)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named
 from flowtally.llm import toxicity
-from flowtally.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
+from flowtally.llm.byte_bpe import ByteBpe, encode_and_decode
 from flowtally.llm.jaccard import similarity_components
 from flowtally.llm.mixing import Mix, cycling_weights, plan_mix
 from flowtally.llm.neighbours import nearest_neighbours
@@ -97,8 +97,7 @@ def token_digests(
 ) -> DataFrame:
     """Checksums of each document's token ids and of what they decode to, to audit an encoding."""
     vocabulary = standard_vocabulary(spark, tokenizer_dir)
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return decode_ids(encoded.select("doc_id", "token_ids"), vocabulary).selectExpr(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",

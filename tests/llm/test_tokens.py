@@ -14,7 +14,7 @@ from flowtally.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_te
 from flowtally.llm.token_counts import TokenCounter, count_merges, count_tokens
 from flowtally.llm.vocabularies import read_vocabulary
 from tests.llm.support import ODD_TEXTS, corpus, prose, scattered_characters, tokenizer_file
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 LONG_TEXTS = [prose(Random(15), 100_000), "ab" * 10_000, " " * 5000 + "=" * 5001]
 ROWS = [(None, text) for text in [*ODD_TEXTS, *ODD_TEXTS, *LONG_TEXTS]]
@@ -76,7 +76,9 @@ def test_digests_of_the_sample(spark, sample_dir, sample, vocabulary):
         ids = encode(text)
         digests = (sha256(each.encode()).hexdigest() for each in (" ".join(map(str, ids)), text))
         expected.append((doc_id, len(ids), *digests))
-    assert_rows(queries.token_digests(spark, sample_dir), expected)
+    found = queries.token_digests(spark, sample_dir)
+    assert plan_of(found).count(") ArrowEvalPython") == 1
+    assert_rows(found, expected)
 
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
