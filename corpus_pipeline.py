@@ -12,7 +12,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.llm import queries
-from flowtally.llm.byte_bpe import decode_ids, encode_texts
+from flowtally.llm.byte_bpe import encode_and_decode
 from flowtally.llm.jaccard import drop_near_duplicates
 from flowtally.llm.toxicity import drop_toxic
 from flowtally.session import build_session
@@ -36,9 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row, and whether they decode to its text; a null text has none."""
-    vocabulary = queries.standard_vocabulary(spark)
-    encoded = encode_texts(docs.select("doc_id", "source", "text"), vocabulary)
-    return decode_ids(encoded, vocabulary).selectExpr(
+    return encode_and_decode(docs, queries.standard_vocabulary(spark)).selectExpr(
         "doc_id",
         "source",
         "bigint(size(token_ids)) AS n_tokens",
