@@ -1,8 +1,10 @@
 """Run vectorised Python over texts inside Spark tasks, a few megabytes at a time."""
 
+import ctypes
 import io
+import sys
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,6 +19,7 @@ from flowtally.sources.scratch import scratch_folder
 
 SLICE_SIZE = 2 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
 
@@ -36,6 +39,24 @@ def ship_package(spark: SparkSession) -> None:
     context.addPyFile(path)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the package, and unless the session has its own limit, have Spark send small batches."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_SIZE)
+
+
+def releasing_memory[T](results: Iterable[T]) -> Iterator[T]:
+    """A task's results. After them, what it has freed goes back to the system.
+
+    Workers outlive their tasks, and each allocator would hold on to its own peak.
+    """
+    yield from results
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_or_empty(column: str | Column = "text") -> Column:
     """The text, with null as the empty text and any invalid UTF-8 replaced by U+FFFD."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
@@ -53,10 +74,11 @@ def sliced_udf(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column], Column]:
     """A column function that applies `function` to slices of a column of texts or of lists."""
-    ship_package(spark)
+    _prepare(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (function(values[rows]) for values in batches for rows in _slices(values))
+        parts = (values[part] for values in batches for part in _slices(values))
+        return releasing_memory(map(function, parts))
 
     return F.arrow_udf(apply, result_type)
 
@@ -65,20 +87,22 @@ def map_slices(
     rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:
     """Turn each slice of rows with a `text` into any number of rows, given as named arrays."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch["text"]):
-                yield pa.record_batch(function(batch[part]))
+        parts = (batch[part] for batch in batches for part in _slices(batch["text"]))
+        return releasing_memory(map(pa.record_batch, map(function, parts)))
 
     return rows.mapInArrow(apply, schema)
 
 
 class WordMemo(dict):
-    """Remembers a function's results for short words, and starts afresh when it is full."""
+    """Remembers a function's results for short words.
+
+    When it is full it forgets its newer half, since the frequent words were among the first seen.
+    """
 
-    CAPACITY = 690_000
+    CAPACITY = 300_000
     LONGEST_WORD = 40
 
     def __init__(self, function: Callable[[str], object]):
@@ -88,6 +112,7 @@ class WordMemo(dict):
         result = self._function(word)
         if len(word) <= self.LONGEST_WORD:
             if len(self) >= self.CAPACITY:
-                self.clear()
+                for _ in range(self.CAPACITY // 2):
+                    self.popitem()
             self[word] = result
         return result
