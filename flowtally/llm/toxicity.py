@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from flowtally.functions.columns import named
 from flowtally.llm.tasks import sliced_udf, text_or_empty
 from flowtally.llm.words import Ragged, extend, hash_words
-from flowtally.sources.scratch import scratch_table_with
+from flowtally.sources.scratch import Metrics, scratch_table_with
 
 THRESHOLD = 0.3
 
+_CLASS_SIZES = {"clean": "count_if(toxic = 0)", "toxic": "count_if(toxic = 1)"}
 _PUNCTUATION = string.punctuation + "¡¿«»“”‘’„…"
 
 
@@ -29,6 +30,12 @@ def _bare(words: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.utf8_trim(words, _PUNCTUATION))
 
 
+def _places(present: Ragged, hashes: pd.Index) -> Ragged:
+    """Where each text's features are in `hashes`, leaving out those that are not."""
+    found = hashes.get_indexer(present.values).astype(np.int32)
+    return Ragged(found, present.lengths).where(found >= 0)
+
+
 def _sigmoid(logits):
     return 0.5 * (1 + np.tanh(logits / 2))
 
@@ -96,30 +103,43 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: pa.Array) -> pa.Array:
-        present = self.features.of(texts)
-        found = self.hashes.get_indexer(present.values)
-        weighted = Ragged(found, present.lengths).where(found >= 0)
+        weighted = _places(self.features.of(texts), self.hashes)
         return pa.array(_sigmoid(self.bias + weighted.sums(self.weights[weighted.values])))
 
 
-def _recurring(hashes: np.ndarray, at_least: int) -> pd.Index:
-    ordered = np.sort(hashes)
-    later = ordered[at_least - 1 :]
-    return pd.Index(pd.unique(later[later == ordered[: len(later)]]))
-
-
-def _evidence(examples: list[np.ndarray], labels: np.ndarray, coordinates: int) -> np.ndarray:
-    """The log of how much more often each feature occurs in toxic texts than in others.
+def _telling_features(sample: DataFrame, sizes: Metrics, min_documents: int) -> pd.Series:
+    """For the features that are more frequent in toxic texts, the log of by how much.
 
     As a feature's value, this mutes the thousands of neutral features of a long text, which would
     otherwise drown its few telling ones (Wang and Manning, "Baselines and Bigrams", 2012).
     """
-    counts = np.zeros((2, coordinates))
-    for present, label in zip(examples, labels):
-        counts[label, present] += 1
-    shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
-    rates = counts / shares[:, None] + 2 / shares.min()
-    return np.maximum(np.log(rates[1] / rates[0]), 0)
+    shares = {name: (size + 1) / (sum(sizes.values()) + 2) for name, size in sizes.items()}
+    toxic, clean = (
+        F.expr(_CLASS_SIZES[name]) / shares[name] + 2 / min(shares.values())
+        for name in ("toxic", "clean")
+    )
+    telling = (
+        sample.selectExpr("toxic", "explode(hashes) AS hash")
+        .groupBy("hash")
+        .agg(*named(documents="count(*)", evidence=F.ln(toxic / clean)))
+        .where(f"documents >= {min_documents:d} AND evidence > 0")
+        .toArrow()
+        .sort_by("hash")
+    )
+    return pd.Series(telling["evidence"].to_numpy(), telling["hash"].to_numpy())
+
+
+def _examples(sample: DataFrame, hashes: pd.Index) -> tuple[list[np.ndarray], np.ndarray]:
+    """In order of id, each text's places in `hashes` and one more for the bias; and the labels."""
+    spark = sample.sparkSession
+    shared = spark.sparkContext.broadcast(hashes)
+    places = sliced_udf(
+        spark, lambda part: _places(Ragged.from_arrow(part), shared.value).to_arrow(), "array<int>"
+    )
+    table = sample.select("doc_id", "toxic", *named(places=places("hashes"))).toArrow()
+    lists = [row for part in table["places"].chunks for row in Ragged.from_arrow(part).lists()]
+    order, bias = np.argsort(table["doc_id"].to_numpy()), np.int32(len(hashes))
+    return [np.append(lists[row], bias) for row in order], table["toxic"].to_numpy()[order]
 
 
 def train_toxicity(
@@ -142,40 +162,31 @@ def train_toxicity(
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
         .agg(*named(toxic="max(int(int(toxic) != 0))")),
-        clean="count_if(toxic = 0)",
-        toxic="count_if(toxic = 1)",
+        **_CLASS_SIZES,
     )
     clean, toxic = (
         known.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")).limit(max_per_class)
         for label in (0, 1)
     )
     hashed = sliced_udf(known.sparkSession, lambda part: features.of(part).to_arrow(), "array<int>")
-    sample = (
+    sample, sizes = scratch_table_with(
         documents.select("doc_id", *named(text=text_or_empty()))
         .join(F.broadcast(clean.union(toxic)), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(*named(text="max(text)"))
-        .select("doc_id", "toxic", *named(hashes=hashed("text")))
-        .toArrow()
+        .select("doc_id", "toxic", *named(hashes=hashed("text"))),
+        **_CLASS_SIZES,
     )
-    if not sample.num_rows:
+    if not any(sizes.values()):
         return ToxicityModel(features, pd.Index([], dtype="int32"), np.zeros(0), -math.inf)
 
-    order = np.argsort(sample["doc_id"].to_numpy())
-    targets = sample["toxic"].to_numpy()[order]
-    present = Ragged.from_arrow(sample["hashes"])
-    hashes, lists = _recurring(present.values, min_documents), present.lists()
-    found = (hashes.get_indexer(lists[row]) for row in order)
-    # The bias is one more coordinate, which every example has.
-    examples = [np.append(places[places >= 0], len(hashes)).astype(np.int32) for places in found]
-    scale = _evidence(examples, targets, len(hashes) + 1)
-    scale[-1] = max(scale.max(), 1)
-    weights = optimizer.fit(examples, targets, scale) * scale
-
+    evidence = _telling_features(sample, sizes, min_documents)
+    scale = np.append(evidence, evidence.to_numpy().max(initial=1))
+    weights = optimizer.fit(*_examples(sample, evidence.index), scale) * scale
     thinning = {name: max(1, total / max_per_class) for name, total in totals.items()}
     bias = weights[-1] + math.log(thinning["toxic"] / thinning["clean"])
     kept = np.flatnonzero(weights[:-1])
-    return ToxicityModel(features, hashes[kept], weights[kept], float(bias))
+    return ToxicityModel(features, evidence.index[kept], weights[kept], float(bias))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
