@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named
 from flowtally.llm.tasks import sliced_udf, text_or_empty
-from flowtally.llm.words import Ragged, extend, hash_words
+from flowtally.llm.words import Ragged, extend, hash_spellings, split_words
 from flowtally.sources.scratch import Metrics, scratch_table_with
 
 THRESHOLD = 0.3
@@ -40,24 +40,32 @@ def _sigmoid(logits):
     return 0.5 * (1 + np.tanh(logits / 2))
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.int32)
+
+
 @dataclass(frozen=True)
 class Features:
-    """Which features a text has: its words, and its word pairs with up to `max_skip` between."""
+    """Which features a text has: its words, and its word pairs with up to `max_skip` between.
+
+    A word also counts as its stem, its first `stem_length` characters, which needs no rules for any
+    language. What is learned about some forms of a word thus carries over to unlabelled ones.
+    """
 
     max_skip: int = 2
+    stem_length: int = 6
 
     def of(self, texts: pa.Array) -> Ragged:
         """The distinct 32-bit feature hashes of each text."""
-        words = hash_words(texts, _bare)
-        kinds = self.max_skip + 2
-        # Near the start of a text the missing pairs stay as copies of the word itself.
-        grams = np.repeat(words.values[:, None], kinds, axis=1)
-        for distance in range(1, kinds):
-            pairs = extend(words.values[:-distance] + np.uint64(distance), words.values[distance:])
-            in_text = words.positions[distance:] >= distance
-            np.copyto(grams[distance:, distance], pairs, where=in_text)
-        hashes = (grams.ravel() >> np.uint64(32)).astype(np.int32)
-        return Ragged(hashes, words.lengths * kinds).distinct()
+        words, spellings = split_words(texts, _bare)
+        whole = hash_spellings(spellings)[words.values]
+        stems = hash_spellings(pc.utf8_slice_codeunits(spellings, 0, self.stem_length))
+        kinds = [_short(whole), _short(stems)[words.values]]
+        for distance in range(1, self.max_skip + 2):
+            # Near the start of a text the missing pairs stay as copies of the word itself.
+            pairs = extend(np.roll(whole, distance) + np.uint64(distance), whole)
+            kinds.append(_short(np.where(words.positions >= distance, pairs, whole)))
+        return Ragged(np.column_stack(kinds).ravel(), words.lengths * len(kinds)).distinct()
 
 
 @dataclass(frozen=True)

@@ -72,18 +72,27 @@ class Ragged:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
 
-def hash_words(texts: pa.Array, clean: Callable[[pa.Array], pa.Array] | None = None) -> Ragged:
-    """The hash of each word of each text, after lower-casing A-Z and applying `clean` to it."""
+def split_words(
+    texts: pa.Array, clean: Callable[[pa.Array], pa.Array] | None = None
+) -> tuple[Ragged, pa.Array]:
+    """Each text's words as places in a list of spellings, with A-Z lower-cased and then `clean`."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     encoded = pieces.flatten().dictionary_encode()
     spellings = clean(encoded.dictionary) if clean else encoded.dictionary
-    hashes = np.fromiter(
-        map(xxh3_64_intdigest, spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)),
-        np.uint64,
-    )
     is_word = pc.binary_length(spellings).to_numpy() > 0
     codes = encoded.indices.to_numpy()
-    return Ragged(hashes[codes], pc.list_value_length(pieces).to_numpy()).where(is_word[codes])
+    return Ragged(codes, pc.list_value_length(pieces).to_numpy()).where(is_word[codes]), spellings
+
+
+def hash_spellings(spellings: pa.Array) -> np.ndarray:
+    encoded = spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64)
+
+
+def hash_words(texts: pa.Array) -> Ragged:
+    """The hash of each word of each text, after lower-casing A-Z."""
+    words, spellings = split_words(texts)
+    return Ragged(hash_spellings(spellings)[words.values], words.lengths)
 
 
 def extend(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:

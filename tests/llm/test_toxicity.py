@@ -5,10 +5,11 @@ import zlib
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowtally.llm import queries
-from flowtally.llm.toxicity import Ftrl, drop_toxic, score_toxicity, train_toxicity
+from flowtally.llm.toxicity import Features, Ftrl, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes
 from tests.support import assert_rows
 
@@ -45,6 +46,21 @@ def test_words_and_skip_grams_are_learned(spark, model):
     assert min(toxic) > 0.7 > 0.1 > max(clean)
 
 
+def test_an_unseen_form_of_a_word_is_known_by_its_stem(spark):
+    random = Random(3)
+    words = [f"{'gräwli' if n % 4 == 0 else 'gentle'}{n}" for n in range(200)]
+    documents = corpus(spark, enumerate(f"{prose(random, 20, 300)} {word}" for word in words))
+    labels = labelled(spark, [(n, int(n % 4 == 0)) for n in range(200)])
+    toxic, clean = scores(spark, train_toxicity(documents, labels), ["GRÄWLIEST!", "gentlest gräw"])
+    assert clean < 0.3 <= toxic
+
+
+def test_a_text_has_the_same_features_whatever_texts_are_beside_it():
+    texts = [text or "" for text in ODD_TEXTS]
+    together = Features().of(pa.array(texts)).to_arrow().to_pylist()
+    assert together == [Features().of(pa.array([text])).values.tolist() for text in texts]
+
+
 def test_most_weights_are_exactly_zero(model):
     assert 0 < len(model.weights) < 100
 
