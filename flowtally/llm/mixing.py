@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named, sums
 from flowtally.llm.words import SPACE, WORD
-from flowtally.operators.joins import join_null_safe, join_skewed
+from flowtally.operators.joins import hot_keys, join_null_safe, join_skewed
 from flowtally.operators.ordering import rank_all, with_running
 from flowtally.sources.scratch import scratch_table, scratch_table_with
 
@@ -192,8 +192,14 @@ class Mix:
         )
         # Repeated rows are alike, so any one of them can lend its text to the spans of all.
         texts = documents.select(*named(row_hash=_ROW_HASH, document="struct(*)"))
+        texts = texts.dropDuplicates(["row_hash"])
+        if crowds := hot_keys(self.layout, "row_hash"):
+            joined = join_skewed(wanted, texts, "row_hash", how="inner", hot=crowds)
+        else:
+            # This join finds the texts where dropping the duplicates has put them.
+            joined = wanted.join(texts, "row_hash")
         # Exploding one item keeps the words from being found anew for every span.
-        return wanted.join(texts.dropDuplicates(["row_hash"]), "row_hash").selectExpr(
+        return joined.selectExpr(
             "*", f"explode(array(regexp_extract_all(document.text, r'{pattern}', 0))) AS words"
         )
 
@@ -215,13 +221,11 @@ def plan_mix(
     counts blocks. Only a source's last block can be short, and it ends each epoch.
     """
     size = f"bigint(coalesce(regexp_count(text, r'{WORD}'), 0))"
-    measures = named(row_hash=_ROW_HASH, size=size)
+    measures = named(row_hash=_ROW_HASH, size=size, row="monotonically_increasing_id()")
     sizes = scratch_table(documents.select("doc_id", "source", *measures))
-    layout = scratch_table(
-        with_running(sizes, "end", "sum", "size", order=["row_hash"], within=["source"]).selectExpr(
-            *sizes.columns, "end - size AS start", "monotonically_increasing_id() AS row"
-        )
-    )
+    # The row number only orders rows that are alike, and lets a crowd of them span several tasks.
+    ends = with_running(sizes, "end", "sum", "size", order=["row_hash", "row"], within=["source"])
+    layout = scratch_table(ends.selectExpr(*sizes.columns, "end - size AS start"))
 
     totals = sizes.groupBy("source").agg(*named(source_size="sum(size)"))
     weighted = join_null_safe(totals, weights.select("source", "weight"), ["source"], "left")

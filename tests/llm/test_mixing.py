@@ -105,6 +105,17 @@ def test_blocks_and_documents_hold_the_same_taken_words(documents, mix):
     assert_rows(mixed.where("source = 'é'"), documents.where("source = 'é'").collect() * 3)
 
 
+@pytest.mark.usefixtures("large_cluster_plans")
+def test_a_crowd_of_repeated_rows_is_taken_whole_and_spread_over_tasks(spark):
+    crowd = sourced(spark, [(None, "the same again", "a")] * 2000 + [(1, "another text", "a")])
+    mix = plan(crowd)
+    mixed = mix.documents(crowd)
+    assert_rows(mixed, crowd.collect())
+    for rows in (mix.layout, mixed):
+        per_task = rows.groupBy(F.spark_partition_id()).count().collect()
+        assert max(count for _, count in per_task) < 1500
+
+
 def test_tables_without_words(spark):
     assert_rows(plan(sourced(spark, [])).usage(), [])
     blank = sourced(spark, [(1, None, None)])
