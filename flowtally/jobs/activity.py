@@ -28,9 +28,9 @@ from flowtally.operators.activity import (
 )
 from flowtally.operators.flows import flow_legs, high_water_mark
 from flowtally.operators.joins import join_null_safe, join_skewed
-from flowtally.operators.valuation import Pricing
+from flowtally.operators.valuation import HOT_ASSETS, Pricing
 from flowtally.sources.ledger import Ledger
-from flowtally.sources.scratch import materialize, materialize_with
+from flowtally.sources.scratch import materialize_with
 from flowtally.sources.store import Store, with_write_time
 
 _log = logging.getLogger(__name__)
@@ -132,8 +132,8 @@ class ActivityUpdater:
             touched = tallies.where(is_repair).where(f"batch = {batch}").select(*KEY).distinct()
             repaired = join_null_safe(tallies.where(is_repair), touched, KEY, "semi")
             tallies = tallies.where(~is_repair).union(repaired)
-        rollup = materialize(merge_flows(add_up_tallies(tallies)))
-        rows = as_stored(value_activity(rollup, pricing.expecting(rollup), grain), grain)
+        rollup, seen = materialize_with(merge_flows(add_up_tallies(tallies)), hot=HOT_ASSETS)
+        rows = as_stored(value_activity(rollup, pricing.setting_apart(seen["hot"]), grain), grain)
         if self._table.partitions() & {(day,) for day in days}:
             rows = _merge(self._table.read_partitions(days), rows)
         written = self._table.replace_partitions(rows)["row_count"]

@@ -28,7 +28,7 @@ from flowtally.functions.periods import (
     period_start,
 )
 from flowtally.operators.flows import flow_legs, legs_in_one_pass, with_trigger_time
-from flowtally.operators.valuation import Pricing
+from flowtally.operators.valuation import HOT_ASSETS, Pricing
 from flowtally.parallel import side_by_side
 from flowtally.sources.ledger import Ledger
 from flowtally.sources.scratch import materialize_with
@@ -115,12 +115,6 @@ def before_period(rows: DataFrame, period: int | None) -> DataFrame:
     return rows.where("false" if period is None else f"period < {period:d}")
 
 
-def closed_periods(rollup: DataFrame) -> DataFrame:
-    """A rollup without its newest period. It is computed once, and that pass finds the period."""
-    rollup, seen = materialize_with(rollup, newest="max(period)")
-    return before_period(rollup, seen["newest"])
-
-
 def open_period(ledger: Ledger, grain: Grain) -> int | None:
     """The newest period with flows, usually found without shuffling the ledger.
 
@@ -148,16 +142,24 @@ def value_activity(rollup: DataFrame, pricing: Pricing, grain: Grain) -> DataFra
     )
 
 
+def closed_periods(rollup: DataFrame, pricing: Pricing, grain: Grain) -> DataFrame:
+    """A rollup valued and without its newest period.
+
+    It is computed once, and that pass also finds the period and the hot tokens.
+    """
+    rollup, seen = materialize_with(rollup, newest="max(period)", hot=HOT_ASSETS)
+    closed = before_period(rollup, seen["newest"])
+    return value_activity(closed, pricing.setting_apart(seen["hot"]), grain)
+
+
 def activity_rollup(ledger: Ledger, pricing: Pricing, grain: Grain) -> DataFrame:
     """The whole activity table of a ledger at one grain."""
-    rollup = closed_periods(merge_flows(sender_tallies(flow_legs(ledger), grain)))
-    return value_activity(rollup, pricing.expecting(rollup), grain)
+    return closed_periods(merge_flows(sender_tallies(flow_legs(ledger), grain)), pricing, grain)
 
 
 def volume_rollup(ledger: Ledger, pricing: Pricing, grain: Grain) -> DataFrame:
     """`activity_rollup` without the counters, for analyses that only look at money."""
-    rollup = closed_periods(flow_amounts(flow_legs(ledger), grain))
-    return value_activity(rollup, pricing.expecting(rollup), grain)
+    return closed_periods(flow_amounts(flow_legs(ledger), grain), pricing, grain)
 
 
 def activity_view(
@@ -185,9 +187,10 @@ def activity_view(
 
 def hourly_and_daily(ledger: Ledger, pricing: Pricing) -> tuple[DataFrame, DataFrame]:
     """The hourly and the daily activity table from a single pass over the ledger."""
-    by_hour, seen = materialize_with(sender_tallies(flow_legs(ledger), HOURLY), hour="max(period)")
+    tallies = sender_tallies(flow_legs(ledger), HOURLY)
+    by_hour, seen = materialize_with(tallies, hour="max(period)", hot=HOT_ASSETS)
     by_day = add_up_tallies(by_hour.withColumn("period", period_day("period", HOURLY)))
-    open_hour, pricing = seen["hour"] or 0, pricing.expecting(by_hour)
+    open_hour, pricing = seen["hour"] or 0, pricing.setting_apart(seen["hot"])
     hourly = before_period(merge_flows(by_hour), open_hour)
     daily = before_period(merge_flows(by_day), HOURLY.day_of(open_hour))
     return value_activity(hourly, pricing, HOURLY), value_activity(daily, pricing, DAILY)

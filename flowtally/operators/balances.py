@@ -30,13 +30,19 @@ def drop_self_issued(balances: DataFrame, definitions: DataFrame) -> DataFrame:
     return joined.where(f"NOT {_SELF_ISSUED}").select(*balances.columns)
 
 
+def _valued(
+    balances: DataFrame, definitions: DataFrame, pricing: Pricing, at_hour: Column | None
+) -> DataFrame:
+    valued = pricing.value(_holdings(balances), ["balance"], at_hour, _issuers(definitions))
+    return valued.selectExpr(*balances.columns, "usd_balance", f"{_SELF_ISSUED} AS self_issued")
+
+
 def value_balances(
     balances: DataFrame, definitions: DataFrame, pricing: Pricing, at_hour: Column | None = None
 ) -> DataFrame:
     """All holdings with their `usd_balance` and a `self_issued` flag, from a single join."""
     pricing = pricing if balances.isStreaming else pricing.expecting(balances)
-    valued = pricing.value(_holdings(balances), ["balance"], at_hour, _issuers(definitions))
-    return valued.selectExpr(*balances.columns, "usd_balance", f"{_SELF_ISSUED} AS self_issued")
+    return _valued(balances, definitions, pricing, at_hour)
 
 
 def first_checks(checks: DataFrame) -> DataFrame:
@@ -54,7 +60,7 @@ def hourly_holdings(checks: DataFrame, definitions: DataFrame) -> DataFrame:
 
 def _snapshots(balances: DataFrame, definitions: DataFrame, pricing: Pricing) -> DataFrame:
     """Locked holdings with the start of their `period` and their USD value at that moment."""
-    valued = value_balances(balances, definitions, pricing, F.col("period"))
+    valued = _valued(balances, definitions, pricing, F.col("period"))
     others = [name for name in valued.columns if name not in ("period", "self_issued")]
     date = named(date=period_start("period", HOURLY))
     return valued.where("NOT self_issued").select("period", *date, *others)
@@ -64,9 +70,10 @@ def balance_snapshot(
     balances: DataFrame, definitions: DataFrame, pricing: Pricing, hour: int
 ) -> DataFrame:
     """The current balances as the snapshot of one epoch hour."""
-    return _snapshots(balances.selectExpr("*", f"{hour:d}L AS period"), definitions, pricing)
+    timed = balances.selectExpr("*", f"{hour:d}L AS period")
+    return _snapshots(timed, definitions, pricing.expecting(balances))
 
 
 def hourly_snapshots(checks: DataFrame, definitions: DataFrame, pricing: Pricing) -> DataFrame:
     """One snapshot for every hour in which the balances were checked, with its `checked_at`."""
-    return _snapshots(first_checks(checks), definitions, pricing)
+    return _snapshots(first_checks(checks), definitions, pricing.expecting(checks))

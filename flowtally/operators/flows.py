@@ -60,13 +60,13 @@ def with_trigger_time(responses: DataFrame, units: DataFrame, how: str = "inner"
     return responses.join(times, "trigger_unit", how)
 
 
-def ledger_calls(ledger: Ledger) -> DataFrame:
+def ledger_calls(ledger: Ledger, mark: Mark = broadcast_if_few) -> DataFrame:
     """The calls of a ledger. If little is left of one table, the other is not shuffled."""
     responses, units = ledger.responses, ledger.units
     if ledger.narrowed == "responses":
-        responses = broadcast_if_few(responses)
+        responses = mark(responses)
     elif ledger.narrowed == "units":
-        units = broadcast_if_few(units)
+        units = mark(units)
     return with_trigger_time(responses, units)
 
 
@@ -140,11 +140,11 @@ def call_legs(calls: DataFrame, outputs: DataFrame) -> DataFrame:
 
 def flow_legs(ledger: Ledger, direction: Literal["in", "out"] | None = None) -> DataFrame:
     """Every payment into or out of an agent, or those of one direction."""
-    calls, outputs = ledger_calls(ledger), ledger.outputs
+    outputs = ledger.outputs
     if direction:
-        return {"in": inflow_legs, "out": outflow_legs}[direction](calls, outputs)
+        return {"in": inflow_legs, "out": outflow_legs}[direction](ledger_calls(ledger), outputs)
     if ledger.narrowed == "units":
-        return call_legs(calls, outputs)
+        return call_legs(ledger_calls(ledger), outputs)
     count, crowded = _count_responses(ledger.responses)
     mark = partial(broadcast_if_few, count=count) if ledger.narrowed else lambda rows: rows
-    return _all_legs(calls, outputs, crowded, mark)
+    return _all_legs(ledger_calls(ledger, mark), outputs, crowded, mark)

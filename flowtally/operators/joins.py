@@ -35,10 +35,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+def hot_keys_of(*keys: str) -> str:
+    """`hot_keys` as an aggregate, which can join a pass over the rows that is made anyway."""
+    sketch = f"approx_top_k(xxhash64({', '.join(keys)}), {_HOT_KEYS}, {10 * _HOT_KEYS})"
+    return f"filter({sketch}, top -> top.count >= {_HOT_ROWS}).item"
+
+
 def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
     """Hashes of the at most `_HOT_KEYS` keys that are frequent enough to swamp a task."""
-    sketch = f"approx_top_k(xxhash64({', '.join(keys)}), {_HOT_KEYS}, {10 * _HOT_KEYS})"
-    return [key for key, count in rows.selectExpr(sketch).first()[0] if count >= _HOT_ROWS]
+    return rows.selectExpr(hot_keys_of(*keys)).first()[0]
 
 
 def _among(hot: Sequence[int], *keys: str) -> Column:

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from flowtally.functions.assets import quoted_assets, rate_pair
 from flowtally.functions.columns import named
 from flowtally.functions.money import unit_price, usd
-from flowtally.operators.joins import hot_keys, lookup, union_all
+from flowtally.operators.joins import hot_keys, hot_keys_of, lookup, union_all
 from flowtally.operators.rates import rates_at
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.scratch import materialize
 
+# The aggregate whose result `Pricing.setting_apart` takes.
+HOT_ASSETS = hot_keys_of("asset")
+
 
 @dataclass(frozen=True)
 class Pricing(ABC):
@@ -35,7 +38,11 @@ class Pricing(ABC):
 
     def expecting(self, rows: DataFrame) -> Self:
         """The same prices, with the tokens that crowd `rows` set apart like the native coin."""
-        return replace(self, hot_assets=hot_keys(rows, "asset"))
+        return self.setting_apart(hot_keys(rows, "asset"))
+
+    def setting_apart(self, hot_assets: Sequence[int]) -> Self:
+        """`expecting` without a pass of its own, given the rows' `HOT_ASSETS`."""
+        return replace(self, hot_assets=hot_assets)
 
     def _per_asset(self, *details: DataFrame) -> DataFrame:
         records = union_all(self.metadata.select("asset", "decimals"), *details)

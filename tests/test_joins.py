@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from flowtally.operators.balances import balance_snapshot
 from flowtally.operators.joins import broadcast_if_few, hot_keys, join_salted, join_skewed, lookup
-from flowtally.operators.valuation import CurrentPricing, HistoricPricing
+from flowtally.operators.valuation import HOT_ASSETS, CurrentPricing, HistoricPricing
+from flowtally.sources.scratch import materialize_with
 from tests.support import assert_rows, plan_of, settings
 
 pytestmark = pytest.mark.usefixtures("large_cluster_plans")
@@ -40,6 +41,12 @@ def test_a_lookup_spreads_hot_keys_over_all_tasks(spark, facts, names):
         assert tasks.where("name IN ('native', 'popular')").count() == 80
 
 
+def test_the_pass_that_stores_rows_can_find_their_hot_keys(facts):
+    crowded = facts.where("asset IS NULL OR asset = 'hot'").select(F.xxhash64("asset")).distinct()
+    assert_rows(crowded, [(key,) for key in materialize_with(facts, hot=HOT_ASSETS)[1]["hot"]])
+    assert materialize_with(facts.where("number < 0"), hot=HOT_ASSETS)[1] == {"hot": []}
+
+
 def test_hot_keys_of_stored_facts_are_joined_apart(facts, names):
     assert_whole_and_spread(join_skewed(facts, names, "asset"))
 
