@@ -152,7 +152,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 20,
     *,
-    relaxation: float = 2.0,
+    relaxation: float = 1.0,
     shard_size: int = 8_192,
     block_size: int = 8_192,
     leaf_size: int = 256,
@@ -162,7 +162,8 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`; other columns are ignored. Returns (`query_id`,
     `rank`, `vec_id`, `score`) with exact scores, and ties in order of id. A subtree is skipped
     when `relaxation` times its least possible distance exceeds that of the k-th best so far: 1 is
-    exact search, and more trades recall for speed.
+    exact search. More trades recall for speed, and suits only vectors of like norms: beside a long
+    vector all others are far from every query, so that a factor above 1 skips good and bad alike.
 
     Every vector is indexed. A task holds one shard and one block of queries, both dealt by id, so
     copies of one vector crowd nowhere. Rows with a null id take no part, nor do vectors that are

@@ -40,6 +40,23 @@ def test_factor_one_is_exact_with_unequal_norms_ties_and_a_crowd_of_copies(spark
     assert_rows(found, brute_force(vectors, range(60), 7))
 
 
+@pytest.mark.parametrize("norms", ["lognormal", "one long"])
+def test_the_default_search_is_exact_when_norms_differ(spark, norms):
+    random = np.random.default_rng(5)
+    points = random.normal(size=(2000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    if norms == "lognormal":
+        points *= random.lognormal(sigma=0.5, size=(2000, 1))
+    else:
+        points[-1] *= 3
+    vectors = dict(enumerate(points.tolist()))
+    rows = table(spark, vectors.items())
+    found = nearest_neighbours(rows, rows.where("vec_id < 20"))
+    exact = list(brute_force(vectors, range(20), 20))
+    assert recall(found, spark.createDataFrame(exact, found.schema)) == 1
+    assert_rows(found, exact)
+
+
 def test_pruning_saves_work_and_relaxing_it_saves_more():
     points = np.random.default_rng(4).normal(size=(4000, 5))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
