@@ -5,13 +5,13 @@ follows it diverges from what follows its suffix (Ron, Singer and Tishby, "The P
 1996). A token is predicted by the longest retained suffix of the words before it, whose discounted
 distribution backs off to shorter ones, and in the end to the add-one distribution at the root.
 
-Tokens are the words of a text, with A-Z lower-cased, and then one end token. All counts are exact
-and cover all training texts. The root's vocabulary grows with the corpus and stays a table. The
-rest is broadcast: at most 1 / `min_frequency` sequences of a length can be that frequent.
+Tokens are the words of a text, with A-Z lower-cased, and then one end token. Tokens and their
+sequences are told apart by 64-bit hashes. All counts cover all training texts. The tree grows with
+the corpus and stays in tables. Scoring broadcasts their most frequent rows and joins the others.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,36 +22,66 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named, sums
 from flowtally.llm.tasks import map_slices, text_or_empty
-from flowtally.llm.words import Ragged, hash_words
-from flowtally.sources.scratch import release_shuffles, scratch_table
+from flowtally.llm.words import Ragged, extend, hash_words
+from flowtally.operators.joins import hot_keys, join_skewed, union_all
+from flowtally.sources.scratch import (
+    release_shuffles,
+    scratch_table,
+    scratch_table_with,
+    temporary_tables,
+)
 
 # Ends every text, and as a context stands for its start.
 _BOUNDARY = 0
+# About as many sequences are counted or looked up together. More text makes more buckets.
+_BUCKET_SIZE = 500_000
+_MAX_SIEVE_WORDS = 2**20
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """A bit for each key of a table, which keeps most absent keys out of a shuffle.
+
+    Every key of the table passes. A crowded sieve only lets more absent ones pass as well.
+    """
+
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Sieve":
+        words = np.zeros(min(2 ** table.count().bit_length(), _MAX_SIEVE_WORDS), np.int64)
+        filled = (
+            table.groupBy(*named(place=f"int(shiftright(key, 6) & {len(words) - 1})"))
+            .agg(*named(bits="bit_or(shiftleft(1L, int(key & 63)))"))
+            .toArrow()
+        )
+        words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(words)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        return (self.words[(keys >> 6) & (len(self.words) - 1)] >> (keys & 63)) & 1 == 1
 
 
 @dataclass(frozen=True)
 class Level:
-    """The frequent sequences of one length, each of them a context and the token that follows.
+    """The `size` listed sequences of one length, each a context and the token that follows.
 
-    A single token's key is its hash. A longer sequence's key combines the numbers of its context,
-    in the level above, and of its token. `suffixes` numbers the sequence without its first token.
-    `backoff` has an entry for each context: the factor by which it scales its suffix's
-    probabilities of the tokens not listed here. That is 1 unless the context is `retained`.
+    `sequences` has their hash `key`, their `count`, whether they are `retained` as a context
+    themselves, and their `lift`: what each occurrence adds to the log10 probability that the root
+    gives a text. `head` repeats the `count` and `lift` of the most frequent ones, indexed by key.
+    The `sieve` passes all that occur `min_count` times.
     """
 
-    keys: pd.Index
-    counts: np.ndarray
-    probabilities: np.ndarray
-    suffixes: np.ndarray
-    backoff: np.ndarray
-    retained: np.ndarray
+    sequences: DataFrame
+    size: int
+    head: pd.DataFrame
+    sieve: Sieve
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """`vocabulary` has the `count` of each of the `n_types` tokens, by its hash `key`."""
+    """The first of the `levels` has all `n_types` tokens, and each further one is a word longer."""
 
-    vocabulary: DataFrame
     n_tokens: int
     n_types: int
     levels: Sequence[Level]
@@ -65,127 +95,250 @@ def _bounded_words(texts: pa.Array) -> Ragged:
     return Ragged(values, words.lengths + 2)
 
 
-def _extensions(
-    words: Ragged, numbers: Sequence[np.ndarray], n_frequent: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The places and keys of the next longer sequences whose context and suffix are frequent."""
-    is_frequent = numbers[-1] >= 0
-    ends = 1 + np.flatnonzero(is_frequent[:-1] & is_frequent[1:] & (words.positions[1:] > 0))
-    return ends, numbers[-1][ends - 1] * n_frequent + numbers[0][ends]
+def _keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The keys of sequences. The empty context has key 0, so a token is its own key."""
+    return extend(contexts.view(np.uint64), tokens.view(np.uint64)).view(np.int64)
 
 
-def _walk(words: Ragged, levels: Sequence[Level]) -> list[np.ndarray]:
-    """For each level, the number of the sequence that ends at each word, or -1."""
-    numbers = [levels[0].keys.get_indexer(words.values)]
-    for level in levels[1:]:
-        ends, keys = _extensions(words, numbers, len(levels[0].keys))
-        numbers.append(np.full(len(words.values), -1))
-        numbers[-1][ends] = level.keys.get_indexer(keys)
-    return numbers
+def _endings(words: Ragged, length: int) -> np.ndarray:
+    """The key of the `length` words that end at each word; void where its text has too few."""
+    keys = words.values
+    for _ in range(length - 1):
+        keys = _keys(np.roll(keys, 1), words.values)
+    return keys
 
 
-def _count_next_level(texts: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """The `count` of each `key` that might belong to the level after these."""
-    shared = texts.sparkSession.sparkContext.broadcast(levels)
+def _blocks(buckets: np.ndarray, **columns: np.ndarray) -> dict:
+    """One row of lists for each `bucket`, which shuffles far cheaper than a row for each value."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    names, lengths = np.unique(buckets, return_counts=True)
+    lists = {name: Ragged(values[order], lengths).to_arrow() for name, values in columns.items()}
+    return {"bucket": names, **lists}
+
+
+def _unpacked(blocks: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [Ragged.from_arrow(blocks[name]).values for name in columns]
+
+
+def _steady_sum(term: str) -> str:
+    """A sum of doubles that does not depend on their order."""
+    return f"double(sum(CAST({term} AS DECIMAL(38, 20))))"
+
+
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """The `count` of each token, by its `key`."""
 
     def count(rows: pa.RecordBatch) -> dict:
-        words, known = _bounded_words(rows["text"]), shared.value
-        if known:
-            _, keys = _extensions(words, _walk(words, known), len(known[0].keys))
-        else:
-            keys = words.values[words.positions > 0]
+        words = _bounded_words(rows["text"])
+        keys = words.values[words.positions > 0]
         return dict(zip(("key", "count"), np.unique(keys, return_counts=True)))
 
     return map_slices(texts, count, "key BIGINT, count BIGINT").groupBy("key").agg(*sums("count"))
 
 
-def _frequent(counts: DataFrame, at_least: int) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.where(F.col("count") >= at_least).toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
+def _count_sequences(
+    texts: DataFrame, length: int, shorter: Sieve, min_count: int, n_buckets: int
+) -> DataFrame:
+    """The `key`, `context`, `token` and `count` of each sequence that occurs `min_count` times.
+
+    Its context and its suffix occur at least as often, so both pass the sieve of `shorter` ones.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(shorter)
+
+    def count_slice(rows: pa.RecordBatch) -> dict:
+        words = _bounded_words(rows["text"])
+        endings = _endings(words, length - 1)
+        passes = shared.value.passes(endings)
+        ends = 1 + np.flatnonzero(passes[:-1] & passes[1:] & (words.positions[1:] >= length - 1))
+        numbers, keys = pd.factorize(_keys(endings[ends - 1], words.values[ends]))
+        places = np.empty(len(keys), int)
+        places[numbers] = ends
+        contexts, tokens = endings[places - 1], words.values[places]
+        counts = np.bincount(numbers).astype(np.int32)
+        return _blocks(keys % n_buckets, contexts=contexts, tokens=tokens, counts=counts)
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        contexts, tokens, counts = _unpacked(blocks, "contexts", "tokens", "counts")
+        numbers, keys = pd.factorize(_keys(contexts, tokens))
+        totals = np.bincount(numbers, counts).astype(np.int64)
+        places = np.flatnonzero(totals[numbers] >= min_count)
+        listed, first = np.unique(numbers[places], return_index=True)
+        columns = [keys[listed], contexts[places[first]], tokens[places[first]], totals[listed]]
+        return pa.table(columns, ["key", "context", "token", "count"])
+
+    schema = "bucket BIGINT, contexts ARRAY<BIGINT>, tokens ARRAY<BIGINT>, counts ARRAY<INT>"
+    return (
+        map_slices(texts, count_slice, schema)
+        .groupBy("bucket")
+        .applyInArrow(add_up, "key BIGINT, context BIGINT, token BIGINT, count BIGINT")
+    )
 
 
 def _grow(
-    levels: Sequence[Level], keys: np.ndarray, counts: np.ndarray, discount: float, min_gain: float
-) -> Level:
-    """Test the contexts of the next level, and smooth the distributions of those that pass."""
-    above, n_frequent = levels[-1], len(levels[0].keys)
-    contexts, suffixes = np.divmod(keys, n_frequent)
-    if len(levels) > 1:
-        suffixes = above.keys.get_indexer(above.suffixes[contexts] * n_frequent + suffixes)
+    above: DataFrame,
+    counts: DataFrame,
+    discount: float,
+    min_gain: float,
+    store: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """Test the contexts of the next level, and smooth the distributions of those that pass.
+
+    Returns that level's sequences, and the `backoff` of each retained `context`: the factor by
+    which it scales its suffix's probabilities. A sequence has the key of its `suffix`, its token's
+    `probability`, and as `lift` the log10 of how far that exceeds what backing off would give.
+    """
+    counts = store(counts)
+    hot = hot_keys(counts, "context")
+    release_shuffles(counts.sparkSession)
+    contexts = above.selectExpr("key AS context", "count AS total", "suffix AS shorter")
+    suffixes = above.selectExpr(
+        "context AS shorter", "token", "key AS suffix", "probability AS inherited"
+    )
+    listed = store(
+        join_skewed(counts, contexts, "context", how="inner", hot=hot)
+        .join(suffixes, ["shorter", "token"])
+        .drop("shorter")
+        .withColumn("own", F.expr(f"(count - {discount!r}D) / total"))
+    )
+    totals = named(
+        n_listed="count(*)",
+        unlisted="total - sum(count)",
+        backoff=f"(1 - {_steady_sum('own')}) / (1 - {_steady_sum('inherited')})",
+        listed_gain=_steady_sum("count * ln(own / inherited)"),
+    )
+    # Weighted by what was seen, so that the mass set aside by smoothing is no divergence itself.
+    retained = store(
+        listed.groupBy("context", "total")
+        .agg(*totals)
+        .where(f"listed_gain + unlisted * ln(backoff) > {min_gain!r}D * n_listed")
+        .select("context", "backoff")
+    )
+    sequences = join_skewed(listed, retained, "context", hot=hot).selectExpr(
+        *counts.columns,
+        "suffix",
+        "if(backoff IS NULL, inherited, own) AS probability",
+        "coalesce(log10(own / inherited / backoff), 0) AS lift",
+    )
+    return store(sequences), retained
 
-    def by_context(terms: np.ndarray | None) -> np.ndarray:
-        return np.bincount(contexts, terms, len(above.keys))
 
-    own, inherited = (counts - discount) / above.counts[contexts], above.probabilities[suffixes]
-    backoff = (1 - by_context(own)) / (1 - by_context(inherited))
-    # Weighted by what was seen, so that the mass set aside by smoothing is no divergence itself.
-    unlisted = above.counts - by_context(counts)
-    gain = by_context(counts * np.log(own / inherited)) + unlisted * np.log(backoff)
-    retained = gain > min_gain * by_context(None)
-    probabilities = np.where(retained[contexts], own, inherited)
-    backoff = np.where(retained, backoff, 1)
-    return Level(pd.Index(keys), counts, probabilities, suffixes, backoff, retained)
+def _level(
+    sequences: DataFrame, sieve: Sieve, retained: DataFrame | None, head_count: int
+) -> Level:
+    """Add each retained context's backoff to its lift, as one token follows wherever it occurs."""
+    if retained is None:
+        sequences = sequences.withColumn("backoff", F.lit(None).cast("double"))
+    else:
+        sequences = sequences.join(retained.withColumnRenamed("context", "key"), "key", "left")
+    columns = named(retained="backoff IS NOT NULL", lift="lift + coalesce(log10(backoff), 0)")
+    table, seen = scratch_table_with(sequences.select("key", "count", *columns), size="count(*)")
+    head = table.where(F.col("count") >= head_count).select("key", "count", "lift").toArrow()
+    return Level(table, seen["size"], head.to_pandas().set_index("key"), sieve)
 
 
 def train_suffix_tree(
     documents: DataFrame,
     *,
     max_depth: int = 3,
-    min_frequency: float = 5e-7,
     min_count: int = 4,
     min_gain: float = 2.0,
     discount: float = 0.9,
+    broadcast_frequency: float = 5e-7,
 ) -> SuffixTree:
     """Learn a tree with contexts of up to `max_depth` words from every row's `text`.
 
-    A context lists the tokens with which it makes up `min_frequency` of the corpus, and occurs
-    `min_count` times. It is retained if its count times its Kullback-Leibler divergence from its
-    suffix exceeds `min_gain` nats for each listed token. A null text is an empty one, repeated
-    rows count each time, and an empty table gives a tree in which every token has probability 1.
+    A context lists the tokens with which it occurs `min_count` times, however large the corpus. It
+    is retained if its count times its Kullback-Leibler divergence from its suffix exceeds
+    `min_gain` nats for each listed token. A null text is an empty one, repeated rows count each
+    time, and an empty table gives a tree in which every token has probability 1.
+
+    Sequences that make up `broadcast_frequency` of the corpus are also kept in memory, at most its
+    inverse of each length. That spares them a join in scoring, and does not change the model.
     """
-    if not 0 < discount < 1 or min_frequency <= 0:
-        raise ValueError("the discount must be in (0, 1) and min_frequency positive")
-    texts = documents.select(*named(text=text_or_empty()))
-    vocabulary = scratch_table(_count_next_level(texts, []))
-    n_tokens, n_types = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    at_least = max(min_count, math.ceil(min_frequency * n_tokens))
-
-    keys, counts = _frequent(vocabulary, at_least)
-    at_root = (counts + 1) / (n_tokens + n_types + 1)
-    no_context = {"backoff": np.ones(1), "retained": np.ones(1, bool)}
-    levels = [Level(pd.Index(keys), counts, at_root, np.zeros_like(keys), **no_context)]
-    while len(keys) and len(levels) <= max_depth:
-        keys, counts = _frequent(_count_next_level(texts, levels), at_least)
-        levels.append(_grow(levels, keys, counts, discount, min_gain))
-    release_shuffles(documents.sparkSession)
-    return SuffixTree(vocabulary, n_tokens, n_types, levels)
-
-
-def _score_slice(rows: pa.RecordBatch, levels: Sequence[Level]) -> dict:
-    """What the broadcast levels say about each text, and the `rare` tokens that they lack.
-
-    `lift` is the log10 of how much likelier contexts make the text than the root does. A rare
-    token is listed by no context, so its lift does not depend on its count.
+    if not 0 < discount < 1 or broadcast_frequency <= 0:
+        raise ValueError("the discount must be in (0, 1) and broadcast_frequency positive")
+    spark, texts = documents.sparkSession, documents.select(*named(text=text_or_empty()))
+    with temporary_tables(spark) as store:
+        vocabulary = store(_count_tokens(texts))
+        n_tokens, n_types = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+        head_count = max(min_count, math.ceil(broadcast_frequency * n_tokens))
+        n_buckets = 1 + n_tokens // _BUCKET_SIZE
+
+        at_root = f"(count + 1) / {n_tokens + n_types + 1}"
+        sequences = vocabulary.select(
+            "*", *named(context="0L", token="key", suffix="0L", probability=at_root, lift="0D")
+        )
+        levels, sieve = [], Sieve.of(sequences.where(F.col("count") >= min_count))
+        while sieve.words.any() and len(levels) < max_depth:
+            release_shuffles(spark)
+            counts = _count_sequences(texts, len(levels) + 2, sieve, min_count, n_buckets)
+            longer, retained = _grow(sequences, counts, discount, min_gain, store)
+            levels.append(_level(sequences, sieve, retained, head_count))
+            sequences, sieve = longer, Sieve.of(longer)
+        levels.append(_level(sequences, sieve, None, head_count))
+    release_shuffles(spark)
+    return SuffixTree(n_tokens, n_types, levels)
+
+
+def _score_slice(rows: pa.RecordBatch, levels: Sequence[tuple[pd.DataFrame, Sieve]]) -> dict:
+    """What the heads of the levels say about each text, and by length the `rare` keys they lack.
+
+    `lift` is the log10 of how much likelier their sequences make the text than the root does.
     """
     words = _bounded_words(rows["text"])
-    numbers = _walk(words, levels)
-    root, tokens = levels[0], numbers[0]
-    is_token = words.positions > 0
-    ratios = np.ones(len(tokens))
-    for level, shorter, sequences in zip(levels[1:], numbers, numbers[1:]):
-        follows = 1 + np.flatnonzero((shorter[:-1] >= 0) & is_token[1:])
-        ratios[follows] *= level.backoff[shorter[follows - 1]]
-        listed = np.flatnonzero(sequences >= 0)
-        ratios[listed] = level.probabilities[sequences[listed]] / root.probabilities[tokens[listed]]
-    frequent = Ragged(tokens, words.lengths).where(is_token & (tokens >= 0))
-    return {
-        "doc_id": rows["doc_id"],
-        "n_tokens": words.lengths - 1,
-        "n_frequent": frequent.lengths,
-        "frequent_logs": frequent.sums(np.log10(root.counts + 1)[frequent.values]),
-        "lift": words.sums(np.log10(ratios)),
-        "rare": words.where(is_token & (tokens < 0)).to_arrow(),
-    }
+    found = {"doc_id": rows["doc_id"], "n_tokens": words.lengths - 1, "lift": 0}
+    for length, (head, sieve) in enumerate(levels, 1):
+        endings = _endings(words, length)
+        wanted = words.positions >= max(1, length - 1)
+        if length > 1:
+            wanted &= sieve.passes(endings)
+        keys = Ragged(endings, words.lengths).where(wanted)
+        places = head.index.get_indexer(keys.values)
+        frequent = Ragged(places, keys.lengths).where(places >= 0)
+        found["lift"] += frequent.sums(head["lift"].to_numpy()[frequent.values])
+        if length == 1:
+            logs = np.log10(head["count"].to_numpy() + 1)[frequent.values]
+            found |= {"n_frequent": frequent.lengths, "frequent_logs": frequent.sums(logs)}
+        found[f"rare_{length}"] = keys.where(places < 0).to_arrow()
+    return found
+
+
+def _lift_beyond_head(wanted: DataFrame, level: Level, n_buckets: int) -> DataFrame:
+    """The `lift` that each `row` gets from those of its `keys` that a level lists."""
+
+    def ask(rows: pa.RecordBatch) -> dict:
+        keys, numbers = Ragged.from_arrow(rows["text"]), rows["row"].to_numpy()
+        blocks = _blocks(keys.values % n_buckets, keys=keys.values, rows=numbers[keys.rows])
+        return blocks | {"slice": np.full(len(blocks["bucket"]), numbers[0])}
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        blocks, known = (bucket.filter(bucket[name].is_valid()) for name in ("slice", "key"))
+        keys, rows = (Ragged.from_arrow(blocks[name]) for name in ("keys", "rows"))
+        places = pd.Index(known["key"].to_numpy()).get_indexer(keys.values)
+        rows = rows.where(places >= 0)
+        lifts = Ragged(known["lift"].to_numpy()[places[places >= 0]], rows.lengths)
+        columns = [blocks["slice"], rows.to_arrow(), lifts.to_arrow()]
+        return pa.table(columns, ["slice", "rows", "lifts"])
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        rows, lifts = _unpacked(blocks, "rows", "lifts")
+        # Added in order of size, so that the order in which blocks arrive changes no sum.
+        order = np.argsort(lifts)
+        numbers, rows = pd.factorize(rows[order])
+        return pa.table({"row": rows, "lift": np.bincount(numbers, lifts[order])})
+
+    schema = "bucket BIGINT, keys ARRAY<BIGINT>, rows ARRAY<BIGINT>, slice BIGINT"
+    known = level.sequences.where("lift != 0").selectExpr(
+        f"pmod(key, {n_buckets}) AS bucket", "key", "lift"
+    )
+    return (
+        union_all(map_slices(wanted.selectExpr("row", "keys AS text"), ask, schema), known)
+        .groupBy("bucket")
+        .applyInArrow(answer, "slice BIGINT, rows ARRAY<BIGINT>, lifts ARRAY<DOUBLE>")
+        .where("size(rows) > 0")
+        .groupBy("slice")
+        .applyInArrow(add_up, "row BIGINT, lift DOUBLE")
+    )
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -195,23 +348,37 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     probabilities: `base_score` by the root alone, and `score` by the tree. A null or blank text is
     just its end token.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tree.levels)
-    scored = scratch_table(
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast([(level.head, level.sieve) for level in tree.levels])
+    lists = [f"rare_{length}" for length in range(1, len(tree.levels) + 1)]
+    scored, n_rare = scratch_table_with(
         map_slices(
             documents.select(*named(doc_id="bigint(doc_id)", text=text_or_empty())),
             lambda rows: _score_slice(rows, shared.value),
-            "doc_id BIGINT, n_tokens BIGINT, n_frequent BIGINT, frequent_logs DOUBLE,"
-            " lift DOUBLE, rare ARRAY<BIGINT>",
-        ).withColumn("row", F.monotonically_increasing_id())
+            "doc_id BIGINT, n_tokens BIGINT, lift DOUBLE, n_frequent BIGINT, frequent_logs DOUBLE, "
+            + ", ".join(f"{name} ARRAY<BIGINT>" for name in lists),
+        ).withColumn("row", F.monotonically_increasing_id()),
+        **{name: f"sum(size({name}))" for name in lists},
     )
-    # Frequent tokens were looked up in the broadcast, so this join has no hot vocabulary row.
-    # Its logarithms are added as whole multiples of 2^-32, whose sum does not depend on order.
-    rare = (
-        scored.selectExpr("row", "explode(rare) AS key")
-        .join(tree.vocabulary, "key")
-        .groupBy("row")
-        .agg(*named(n_rare="count(*)", rare_logs=f"sum(bigint(rint(log10(count + 1) * {2**32})))"))
+    # Frequent sequences were looked up in the broadcast, so these joins have no hot key.
+    parts = [
+        scored.selectExpr("row", "explode(rare_1) AS key")
+        .join(tree.levels[0].sequences, "key")
+        .select("row", "count", "lift")
+    ]
+    for name, level in zip(lists[1:], tree.levels[1:]):
+        if n_rare[name] and level.size > len(level.head):
+            wanted = scored.selectExpr("row", f"{name} AS keys")
+            n_buckets = 1 + (n_rare[name] + level.size) // _BUCKET_SIZE
+            parts.append(scratch_table(_lift_beyond_head(wanted, level, n_buckets)))
+            release_shuffles(spark)
+    # The logarithms are added as whole multiples of 2^-32, whose sum does not depend on order.
+    totals = named(
+        n_rare="count(count)",
+        rare_logs=f"sum(bigint(rint(log10(count + 1) * {2**32})))",
+        rare_lift=_steady_sum("nullif(lift, 0)"),
     )
+    rare = union_all(*parts).groupBy("row").agg(*totals)
     per_token = math.log10(tree.n_tokens + tree.n_types + 1)
     base = f"frequent_logs + coalesce(rare_logs / {2**32}, 0) - n_tokens * {per_token!r}D"
     return scored.join(rare, "row", "left").selectExpr(
@@ -219,5 +386,5 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
         "n_tokens",
         "n_frequent + coalesce(n_rare, 0) AS n_known",
         f"{base} AS base_score",
-        f"{base} + lift AS score",
+        f"{base} + lift + coalesce(rare_lift, 0) AS score",
     )

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -59,6 +61,23 @@ def scratch_table_with(rows: DataFrame, **aggregates: str | Column) -> tuple[Dat
     return scratch_table(rows.observe(observation, *named(**aggregates))), observation.get
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `scratch_table` for one block: it writes to a new folder, which is removed at the end."""
+    folder = scratch_folder(spark, "tables")
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let executors drop the shuffle files of finished jobs now.
 

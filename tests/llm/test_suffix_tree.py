@@ -63,8 +63,13 @@ def tree(spark, training):
     return train_suffix_tree(corpus(spark, enumerate(training)), **SETTINGS)
 
 
-@pytest.mark.usefixtures("large_cluster_plans")
-def test_scores_equal_brute_force(spark, training, tree):
+def retained(tree, length):
+    """For each context of a length that occurs often enough to be tested, whether it passed."""
+    contexts = tree.levels[length - 1].sequences.where(f"count >= {SETTINGS['min_count']}")
+    return contexts.toPandas().retained
+
+
+def assert_scores_equal_brute_force(spark, training, tree):
     probability, counts = brute_force_model(training)
     texts = [*ODD_TEXTS, "never seen words", training[0], patterned(Random(13), 20_000)]
     found = score_texts(corpus(spark, enumerate(texts)), tree).orderBy("doc_id").collect()
@@ -76,6 +81,29 @@ def test_scores_equal_brute_force(spark, training, tree):
         assert tuple(row) == pytest.approx((number, len(steps), known, base, score), rel=1e-9)
 
 
+@pytest.mark.usefixtures("large_cluster_plans")
+def test_scores_equal_brute_force(spark, training, tree):
+    assert_scores_equal_brute_force(spark, training, tree)
+
+
+@pytest.mark.parametrize(("frequency", "sieve_words"), [(0.005, 2**10), (1, 1)])
+def test_scores_are_the_same_if_little_or_nothing_is_broadcast(
+    spark, training, frequency, sieve_words, monkeypatch
+):
+    monkeypatch.setattr("flowtally.llm.suffix_tree._BUCKET_SIZE", 2_000)
+    monkeypatch.setattr("flowtally.llm.suffix_tree._MAX_SIEVE_WORDS", sieve_words)
+    documents = corpus(spark, enumerate(training))
+    tree = train_suffix_tree(documents, broadcast_frequency=frequency, **SETTINGS)
+    assert all(len(level.head) < min(level.size, 1 / frequency) for level in tree.levels)
+    assert_scores_equal_brute_force(spark, training, tree)
+
+
+def test_a_phrase_seen_four_times_is_learned_among_millions_of_words(spark):
+    documents = spark.range(94).selectExpr("if(id < 4, 'p q r s', repeat('a ', 100000)) AS text")
+    found = score_texts(corpus(spark, [(1, "p q r s")]), train_suffix_tree(documents)).first()
+    assert found.score == pytest.approx(math.log10(3.1 / 94 * (3.1 / 4) ** 4))
+
+
 def test_the_distributions_that_the_scores_follow_add_up_to_one(training):
     probability, counts = brute_force_model(training)
     for context in [(), (None,), ("y",), ("a", "x", "y"), ("unseen", "w1")]:
@@ -83,10 +111,10 @@ def test_the_distributions_that_the_scores_follow_add_up_to_one(training):
 
 
 def test_telling_contexts_are_retained_and_noise_is_not(spark, tree):
-    assert tree.levels[3].retained.sum() >= 2
+    assert retained(tree, 3).sum() >= 2
     noise = train_suffix_tree(corpus(spark, [(1, prose(Random(3), 20_000, 6))]), **SETTINGS)
-    assert len(noise.levels[3].retained) == 6**3
-    assert all(level.retained.mean() < 0.02 for level in noise.levels[1:])
+    assert len(retained(noise, 3)) == 6**3
+    assert all(retained(noise, length).mean() < 0.02 for length in (1, 2, 3))
 
 
 def test_repeated_rows_and_null_ids_are_each_scored(spark, tree):
