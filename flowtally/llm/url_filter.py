@@ -72,8 +72,9 @@ def host_standing(
     """The `trust` and `distrust` of each `host` that seeds (`host`, `verdict`) reach by `links`.
 
     A seed starts with 1 of its kind, so scores mean the same however many seeds there are. In each
-    step a host divides `damping` times what it has just received among its neighbours, until no
-    host receives `tolerance` any more.
+    step a host divides `damping` times what it has just received among its neighbours, until all
+    hosts together have less than `tolerance` of either kind to pass on. The scores of a kind then
+    lack less than `tolerance * damping / (1 - damping)` in total.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and the tolerance positive")
@@ -90,11 +91,12 @@ def host_standing(
         .union(routes.selectExpr(*node, "0D", "0D", "1L"))
     )
     while True:
-        hosts, seen = scratch_table_with(
+        hosts, in_flight = scratch_table_with(
             changes.groupBy(*node).agg(*sums("score", "received", "degree")),
-            moving=f"count_if(received >= {tolerance!r} AND degree > 0)",
+            trust="sum(if(verdict = 'allow' AND degree > 0, received, 0))",
+            distrust="sum(if(verdict = 'block' AND degree > 0, received, 0))",
         )
-        if not seen["moving"]:
+        if all((total or 0) < tolerance for total in in_flight.values()):
             break
         senders = hosts.where("received > 0 AND degree > 0").selectExpr(
             *node, f"{damping!r}D * received / degree AS share"

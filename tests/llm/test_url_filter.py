@@ -63,6 +63,17 @@ def test_distrust_flows_against_links_unless_trust_outweighs_it(spark):
     assert blocked == {"spam", "farm", "feeder"}
 
 
+def test_scores_spread_thinly_over_thousands_of_hosts_still_arrive(spark):
+    farms, fans = ([f"{kind}{n}" for n in range(3000)] for kind in ("farm", "fan"))
+    links = {"spam": [], "feeder": farms, "good": fans, "star": []}
+    links |= dict.fromkeys(farms, ["spam"]) | dict.fromkeys(fans, ["star"])
+    rows = [(1, f"http://{host}/", linking(*targets)) for host, targets in links.items()]
+    judged = judge_urls(pages(spark, rows), [Rule("allow", "good"), Rule("block", "spam")])
+    feeder, star = judged.where("host IN ('feeder', 'star')").orderBy("host").collect()
+    assert (feeder.distrust, star.trust) == pytest.approx((0.85**2, 0.85**2))
+    assert feeder.verdict == "block"
+
+
 @pytest.mark.usefixtures("large_cluster_plans")
 def test_scores_solve_the_pagerank_equations_also_around_a_hub(spark):
     random, size, damping = Random(8), 400, 0.5
