@@ -115,8 +115,8 @@ class ToxicityModel:
         return pa.array(_sigmoid(self.bias + weighted.sums(self.weights[weighted.values])))
 
 
-def _telling_features(sample: DataFrame, sizes: Metrics, min_documents: int) -> pd.Series:
-    """For the features that are more frequent in toxic texts, the log of by how much.
+def _feature_evidence(sample: DataFrame, sizes: Metrics, min_documents: int) -> pd.Series:
+    """The log of how much more frequent each feature is in toxic texts; negative if it is rarer.
 
     As a feature's value, this mutes the thousands of neutral features of a long text, which would
     otherwise drown its few telling ones (Wang and Manning, "Baselines and Bigrams", 2012).
@@ -126,15 +126,15 @@ def _telling_features(sample: DataFrame, sizes: Metrics, min_documents: int) ->
         F.expr(_CLASS_SIZES[name]) / shares[name] + 2 / min(shares.values())
         for name in ("toxic", "clean")
     )
-    telling = (
+    table = (
         sample.selectExpr("toxic", "explode(hashes) AS hash")
         .groupBy("hash")
         .agg(*named(documents="count(*)", evidence=F.ln(toxic / clean)))
-        .where(f"documents >= {min_documents:d} AND evidence > 0")
+        .where(f"documents >= {min_documents:d}")
         .toArrow()
         .sort_by("hash")
     )
-    return pd.Series(telling["evidence"].to_numpy(), telling["hash"].to_numpy())
+    return pd.Series(table["evidence"].to_numpy(), table["hash"].to_numpy())
 
 
 def _examples(sample: DataFrame, hashes: pd.Index) -> tuple[list[np.ndarray], np.ndarray]:
@@ -188,7 +188,7 @@ def train_toxicity(
     if not any(sizes.values()):
         return ToxicityModel(features, pd.Index([], dtype="int32"), np.zeros(0), -math.inf)
 
-    evidence = _telling_features(sample, sizes, min_documents)
+    evidence = _feature_evidence(sample, sizes, min_documents)
     scale = np.append(evidence, evidence.to_numpy().max(initial=1))
     weights = optimizer.fit(*_examples(sample, evidence.index), scale) * scale
     thinning = {name: max(1, total / max_per_class) for name, total in totals.items()}

@@ -55,6 +55,15 @@ def test_an_unseen_form_of_a_word_is_known_by_its_stem(spark):
     assert clean < 0.3 <= toxic
 
 
+def test_a_harmless_use_of_a_toxic_word_is_learned(spark):
+    random, phrases = Random(4), ["grawlix", "grawlix beetle", "", ""]
+    texts = [f"{prose(random, 20, 300)} {phrases[n % 4]}" for n in range(400)]
+    labels = labelled(spark, [(n, int(n % 4 == 0)) for n in range(400)])
+    trained = train_toxicity(corpus(spark, enumerate(texts)), labels)
+    toxic, harmless = scores(spark, trained, ["a grawlix", "a grawlix beetle"])
+    assert harmless < 0.3 <= toxic
+
+
 def test_a_text_has_the_same_features_whatever_texts_are_beside_it():
     texts = [text or "" for text in ODD_TEXTS]
     together = Features().of(pa.array(texts)).to_arrow().to_pylist()
