@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from flowtally.functions.columns import named
 from flowtally.llm import toxicity
 from flowtally.llm.byte_bpe import ByteBpe, encode_and_decode
+from flowtally.llm.collocations import phrase_graph, rank_collocations
+from flowtally.llm.decontamination import find_contamination
 from flowtally.llm.jaccard import similarity_components
 from flowtally.llm.mixing import Mix, cycling_weights, plan_mix
 from flowtally.llm.neighbours import nearest_neighbours
@@ -114,3 +116,22 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
         "n_tokens",
         f"n_tokens > {CONTEXT_LENGTH} AS over_limit",
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of 2 to 5 words among those seen 100 times."""
+    return rank_collocations(phrase_graph(read_table(spark, data_dir, "documents")))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat a `benchmark` item, and a checksum of those items."""
+    documents, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(documents, items).selectExpr(
+        "doc_id",
+        "overlap.n_words",
+        "overlap.n_hit",
+        "bigint(size(overlap.item_ids)) AS n_items",
+        "sha2(array_join(overlap.item_ids, ','), 256) AS items_sha256",
+        "overlap.n_hit > 0 AS contaminated",
+        "overlap.longest_match",
+    )

@@ -1,8 +1,9 @@
 """Those columns of the `queries` that SQL (DuckDB dialect) can state. The tests compare them."""
 
-_WORDS = r"""regexp_extract_all(
-    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-    '[^\x20\x09-\x0D]+')"""
+_LOWERED = """translate(
+    coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
+
+_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 
 # CRC-32 of the id's digits, bit by bit, with the standard's reversed polynomial.
 _ID_CHECKSUM = f"""xor(list_reduce(
@@ -46,3 +47,56 @@ levels AS (
 SELECT doc_id, size, source_size,
        least(3 * source_size, weight * (SELECT max(per_weight) FROM levels)) AS target
 FROM sizes JOIN sources ON sizes.source IS NOT DISTINCT FROM sources.source"""
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')),
+                              '[^\x20\x09]+') AS words
+    FROM documents),
+starts AS (
+    SELECT lang, unnest([words[n:n + 4] FOR n IN range(1, len(words) + 1)]) AS words FROM pieces),
+counts AS (
+    SELECT lang, words[:length] AS words, count(*) AS f
+    FROM starts, range(1, 6) lengths(length) WHERE length <= len(starts.words)
+    GROUP BY ALL),
+frequent AS (SELECT *, array_to_string(words, ' ') AS phrase FROM counts WHERE f >= 100),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+scored AS (
+    SELECT c.lang, c.phrase, c.f AS a, x.f AS l, y.f AS r, n,
+           (1000::HUGEINT * c.f * n // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM frequent c JOIN totals USING (lang) JOIN range(1, 5) cuts(k) ON k < len(c.words)
+    JOIN frequent x ON x.lang = c.lang AND x.words = c.words[:k]
+    JOIN frequent y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+    WHERE NOT EXISTS (
+        FROM frequent o WHERE o.lang = c.lang AND o.f >= c.f AND len(o.words) > len(c.words)
+        AND contains(' ' || o.phrase || ' ', ' ' || c.phrase || ' '))
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000"""
+
+_PLAIN_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_OVERLAPS = f"""
+WITH texts AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item_id, {_PLAIN_WORDS} AS words FROM benchmark),
+windows AS (
+    SELECT item_id, unnest([words[n:n + 9] FOR n IN range(1, greatest(len(words) - 8, 2))]) AS run
+    FROM items WHERE len(words) > 0),
+placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
+ahead AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM placed),
+runs AS (
+    SELECT doc_id, place, words[:length] AS run
+    FROM ahead, (SELECT DISTINCT len(run) AS length FROM windows)),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + len(run))) AS place
+    FROM runs JOIN windows USING (run))
+SELECT doc_id, max(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
+       count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       count(place) > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id"""

@@ -62,6 +62,11 @@ def text_or_empty(column: str | Column = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def unused_name(rows: DataFrame) -> str:
+    """A name for a temporary column that clashes with none of the caller's."""
+    return "_" * (1 + max(map(len, rows.columns)))
+
+
 def _slices(values: pa.Array) -> Iterator[slice]:
     """Runs of rows with about `SLICE_SIZE` bytes or list items. No row is ever cut."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

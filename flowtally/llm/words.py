@@ -1,8 +1,9 @@
-"""Words and word shingles as 64-bit hashes, for a whole slice of texts at once."""
+"""Words, their places and their hashes, for a whole slice of texts at once."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -72,6 +73,44 @@ class Ragged:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
 
+@cache
+def _byte_class(pattern: bytes) -> bytes:
+    return bytes(bool(re.match(pattern, bytes([value]))) for value in range(256))
+
+
+class LocatedWords:
+    """The longest runs of bytes that match `word_byte`, in texts with A-Z lower-cased.
+
+    The texts lie end to end, each from its place in `text_starts`, and `starts` and `ends` are
+    byte offsets in that whole. Text number n has the words from `firsts[n]` to `firsts[n + 1]`.
+    """
+
+    def __init__(self, texts: pa.Array, word_byte: bytes):
+        lowered = pc.ascii_lower(texts).cast(pa.binary())
+        self._bytes = b"".join(lowered.to_pylist())
+        self.text_starts = np.append(0, np.cumsum(pc.binary_length(lowered).to_numpy()))
+
+        inside = self.matching(word_byte)
+        joined = np.zeros(len(inside) + 1, bool)
+        joined[1:-1] = inside[:-1] & inside[1:]
+        joined[self.text_starts] = False
+        self.starts = np.flatnonzero(inside & ~joined[:-1])
+        self.ends = np.flatnonzero(inside & ~joined[1:]) + 1
+        self.firsts = np.searchsorted(self.starts, self.text_starts)
+
+        bounds = np.append(0, np.cumsum(self.ends - self.starts)).astype(np.int32)
+        letters = np.compress(inside, np.frombuffer(self._bytes, np.uint8))
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(letters)]
+        self.spellings = pa.Array.from_buffers(pa.string(), len(self.starts), buffers)
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def matching(self, byte: bytes) -> np.ndarray:
+        """For each byte of the texts, whether it matches a character class."""
+        return np.frombuffer(self._bytes.translate(_byte_class(byte)), bool)
+
+
 def split_words(
     texts: pa.Array, clean: Callable[[pa.Array], pa.Array] | None = None
 ) -> tuple[Ragged, pa.Array]:

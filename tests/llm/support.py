@@ -12,7 +12,8 @@ _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 # Names that the operators use for their own results and intermediate values.
 CLASHING = """score n_tokens label size row key sketch set_id text_hash token_ids decoded start
-    words document spans host path verdict found shard block width rank row_hash""".split()
+    words document spans host path verdict found shard block width rank row_hash phrase count length
+    overlap digest others tree node position leaf witness root""".split()
 
 ODD_TEXTS = [
     None,
@@ -27,8 +28,12 @@ ODD_TEXTS = [
 ]
 
 
+def lowered(text):
+    return (text or "").translate(_LOWER)
+
+
 def words_of(text):
-    return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER))
+    return re.findall(r"[^\x20\x09-\x0D]+", lowered(text))
 
 
 def shingles_of(text, width=5):

@@ -12,8 +12,10 @@ from tests.support import assert_matches_sql
         (queries.url_verdicts, ["verdict", "trust", "distrust"], queries_sql.FITTING_URL_RULES),
         (queries.language_model_scores, ["score"], queries_sql.ADD_ONE_SCORES),
         (queries.source_mix, ["taken", "source"], queries_sql.SOURCE_TARGETS),
+        (queries.phrase_collocations, [], queries_sql.PHRASE_COLLOCATIONS),
+        (queries.benchmark_overlaps, ["longest_match"], queries_sql.BENCHMARK_OVERLAPS),
     ],
-    ids=["url_verdicts", "language_model_scores", "source_mix"],
+    ids=["url_verdicts", "language_model_scores", "source_mix", "collocations", "overlaps"],
 )
 def test_query_matches_its_sql(spark, sample_dir, query, others, sql):
     assert_matches_sql(query(spark, sample_dir).drop(*others), sql, sample_dir)
