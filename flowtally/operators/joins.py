@@ -1,9 +1,10 @@
 """Joins between tables that all grow with the ledger and have a few very popular keys.
 
-Spark chooses how to join. These helpers only keep the rows of a *hot* key out of a single task.
+Spark chooses how to join. These helpers only keep the rows of a *hot* key out of a single task,
+which needs no care as long as the other side is small enough to be broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,20 @@ MAX_BROADCAST_ROWS = 150_000
 _HOT_KEYS = 100
 _HOT_ROWS = 250
 
+# Hashes of hot keys, or a function that finds them if they turn out to be needed.
+HotKeys = Sequence[int] | Callable[[], Sequence[int]]
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the files behind some rows are within Spark's broadcast limit. This runs no job."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Mark rows for broadcast if there are few of them. Spark cannot tell what a filter leaves."""
     count = rows.count() if count is None else count
@@ -59,9 +69,11 @@ def join_skewed(
 ) -> DataFrame:
     """Join facts that are cheap to reread to a dimension with few rows per key; null matches null.
 
-    The dimension rows of the `hot_keys` are broadcast, so their facts are not shuffled at all.
+    Of a large dimension, the rows of the `hot_keys` are broadcast, so their facts are not shuffled.
     The others take an ordinary join. Pass `hot` if it is known, to save a pass over the facts.
     """
+    if fits_broadcast(dimension):
+        return join_null_safe(facts, F.broadcast(dimension), keys, how)
     hot = hot_keys(facts, *keys) if hot is None else hot
     if not hot:
         return join_null_safe(facts, dimension, keys, how)
@@ -70,15 +82,15 @@ def join_skewed(
     return join_null_safe(facts.where(~is_hot), dimension, keys, how).union(apart)
 
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, *keys: str, hot: Sequence[int] = ()
-) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, hot: HotKeys = ()) -> DataFrame:
     """A left `join_skewed` that reads the facts only once, for costly ones and for streams.
 
     Rows whose first key is null or among `hot` get their match from a broadcast. If Spark then
     shuffles the facts for the other keys, those rows are spread evenly over all tasks.
     """
-    is_hot = F.col(keys[0]).isNull() | _among(hot, keys[0])
+    if fits_broadcast(dimension):
+        return join_null_safe(facts, F.broadcast(dimension), keys, "left")
+    is_hot = F.col(keys[0]).isNull() | _among(hot() if callable(hot) else hot, keys[0])
     values = f"struct({', '.join(name for name in dimension.columns if name not in keys)})"
     few = dimension.where(is_hot).selectExpr(*keys, f"{values} AS _hot")
     rest = dimension.selectExpr(*keys, f"{values} AS _rest", f"hash({keys[0]}) AS _slot")
