@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named, sums
+from flowtally.llm.sieve import Sieve
 from flowtally.llm.tasks import map_slices, text_or_empty
-from flowtally.llm.words import Ragged, extend, hash_words
-from flowtally.operators.joins import hot_keys, join_skewed, union_all
+from flowtally.llm.words import Ragged, hash_spellings, hash_words
+from flowtally.operators.joins import join_skewed, lookup, union_all
 from flowtally.sources.scratch import (
     release_shuffles,
     scratch_table,
@@ -31,35 +32,11 @@ from flowtally.sources.scratch import (
     temporary_tables,
 )
 
-# Ends every text, and as a context stands for its start.
-_BOUNDARY = 0
-# About as many sequences are counted or looked up together. More text makes more buckets.
-_BUCKET_SIZE = 500_000
-_MAX_SIEVE_WORDS = 2**20
+# The empty word ends every text, and as a context stands for its start.
+(_BOUNDARY,) = hash_spellings(pa.array([""])).view(np.int64)
 
-
-@dataclass(frozen=True)
-class Sieve:
-    """A bit for each key of a table, which keeps most absent keys out of a shuffle.
-
-    Every key of the table passes. A crowded sieve only lets more absent ones pass as well.
-    """
-
-    words: np.ndarray
-
-    @classmethod
-    def of(cls, table: DataFrame) -> "Sieve":
-        words = np.zeros(min(2 ** table.count().bit_length(), _MAX_SIEVE_WORDS), np.int64)
-        filled = (
-            table.groupBy(*named(place=f"int(shiftright(key, 6) & {len(words) - 1})"))
-            .agg(*named(bits="bit_or(shiftleft(1L, int(key & 63)))"))
-            .toArrow()
-        )
-        words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(words)
-
-    def passes(self, keys: np.ndarray) -> np.ndarray:
-        return (self.words[(keys >> 6) & (len(self.words) - 1)] >> (keys & 63)) & 1 == 1
+_ROTATION = 21
+_HOT_SEQUENCES = 100
 
 
 @dataclass(frozen=True)
@@ -68,13 +45,14 @@ class Level:
 
     `sequences` has their hash `key`, their `count`, whether they are `retained` as a context
     themselves, and their `lift`: what each occurrence adds to the log10 probability that the root
-    gives a text. `head` repeats the `count` and `lift` of the most frequent ones, indexed by key.
-    The `sieve` passes all that occur `min_count` times.
+    gives a text. `head` repeats the most frequent ones, indexed by key. The `sieve` passes all that
+    scoring needs, and `tail` has those of them that are not in the head.
     """
 
     sequences: DataFrame
     size: int
     head: pd.DataFrame
+    tail: DataFrame
     sieve: Sieve
 
 
@@ -96,8 +74,15 @@ def _bounded_words(texts: pa.Array) -> Ragged:
 
 
 def _keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The keys of sequences. The empty context has key 0, so a token is its own key."""
-    return extend(contexts.view(np.uint64), tokens.view(np.uint64)).view(np.int64)
+    """The keys of sequences: that of the context, rotated, XOR that of the token."""
+    bits = contexts.view(np.uint64)
+    return (bits << _ROTATION | bits >> (64 - _ROTATION)).view(np.int64) ^ tokens
+
+
+def _key_after(context: str) -> str:
+    """`_keys` in SQL, for a row's `token`."""
+    rotated = f"shiftleft({context}, {_ROTATION}) | shiftrightunsigned({context}, {64 - _ROTATION})"
+    return f"({rotated}) ^ token"
 
 
 def _endings(words: Ragged, length: int) -> np.ndarray:
@@ -108,21 +93,11 @@ def _endings(words: Ragged, length: int) -> np.ndarray:
     return keys
 
 
-def _blocks(buckets: np.ndarray, **columns: np.ndarray) -> dict:
-    """One row of lists for each `bucket`, which shuffles far cheaper than a row for each value."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    names, lengths = np.unique(buckets, return_counts=True)
-    lists = {name: Ragged(values[order], lengths).to_arrow() for name, values in columns.items()}
-    return {"bucket": names, **lists}
-
-
-def _unpacked(blocks: pa.Table, *columns: str) -> list[np.ndarray]:
-    return [Ragged.from_arrow(blocks[name]).values for name in columns]
-
-
 def _steady_sum(term: str) -> str:
-    """A sum of doubles that does not depend on their order."""
-    return f"double(sum(CAST({term} AS DECIMAL(38, 20))))"
+    """A sum of doubles that does not depend on their order: that of two whole-number parts."""
+    scaled = f"({term}) * {2**20}"
+    coarse, fine = f"rint({scaled})", f"rint(({scaled} - rint({scaled})) * {2**32})"
+    return f"((sum({coarse}) + sum({fine}) / {2**32}) / {2**20})"
 
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
@@ -136,16 +111,14 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return map_slices(texts, count, "key BIGINT, count BIGINT").groupBy("key").agg(*sums("count"))
 
 
-def _count_sequences(
-    texts: DataFrame, length: int, shorter: Sieve, min_count: int, n_buckets: int
-) -> DataFrame:
+def _count_sequences(texts: DataFrame, length: int, shorter: Sieve, min_count: int) -> DataFrame:
     """The `key`, `context`, `token` and `count` of each sequence that occurs `min_count` times.
 
     Its context and its suffix occur at least as often, so both pass the sieve of `shorter` ones.
     """
     shared = texts.sparkSession.sparkContext.broadcast(shorter)
 
-    def count_slice(rows: pa.RecordBatch) -> dict:
+    def count(rows: pa.RecordBatch) -> dict:
         words = _bounded_words(rows["text"])
         endings = _endings(words, length - 1)
         passes = shared.value.passes(endings)
@@ -154,23 +127,14 @@ def _count_sequences(
         places = np.empty(len(keys), int)
         places[numbers] = ends
         contexts, tokens = endings[places - 1], words.values[places]
-        counts = np.bincount(numbers).astype(np.int32)
-        return _blocks(keys % n_buckets, contexts=contexts, tokens=tokens, counts=counts)
-
-    def add_up(blocks: pa.Table) -> pa.Table:
-        contexts, tokens, counts = _unpacked(blocks, "contexts", "tokens", "counts")
-        numbers, keys = pd.factorize(_keys(contexts, tokens))
-        totals = np.bincount(numbers, counts).astype(np.int64)
-        places = np.flatnonzero(totals[numbers] >= min_count)
-        listed, first = np.unique(numbers[places], return_index=True)
-        columns = [keys[listed], contexts[places[first]], tokens[places[first]], totals[listed]]
-        return pa.table(columns, ["key", "context", "token", "count"])
-
-    schema = "bucket BIGINT, contexts ARRAY<BIGINT>, tokens ARRAY<BIGINT>, counts ARRAY<INT>"
+        return {"context": contexts, "token": tokens, "count": np.bincount(numbers)}
+
     return (
-        map_slices(texts, count_slice, schema)
-        .groupBy("bucket")
-        .applyInArrow(add_up, "key BIGINT, context BIGINT, token BIGINT, count BIGINT")
+        map_slices(texts, count, "context BIGINT, token BIGINT, count BIGINT")
+        .groupBy("context", "token")
+        .agg(*sums("count"))
+        .where(F.col("count") >= min_count)
+        .selectExpr(f"{_key_after('context')} AS key", "*")
     )
 
 
@@ -188,22 +152,22 @@ def _grow(
     `probability`, and as `lift` the log10 of how far that exceeds what backing off would give.
     """
     counts = store(counts)
-    hot = hot_keys(counts, "context")
     release_shuffles(counts.sparkSession)
+    # Only a frequent sequence can be the context or the suffix of many others.
+    busiest = above.orderBy(F.desc("count")).limit(_HOT_SEQUENCES).select(F.xxhash64("key"))
+    hot = [key for (key,) in busiest.collect()]
     contexts = above.selectExpr("key AS context", "count AS total", "suffix AS shorter")
-    suffixes = above.selectExpr(
-        "context AS shorter", "token", "key AS suffix", "probability AS inherited"
-    )
-    listed = store(
-        join_skewed(counts, contexts, "context", how="inner", hot=hot)
-        .join(suffixes, ["shorter", "token"])
-        .drop("shorter")
-        .withColumn("own", F.expr(f"(count - {discount!r}D) / total"))
+    in_context = join_skewed(counts, contexts, "context", how="inner", hot=hot).selectExpr(
+        "key", "context", "count", "total", f"{_key_after('shorter')} AS suffix"
     )
+    suffixes = above.selectExpr("key AS suffix", "probability AS inherited")
+    listed = store(lookup(in_context, suffixes, "suffix", hot=hot))
+    listed = listed.withColumn("own", F.expr(f"(count - {discount!r}D) / total"))
+    left_over = f"(total - sum(count) + count(*) * {discount!r}D) / total"
     totals = named(
         n_listed="count(*)",
         unlisted="total - sum(count)",
-        backoff=f"(1 - {_steady_sum('own')}) / (1 - {_steady_sum('inherited')})",
+        backoff=f"{left_over} / (1 - {_steady_sum('inherited')})",
         listed_gain=_steady_sum("count * ln(own / inherited)"),
     )
     # Weighted by what was seen, so that the mass set aside by smoothing is no divergence itself.
@@ -214,7 +178,8 @@ def _grow(
         .select("context", "backoff")
     )
     sequences = join_skewed(listed, retained, "context", hot=hot).selectExpr(
-        *counts.columns,
+        "key",
+        "count",
         "suffix",
         "if(backoff IS NULL, inherited, own) AS probability",
         "coalesce(log10(own / inherited / backoff), 0) AS lift",
@@ -223,17 +188,22 @@ def _grow(
 
 
 def _level(
-    sequences: DataFrame, sieve: Sieve, retained: DataFrame | None, head_count: int
+    sequences: DataFrame, retained: DataFrame | None, head_count: int, is_first: bool
 ) -> Level:
-    """Add each retained context's backoff to its lift, as one token follows wherever it occurs."""
+    """Add each retained context's backoff to its lift, as one token follows wherever it occurs.
+
+    Scoring needs the count of every single token, but of longer sequences only the lifts.
+    """
     if retained is None:
         sequences = sequences.withColumn("backoff", F.lit(None).cast("double"))
     else:
         sequences = sequences.join(retained.withColumnRenamed("context", "key"), "key", "left")
     columns = named(retained="backoff IS NOT NULL", lift="lift + coalesce(log10(backoff), 0)")
     table, seen = scratch_table_with(sequences.select("key", "count", *columns), size="count(*)")
-    head = table.where(F.col("count") >= head_count).select("key", "count", "lift").toArrow()
-    return Level(table, seen["size"], head.to_pandas().set_index("key"), sieve)
+    needed = (table if is_first else table.where("lift != 0")).drop("retained")
+    is_frequent = F.col("count") >= head_count
+    head = table.where(is_frequent).drop("retained").toArrow().to_pandas().set_index("key")
+    return Level(table, seen["size"], head, needed.where(~is_frequent), Sieve.of(needed))
 
 
 def train_suffix_tree(
@@ -262,20 +232,21 @@ def train_suffix_tree(
         vocabulary = store(_count_tokens(texts))
         n_tokens, n_types = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
         head_count = max(min_count, math.ceil(broadcast_frequency * n_tokens))
-        n_buckets = 1 + n_tokens // _BUCKET_SIZE
 
+        # The empty context has key 0, so a token is its own key.
         at_root = f"(count + 1) / {n_tokens + n_types + 1}"
-        sequences = vocabulary.select(
-            "*", *named(context="0L", token="key", suffix="0L", probability=at_root, lift="0D")
-        )
-        levels, sieve = [], Sieve.of(sequences.where(F.col("count") >= min_count))
-        while sieve.words.any() and len(levels) < max_depth:
+        sequences = vocabulary.select("*", *named(suffix="0L", probability=at_root, lift="0D"))
+        levels = []
+        while len(levels) < max_depth:
+            extensible = Sieve.of(sequences.where(F.col("count") >= min_count))
+            if not extensible.words.any():
+                break
             release_shuffles(spark)
-            counts = _count_sequences(texts, len(levels) + 2, sieve, min_count, n_buckets)
+            counts = _count_sequences(texts, len(levels) + 2, extensible, min_count)
             longer, retained = _grow(sequences, counts, discount, min_gain, store)
-            levels.append(_level(sequences, sieve, retained, head_count))
-            sequences, sieve = longer, Sieve.of(longer)
-        levels.append(_level(sequences, sieve, None, head_count))
+            levels.append(_level(sequences, retained, head_count, is_first=not levels))
+            sequences = longer
+        levels.append(_level(sequences, None, head_count, is_first=not levels))
     release_shuffles(spark)
     return SuffixTree(n_tokens, n_types, levels)
 
@@ -289,9 +260,7 @@ def _score_slice(rows: pa.RecordBatch, levels: Sequence[tuple[pd.DataFrame, Siev
     found = {"doc_id": rows["doc_id"], "n_tokens": words.lengths - 1, "lift": 0}
     for length, (head, sieve) in enumerate(levels, 1):
         endings = _endings(words, length)
-        wanted = words.positions >= max(1, length - 1)
-        if length > 1:
-            wanted &= sieve.passes(endings)
+        wanted = (words.positions >= max(1, length - 1)) & sieve.passes(endings)
         keys = Ragged(endings, words.lengths).where(wanted)
         places = head.index.get_indexer(keys.values)
         frequent = Ragged(places, keys.lengths).where(places >= 0)
@@ -303,44 +272,6 @@ def _score_slice(rows: pa.RecordBatch, levels: Sequence[tuple[pd.DataFrame, Siev
     return found
 
 
-def _lift_beyond_head(wanted: DataFrame, level: Level, n_buckets: int) -> DataFrame:
-    """The `lift` that each `row` gets from those of its `keys` that a level lists."""
-
-    def ask(rows: pa.RecordBatch) -> dict:
-        keys, numbers = Ragged.from_arrow(rows["text"]), rows["row"].to_numpy()
-        blocks = _blocks(keys.values % n_buckets, keys=keys.values, rows=numbers[keys.rows])
-        return blocks | {"slice": np.full(len(blocks["bucket"]), numbers[0])}
-
-    def answer(bucket: pa.Table) -> pa.Table:
-        blocks, known = (bucket.filter(bucket[name].is_valid()) for name in ("slice", "key"))
-        keys, rows = (Ragged.from_arrow(blocks[name]) for name in ("keys", "rows"))
-        places = pd.Index(known["key"].to_numpy()).get_indexer(keys.values)
-        rows = rows.where(places >= 0)
-        lifts = Ragged(known["lift"].to_numpy()[places[places >= 0]], rows.lengths)
-        columns = [blocks["slice"], rows.to_arrow(), lifts.to_arrow()]
-        return pa.table(columns, ["slice", "rows", "lifts"])
-
-    def add_up(blocks: pa.Table) -> pa.Table:
-        rows, lifts = _unpacked(blocks, "rows", "lifts")
-        # Added in order of size, so that the order in which blocks arrive changes no sum.
-        order = np.argsort(lifts)
-        numbers, rows = pd.factorize(rows[order])
-        return pa.table({"row": rows, "lift": np.bincount(numbers, lifts[order])})
-
-    schema = "bucket BIGINT, keys ARRAY<BIGINT>, rows ARRAY<BIGINT>, slice BIGINT"
-    known = level.sequences.where("lift != 0").selectExpr(
-        f"pmod(key, {n_buckets}) AS bucket", "key", "lift"
-    )
-    return (
-        union_all(map_slices(wanted.selectExpr("row", "keys AS text"), ask, schema), known)
-        .groupBy("bucket")
-        .applyInArrow(answer, "slice BIGINT, rows ARRAY<BIGINT>, lifts ARRAY<DOUBLE>")
-        .where("size(rows) > 0")
-        .groupBy("slice")
-        .applyInArrow(add_up, "row BIGINT, lift DOUBLE")
-    )
-
-
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     """Score the whole `text` of every row, repeated or not; only `doc_id` is read besides.
 
@@ -351,36 +282,26 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast([(level.head, level.sieve) for level in tree.levels])
     lists = [f"rare_{length}" for length in range(1, len(tree.levels) + 1)]
-    scored, n_rare = scratch_table_with(
+    scored = scratch_table(
         map_slices(
             documents.select(*named(doc_id="bigint(doc_id)", text=text_or_empty())),
             lambda rows: _score_slice(rows, shared.value),
             "doc_id BIGINT, n_tokens BIGINT, lift DOUBLE, n_frequent BIGINT, frequent_logs DOUBLE, "
             + ", ".join(f"{name} ARRAY<BIGINT>" for name in lists),
-        ).withColumn("row", F.monotonically_increasing_id()),
-        **{name: f"sum(size({name}))" for name in lists},
+        ).withColumn("row", F.monotonically_increasing_id())
     )
-    # Frequent sequences were looked up in the broadcast, so these joins have no hot key.
-    parts = [
-        scored.selectExpr("row", "explode(rare_1) AS key")
-        .join(tree.levels[0].sequences, "key")
-        .select("row", "count", "lift")
-    ]
-    for name, level in zip(lists[1:], tree.levels[1:]):
-        if n_rare[name] and level.size > len(level.head):
-            wanted = scored.selectExpr("row", f"{name} AS keys")
-            n_buckets = 1 + (n_rare[name] + level.size) // _BUCKET_SIZE
-            parts.append(scratch_table(_lift_beyond_head(wanted, level, n_buckets)))
-            release_shuffles(spark)
-    # The logarithms are added as whole multiples of 2^-32, whose sum does not depend on order.
+    tokens, *longer = (level.tail for level in tree.levels)
+    tails = union_all(tokens, *(tail.drop("count") for tail in longer))
     totals = named(
         n_rare="count(count)",
-        rare_logs=f"sum(bigint(rint(log10(count + 1) * {2**32})))",
-        rare_lift=_steady_sum("nullif(lift, 0)"),
+        rare_logs=_steady_sum("log10(count + 1)"),
+        rare_lift=_steady_sum("lift"),
     )
-    rare = union_all(*parts).groupBy("row").agg(*totals)
+    # Frequent sequences were looked up in the broadcast, so this join has no hot key.
+    wanted = scored.selectExpr("row", f"explode(concat({', '.join(lists)})) AS key")
+    rare = wanted.join(tails, "key", "left").groupBy("row").agg(*totals)
     per_token = math.log10(tree.n_tokens + tree.n_types + 1)
-    base = f"frequent_logs + coalesce(rare_logs / {2**32}, 0) - n_tokens * {per_token!r}D"
+    base = f"frequent_logs + coalesce(rare_logs, 0) - n_tokens * {per_token!r}D"
     return scored.join(rare, "row", "left").selectExpr(
         "doc_id",
         "n_tokens",

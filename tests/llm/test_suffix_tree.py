@@ -90,8 +90,7 @@ def test_scores_equal_brute_force(spark, training, tree):
 def test_scores_are_the_same_if_little_or_nothing_is_broadcast(
     spark, training, frequency, sieve_words, monkeypatch
 ):
-    monkeypatch.setattr("flowtally.llm.suffix_tree._BUCKET_SIZE", 2_000)
-    monkeypatch.setattr("flowtally.llm.suffix_tree._MAX_SIEVE_WORDS", sieve_words)
+    monkeypatch.setattr("flowtally.llm.sieve._MAX_WORDS", sieve_words)
     documents = corpus(spark, enumerate(training))
     tree = train_suffix_tree(documents, broadcast_frequency=frequency, **SETTINGS)
     assert all(len(level.head) < min(level.size, 1 / frequency) for level in tree.levels)
