@@ -3,18 +3,22 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.functions.periods import DAILY, HOURLY, TIMEFRAMES
 from flowtally.jobs.activity import backfill_activity, refresh_activity
+from flowtally.jobs.block_sums import refresh_block_sums
 from flowtally.jobs.catch_up import catch_up, store_summary
-from flowtally.jobs.ingest import ingest
-from flowtally.operators.valuation import CurrentPricing, HistoricPricing
+from flowtally.jobs.ingest import compact_ledger, ingest
+from flowtally.jobs.rates import refresh_rate_intervals
+from flowtally.jobs.statements import agent_statement
+from flowtally.operators.valuation import CurrentPricing, IntervalPricing
 from flowtally.plans import (
     activity,
     agents,
@@ -29,10 +33,12 @@ from flowtally.plans import (
     users,
 )
 from flowtally.reporting import REPORTS, check_keywords, run_report
+from flowtally.service import last_cycle, run_service
 from flowtally.session import build_session
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.store import Store
 from flowtally.streaming.activity import start_activity, start_top_agents
+from flowtally.streaming.intake import start_ledger, start_rate_intervals
 from flowtally.streaming.legs import start_flow_legs
 from flowtally.streaming.live import start_live
 from flowtally.streaming.rates import start_latest_rates
@@ -63,6 +69,8 @@ PLANS = {
 
 STREAMS = {
     "live": start_live,
+    "ledger": start_ledger,
+    "rate-intervals": start_rate_intervals,
     "activity-hourly": partial(start_activity, grain=HOURLY),
     "activity-daily": partial(start_activity, grain=DAILY),
     "top-agents": start_top_agents,
@@ -91,8 +99,36 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     catch_up(_inputs(spark, args), Store(spark, args.store), args.now)
 
 
+def _endless(pause_seconds: float) -> Iterator[None]:
+    while True:
+        yield None
+        sleep(pause_seconds)
+
+
+def _service(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = Store(spark, args.store)
+    times = args.at or ([None] if args.pause is None else _endless(args.pause))
+    run_service(_inputs(spark, args), store, times, args.first_cycle or last_cycle(store) + 1)
+
+
+def _cycle_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    log = Store(spark, args.store).cycle_log.read()
+    _deliver(log.orderBy("cycle", "series", ascending=[False, True]), args)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    ingest(_inputs(spark, args).ledger(), Store(spark, args.store), args.number)
+    store = Store(spark, args.store)
+    ingest(_inputs(spark, args).ledger(), store, args.number, args.buckets)
+    compact_ledger(store)
+
+
+def _statement(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(agent_statement(Store(spark, args.store), args.address, args.start, args.end), args)
+
+
+def _leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
+    for path in Store(spark, args.store).leftovers():
+        print(path)
 
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,9 +136,16 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _update_activity(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
-    inputs = _inputs(spark, args)
-    pricing = (HistoricPricing if args.historic_rates else CurrentPricing).read(inputs)
-    job(inputs.ledger(), pricing, Store(spark, args.store), TIMEFRAMES[args.timeframe])
+    inputs, store, grain = _inputs(spark, args), Store(spark, args.store), TIMEFRAMES[args.timeframe]
+    ledger = inputs.ledger()
+    if args.historic_rates:
+        metadata = inputs.table("asset_metadata")
+        refresh_rate_intervals(inputs.table("rate_history"), store)
+        pricing = IntervalPricing.stored(store, metadata)
+    else:
+        pricing = CurrentPricing.read(inputs)
+    job(ledger, pricing, store, grain)
+    refresh_block_sums(store, grain)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,6 +196,18 @@ def _add_report_arguments(report: argparse.ArgumentParser) -> None:
     optional("--now", type=datetime.fromisoformat, help="the clock (default: the system's)")
 
 
+def _add_service_arguments(service: argparse.ArgumentParser) -> None:
+    cycles = service.add_mutually_exclusive_group()
+    cycles.add_argument("--pause", type=float, help="keep running, with these seconds between cycles")
+    cycles.add_argument(
+        "--at",
+        type=datetime.fromisoformat,
+        action="append",
+        help="run a cycle on what there was at this time (default: one cycle on all input)",
+    )
+    service.add_argument("--first-cycle", type=int, help="its number; logged cycles are skipped")
+
+
 def _parser() -> argparse.ArgumentParser:
     reads = argparse.ArgumentParser(add_help=False)
     reads.add_argument("--input", required=True, help="folder of input tables")
@@ -183,7 +238,12 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--now", type=datetime.fromisoformat, help="the clock")
     load = command("ingest", _ingest, "add one instalment to the stored ledger", feeds, stores)
     load.add_argument("number", type=int, help="from 0; a number that is stored already is skipped")
+    load.add_argument("--buckets", type=int, help="of a new ledger (default: shuffle partitions)")
     command("summary", _summary, "describe what the store holds", stores, delivers)
+    command("leftovers", _leftovers, "list the folders that no table needs any more", stores)
+
+    _add_service_arguments(command("service", _service, "keep the store current", feeds, stores))
+    command("log", _cycle_log, "show what the service's cycles changed", stores, delivers)
 
     for name, job, summary in (
         ("backfill", backfill_activity, "rebuild one activity table from the whole ledger"),
@@ -200,6 +260,11 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_report_arguments(command("report", _report, "report from the store", stores, delivers))
 
+    statement = command("statement", _statement, "one agent's stored statement", stores, delivers)
+    statement.add_argument("address")
+    statement.add_argument("--start", type=int, required=True, help="first epoch day")
+    statement.add_argument("--end", type=int, required=True, help="last epoch day")
+
     run = command("run", _run, "run a ready-made analysis on the input tables", reads, delivers)
     run.add_argument("plan", choices=PLANS, metavar="plan")
     run.add_argument(

@@ -84,3 +84,13 @@ def usd_parts(*names: str) -> list[Column]:
 def usd_from_parts(*names: str) -> list[Column]:
     """`usd_sums` of the values behind rows of `usd_parts`."""
     return named(**{name: _total(f"{name}_blocks", f"{name}_cents") for name in names})
+
+
+def exact_usd_sum(value: str) -> str:
+    """An aggregate of USD values whose collected result `cents_of` turns into their exact sum."""
+    return f"struct(sum({_blocks(value)}) AS blocks, sum({_odd_cents(value)}) AS cents)"
+
+
+def cents_of(parts: tuple[float | None, int | None]) -> int:
+    blocks, odd_cents = parts
+    return int(blocks or 0) * _BLOCK_USD * 100 + (odd_cents or 0)

@@ -31,6 +31,14 @@ class Grain:
         """The epoch day on which a period starts."""
         return period * self.unit_hours // HOURS_PER_DAY
 
+    def first_period_of(self, day: int) -> int:
+        """The hour or day with which an epoch day starts."""
+        return day * HOURS_PER_DAY // self.unit_hours
+
+    def closing_hour_of(self, period: int) -> int:
+        """The epoch hour that starts at the moment a period ends."""
+        return (period + self.length) * self.unit_hours
+
 
 HOURLY = Grain("hourly", 1)
 DAILY = Grain("daily", HOURS_PER_DAY)

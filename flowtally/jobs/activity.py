@@ -1,20 +1,21 @@
 """Build the stored activity tables and keep them current.
 
-An update has two steps. The new legs are stored as sender tallies under their batch number, and
-the rows they touch or close are then computed again from all the tallies of those rows. Old
-responses are never joined to the ledger again, a late response repairs its own row, and repeating
-either step after a stop only replaces what it wrote before.
+An update has two steps. The new legs are stored as sender tallies, and the rows they touch or close
+are then computed again from all the tallies of those rows. Old responses are never joined to the
+ledger again, and a late response repairs its own row. Each step is one commit that also saves its
+cursor, so after a stop the next update goes on with whichever step is due.
 """
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import is_in
 from flowtally.functions.periods import Grain, closing_hour, period_day
+from flowtally.jobs.totals import all_added, publish_counted
 from flowtally.operators.activity import (
     AMOUNTS,
     COUNTERS,
@@ -28,9 +29,9 @@ from flowtally.operators.activity import (
 )
 from flowtally.operators.flows import flow_legs, high_water_mark
 from flowtally.operators.joins import join_null_safe, join_skewed
-from flowtally.operators.valuation import HOT_ASSETS, Pricing
+from flowtally.operators.valuation import Pricing
 from flowtally.sources.ledger import Ledger
-from flowtally.sources.scratch import materialize_with
+from flowtally.sources.scratch import Metrics, materialize_with, scratch_scope, scratch_table
 from flowtally.sources.store import Store, with_write_time
 
 _log = logging.getLogger(__name__)
@@ -50,94 +51,108 @@ def batch_tallies(legs: DataFrame, grain: Grain, batch: int) -> DataFrame:
 def _merge(
     stored: DataFrame, fresh: DataFrame, compared: Sequence[str] = (*AMOUNTS, *COUNTERS)
 ) -> DataFrame:
-    """The stored rows, except where a fresh one is new or differs in the `compared` columns."""
+    """The stored rows, except where a fresh one is new or differs in the `compared` columns.
+
+    Each row also gets the `outcome` and the `old_usd` that `publish_counted` takes.
+    """
     row = f"struct({', '.join(stored.columns)})"
     same = " AND ".join(f"old.{name} <=> new.{name}" for name in compared)
     old, new = stored.selectExpr(*KEY, f"{row} AS old"), fresh.selectExpr(*KEY, f"{row} AS new")
-    chosen = f"if(new IS NULL OR {same}, old, new) AS chosen"
-    return join_null_safe(old, new, KEY, "full").selectExpr(chosen).select("chosen.*")
+    outcome = f"""CASE WHEN old IS NULL THEN 'added'
+                       WHEN NOT (new IS NULL OR {same}) THEN 'corrected' END AS outcome"""
+    return (
+        join_null_safe(old, new, KEY, "full")
+        .selectExpr("*", outcome)
+        .selectExpr("*", "if(outcome IS NULL, old, new) AS chosen")
+        .selectExpr("chosen.*", "outcome", "old.usd_amount_in AS old_usd")
+    )
 
 
+@scratch_scope()
 def backfill_activity(ledger: Ledger, pricing: Pricing, store: Store, grain: Grain) -> None:
     """Compute all closed periods from the ledger and store them, replacing whole days."""
     rows = as_stored(activity_rollup(ledger, pricing, grain), grain)
     store.activity(grain).replace_partitions(rows)
 
 
-@dataclass(frozen=True)
-class Update:
-    """What one batch did: the days it published, and the period that is now open."""
-
-    days: frozenset[int]
-    open_period: int | None
-
-
 class ActivityUpdater:
-    """Adds one batch of legs to a stored activity table.
+    """Adds batches of legs to a stored activity table.
 
-    Refreshes number their batches by cursor and streams by micro-batch, so one table must always
-    be fed the same way. `feed` is saved with the progress, and another feed is refused.
+    For refreshes the cursor is a response id, and for streams it counts micro-batches. So one table
+    must always have the same `feed`, and any other is refused.
     """
 
     def __init__(self, store: Store, grain: Grain, feed: str = "refresh"):
-        self._grain = grain
-        self._feed = feed
-        self._table = store.activity(grain)
-        self._tallies = store.sender_tallies(grain)
-        saved = self._table.state()
-        if saved.get("feed", feed) != feed:
-            raise ValueError(f"{self._table.path} is maintained by {saved['feed']}, not {feed}")
-        self.cursor: int = saved.get("cursor", 0)
-        self._claimed: int = saved.get("claimed", 0)
-        self._open_period: int | None = saved.get("open_period")
-
-    def claim(self, newest_id: int) -> int:
-        """Note how far the next refresh goes before it writes anything, and return that id.
-
-        It is at least as far as a refresh that was stopped, so all that it published stays true.
-        """
-        if newest_id > self._claimed:
-            self._table.save_state(feed=self._feed, claimed=newest_id)
-            self._claimed = newest_id
-        return self._claimed
-
-    def add(self, legs: DataFrame, pricing: Pricing, batch: int) -> Update:
-        """Store a batch's tallies and publish what they change. Safe to repeat until `commit`."""
-        grain, was_open = self._grain, self._open_period
-        tallies = batch_tallies(legs, grain, batch)
-        periods = self._tallies.append(tallies, batch, periods="collect_set(period)")["periods"]
-        periods = {*periods, was_open} - {None}
-        now_open = max(periods, default=None)
-        # Often all legs fall in the period that was open already, and there is nothing to publish.
-        closed = periods - {now_open}
-        if closed:
-            self._publish(closed, pricing, batch)
-        return Update(frozenset(map(grain.day_of, closed)), now_open)
-
-    def commit(self, update: Update, cursor: int = 0) -> None:
-        """Save the progress. This comes last, so that a stop before it only repeats work."""
-        self._table.save_state(feed=self._feed, cursor=cursor, open_period=update.open_period)
-        self.cursor, self._open_period = cursor, update.open_period
-        _log.info("%s: cursor %d, open period %s", self._table.path, cursor, update.open_period)
-
-    def _publish(self, periods: set[int], pricing: Pricing, batch: int) -> None:
-        """Value the rows that a batch touched or closed, and merge them into their days.
+        self.store, self.grain, self._feed = store, grain, feed
+        self._table, self._tallies = store.activity(grain), store.sender_tallies(grain)
+        self._tallies.pointer.require_feed(feed)
+
+    @property
+    def cursor(self) -> int:
+        """How far legs have been added."""
+        return self._tallies.state().get("cursor", 0)
+
+    def add(self, legs: DataFrame, cursor: int) -> None:
+        """Store the tallies of the legs from the saved cursor to a new one, unless that is done."""
+        saved = self._tallies.state()
+        if cursor <= saved.get("cursor", 0):
+            return
+        is_published = self._table.state().get("cursor") == saved.get("cursor")
+        waiting = saved.get("due", [])[-1:] if is_published else saved["due"]
+
+        def progress(seen: Metrics) -> dict[str, Any]:
+            """`due` lists the periods to publish, and last of all the open one."""
+            due = sorted({*waiting, *seen["periods"]})
+            return {"feed": self._feed, "cursor": cursor, "due": due}
+
+        tallies = batch_tallies(legs, self.grain, cursor)
+        self._tallies.append(tallies, progress, periods="collect_set(period)")
+
+    @scratch_scope()
+    def publish(self, pricing: Pricing) -> None:
+        """Value the rows that added legs have touched or closed, and merge them into their days.
 
         Stored rows whose flows are unchanged keep the values they were given.
         """
-        grain, days = self._grain, set(map(self._grain.day_of, periods))
-        tallies = self._tallies.read_partitions(days).where(is_in("period", periods))
-        if self._open_period is not None and min(periods) < self._open_period:
-            is_repair = F.col("period") < self._open_period
-            touched = tallies.where(is_repair).where(f"batch = {batch}").select(*KEY).distinct()
-            repaired = join_null_safe(tallies.where(is_repair), touched, KEY, "semi")
-            tallies = tallies.where(~is_repair).union(repaired)
-        rollup, seen = materialize_with(merge_flows(add_up_tallies(tallies)), hot=HOT_ASSETS)
-        rows = as_stored(value_activity(rollup, pricing.setting_apart(seen["hot"]), grain), grain)
-        if self._table.partitions() & {(day,) for day in days}:
+        added, published, grain = self._tallies.state(), self._table.state(), self.grain
+        if published.get("cursor") == added.get("cursor"):
+            return
+        *closed, open_period = added["due"] or [None]
+        state = {"cursor": added["cursor"], "open_period": open_period}
+        if not closed:
+            self._table.pointer.save_state(**state)
+            return
+        rollup, days = scratch_table(self._rollup(closed, published)), set(map(grain.day_of, closed))
+        pricing = pricing.during(*map(grain.closing_hour_of, (closed[0], closed[-1])))
+        rows = as_stored(value_activity(rollup, pricing.expecting(rollup), grain), grain)
+        if self._table.is_written():
             rows = _merge(self._table.read_partitions(days), rows)
-        written = self._table.replace_partitions(rows)["row_count"]
-        _log.info("%s: %d rows for days %s", self._table.path, written, sorted(days))
+        else:
+            rows = all_added(rows)
+        written = publish_counted(self._table, rows, "usd_amount_in", **state)
+        _log.info("%s: %d rows for days %s, %s", self._table.path, written, sorted(days), state)
+
+    def _rollup(self, periods: list[int], published: dict[str, Any]) -> DataFrame:
+        """All rows of the periods that close now, and the touched rows of those closed before."""
+        days, was_open = set(map(self.grain.day_of, periods)), published.get("open_period")
+        tallies = self._tallies.read_partitions(days).where(is_in("period", periods))
+        if was_open is not None and min(periods) < was_open:
+            earlier = tallies.where(F.col("period") < was_open)
+            touched = earlier.where(F.col("batch") > published["cursor"]).select(*KEY).distinct()
+            repaired = join_null_safe(earlier, touched, KEY, "semi")
+            tallies = tallies.where(F.col("period") >= was_open).union(repaired)
+        return merge_flows(add_up_tallies(tallies))
+
+
+def _legs_between(ledger: Ledger, cursor: int, newest: int) -> DataFrame:
+    return flow_legs(ledger.with_responses(ledger.responses_after(cursor, newest)))
+
+
+def new_legs(ledger: Ledger, cursor: int, newest: int) -> DataFrame | None:
+    """The legs above a cursor and up to an id, stored for several updates; None if it is there."""
+    if newest <= cursor:
+        return None
+    return scratch_table(_legs_between(ledger, cursor, newest).drop("payee"))
 
 
 def refresh_activity(
@@ -150,10 +165,10 @@ def refresh_activity(
     """
     updater = ActivityUpdater(store, grain)
     cursor = updater.cursor
-    newest = updater.claim(high_water_mark(ledger.responses_after(cursor, up_to), "aa_response_id"))
+    newest = high_water_mark(ledger.responses_after(cursor, up_to), "aa_response_id")
     if newest > cursor:
-        legs = flow_legs(ledger.with_responses(ledger.responses_after(cursor, newest)))
-        updater.commit(updater.add(legs, pricing, batch=cursor), cursor=newest)
+        updater.add(_legs_between(ledger, cursor, newest), newest)
+    updater.publish(pricing)
 
 
 def restate_activity(

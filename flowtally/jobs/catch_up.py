@@ -8,29 +8,41 @@ from pyspark.sql import DataFrame
 from flowtally.functions.columns import named
 from flowtally.functions.money import usd_sum
 from flowtally.functions.periods import DAILY, HOURLY
-from flowtally.jobs.activity import ActivityUpdater
+from flowtally.jobs.activity import ActivityUpdater, new_legs
+from flowtally.jobs.block_sums import refresh_block_sums
 from flowtally.jobs.catalog import add_missing_tokens, current_catalog
 from flowtally.jobs.snapshots import snapshot_if_due
 from flowtally.operators.catalog import distinct_assets
-from flowtally.operators.flows import flow_legs, high_water_mark
+from flowtally.operators.flows import high_water_mark
 from flowtally.operators.joins import union_all
-from flowtally.operators.valuation import CurrentPricing
+from flowtally.operators.valuation import CurrentPricing, Pricing
 from flowtally.parallel import side_by_side
 from flowtally.sources.inputs import Inputs, require_rows
 from flowtally.sources.ledger import responses_after
-from flowtally.sources.scratch import materialize
+from flowtally.sources.scratch import scratch_scope
 from flowtally.sources.store import Store
 
 
-def _complete_catalog(inputs: Inputs, store: Store, new_legs: DataFrame | None) -> None:
+def _complete_catalog(inputs: Inputs, store: Store, legs: DataFrame | None) -> None:
     """Add the records of unlisted tokens in use. One without a record yet is tried again later."""
     initial, wanted = inputs.table("asset_metadata"), store.unlisted_tokens
-    if new_legs is not None:
-        in_use = distinct_assets(union_all(new_legs, wanted.read()))
+    if legs is not None:
+        in_use = distinct_assets(union_all(legs, wanted.read()))
         wanted.replace(in_use.join(current_catalog(store, initial), "asset", "left_anti"))
     add_missing_tokens(store, initial, wanted.read(), inputs.table("metadata_fetches"))
 
 
+def update_activity(
+    updater: ActivityUpdater, legs: DataFrame | None, newest: int, pricing: Pricing
+) -> None:
+    """Bring one activity table and its block sums up to a response id, given the `new_legs`."""
+    if legs is not None:
+        updater.add(responses_after(legs, updater.cursor), newest)
+    updater.publish(pricing)
+    refresh_block_sums(updater.store, updater.grain)
+
+
+@scratch_scope()
 def catch_up(inputs: Inputs, store: Store, now: datetime | None = None) -> None:
     """Complete the catalogue, then update hourly activity, daily activity and the snapshot.
 
@@ -43,27 +55,19 @@ def catch_up(inputs: Inputs, store: Store, now: datetime | None = None) -> None:
     for table in (store.activity(HOURLY), store.activity(DAILY), store.snapshots):
         table.create()
 
-    legs = None
     updaters = [ActivityUpdater(store, grain) for grain in (HOURLY, DAILY)]
     cursor = min(updater.cursor for updater in updaters)
-    landed = high_water_mark(ledger.responses_after(cursor), "aa_response_id")
-    newest = max(updater.claim(landed) for updater in updaters)
-    behind = [updater for updater in updaters if updater.cursor < newest]
-    if behind:
-        new_responses = ledger.responses_after(cursor, newest)
-        legs = materialize(flow_legs(ledger.with_responses(new_responses)).drop("payee"))
+    newest = high_water_mark(ledger.responses_after(cursor), "aa_response_id")
+    legs = new_legs(ledger, cursor, newest)
     _complete_catalog(inputs, store, legs)
     pricing = CurrentPricing(rates, store.catalog.read())
 
-    def update(updater: ActivityUpdater) -> None:
-        unseen = responses_after(legs, updater.cursor)
-        updater.commit(updater.add(unseen, pricing, batch=updater.cursor), cursor=newest)
-
     def snapshot() -> None:
         balances, definitions = inputs.table("balances"), inputs.table("asset_definitions")
         snapshot_if_due(balances, definitions, pricing, store, now)
 
-    side_by_side(inputs.spark, [*(partial(update, updater) for updater in behind), snapshot])
+    updates = [partial(update_activity, updater, legs, newest, pricing) for updater in updaters]
+    side_by_side(inputs.spark, [*updates, snapshot])
 
 
 def store_summary(store: Store) -> DataFrame:

@@ -1,87 +1,175 @@
 """Load the ledger, in instalments, into a store where every row is filed under its unit's day.
 
-Rows may come before their unit. They wait in an undated partition, which each instalment checks
+Rows may come before their units. They wait in an undated partition, which each instalment checks
 against its own units only. An instalment is a single commit, so it is stored whole or not at all.
 """
 
+from collections.abc import Mapping
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named
 from flowtally.functions.periods import DAILY, period_of
-from flowtally.operators.flows import call_legs
-from flowtally.operators.joins import join_skewed, union_all
+from flowtally.operators.flows import flow_legs
+from flowtally.operators.joins import (
+    broadcast_if_few,
+    hot_keys,
+    join_skewed,
+    lookup,
+    shuffle_partitions,
+    union_all,
+)
+from flowtally.parallel import side_by_side
 from flowtally.sources.inputs import verify_columns
-from flowtally.sources.ledger import LEDGER_TABLES, UNDATED, Ledger, StoredLedger, as_input
-from flowtally.sources.scratch import materialize, scratch_table
+from flowtally.sources.ledger import LEDGER_TABLES, UNDATED, Ledger, StoredLedger, as_input, day_of
+from flowtally.sources.ledger_tables import LedgerTables
+from flowtally.sources.scratch import scratch_scope, scratch_table, scratch_table_with
 from flowtally.sources.store import Store
+from flowtally.sources.tables import Table
 
-_WAITING = [(feed, UNDATED) for feed in ("responses", "answers", "outputs")]
+# Nearly all rows arrive within so many days of their unit. This affects costs, never results.
+RECENT_DAYS = 7
 
 
-def ingest(instalment: Ledger, store: Store, batch: int) -> None:
-    """Add the instalment numbered `batch`, unless that number is stored already.
+def _first_recent_day(tables: LedgerTables) -> int:
+    return tables.pointer.state().get("latest_day", 0) - RECENT_DAYS
 
-    Instalments may come in any order. Raises `InputError` for a missing or mistyped column.
-    """
-    for name in LEDGER_TABLES:
-        verify_columns(name, getattr(instalment, name))
-    table = store.ledger
-    state = table.state()
-    # All batches below `whole_before` are stored, and of the others those in `ahead`.
-    whole_before, ahead = state.get("whole_before", 0), set(state.get("ahead", ()))
-    if batch in range(whole_before) or batch in ahead:
-        return
 
-    def filed(name: str, feed: str, *unit: str) -> DataFrame:
-        rows = as_input(getattr(instalment, name), name)
-        return rows.selectExpr("*", *unit, f"'{feed}' AS feed", f"{batch:d}L AS arrived")
+def _stored_units(tables: LedgerTables, wanted: DataFrame) -> list[DataFrame]:
+    """The stored units among some. Older days are only searched for those that recent ones lack."""
+    days, recent = tables.units.partitions(), _first_recent_day(tables)
+    found = []
+    for is_recent in sorted({day >= recent for day in days}, reverse=True):
+        wanted, seen = scratch_table_with(wanted, count="count(*)")
+        if not seen["count"]:
+            break
+        part = tables.units.read().where((F.col("day") >= recent) == is_recent)
+        matches = part.join(broadcast_if_few(wanted, seen["count"]), "unit", "left_semi")
+        found.append(scratch_table(as_input(matches, "units")))
+        wanted = wanted.join(found[-1], "unit", "left_anti")
+    return found
 
-    units = filed("units", "units")
-    others = union_all(
-        filed("responses", "responses", "trigger_unit AS unit"),
-        filed("responses", "answers", "response_unit AS unit").where("unit IS NOT NULL"),
-        filed("outputs", "outputs"),
-    )
-    elsewhere = others.select("unit").distinct().join(units, "unit", "left_anti")
-    times = as_input(union_all(units, StoredLedger(table).find_units(elsewhere)), "units")
-    undated = union_all(others, table.read_partitions(_WAITING).drop("timestamp", "day"))
-    day = F.coalesce(period_of("timestamp_seconds(timestamp)", DAILY), F.lit(UNDATED))
-    rows = materialize(
-        union_all(units, join_skewed(undated, scratch_table(times), "unit")).withColumn("day", day)
-    )
 
-    # One row per day.
-    per_day = rows.groupBy("day").agg(F.expr("max(if(feed = 'responses', aa_response_id, 0))"))
-    newest_ids = state.get("newest_ids", {})
-    days = []
-    for day, newest_id in per_day.collect():
-        newest_ids[str(day)] = max(newest_id, newest_ids.get(str(day), 0))
-        days.append(day)
+def _unit_times(new: Ledger, tables: LedgerTables) -> DataFrame:
+    """An instalment's units, and the stored ones that its other rows name."""
+    answered = new.responses.selectExpr("stack(2, trigger_unit, response_unit) AS unit").dropna()
+    elsewhere = answered.union(new.outputs.select("unit")).distinct().join(new.units, "unit", "anti")
+    return union_all(new.units, *_stored_units(tables, elsewhere))
+
+
+def _dated_responses(responses: DataFrame, times: DataFrame) -> DataFrame:
+    """Fill in what responses do not know yet of their units. They get a `day` once they know all."""
+    rows = responses
+    for column in ("trigger_unit", "response_unit"):
+        known = times.selectExpr(f"unit AS {column}", f"timestamp AS {column}_time")
+        rows = lookup(rows, known, column, hot=partial(hot_keys, responses, column))
+    answer_day = f"greatest(answer_day, {day_of('response_unit_time')})"
+    return rows.selectExpr(
+        *as_input(responses, "responses").columns,
+        "coalesce(timestamp, trigger_unit_time) AS timestamp",
+        f"if(response_unit IS NULL, NULL, {answer_day}) AS answer_day",
+    ).selectExpr("*", f"if(answer_day = {UNDATED}, {UNDATED}, {day_of('timestamp')}) AS day")
+
+
+def _with_last_id(responses: DataFrame) -> DataFrame:
+    per_day = responses.groupBy("day").agg(*named(last_id="max(aa_response_id)"))
+    return responses.drop("last_id").join(F.broadcast(per_day), "day")
+
+
+def _commit(
+    tables: LedgerTables, parts: Mapping[Table, DataFrame], state: dict[str, Any], *replaced: int
+) -> None:
+    """Write to several tables and publish that at once. The `replaced` days may be left empty."""
+    write_id = tables.pointer.begin()
+
+    def stage(table: Table) -> set[int]:
+        emptied = [(day,) for day in table.partitions().intersection(replaced)]
+        return table.stage(parts[table], write_id, emptied)["touched"]
+
+    touched = side_by_side(tables.units.spark, [partial(stage, table) for table in parts])
+    tables.pointer.commit(write_id, state)
+    for table, days in zip(parts, touched):
+        table.expire(days)
+
+
+def _with_batch(state: Mapping[str, Any], batch: int) -> dict[str, Any] | None:
+    """The record of stored batches after one more; None if it has that one already.
+
+    All batches below `whole_before` are stored, and of the others those in `ahead`.
+    """
+    whole_before, ahead = state.get("whole_before", 0), set(state.get("ahead", ()))
+    if batch in range(whole_before) or batch in ahead:
+        return None
     ahead.add(batch)
     while whole_before in ahead:
         ahead.remove(whole_before)
         whole_before += 1
-    state = {"whole_before": whole_before, "ahead": sorted(ahead), "newest_ids": newest_ids}
-    table.append(rows, batch, replacing=_WAITING, state=state | {"last_days": days})
+    return {"whole_before": whole_before, "ahead": sorted(ahead)}
+
+
+@scratch_scope()
+def ingest(
+    instalment: Ledger, store: Store, batch: int, buckets: int | None = None, feed: str = "ingest"
+) -> None:
+    """Add the instalment numbered `batch`, unless that number is stored already.
 
+    Instalments may come in any order. The first one fixes the number of `buckets`, by default that
+    of the shuffle partitions; a backfill joins with one task for each. Raises `InputError` for a
+    missing or mistyped column.
+    """
+    for name in LEDGER_TABLES:
+        verify_columns(name, getattr(instalment, name).schema)
+    tables = store.ledger
+    tables.pointer.require_feed(feed)
+    if (state := _with_batch(tables.pointer.state(), batch)) is None:
+        return
+    if "buckets" not in tables.pointer.state():
+        tables.pointer.save_state(feed=feed, buckets=buckets or shuffle_partitions(store.spark))
 
-def stored_calls(responses: DataFrame) -> DataFrame:
-    """The calls among stored responses, which already carry the time of their trigger unit."""
-    return responses.where("timestamp IS NOT NULL").selectExpr(
-        *as_input(responses, "responses").columns, "timestamp_seconds(timestamp) AS event_time"
+    new = Ledger(*(as_input(getattr(instalment, name), name) for name in LEDGER_TABLES))
+    times, day = _unit_times(new, tables), F.expr(day_of("timestamp"))
+    outputs = union_all(new.outputs, tables.outputs.read_partitions([UNDATED]))
+    responses = union_all(new.responses, tables.responses.read_partitions([UNDATED]))
+    responses, seen = scratch_table_with(
+        _dated_responses(responses, times),
+        latest_day=f"max_by(day, if(day = {UNDATED}, NULL, aa_response_id))",
     )
+    filed = (
+        _with_last_id(responses),
+        new.units.withColumn("day", day),
+        join_skewed(outputs, times, "unit").withColumn("day", day),
+    )
+    parts = [rows.withColumn("appended", F.col("day") != UNDATED) for rows in filed]
+    state |= {} if seen["latest_day"] is None else seen
+    _commit(tables, dict(zip(tables, parts)), state, UNDATED)
+
+
+def compact_ledger(store: Store, least_folders: int = 4) -> None:
+    """Rewrite the days that have settled and lie in many folders, each as one file per bucket."""
+    tables, parts = store.ledger, {}
+    for table in tables:
+        days = [day for (day,) in table.scattered(least_folders) if day < _first_recent_day(tables)]
+        if days:
+            rows = table.read_partitions(days).withColumn("appended", F.lit(False))
+            parts[table] = _with_last_id(rows) if table is tables.responses else rows
+    if parts:
+        _commit(tables, parts, {})
 
 
 def control_totals(store: Store) -> DataFrame:
     """What is stored for each day, to be checked against the source. Undated rows have no day."""
-    table = store.ledger
-    calls = stored_calls(table.read_partitions(["responses"]))
-    legs = call_legs(calls, StoredLedger(table).outputs).select(
-        *named(feed="'legs'", day=period_of("event_time", DAILY))
-    )
+    ledger = StoredLedger.read(store.ledger)
+    rows = {
+        "responses": ledger.responses.selectExpr("trigger_day AS day", "aa_response_id"),
+        "units": ledger.units.select("day"),
+        "outputs": ledger.outputs.select("day", "asset", "amount"),
+        "legs": flow_legs(ledger).select(*named(day=period_of("event_time", DAILY))),
+    }
     return (
-        union_all(table.read_partitions(LEDGER_TABLES), legs)
+        union_all(*(part.withColumn("feed", F.lit(feed)) for feed, part in rows.items()))
         .groupBy(*named(period=f"nullif(day, {UNDATED})"))
         .agg(
             *named(

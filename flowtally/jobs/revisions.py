@@ -5,6 +5,7 @@ It is named by that response's id and holds the closed days of the responses up
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named, sums
 from flowtally.functions.periods import DAILY, period_of
@@ -12,7 +13,7 @@ from flowtally.operators.activity import AMOUNTS, KEY, MEASURES, TALLIES, tally_
 from flowtally.operators.flows import flow_legs
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.ledger import Ledger
-from flowtally.sources.scratch import materialize
+from flowtally.sources.scratch import scratch_scope, scratch_table
 from flowtally.sources.store import Store
 
 # A version's id, and the day that is open in it.
@@ -31,13 +32,22 @@ def _new_versions(days: list[tuple[int, int, int]], published: list[Version]) ->
     return versions[len(published) :]
 
 
-def _changes(legs: DataFrame, versions: list[Version]) -> DataFrame:
-    """The amounts and counters of each row in every version that shows more of its legs."""
-    listed = ", ".join(f"struct({number}L AS id, {day}L AS open_day)" for number, day in versions)
-    shown_in = f"filter(array({listed}), v -> v.id >= aa_response_id AND v.open_day > period)"
+def _changes(legs: DataFrame, versions: list[Version], days: set[int]) -> DataFrame:
+    """The amounts and counters of each row in every version that shows more of its legs.
+
+    A leg first shows in the version that closes its day, or if it is late, in the next after it.
+    """
+    # One row per day, with those of the given versions in which it is closed.
+    showing = legs.sparkSession.createDataFrame(
+        [(day, [number for number, open_day in versions if open_day > day]) for day in days],
+        "period BIGINT, showing ARRAY<BIGINT>",
+    )
+    version = """if(aa_response_id <= get(showing, 0), get(showing, 0),
+                    get(filter(showing, number -> number >= aa_response_id), 0))"""
     per_sender = (
         legs.withColumn("period", period_of("event_time", DAILY))
-        .groupBy(*KEY, "trigger_address", *named(version=f"get({shown_in}, 0).id"))
+        .join(F.broadcast(showing.coalesce(1)), "period")
+        .groupBy(*KEY, "trigger_address", *named(version=version))
         .agg(*tally_aggregates())
         .where("version IS NOT NULL")
     )
@@ -65,38 +75,43 @@ def _changes(legs: DataFrame, versions: list[Version]) -> DataFrame:
     )
 
 
+@scratch_scope()
 def publish_versions(ledger: Ledger, pricing: CurrentPricing, store: Store) -> None:
     """Publish, in one commit, all versions after the last published one.
 
-    Only the days from the oldest that new responses touch are read again.
+    Only the days that new responses touch and the day that was open are read again. All earlier
+    versions count as the last of them.
     """
     table = store.activity_revisions
-    published = [tuple(version) for version in table.state().get("versions", ())]
-    last_id, open_day = published[-1] if published else (0, None)
-    legs = materialize(flow_legs(ledger.with_responses(ledger.responses_after(last_id))))
+    last_id, open_day = table.state().get("last_version", (0, None))
+    published = [] if open_day is None else [(last_id, open_day)]
+    legs = scratch_table(flow_legs(ledger.with_responses(ledger.responses_after(last_id))))
     ids = named(first_id="min(aa_response_id)", last_id="max(aa_response_id)")
     # One row per day.
     per_day = legs.groupBy(*named(day=period_of("event_time", DAILY))).agg(*ids)
     days = per_day.select("first_id", "last_id", "day").collect()
     if not days:
         return
-    versions = [*published, *_new_versions(days, published)]
+    new, touched = _new_versions(days, published), {row.day for row in days}
     pricing = pricing.expecting(legs)
     if published:
-        oldest = min(open_day, *(row.day for row in days))
-        legs = flow_legs(ledger.between(oldest * DAILY.unit_seconds))
-    changes = _changes(legs, versions).where(f"version > {last_id}")
-    table.replace_partitions(pricing.value(changes, AMOUNTS), state={"versions": versions})
+        touched.add(open_day)
+        spans = [(day * DAILY.unit_seconds, (day + 1) * DAILY.unit_seconds) for day in touched]
+        legs = flow_legs(ledger.within(*spans))
+    changes = _changes(legs, published + new, touched).where(f"version > {last_id}")
+    # A version that changes nothing still gets its partition, which records that it exists.
+    numbers = [(number,) for number, _ in new]
+    table.replace_partitions(pricing.value(changes, AMOUNTS), {"last_version": new[-1]}, numbers)
 
 
 def activity_in_version(store: Store, version: int) -> DataFrame:
     """The daily activity table as it stood in a published version, with the USD values of then."""
     table = store.activity_revisions
-    numbers = [number for number, _ in table.state().get("versions", ())]
-    if version not in numbers:
+    if version not in table.partitions():
         raise ValueError(f"version {version} was never published")
     return (
-        table.read_partitions([number for number in numbers if number <= version])
+        table.read()
+        .where(f"version <= {version:d}")
         .groupBy(*KEY)
         .agg(*named(latest=f"max_by(struct({', '.join(MEASURES)}), version)"))
         .select(*KEY, "latest.*")

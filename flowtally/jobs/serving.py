@@ -2,53 +2,98 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.functions.columns import named
+from flowtally.functions.columns import is_in, named
 from flowtally.functions.money import usd_sum
-from flowtally.functions.periods import DAILY, HOURLY
+from flowtally.functions.periods import DAILY, HOURLY, Grain, period_day
+from flowtally.jobs.block_sums import stored_ranges
 from flowtally.operators import batch_rankings, batch_reports
+from flowtally.operators.batch_reports import RANGE
 from flowtally.operators.joins import union_all
-from flowtally.operators.requests import REPORTS, with_status
+from flowtally.operators.requests import REPORTS, with_status, with_status_and_defaults
 from flowtally.parallel import side_by_side
+from flowtally.sources.scratch import scratch_scope
 from flowtally.sources.store import Store
+from flowtally.sources.tables import Table
 
 # An answer is summarised by the first of these columns that it has.
 _USD_COLUMNS = ("usd_amount_in", "usd_balance", "total_usd_amount_in", "total_usd_balance")
 
+_ONE_HOUR = ("at_period", "at_period")
+
 
 def _catalog_requests(valid: DataFrame) -> DataFrame:
     return valid.where("report = 'asset_catalog'").select("request_id")
 
 
+_OPERATORS = {
+    "address_activity": batch_reports.batch_address_activity,
+    "address_tvl": batch_reports.batch_address_tvl,
+    "total_activity": batch_reports.batch_total_activity,
+    "total_tvl": batch_reports.batch_total_tvl,
+    "top_agents": batch_rankings.batch_top_agents,
+    "top_agents_by_tvl": batch_rankings.batch_top_agents_by_tvl,
+    "top_agents_combined": batch_rankings.batch_top_agents_combined,
+    "top_assets_by_tvl": batch_rankings.batch_top_assets_by_tvl,
+    "top_assets_by_inflow": batch_rankings.batch_top_assets_by_inflow,
+    "asset_catalog": _catalog_requests,
+}
+
+
+def _asked_part(table: Table, requests: DataFrame, first: Column, last: Column) -> DataFrame:
+    """A table without the partitions that lie outside of every request's range of them."""
+    stored = table.partitions() or {0}
+    ranges = requests.where(first <= last).select(
+        *named(first=F.greatest(first, F.lit(min(stored))), last=F.least(last, F.lit(max(stored))))
+    )
+    # At most one row per stored day or hour.
+    asked = ranges.where("first <= last").distinct().selectExpr("explode(sequence(first, last))")
+    wanted = [value for (value,) in asked.distinct().collect()]
+    return table.read().where(is_in(table.partition_by[0], wanted))
+
+
+@scratch_scope()
 def serve_requests(requests: DataFrame, metadata: DataFrame, store: Store) -> None:
     """Store the answers to all valid requests by report, and the other requests with their status.
 
     Each table is replaced as a whole, so a rerun leaves one answer per request. The catalogue is
-    the same for all who asked for it, and is stored once beside their ids.
+    the same for all who asked for it, and is stored once beside their ids. Of the stored tables, a
+    report reads only the days, hours and blocks of periods that its requests ask for.
     """
     judged = with_status(requests)
     valid = judged.where("status = 'ok'").drop("status")
-    hourly, daily = (store.activity(grain).read() for grain in (HOURLY, DAILY))
-    snapshots = store.snapshots.read()
-    answering = {
-        "address_activity": (batch_reports.batch_address_activity, hourly, daily, metadata),
-        "address_tvl": (batch_reports.batch_address_tvl, snapshots, metadata),
-        "total_activity": (batch_reports.batch_total_activity, hourly, daily, metadata),
-        "total_tvl": (batch_reports.batch_total_tvl, snapshots, metadata),
-        "top_agents": (batch_rankings.batch_top_agents, hourly, daily, metadata),
-        "top_agents_by_tvl": (batch_rankings.batch_top_agents_by_tvl, snapshots, metadata),
-        "top_agents_combined": (batch_rankings.batch_top_agents_combined, hourly, daily, snapshots),
-        "top_assets_by_tvl": (batch_rankings.batch_top_assets_by_tvl, snapshots, metadata),
-        "top_assets_by_inflow": (batch_rankings.batch_top_assets_by_inflow, hourly, metadata),
-        "asset_catalog": (_catalog_requests,),
-    }
+    ranges, filled = stored_ranges(store), with_status_and_defaults(requests).where("status = 'ok'")
 
     def answer(report: str) -> None:
-        operator, *tables = answering[report]
-        rows = operator(valid, *tables).hint("rebalance", "request_id")
-        store.answers(report).replace(rows.sortWithinPartitions("request_id"))
+        asked = filled.where(F.col("report") == report)
+
+        def snapshots(bounds: tuple[str, str]) -> DataFrame:
+            return _asked_part(store.snapshots, asked, *map(F.col, bounds))
+
+        def activity(grain: Grain, bounds: tuple[str, str] = RANGE) -> DataFrame:
+            own = asked.where(F.col("timeframe") == grain.name) if bounds == RANGE else asked
+            days = (period_day(f"double({bound})", grain) for bound in bounds)
+            return _asked_part(store.activity(grain), own, *days)
+
+        match report:
+            case "address_activity" | "total_activity":
+                tables = activity(HOURLY), activity(DAILY), metadata
+            case "address_tvl" | "total_tvl":
+                tables = snapshots(RANGE), metadata
+            case "top_agents":
+                tables = ranges, metadata
+            case "top_agents_combined":
+                tables = ranges, snapshots(_ONE_HOUR)
+            case "top_agents_by_tvl" | "top_assets_by_tvl":
+                tables = snapshots(_ONE_HOUR), metadata
+            case "top_assets_by_inflow":
+                tables = activity(HOURLY, _ONE_HOUR), metadata
+            case _:
+                tables = ()
+        rows = _OPERATORS[report](valid, *tables)
+        store.answers(report).replace(rows.hint("rebalance", "request_id"))
 
     reject = partial(store.rejected_requests.replace, judged.where("status != 'ok'"))
     keep_catalog = partial(store.served_catalog.replace, metadata)

@@ -12,7 +12,7 @@ splits a busy agent by sender and counts distinct users without collecting them.
 """
 
 import sys
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +27,11 @@ from flowtally.functions.periods import (
     period_of,
     period_start,
 )
-from flowtally.operators.flows import flow_legs, legs_in_one_pass, with_trigger_time
+from flowtally.operators.catalog import ALL, AssetChoice
+from flowtally.operators.filters import for_asset
+from flowtally.operators.flows import flow_legs, ledger_calls, legs_in_one_pass
 from flowtally.operators.valuation import HOT_ASSETS, Pricing
-from flowtally.parallel import side_by_side
-from flowtally.sources.ledger import Ledger
+from flowtally.sources.ledger import LAST_SECOND, Ledger
 from flowtally.sources.scratch import materialize_with
 
 KEY = ("period", "address", "asset")
@@ -128,7 +129,8 @@ def open_period(ledger: Ledger, grain: Grain) -> int | None:
     def last_period(legs: DataFrame) -> int | None:
         return legs.agg(F.max(period_of("event_time", grain))).first()[0]
 
-    calls = with_trigger_time(ledger.responses, F.broadcast(newest(ledger.units, "timestamp")))
+    latest = replace(ledger, units=newest(ledger.units, "timestamp"), narrowed="units")
+    calls = ledger_calls(latest, F.broadcast)
     period = last_period(legs_in_one_pass(newest(calls, "event_time"), ledger.outputs, F.broadcast))
     return last_period(flow_legs(ledger)) if period is None else period
 
@@ -169,20 +171,30 @@ def activity_view(
     start: int = 0,
     end: int = sys.maxsize,
     address: str | None = None,
+    asset: AssetChoice = ALL,
 ) -> DataFrame:
-    """The rows of `activity_rollup` from period `start` to `end`, optionally of one agent only.
+    """The rows of `activity_rollup` from period `start` to `end`, of all or one agent and asset id.
 
-    The ledger is filtered before it is joined, and a filter on the asset is pushed through to the
-    outputs. Whether the range's periods are closed is judged by the units from its start on.
+    The ledger is filtered before it is joined. Its last hour, which the Parquet footers tell, goes
+    through the same pass, and its flows show which periods are closed. Only if they leave that in
+    doubt, as for an agent that has been idle, is the open period searched for.
     """
     since, until = start * grain.unit_seconds, (end + grain.length) * grain.unit_seconds
-    part = ledger.between(since, until)
+    newest = ledger.newest_time()
+    last_hour = LAST_SECOND if newest is None else max(until, newest - HOURLY.unit_seconds)
+    part = ledger.within((since, until), (last_hour, LAST_SECOND))
     if address is not None:
         part = part.with_responses(part.responses.where(F.col("aa_address") == address))
-    probes = [partial(flow_legs, part), partial(open_period, ledger.between(since), grain)]
-    legs, newest = side_by_side(ledger.units.sparkSession, probes)
-    closed = before_period(merge_flows(sender_tallies(legs, grain)), newest)
-    return value_activity(closed, pricing, grain)
+    if asset is not ALL:
+        part = replace(part, outputs=for_asset(part.outputs, asset))
+    rollup, seen = materialize_with(
+        merge_flows(sender_tallies(flow_legs(part), grain)), last="max(period)"
+    )
+    last, saw_all = seen["last"], address is None and asset is ALL and last_hour <= until
+    if last is not None and last <= end and not saw_all:
+        last = open_period(ledger.within((last * grain.unit_seconds, LAST_SECOND)), grain)
+    closed = before_period(rollup, last).where(f"period <= {min(end, sys.maxsize):d}")
+    return value_activity(closed, pricing.expecting(closed), grain)
 
 
 def hourly_and_daily(ledger: Ledger, pricing: Pricing) -> tuple[DataFrame, DataFrame]:

@@ -142,7 +142,7 @@ def balance_flow_reconciliation(ledger: Ledger, checks: DataFrame) -> DataFrame:
     balances = balances.withColumn("asset", normalize_asset("asset"))
 
     hours = F.sequence(period_of("from_time", HOURLY), period_of("to_time", HOURLY))
-    checked = ledger.between(span["first"], span["last"] + 1)
+    checked = ledger.within((span["first"], span["last"] + 1))
     legs = lookup(
         flow_legs(checked).withColumn("hour", period_of("event_time", HOURLY)),
         intervals.withColumn("hour", F.explode(hours)),

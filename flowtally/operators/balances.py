@@ -26,8 +26,13 @@ def drop_self_issued(balances: DataFrame, definitions: DataFrame) -> DataFrame:
     An uncapped token held by its own definer does not count. The holder can issue any amount of
     it, so that balance says nothing about value. Zero, negative and undefined holdings stay.
     """
-    joined = join_skewed(_holdings(balances), _issuers(definitions), "asset")
-    return joined.where(f"NOT {_SELF_ISSUED}").select(*balances.columns)
+    return locked_holdings(_holdings(balances), definitions)
+
+
+def locked_holdings(rows: DataFrame, definitions: DataFrame) -> DataFrame:
+    """`drop_self_issued` for any rows with an `address`, whose native coin is null already."""
+    joined = join_skewed(rows, _issuers(definitions), "asset")
+    return joined.where(f"NOT {_SELF_ISSUED}").select(*rows.columns)
 
 
 def _valued(

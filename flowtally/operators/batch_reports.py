@@ -24,7 +24,8 @@ RANGE = ("from_period", "to_period")
 
 # A request's scope names the assets it wants. Each fact is in two scopes.
 REQUEST_SCOPE = "concat_ws(':', selection, asset_id) AS scope"
-_FACT_SCOPES = "stack(2, 'all', coalesce('token:' || asset, 'native')) AS scope"
+ASSET_SCOPE = "coalesce('token:' || asset, 'native')"
+_FACT_SCOPES = f"stack(2, 'all', {ASSET_SCOPE}) AS scope"
 
 
 def scoped(facts: Facts) -> DataFrame:

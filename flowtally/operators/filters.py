@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.periods import HOURLY, Grain, period_start
 
+HAS_USD_FLOW = "usd_amount_in > 0 OR usd_amount_out > 0"
+
 # Timestamps end with the year 9999, but a caller may use any large number for "no end".
 _LAST_DATABLE_HOUR = 70_000_000
 
@@ -42,11 +44,11 @@ def for_address(facts: DataFrame, address: str | None) -> DataFrame:
 
 def for_asset(facts: DataFrame, asset_id: str | None) -> DataFrame:
     """Rows of one token, or of the native coin for None."""
-    return facts.where(F.col("asset").eqNullSafe(asset_id))
+    return facts.where(F.col("asset").isNull() if asset_id is None else F.col("asset") == asset_id)
 
 
 def with_usd_flow(activity: DataFrame) -> DataFrame:
-    return activity.where("usd_amount_in > 0 OR usd_amount_out > 0")
+    return activity.where(HAS_USD_FLOW)
 
 
 def with_usd_balance(snapshots: DataFrame) -> DataFrame:

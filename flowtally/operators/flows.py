@@ -12,9 +12,15 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.operators.joins import broadcast_if_few, hot_keys, join_skewed, lookup
+from flowtally.operators.joins import (
+    broadcast_if_few,
+    fits_broadcast,
+    hot_keys,
+    join_skewed,
+    lookup,
+)
 from flowtally.sources.inputs import Inputs
-from flowtally.sources.ledger import Ledger
+from flowtally.sources.ledger import Ledger, StoredLedger
 from flowtally.sources.scratch import scratch_table
 
 # Marks rows for broadcast, or leaves them as they are.
@@ -25,6 +31,10 @@ _SAMPLE_SHARE = 0.01
 _CROWDED_IN_SAMPLE = 5
 
 
+def _unmarked(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def high_water_mark(rows: DataFrame, column: str) -> int:
     """The greatest id or period in a column, 0 if there is none."""
     return rows.agg(F.max(column)).first()[0] or 0
@@ -63,6 +73,8 @@ def with_trigger_time(responses: DataFrame, units: DataFrame, how: str = "inner"
 def ledger_calls(ledger: Ledger, mark: Mark = broadcast_if_few) -> DataFrame:
     """The calls of a ledger. If little is left of one table, the other is not shuffled."""
     responses, units = ledger.responses, ledger.units
+    if isinstance(ledger, StoredLedger):
+        return responses.where("event_time IS NOT NULL")
     if ledger.narrowed == "responses":
         responses = mark(responses)
     elif ledger.narrowed == "units":
@@ -99,7 +111,7 @@ def outflow_legs(calls: DataFrame, outputs: DataFrame) -> DataFrame:
     return _legs(calls, outputs, "unit = response_unit AND address != aa_address", "'out'")
 
 
-def legs_in_one_pass(calls: DataFrame, outputs: DataFrame, mark: Mark) -> DataFrame:
+def legs_in_one_pass(calls: DataFrame, outputs: DataFrame, mark: Mark = _unmarked) -> DataFrame:
     """Inflow and outflow legs from a single join, which reads and shuffles the outputs once.
 
     Each call is filed under both of its units. The payee is checked after the match on unit, so
@@ -132,19 +144,18 @@ def _all_legs(calls: DataFrame, outputs: DataFrame, crowded: bool, mark: Mark) -
     return inflow_legs(mark(calls), outputs).unionByName(outflow_legs(mark(calls), outputs))
 
 
-def call_legs(calls: DataFrame, outputs: DataFrame) -> DataFrame:
-    """The legs of some calls. Few of them are broadcast, so that the outputs are not shuffled."""
-    count, crowded = _count_responses(calls)
-    return _all_legs(calls, outputs, crowded, partial(broadcast_if_few, count=count))
-
-
 def flow_legs(ledger: Ledger, direction: Literal["in", "out"] | None = None) -> DataFrame:
     """Every payment into or out of an agent, or those of one direction."""
     outputs = ledger.outputs
     if direction:
         return {"in": inflow_legs, "out": outflow_legs}[direction](ledger_calls(ledger), outputs)
-    if ledger.narrowed == "units":
-        return call_legs(ledger_calls(ledger), outputs)
+    if ledger.narrowed == "units" and not fits_broadcast(ledger.responses):
+        # Only the join tells how many calls are left. If they are few, the outputs stay in place.
+        calls = scratch_table(ledger_calls(ledger))
+        count, crowded = _count_responses(calls)
+        return _all_legs(calls, outputs, crowded, partial(broadcast_if_few, count=count))
     count, crowded = _count_responses(ledger.responses)
-    mark = partial(broadcast_if_few, count=count) if ledger.narrowed else lambda rows: rows
+    mark = partial(broadcast_if_few, count=count) if ledger.narrowed else _unmarked
+    if ledger.narrowed == "units":
+        ledger = ledger.with_responses(ledger.responses)
     return _all_legs(ledger_calls(ledger, mark), outputs, crowded, mark)

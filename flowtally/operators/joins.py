@@ -56,6 +56,10 @@ def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
     return rows.selectExpr(hot_keys_of(*keys)).first()[0]
 
 
+def _found(hot: HotKeys) -> Sequence[int]:
+    return hot() if callable(hot) else hot
+
+
 def _among(hot: Sequence[int], *keys: str) -> Column:
     return is_in(f"xxhash64({', '.join(keys)})", hot)
 
@@ -65,7 +69,7 @@ def join_skewed(
     dimension: DataFrame,
     *keys: str,
     how: str = "left",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join facts that are cheap to reread to a dimension with few rows per key; null matches null.
 
@@ -74,7 +78,7 @@ def join_skewed(
     """
     if fits_broadcast(dimension):
         return join_null_safe(facts, F.broadcast(dimension), keys, how)
-    hot = hot_keys(facts, *keys) if hot is None else hot
+    hot = hot_keys(facts, *keys) if hot is None else _found(hot)
     if not hot:
         return join_null_safe(facts, dimension, keys, how)
     is_hot = _among(hot, *keys)
@@ -90,7 +94,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, hot: HotKeys = ()
     """
     if fits_broadcast(dimension):
         return join_null_safe(facts, F.broadcast(dimension), keys, "left")
-    is_hot = F.col(keys[0]).isNull() | _among(hot() if callable(hot) else hot, keys[0])
+    is_hot = F.col(keys[0]).isNull() | _among(_found(hot), keys[0])
     values = f"struct({', '.join(name for name in dimension.columns if name not in keys)})"
     few = dimension.where(is_hot).selectExpr(*keys, f"{values} AS _hot")
     rest = dimension.selectExpr(*keys, f"{values} AS _rest", f"hash({keys[0]}) AS _slot")

@@ -1,19 +1,18 @@
-"""The quote feed: the latest rates, the rates in force at past hours, and daily summaries.
+"""The quote feed: the latest rates, the rates in force at past times, and daily summaries.
 
 Of two quotes for a pair, the one that took effect later counts; for the same moment, the one
 that arrived later is a correction and counts.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from flowtally.functions.columns import is_in, named
+from flowtally.functions.columns import named
 from flowtally.functions.money import usable_rate
-from flowtally.functions.periods import DAILY, HOURLY, HOURS_PER_DAY, period_of, period_start
+from flowtally.functions.periods import DAILY, HOURLY, period_of
 from flowtally.operators.joins import union_all
 
 _QUOTE = "struct(valid_from, quote_id, rate)"
-_MAX_LISTED_PAIRS = 2_000
+_JUST_BEFORE = "valid_from - INTERVAL 1 MICROSECOND"
 _MICROS_PER_MINUTE = 60 * 10**6
 _MICROS_PER_DAY = DAILY.unit_seconds * 10**6
 
@@ -27,43 +26,30 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _relevant_quotes(wanted: DataFrame, quotes: DataFrame) -> tuple[DataFrame, int]:
-    """The feed under filters that reach its scan but lose no wanted rate, and the first hour.
+def rate_intervals(quotes: DataFrame) -> DataFrame:
+    """Each pair's corrected quotes with the moment `valid_to` at which the next one took over.
 
-    For a batch with few pairs, old quotes are only read for those not quoted on the day before it.
+    A busy pair is split into minutes, and only one row of each minute meets the pair's others.
     """
+    effective = (
+        quotes.groupBy("pair", "valid_from")
+        .agg(*named(quote="max(struct(quote_id, rate))"))
+        .selectExpr("*", f"unix_micros(valid_from) div {_MICROS_PER_MINUTE} AS minute")
+    )
+    next_minute = "lead(min(valid_from)) OVER (PARTITION BY pair ORDER BY minute)"
+    minutes = effective.groupBy("pair", "minute").agg(*named(next_minute=next_minute))
+    same_minute = "lead(valid_from) OVER (PARTITION BY pair, minute ORDER BY valid_from)"
+    return effective.join(minutes, ["pair", "minute"]).selectExpr(
+        "pair", "valid_from", f"coalesce({same_minute}, next_minute) AS valid_to", "quote.*"
+    )
 
-    def by_hour(hour: int) -> Column:
-        return F.col("valid_from") <= period_start(f"{hour}L", HOURLY)
-
-    span = (F.min("rate_hour"), F.max("rate_hour"))
-    spans = wanted.groupBy("pair").agg(*span).take(_MAX_LISTED_PAIRS + 1)
-    if not spans:
-        return quotes.limit(0), 0
-    if len(spans) > _MAX_LISTED_PAIRS:
-        earliest, latest = wanted.agg(*span).first()
-        return quotes.where(by_hour(latest)), earliest
-    pairs, firsts, lasts = zip(*spans)
-    earliest = min(firsts)
-    is_recent = ~by_hour(earliest - HOURS_PER_DAY) & is_in("pair", pairs)
-    quoted = quotes.where(is_recent & by_hour(earliest)).select("pair").distinct().collect()
-    is_stale = is_in("pair", set(pairs) - {pair for (pair,) in quoted})
-    return quotes.where(by_hour(max(lasts)) & (is_recent | is_stale)), earliest
 
+def _carried_forward(wanted: DataFrame, offered: DataFrame, within: str, order: str) -> DataFrame:
+    """Give each distinct wanted row the `rate` of the last `quote` offered up to its own place.
 
-def rates_at(wanted: DataFrame, quotes: DataFrame) -> DataFrame:
-    """For each distinct row with a `pair`, the `rate` in force as its epoch `rate_hour` starts.
-
-    Quotes are first reduced to the last one before each full hour, so the window over a pair
-    sees one row per hour however busy the pair is, and a single row for all hours before the
-    first wanted one. The whole quote is carried forward, which keeps an older rate from standing
-    in for a null one.
+    The whole quote is carried, which keeps an older rate from standing in for a null one.
     """
-    first_hour = period_of("valid_from - INTERVAL 1 MICROSECOND", HOURLY) + 1
-    relevant, earliest = _relevant_quotes(wanted, quotes)
-    hour = named(rate_hour=F.greatest(first_hour, F.lit(earliest)))
-    offered = relevant.groupBy("pair", *hour).agg(*named(quote=f"max({_QUOTE})"))
-    in_force = "last(quote, true) OVER (PARTITION BY pair ORDER BY rate_hour, quote IS NULL)"
+    in_force = f"last(quote, true) OVER (PARTITION BY {within} ORDER BY {order}, quote IS NULL)"
     return (
         union_all(offered, wanted.distinct())
         .selectExpr("*", f"{in_force} AS in_force")
@@ -72,6 +58,37 @@ def rates_at(wanted: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def rates_at(wanted: DataFrame, quotes: DataFrame) -> DataFrame:
+    """For each distinct row with a `pair`, the `rate` in force as its epoch `rate_hour` starts.
+
+    Quotes are first reduced to the last one before each full hour, so the window over a pair
+    sees one row per hour however busy the pair is.
+    """
+    hour = named(rate_hour=period_of(_JUST_BEFORE, HOURLY) + 1)
+    offered = quotes.groupBy("pair", *hour).agg(*named(quote=f"max({_QUOTE})"))
+    return _carried_forward(wanted, offered, "pair", "rate_hour")
+
+
+def rates_at_seconds(wanted: DataFrame, quotes: DataFrame) -> DataFrame:
+    """For each distinct row with a `pair`, the `rate` in force at its epoch `rate_second`.
+
+    Each hour of a pair is a window of its own, which opens with the rate that `rates_at` gives and
+    has at most one more quote for each second.
+    """
+    hour = f"floor(rate_second / {HOURLY.unit_seconds}) AS rate_hour"
+    points = wanted.selectExpr("*", hour)
+    opening = rates_at(points.select("pair", "rate_hour"), quotes).selectExpr(
+        "pair", f"rate_hour * {HOURLY.unit_seconds} AS rate_second", "rate"
+    )
+    later = (
+        quotes.groupBy("pair", *named(rate_second=f"unix_seconds({_JUST_BEFORE}) + 1"))
+        .agg(*named(rate=f"max({_QUOTE}).rate"))
+        .where(f"rate_second % {HOURLY.unit_seconds} != 0")
+    )
+    offered = opening.union(later).selectExpr("pair", "rate_second", hour, "struct(rate) AS quote")
+    return _carried_forward(points, offered, "pair, rate_hour", "rate_second").drop("rate_hour")
+
+
 def daily_rate_summary(quotes: DataFrame) -> DataFrame:
     """Open, high, low, close and time-weighted mean rate per pair and day.
 

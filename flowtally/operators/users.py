@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from flowtally.functions.columns import named, sums
-from flowtally.functions.money import usd_sums
+from flowtally.functions.money import usd_sum, usd_sums
 from flowtally.functions.periods import DAILY, DAYS_PER_WEEK, WEEKLY, Grain, period_of
 from flowtally.operators.ordering import highest_first, top_k_within
-from flowtally.operators.valuation import CurrentPricing
+from flowtally.operators.valuation import CurrentPricing, HistoricPricing
+from flowtally.sources.scratch import scratch_table
 
 _SAME_USER = "PARTITION BY address, trigger_address"
 
@@ -92,26 +93,32 @@ def user_retention(calls: DataFrame) -> DataFrame:
     )
 
 
-def new_user_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """How daily counts of new and returning users change when visits are added to known ones.
+def user_profit_loss(legs: DataFrame, agents: DataFrame, pricing: HistoricPricing) -> DataFrame:
+    """What each user has paid to agents and received from them, each leg at the rate of its time.
 
-    A late visit can become a user's first, which turns their former first day into a return.
+    A user is the sender of an inflow or the payee of an outflow, unless that `address` is among the
+    `agents`. Unpriced legs are counted but add no value, and a deposit is a loss until it is repaid.
     """
-    user = ["address", "trigger_address"]
-    history = known.join(arrived.select(*user).distinct(), user, "left_semi")
-    days = (
-        history.selectExpr(*user, "period", "true AS known")
-        .unionByName(arrived.selectExpr(*user, "period", "false AS known"))
-        .groupBy(*user, "period")
-        .agg(*named(known="bool_or(known)"))
+    user = "if(direction = 'in', trigger_address, payee) AS user_address"
+    stored = scratch_table(
+        legs.selectExpr(user, "address", "direction", "event_time", "asset", "amount")
     )
-    is_first = f"period = min(period) OVER ({_SAME_USER})"
-    was_first = f"period <=> min(if(known, period, NULL)) OVER ({_SAME_USER})"
+    paid, received = (f"coalesce(if(direction = '{d}', usd_amount, 0), 0)" for d in ("in", "out"))
     return (
-        days.selectExpr("*", f"int({is_first}) - int({was_first}) AS new")
-        .groupBy("period", "address")
-        .agg(*named(new_users="sum(new)", returning_users="count_if(NOT known) - sum(new)"))
-        .where("new_users != 0 OR returning_users != 0")
+        pricing.expecting(stored)
+        .value_at_event_time(stored, "amount")
+        .groupBy("user_address")
+        .agg(
+            *named(
+                usd_paid=usd_sum(paid),
+                usd_received=usd_sum(received),
+                usd_net=usd_sum(received, minus=paid),
+                legs="count(*)",
+                unpriced_legs="count_if(usd_amount IS NULL)",
+                agents="count(DISTINCT address)",
+            )
+        )
+        .join(agents.selectExpr("address AS user_address"), "user_address", "left_anti")
     )
 
 

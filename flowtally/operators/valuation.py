@@ -7,6 +7,7 @@ rows to value take a single `lookup`.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cache, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from flowtally.functions.assets import quoted_assets, rate_pair
 from flowtally.functions.columns import named
 from flowtally.functions.money import unit_price, usd
-from flowtally.operators.joins import hot_keys, hot_keys_of, lookup, union_all
-from flowtally.operators.rates import rates_at
+from flowtally.functions.periods import HOURLY, period_start
+from flowtally.operators.joins import HotKeys, hot_keys, hot_keys_of, join_skewed, lookup, union_all
+from flowtally.operators.rates import rates_at, rates_at_seconds
 from flowtally.sources.inputs import Inputs
-from flowtally.sources.scratch import materialize
+from flowtally.sources.scratch import scratch_table
+from flowtally.sources.store import Store
 
 # The aggregate whose result `Pricing.setting_apart` takes.
 HOT_ASSETS = hot_keys_of("asset")
@@ -34,16 +37,23 @@ class Pricing(ABC):
 
     rates: DataFrame
     metadata: DataFrame
-    hot_assets: Sequence[int] = ()
+    hot_assets: HotKeys = ()
 
     def expecting(self, rows: DataFrame) -> Self:
-        """The same prices, with the tokens that crowd `rows` set apart like the native coin."""
-        return self.setting_apart(hot_keys(rows, "asset"))
+        """The same prices, with the tokens that crowd `rows` set apart like the native coin.
 
-    def setting_apart(self, hot_assets: Sequence[int]) -> Self:
+        The rows are only searched for those if there turn out to be too many prices to broadcast.
+        """
+        return self.setting_apart(cache(partial(hot_keys, rows, "asset")))
+
+    def setting_apart(self, hot_assets: HotKeys) -> Self:
         """`expecting` without a pass of its own, given the rows' `HOT_ASSETS`."""
         return replace(self, hot_assets=hot_assets)
 
+    def during(self, first_hour: int, last_hour: int) -> Self:
+        """The same prices for rows whose `at_hour` is in a range, from as few rates as possible."""
+        return self
+
     def _per_asset(self, *details: DataFrame) -> DataFrame:
         records = union_all(self.metadata.select("asset", "decimals"), *details)
         columns = named(**{name: f"max({name})" for name in records.columns[1:]})
@@ -96,11 +106,26 @@ class HistoricPricing(Pricing):
     def read(cls, inputs: Inputs) -> "HistoricPricing":
         return cls(inputs.table("rate_history"), inputs.table("asset_metadata"))
 
+    def during(self, first_hour: int, last_hour: int) -> Self:
+        in_time = F.col("valid_from") <= period_start(f"{last_hour:d}L", HOURLY)
+        return replace(self, rates=self.rates.where(in_time))
+
+    def _with_decimals(self, rates: DataFrame, *details: DataFrame) -> DataFrame:
+        known = self._per_asset(*details)
+        return _priced(lookup(rates.drop("pair"), known, "asset", hot=self.hot_assets))
+
+    def value_at_event_time(self, rows: DataFrame, amount: str) -> DataFrame:
+        """Add `usd_<amount>` at the rate in force in the second of each row's `event_time`."""
+        timed = rows.withColumn("rate_second", F.unix_seconds("event_time"))
+        points = timed.select("asset", "rate_second", *named(pair=rate_pair("asset")))
+        prices = scratch_table(self._with_decimals(rates_at_seconds(points, self.rates)))
+        priced = join_skewed(timed, prices, "asset", "rate_second")
+        return priced.select(*rows.columns, usd(amount, "unit_price").alias(f"usd_{amount}"))
+
     def prices_at(self, wanted: DataFrame, *details: DataFrame) -> DataFrame:
         """The `unit_price` of each distinct (`asset`, `rate_hour`)."""
         points = wanted.select("asset", "rate_hour", *named(pair=rate_pair("asset")))
-        rates = rates_at(points, self.rates).drop("pair")
-        return _priced(rates.join(self._per_asset(*details), "asset", "left"))
+        return self._with_decimals(rates_at(points, self.rates), *details)
 
     def with_unit_price(
         self, rows: DataFrame, at_hour: Column | None = None, *details: DataFrame
@@ -109,5 +134,20 @@ class HistoricPricing(Pricing):
             raise ValueError("historic prices need the hour at which each row is priced")
         timed = rows.withColumn("rate_hour", at_hour)
         # What is broadcast of a hot asset is one row per hour.
-        prices = materialize(self.prices_at(timed, *details))
+        prices = scratch_table(self.prices_at(timed, *details))
         return lookup(timed, prices, "asset", "rate_hour", hot=self.hot_assets).drop("rate_hour")
+
+
+class IntervalPricing(HistoricPricing):
+    """The same prices from stored rate intervals, of which new rows read only the recent ones."""
+
+    @classmethod
+    def stored(cls, store: Store, metadata: DataFrame) -> "IntervalPricing":
+        return cls(store.rate_intervals.read(), metadata)
+
+    def during(self, first_hour: int, last_hour: int) -> Self:
+        start = period_start(f"{first_hour:d}L", HOURLY)
+        begun = super().during(first_hour, last_hour).rates
+        unexpired = F.col("valid_to").isNull() | (F.col("valid_to") > start)
+        recent = begun.where(f"end_day >= {HOURLY.day_of(first_hour)}").where(unexpired)
+        return replace(self, rates=recent)

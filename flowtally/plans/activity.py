@@ -6,10 +6,12 @@ from flowtally.functions.periods import DAILY, HOURLY, WEEKLY, Grain
 from flowtally.jobs import activity as jobs
 from flowtally.jobs.revisions import publish_versions
 from flowtally.operators import activity, catalog, flows
-from flowtally.operators.valuation import CurrentPricing, HistoricPricing
+from flowtally.operators.valuation import CurrentPricing, HistoricPricing, IntervalPricing
 from flowtally.plans.defaults import INSTALMENTS
 from flowtally.sources.inputs import Inputs
+from flowtally.sources.ledger import StoredLedger
 from flowtally.sources.store import Store, without_bookkeeping
+from flowtally.streaming.intake import file_arrivals
 from flowtally.streaming.replay import cut_points
 
 
@@ -54,12 +56,15 @@ def activity_as_of_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.activity_rollup(inputs.ledger(), HistoricPricing.read(inputs), HOURLY)
 
 
-def _refresh(
-    store: Store, data_dir: str, ledger_dir: str | None, grain: Grain, instalments: int
-) -> DataFrame:
-    inputs = Inputs(store.spark, data_dir, {"ledger": ledger_dir} if ledger_dir else {})
-    ledger, pricing = inputs.ledger(), HistoricPricing.read(inputs)
-    for up_to in (*cut_points(ledger.responses, "aa_response_id", instalments), None):
+def _refresh(inputs: Inputs, store: Store, grain: Grain, instalments: int, filed: bool) -> DataFrame:
+    if filed:
+        file_arrivals(inputs, store)
+        ledger = StoredLedger.read(store.ledger)
+        pricing = IntervalPricing.stored(store, inputs.table("asset_metadata"))
+    else:
+        ledger, pricing = inputs.ledger(), HistoricPricing.read(inputs)
+    unseen = ledger.responses_after(jobs.ActivityUpdater(store, grain).cursor)
+    for up_to in (*cut_points(unseen, "aa_response_id", instalments), None):
         jobs.refresh_activity(ledger, pricing, store, grain, up_to)
     return without_bookkeeping(store.activity(grain).read())
 
@@ -69,15 +74,16 @@ def refresh_activity_hourly(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    ledger_dir: str | None = None,
     instalments: int = INSTALMENTS,
+    filed: bool = True,
 ) -> DataFrame:
     """Catch the stored hourly table up in instalments, each resuming from the saved cursor.
 
-    Rows are valued at the rates of their own time, so the cuts leave no trace in the result.
-    `ledger_dir` names a store with an ingested ledger, to be read in place of the raw one.
+    Rows are valued at the rates of their own time, so the cuts leave no trace in the result. New
+    ledger and quote files are first `filed` in the store, from which an instalment reads only its
+    own days. Without that nothing is copied, but each instalment scans the raw tables.
     """
-    return _refresh(Store(spark, store_dir), data_dir, ledger_dir, HOURLY, instalments)
+    return _refresh(Inputs(spark, data_dir), Store(spark, store_dir), HOURLY, instalments, filed)
 
 
 def refresh_activity_daily(
@@ -85,11 +91,11 @@ def refresh_activity_daily(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    ledger_dir: str | None = None,
     instalments: int = INSTALMENTS,
+    filed: bool = True,
 ) -> DataFrame:
     """Catch the stored daily table up in instalments, with a cursor of its own."""
-    return _refresh(Store(spark, store_dir), data_dir, ledger_dir, DAILY, instalments)
+    return _refresh(Inputs(spark, data_dir), Store(spark, store_dir), DAILY, instalments, filed)
 
 
 def activity_revisions(

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.jobs.snapshots import snapshot_checks, snapshot_if_due
+from flowtally.jobs.statements import rebuild_statements
 from flowtally.operators import holdings
 from flowtally.operators.balances import hourly_holdings, hourly_snapshots
 from flowtally.operators.valuation import CurrentPricing, HistoricPricing
@@ -45,6 +46,15 @@ def balances_as_of_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_snapshots(*_checks(inputs), HistoricPricing.read(inputs)).drop("checked_at")
 
 
+def agent_statements(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """Rebuild and store every agent's daily balances and their value, back to the first flows."""
+    inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
+    rebuild_statements(inputs, HistoricPricing.read(inputs), store)
+    return store.statements.read()
+
+
 def tvl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which current holdings count as value locked, and which are unpriced or self-issued."""
     inputs = Inputs(spark, data_dir)

@@ -1,5 +1,6 @@
 """The results of the `balances` plans in SQL."""
 
+from flowtally.plans.activity_sql import LEGS
 from flowtally.plans.pricing_sql import cents, exact, price, price_at, usd_sum
 
 _SELF_ISSUED = """EXISTS (
@@ -93,3 +94,28 @@ SELECT asset, count(*) AS holders, total::BIGINT AS total_balance,
        sum(pow(balance / total, 2)) AS concentration,
        min(place) FILTER (2 * so_far > total) AS majority_holders
 FROM ranked GROUP BY asset, total"""
+
+AGENT_STATEMENTS = f"""
+WITH flows AS (
+    SELECT seconds // 86400 AS day, address, asset,
+           sum(if(direction = 'in', amount, 0)) AS got, sum(if(direction = 'out', amount, 0)) AS paid
+    FROM ({LEGS}) GROUP BY ALL),
+holdings AS (
+    SELECT address, asset, sum(balance) AS balance
+    FROM (SELECT address, nullif(asset, 'base') AS asset, balance FROM balances
+          UNION ALL SELECT address, asset, 0 FROM flows) b
+    WHERE NOT EXISTS (FROM asset_definitions d WHERE d.asset = b.asset
+                      AND coalesce(d.cap, 0) = 0 AND d.definer_address = b.address)
+    GROUP BY ALL),
+days AS (SELECT unnest(range(min(day), max(day) + 1)) AS period FROM flows),
+statements AS (
+    SELECT period, h.address, h.asset,
+           sum(if(day = period, got, 0))::BIGINT AS amount_in,
+           sum(if(day = period, paid, 0))::BIGINT AS amount_out,
+           (max(balance) - sum(if(day > period, got - paid, 0)))::BIGINT AS closing_balance
+    FROM holdings h CROSS JOIN days
+    LEFT JOIN flows f ON f.address = h.address AND f.asset IS NOT DISTINCT FROM h.asset
+    GROUP BY ALL)
+SELECT period, address, asset, closing_balance - amount_in + amount_out AS opening_balance,
+       amount_in, amount_out, closing_balance, {cents("closing_balance * price")} AS usd_balance
+FROM (SELECT *, {price_at("s.asset", "(s.period + 1) * 86400")} AS price FROM statements s)"""

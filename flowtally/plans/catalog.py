@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowtally.jobs import rates as rate_jobs
 from flowtally.jobs.catalog import add_missing_tokens, apply_fetches
 from flowtally.operators import catalog, rates
 from flowtally.operators.flows import flow_legs
 from flowtally.operators.joins import join_skewed
+from flowtally.plans.defaults import INSTALMENTS
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.ledger import Ledger
-from flowtally.sources.store import Store
+from flowtally.sources.store import Store, without_bookkeeping
+from flowtally.streaming.replay import cut_points
 
 
 def _unlisted_legs(inputs: Inputs) -> DataFrame:
@@ -61,3 +64,20 @@ def missing_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily open, high, low, close and time-weighted mean rates per pair."""
     return rates.daily_rate_summary(Inputs(spark, data_dir).table("rate_history"))
+
+
+def refresh_rate_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    instalments: int = INSTALMENTS,
+) -> DataFrame:
+    """Catch up the stored intervals in which each rate was in force, and return them all.
+
+    The feed is merged in instalments, each resuming from the saved cursor.
+    """
+    feed, store = Inputs(spark, data_dir).table("rate_history"), Store(spark, store_dir)
+    for up_to in (*cut_points(feed, "quote_id", instalments), None):
+        rate_jobs.refresh_rate_intervals(feed, store, up_to)
+    return without_bookkeeping(store.rate_intervals.read())

@@ -44,3 +44,11 @@ SELECT pair, period, count(*) AS quotes, min_by(rate, since) AS open_rate, max(r
        min(rate) AS low_rate, max_by(rate, since) AS close_rate,
        sum(rate * lasted) / sum(lasted) AS mean_rate
 FROM weighted GROUP BY ALL"""
+
+RATE_INTERVALS = """
+WITH corrected AS (
+    FROM rate_history
+    QUALIFY row_number() OVER (PARTITION BY pair, valid_from ORDER BY quote_id DESC) = 1)
+SELECT pair, valid_from, lead(valid_from) OVER (PARTITION BY pair ORDER BY valid_from) AS valid_to,
+       quote_id, rate
+FROM corrected"""

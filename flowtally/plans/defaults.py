@@ -29,6 +29,9 @@ class Clock:
         """The first epoch hour of an earlier day."""
         return self.days_ago(days_ago) * HOURS_PER_DAY
 
+    def noon(self, days_ago: int) -> datetime:
+        return datetime.fromtimestamp((self.midnight(days_ago) + 12) * HOURLY.unit_seconds, UTC)
+
     @property
     def last_week(self) -> int:
         """The epoch day of the Monday before this week's."""

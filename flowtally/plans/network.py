@@ -10,6 +10,7 @@ from flowtally.operators.flows import busiest_agent, flow_legs
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.plans.defaults import Clock
 from flowtally.sources.inputs import Inputs
+from flowtally.sources.ledger import LAST_SECOND
 
 
 def agent_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,6 @@ def fund_tracing(
 ) -> DataFrame:
     """Where money leaving `source`, by default the busiest agent, could have gone `since` then."""
     ledger, since = Inputs(spark, data_dir).ledger(), since or Clock().start_of_last_week
-    recent = ledger.between(int(since.timestamp()))
+    recent = ledger.within((int(since.timestamp()), LAST_SECOND))
     source = busiest_agent(ledger.responses) if source is None else source
     return network.fund_tracing(flow_legs(recent), ledger.responses, source, since)

@@ -1,5 +1,6 @@
 """Plans for running the service: starting it up and auditing what it reads and writes."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from flowtally.operators import audits
 from flowtally.operators.activity import hourly_and_daily
 from flowtally.operators.flows import read_calls
 from flowtally.operators.valuation import CurrentPricing
-from flowtally.plans.defaults import INSTALMENTS, Clock
+from flowtally.plans.defaults import INSTALMENTS, Clock, given_or
+from flowtally.service import run_service
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.ledger import LEDGER_TABLES, Ledger
 from flowtally.sources.store import Store
@@ -31,6 +33,22 @@ def startup_catch_up(
     return store_summary(store)
 
 
+def unattended_service(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    cycle_times: Sequence[datetime | None] | None = None,
+) -> DataFrame:
+    """Keep the three main tables current over some cycles, and return the log of their changes.
+
+    By default there is a cycle at noon of each of the last three days, and then one on all input.
+    """
+    store, noons = Store(spark, store_dir), [Clock().noon(days_ago) for days_ago in (2, 1, 0)]
+    run_service(Inputs(spark, data_dir), store, given_or(cycle_times, [*noons, None]))
+    return store.cycle_log.read()
+
+
 def ingest_ledger(
     spark: SparkSession,
     data_dir: str,

@@ -1,7 +1,14 @@
 """The results of the `operations` plans in SQL."""
 
-from flowtally.plans.activity_sql import ACTIVITY_DAILY, ACTIVITY_HOURLY, CALLS, LEGS
-from flowtally.plans.balances_sql import BALANCE_SNAPSHOT, FIRST_CHECKS
+from flowtally.plans.activity_sql import (
+    ACTIVITY_DAILY,
+    ACTIVITY_DAILY_AS_OF_RATES,
+    ACTIVITY_HOURLY,
+    ACTIVITY_HOURLY_AS_OF_RATES,
+    CALLS,
+    LEGS,
+)
+from flowtally.plans.balances_sql import BALANCE_SNAPSHOT, BALANCES_AS_OF_RATES, FIRST_CHECKS
 from flowtally.plans.catalog_sql import COMPLETED_METADATA
 from flowtally.plans.pricing_sql import exact, usd_sum
 
@@ -121,3 +128,39 @@ SELECT seconds // 86400 AS period, count(*) FILTER (kind = 'unit') AS unit_count
        coalesce(sum(amount) FILTER (asset IS NULL), 0)::BIGINT AS native_amount,
        coalesce(max(aa_response_id), 0) AS last_response_id
 FROM entries GROUP BY ALL"""
+
+# Noon of 5, 6 and 7 October 2024 in epoch seconds, and a time after all input.
+_CYCLE_SECONDS = (1728129600, 1728216000, 1728302400, 2**62)
+
+
+def _series_after(cycle: int, seconds: int) -> str:
+    """The rows of the three series, computed from scratch over what a cycle sees."""
+    flows = "[amount_in, amount_out, triggers_count, bounced_count, num_users] AS flows"
+    row = f"period, address, asset, {flows}, usd_amount_in AS usd"
+    return f"""(
+WITH responses AS (
+    FROM all_responses WHERE aa_response_id < (
+        SELECT coalesce(min(aa_response_id), {2**63}) FROM all_calls WHERE seconds >= {seconds})),
+balance_checks AS (FROM all_checks WHERE epoch(checked_at) < {seconds})
+SELECT {cycle} AS cycle, 'hourly' AS series, {row} FROM ({ACTIVITY_HOURLY_AS_OF_RATES})
+UNION ALL SELECT {cycle}, 'daily', {row} FROM ({ACTIVITY_DAILY_AS_OF_RATES})
+UNION ALL SELECT {cycle}, 'snapshot', period, address, asset, [balance], usd_balance
+FROM ({BALANCES_AS_OF_RATES}))"""
+
+
+CYCLE_LOG = f"""
+WITH all_responses AS (FROM responses), all_calls AS ({CALLS}), all_checks AS (FROM balance_checks),
+stored AS ({" UNION ALL ".join(_series_after(*each) for each in enumerate(_CYCLE_SECONDS, 1))}),
+changes AS (
+    SELECT n.*, o.flows AS old_flows,
+           coalesce({exact("n.usd")}, 0) - coalesce({exact("o.usd")}, 0) AS gain
+    FROM stored n LEFT JOIN stored o
+      ON o.cycle = n.cycle - 1 AND o.series = n.series AND o.period = n.period
+     AND o.address = n.address AND o.asset IS NOT DISTINCT FROM n.asset)
+SELECT cycle, series, count(flows) - count(old_flows) AS rows_added,
+       count(*) FILTER (flows <> old_flows) AS rows_corrected,
+       coalesce(max(period), 0) AS last_period,
+       coalesce(sum(gain), 0)::VARCHAR::DOUBLE AS usd_change
+FROM range(1, {len(_CYCLE_SECONDS) + 1}) cycles(cycle)
+CROSS JOIN (VALUES ('hourly'), ('daily'), ('snapshot')) kinds(series)
+LEFT JOIN changes USING (cycle, series) GROUP BY cycle, series"""

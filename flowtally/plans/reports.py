@@ -58,8 +58,8 @@ def address_activity_daily_token(
 ) -> DataFrame:
     """One agent's daily activity in one token; by default the busiest one's, over 30 days."""
     tables, asset = ReportTables(spark, data_dir, store_dir), featured_token(token)
-    part = _days(start, end) | {"grain": DAILY, "address": tables.agent(address)}
-    return reports.address_activity(tables.activity(**part), tables.metadata(), **part, asset=asset)
+    part = _days(start, end) | {"grain": DAILY, "address": tables.agent(address), "asset": asset}
+    return reports.address_activity(tables.activity(**part), tables.metadata(), **part)
 
 
 def address_tvl(
@@ -126,8 +126,9 @@ def total_activity_daily_native(
     end: int | None = None,
 ) -> DataFrame:
     """The daily activity of all agents in the native coin, with raw amounts."""
-    tables, days = ReportTables(spark, data_dir, store_dir), _days(start, end) | {"grain": DAILY}
-    return reports.total_activity(tables.activity(**days), tables.metadata(), **days, asset=None)
+    tables = ReportTables(spark, data_dir, store_dir)
+    part = _days(start, end) | {"grain": DAILY, "asset": None}
+    return reports.total_activity(tables.activity(**part), tables.metadata(), **part)
 
 
 def top_agents(
@@ -156,10 +157,9 @@ def top_agents_daily_token(
     end: int | None = None,
 ) -> DataFrame:
     """The top 50 agents in one token over a range of days, by each of the activity metrics."""
-    tables, days = ReportTables(spark, data_dir, store_dir), _days(start, end) | {"grain": DAILY}
-    return reports.top_agents_by_each_metric(
-        tables.activity(**days), tables.metadata(), **days, asset=featured_token(token)
-    )
+    tables = ReportTables(spark, data_dir, store_dir)
+    part = _days(start, end) | {"grain": DAILY, "asset": featured_token(token)}
+    return reports.top_agents_by_each_metric(tables.activity(**part), tables.metadata(), **part)
 
 
 def top_agents_by_tvl(

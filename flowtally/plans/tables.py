@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtally.functions.periods import DAILY, HOURLY, Grain
+from flowtally.functions.periods import DAILY, HOURLY, TIMEFRAMES, Grain
+from flowtally.jobs.block_sums import stored_ranges
 from flowtally.operators.activity import activity_view, hourly_and_daily, volume_rollup
 from flowtally.operators.balances import hourly_snapshots
+from flowtally.operators.block_sums import ActivityRanges
+from flowtally.operators.catalog import ALL, AssetChoice, resolve_asset
 from flowtally.operators.filters import checked_in
 from flowtally.operators.flows import busiest_agent
 from flowtally.operators.valuation import CurrentPricing
@@ -14,7 +17,7 @@ from flowtally.sources.store import Store
 
 
 class ReportTables:
-    """With a `store_dir`, neither the ledger nor the balance checks are read."""
+    """With a `store_dir`, the ledger is only read to find the busiest agent, if none is named."""
 
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None):
         self._inputs = Inputs(spark, data_dir)
@@ -28,19 +31,25 @@ class ReportTables:
             return self._store.catalog.read()
         return self._inputs.table("asset_metadata")
 
-    def activity(self, grain: Grain, start: int, end: int, address: str | None = None) -> DataFrame:
-        """At least the activity of a range of periods, for one agent or all."""
+    def activity(
+        self,
+        grain: Grain,
+        start: int,
+        end: int,
+        address: str | None = None,
+        asset: AssetChoice = ALL,
+    ) -> DataFrame:
+        """At least the activity of a range of periods, for one agent or all and one asset or all."""
         if self._store:
-            table = self._store.activity(grain)
-            days = range(grain.day_of(start), grain.day_of(end) + 1)
-            return table.read_partitions([day for (day,) in table.partitions() if day in days])
-        return activity_view(self._inputs.ledger(), self._pricing(), grain, start, end, address)
+            return self._store.activity(grain).read()
+        asset = asset if asset is ALL else resolve_asset(asset, self.metadata()).id
+        ledger = self._inputs.ledger()
+        return activity_view(ledger, self._pricing(), grain, start, end, address, asset)
 
     def snapshots(self, start: int, end: int) -> DataFrame:
         """At least the snapshots of a range of hours."""
         if self._store:
-            table = self._store.snapshots
-            return table.read_partitions([at for (at,) in table.partitions() if start <= at <= end])
+            return self._store.snapshots.read()
         return self._snapshots_of(checked_in(self._inputs.table("balance_checks"), start, end))
 
     def all_activity(self) -> list[DataFrame]:
@@ -49,6 +58,12 @@ class ReportTables:
             return [self._store.activity(grain).read() for grain in (HOURLY, DAILY)]
         return list(map(scratch_table, hourly_and_daily(self._inputs.ledger(), self._pricing())))
 
+    def activity_ranges(self) -> ActivityRanges:
+        """Each agent's sums over any ranges of periods."""
+        if self._store:
+            return stored_ranges(self._store)
+        return ActivityRanges(dict(zip(TIMEFRAMES, self.all_activity())))
+
     def hourly_volumes(self) -> DataFrame:
         """At least the amounts and USD values of the whole hourly activity."""
         if self._store:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.operators import audiences, users
-from flowtally.operators.flows import flow_legs, read_calls
-from flowtally.operators.valuation import CurrentPricing
+from flowtally.operators.flows import agent_addresses, flow_legs, read_calls
+from flowtally.operators.valuation import CurrentPricing, HistoricPricing
 from flowtally.sources.inputs import Inputs
 
 
@@ -30,6 +30,13 @@ def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.top_users(flow_legs(inputs.ledger(), "in"), pricing)
 
 
+def user_profit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's gain or loss in USD across all agents, each payment at the rate of its time."""
+    inputs = Inputs(spark, data_dir)
+    ledger, pricing = inputs.ledger(), HistoricPricing.read(inputs)
+    return users.user_profit_loss(flow_legs(ledger), agent_addresses(ledger.responses), pricing)
+
+
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of agents that share at least a tenth of their combined users."""
     return audiences.audience_overlap(Inputs(spark, data_dir).table("responses"))

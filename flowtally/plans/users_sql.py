@@ -1,7 +1,7 @@
 """The results of the `users` plans in SQL."""
 
 from flowtally.plans.activity_sql import CALLS, LEGS
-from flowtally.plans.pricing_sql import cents, price, usd_sum
+from flowtally.plans.pricing_sql import cents, price, price_at, usd_sum
 
 DAILY_CALLS = f"""
 SELECT aa_address AS address, seconds // 86400 AS period, trigger_address FROM ({CALLS})"""
@@ -56,3 +56,16 @@ SELECT a.aa_address AS address_a, b.aa_address AS address_b, a.users AS users_a,
 FROM members a JOIN members b
   ON a.trigger_address = b.trigger_address AND a.aa_address < b.aa_address
 GROUP BY 1, 2, 3, 4 HAVING a.users + b.users - count(*) <= 10 * count(*)"""
+
+USER_PROFIT_LOSS = f"""
+WITH priced AS (SELECT *, {price_at("l.asset", "l.seconds")} AS price FROM ({LEGS}) l),
+valued AS (
+    SELECT if(direction = 'in', trigger_address, payee) AS user_address, address, direction,
+           {cents("amount * price")} AS usd
+    FROM priced)
+SELECT user_address,
+       coalesce({usd_sum("if(direction = 'in', usd, NULL)")}, 0) AS usd_paid,
+       coalesce({usd_sum("if(direction = 'out', usd, NULL)")}, 0) AS usd_received,
+       coalesce({usd_sum("if(direction = 'out', usd, -usd)")}, 0) AS usd_net,
+       count(*) AS legs, count(*) - count(usd) AS unpriced_legs, count(DISTINCT address) AS agents
+FROM valued WHERE user_address NOT IN (SELECT aa_address FROM responses) GROUP BY user_address"""

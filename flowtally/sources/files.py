@@ -1,13 +1,29 @@
 """Small file operations on whichever file system Spark can reach: local, HDFS or object store."""
 
 from contextlib import closing
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    new_path, configuration = _hadoop(spark.sparkContext)
+    location = new_path(path)
+    return location.getFileSystem(configuration), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -33,6 +49,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def note_own(path: str) -> None:
+    """Record that this run made a folder, under a name that was never used before."""
+    _made_in_this_run.add(path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder if this run made it. Any other path is left alone."""
+    if path in _made_in_this_run:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        _made_in_this_run.remove(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if there is no such file."""
     file_system, location = _locate(spark, path)

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flowtally.sources import files
+from flowtally.sources.footers import greatest_if_recorded
 from flowtally.sources.ledger import LEDGER_TABLES, Ledger, StoredLedger, as_input
 from flowtally.sources.schemas import INPUTS
 from flowtally.sources.store import Store
@@ -20,9 +21,9 @@ class InputError(ValueError):
     """An input table is unfit for the job, for example by having the wrong columns."""
 
 
-def verify_columns(name: str, rows: DataFrame) -> None:
-    """Raise `InputError` if rows lack a column of the named input table or have another type."""
-    found, problems = dict(rows.dtypes), []
+def verify_columns(name: str, schema: StructType) -> None:
+    """Raise `InputError` if a column of the named input table is missing or has another type."""
+    found, problems = {column.name: column.dataType.simpleString() for column in schema}, []
     for declared in StructType.fromDDL(INPUTS[name]):
         column, wanted = declared.name, declared.dataType.simpleString()
         if column not in found:
@@ -34,13 +35,17 @@ def verify_columns(name: str, rows: DataFrame) -> None:
 
 
 @lru_cache(maxsize=256)
-def _verify_files(spark: SparkSession, name: str, path: str, _modified_at: int | None) -> None:
-    """Reading a schema takes a Spark job, so an unchanged table is verified only once."""
+def _file_schema(spark: SparkSession, path: str, _modified_at: int | None) -> StructType | None:
+    """The schema of one of a table's files, or None if it has none yet.
+
+    Reading a schema takes a Spark job, so that is done only once for an unchanged table.
+    """
     try:
-        verify_columns(name, spark.read.parquet(path))
+        return spark.read.parquet(path).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
+        return None
 
 
 @dataclass(frozen=True)
@@ -68,30 +73,41 @@ class Inputs:
         return as_input(self.spark.read.schema(INPUTS[name]).parquet(self.path(name)), name)
 
     def stream(self, name: str) -> DataFrame:
-        """Follow a table whose folder keeps receiving files."""
-        if not files.is_folder(self.spark, self.path(name)):
-            raise InputError(f"{self.path(name)} must be a folder to be read as a stream")
+        """Follow a table whose folder keeps receiving files. A single file is delivered once."""
+        path = self.path(name)
+        if path.startswith(_CATALOG_TABLE) or not files.matching(self.spark, path):
+            raise InputError(f"{path} must be a folder or a file to be read as a stream")
         self.verify(name)
-        return self.spark.readStream.schema(INPUTS[name]).parquet(self.path(name))
-
-    @property
-    def raw_ledger_tables(self) -> tuple[str, ...]:
-        """The input tables that `ledger` reads; an ingested one was verified as it was stored."""
-        return () if "ledger" in self.locations else LEDGER_TABLES
+        if not files.is_folder(self.spark, path):
+            # Spark takes a plain path for a folder, but follows any files that a pattern matches.
+            folder, slash, file = path.rpartition("/")
+            path = f"{folder}{slash}{{{file}}}"
+        return self.spark.readStream.schema(INPUTS[name]).parquet(path)
+
+    def greatest(self, name: str, column: str) -> int | None:
+        """The greatest value of a column if the table's Parquet footers tell it, else None."""
+        path = self.path(name)
+        if path.startswith(_CATALOG_TABLE) or (schema := self._file_schema(path)) is None:
+            return None
+        return greatest_if_recorded(self.spark, path, schema, column)
 
     def ledger(self) -> Ledger:
-        if self.raw_ledger_tables:
-            return Ledger(*map(self.table, self.raw_ledger_tables))
-        return StoredLedger(Store(self.spark, self.locations["ledger"]).ledger)
+        if "ledger" in self.locations:
+            return StoredLedger.read(Store(self.spark, self.locations["ledger"]).ledger)
+        newest_time = partial(self.greatest, "units", "timestamp")
+        return Ledger(*map(self.table, LEDGER_TABLES), newest_time=newest_time)
 
     def verify(self, *names: str) -> None:
         """Check some tables now, before a job writes anything. One without files yet passes."""
         for name in names:
             path = self.path(name)
             if path.startswith(_CATALOG_TABLE):
-                verify_columns(name, self._catalog_table(name))
-            else:
-                _verify_files(self.spark, name, path, files.modified_at(self.spark, path))
+                verify_columns(name, self._catalog_table(name).schema)
+            elif (schema := self._file_schema(path)) is not None:
+                verify_columns(name, schema)
+
+    def _file_schema(self, path: str) -> StructType | None:
+        return _file_schema(self.spark, path, files.modified_at(self.spark, path))
 
     def _catalog_table(self, name: str) -> DataFrame:
         return self.spark.table(self.path(name).removeprefix(_CATALOG_TABLE))

@@ -1,21 +1,25 @@
 """The ledger's three tables, and the parts of them that a report or an update needs."""
 
-from collections.abc import Collection
-from functools import cached_property
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flowtally.functions.periods import DAILY
+from flowtally.sources.ledger_tables import LedgerTables
 from flowtally.sources.schemas import INPUTS
-from flowtally.sources.scratch import scratch_table_with
-from flowtally.sources.tables import PartitionedTable
 
-LEDGER_TABLES = ("responses", "units", "outputs")
+LEDGER_TABLES = LedgerTables._fields
 
-# The day under which rows are stored until their unit arrives.
+# The day under which rows are stored until their units have arrived.
 UNDATED = -(2**31)
 
-_LAST_SECOND = 2**63 - 1
-_RECENT_DAYS = 2
+LAST_SECOND = 2**63 - 1
+
+# Epoch seconds from the first up to before the second.
+Span = tuple[int, int]
 
 
 def responses_after(responses: DataFrame, cursor: int = 0, up_to: int | None = None) -> DataFrame:
@@ -24,100 +28,91 @@ def responses_after(responses: DataFrame, cursor: int = 0, up_to: int | None = N
     return newer if up_to is None else newer.where(f"aa_response_id <= {up_to:d}")
 
 
+def as_input(rows: DataFrame, name: str) -> DataFrame:
+    """Only the columns of the named input table."""
+    return rows.selectExpr(*(column.split()[0] for column in INPUTS[name].split(",")))
+
+
+def day_of(timestamp: str) -> str:
+    """SQL for the day that epoch seconds are filed under; `UNDATED` for null."""
+    return f"coalesce({timestamp} div {DAILY.unit_seconds}, {UNDATED})"
+
+
+def _in_any(column: str, spans: tuple[Span, ...]) -> str:
+    """A filter that reaches the scan, with spans that touch made one."""
+    merged: list[list[int]] = []
+    for span in sorted(spans):
+        since, until = (max(-LAST_SECOND, min(bound, LAST_SECOND)) for bound in span)
+        if merged and since <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], until)
+        else:
+            merged.append([since, until])
+    return " OR ".join(f"{column} >= {a:d}L AND {column} < {b:d}L" for a, b in merged)
+
+
+@dataclass(frozen=True)
 class Ledger:
     """Agents' responses to triggers, the units (transactions) involved, and their payments.
 
     `narrowed` names the table, if any, of which only a part is left to match the others.
+    `newest_time` gives the greatest timestamp of all units, or None if that would take a scan.
     """
 
-    narrowed: str | None = None
-
-    def __init__(
-        self,
-        responses: DataFrame,
-        units: DataFrame,
-        outputs: DataFrame,
-        narrowed: str | None = None,
-    ):
-        self.responses, self.units, self.outputs = responses, units, outputs
-        self.narrowed = narrowed
+    responses: DataFrame
+    units: DataFrame
+    outputs: DataFrame
+    narrowed: Literal["responses", "units"] | None = None
+    newest_time: Callable[[], int | None] = lambda: None
 
     def responses_after(self, cursor: int, up_to: int | None = None) -> DataFrame:
         return responses_after(self.responses, cursor, up_to)
 
     def with_responses(self, responses: DataFrame) -> "Ledger":
-        """The ledger of only some responses, such as the new ones."""
-        return Ledger(responses, self.units, self.outputs, "responses")
+        """The ledger of only some of its responses, such as the new ones."""
+        return replace(self, responses=responses, narrowed="responses")
 
-    def between(self, since: int, until: int = _LAST_SECOND) -> "Ledger":
-        """The ledger of the calls from epoch second `since` to before `until`."""
-        since, until = (max(-_LAST_SECOND, min(time, _LAST_SECOND)) for time in (since, until))
-        units = self.units.where(f"timestamp >= {since:d}L AND timestamp < {until:d}L")
-        return Ledger(self.responses, units, self.outputs, self.narrowed or "units")
+    def within(self, *spans: Span) -> "Ledger":
+        """The ledger of the calls in one or more spans of time."""
+        units = self.units.where(_in_any("timestamp", spans))
+        return replace(self, units=units, narrowed=self.narrowed or "units")
 
 
 class StoredLedger(Ledger):
     """A ledger that `jobs.ingest` has filed by day, of which a batch reads only its own days.
 
-    Each stored row has the `feed` it belongs to, the `unit` under whose day it is filed, that
-    unit's `timestamp`, and the batch in which it `arrived`. Responses are filed under their
-    trigger unit, and once more, as `answers`, under their response unit.
+    Units and outputs have the `day` of the unit. A response knows the `event_time` and the
+    `trigger_day` of its trigger unit, and the `answer_day` of its response unit.
     """
 
-    def __init__(self, table: PartitionedTable):
-        self.table = table
-
-    @cached_property
-    def responses(self) -> DataFrame:
-        return self._whole("responses")
-
-    @cached_property
-    def units(self) -> DataFrame:
-        return self._whole("units")
-
-    @cached_property
-    def outputs(self) -> DataFrame:
-        return self._whole("outputs")
-
-    def _whole(self, feed: str) -> DataFrame:
-        return as_input(self.table.read_partitions([feed]), feed)
-
-    def on_days(self, feed: str, days: Collection[int]) -> DataFrame:
-        return self.table.read_partitions([(feed, day) for day in days])
-
-    def find_units(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows of the units in a column `unit`.
-
-        Nearly all belong to the days of the latest responses. Only the others are looked for in
-        all of history, where Bloom filters spare most files.
-        """
-        newest = self._newest_ids()
-        days = sorted(newest.keys() - {UNDATED}, key=newest.get)
-        recent = self.on_days("units", days[-_RECENT_DAYS:])
-        older = self.table.find(wanted.join(recent, "unit", "left_anti"), within="units")
-        return recent.join(wanted, "unit", "left_semi").unionByName(older)
-
-    def _newest_ids(self) -> dict[int, int]:
-        """The greatest response id of each day."""
-        return {int(day): n for day, n in self.table.state().get("newest_ids", {}).items()}
+    @classmethod
+    def read(cls, tables: LedgerTables) -> "StoredLedger":
+        """The three tables as of one commit."""
+        commit = tables.pointer.current()
+        responses, units, outputs = (table.read(commit) for table in tables)
+        dated = responses.selectExpr(
+            *as_input(responses, "responses").columns,
+            "timestamp_seconds(timestamp) AS event_time",
+            f"{day_of('timestamp')} AS trigger_day",
+            "answer_day",
+            "day AS filed_day",
+            "last_id",
+        )
+        return cls(dated, units, outputs)
 
     def responses_after(self, cursor: int, up_to: int | None = None) -> DataFrame:
-        days = [day for day, newest_id in self._newest_ids().items() if newest_id > cursor]
-        recent = as_input(self.on_days("responses", days), "responses")
-        return responses_after(recent, cursor, up_to)
-
-    def around(self, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored rows of some responses' units, and of the outputs of those units' days."""
-        named = responses.selectExpr("stack(2, trigger_unit, response_unit) AS unit").dropna()
-        units, seen = scratch_table_with(self.find_units(named.distinct()), days="collect_set(day)")
-        return units, self.on_days("outputs", [*seen["days"], UNDATED])
+        return responses_after(self.responses.where(f"last_id > {cursor:d}"), cursor, up_to)
 
     def with_responses(self, responses: DataFrame) -> Ledger:
-        units, outputs = self.around(responses)
-        units, outputs = as_input(units, "units"), as_input(outputs, "outputs")
-        return Ledger(responses, units, outputs, "responses")
-
+        """The days that the responses name prune the other tables' partitions as the job runs.
 
-def as_input(rows: DataFrame, name: str) -> DataFrame:
-    """Only the columns of the named input table."""
-    return rows.selectExpr(*(column.split()[0] for column in INPUTS[name].split(",")))
+        Spark does that for a broadcast side with a filter. This one has at most a row per day.
+        """
+        named_days = responses.selectExpr("stack(2, trigger_day, answer_day) AS day")
+        days = F.broadcast(named_days.where(f"day >= {UNDATED}").distinct())
+        units, outputs = (rows.join(days, "day", "semi") for rows in (self.units, self.outputs))
+        return replace(super().with_responses(responses), units=units, outputs=outputs)
+
+    def within(self, *spans: Span) -> Ledger:
+        days = tuple((a // DAILY.unit_seconds, -(-b // DAILY.unit_seconds)) for a, b in spans)
+        filed = self.responses.where(_in_any("filed_day", (*days, (UNDATED, UNDATED + 1))))
+        return self.with_responses(filed.where(_in_any("unix_seconds(event_time)", spans)))

@@ -46,15 +46,35 @@ SNAPSHOTS = """
     period BIGINT, date TIMESTAMP, address STRING, asset STRING,
     balance BIGINT, usd_balance DOUBLE, creation_date TIMESTAMP"""
 
+BLOCK_SUMS = """
+    length BIGINT, number BIGINT, scope STRING, address STRING,
+    usd_amount_in_blocks DOUBLE, usd_amount_in_cents BIGINT,
+    usd_amount_out_blocks DOUBLE, usd_amount_out_cents BIGINT,
+    triggers_count BIGINT, bounced_count BIGINT, num_users BIGINT"""
+
+STATEMENTS = f"""
+    {_KEY}, opening_balance BIGINT, {_AMOUNTS}, closing_balance BIGINT, usd_balance DOUBLE"""
+
+CYCLE_LOG = """
+    cycle BIGINT, series STRING, rows_added BIGINT, rows_corrected BIGINT,
+    last_period BIGINT, usd_change DOUBLE"""
+
 CATALOG = f"{_CATALOG}, fetch_id BIGINT"
 
 TOKENS = "asset STRING"
 
 CURRENT_RATES = "pair STRING, quote_id BIGINT, rate DOUBLE, valid_from TIMESTAMP"
 
-LEDGER = f"""
-    {INPUTS["responses"]}, {INPUTS["outputs"]},
-    timestamp BIGINT, arrived BIGINT, feed STRING, day BIGINT"""
+RATE_INTERVALS = """
+    pair STRING, valid_from TIMESTAMP, valid_to TIMESTAMP, quote_id BIGINT, rate DOUBLE,
+    end_day BIGINT"""
+
+LEDGER = {
+    "responses": f"""
+        {INPUTS["responses"]}, timestamp BIGINT, answer_day BIGINT, day BIGINT, last_id BIGINT""",
+    "units": f"{INPUTS['units']}, day BIGINT",
+    "outputs": f"{INPUTS['outputs']}, day BIGINT",
+}
 
 FLOW_LEGS = """
     aa_response_id BIGINT, direction STRING, event_time TIMESTAMP, address STRING,
@@ -70,8 +90,6 @@ LEADERBOARDS = """
 
 USER_SKETCHES = "period BIGINT, address STRING, calls BIGINT, users_sketch BINARY"
 
-USER_VISITS = "period BIGINT, address STRING, trigger_address STRING, visitor BIGINT, kind STRING"
-
 DAILY_USERS = "period BIGINT, address STRING, new_users BIGINT, returning_users BIGINT"
 
 REJECTED_REQUESTS = f"{INPUTS['report_requests']}, status STRING"

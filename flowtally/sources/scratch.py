@@ -3,15 +3,19 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from flowtally.functions.columns import named
+from flowtally.sources import files
 
 Metrics = dict[str, Any]
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -32,8 +36,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A block or a decorated job whose scratch tables are removed when it ends, even by an error.
+
+    It must not hand on any DataFrame that still reads them.
+    """
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, now, for a plan that reads them several times."""
+    """Compute rows once, now, for a plan that reads them several times.
+
+    In a `scratch_scope` they go to a scratch table, which can be removed but keeps no row order.
+    """
+    if _scope.get() is not None:
+        return scratch_table(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -44,15 +64,22 @@ def materialize_with(rows: DataFrame, **aggregates: str | Column) -> tuple[DataF
     return materialize(rows.observe(observation, *named(**aggregates))), observation.get
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Write rows to a scratch table and read them back.
+def _written(rows: DataFrame, spark: SparkSession, removals: ExitStack | None) -> DataFrame:
+    path = scratch_folder(spark, "table")
+    if removals is not None:
+        files.note_own(path)
+        removals.callback(files.remove_own, spark, path)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def scratch_table(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write rows to a scratch table and read them back, optionally in another session.
 
     Unlike a checkpoint, which inherits the optimizer's guess, a table has a known size. Loops
     need that: a guess is multiplied at every join until it is useless.
     """
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, spark or rows.sparkSession, _scope.get())
 
 
 def scratch_table_with(rows: DataFrame, **aggregates: str | Column) -> tuple[DataFrame, Metrics]:
@@ -63,19 +90,9 @@ def scratch_table_with(rows: DataFrame, **aggregates: str | Column) -> tuple[Dat
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `scratch_table` for one block: it writes to a new folder, which is removed at the end."""
-    folder = scratch_folder(spark, "tables")
-
-    def store(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
-    try:
-        yield store
-    finally:
-        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+    """A `scratch_table` whose tables are removed after the block, while its other ones stay."""
+    with ExitStack() as removals:
+        yield lambda rows: _written(rows, spark, removals)
 
 
 def release_shuffles(spark: SparkSession) -> None:

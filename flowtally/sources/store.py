@@ -5,10 +5,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.functions.periods import Grain
+from flowtally.functions.periods import TIMEFRAMES, Grain
 from flowtally.sources import schemas
+from flowtally.sources.ledger_tables import LedgerTables
 from flowtally.sources.scratch import scratch_folder
-from flowtally.sources.tables import BatchLog, CurrentStateTable, PartitionedTable
+from flowtally.sources.tables import GrowingTable, StreamSink, Table
+
+
+def _by_agent(*then: str) -> dict[str, Any]:
+    """A layout in which each file holds a range of agents, so one agent's report skips the rest."""
+    return {"sort_by": ("address", *then), "clustered": True}
 
 
 class Store:
@@ -18,69 +24,93 @@ class Store:
         self.spark = spark
         self.root = root or scratch_folder(spark, "store")
 
-        self.catalog = self._current("catalog", schemas.CATALOG)
-        self.unlisted_tokens = self._current("unlisted_tokens", schemas.TOKENS)
-        self.current_rates = self._current("current_rates", schemas.CURRENT_RATES)
-        self.ledger_defects = self._current("ledger_defects", schemas.LEDGER_DEFECTS)
-        self.total_tvl = self._current("total_tvl", schemas.TOTAL_TVL)
-        self.snapshots = self._partitioned(
-            "balances_hourly", schemas.SNAPSHOTS, ("period",), sort_by=("address",)
+        self.ledger = LedgerTables.at(spark, f"{self.root}/ledger")
+        self.flow_legs = StreamSink(spark, f"{self.root}/flow_legs", schemas.FLOW_LEGS)
+        self.ledger_defects = self._table("ledger_defects", schemas.LEDGER_DEFECTS)
+
+        self.catalog = self._table("catalog", schemas.CATALOG)
+        self.unlisted_tokens = self._table("unlisted_tokens", schemas.TOKENS)
+        self.current_rates = self._table("current_rates", schemas.CURRENT_RATES)
+        self.rate_intervals = self._table(
+            "rate_intervals", schemas.RATE_INTERVALS, "end_day", sort_by=("pair", "valid_from")
         )
-        self.leaderboards = self._partitioned(
-            "leaderboards", schemas.LEADERBOARDS, ("day",), sort_by=("period", "position")
+
+        self.snapshots = self._table(
+            "balances_hourly", schemas.SNAPSHOTS, "period", **_by_agent("asset")
         )
-        self.user_sketches = self._partitioned("user_sketches", schemas.USER_SKETCHES, ("period",))
-        self.daily_users = self._partitioned("daily_users", schemas.DAILY_USERS, ("period",))
-        self.user_visits = self._partitioned(
-            "user_visits", schemas.USER_VISITS, ("kind", "period"), key="visitor"
+        self.statements = self._table(
+            "statements", schemas.STATEMENTS, **_by_agent("period", "asset")
         )
-        self.ledger = self._partitioned("ledger", schemas.LEDGER, ("feed", "day"), key="unit")
-        self.activity_revisions = self._partitioned(
-            "activity_revisions", schemas.ACTIVITY_REVISIONS, ("version",)
+        self.total_tvl = self._table("total_tvl", schemas.TOTAL_TVL)
+        self.leaderboards = self._table(
+            "leaderboards", schemas.LEADERBOARDS, "day", sort_by=("period", "position")
         )
-        self.rejected_requests = self._current("rejected_requests", schemas.REJECTED_REQUESTS)
-        self.served_catalog = self._current("served_catalog", schemas.INPUTS["asset_metadata"])
-        self.flow_legs = self._log("flow_legs", schemas.FLOW_LEGS)
-
-    def activity(self, grain: Grain) -> PartitionedTable:
-        """Published activity. Files are sorted by agent, so one agent's report skips the rest."""
-        return self._partitioned(
-            f"activity_{grain.name}", schemas.ACTIVITY, ("day",), sort_by=("address", "period")
+        self.user_sketches = self._table("user_sketches", schemas.USER_SKETCHES, "period")
+        self.daily_users = self._table("daily_users", schemas.DAILY_USERS, "period")
+        self.activity_revisions = self._table(
+            "activity_revisions", schemas.ACTIVITY_REVISIONS, "version"
         )
 
-    def sender_tallies(self, grain: Grain) -> PartitionedTable:
+        self.rejected_requests = self._table("rejected_requests", schemas.REJECTED_REQUESTS)
+        self.served_catalog = self._table("served_catalog", schemas.INPUTS["asset_metadata"])
+        self.cycle_log = self._growing("cycle_log", schemas.CYCLE_LOG)
+
+    def activity(self, grain: Grain) -> Table:
+        """Published activity."""
+        layout = _by_agent("period", "asset")
+        return self._table(f"activity_{grain.name}", schemas.ACTIVITY, "day", **layout)
+
+    def sender_tallies(self, grain: Grain) -> GrowingTable:
         """Per-sender subtotals of each batch, from which activity is published and repaired."""
-        return self._partitioned(f"tallies_{grain.name}", schemas.SENDER_TALLIES, ("day",))
+        return self._growing(f"tallies_{grain.name}", schemas.SENDER_TALLIES, "day")
 
-    def activity_windows(self, grain: Grain) -> PartitionedTable:
+    def block_sums(self, grain: Grain) -> Table:
+        """Each agent's activity summed over long blocks of periods, for rankings over any range."""
+        name, order = f"block_sums_{grain.name}", ("scope", "address")
+        return self._table(name, schemas.BLOCK_SUMS, "length", "number", sort_by=order)
+
+    def activity_windows(self, grain: Grain) -> GrowingTable:
         """Activity that is appended once per period and never corrected."""
-        return self._partitioned(f"windows_{grain.name}", schemas.ACTIVITY, ("day",))
+        return self._growing(f"windows_{grain.name}", schemas.ACTIVITY, "day")
 
-    def window_tallies(self, grain: Grain) -> PartitionedTable:
+    def window_tallies(self, grain: Grain) -> GrowingTable:
         """Per-sender subtotals of the legs that came in time for `activity_windows`."""
-        return self._partitioned(f"window_tallies_{grain.name}", schemas.SENDER_TALLIES, ("day",))
+        return self._growing(f"window_tallies_{grain.name}", schemas.SENDER_TALLIES, "day")
 
-    def late_legs(self, grain: Grain) -> BatchLog:
+    def late_legs(self, grain: Grain) -> GrowingTable:
         """The legs that came after their period was appended to `activity_windows`."""
-        return self._log(f"late_legs_{grain.name}", schemas.FLOW_LEGS)
+        return self._growing(f"late_legs_{grain.name}", f"{schemas.FLOW_LEGS}, day BIGINT", "day")
 
-    def answers(self, report: str) -> CurrentStateTable:
+    def answers(self, report: str) -> Table:
         """The rows of one report, under the id of each request that was served them."""
-        return self._current(f"answers/{report}", schemas.ANSWERS[report])
+        return self._table(f"answers/{report}", schemas.ANSWERS[report], sort_by=("request_id",))
 
     def stream_checkpoint(self, job: str) -> str:
         return f"{self.root}/_streams/{job}"
 
-    def _current(self, name: str, schema: str) -> CurrentStateTable:
-        return CurrentStateTable(self.spark, f"{self.root}/{name}", schema)
+    def leftovers(self) -> list[str]:
+        """All folders that no table needs any more. A run removes only those that it wrote."""
+        by_grain = (
+            self.activity,
+            self.sender_tallies,
+            self.block_sums,
+            self.activity_windows,
+            self.window_tallies,
+            self.late_legs,
+        )
+        tables = [
+            *(table for table in vars(self).values() if isinstance(table, Table)),
+            *(table_of(grain) for table_of in by_grain for grain in TIMEFRAMES.values()),
+            *map(self.answers, schemas.ANSWERS),
+            *self.ledger,
+        ]
+        return [path for table in tables for path in table.leftovers()]
 
-    def _log(self, name: str, schema: str) -> BatchLog:
-        return BatchLog(self.spark, f"{self.root}/{name}", f"{schema}, batch BIGINT")
+    def _table(self, name: str, schema: str, *partition_by: str, **layout: Any) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, partition_by, **layout)
 
-    def _partitioned(
-        self, name: str, schema: str, partition_by: tuple[str, ...], **layout: Any
-    ) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, partition_by, **layout)
+    def _growing(self, name: str, schema: str, *partition_by: str) -> GrowingTable:
+        return GrowingTable(self.spark, f"{self.root}/{name}", schema, partition_by)
 
 
 def with_write_time(rows: DataFrame) -> DataFrame:
@@ -89,4 +119,4 @@ def with_write_time(rows: DataFrame) -> DataFrame:
 
 def without_bookkeeping(stored: DataFrame) -> DataFrame:
     """Stored rows without their write time and the columns that only lay out the files."""
-    return stored.drop("creation_date", "day", "batch")
+    return stored.drop("creation_date", "day", "end_day", "batch")

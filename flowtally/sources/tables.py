@@ -1,19 +1,23 @@
-"""Parquet tables whose writes can be repeated safely, and records of how far a job has come.
+"""Parquet tables whose writes show whole or not at all, together with the progress of their job.
+
+A table is an ordinary partitioned folder, which Spark discovers and prunes. Each write has a number
+and goes to new folders such as `day=20003/write_id=7`. Saving that number in the table's small
+commit pointer publishes it, and it then replaces the earlier folders of its partitions.
 
 Every table expects one writer at a time.
 """
 
 import json
-import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping
+import re
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 from types import MappingProxyType
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,9 +25,20 @@ from flowtally.functions.columns import is_in, named
 from flowtally.sources import files
 from flowtally.sources.scratch import Metrics
 
+# Replaced folders outlast this many further writes, for the readers that are still at them.
+KEPT_WRITES = 3
+# A partition is rewritten as one folder once it has been appended to this often.
+MAX_APPENDS = 16
+
+# What a job saves with a commit, or a function that tells so from the aggregates of the write.
+State = Mapping[str, Any] | Callable[[Metrics], Mapping[str, Any]]
+
 _NO_STATE: Mapping[str, Any] = MappingProxyType({})
-_MAX_PIECES = 16
-_MAX_PROBES = 5_000
+# Short pages let Parquet's page index skip most of a sorted file.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
+
+# For each table's path, the folders that were replaced during this run, and by which write.
+_replaced: dict[str, dict[str, int]] = defaultdict(dict)
 
 
 @dataclass(frozen=True)
@@ -54,234 +69,290 @@ class Marker:
         return f"{self.path}.{sequence % 2}.json"
 
 
-@dataclass(frozen=True)
-class Table:
-    """A folder of Parquet files with a declared schema. It reads as empty until it is written."""
+class Commit(NamedTuple):
+    """All writes up to `write_id` count, except those that were stopped and thus `abandoned`."""
 
-    spark: SparkSession
-    path: str
-    schema: str
+    write_id: int
+    abandoned: Collection[int]
 
-    @cached_property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
 
-    def create(self) -> None:
-        files.make_folder(self.spark, self.path)
+class CommitPointer(Marker):
+    """Says which writes count, and holds the state of the job that makes them."""
 
-    def _record(self) -> Marker:
-        return Marker(self.spark, f"{self.path}/_current")
+    def current(self) -> Commit:
+        saved = self.load()
+        return Commit(saved.get("committed", 0), saved.get("abandoned", ()))
 
-    def _empty(self) -> DataFrame:
-        fields = StructType.fromDDL(self.schema)
-        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+    def state(self) -> dict[str, Any]:
+        return self.load().get("state", {})
 
-    def _scan(self, paths: list[str], **options: str) -> DataFrame:
-        if not paths:
-            return self._empty()
-        reader = self.spark.read.schema(self.schema).options(**options)
-        return reader.parquet(*paths).selectExpr(*self.columns)
+    def save_state(self, **values: Any) -> None:
+        self.save(state=self.state() | values)
 
+    def require_feed(self, feed: str) -> None:
+        """Refuse a job if the state is that of another `feed`, which counts its batches differently."""
+        if (saved := self.state().get("feed", feed)) != feed:
+            raise ValueError(f"{self.path.rpartition('/')[0]} is maintained by {saved}, not {feed}")
 
-class _Piece(NamedTuple):
-    """One partition of one write, with how often its rows have been merged with others."""
+    def begin(self) -> int:
+        """Number the next write. No number is used twice, so a stopped write never shows."""
+        saved = {"begun": 0, "committed": 0, "abandoned": []} | self.load()
+        stopped = [saved["begun"]] if saved["begun"] > saved["committed"] else []
+        self.save(begun=saved["begun"] + 1, abandoned=saved["abandoned"] + stopped)
+        return saved["begun"] + 1
 
-    folder: str
-    partition: tuple
-    batch: int | None
-    merges: int
+    def commit(self, write_id: int, state: Mapping[str, Any]) -> None:
+        self.save(committed=write_id, state=self.state() | dict(state))
 
 
-def _among(pieces: list[_Piece], names: Collection) -> list[_Piece]:
-    names = set(names)
-    return [piece for piece in pieces if piece.partition in names or piece.partition[0] in names]
+class Folder(NamedTuple):
+    """What one write put into one partition."""
 
+    path: str
+    partition: tuple[int, ...]
+    write_id: int
+    appended: bool
 
-def _without(pieces: list[_Piece], names: Collection) -> list[_Piece]:
-    dropped = set(_among(pieces, names))
-    return [piece for piece in pieces if piece not in dropped]
 
+def _live(folders: Collection[Folder], commit: Commit) -> set[Folder]:
+    """Of each partition, the last committed folder that replaced it and those appended since."""
+    committed = [
+        folder
+        for folder in sorted(folders, key=lambda folder: folder.write_id)
+        if folder.write_id <= commit.write_id and folder.write_id not in commit.abandoned
+    ]
+    since = {folder.partition: folder.write_id for folder in committed if not folder.appended}
+    return {folder for folder in committed if folder.write_id >= since.get(folder.partition, 0)}
 
-def _bloom_filter_on(column: str | None) -> dict[str, str]:
-    """Parquet options for a filter so sharp that `_MAX_PROBES` absent keys rarely open a file."""
-    settings = {f"enabled#{column}": "true", f"fpp#{column}": "1e-6", "adaptive.enabled": "true"}
-    return {f"parquet.bloom.filter.{name}": value for name, value in settings.items() if column}
 
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    fields = StructType.fromDDL(schema)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in fields]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
-@dataclass(frozen=True)
-class PartitionedTable(Table):
-    """A growing table in which a write of any number of partitions shows whole or not at all.
 
-    Every write goes to a new folder, and no file is ever changed. One record says which partitions
-    of which folders make up the table, and holds the `state` of the job that writes it. Saving that
-    record is the commit. A partition is named by the tuple of its values, and a first value alone
-    names all partitions that have it.
+@dataclass(frozen=True)
+class Table:
+    """A table with a declared schema and whole-number partition columns, empty until it is written.
 
-    With a `key`, files carry Parquet Bloom filters on that column, which `find` makes use of.
+    Files are sorted by `sort_by`. In a `clustered` table they also hold disjoint ranges of those
+    columns, so that a filter on the first one finds its rows in about one file of a partition.
+    Tables that name the same `pointer_path` can be committed together.
     """
 
-    partition_by: tuple[str, ...]
+    spark: SparkSession
+    path: str
+    schema: str
+    partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    key: str | None = None
+    clustered: bool = False
+    pointer_path: str | None = None
 
-    def state(self) -> dict[str, Any]:
-        """The values that were committed with the rows."""
-        return self._record().load().get("state", {})
+    @cached_property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
-    def save_state(self, **values: Any) -> None:
-        self._commit(self._pieces(), values)
+    @cached_property
+    def pointer(self) -> CommitPointer:
+        return CommitPointer(self.spark, self.pointer_path or f"{self.path}/_current")
 
-    def partitions(self) -> set[tuple]:
-        return {piece.partition for piece in self._pieces()}
+    def create(self) -> None:
+        files.make_folder(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        return self._read(self._pieces())
+    def is_written(self) -> bool:
+        return self.pointer.current().write_id > 0
 
-    def read_partitions(self, names: Collection) -> DataFrame:
-        """Read some partitions, without listing the files of the others."""
-        return self._read(_among(self._pieces(), names))
+    def state(self) -> dict[str, Any]:
+        """The values that were committed with the rows."""
+        return self.pointer.state()
 
-    def find(self, keys: DataFrame, within: str) -> DataFrame:
-        """The rows with some values of `key`, in the partitions whose first value is `within`.
+    def partitions(self, written_after: int = 0) -> set[int]:
+        """The values of the first partition column, or those that changed after some write."""
+        live = _live(self._folders(), self.pointer.current())
+        return {folder.partition[0] for folder in live if folder.write_id > written_after}
 
-        Up to `_MAX_PROBES` keys are pushed down to the scan, which then skips the files that have
-        none of them. More take a join.
-        """
-        pieces = _among(self._pieces(), [within])
-        rows, keys = self._read(pieces), keys.dropna().distinct()
-        if not pieces:
-            return rows
-        few = [key for (key,) in keys.take(_MAX_PROBES + 1)]
-        if len(few) > _MAX_PROBES:
-            return rows.join(keys, self.key, "left_semi")
-        return rows.where(is_in(self.key, few))
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The rows as of the last commit, or a recent one. Filters on partitions prune the scan."""
+        return self._read(commit or self.pointer.current(), None)
+
+    def read_partitions(self, values: Collection[int]) -> DataFrame:
+        """The rows with some values of the first partition column, without listing other files."""
+        return self._read(self.pointer.current(), values)
+
+    def replace(self, rows: DataFrame, state: State = _NO_STATE) -> None:
+        """Replace all rows. The new ones may be derived from the old."""
+        self.replace_partitions(rows, state, {folder.partition for folder in self._folders()})
 
     def replace_partitions(
-        self, rows: DataFrame, state: Mapping[str, Any] = _NO_STATE, **aggregates: str
+        self,
+        rows: DataFrame,
+        state: State = _NO_STATE,
+        also: Collection[tuple[int, ...]] = (),
+        **aggregates: str | Column,
     ) -> Metrics:
-        """Replace the partitions that `rows` fall in, and return aggregates over those rows."""
-        new, seen = self._write(rows, None, 0, aggregates)
-        self._commit(_without(self._pieces(), {piece.partition for piece in new}) + new, state)
-        return seen
+        """Replace the partitions that `rows` fall in, and `also` some that may be left empty.
 
-    def append(
+        Returns `row_count` and the given aggregates, which may use further columns of the rows.
+        """
+        return self._commit(rows.withColumn("appended", F.lit(False)), state, also, aggregates)
+
+    def stage(
         self,
         rows: DataFrame,
-        batch: int,
-        replacing: Collection = (),
-        state: Mapping[str, Any] = _NO_STATE,
-        **aggregates: str,
+        write_id: int,
+        also: Collection[tuple[int, ...]] = (),
+        **aggregates: str | Column,
     ) -> Metrics:
-        """Add a numbered batch in place of an earlier attempt at it, and of some partitions."""
-        earlier = [piece for piece in self._pieces() if piece.batch != batch]
-        new, seen = self._write(rows, batch, 0, aggregates)
-        self._commit(self._compacted(_without(earlier, replacing)) + new, state)
-        return seen
+        """Write rows under a number from the pointer, to be committed and `expire`d by the caller.
 
-    def discard(self, batch: int) -> None:
-        """Take back what an unfinished attempt at the latest batch has appended."""
-        pieces = self._pieces()
-        if any(piece.batch == batch for piece in pieces):
-            self._commit([piece for piece in pieces if piece.batch != batch], _NO_STATE)
-
-    def _compacted(self, pieces: list[_Piece]) -> list[_Piece]:
-        """Merge pieces of like age, so a partition's files grow with the log of its batches."""
-        sizes = Counter((piece.merges, piece.partition) for piece in pieces)
-        crowded = [piece for piece in pieces if sizes[piece.merges, piece.partition] >= _MAX_PIECES]
-        if not crowded:
-            return pieces
-        merges = min(piece.merges for piece in crowded)
-        old = {piece for piece in crowded if piece.merges == merges}
-        merged, _ = self._write(self._read(old), None, merges + 1, {})
-        return [piece for piece in pieces if piece not in old] + merged
-
-    def _write(
-        self, rows: DataFrame, batch: int | None, merges: int, aggregates: Mapping[str, str]
-    ) -> tuple[list[_Piece], Metrics]:
-        """Rebalancing splits a busy partition over many tasks and gives a quiet one one file."""
-        folder, observation = f"write=w{uuid.uuid4().hex}", Observation()
-        found = f"collect_set(struct({', '.join(self.partition_by)}))"
-        (
-            rows.selectExpr(*self.columns)
-            .hint("rebalance", *self.partition_by)
-            .observe(observation, *named(row_count="count(*)", partitions=found, **aggregates))
-            .sortWithinPartitions(*self.partition_by, *self.sort_by)
-            .write.partitionBy(*self.partition_by)
-            .options(**_bloom_filter_on(self.key))
-            .parquet(f"{self.path}/{folder}")
+        Among the results, `touched` lists the values of the first partition column.
+        """
+        observation, first = Observation(), (*self.partition_by, "0")[0]
+        wanted = named(row_count="count(*)", touched=f"collect_set({first})", **aggregates)
+        self._save(
+            self._distributed(rows)
+            .observe(observation, *wanted)
+            .withColumn("write_id", F.lit(write_id).cast("long"))
+            .select(*dict.fromkeys([*self.columns, *self._levels]))
         )
+        for partition in also:
+            values = dict(zip(self.partition_by, partition), appended="false", write_id=write_id)
+            levels = (f"{name}={values[name]}" for name in self._levels)
+            files.make_folder(self.spark, "/".join([self.path, *levels]))
         seen = observation.get
-        return [_Piece(folder, tuple(name), batch, merges) for name in seen["partitions"]], seen
-
-    def _read(self, pieces: Collection[_Piece]) -> DataFrame:
-        def location(piece: _Piece) -> str:
-            levels = map("{}={}".format, self.partition_by, piece.partition)
-            return "/".join([self.path, piece.folder, *levels])
+        seen["touched"] = {*seen["touched"], *(value for each in also for value in each[:1])}
+        for folder in self._folders(seen["touched"]):
+            if folder.write_id == write_id:
+                files.note_own(folder.path)
+        return seen
 
-        return self._scan([location(piece) for piece in pieces], basePath=self.path)
+    def expire(self, touched: Collection[int]) -> None:
+        """After a commit, remove what this run wrote and replaced at least `KEPT_WRITES` ago."""
+        commit, folders = self.pointer.current(), self._folders(touched)
+        replaced = _replaced[self.path]
+        for folder in folders - _live(folders, commit):
+            replaced.setdefault(folder.path, commit.write_id)
+        for path in [path for path, by in replaced.items() if by <= commit.write_id - KEPT_WRITES]:
+            files.remove_own(self.spark, path)
+            del replaced[path]
+
+    def leftovers(self) -> list[str]:
+        """The folders that are no longer part of the table. Those of earlier runs stay on disk."""
+        commit, folders = self.pointer.current(), self._folders()
+        dead = folders - _live(folders, commit)
+        return sorted(folder.path for folder in dead if folder.write_id <= commit.write_id)
+
+    @property
+    def _levels(self) -> tuple[str, ...]:
+        """The columns that name a `Folder`, from the outside in."""
+        return (*self.partition_by, "write_id")
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, write_id BIGINT"
+
+    def _commit(
+        self, rows: DataFrame, state: State, also: Collection[tuple], aggregates: Mapping
+    ) -> Metrics:
+        write_id = self.pointer.begin()
+        seen = self.stage(rows, write_id, also, **aggregates)
+        self.pointer.commit(write_id, state(seen) if callable(state) else state)
+        self.expire(seen["touched"])
+        return seen
 
-    def _pieces(self) -> list[_Piece]:
-        saved = self._record().load().get("pieces", ())
-        return [_Piece(folder, tuple(partition), *rest) for folder, partition, *rest in saved]
+    def _folders(self, values: Collection[int] | None = None) -> set[Folder]:
+        """The folders on disk, committed or not; optionally only under some first values."""
+        levels = [f"{name}=*" for name in self._levels]
+        if values is not None and self.partition_by:
+            levels[0] = f"{self.partition_by[0]}={{{','.join(map(str, values))}}}"
+
+        def described(path: str) -> Folder:
+            found = dict(re.findall(r"/(\w+)=([^/]*)", path))
+            partition = tuple(int(found[name]) for name in self.partition_by)
+            return Folder(path, partition, int(found["write_id"]), found.get("appended") == "true")
+
+        return set(map(described, files.matching(self.spark, "/".join([self.path, *levels]))))
+
+    def _read(self, commit: Commit, values: Collection[int] | None) -> DataFrame:
+        folders = self._folders(values)
+        if not (live := _live(folders, commit)):
+            return _no_rows(self.spark, self.schema)
+        name = f"concat_ws('/', {', '.join([*self.partition_by, 'write_id'])})"
+        dead = ("/".join(map(str, (*each.partition, each.write_id))) for each in folders - live)
+        return (
+            self._scan(folders, whole=values is None)
+            .where((F.col("write_id") <= commit.write_id) & ~is_in(name, dead))
+            .selectExpr(*self.columns)
+        )
 
-    def _commit(self, pieces: list[_Piece], state: Mapping[str, Any]) -> None:
-        self._record().save(pieces=pieces, state=self.state() | dict(state))
+    def _scan(self, folders: Collection[Folder], whole: bool) -> DataFrame:
+        paths = [self.path] if whole else [folder.path for folder in folders]
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
+        return reader.parquet(*paths)
 
+    def _distributed(self, rows: DataFrame) -> DataFrame:
+        """A busy partition is split over many tasks, and a quiet one gets one file."""
+        if self.clustered:
+            return rows.repartitionByRange(*self.partition_by, *self.sort_by)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-@dataclass(frozen=True)
-class BatchLog(Table):
-    """An append-only table with a folder for each numbered batch, which streams can follow."""
+    def _save(self, rows: DataFrame, *inner_levels: str) -> None:
+        levels = (*self._levels, *inner_levels)
+        (
+            rows.sortWithinPartitions(*levels, *self.sort_by)
+            .write.options(**(_SHORT_PAGES if self.clustered else {}))
+            .parquet(self.path, mode="append", partitionBy=list(levels))
+        )
 
-    def has(self, batch: int) -> bool:
-        return bool(files.matching(self.spark, f"{self.path}/batch={batch}"))
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch, unless an earlier attempt did; readers thus never see its rows twice.
+@dataclass(frozen=True)
+class GrowingTable(Table):
+    """A table to whose partitions rows can also be appended."""
 
-        Spark stages the folder and moves it into place only after every task has succeeded.
-        """
-        if not self.has(batch):
-            (
-                rows.withColumn("batch", F.lit(batch))
-                .selectExpr(*self.columns)
-                .write.option("partitionOverwriteMode", "dynamic")
-                .parquet(self.path, mode="overwrite", partitionBy="batch")
-            )
+    def append(
+        self, rows: DataFrame, state: State = _NO_STATE, **aggregates: str | Column
+    ) -> Metrics:
+        """Add rows in one commit, and then rewrite those of their partitions that are scattered."""
+        seen = self._commit(rows.withColumn("appended", F.lit(True)), state, (), aggregates)
+        if scattered := self.scattered(MAX_APPENDS, seen["touched"]):
+            values = [value for partition in scattered for value in partition[:1]]
+            self.replace_partitions(self.read_partitions(values))
+        return seen
 
-    def read(self) -> DataFrame:
-        return self._scan(files.matching(self.spark, self.path))
+    def append_batch(self, rows: DataFrame, batch: int, **state: Any) -> None:
+        """Add a stream's numbered batch, unless an earlier attempt at it did."""
+        if self.state().get("batch") != batch:
+            self.append(rows, {"batch": batch, **state})
 
-    def of(self, batch: int) -> DataFrame:
-        return self.read().where(f"batch = {batch:d}").drop("batch")
+    def scattered(self, least: int, values: Collection[int] | None = None) -> set[tuple[int, ...]]:
+        """The partitions that consist of at least so many folders."""
+        live = _live(self._folders(values), self.pointer.current())
+        sizes = Counter(folder.partition for folder in live)
+        return {partition for partition, size in sizes.items() if size >= least}
 
-    def up_to(self, batch: int) -> DataFrame:
-        return self.read().where(f"batch <= {batch:d}").drop("batch")
+    @property
+    def _levels(self) -> tuple[str, ...]:
+        return (*self.partition_by, "appended", "write_id")
 
-    def stream(self) -> DataFrame:
-        """Follow the batches as they are added."""
-        self.create()
-        # Without partition discovery, which would change the schema once the first batch lands.
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self.path).drop("batch")
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, appended BOOLEAN, write_id BIGINT"
 
 
 @dataclass(frozen=True)
-class CurrentStateTable(Table):
-    """A table of current state, such as the catalogue, which is replaced as a whole.
+class StreamSink:
+    """A folder that Spark's streaming file sink appends to, and commits in a log of its own."""
 
-    New content is usually derived from the old, so it goes to a new folder, and a record
-    switches readers over once that is complete. Earlier versions stay, for readers still at them.
-    """
-
-    def is_written(self) -> bool:
-        return "folder" in self._record().load()
+    spark: SparkSession
+    path: str
+    schema: str
 
     def read(self) -> DataFrame:
-        folder = self._record().load().get("folder")
-        return self._scan([f"{self.path}/{folder}"] if folder else [])
+        if not files.matching(self.spark, self.path):
+            return _no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def replace(self, rows: DataFrame) -> None:
-        folder = f"version-{uuid.uuid4().hex}"
-        rows.selectExpr(*self.columns).write.parquet(f"{self.path}/{folder}")
-        self._record().save(folder=folder)
+    def stream(self) -> DataFrame:
+        """Follow the batches as they are committed."""
+        files.make_folder(self.spark, self.path)
+        return self.spark.readStream.schema(self.schema).parquet(self.path)

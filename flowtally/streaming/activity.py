@@ -1,63 +1,61 @@
-"""Activity tables and leaderboards from a stream of responses.
-
-A response is joined to the units and outputs that are there when it arrives, so those must land
-first. `streaming.legs` has no such condition.
-"""
+"""Activity tables and leaderboards from the streams of responses, units and outputs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.functions.periods import HOURLY, Grain, period_day
-from flowtally.jobs.activity import ActivityUpdater, Update
-from flowtally.operators.flows import flow_legs
+from flowtally.jobs.activity import ActivityUpdater
 from flowtally.operators.trends import sliding_leaderboards
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.store import Store
-from flowtally.streaming.runner import start
+from flowtally.streaming.legs import streamed_legs
+from flowtally.streaming.runner import start_batches
 
 
-def _add(updater: ActivityUpdater, inputs: Inputs, responses: DataFrame, batch: int) -> Update:
-    # The other tables are listed anew for each batch, to see the files that landed since.
-    legs = flow_legs(inputs.ledger().with_responses(responses))
-    return updater.add(legs, CurrentPricing.read(inputs), batch)
+def _update(updater: ActivityUpdater, inputs: Inputs, legs: DataFrame, batch: int) -> None:
+    # Rates and catalogue are listed anew for each batch, to see the files that landed since.
+    pricing = CurrentPricing.read(inputs)
+    updater.add(legs, cursor=batch + 1)
+    updater.publish(pricing)
 
 
 def start_activity(
     inputs: Inputs, store: Store, grain: Grain, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain an activity table that always equals the rollup of all responses so far.
+    """Maintain an activity table that always equals the rollup of all that has arrived so far.
 
-    There is no watermark: a response of any age corrects its own period. The per-sender state
-    that this needs is a table partitioned by day, of which a batch reads only the days it touches.
+    There is no watermark: a leg of any age corrects its own period, whichever of its parts came
+    last. Of the stored per-sender tallies, a batch reads only the days that it touches.
     """
     job = f"stream_activity_{grain.name}"
+    updater = ActivityUpdater(store, grain, job)
 
-    def process(responses: DataFrame, batch: int) -> None:
-        updater = ActivityUpdater(store, grain, job)
-        updater.commit(_add(updater, inputs, responses, batch))
+    def process(legs: DataFrame, batch: int) -> None:
+        _update(updater, inputs, legs, batch)
 
-    return start(inputs.stream("responses").writeStream.foreachBatch(process), store, job, every)
+    return start_batches(streamed_legs(inputs), process, store, job, every)
 
 
-def _rank_again(store: Store, changed_days: frozenset[int]) -> None:
-    """Rebuild the leaderboards whose 24 hours reach into days with changed activity."""
-    days = changed_days | {day + 1 for day in changed_days}
-    activity = store.activity(HOURLY).read_partitions(days | {day - 1 for day in days})
-    boards = sliding_leaderboards(activity, activity.where(F.col("day").isin(*days)))
-    store.leaderboards.replace_partitions(boards.withColumn("day", period_day("period", HOURLY)))
+def _rank_again(store: Store) -> None:
+    """Rebuild the leaderboards whose 24 hours reach into days with activity that is new to them."""
+    table, boards = store.activity(HOURLY), store.leaderboards
+    if changed := table.partitions(written_after=boards.state().get("write_id", 0)):
+        days = changed | {day + 1 for day in changed}
+        activity = table.read_partitions(days | {day - 1 for day in days})
+        ranked = sliding_leaderboards(activity, activity.where(F.col("day").isin(*days)))
+        state = {"write_id": table.pointer.current().write_id}
+        boards.replace_partitions(ranked.withColumn("day", period_day("period", HOURLY)), state)
 
 
 def start_top_agents(inputs: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
     """Maintain hourly activity and, for each of its hours, the top agents of the last 24 hours."""
     job = "stream_top_agents"
+    updater = ActivityUpdater(store, HOURLY, job)
 
-    def process(responses: DataFrame, batch: int) -> None:
-        updater = ActivityUpdater(store, HOURLY, job)
-        update = _add(updater, inputs, responses, batch)
-        if update.days:
-            _rank_again(store, update.days)
-        updater.commit(update)
+    def process(legs: DataFrame, batch: int) -> None:
+        _update(updater, inputs, legs, batch)
+        _rank_again(store)
 
-    return start(inputs.stream("responses").writeStream.foreachBatch(process), store, job, every)
+    return start_batches(streamed_legs(inputs), process, store, job, every)

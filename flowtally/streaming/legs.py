@@ -1,58 +1,30 @@
 """Match responses with their units and outputs as all three arrive on separate streams.
 
-They may come in any order and any time apart, so nothing that has arrived can be forgotten. That
-is too much state for the executors to hold. It is ingested into the store's ledger instead, of
-which a batch reads only the days that its own units belong to.
+These are stream-stream joins without a watermark, since the parts may come in any order and any
+time apart. Every row stays in Spark's state store, on the executors' disks, and a batch looks up
+only its own units there. The state thus grows with the ledger, and the work of a batch does not.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.jobs.ingest import ingest
-from flowtally.operators.flows import call_legs
+from flowtally.operators.flows import legs_in_one_pass, with_trigger_time
 from flowtally.sources.inputs import Inputs
-from flowtally.sources.ledger import LEDGER_TABLES, Ledger, StoredLedger, as_input
-from flowtally.sources.scratch import materialize, scratch_table
 from flowtally.sources.store import Store
-from flowtally.streaming.runner import interleave, rows_of_feed, start
-
-
-def _completed_legs(ledger: StoredLedger, batch: int) -> DataFrame:
-    """The legs whose last missing part came with the batch that was ingested last."""
-    days = ledger.table.state()["last_days"]
-
-    def filed(*feeds: str) -> DataFrame:
-        return ledger.table.read_partitions([(feed, day) for feed in feeds for day in days])
-
-    touched_units = filed(*LEDGER_TABLES).where(f"arrived = {batch}").select("unit").distinct()
-    touched = filed("responses", "answers").join(touched_units, "unit", "left_semi")
-    columns = as_input(touched, "responses").columns
-    responses = scratch_table(touched.select(*columns, "arrived").distinct())
-    units, outputs = ledger.around(responses)
-    triggers = units.selectExpr("unit AS trigger_unit", "timestamp", "arrived AS unit_arrived")
-    calls = scratch_table(
-        responses.join(triggers, "trigger_unit").selectExpr(
-            *columns,
-            "timestamp_seconds(timestamp) AS event_time",
-            f"{batch} IN (arrived, unit_arrived) AS is_new",
-        )
-    )
-    new_outputs = as_input(outputs.where(f"arrived = {batch}"), "outputs")
-    return call_legs(calls.where("is_new"), as_input(outputs, "outputs")).union(
-        call_legs(calls.where("NOT is_new"), new_outputs)
-    )
-
-
-def _process(store: Store, events: DataFrame, batch: int) -> None:
-    events = materialize(events)
-    ingest(Ledger(*(rows_of_feed(events, name) for name in LEDGER_TABLES)), store, batch)
-    if not store.flow_legs.has(batch):
-        store.flow_legs.write(_completed_legs(StoredLedger(store.ledger), batch), batch)
+from flowtally.streaming.runner import start
+
+
+def streamed_calls(inputs: Inputs) -> DataFrame:
+    """Each call once, as soon as its response and its trigger unit are both in."""
+    return with_trigger_time(inputs.stream("responses"), inputs.stream("units"))
+
+
+def streamed_legs(inputs: Inputs) -> DataFrame:
+    """Each leg once, as soon as its call and its output are both in. An output is held once."""
+    return legs_in_one_pass(streamed_calls(inputs), inputs.stream("outputs"))
 
 
 def start_flow_legs(inputs: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
-    """Append each leg exactly once, as soon as its response, trigger unit and output are all in."""
-    writer = interleave(inputs, LEDGER_TABLES).writeStream.foreachBatch(partial(_process, store))
-    return start(writer, store, "stream_flow_legs", every)
+    """Append each leg exactly once to the store's `flow_legs`, which other streams can follow."""
+    sink = streamed_legs(inputs).writeStream.format("parquet").option("path", store.flow_legs.path)
+    return start(sink, store, "stream_flow_legs", every)

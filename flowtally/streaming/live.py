@@ -7,45 +7,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.functions.periods import DAILY, HOURLY, Grain
 from flowtally.jobs.activity import ActivityUpdater
+from flowtally.jobs.block_sums import refresh_block_sums
 from flowtally.jobs.catalog import apply_fetches
 from flowtally.jobs.snapshots import snapshot_pieces
-from flowtally.operators.flows import flow_legs
+from flowtally.operators.joins import union_all
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.parallel import side_by_side
 from flowtally.sources.inputs import Inputs, require_rows
-from flowtally.sources.scratch import materialize, materialize_with
 from flowtally.sources.store import Store
+from flowtally.streaming.legs import streamed_legs
 from flowtally.streaming.rates import apply_quotes
-from flowtally.streaming.runner import interleave, rows_of_feed, start
-
-FEEDS = ("rate_history", "metadata_fetches", "responses", "balance_checks")
+from flowtally.streaming.runner import interleave, rows_of_feed, start_batches
 
+_FEEDS = ("rate_history", "metadata_fetches", "balance_checks")
 _JOB = "stream_live"
 
 
 def _process(inputs: Inputs, store: Store, events: DataFrame, batch: int) -> None:
-    counts = {name: f"count_if(feed = '{name}')" for name in FEEDS}
-    events, arrived = materialize_with(events, **counts)
-    feed = {name: rows_of_feed(events, name) for name in FEEDS}
+    (arrived,) = events.selectExpr("collect_set(feed)").first()
+    feed = {name: rows_of_feed(events, name) for name in _FEEDS}
 
     steps = []
-    if arrived["rate_history"]:
+    if "rate_history" in arrived:
         steps.append(partial(apply_quotes, store, feed["rate_history"]))
-    if arrived["metadata_fetches"] or not store.catalog.is_written():
+    if "metadata_fetches" in arrived or not store.catalog.is_written():
         initial = inputs.table("asset_metadata")
         steps.append(partial(apply_fetches, store, initial, feed["metadata_fetches"]))
     side_by_side(inputs.spark, steps)
     pricing = CurrentPricing(store.current_rates.read(), store.catalog.read())
 
-    def update(legs: DataFrame, grain: Grain) -> None:
+    def update(grain: Grain) -> None:
         updater = ActivityUpdater(store, grain, _JOB)
-        updater.commit(updater.add(legs, pricing, batch))
+        updater.add(events.where("feed = 'legs'"), cursor=batch + 1)
+        updater.publish(pricing)
+        refresh_block_sums(store, grain)
 
-    steps = []
-    if arrived["responses"]:
-        legs = materialize(flow_legs(inputs.ledger().with_responses(feed["responses"])))
-        steps += [partial(update, legs, grain) for grain in (HOURLY, DAILY)]
-    if arrived["balance_checks"]:
+    steps = [partial(update, grain) for grain in (HOURLY, DAILY) if "legs" in arrived]
+    if "balance_checks" in arrived:
         pieces, definitions = feed["balance_checks"], inputs.table("asset_definitions")
         steps.append(partial(snapshot_pieces, pieces, definitions, pricing, store, batch))
     side_by_side(inputs.spark, steps)
@@ -54,13 +52,14 @@ def _process(inputs: Inputs, store: Store, events: DataFrame, batch: int) -> Non
 def start_live(inputs: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
     """Maintain the three main tables, valuing each row with what is known when it is written.
 
-    The four feeds form one stream, so they share their progress and each batch applies its
-    quotes and catalogue records before it values anything. Later quotes never change a stored
-    row; only a late response has its own row written, and valued, again. A balance check may
+    The legs and the three other feeds form one stream, so they share their progress and each batch
+    applies its quotes and catalogue records before it values anything. Later quotes never change a
+    stored row; only a late leg has its own row written, and valued, again. A balance check may
     land in pieces. The service does not start before there are quotes and a catalogue.
     """
-    inputs.verify("asset_definitions", *inputs.raw_ledger_tables)
+    inputs.verify("asset_definitions")
     require_rows(inputs.table("rate_history"), "exchange rates")
     require_rows(inputs.table("asset_metadata"), "asset metadata")
-    writer = interleave(inputs, FEEDS).writeStream.foreachBatch(partial(_process, inputs, store))
-    return start(writer, store, _JOB, every)
+    legs = streamed_legs(inputs).selectExpr("*", "'legs' AS feed")
+    events = union_all(legs, interleave(inputs, _FEEDS))
+    return start_batches(events, partial(_process, inputs, store), store, _JOB, every)

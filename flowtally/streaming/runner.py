@@ -1,15 +1,21 @@
 """Read several tables as one stream, and start a stream with its checkpoint in the store."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowtally.operators.joins import union_all
+from flowtally.session import STATE_ON_DISK
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.ledger import as_input
+from flowtally.sources.scratch import scratch_scope, scratch_table
 from flowtally.sources.store import Store
 
+_starting = Lock()
+
 
 def interleave(inputs: Inputs, feeds: Sequence[str]) -> DataFrame:
     """Several tables as one stream, told apart by `feed`, so that they share their batches."""
@@ -21,7 +27,43 @@ def rows_of_feed(events: DataFrame, name: str) -> DataFrame:
     return as_input(events.where(f"feed = '{name}'"), name)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query copies its settings as it starts. Lend it these, unless the session has its own."""
+    with _starting:
+        has_own = any(spark.conf.get(key, None) for key in STATE_ON_DISK)
+        lent = {} if has_own else STATE_ON_DISK
+        for key, value in lent.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
+
+
 def start(writer: DataStreamWriter, store: Store, job: str, every: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", store.stream_checkpoint(job))
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    with _state_on_disk(store.spark):
+        return writer.trigger(**trigger).start()
+
+
+def start_batches(
+    rows: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    store: Store,
+    job: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Hand each numbered batch to a function, which must cope with getting the last one again.
+
+    The batch is first written to a scratch table, so that the stream's state advances exactly once
+    however often it is read. All scratch tables of a batch are removed after it.
+    """
+
+    @scratch_scope()
+    def stored_first(batch: DataFrame, number: int) -> None:
+        process(scratch_table(batch, store.spark), number)
+
+    return start(rows.writeStream.foreachBatch(stored_first), store, job, every)

@@ -1,61 +1,62 @@
-"""Daily counts of new and returning users, from a stream of responses."""
+"""Daily counts of new and returning users, from a stream of responses.
 
+Spark's state store remembers the days on which each user has called each agent, and the first of
+them. A batch looks up only its own users, and changes only the counts of the days concerned.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flowtally.functions.columns import named, sums
-from flowtally.operators.flows import ledger_calls
-from flowtally.operators.joins import union_all
-from flowtally.operators.users import new_user_changes, visits
+from flowtally.functions.periods import DAILY, period_of
 from flowtally.sources.inputs import Inputs
-from flowtally.sources.scratch import scratch_table, scratch_table_with
+from flowtally.sources.schemas import DAILY_USERS
 from flowtally.sources.store import Store
-from flowtally.streaming.runner import start
+from flowtally.streaming.legs import streamed_calls
+from flowtally.streaming.runner import start_batches
 
 
-def count_new_users(store: Store, calls: DataFrame, batch: int) -> None:
-    """Add one batch of calls to the stored counts.
+def user_count_changes(calls: DataFrame) -> DataFrame:
+    """What a stream of calls adds to each agent's daily counts, or takes from them.
 
-    Of the past, this needs the visits on the batch's own days and the first visits of its own
-    users. Visits are stored under the batch's number, and the counts are committed with it, so
-    repeating a batch adds nothing.
+    Every visit counts as a return, except that a user's first day has one return turned into a new
+    user. A late call on a still earlier day moves that there.
     """
-    counts, history = store.daily_users, store.user_visits
-    if counts.state().get("batch") == batch:
-        return
-    history.discard(batch)
-    arrived, seen = scratch_table_with(
-        visits(calls).selectExpr("*", "xxhash64(address, trigger_address) AS visitor"),
-        days="collect_set(period)",
-    )
-    firsts = scratch_table(history.find(arrived.select("visitor"), within="first"))
-    known = union_all(firsts, history.read_partitions([("any", day) for day in seen["days"]]))
-    changes, changed = scratch_table_with(
-        new_user_changes(known, arrived), days="collect_set(period)"
-    )
 
-    user = ["address", "trigger_address"]
-    earlier = firsts.groupBy(*user).agg(*named(first_day="min(period)"))
-    new_firsts = (
-        arrived.groupBy(*user, "visitor")
-        .agg(*named(period="min(period)", kind="'first'"))
-        .join(earlier, user, "left")
-        .where("first_day IS NULL OR period < first_day")
-    )
-    history.append(union_all(arrived.selectExpr("*", "'any' AS kind"), new_firsts), batch)
-    counts.replace_partitions(
-        union_all(counts.read_partitions(changed["days"]), changes)
-        .groupBy("period", "address")
-        .agg(*sums("new_users", "returning_users")),
-        state={"batch": batch},
+    def track(user: tuple, parts: Iterable[pd.DataFrame], first: GroupState) -> Iterator:
+        agent, days = user[0], [day for part in parts for day in part["period"].tolist()]
+        changes = [(day, agent, 0, 1) for day in days]
+        if not first.exists or min(days) < first.get[0]:
+            changes += [(day, agent, -1, 1) for day in first.getOption or ()]
+            changes.append((min(days), agent, 1, -1))
+            first.update((min(days),))
+        yield pd.DataFrame(changes, columns=["period", "address", "new_users", "returning_users"])
+
+    visit = named(period=period_of("event_time", DAILY), address="aa_address")
+    return (
+        calls.select(*visit, "trigger_address")
+        .dropDuplicates()
+        .groupBy("address", "trigger_address")
+        .applyInPandasWithState(
+            track, DAILY_USERS, "first_day BIGINT", "append", GroupStateTimeout.NoTimeout
+        )
     )
 
 
 def start_new_users(inputs: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each agent's first-time and returning users per day. Late calls correct past days."""
+    counts = store.daily_users
 
-    def process(responses: DataFrame, batch: int) -> None:
-        count_new_users(store, ledger_calls(inputs.ledger().with_responses(responses)), batch)
+    def process(changes: DataFrame, batch: int) -> None:
+        (days,) = changes.selectExpr("collect_set(period)").first()
+        if days and counts.state().get("batch") != batch:
+            per_agent = counts.read_partitions(days).unionByName(changes).groupBy("period", "address")
+            totals = per_agent.agg(*sums("new_users", "returning_users"))
+            counts.replace_partitions(totals, {"batch": batch})
 
-    writer = inputs.stream("responses").writeStream.foreachBatch(process)
-    return start(writer, store, "stream_new_users", every)
+    changes = user_count_changes(streamed_calls(inputs))
+    return start_batches(changes, process, store, "stream_new_users", every)

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.functions.periods import Grain, period_of
+from flowtally.functions.periods import DAILY, Grain, period_of
 from flowtally.jobs.activity import as_stored, batch_tallies
 from flowtally.operators.activity import add_up_tallies, merge_flows, value_activity
+from flowtally.operators.filters import in_periods
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.inputs import Inputs
-from flowtally.sources.scratch import materialize_with
 from flowtally.sources.store import Store
-from flowtally.streaming.runner import start
+from flowtally.streaming.runner import start_batches
 
 _BEFORE_ALL_PERIODS = -(2**40)
 
@@ -35,20 +35,19 @@ def _process(
     was_open = state.get("open_from", _BEFORE_ALL_PERIODS)
     watermark = f"max(event_time) - INTERVAL {delay // timedelta(seconds=1)} SECONDS"
     is_late = period_of("event_time", grain) < was_open
-    legs, seen = materialize_with(legs, open=period_of(watermark, grain), late=F.count_if(is_late))
-    if seen["open"] is None:
+    now_open, late = legs.agg(period_of(watermark, grain), F.count_if(is_late)).first()
+    if now_open is None:
         return
-    if seen["late"]:
-        store.late_legs(grain).write(legs.where(is_late), batch)
-    tallies.append(batch_tallies(legs.where(~is_late), grain, batch), batch)
-
-    if (now_open := seen["open"]) > was_open:
-        days = range(grain.day_of(was_open), grain.day_of(now_open) + 1)
-        closed = tallies.read_partitions([day for (day,) in tallies.partitions() if day in days])
-        closed = closed.where(f"period >= {was_open} AND period < {now_open}")
+    if late:
+        set_aside = legs.where(is_late).withColumn("day", period_of("event_time", DAILY))
+        store.late_legs(grain).append_batch(set_aside, batch)
+    tallies.append_batch(batch_tallies(legs.where(~is_late), grain, batch), batch)
+
+    if now_open > was_open:
+        closed = in_periods(tallies.read(), was_open, now_open - 1, grain)
         rollup = merge_flows(add_up_tallies(closed))
         rows = as_stored(value_activity(rollup, pricing.expecting(closed), grain), grain)
-        published.append(rows, batch, state={"batch": batch, "open_from": now_open})
+        published.append_batch(rows, batch, open_from=now_open)
 
 
 def start_activity_windows(
@@ -56,5 +55,4 @@ def start_activity_windows(
 ) -> StreamingQuery:
     """Follow the stored legs. Each ends up in one row of `activity_windows` or in `late_legs`."""
     process = partial(_process, inputs, store, grain, delay)
-    writer = store.flow_legs.stream().writeStream.foreachBatch(process)
-    return start(writer, store, f"windows_{grain.name}", every)
+    return start_batches(store.flow_legs.stream(), process, store, f"windows_{grain.name}", every)

@@ -1,7 +1,9 @@
 """Helpers for building small input folders and for comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import re
+import uuid
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
@@ -10,10 +12,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.sources.schemas import INPUTS
 from flowtally.sources.store import without_bookkeeping
+from flowtally.sources.tables import CommitPointer, Table
 
 # The present of the sample and of the awkward ledger.
 NOW = datetime(2024, 10, 7, 14, 40, tzinfo=UTC)
@@ -49,7 +53,7 @@ def land(folder: Path | str, **tables: Sequence[tuple]) -> str:
         # A running stream must not see the file before it is complete.
         pending = table_dir / "_pending"
         pq.write_table(pa.Table.from_pylist(records, schema), pending)
-        pending.rename(table_dir / f"{len(list(table_dir.iterdir()))}.parquet")
+        pending.rename(table_dir / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -98,6 +102,29 @@ def files_in(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def data_files(folder: str) -> set[Path]:
+    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+def spoil(folder: str, column: str, but: Collection[int]) -> None:
+    """Make all partitions of a table unreadable but some, so that a job fails if it opens them."""
+    files = [(file, re.search(rf"/{column}=(-?\d+)/", str(file))) for file in data_files(folder)]
+    others = [file for file, value in files if int(value[1]) not in but]
+    assert others
+    for file in others:
+        # Corrupt content, made up for the test.
+        file.write_bytes(bytes(file.stat().st_size))
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows Spark decodes from files to compute a frame."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 
@@ -106,6 +133,22 @@ def stop(*_args, **_keywords) -> None:
     raise Stopped
 
 
+@contextmanager
+def stopped_at_commit(table: Table, after: bool = False) -> Iterator[None]:
+    """Kill a job once it has written files for a table: before it commits them, or just after."""
+    commit = CommitPointer.commit
+
+    def stopping(pointer: CommitPointer, *arguments) -> None:
+        if after or pointer != table.pointer:
+            commit(pointer, *arguments)
+        if pointer == table.pointer:
+            stop()
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(CommitPointer, "commit", stopping)
+        yield
+
+
 def _without_zones(table: pa.Table) -> pa.Table:
     kinds = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     return table.cast(pa.schema(zip(table.schema.names, kinds)))

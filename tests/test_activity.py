@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowtally.functions.periods import DAILY, HOURLY
+from flowtally.operators import activity, flows
 from flowtally.operators.activity import (
     AMOUNTS,
     COUNTERS,
@@ -19,7 +20,7 @@ from flowtally.operators.valuation import HistoricPricing
 from flowtally.plans import reports
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.ledger import responses_after
-from tests.support import assert_activity, assert_rows, at, land, plan_of
+from tests.support import assert_activity, assert_rows, at, land, plan_of, stop
 from tests.worked_ledger import DAILY_ROWS, HOUR, HOURLY_ROWS, START, TABLES
 
 
@@ -39,9 +40,36 @@ def test_the_open_period_is_found_behind_many_unrelated_units(make_inputs):
     assert open_period(make_inputs(units=TABLES["units"] + idle).ledger(), HOURLY) == HOUR + 24
 
 
-def test_filters_on_the_view_reach_the_ledger(worked, pricing):
-    view = activity_view(worked.ledger(), pricing, HOURLY)
-    plan = plan_of(view.where("address = 'A' AND asset = 'tok'"))
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of all steps whose rows are stored on the way to a result."""
+    plans = []
+    for owner, name in ((activity, "materialize_with"), (flows, "scratch_table")):
+
+        def recording(rows, store=getattr(owner, name), **aggregates):
+            plans.append(plan_of(rows))
+            return store(rows, **aggregates)
+
+        monkeypatch.setattr(owner, name, recording)
+    return plans
+
+
+@pytest.mark.parametrize("end", [HOUR, HOUR + 23, HOUR + 99])
+def test_a_view_tells_the_closed_periods_in_its_own_pass(worked, pricing, monkeypatch, end):
+    monkeypatch.setattr(activity, "open_period", stop)
+    view = activity_view(worked.ledger(), pricing, HOURLY, HOUR, end)
+    assert_activity(view, [row for row in HOURLY_ROWS if row[0] <= end])
+
+
+def test_a_view_is_not_misled_by_a_newest_unit_without_flows(make_inputs, pricing):
+    ledger = make_inputs(units=[*TABLES["units"], ("idle", 2 * START)]).ledger()
+    for end in (HOUR + 1, HOUR + 24):
+        assert_activity(activity_view(ledger, pricing, HOURLY, HOUR, end), HOURLY_ROWS)
+
+
+def test_filters_on_the_view_reach_the_ledger(worked, pricing, stored_plans):
+    activity_view(worked.ledger(), pricing, HOURLY, address="A", asset="tok")
+    (plan,) = stored_plans
     assert "EqualTo(aa_address,A)" in plan
     assert "EqualTo(asset,tok)" in plan
 
@@ -60,9 +88,9 @@ def test_filters_on_the_view_reach_the_ledger(worked, pricing):
     ],
 )
 @pytest.mark.usefixtures("large_cluster_plans")
-def test_reports_filter_the_ledger_before_they_join_it(spark, worked, monkeypatch, report):
+def test_reports_filter_the_ledger_before_they_join_it(worked, monkeypatch, stored_plans, report):
     monkeypatch.setenv("FLOWTALLY_NOW", at(START + 86400).isoformat())
-    plan = plan_of(report(spark, worked.root))
+    plan = plan_of(report(worked.spark, worked.root)) + "".join(stored_plans)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp,.*LessThan\(timestamp,", plan)
     assert not re.search(r"hashpartitioning\(\w*unit#", plan)
 

@@ -4,28 +4,35 @@ import re
 
 import pytest
 
-from flowtally.functions.periods import HOURLY
+from flowtally.functions.periods import DAILY, HOURLY
 from flowtally.jobs.activity import refresh_activity
-from flowtally.jobs.ingest import control_totals, ingest
+from flowtally.jobs.ingest import compact_ledger, control_totals, ingest
+from flowtally.operators.flows import flow_legs
 from flowtally.sources.inputs import InputError, Inputs
-from flowtally.sources.ledger import LEDGER_TABLES, Ledger, StoredLedger
-from flowtally.sources.tables import Marker
-from tests.support import Stopped, assert_activity, assert_rows, files_in, stop
-from tests.worked_ledger import DAY, LATE_RESPONSE, REPAIRED_HOURLY_ROWS, RESPONSES, TABLES
+from flowtally.sources.ledger import LEDGER_TABLES, UNDATED, Ledger, StoredLedger
+from flowtally.streaming.intake import start_ledger
+from tests.support import (
+    assert_activity,
+    assert_rows,
+    files_in,
+    plan_of,
+    spoil,
+    stopped_at_commit,
+)
+from tests.worked_ledger import DAY, LATE_RESPONSE, REPAIRED_HOURLY_ROWS, RESPONSES, START, TABLES
 
 
 def only(inputs, wanted):
     return Ledger(*(inputs.table(name).where(str(name == wanted)) for name in LEDGER_TABLES))
 
 
-def test_instalments_are_stored_once_in_any_order_despite_a_stop(make_inputs, store, monkeypatch):
+def test_instalments_are_stored_once_in_any_order_despite_a_stop(make_inputs, store):
     outputs = [*TABLES["outputs"], *[("ghost", "A", None, 5)] * 2]
     inputs = make_inputs(outputs=outputs)
     ingest(only(inputs, "outputs"), store, 2)
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Marker, "save", stop)
+    with stopped_at_commit(store.ledger.units):
         ingest(only(inputs, "units"), store, 0)
-    assert_rows(StoredLedger(store.ledger).units, [])
+    assert_rows(StoredLedger.read(store.ledger).units, [])
     ingest(only(inputs, "units"), store, 0)
     ingest(only(inputs, "responses"), store, 1)
 
@@ -33,7 +40,7 @@ def test_instalments_are_stored_once_in_any_order_despite_a_stop(make_inputs, st
     for number in range(3):
         ingest(inputs.ledger(), store, number)
     assert files_in(store.root) == before
-    assert_rows(StoredLedger(store.ledger).outputs, outputs)
+    assert_rows(StoredLedger.read(store.ledger).outputs.drop("day"), outputs)
     assert_rows(
         control_totals(store),
         [
@@ -51,13 +58,84 @@ def test_an_instalment_with_a_missing_column_writes_nothing(worked, store):
     assert files_in(store.root) == {}
 
 
-def test_a_refresh_reads_only_the_days_of_its_responses(spark, make_inputs, pricing, store):
+def test_a_refresh_takes_the_stored_ledger(spark, make_inputs, pricing, store):
     ingest(make_inputs(responses=[*RESPONSES, LATE_RESPONSE]).ledger(), store, 0)
     ledger = Inputs(spark, "nowhere", {"ledger": store.root}).ledger()
-    late = ledger.with_responses(ledger.responses_after(7))
-    for rows in (late.responses, late.outputs):
-        assert set(re.findall(r"day=(\d+)", " ".join(rows.inputFiles()))) == {str(DAY)}
-    assert_rows(late.units.select("unit"), [("t8",)])
     for up_to in (7, None):
         refresh_activity(ledger, pricing, store, HOURLY, up_to)
     assert_activity(store.activity(HOURLY).read(), REPAIRED_HOURLY_ROWS)
+
+
+@pytest.mark.usefixtures("large_cluster_plans")
+def test_thousands_of_late_responses_read_only_their_own_days(spark, pricing, store):
+    # Twelve days of 3,000 calls, each answered on the next day. Those of days 2 and 7 come last.
+    calls = spark.range(36_000).selectExpr("id", f"{DAY} + id div 3000 AS day")
+    responses = calls.selectExpr(
+        f"id + if(day - {DAY} IN (2, 7), 50000, 1) AS aa_response_id",
+        "'u' AS trigger_address",
+        "'A' AS aa_address",
+        "'t' || id AS trigger_unit",
+        "'r' || id AS response_unit",
+        "0 AS bounced",
+    )
+    paying = calls.selectExpr(
+        "stack(2, 't' || id, day, 'A', 'r' || id, day + 1, 'u') AS (unit, day, address)"
+    ).selectExpr("*", "day * 86400 AS timestamp", "string(NULL) AS asset", "1L AS amount")
+    ingest(Ledger(responses, paying, paying), store, 0)
+    refresh_activity(StoredLedger.read(store.ledger), pricing, store, DAILY, up_to=40_000)
+
+    spoil(store.ledger.responses.path, "day", but={DAY + 2, DAY + 7})
+    spoil(store.ledger.outputs.path, "day", but={DAY + 2, DAY + 3, DAY + 7, DAY + 8})
+    spoil(store.ledger.units.path, "day", but=())
+    refresh_activity(StoredLedger.read(store.ledger), pricing, store, DAILY)
+    amounts = store.activity(DAILY).read().select("period", "amount_in", "amount_out")
+    assert_rows(amounts, [(DAY + day, 3000, 3000) for day in range(11)])
+
+
+@pytest.mark.usefixtures("large_cluster_plans")
+def test_a_backfill_shuffles_no_outputs_even_with_a_new_catalogue(spark, worked, store):
+    ingest(worked.ledger(), store, 0, buckets=3)
+    for table in spark.catalog.listTables(pattern="flowtally_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    legs = flow_legs(StoredLedger.read(store.ledger))
+    assert re.findall(r"hashpartitioning\((\w+)#", plan_of(legs)) == ["paying_unit"]
+    assert_rows(legs, flow_legs(worked.ledger()).collect())
+
+
+def test_a_response_counts_before_its_answer_is_dated_and_once_after(worked, store):
+    responses, units, outputs = map(worked.table, LEDGER_TABLES)
+    first_hour = (START, START + 3600)
+    expected = flow_legs(worked.ledger().within(first_hour)).collect()
+    instalments = [
+        Ledger(responses.limit(0), units.where("unit != 'r3'"), outputs.limit(0)),
+        Ledger(responses, units.limit(0), outputs),
+        Ledger(responses.limit(0), units.where("unit = 'r3'"), outputs.limit(0)),
+    ]
+    ingest(instalments[0], store, 0)
+    for number, waiting in ((1, [(3,)]), (2, [])):
+        ingest(instalments[number], store, number)
+        undated = store.ledger.responses.read_partitions([UNDATED])
+        assert_rows(undated.select("aa_response_id"), waiting)
+        assert_rows(flow_legs(StoredLedger.read(store.ledger).within(first_hour)), expected)
+
+
+def test_settled_days_are_compacted_without_changing_a_row(make_inputs, store):
+    inputs = make_inputs(
+        responses=[*RESPONSES, (9, "u", "A", "later", None, 0)],
+        units=[*TABLES["units"], ("later", START + 30 * 86400)],
+    )
+    for number in range(2):
+        tables = map(inputs.table, LEDGER_TABLES)
+        ingest(Ledger(*(rows.where(f"pmod(hash(*), 2) = {number}") for rows in tables)), store, number)
+    before = control_totals(store).collect()
+    assert all(table.scattered(2) >= {(DAY,)} for table in store.ledger)
+    compact_ledger(store, least_folders=2)
+    assert not any(table.scattered(2) for table in store.ledger)
+    assert_rows(control_totals(store), before)
+    assert StoredLedger.read(store.ledger).responses_after(5).count() == 3
+
+
+def test_numbered_instalments_and_a_stream_cannot_share_a_ledger(worked, store):
+    ingest(only(worked, "units"), store, 0)
+    with pytest.raises(ValueError, match="maintained by ingest"):
+        start_ledger(worked, store)

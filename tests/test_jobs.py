@@ -1,8 +1,6 @@
 """The batch jobs, stopped, repeated and resumed."""
 
-import json
 import time
-from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -22,8 +20,7 @@ from flowtally.jobs.snapshots import snapshot_checks, snapshot_if_due
 from flowtally.operators.flows import flow_legs
 from flowtally.plans.balances import balance_snapshot
 from flowtally.sources.inputs import InputError, Inputs
-from flowtally.sources.tables import Marker
-from tests.support import Stopped, assert_activity, assert_rows, at, files_in, land, stop
+from tests.support import assert_activity, assert_rows, at, files_in, land, stopped_at_commit
 from tests.worked_ledger import (
     DAILY_ROWS,
     DAY,
@@ -76,12 +73,12 @@ def test_a_response_overtaken_by_the_cursor_is_not_lost(make_inputs, pricing, st
     assert_activity(store.activity(HOURLY).read(), HOURLY_ROWS)
 
 
-@pytest.mark.parametrize("step", ["_publish", "commit"])
-def test_a_stop_loses_and_doubles_nothing(make_inputs, pricing, store, monkeypatch, step):
+@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize("table", ["sender_tallies", "activity"])
+def test_a_stop_loses_and_doubles_nothing(make_inputs, pricing, store, table, after):
     ledger = make_inputs(responses=[*RESPONSES, LATE_RESPONSE]).ledger()
     refresh_activity(ledger, pricing, store, HOURLY, up_to=2)
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(ActivityUpdater, step, stop)
+    with stopped_at_commit(getattr(store, table)(HOURLY), after):
         refresh_activity(ledger, pricing, store, HOURLY, up_to=7)
     # The next runs need not ask for the same responses as the one that was stopped.
     for up_to in (3, None):
@@ -95,33 +92,15 @@ def doubled(pricing):
     return replace(pricing, rates=pricing.rates.selectExpr("pair", "rate * 2 AS rate"))
 
 
-@contextmanager
-def stopped_at_commit(monkeypatch, table, after=False):
-    """Kill a job once it has written files for a table: before it commits them, or just after."""
-    save = Marker.save
-
-    def stopping(marker, **values):
-        adds_files = json.dumps(values.get("pieces")) != json.dumps(marker.load().get("pieces", []))
-        is_the_commit = marker.path.startswith(table.path) and adds_files
-        if after or not is_the_commit:
-            save(marker, **values)
-        if is_the_commit:
-            stop()
-
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Marker, "save", stopping)
-        yield
-
-
-def test_a_stop_inside_a_republish_leaves_the_old_day(make_inputs, pricing, store, monkeypatch):
+def test_a_stop_inside_a_republish_leaves_the_old_day(make_inputs, pricing, store):
     ledger = make_inputs(responses=[*RESPONSES, LATE_RESPONSE]).ledger()
     table = store.activity(HOURLY)
     refresh_activity(ledger, pricing, store, HOURLY, up_to=7)
     earlier_reader = table.read()
-    with stopped_at_commit(monkeypatch, table):
+    with stopped_at_commit(table):
         refresh_activity(ledger, doubled(pricing), store, HOURLY)
     assert_activity(table.read(), HOURLY_ROWS)
-    with stopped_at_commit(monkeypatch, table, after=True):
+    with stopped_at_commit(table, after=True):
         refresh_activity(ledger, pricing, store, HOURLY)
     refresh_activity(ledger, doubled(pricing), store, HOURLY)
     assert_activity(table.read(), REPAIRED_HOURLY_ROWS)
@@ -133,23 +112,23 @@ def test_a_stop_inside_a_republish_leaves_the_old_day(make_inputs, pricing, stor
     [(partial(snapshot_if_due, now=at(START)), "balances"), (snapshot_checks, "balance_checks")],
     ids=["current", "checked"],
 )
-def test_no_stop_lets_a_visible_snapshot_change(worked, pricing, store, monkeypatch, job, source):
+def test_no_stop_lets_a_visible_snapshot_change(worked, pricing, store, job, source):
     balances, definitions = worked.table(source), worked.table("asset_definitions")
     richer = balances.withColumn("balance", balances.balance * 2)
-    with stopped_at_commit(monkeypatch, store.snapshots):
+    with stopped_at_commit(store.snapshots):
         job(richer, definitions, pricing, store)
     assert_rows(store.snapshots.read(), [])
-    with stopped_at_commit(monkeypatch, store.snapshots, after=True):
+    with stopped_at_commit(store.snapshots, after=True):
         job(balances, definitions, pricing, store)
     job(richer, definitions, doubled(pricing), store)
     assert_rows(store.snapshots.read().drop("period", "date", "creation_date"), SNAPSHOT_ROWS)
 
 
-def test_published_versions_stay_as_they_stood(make_inputs, pricing, store, monkeypatch):
+def test_published_versions_stay_as_they_stood(make_inputs, pricing, store):
     inputs = make_inputs()
     publish_versions(inputs.ledger(), pricing, store)
     land(inputs.root, responses=[LATE_RESPONSE])
-    with stopped_at_commit(monkeypatch, store.activity_revisions):
+    with stopped_at_commit(store.activity_revisions):
         publish_versions(inputs.ledger(), pricing, store)
     with pytest.raises(ValueError, match="never published"):
         activity_in_version(store, 8)

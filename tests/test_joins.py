@@ -1,6 +1,7 @@
 """The join helpers where nothing may be broadcast whole and a few keys hold most of the rows."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from flowtally.operators.balances import balance_snapshot
 from flowtally.operators.joins import broadcast_if_few, hot_keys, join_salted, join_skewed, lookup
 from flowtally.operators.valuation import HOT_ASSETS, CurrentPricing, HistoricPricing
-from flowtally.sources.scratch import materialize_with
-from tests.support import assert_rows, plan_of, settings
+from flowtally.sources.scratch import materialize_with, scratch_table
+from tests.support import assert_rows, plan_of, settings, stop
 
 pytestmark = pytest.mark.usefixtures("large_cluster_plans")
 
@@ -59,6 +60,14 @@ def test_salting_finds_every_pair_once(spark, facts, names):
         assert joined.groupBy(F.spark_partition_id()).count().where("count >= 2000").isEmpty()
 
 
+@pytest.mark.parametrize("join", [join_skewed, partial(lookup, hot=stop)])
+def test_a_small_dimension_takes_one_join_and_no_search_for_hot_keys(spark, facts, names, join):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        joined = join(facts, scratch_table(names), "asset")
+    assert len(re.findall(r"\(\d+\) \w+Join", plan_of(joined))) == 1
+    assert_whole_and_spread(joined)
+
+
 def test_only_few_rows_are_broadcast(facts, names):
     assert "Broadcast" in plan_of(facts.join(broadcast_if_few(names), "asset"))
     assert "Broadcast" not in plan_of(facts.join(broadcast_if_few(names, 10**9), "asset"))

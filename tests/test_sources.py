@@ -1,17 +1,25 @@
+"""Reading the inputs, and scratch space."""
+
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from flowtally.sources import tables
+from flowtally.parallel import side_by_side
+from flowtally.sources.footers import footer_maximum
 from flowtally.sources.inputs import InputError, Inputs
-from flowtally.sources.scratch import materialize_with, scratch_table, shared_folder
-from flowtally.sources.tables import BatchLog, CurrentStateTable, Marker, PartitionedTable
-from tests.support import assert_rows, plan_of
-
-
-def failing(rows):
-    """The same rows from a job that dies on the last of them."""
-    return rows.where("id < 3 OR raise_error('task lost') IS NULL")
+from flowtally.sources.scratch import (
+    materialize,
+    materialize_with,
+    scratch_scope,
+    scratch_table,
+    shared_folder,
+)
+from flowtally.streaming.rates import start_latest_rates
+from tests.support import Stopped, assert_rows, plan_of, stop
+from tests.worked_ledger import RATES, START
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
@@ -21,10 +29,28 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         Inputs(spark, str(tmp_path)).verify("outputs")
 
 
-def test_only_a_folder_can_be_streamed(spark, tmp_path):
-    (tmp_path / "responses.parquet").touch()
-    with pytest.raises(InputError, match="must be a folder"):
-        Inputs(spark, str(tmp_path)).stream("responses")
+def test_a_single_file_is_streamed_once_and_a_missing_one_refused(spark, worked, store, tmp_path):
+    (file,) = Path(worked.path("rate_history")).iterdir()
+    inputs = Inputs(spark, str(tmp_path), {"rate_history": str(file)})
+    for _ in range(2):
+        start_latest_rates(inputs, store).awaitTermination()
+    assert store.current_rates.pointer.current().write_id == 1
+    assert_rows(store.current_rates.read().select("pair", "rate"), RATES)
+    with pytest.raises(InputError, match="must be a folder or a file"):
+        inputs.stream("responses")
+
+
+def test_the_newest_time_comes_from_the_footers(spark, worked):
+    path = worked.path("units")
+    newest = footer_maximum(spark, path, spark.read.parquet(path).schema, "timestamp")
+    assert "PushedAggregation: [MAX(timestamp)]" in plan_of(newest)
+    assert worked.ledger().newest_time() == START + 86400
+
+
+def test_files_without_statistics_have_no_recorded_maximum(spark, tmp_path):
+    units = pa.table({"unit": ["u"], "timestamp": [5]})
+    pq.write_table(units, tmp_path / "units.parquet", write_statistics=False)
+    assert Inputs(spark, str(tmp_path)).greatest("units", "timestamp") is None
 
 
 def test_scratch_data_lies_in_the_shared_folder(spark):
@@ -32,71 +58,17 @@ def test_scratch_data_lies_in_the_shared_folder(spark):
     assert all(folder in file for file in scratch_table(spark.range(5)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_even_after_an_error(spark):
+    outside, folder = scratch_table(spark.range(1)), Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    with pytest.raises(Stopped), scratch_scope():
+        side_by_side(spark, [partial(store, outside) for store in (scratch_table, materialize)])
+        assert len(set(folder.iterdir()) - before) == 2
+        stop()
+    assert set(folder.iterdir()) <= before
+    assert_rows(outside, [(0,)])
+
+
 def test_materializing_reports_aggregates_even_without_rows(spark):
     assert materialize_with(spark.range(5), top="max(id)")[1] == {"top": 4}
     assert materialize_with(spark.range(5).where("false"), top="max(id)")[1] == {"top": None}
-
-
-def test_a_marker_cut_short_falls_back_to_the_previous_save(spark, tmp_path):
-    marker = Marker(spark, str(tmp_path / "marker"))
-    marker.save(cursor=1)
-    # A truncated file, made up for the test.
-    Path(f"{marker.path}.0.json").write_text('{"sequence": 2, "cur')
-    assert marker.load()["cursor"] == 1
-    marker.save(feed="refresh")
-    assert marker.load() == {"sequence": 2, "cursor": 1, "feed": "refresh"}
-
-
-def test_partitions_are_replaced_whole_or_not_at_all(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path / "t"), "id BIGINT, day BIGINT", ("day",))
-    assert_rows(table.read(), [])
-    table.replace_partitions(spark.range(4).selectExpr("id", "id div 2 AS day"))
-    table.replace_partitions(spark.range(9, 10).selectExpr("id", "1L AS day"))
-    with pytest.raises(Exception, match="task lost"):
-        table.replace_partitions(failing(spark.range(4)).selectExpr("id", "0L AS day"))
-    assert_rows(table.read(), [(0, 0), (1, 0), (9, 1)])
-    assert_rows(table.read_partitions([1, 5]), [(9, 1)])
-    assert_rows(table.read_partitions([5]), [])
-
-
-def test_appended_batches_replace_their_own_attempts_and_are_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_MAX_PIECES", 2)
-    table = PartitionedTable(spark, str(tmp_path / "t"), "id BIGINT, day BIGINT", ("day",))
-    for batch in (0, 1, 2, 2, 3, 4, 5):
-        table.append(spark.range(batch, batch + 1).selectExpr("id", "0L AS day"), batch)
-    assert_rows(table.read().select("id"), [(number,) for number in range(6)])
-    assert len(table.read().inputFiles()) == 3
-    table.discard(5)
-    assert table.read().count() == 5
-
-
-@pytest.mark.parametrize("probes", [1, 10])
-def test_rows_are_found_by_few_keys_or_by_many(spark, tmp_path, monkeypatch, probes):
-    monkeypatch.setattr(tables, "_MAX_PROBES", probes)
-    schema = "name STRING, kind STRING"
-    table = PartitionedTable(spark, str(tmp_path / "t"), schema, ("kind",), key="name")
-    rows = spark.createDataFrame(zip(["é'", "", "x", None, "y"], "aaaab"), schema)
-    table.append(rows, 0)
-    found = table.find(rows.where("name IS DISTINCT FROM 'x'").select("name"), within="a")
-    assert_rows(found, [("é'", "a"), ("", "a")])
-    assert ("PushedFilters: [In(name" in plan_of(found)) == (probes == 10)
-
-
-def test_a_batch_is_logged_once(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path / "log"), "id BIGINT, batch BIGINT")
-    log.write(spark.range(1), 0)
-    log.write(spark.range(1, 2), 1)
-    files = sorted(log.read().inputFiles())
-    log.write(spark.range(1, 2), 1)
-    assert sorted(log.read().inputFiles()) == files
-    assert_rows(log.of(1), [(1,)])
-    assert_rows(log.up_to(0), [(0,)])
-
-
-def test_current_state_can_be_derived_from_itself_and_survives_a_failure(spark, tmp_path):
-    table = CurrentStateTable(spark, str(tmp_path / "t"), "id BIGINT")
-    for step in range(4):
-        table.replace(table.read().union(spark.range(step, step + 1)))
-    with pytest.raises(Exception, match="task lost"):
-        table.replace(failing(table.read()))
-    assert_rows(table.read(), [(0,), (1,), (2,), (3,)])

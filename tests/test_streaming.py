@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,7 @@ from flowtally.operators.activity import AMOUNTS, COUNTERS, KEY
 from flowtally.operators.flows import flow_legs
 from flowtally.plans import activity_sql, balances_sql, streams
 from flowtally.sources.inputs import InputError, Inputs
+from flowtally.sources.ledger import LEDGER_TABLES
 from flowtally.streaming.activity import start_activity, start_top_agents
 from flowtally.streaming.legs import start_flow_legs
 from flowtally.streaming.live import start_live
@@ -21,7 +23,15 @@ from flowtally.streaming.rates import start_latest_rates
 from flowtally.streaming.tvl import start_total_tvl
 from flowtally.streaming.users import start_new_users
 from flowtally.streaming.windows import start_activity_windows
-from tests.support import assert_activity, assert_matches_sql, assert_rows, at, land, stop
+from tests.support import (
+    assert_activity,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    data_files,
+    land,
+    stop,
+)
 from tests.worked_ledger import (
     DAY,
     HOUR,
@@ -50,12 +60,29 @@ def every_batch_twice(monkeypatch):
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", twice)
 
 
+def forget_last_batch(store, job):
+    """Leave a checkpoint as a stop does between a batch's output and Spark's record of it."""
+    commits = Path(store.stream_checkpoint(job), "commits")
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def test_a_batch_reads_only_its_own_rows_and_finds_the_others_in_the_state(make_inputs, store):
+    inputs = make_inputs(responses=[*RESPONSES, LATE_RESPONSE], outputs=TABLES["outputs"][:-1])
+    start_activity(inputs, store, HOURLY).awaitTermination()
+    for file in [file for name in LEDGER_TABLES for file in data_files(inputs.path(name))]:
+        file.unlink()
+    deliver(partial(start_activity, grain=HOURLY), inputs, store, outputs=TABLES["outputs"][-1:])
+    assert_activity(store.activity(HOURLY).read(), REPAIRED_HOURLY_ROWS)
+
+
 def test_activity_is_corrected_for_late_responses_across_a_failure(make_inputs, store, monkeypatch):
     run = partial(deliver, partial(start_activity, grain=HOURLY), make_inputs(responses=[]), store)
     run(responses=RESPONSES[:4])
     assert_activity(store.activity(HOURLY).read(), [])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(ActivityUpdater, "commit", stop)
+        patch.setattr(ActivityUpdater, "publish", stop)
         run(responses=RESPONSES[4:])
     run(responses=[LATE_RESPONSE])
     assert_activity(store.activity(HOURLY).read(), REPAIRED_HOURLY_ROWS)
@@ -92,12 +119,14 @@ def test_a_late_response_reaches_the_next_days_leaderboards(make_inputs, store,
 
 
 @pytest.mark.parametrize("last", ["responses", "units", "outputs"])
-def test_legs_appear_once_whichever_table_comes_last(make_inputs, store, every_batch_twice, last):
+def test_legs_appear_once_whichever_table_comes_last(make_inputs, store, last):
     inputs = make_inputs(**{last: []})
     deliver(start_flow_legs, inputs, store)
     assert_rows(store.flow_legs.read(), [])
     deliver(start_flow_legs, inputs, store, **{last: TABLES[last]})
-    assert_rows(store.flow_legs.read().drop("batch"), flow_legs(inputs.ledger()).collect())
+    forget_last_batch(store, "stream_flow_legs")
+    deliver(start_flow_legs, inputs, store)
+    assert_rows(store.flow_legs.read(), flow_legs(inputs.ledger()).collect())
 
 
 @pytest.mark.parametrize(
@@ -146,6 +175,8 @@ def test_a_late_call_moves_a_users_first_day_back(make_inputs, store, every_batc
     run(responses=[(1, "u", "A", "t7", None, 0)])
     assert_rows(store.daily_users.read(), [(DAY + 1, "A", 1, 0)])
     run(responses=[(2, "u", "A", "t1", None, 0), (3, "u", "A", "t7", None, 0)])
+    forget_last_batch(store, "stream_new_users")
+    run()
     assert_rows(store.daily_users.read(), [(DAY, "A", 1, 0), (DAY + 1, "A", 0, 1)])
 
 
