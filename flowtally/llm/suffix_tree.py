@@ -272,6 +272,20 @@ def _score_slice(rows: pa.RecordBatch, levels: Sequence[tuple[pd.DataFrame, Siev
     return found
 
 
+def _sums_in_tail(scored: DataFrame, length: int, tail: DataFrame) -> DataFrame:
+    """The `lift` that each `row` gets from its rare sequences; for tokens, also their counts.
+
+    Frequent sequences were looked up in the broadcast, so this join has no hot key.
+    """
+    totals = named(lift=_steady_sum("lift"))
+    if length == 1:
+        totals += named(n_rare="count(*)", logs=_steady_sum("log10(count + 1)"))
+    wanted = scored.selectExpr("row", f"explode(rare_{length}) AS key")
+    found = scratch_table(wanted.join(tail, "key").groupBy("row").agg(*totals))
+    release_shuffles(scored.sparkSession)
+    return found
+
+
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     """Score the whole `text` of every row, repeated or not; only `doc_id` is read besides.
 
@@ -290,16 +304,10 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
             + ", ".join(f"{name} ARRAY<BIGINT>" for name in lists),
         ).withColumn("row", F.monotonically_increasing_id())
     )
-    tokens, *longer = (level.tail for level in tree.levels)
-    tails = union_all(tokens, *(tail.drop("count") for tail in longer))
-    totals = named(
-        n_rare="count(count)",
-        rare_logs=_steady_sum("log10(count + 1)"),
-        rare_lift=_steady_sum("lift"),
-    )
-    # Frequent sequences were looked up in the broadcast, so this join has no hot key.
-    wanted = scored.selectExpr("row", f"explode(concat({', '.join(lists)})) AS key")
-    rare = wanted.join(tails, "key", "left").groupBy("row").agg(*totals)
+    # Level by level, so that only one shuffle of keys is on disk at a time.
+    parts = [_sums_in_tail(scored, n, level.tail) for n, level in enumerate(tree.levels, 1)]
+    totals = named(n_rare="max(n_rare)", rare_logs="max(logs)", rare_lift=_steady_sum("lift"))
+    rare = union_all(*parts).groupBy("row").agg(*totals)
     per_token = math.log10(tree.n_tokens + tree.n_types + 1)
     base = f"frequent_logs + coalesce(rare_logs, 0) - n_tokens * {per_token!r}D"
     return scored.join(rare, "row", "left").selectExpr(
