@@ -8,11 +8,15 @@ distribution backs off to shorter ones, and in the end to the add-one distributi
 Tokens are the words of a text, with A-Z lower-cased, and then one end token. Tokens and their
 sequences are told apart by 64-bit hashes. All counts cover all training texts. The tree grows with
 the corpus and stays in tables. Scoring broadcasts their most frequent rows and joins the others.
+
+Sequences travel to where they are counted or looked up in packed rows. More text makes more buckets,
+and a task holds only the distinct sequences of its bucket while the rest streams through it.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -20,23 +24,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.functions.columns import named, sums
+from flowtally.functions.columns import is_in, named, sums
+from flowtally.llm.packing import PACKED, Batches, map_buckets, pack, records_of, unpack
 from flowtally.llm.sieve import Sieve
 from flowtally.llm.tasks import map_slices, text_or_empty
-from flowtally.llm.words import Ragged, hash_spellings, hash_words
-from flowtally.operators.joins import join_skewed, lookup, union_all
-from flowtally.sources.scratch import (
-    release_shuffles,
-    scratch_table,
-    scratch_table_with,
-    temporary_tables,
-)
-
-# The empty word ends every text, and as a context stands for its start.
-(_BOUNDARY,) = hash_spellings(pa.array([""])).view(np.int64)
+from flowtally.llm.words import Ragged, hash_marked_words
+from flowtally.operators.joins import union_all
+from flowtally.sources.scratch import release_shuffles, scratch_table, temporary_tables
 
 _ROTATION = 21
 _HOT_SEQUENCES = 100
+_COPIES_PER_LIST = 2**16
+
+# A bucket counts the sequences of so many tokens, or holds a quarter as many to be looked up.
+_BUCKET_SIZE = 1_500_000
+
+_COUNTED = np.dtype([("context", np.int64), ("token", np.int64), ("count", np.int64)])
+_ASKED = np.dtype([("row", np.int64), ("key", np.int64)])
+
+# What each occurrence of a listed sequence adds to the sums that a text's scores are made of.
+_TERMS = ("n_known", "logs", "lift")
+_LISTED = np.dtype([("key", np.int64), *((name, np.float64) for name in _TERMS)])
+_SUMS = "row BIGINT, n_known DOUBLE, logs DOUBLE, lift DOUBLE, doc_id BIGINT, n_tokens BIGINT"
 
 
 @dataclass(frozen=True)
@@ -45,8 +54,8 @@ class Level:
 
     `sequences` has their hash `key`, their `count`, whether they are `retained` as a context
     themselves, and their `lift`: what each occurrence adds to the log10 probability that the root
-    gives a text. `head` repeats the most frequent ones, indexed by key. The `sieve` passes all that
-    scoring needs, and `tail` has those of them that are not in the head.
+    gives a text. `head` has the `_TERMS` of the most frequent ones, indexed by key, and
+    `tail` those of the others, in up to two rows each. The `sieve` passes all seen `min_count` times.
     """
 
     sequences: DataFrame
@@ -66,11 +75,9 @@ class SuffixTree:
 
 
 def _bounded_words(texts: pa.Array) -> Ragged:
-    """The words of each text between two boundaries; all but the first of these are tokens."""
-    words = hash_words(texts)
-    values = np.full(len(words.values) + 2 * len(texts), _BOUNDARY, np.int64)
-    values[np.arange(len(words.values)) + 2 * words.rows + 1] = words.values.view(np.int64)
-    return Ragged(values, words.lengths + 2)
+    """The words of each text between two markers. The first is only a context, the last a token."""
+    words = hash_marked_words(texts)
+    return Ragged(words.values.view(np.int64), words.lengths)
 
 
 def _keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -105,36 +112,75 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
     def count(rows: pa.RecordBatch) -> dict:
         words = _bounded_words(rows["text"])
-        keys = words.values[words.positions > 0]
+        keys = words.values[words.from_position(1)]
         return dict(zip(("key", "count"), np.unique(keys, return_counts=True)))
 
     return map_slices(texts, count, "key BIGINT, count BIGINT").groupBy("key").agg(*sums("count"))
 
 
-def _count_sequences(texts: DataFrame, length: int, shorter: Sieve, min_count: int) -> DataFrame:
-    """The `key`, `context`, `token` and `count` of each sequence that occurs `min_count` times.
+def _added_up(contexts: np.ndarray, tokens: np.ndarray, counts: np.ndarray | None) -> np.ndarray:
+    """One `_COUNTED` record for each distinct sequence. Without `counts`, each counts once."""
+    numbers, keys = pd.factorize(_keys(contexts, tokens))
+    places = np.empty(len(keys), np.int64)
+    places[numbers] = np.arange(len(numbers))
+    return records_of(_COUNTED, contexts[places], tokens[places], np.bincount(numbers, counts))
 
-    Its context and its suffix occur at least as often, so both pass the sieve of `shorter` ones.
-    """
+
+def _count_slice(rows: pa.RecordBatch, length: int, shorter: Sieve, n_buckets: int) -> dict:
+    """A frequent sequence has a frequent context and suffix, so both pass the `shorter` sieve."""
+    words = _bounded_words(rows["text"])
+    endings = _endings(words, length - 1)
+    passes = shorter.passes(endings)
+    ends = np.flatnonzero(passes[:-1] & passes[1:] & words.from_position(length - 1)[1:])
+    counted = _added_up(endings[ends], words.values[ends + 1], None)
+    return pack(counted, _keys(counted["context"], counted["token"]), n_buckets)
+
+
+def _count_bucket(batches: Batches, min_count: int) -> Batches:
+    """Partial counts are added up whenever a bucket's worth has come, so no hot sequence piles up."""
+
+    def merged(parts: list[np.ndarray]) -> np.ndarray:
+        fields = (np.concatenate([part[name] for part in parts]) for name in _COUNTED.names)
+        return _added_up(*fields)
+
+    parts, pending = [np.empty(0, _COUNTED)], 0
+    for rows in batches:
+        parts.append(unpack(rows["records"], _COUNTED))
+        if (pending := pending + len(parts[-1])) > _BUCKET_SIZE:
+            parts, pending = [merged(parts)], 0
+    counted = merged(parts)
+    listed = counted[counted["count"] >= min_count]
+    yield pa.record_batch({name: listed[name] for name in _COUNTED.names})
+
+
+def _count_sequences(
+    texts: DataFrame, length: int, shorter: Sieve, min_count: int, n_tokens: int
+) -> DataFrame:
+    """The `key`, `context`, `token` and `count` of each sequence that occurs `min_count` times."""
     shared = texts.sparkSession.sparkContext.broadcast(shorter)
+    n_buckets = 1 + n_tokens // _BUCKET_SIZE
+    packed = map_slices(
+        texts, lambda rows: _count_slice(rows, length, shared.value, n_buckets), PACKED
+    )
+    add_up = partial(_count_bucket, min_count=min_count)
+    counted = map_buckets(packed, n_buckets, add_up, "context BIGINT, token BIGINT, count BIGINT")
+    return counted.selectExpr(f"{_key_after('context')} AS key", "*")
 
-    def count(rows: pa.RecordBatch) -> dict:
-        words = _bounded_words(rows["text"])
-        endings = _endings(words, length - 1)
-        passes = shared.value.passes(endings)
-        ends = 1 + np.flatnonzero(passes[:-1] & passes[1:] & (words.positions[1:] >= length - 1))
-        numbers, keys = pd.factorize(_keys(endings[ends - 1], words.values[ends]))
-        places = np.empty(len(keys), int)
-        places[numbers] = ends
-        contexts, tokens = endings[places - 1], words.values[places]
-        return {"context": contexts, "token": tokens, "count": np.bincount(numbers)}
 
+def _attach(sequences: DataFrame, shorter: DataFrame, hot: Sequence[int]) -> DataFrame:
+    """A left join on the first column of `shorter`, whose `hot` keys are matched by broadcast.
+
+    Their rows are then shuffled by their own key, which spreads them evenly and matches nothing.
+    """
+    link, *values = shorter.columns
+    few = shorter.where(is_in(link, hot)).select(link, F.struct(*values).alias("if_hot"))
+    others = shorter.select(F.col(link).alias("slot"), F.struct(*values).alias("if_not"))
     return (
-        map_slices(texts, count, "context BIGINT, token BIGINT, count BIGINT")
-        .groupBy("context", "token")
-        .agg(*sums("count"))
-        .where(F.col("count") >= min_count)
-        .selectExpr(f"{_key_after('context')} AS key", "*")
+        sequences.join(F.broadcast(few), link, "left")
+        .withColumn("slot", F.when(is_in(link, hot), F.col("key")).otherwise(F.col(link)))
+        .join(others, "slot", "left")
+        .selectExpr(*sequences.columns, "coalesce(if_hot, if_not) AS found")
+        .select(*sequences.columns, "found.*")
     )
 
 
@@ -154,14 +200,13 @@ def _grow(
     counts = store(counts)
     release_shuffles(counts.sparkSession)
     # Only a frequent sequence can be the context or the suffix of many others.
-    busiest = above.orderBy(F.desc("count")).limit(_HOT_SEQUENCES).select(F.xxhash64("key"))
-    hot = [key for (key,) in busiest.collect()]
+    hot = [row.key for row in above.orderBy(F.desc("count")).select("key").take(_HOT_SEQUENCES)]
     contexts = above.selectExpr("key AS context", "count AS total", "suffix AS shorter")
-    in_context = join_skewed(counts, contexts, "context", how="inner", hot=hot).selectExpr(
+    in_context = _attach(counts, contexts, hot).selectExpr(
         "key", "context", "count", "total", f"{_key_after('shorter')} AS suffix"
     )
     suffixes = above.selectExpr("key AS suffix", "probability AS inherited")
-    listed = store(lookup(in_context, suffixes, "suffix", hot=hot))
+    listed = store(_attach(in_context, suffixes, hot))
     listed = listed.withColumn("own", F.expr(f"(count - {discount!r}D) / total"))
     left_over = f"(total - sum(count) + count(*) * {discount!r}D) / total"
     totals = named(
@@ -171,39 +216,44 @@ def _grow(
         listed_gain=_steady_sum("count * ln(own / inherited)"),
     )
     # Weighted by what was seen, so that the mass set aside by smoothing is no divergence itself.
-    retained = store(
+    retained = scratch_table(
         listed.groupBy("context", "total")
         .agg(*totals)
         .where(f"listed_gain + unlisted * ln(backoff) > {min_gain!r}D * n_listed")
-        .select("context", "backoff")
+        .select("context", "total", "backoff")
     )
-    sequences = join_skewed(listed, retained, "context", hot=hot).selectExpr(
+    sequences = _attach(listed, retained.drop("total"), hot).selectExpr(
         "key",
         "count",
         "suffix",
         "if(backoff IS NULL, inherited, own) AS probability",
         "coalesce(log10(own / inherited / backoff), 0) AS lift",
     )
-    return store(sequences), retained
+    return scratch_table(sequences), retained
 
 
 def _level(
-    sequences: DataFrame, retained: DataFrame | None, head_count: int, is_first: bool
+    sequences: DataFrame, retained: DataFrame, sieve: Sieve, head_count: int, is_first: bool
 ) -> Level:
     """Add each retained context's backoff to its lift, as one token follows wherever it occurs.
 
     Scoring needs the count of every single token, but of longer sequences only the lifts.
     """
-    if retained is None:
-        sequences = sequences.withColumn("backoff", F.lit(None).cast("double"))
-    else:
-        sequences = sequences.join(retained.withColumnRenamed("context", "key"), "key", "left")
-    columns = named(retained="backoff IS NOT NULL", lift="lift + coalesce(log10(backoff), 0)")
-    table, seen = scratch_table_with(sequences.select("key", "count", *columns), size="count(*)")
-    needed = (table if is_first else table.where("lift != 0")).drop("retained")
-    is_frequent = F.col("count") >= head_count
-    head = table.where(is_frequent).drop("retained").toArrow().to_pandas().set_index("key")
-    return Level(table, seen["size"], head, needed.where(~is_frequent), Sieve.of(needed))
+    known = named(n_known="1D", logs="log10(count + 1)") if is_first else []
+    backoffs = retained.selectExpr("context AS key", "total AS count", "log10(backoff) AS lift")
+    entries = union_all(
+        sequences.select("key", "count", "lift", *known),
+        backoffs.select("*", *named(n_known="0D", logs="0D", retained="true")),
+    ).fillna({"n_known": 0.0, "logs": 0.0, "retained": False})
+    terms = ["key", *_TERMS]
+    frequent = entries.where(f"count >= {head_count}").select(*terms).toArrow().to_pandas()
+    return Level(
+        entries.groupBy("key", "count").agg(*named(retained="max(retained)"), *sums("lift")),
+        sequences.count(),
+        frequent.groupby("key", sort=False).sum(),
+        entries.where(f"count < {head_count} AND (n_known > 0 OR lift != 0)").select(*terms),
+        sieve,
+    )
 
 
 def train_suffix_tree(
@@ -229,7 +279,7 @@ def train_suffix_tree(
         raise ValueError("the discount must be in (0, 1) and broadcast_frequency positive")
     spark, texts = documents.sparkSession, documents.select(*named(text=text_or_empty()))
     with temporary_tables(spark) as store:
-        vocabulary = store(_count_tokens(texts))
+        vocabulary = scratch_table(_count_tokens(texts))
         n_tokens, n_types = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
         head_count = max(min_count, math.ceil(broadcast_frequency * n_tokens))
 
@@ -237,53 +287,93 @@ def train_suffix_tree(
         at_root = f"(count + 1) / {n_tokens + n_types + 1}"
         sequences = vocabulary.select("*", *named(suffix="0L", probability=at_root, lift="0D"))
         levels = []
-        while len(levels) < max_depth:
-            extensible = Sieve.of(sequences.where(F.col("count") >= min_count))
-            if not extensible.words.any():
-                break
-            release_shuffles(spark)
-            counts = _count_sequences(texts, len(levels) + 2, extensible, min_count)
-            longer, retained = _grow(sequences, counts, discount, min_gain, store)
-            levels.append(_level(sequences, retained, head_count, is_first=not levels))
+        while sequences is not None:
+            frequent = sequences.where(F.col("count") >= min_count)
+            sieve, (occurrences,) = Sieve.of(frequent), frequent.agg(F.sum("count")).first()
+            if occurrences and len(levels) < max_depth:
+                release_shuffles(spark)
+                counts = _count_sequences(texts, len(levels) + 2, sieve, min_count, occurrences)
+                longer, retained = _grow(frequent, counts, discount, min_gain, store)
+            else:
+                nothing = named(context="0L", total="0L", backoff="1D")
+                longer, retained = None, spark.range(0).select(*nothing).limit(0)
+            levels.append(_level(sequences, retained, sieve, head_count, is_first=not levels))
             sequences = longer
-        levels.append(_level(sequences, None, head_count, is_first=not levels))
     release_shuffles(spark)
     return SuffixTree(n_tokens, n_types, levels)
 
 
-def _score_slice(rows: pa.RecordBatch, levels: Sequence[tuple[pd.DataFrame, Sieve]]) -> dict:
-    """What the heads of the levels say about each text, and by length the `rare` keys they lack.
-
-    `lift` is the log10 of how much likelier their sequences make the text than the root does.
-    """
-    words = _bounded_words(rows["text"])
-    found = {"doc_id": rows["doc_id"], "n_tokens": words.lengths - 1, "lift": 0}
+def _score_slice(
+    rows: pa.RecordBatch, levels: Sequence[tuple[pd.DataFrame, Sieve]], n_buckets: int
+) -> dict:
+    """Each text's sums over the heads of the levels, and packed rows that ask for its other keys."""
+    words, numbers = _bounded_words(rows["text"]), rows["row"].to_numpy()
+    totals, asked, endings = dict.fromkeys(_TERMS, 0), [], words.values
     for length, (head, sieve) in enumerate(levels, 1):
-        endings = _endings(words, length)
-        wanted = (words.positions >= max(1, length - 1)) & sieve.passes(endings)
+        endings = endings if length == 1 else _keys(np.roll(endings, 1), words.values)
+        wanted = words.from_position(max(1, length - 1)) & (length == 1 or sieve.passes(endings))
         keys = Ragged(endings, words.lengths).where(wanted)
         places = head.index.get_indexer(keys.values)
-        frequent = Ragged(places, keys.lengths).where(places >= 0)
-        found["lift"] += frequent.sums(head["lift"].to_numpy()[frequent.values])
-        if length == 1:
-            logs = np.log10(head["count"].to_numpy() + 1)[frequent.values]
-            found |= {"n_frequent": frequent.lengths, "frequent_logs": frequent.sums(logs)}
-        found[f"rare_{length}"] = keys.where(places < 0).to_arrow()
-    return found
-
-
-def _sums_in_tail(scored: DataFrame, length: int, tail: DataFrame) -> DataFrame:
-    """The `lift` that each `row` gets from its rare sequences; for tokens, also their counts.
-
-    Frequent sequences were looked up in the broadcast, so this join has no hot key.
+        frequent, rare = Ragged(places, keys.lengths).where(places >= 0), keys.where(places < 0)
+        for name in _TERMS if length == 1 else ["lift"]:
+            totals[name] += frequent.sums(head[name].to_numpy()[frequent.values])
+        asked.append(records_of(_ASKED, np.repeat(numbers, rare.lengths), rare.values))
+    asked = np.concatenate(asked)
+    own = {"row": numbers, **totals, "doc_id": rows["doc_id"], "n_tokens": words.lengths - 1}
+    parts = [pa.table(own), pa.table(pack(asked, asked["key"], n_buckets))]
+    both = pa.concat_tables(parts, promote_options="default")
+    return {name: both[name].combine_chunks() for name in both.column_names}
+
+
+def _pack_tails(batches: Batches, n_buckets: int) -> Batches:
+    for rows in batches:
+        listed = records_of(_LISTED, *(column.to_numpy() for column in rows.columns))
+        yield pa.record_batch(pack(listed, listed["key"], n_buckets))
+
+
+def _look_up_bucket(batches: Batches) -> Batches:
+    """Answer what texts ask of one bucket of the tails, and pass on the sums they have already."""
+    listed, tail = [], None
+    for rows in batches:
+        passing = rows.filter(rows["row"].is_valid()).select(["row", *_TERMS, "doc_id", "n_tokens"])
+        yield passing
+        if tail is None:
+            listed.append(unpack(rows["listed"], _LISTED))
+        if not len(asked := unpack(rows["records"], _ASKED)):
+            continue
+        if tail is None:
+            tail = pd.DataFrame(np.concatenate(listed)).groupby("key", sort=False).sum()
+        places = tail.index.get_indexer(asked["key"])
+        numbers, askers = pd.factorize(asked["row"][places >= 0])
+        terms = (tail[name].to_numpy()[places[places >= 0]] for name in _TERMS)
+        totals = [np.bincount(numbers, values).astype(np.float64) for values in terms]
+        unknown = pa.nulls(len(askers), pa.int64())
+        yield pa.record_batch([askers, *totals, unknown, unknown], schema=passing.schema)
+
+
+def _sums_per_text(documents: DataFrame, tree: SuffixTree) -> DataFrame:
+    """The sums of the `_TERMS` of each distinct row, with its number of `copies`.
+
+    A row goes by the hash of its id and text, which is the same however often a task is retried.
     """
-    totals = named(lift=_steady_sum("lift"))
-    if length == 1:
-        totals += named(n_rare="count(*)", logs=_steady_sum("log10(count + 1)"))
-    wanted = scored.selectExpr("row", f"explode(rare_{length}) AS key")
-    found = scratch_table(wanted.join(tail, "key").groupBy("row").agg(*totals))
-    release_shuffles(scored.sparkSession)
-    return found
+    context = documents.sparkSession.sparkContext
+    shared = context.broadcast([(level.head, level.sieve) for level in tree.levels])
+    size = sum(level.size for level in tree.levels)
+    n_buckets = max(context.defaultParallelism, 1 + 4 * size // _BUCKET_SIZE)
+    texts = documents.select(*named(doc_id="bigint(doc_id)", text=text_or_empty()))
+    asking = map_slices(
+        texts.selectExpr("*", "xxhash64(doc_id IS NULL, doc_id, text) AS row"),
+        lambda rows: _score_slice(rows, shared.value, n_buckets),
+        f"{_SUMS}, {PACKED}",
+    )
+    tails = union_all(*(level.tail for level in tree.levels))
+    listed = tails.mapInArrow(partial(_pack_tails, n_buckets=n_buckets), PACKED)
+    dealt = union_all(asking, listed.withColumnRenamed("records", "listed")).withColumn(
+        "bucket", F.expr(f"coalesce(bucket, int(pmod(row, {n_buckets})))")
+    )
+    per_copy = named(**{name: f"{_steady_sum(name)} / count(n_tokens)" for name in _TERMS})
+    own = named(doc_id="max(doc_id)", n_tokens="max(n_tokens)", copies="count(n_tokens)")
+    return map_buckets(dealt, n_buckets, _look_up_bucket, _SUMS).groupBy("row").agg(*own, *per_copy)
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -293,27 +383,17 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     probabilities: `base_score` by the root alone, and `score` by the tree. A null or blank text is
     just its end token.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast([(level.head, level.sieve) for level in tree.levels])
-    lists = [f"rare_{length}" for length in range(1, len(tree.levels) + 1)]
-    scored = scratch_table(
-        map_slices(
-            documents.select(*named(doc_id="bigint(doc_id)", text=text_or_empty())),
-            lambda rows: _score_slice(rows, shared.value),
-            "doc_id BIGINT, n_tokens BIGINT, lift DOUBLE, n_frequent BIGINT, frequent_logs DOUBLE, "
-            + ", ".join(f"{name} ARRAY<BIGINT>" for name in lists),
-        ).withColumn("row", F.monotonically_increasing_id())
-    )
-    # Level by level, so that only one shuffle of keys is on disk at a time.
-    parts = [_sums_in_tail(scored, n, level.tail) for n, level in enumerate(tree.levels, 1)]
-    totals = named(n_rare="max(n_rare)", rare_logs="max(logs)", rare_lift=_steady_sum("lift"))
-    rare = union_all(*parts).groupBy("row").agg(*totals)
-    per_token = math.log10(tree.n_tokens + tree.n_types + 1)
-    base = f"frequent_logs + coalesce(rare_logs, 0) - n_tokens * {per_token!r}D"
-    return scored.join(rare, "row", "left").selectExpr(
-        "doc_id",
-        "n_tokens",
-        "n_frequent + coalesce(n_rare, 0) AS n_known",
-        f"{base} AS base_score",
-        f"{base} + lift + coalesce(rare_lift, 0) AS score",
+    base = f"logs - n_tokens * {math.log10(tree.n_tokens + tree.n_types + 1)!r}D"
+    # Copies are restored in two steps, so that no list of them gets long.
+    return (
+        _sums_per_text(documents, tree)
+        .selectExpr("*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_LIST})) AS restored")
+        .selectExpr("*", f"explode(sequence(1L, least(copies - restored, {_COPIES_PER_LIST})))")
+        .selectExpr(
+            "doc_id",
+            "n_tokens",
+            "bigint(rint(n_known)) AS n_known",
+            f"{base} AS base_score",
+            f"{base} + lift AS score",
+        )
     )

@@ -16,6 +16,7 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,13 @@ class Ragged:
         """The place of each value in its row, from 0."""
         return np.arange(len(self.values)) - np.repeat(self.offsets[:-1], self.lengths)
 
+    def from_position(self, first: int) -> np.ndarray:
+        """Whether each value's place in its row is `first` or later."""
+        is_late = np.ones(len(self.values), bool)
+        for position in range(first):
+            is_late[self.offsets[:-1][self.lengths > position] + position] = False
+        return is_late
+
     def lists(self) -> list[np.ndarray]:
         return [self.values[start:end] for start, end in pairwise(self.offsets.tolist())]
 
@@ -134,6 +142,41 @@ def hash_words(texts: pa.Array) -> Ragged:
     return Ragged(hash_spellings(spellings)[words.values], words.lengths)
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit numbers in place, with the finaliser of SplitMix64."""
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(multiplier)
+    values ^= values >> 31
+    return values
+
+
+def hash_marked_words(texts: pa.Array) -> Ragged:
+    """Like `hash_words` but with other hashes, and with one marker before and after each text.
+
+    It reads words of ordinary length as a few 64-bit numbers, which is faster for repeated passes.
+    The marker is the hash of a byte that valid UTF-8 never has.
+    """
+    marked = [b" \xff %b \xff" % text for text in texts.cast(pa.binary()).to_pylist()]
+    whole = b"".join([*marked, b" " * 8]).lower()
+    is_space = np.frombuffer(whole.translate(_byte_class(SPACE.encode())), bool)
+    edges = np.flatnonzero(is_space[:-1] != is_space[1:])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes_at = np.ndarray(len(whole) - 7, "<u8", whole, strides=(1,))
+
+    def chunks(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return eight_bytes_at[starts] & _FIRST_BYTES.take(sizes, mode="clip")
+
+    hashes = _mixed(chunks(starts, sizes) + sizes.view(np.uint64) * _ODD_MULTIPLIER)
+    longer = np.flatnonzero(sizes > 8)
+    for done in (8, 16):
+        hashes[longer] = _mixed(hashes[longer] + chunks(starts[longer] + done, sizes[longer] - done))
+        longer = longer[sizes[longer] > done + 8]
+    for word in longer.tolist():
+        hashes[word] = xxh3_64_intdigest(whole[starts[word] : starts[word] + sizes[word]])
+    return Ragged(hashes, np.diff(starts.searchsorted(np.cumsum([0, *map(len, marked)]))))
+
+
 def extend(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The hashes of word sequences after one more word each."""
     return sequences * _ODD_MULTIPLIER + words

@@ -3,8 +3,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowtally.llm import tasks
-from flowtally.llm.words import shingle_sets
-from tests.llm.support import corpus, shingles_of
+from flowtally.llm.words import hash_marked_words, shingle_sets
+from tests.llm.support import ODD_TEXTS, corpus, shingles_of, words_of
 
 TEXTS = st.lists(st.text("aAbÉé \t\n\x0b\x1c\u00a0", max_size=30), min_size=1, max_size=6)
 
@@ -30,3 +30,13 @@ def test_the_memo_stays_bounded(monkeypatch):
     memo = tasks.WordMemo(len)
     assert [memo["x" * size] for size in range(60)] == list(range(60))
     assert len(memo) <= 3
+
+
+def test_marked_words_hash_alike_exactly_if_they_are_spelled_alike():
+    spellings = ["x" * size + end for size in range(30) for end in ("a", "A", "b", "\x00", "é")]
+    texts = [*(text or "" for text in ODD_TEXTS), " ".join(spellings)]
+    hashed = hash_marked_words(pa.array(texts))
+    words = [[None, *words_of(text), None] for text in texts]
+    assert list(hashed.lengths) == list(map(len, words))
+    pairs = set(zip(sum(words, []), hashed.values.tolist()))
+    assert len(pairs) == len(dict(pairs)) == len(set(hashed.values))
