@@ -35,6 +35,28 @@ def unpack(blobs: pa.Array, kind: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(blobs.drop_null().to_pylist()), kind)
 
 
+class Tally:
+    """Takes records of some kind and `merge`s them whenever `limit` more have come.
+
+    It thus holds little more than the distinct records, however often a hot one recurs.
+    """
+
+    def __init__(self, kind: np.dtype, merge: Callable[[np.ndarray], np.ndarray], limit: int):
+        self._kind, self._merge, self._limit = kind, merge, limit
+        self._parts, self._pending = [np.empty(0, kind)], 0
+
+    def add(self, blobs: pa.Array) -> None:
+        self._parts.append(unpack(blobs, self._kind))
+        self._pending += len(self._parts[-1])
+        if self._pending > self._limit:
+            self.merged()
+
+    def merged(self) -> np.ndarray:
+        records, self._parts = np.frombuffer(b"".join(self._parts), self._kind), []
+        self._parts, self._pending = [self._merge(records)], 0
+        return self._parts[0]
+
+
 def map_buckets(
     rows: DataFrame, n_buckets: int, function: Callable[[Batches], Batches], schema: str
 ) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import is_in, named, sums
-from flowtally.llm.packing import PACKED, Batches, map_buckets, pack, records_of, unpack
+from flowtally.llm.packing import PACKED, Batches, Tally, map_buckets, pack, records_of, unpack
 from flowtally.llm.sieve import Sieve
 from flowtally.llm.tasks import map_slices, text_or_empty
 from flowtally.llm.words import Ragged, hash_marked_words
@@ -45,6 +45,9 @@ _ASKED = np.dtype([("row", np.int64), ("key", np.int64)])
 # What each occurrence of a listed sequence adds to the sums that a text's scores are made of.
 _TERMS = ("n_known", "logs", "lift")
 _LISTED = np.dtype([("key", np.int64), *((name, np.float64) for name in _TERMS)])
+# Partial sums go back to their text as whole multiples of a unit, which add up alike in any order.
+_ANSWERED = np.dtype([(name, np.int64) for name in ("row", *_TERMS)])
+_UNIT = 2**-32
 _SUMS = "row BIGINT, n_known DOUBLE, logs DOUBLE, lift DOUBLE, doc_id BIGINT, n_tokens BIGINT"
 
 
@@ -137,18 +140,13 @@ def _count_slice(rows: pa.RecordBatch, length: int, shorter: Sieve, n_buckets: i
 
 
 def _count_bucket(batches: Batches, min_count: int) -> Batches:
-    """Partial counts are added up whenever a bucket's worth has come, so no hot sequence piles up."""
+    def add_up(records: np.ndarray) -> np.ndarray:
+        return _added_up(*(records[name] for name in _COUNTED.names))
 
-    def merged(parts: list[np.ndarray]) -> np.ndarray:
-        fields = (np.concatenate([part[name] for part in parts]) for name in _COUNTED.names)
-        return _added_up(*fields)
-
-    parts, pending = [np.empty(0, _COUNTED)], 0
+    tally = Tally(_COUNTED, add_up, _BUCKET_SIZE)
     for rows in batches:
-        parts.append(unpack(rows["records"], _COUNTED))
-        if (pending := pending + len(parts[-1])) > _BUCKET_SIZE:
-            parts, pending = [merged(parts)], 0
-    counted = merged(parts)
+        tally.add(rows["records"])
+    counted = tally.merged()
     listed = counted[counted["count"] >= min_count]
     yield pa.record_batch({name: listed[name] for name in _COUNTED.names})
 
@@ -303,6 +301,16 @@ def train_suffix_tree(
     return SuffixTree(n_tokens, n_types, levels)
 
 
+def _beside(text_sums: pa.RecordBatch, packed: dict) -> dict:
+    """Rows of `_SUMS` and `PACKED` rows as one set of columns."""
+    both = pa.concat_tables([pa.table(text_sums), pa.table(packed)], promote_options="default")
+    return {name: both[name].combine_chunks() for name in both.column_names}
+
+
+def _text_sums(rows: pa.RecordBatch) -> pa.RecordBatch:
+    return rows.select(["row", *_TERMS, "doc_id", "n_tokens"]).filter(rows["row"].is_valid())
+
+
 def _score_slice(
     rows: pa.RecordBatch, levels: Sequence[tuple[pd.DataFrame, Sieve]], n_buckets: int
 ) -> dict:
@@ -320,9 +328,7 @@ def _score_slice(
         asked.append(records_of(_ASKED, np.repeat(numbers, rare.lengths), rare.values))
     asked = np.concatenate(asked)
     own = {"row": numbers, **totals, "doc_id": rows["doc_id"], "n_tokens": words.lengths - 1}
-    parts = [pa.table(own), pa.table(pack(asked, asked["key"], n_buckets))]
-    both = pa.concat_tables(parts, promote_options="default")
-    return {name: both[name].combine_chunks() for name in both.column_names}
+    return _beside(pa.record_batch(own), pack(asked, asked["key"], n_buckets))
 
 
 def _pack_tails(batches: Batches, n_buckets: int) -> Batches:
@@ -331,24 +337,38 @@ def _pack_tails(batches: Batches, n_buckets: int) -> Batches:
         yield pa.record_batch(pack(listed, listed["key"], n_buckets))
 
 
-def _look_up_bucket(batches: Batches) -> Batches:
+def _look_up_bucket(batches: Batches, n_buckets: int) -> Batches:
     """Answer what texts ask of one bucket of the tails, and pass on the sums they have already."""
     listed, tail = [], None
     for rows in batches:
-        passing = rows.filter(rows["row"].is_valid()).select(["row", *_TERMS, "doc_id", "n_tokens"])
-        yield passing
+        asked, answers = unpack(rows["records"], _ASKED), np.empty(0, _ANSWERED)
         if tail is None:
             listed.append(unpack(rows["listed"], _LISTED))
-        if not len(asked := unpack(rows["records"], _ASKED)):
-            continue
-        if tail is None:
-            tail = pd.DataFrame(np.concatenate(listed)).groupby("key", sort=False).sum()
-        places = tail.index.get_indexer(asked["key"])
-        numbers, askers = pd.factorize(asked["row"][places >= 0])
-        terms = (tail[name].to_numpy()[places[places >= 0]] for name in _TERMS)
-        totals = [np.bincount(numbers, values).astype(np.float64) for values in terms]
-        unknown = pa.nulls(len(askers), pa.int64())
-        yield pa.record_batch([askers, *totals, unknown, unknown], schema=passing.schema)
+        if len(asked):
+            if tail is None:
+                tail = pd.DataFrame(np.concatenate(listed)).groupby("key", sort=False).sum()
+            places = tail.index.get_indexer(asked["key"])
+            numbers, askers = pd.factorize(asked["row"][places >= 0])
+            terms = (tail[name].to_numpy()[places[places >= 0]] for name in _TERMS)
+            units = (np.bincount(numbers, np.rint(values / _UNIT)) for values in terms)
+            answers = records_of(_ANSWERED, askers, *units)
+        yield pa.record_batch(_beside(_text_sums(rows), pack(answers, answers["row"], n_buckets)))
+
+
+def _add_up_answers(batches: Batches) -> Batches:
+    """Turn all answers to a text into one more row of its sums."""
+
+    def add_up(answers: np.ndarray) -> np.ndarray:
+        return np.asarray(pd.DataFrame(answers).groupby("row", sort=False).sum().to_records())
+
+    tally = Tally(_ANSWERED, add_up, _BUCKET_SIZE // 4)
+    for rows in batches:
+        tally.add(rows["records"])
+        yield _text_sums(rows)
+    answers = tally.merged()
+    totals = {name: answers[name] * _UNIT for name in _TERMS}
+    unknown = dict.fromkeys(("doc_id", "n_tokens"), pa.nulls(len(answers), pa.int64()))
+    yield pa.record_batch({"row": answers["row"], **totals, **unknown})
 
 
 def _sums_per_text(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -358,7 +378,7 @@ def _sums_per_text(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     """
     context = documents.sparkSession.sparkContext
     shared = context.broadcast([(level.head, level.sieve) for level in tree.levels])
-    size = sum(level.size for level in tree.levels)
+    size = max(sum(level.size for level in tree.levels), documents.count())
     n_buckets = max(context.defaultParallelism, 1 + 4 * size // _BUCKET_SIZE)
     texts = documents.select(*named(doc_id="bigint(doc_id)", text=text_or_empty()))
     asking = map_slices(
@@ -373,7 +393,10 @@ def _sums_per_text(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     )
     per_copy = named(**{name: f"{_steady_sum(name)} / count(n_tokens)" for name in _TERMS})
     own = named(doc_id="max(doc_id)", n_tokens="max(n_tokens)", copies="count(n_tokens)")
-    return map_buckets(dealt, n_buckets, _look_up_bucket, _SUMS).groupBy("row").agg(*own, *per_copy)
+    look_up = partial(_look_up_bucket, n_buckets=n_buckets)
+    answered = map_buckets(dealt, n_buckets, look_up, f"{_SUMS}, {PACKED}")
+    parts = map_buckets(answered, n_buckets, _add_up_answers, _SUMS)
+    return parts.groupBy("row").agg(*own, *per_copy)
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
