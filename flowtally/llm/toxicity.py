@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named
-from flowtally.llm.tasks import sliced_udf, text_or_empty
+from flowtally.llm.tasks import sliced_udf, text_or_empty, unused_name
 from flowtally.llm.words import Ragged, extend, hash_spellings, split_words
 from flowtally.sources.scratch import Metrics, scratch_table_with
 
@@ -111,8 +111,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: pa.Array) -> pa.Array:
-        weighted = _places(self.features.of(texts), self.hashes)
-        return pa.array(_sigmoid(self.bias + weighted.sums(self.weights[weighted.values])))
+        present = self.features.of(texts)
+        weighted = _places(present, self.hashes)
+        scores = _sigmoid(self.bias + weighted.sums(self.weights[weighted.values]))
+        return pa.array(np.where(present.lengths > 0, scores, 0.0))
 
 
 def _feature_evidence(sample: DataFrame, sizes: Metrics, min_documents: int) -> pd.Series:
@@ -200,7 +202,7 @@ def train_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
     """Add the probability that each whole `text` is toxic, replacing any column named `output`.
 
-    Every row is scored on its own. A null or empty text gets the score of the bias alone.
+    Every row is scored on its own. A text without words, or a null one, scores 0 under any model.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
@@ -212,5 +214,5 @@ def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that score below `threshold`, with their columns unchanged."""
-    unused = "_" * (1 + max(map(len, documents.columns)))
+    unused = unused_name(documents)
     return score_toxicity(documents, model, unused).where(F.col(unused) < threshold).drop(unused)

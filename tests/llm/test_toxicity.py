@@ -1,16 +1,18 @@
 """The words that stand for abuse here are made up for the tests."""
 
 import math
+import string
 import zlib
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from flowtally.llm import queries
 from flowtally.llm.toxicity import Features, Ftrl, drop_toxic, score_toxicity, train_toxicity
-from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes, words_of
 from tests.support import assert_rows
 
 
@@ -81,14 +83,42 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
 
 
 def test_odd_rows_are_scored_and_kept_unchanged(spark, model):
-    null, empty, *others = scores(spark, model, ODD_TEXTS)
-    assert null == empty == pytest.approx(1 / (1 + math.exp(-model.bias)))
+    null, empty, blank, *others = scores(spark, model, ODD_TEXTS)
+    assert null == empty == blank == 0
     assert all(0 < score < 0.3 for score in others)
     clean = [(None, "fine"), (1, "twice"), (1, "twice"), *enumerate(ODD_TEXTS)]
     kept = drop_toxic(corpus(spark, [*clean, (5, "grawlix")]), model)
     assert_rows(kept, corpus(spark, clean).collect())
 
 
+def test_texts_without_words_stay_even_if_the_bias_is_toxic(spark):
+    random = Random(5)
+    texts = [f"{prose(random, 9, 10**6)} {'please' * (n % 2)}" for n in range(200)]
+    texts[1] += " " + prose(random, 200_000, 10**6)
+    labels = labelled(spark, [(n, 1 - n % 2) for n in range(200)])
+    trained = train_toxicity(corpus(spark, enumerate(texts)), labels)
+    assert trained.bias > 1
+    kept = drop_toxic(corpus(spark, enumerate([None, "", " ?! ", "unheard of"])), trained)
+    assert_rows(kept.select("doc_id"), [(0,), (1,), (2,)])
+
+
+def test_features_and_scores_equal_brute_force(spark, model):
+    texts = ["What a GRAWLIX!", "you, utter snurf", "snurf", "la " * 9, prose(Random(6), 300, 300)]
+    weights = dict(zip(model.hashes.to_numpy().view(np.uint32).tolist(), model.weights))
+    expected = []
+    for text in texts:
+        words = [word.strip(string.punctuation) for word in words_of(text)]
+        hashes = [xxh3_64_intdigest(word.encode()) for word in words]
+        found = {*hashes, *(xxh3_64_intdigest(word[:6].encode()) for word in words)}
+        for gap in (1, 2, 3):
+            pairs = zip(hashes, hashes[gap:])
+            found |= {((a + gap) * 0x9E3779B97F4A7C15 + b) % 2**64 for a, b in pairs}
+        found = {value >> 32 for value in found}
+        assert set(Features().of(pa.array([text])).values.view(np.uint32).tolist()) == found
+        expected.append(1 / (1 + math.exp(-model.bias - sum(weights.get(n, 0) for n in found))))
+    assert scores(spark, model, texts) == pytest.approx(expected)
+
+
 def test_without_examples_nothing_is_toxic(spark):
     untrained = train_toxicity(corpus(spark, []), labelled(spark, []))
     assert scores(spark, untrained, ["grawlix", None]) == [0, 0]
