@@ -24,35 +24,43 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _retain(hashes: Column, fraction: float) -> Column:
-    """The sorted, distinct hashes in the lowest `fraction` of the range, or else the least one."""
+    """The sorted, distinct hashes in the lowest `fraction` of the range."""
     if not 0 < fraction <= 1:
         raise ValueError("the fraction must be in (0, 1]")
     cutoff = int(fraction * 2**63) - 1
+    return F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= cutoff)))
 
-    def lowest(every: Column) -> Column:
-        limit = F.greatest(F.lit(cutoff), F.array_min(every))
-        return _with(limit, lambda top: F.filter(every, lambda value: value <= top))
 
-    return F.sort_array(F.array_distinct(_with(hashes, lowest)))
+def _word_hashes(text: str | Column) -> Column:
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _sketch_of(words: Column, fraction: float, width: int) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+    hashes = F.transform(
+        starts, lambda start: F.xxhash64(F.slice(words, start, width)).bitwiseAND(_LARGEST_HASH)
+    )
+    return _retain(F.when(F.size(words) > 0, hashes).otherwise(words), fraction)
 
 
 def sketch(text: str | Column, fraction: float = FRACTION, width: int = 5) -> Column:
-    """The sketch of a whole text: sorted hashes of its lower-cased runs of `width` words.
+    """The sketch of a whole text: the low hashes of its lower-cased runs of `width` words, sorted.
 
-    Fewer words are one shingle. A text too short to have a hash in the fraction keeps its least
-    hash, so that short texts still differ. A null or blank text has an empty sketch.
+    Fewer words are one shingle, and a null or blank text has none. The sketch of a short text may
+    well be empty, and is then no evidence of anything.
     """
+    return _with(_word_hashes(text), lambda words: _sketch_of(words, fraction, width))
 
-    def hash_shingles(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        hashes = F.transform(
-            starts, lambda start: F.xxhash64(F.slice(words, start, width)).bitwiseAND(_LARGEST_HASH)
-        )
-        return F.when(F.size(words) > 0, hashes).otherwise(words)
 
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
-    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return _retain(_with(word_hashes, hash_shingles), fraction)
+def fingerprint(text: str | Column, fraction: float = FRACTION, width: int = 5) -> Column:
+    """A text's `sketch`, and a `digest` of all its words that also tells short texts apart."""
+
+    def both(words: Column) -> Column:
+        low_hashes = _sketch_of(words, fraction, width)
+        return F.struct(F.xxhash64(words).alias("digest"), low_hashes.alias("sketch"))
+
+    return _with(_word_hashes(text), both)
 
 
 def with_sketch(
@@ -68,21 +76,23 @@ def merge(left: str | Column, right: str | Column, fraction: float = FRACTION) -
 
 
 def containment(part: str | Column, whole: str | Column) -> Column:
-    """The estimated share of one text's shingles that another has, from their sketches.
-
-    An empty sketch lies wholly in another empty one and not at all in any other.
-    """
-    share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
-    return F.coalesce(share, (F.size(whole) == 0).cast("double"))
+    """The estimated share of one text's shingles that another has; null if its sketch is empty."""
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
 def resemblance(left: str | Column, right: str | Column) -> Column:
-    """The estimated Jaccard similarity of two texts, from their sketches; 1 if both are empty."""
-    shared, every = F.array_intersect(left, right), F.array_union(left, right)
-    return F.coalesce(F.try_divide(F.size(shared), F.size(every)), F.lit(1.0))
+    """The estimated Jaccard similarity of two texts; null if both their sketches are empty."""
+    return F.try_divide(F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right)))
+
+
+def likeness(part: Column, whole: Column) -> Column:
+    """For two fingerprints: 1 for the same words, else `containment`, or 0 without evidence."""
+    estimate = F.coalesce(containment(part.sketch, whole.sketch), F.lit(0.0))
+    return F.when(part.digest == whole.digest, 1.0).otherwise(estimate)
 
 
-def as_text(hashes: str | Column) -> Column:
-    """A sketch as a string, with 16 hexadecimal digits for each hash."""
+def as_text(fingerprint: Column) -> Column:
+    """A fingerprint as a string: 16 hexadecimal digits for the digest, and then for each hash."""
+    hashes = F.array_prepend(fingerprint.sketch, fingerprint.digest)
     digits = F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0"))
     return F.lower(F.array_join(digits, ""))

@@ -3,7 +3,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from flowtally.llm.fingerprints import as_text, containment, merge, resemblance, sketch, with_sketch
+from flowtally.llm.fingerprints import (
+    as_text,
+    containment,
+    fingerprint,
+    likeness,
+    merge,
+    resemblance,
+    sketch,
+    with_sketch,
+)
 from tests.llm.support import ODD_TEXTS, corpus, edited, prose, shingles_of
 from tests.support import plan_of
 
@@ -24,8 +33,9 @@ def test_keeping_every_hash_gives_the_exact_measures(spark):
 
 
 def test_a_sketch_is_exactly_the_hashes_below_the_fraction(spark):
-    ((every, kept),) = compare(spark, [(prose(Random(10), 4000), "")], sketch("a", 1), sketch("a"))
-    assert kept == [value for value in every if value < 2**63 / 8]
+    texts = [(prose(Random(length), length), "") for length in (*range(1, 20), 4000)]
+    for every, kept in compare(spark, texts, sketch("a", 1), sketch("a")):
+        assert kept == [value for value in every if value < 2**63 / 8]
     assert len(kept) == pytest.approx(500, rel=0.2)
 
 
@@ -53,16 +63,22 @@ def test_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
 
 def test_odd_rows(spark):
     rows = with_sketch(corpus(spark, [(None, text) for text in ODD_TEXTS * 2]))
-    printed = [row[0] for row in rows.select(as_text("sketch")).collect()]
+    printed = [row[0] for row in rows.select(as_text(fingerprint("text"))).collect()]
     assert printed[: len(ODD_TEXTS)] == printed[len(ODD_TEXTS) :]
-    assert [len(text) for text in printed[:6]] == [0, 0, 0, 16, 16, 16]
-    assert printed[3] != printed[4] == printed[5]
+    assert printed[0] == printed[1] == printed[2] != printed[3] != printed[4] == printed[5]
+    assert [len(text) // 16 - 1 for text in printed] == [len(row.sketch) for row in rows.collect()]
     assert "EvalPython" not in plan_of(rows)
     assert with_sketch(corpus(spark, [])).collect() == []
 
 
 def test_empty_texts_are_alike_and_unlike_any_other(spark):
-    a, b = sketch("a"), sketch("b")
-    pairs = [(None, " "), ("", "x"), ("x", "")]
-    found = compare(spark, pairs, containment(a, b), resemblance(a, b))
-    assert found == [(1, 1), (0, 0), (0, 0)]
+    pairs = [(None, " "), ("", "x"), ("x", ""), ("x", "X "), ("x", "y")]
+    found = compare(spark, pairs, likeness(fingerprint("a"), fingerprint("b")))
+    assert found == [(1,), (0,), (0,), (1,), (0,)]
+
+
+def test_a_short_quote_is_either_found_or_without_evidence(spark):
+    words = prose(Random(12), 1000).split()
+    pairs = [(" ".join(words[start : start + 10]), " ".join(words)) for start in range(0, 990, 10)]
+    found = compare(spark, pairs, containment(sketch("a"), sketch("b")))
+    assert {share for (share,) in found} == {1, None}
