@@ -63,7 +63,7 @@ def fit_crf(
     labels: Sequence[Sequence[bool]],
     *,
     l2: float = 0.3,
-    transition_l2: float = 30.0,
+    transition_l2: float = 300.0,
     iterations: int = 150,
     rate: float = 0.3,
 ) -> ChainCrf:

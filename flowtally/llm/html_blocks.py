@@ -1,9 +1,9 @@
-"""Cut a page into leaf blocks, the runs of text between block elements, and describe them."""
+"""Cut a page into leaf blocks, the runs of text between block elements, with their ancestors."""
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from functools import lru_cache
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ def _names(text: str) -> frozenset[str]:
 
 
 # Kinds of HTML elements: those that start a block, have no content, or are never read as prose.
-_BLOCK_TAGS = _names("""
+BLOCK_TAGS = _names("""
     address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav
     ol p pre section summary table tbody td tfoot th thead tr ul""")
@@ -31,20 +31,6 @@ _IMPLIED_ENDS = {
     "tr": (_names("tr"), _names("table")),
 }
 
-# Tag names, and words in `class`, `id` and `role`, by the part of a page that they suggest.
-_REGION_WORDS = {
-    "comments": "comment comments discussion disqus replies reply respond",
-    "advert": "ad ads adsense advert advertisement advertising promo sponsor sponsored",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice paywall popup",
-    "form": "form login newsletter search signup subscribe",
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar",
-    "sidebar": "aside complementary rail recommended related share side sidebar social widget",
-    "footer": "contentinfo copyright foot footer legal",
-    "header": "banner header masthead topbar",
-    "content": "article content entry main post story",
-}
-_REGIONS = {region: _names(words) for region, words in _REGION_WORDS.items()}
-
 # Markup that is never closed runs to the end of the page, so no part of a page is scanned twice.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -61,36 +47,31 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-class Ancestry(NamedTuple):
-    """What the open elements say about the text within them."""
+@dataclass(frozen=True, slots=True, eq=False)
+class Element:
+    """An element, with the words of its `class`, `role` and `id` as `names`."""
 
-    tags: frozenset[str] = frozenset()
-    regions: frozenset[str] = frozenset()
-    block: str = "body"
-    region: str = ""
+    tag: str = ""
+    names: tuple[str, ...] = ()
+    parent: "Element | None" = None
     is_link: bool = False
     is_unread: bool = False
 
 
 class Block(NamedTuple):
+    """`element` is the innermost one around the block's longest piece of text."""
+
     text: str
-    ancestry: Ancestry
+    element: Element
     link_share: float
 
 
-@lru_cache(maxsize=4096)
-def _descend(outer: Ancestry, tag: str, names: str, is_hidden: bool) -> Ancestry:
-    # Names on the root describe the whole page, as in "has-sidebar".
-    words = {tag} if tag in ("html", "body") else {tag, *map(str.lower, _NAME_WORD.findall(names))}
-    regions = [region for region, known in _REGIONS.items() if words & known]
-    return Ancestry(
-        outer.tags | ({tag} & _BLOCK_TAGS),
-        outer.regions.union(regions),
-        tag if tag in _BLOCK_TAGS else outer.block,
-        regions[0] if regions else outer.region,
-        tag == "a" or outer.is_link,
-        tag in _UNREAD_TAGS or is_hidden or outer.is_unread,
-    )
+def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
+    """An element's names, and whether it is hidden."""
+    given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(filter(None, map(given.get, ("class", "role", "id"))))
+    is_hidden = "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style", "")))
+    return tuple(map(str.lower, _NAME_WORD.findall(names))), is_hidden
 
 
 class _BlockReader:
@@ -98,12 +79,12 @@ class _BlockReader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open = [("", Ancestry())]
+        self._open = [Element()]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        self._run: list[tuple[str, Ancestry]] = []
+        self._run: list[tuple[str, Element]] = []
 
     def start_tag(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCK_TAGS:
+        if tag in BLOCK_TAGS:
             self.end_block()
             self._close(self._innermost(["p"]))
             ended, limits = _IMPLIED_ENDS.get(tag, ((), ()))
@@ -113,29 +94,28 @@ class _BlockReader:
             self.add_text(" ")
         if tag in _VOID_TAGS or tag in _UNREAD_TAGS and attributes.endswith("/"):
             return
-        given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-        names = " ".join(filter(None, map(given.get, ("class", "id", "role"))))
-        is_hidden = "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style", "")))
+        (names, is_hidden), outer = _read_attributes(attributes), self._open[-1]
+        is_unread = tag in _UNREAD_TAGS or is_hidden or outer.is_unread
         self._depths[tag].append(len(self._open))
-        self._open.append((tag, _descend(self._open[-1][1], tag, names, is_hidden)))
+        self._open.append(Element(tag, names, outer, tag == "a" or outer.is_link, is_unread))
 
     def end_tag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
+        if tag in BLOCK_TAGS:
             self.end_block()
         self._close(self._innermost([tag]))
 
     def add_text(self, source: str) -> None:
-        ancestry = self._open[-1][1]
-        if source and not ancestry.is_unread:
-            self._run.append((unescape(_ENDLESS_REFERENCE.sub("\ufffd", source)), ancestry))
+        element = self._open[-1]
+        if source and not element.is_unread:
+            self._run.append((unescape(_ENDLESS_REFERENCE.sub("\ufffd", source)), element))
 
     def end_block(self) -> None:
         run, self._run = self._run, []
-        if visible := [(len(data), ancestry) for data, ancestry in run if data.strip()]:
+        if visible := [(len(data), element) for data, element in run if data.strip()]:
             text = " ".join("".join(data for data, _ in run).split())
-            linked = sum(size for size, ancestry in visible if ancestry.is_link)
-            _, ancestry = max(visible, key=lambda piece: piece[0])
-            self.blocks.append(Block(text, ancestry, linked / sum(size for size, _ in visible)))
+            linked = sum(size for size, element in visible if element.is_link)
+            _, element = max(visible, key=lambda piece: piece[0])
+            self.blocks.append(Block(text, element, linked / sum(size for size, _ in visible)))
 
     def _innermost(self, tags: Iterable[str]) -> int:
         """The depth of the innermost open element with one of these tags, or 0."""
@@ -143,7 +123,7 @@ class _BlockReader:
 
     def _close(self, depth: int) -> None:
         while 0 < depth < len(self._open):
-            self._depths[self._open.pop()[0]].pop()
+            self._depths[self._open.pop().tag].pop()
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -159,37 +139,3 @@ def leaf_blocks(html: str) -> list[Block]:
     reader.add_text(html[position:])
     reader.end_block()
     return reader.blocks
-
-
-@lru_cache(maxsize=4096)
-def _ancestry_features(ancestry: Ancestry, has_content: bool, has_article: bool) -> tuple[str, ...]:
-    in_content = "content" in ancestry.regions
-    is_outside = has_content and not in_content or has_article and "article" not in ancestry.tags
-    place = "outside" if is_outside else "inside" if in_content else "unknown"
-    return (
-        f"block={ancestry.block}",
-        f"nearest={ancestry.region}",
-        f"place={place if ancestry.regions <= {'content'} else 'marked'}",
-        *(f"tag={tag}" for tag in sorted(ancestry.tags - {"html", "body"})),
-        *(f"region={region}" for region in sorted(ancestry.regions)),
-        *(f"region={region},{in_content}" for region in sorted(ancestry.regions)),
-    )
-
-
-def block_features(blocks: list[Block]) -> list[tuple[str, ...]]:
-    """The features of each block of one page: its ancestors, and the look of its text."""
-    # Lying outside the marked content only means something on a page that marks its content.
-    marked = {block.ancestry.tags for block in blocks if block.ancestry.regions == {"content"}}
-    has_article = any("article" in tags for tags in marked)
-    return [
-        (
-            *_ancestry_features(ancestry, bool(marked), has_article),
-            f"length={min(len(text).bit_length() // 2, 5)}",
-            f"links={round(3 * link_share)}",
-            f"linked={link_share > 0.5},{ancestry.block}",
-            f"linked={link_share > 0.5},in {ancestry.region}",
-            f"sentence={text[-1] in '.!?…。'}",
-            f"copyright={'©' in text}",
-        )
-        for text, ancestry, link_share in blocks
-    ]

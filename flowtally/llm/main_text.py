@@ -1,5 +1,6 @@
 """Extract the main text of web pages with a conditional random field over their leaf blocks."""
 
+from collections import Counter
 from difflib import SequenceMatcher
 from itertools import compress
 
@@ -8,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import named
-from flowtally.llm.crf import ChainCrf, fit_crf
-from flowtally.llm.html_blocks import block_features, leaf_blocks
+from flowtally.llm.block_features import block_features
+from flowtally.llm.crf import Chain, ChainCrf, fit_crf
+from flowtally.llm.html_blocks import leaf_blocks
 from flowtally.llm.tasks import map_slices, sliced_udf, text_or_empty
 
 
@@ -34,11 +36,20 @@ def _examples(pages: pa.RecordBatch) -> dict:
     }
 
 
-def train_extractor(labelled_pages: DataFrame, max_pages: int = 2_000) -> ChainCrf:
+def _common_features(chains: list[Chain], min_pages: int) -> list[Chain]:
+    pages = Counter(name for chain in chains for name in set().union(*chain))
+    common = {name for name, count in pages.items() if count >= min(min_pages, len(chains))}
+    return [[[name for name in item if name in common] for item in chain] for chain in chains]
+
+
+def train_extractor(
+    labelled_pages: DataFrame, max_pages: int = 2_000, min_pages: int = 3
+) -> ChainCrf:
     """Fit a model to at most `max_pages` whole pages, chosen by a hash of their `html`.
 
     A page's `main_text` has a line for each block to keep, as `extract_main_text` would give it.
     Rows in which either is null are ignored. Without any, the model extracts nothing.
+    A feature must occur on `min_pages` pages, so that no single page's class names are memorised.
     """
     sample = (
         labelled_pages.where("html IS NOT NULL AND main_text IS NOT NULL")
@@ -48,7 +59,8 @@ def train_extractor(labelled_pages: DataFrame, max_pages: int = 2_000) -> ChainC
     )
     schema = "chain ARRAY<ARRAY<STRING>>, labels ARRAY<BOOLEAN>"
     examples = map_slices(sample, _examples, schema).toArrow()
-    return fit_crf(examples["chain"].to_pylist(), examples["labels"].to_pylist())
+    chains = _common_features(examples["chain"].to_pylist(), min_pages)
+    return fit_crf(chains, examples["labels"].to_pylist())
 
 
 def main_text(html: str, model: ChainCrf) -> str:

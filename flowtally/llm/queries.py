@@ -7,10 +7,13 @@ from flowtally.functions.columns import named
 from flowtally.llm import toxicity
 from flowtally.llm.byte_bpe import ByteBpe, encode_and_decode
 from flowtally.llm.collocations import phrase_graph, rank_collocations
+from flowtally.llm.crf import ChainCrf
 from flowtally.llm.decontamination import find_contamination
 from flowtally.llm.jaccard import similarity_components
+from flowtally.llm.main_text import extract_main_text, train_extractor
 from flowtally.llm.mixing import Mix, cycling_weights, plan_mix
 from flowtally.llm.neighbours import nearest_neighbours
+from flowtally.llm.page_layouts import labelled_pages
 from flowtally.llm.suffix_tree import score_texts, train_suffix_tree
 from flowtally.llm.token_counts import TokenCounter, count_tokens
 from flowtally.llm.url_filter import Rule, judge_urls
@@ -50,6 +53,11 @@ def standard_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -
     return ByteBpe.from_rank_file(read_vocabulary(spark, "byte_bpe_50k.tiktoken", tokenizer_dir))
 
 
+def standard_extractor(spark: SparkSession, layouts: int = 2_000) -> ChainCrf:
+    """A model of main text, learned from so many made-up pages, for want of labelled ones."""
+    return train_extractor(labelled_pages(spark, layouts), max_pages=layouts)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and whether its label was held out."""
     documents = read_table(spark, data_dir, "documents")
@@ -107,6 +115,12 @@ def token_digests(
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as `text`, a block to a line; empty if it has none or no HTML."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"), standard_extractor(spark))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it exceeds `CONTEXT_LENGTH`."""
     counter = TokenCounter.from_json(read_vocabulary(spark, "word_bpe_49k.json", tokenizer_dir))

@@ -1,17 +1,22 @@
 """The pages here, with their adverts and reader comments, are made up for the tests."""
 
 import math
+import re
+from html import unescape
 from itertools import pairwise, product
 from random import Random
 
 import numpy as np
 import pytest
 
+from flowtally.llm import page_layouts, queries
+from flowtally.llm.block_features import block_features
 from flowtally.llm.crf import ChainCrf, expectations
 from flowtally.llm.html_blocks import leaf_blocks
 from flowtally.llm.main_text import extract_main_text, main_text, train_extractor
 from flowtally.llm.words import Ragged
 from tests.llm.support import prose, with_clashes
+from tests.llm.written_pages import PAGES
 from tests.support import assert_rows
 
 CLUTTER = [
@@ -41,7 +46,7 @@ def pages(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(18)
-    odd = [(None, "x"), ("<p>x", None), ("", "")]
+    odd = [(None, "x"), ("<p>x", None), ("", ""), (f"<p>{'long ' * 99_999}line", "")]
     return train_extractor(pages(spark, [labelled_page(random) for _ in range(150)] + odd))
 
 
@@ -101,3 +106,77 @@ def test_odd_rows(spark, model):
 def test_empty_tables(spark, model):
     assert_rows(extract_main_text(pages(spark, []), model), [])
     assert main_text("<p>words", train_extractor(pages(spark, []))) == ""
+
+
+@pytest.fixture(scope="module")
+def standard(spark):
+    return queries.standard_extractor(spark)
+
+
+LINES = ["A title", *(f"{prose(Random(number), 30)}." for number in range(3))]
+TITLE, *PARAGRAPHS = f"<h1>{LINES[0]}</h1>", *(f"<p>{line}</p>" for line in LINES[1:])
+NOTICE = "We use cookies to improve your visit. By going on you agree to their use."
+
+
+def site(content):
+    return f'<body><nav><a href="/">Home</a></nav>{content}<footer>&copy; Us</footer></body>'
+
+
+@pytest.mark.parametrize("title", [TITLE, ""], ids=["titled", "untitled"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        site('<div class="layout has-sidebar"><article>{}</article></div>'),
+        site('<div class="no-sidebar"><article>{}</article></div>'),
+        site('<div class="content-sidebar-wrap"><div>{}</div></div>'),
+        site('<article class="post category-social">{}</article>'),
+        site('<article class="post category-legal">{}</article>'),
+        site('<article class="post comments-open">{}</article>'),
+        f"<form>{site('<article>{}</article>')}</form>",
+    ],
+    ids=range(7),
+)
+def test_names_around_an_article_do_not_hide_it(standard, page, title):
+    found = main_text(page.format(title + "".join(PARAGRAPHS)), standard)
+    assert found.split("\n") == LINES[not title :]
+
+
+@pytest.mark.parametrize(
+    "before, within, after",
+    [
+        ("", '<div class="mainos">Cheap flights to the sun, book today.</div>', ""),
+        ("", "", f'<div id="yorumlar"><p>{"Great piece. " * 30}</p><p>I disagree.</p></div>'),
+        (f"<div>{NOTICE}</div>", "", ""),
+        ("", "", f"<div><p>{NOTICE}</p></div>"),
+    ],
+    ids=["advert", "comments", "notice before", "notice after"],
+)
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_boilerplate_with_unknown_names_or_none_is_dropped(standard, tag, before, within, after):
+    article = f"<{tag}>{TITLE}{PARAGRAPHS[0]}{within}{''.join(PARAGRAPHS[1:])}</{tag}>"
+    assert main_text(site(before + article + after), standard).split("\n") == LINES
+
+
+def test_hand_written_pages(standard):
+    hits = {True: [], False: []}
+    for page in PAGES:
+        found = standard.decode(block_features(leaf_blocks(page.replace("¶", ""))))
+        for block, is_kept in zip(leaf_blocks(page), found, strict=True):
+            hits[is_main := block.text.startswith("¶")].append(is_kept == is_main)
+    assert min(np.mean(hits[True]), np.mean(hits[False])) >= 0.9
+
+
+def test_unseen_layouts(standard):
+    unseen = map(page_layouts.labelled_page, range(10_000, 10_300))
+    assert np.mean([main_text(html, standard) == text for html, text in unseen]) >= 0.85
+
+
+def test_the_articles_of_the_sample_are_extracted_exactly(spark, sample_dir):
+    def article_of(page):
+        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+        lines = (" ".join(unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
+
+    given = queries.read_table(spark, sample_dir, "pages").collect()
+    expected = [(row.page_id, row.url, text := article_of(row.html), len(text)) for row in given]
+    assert_rows(queries.page_texts(spark, sample_dir), expected)
