@@ -150,7 +150,10 @@ def decode_ids(
 
 
 def encode_and_decode(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Add both `token_ids` and what they give when `decoded`, with one Python worker per task."""
+    """Add both `token_ids` and what they give when `decoded`, with one Python worker per task.
+
+    Any columns of those two names are replaced.
+    """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
 

@@ -168,7 +168,7 @@ def _compacted(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def phrase_graph(documents: DataFrame, min_count: int = 100, max_words: int = 5) -> PhraseGraph:
-    """Count the phrases of every row's whole `text` by `lang`, and keep those seen `min_count` times.
+    """Count the phrases of every row's whole `text` by `lang`, down to `min_count` occurrences.
 
     Overlapping occurrences and repeated rows all count. A null language is `UNKNOWN_LANGUAGE`, a
     null text is empty, other columns are ignored, and an empty table gives an empty graph.

@@ -242,7 +242,7 @@ def find_contamination(
 def decontaminate(
     documents: DataFrame, benchmark: DataFrame, max_coverage: float = 0.5, **matching: int
 ) -> DataFrame:
-    """Cut the hit spans out of each `text`, and drop the rows with over `max_coverage` of words hit.
+    """Cut the hit spans out of each `text`, and drop rows with over `max_coverage` of words hit.
 
     Other columns and clean rows, null and empty ones included, stay as they are. `matching` is
     passed on to `find_contamination`.

@@ -84,7 +84,7 @@ def leaf_digest(*fields: str | Column) -> Column:
 
 
 def folded_root(leaf: str | Column, witness: str | Column) -> Column:
-    """The root that a leaf leads to along a witness. It is the manifest's if the leaf is genuine."""
+    """The root that a leaf leads to along a witness: the manifest's, if the leaf is genuine."""
     return F.aggregate(
         witness, leaf, lambda node, step: F.sha2(F.concat(step.before, node, step.after), 256)
     )

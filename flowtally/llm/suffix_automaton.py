@@ -6,7 +6,7 @@ ROOT = 0
 
 
 class SuffixAutomaton:
-    """Recognises every run of symbols of several sequences, in fewer states than twice their length.
+    """Recognises every run of symbols of several sequences, with at most two states per symbol.
 
     A state stands for the runs that end at the same places. They are suffixes of one another, the
     longest has `lengths[state]` symbols, and the next shorter suffix belongs to `links[state]`.

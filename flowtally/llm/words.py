@@ -170,7 +170,8 @@ def hash_marked_words(texts: pa.Array) -> Ragged:
     hashes = _mixed(chunks(starts, sizes) + sizes.view(np.uint64) * _ODD_MULTIPLIER)
     longer = np.flatnonzero(sizes > 8)
     for done in (8, 16):
-        hashes[longer] = _mixed(hashes[longer] + chunks(starts[longer] + done, sizes[longer] - done))
+        more = chunks(starts[longer] + done, sizes[longer] - done)
+        hashes[longer] = _mixed(hashes[longer] + more)
         longer = longer[sizes[longer] > done + 8]
     for word in longer.tolist():
         hashes[word] = xxh3_64_intdigest(whole[starts[word] : starts[word] + sizes[word]])

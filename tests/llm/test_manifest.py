@@ -63,7 +63,8 @@ def odd_rows():
         for lang, size in sizes.items()
         for t in random.choices(ODD_TEXTS, k=size)
     ]
-    return [*rows, *rows[:3], (None,) * 5, (None, "a", None, 1, "x"), (1, "a", "en", 0, "é" * 10**6)]
+    very_long = (1, "a", "en", 0, "é" * 10**6)
+    return [*rows, *rows[:3], (None,) * 5, (None, "a", None, 1, "x"), very_long]
 
 
 @pytest.mark.parametrize("size", [*range(1, 20), 63, 64, 65])
@@ -87,8 +88,9 @@ def test_appending_gives_the_witnesses_of_the_whole_tree(size):
 def test_manifest_equals_brute_force(spark, rows, block_height):
     manifest = build_manifest(documents(spark, rows), block_height=block_height, carry=["rank"])
     folds = folded_root("leaf", "witness") == F.col("root")
+    proof = witness_digest("witness")
     assert_rows(
-        manifest.select("doc_id", "leaf", "subroot", "root", witness_digest("witness"), folds, "rank"),
+        manifest.select("doc_id", "leaf", "subroot", "root", proof, folds, "rank"),
         [(*row, True, "extra") for row in brute_force_manifest(rows)],
     )
 
