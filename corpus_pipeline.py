@@ -20,22 +20,35 @@ from flowtally.sources.scratch import release_shuffles, scratch_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's `labels` finds toxic; empty texts stay."""
+    """Drop the documents that a model of the folder's `labels` finds toxic.
+
+    Every row is judged alone by its whole text, and keeps its columns. Texts without words stay.
+    """
     return drop_toxic(docs, queries.standard_toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group; texts without words form no groups."""
+    """Keep the document with the least id of each group, with all its columns.
+
+    Whole texts are compared, and one of repeated rows stays. Texts without words form no groups.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time the mix takes words of a document, with those words as its text."""
+    """One row for each time the mix takes words of a document, with those words as its text.
+
+    So a null or blank text gives no row, and a long one may be taken in part. Repeated rows each
+    count. Other columns are kept; rows equal in id, source and text get those of one of them.
+    """
     return queries.standard_mix(docs).documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row, and whether they decode to its text; a null text has none."""
+    """The token ids of each row's whole text, and whether they decode to it.
+
+    A null text has none, repeated rows are each encoded, and other columns are left out.
+    """
     return encode_and_decode(docs, queries.standard_vocabulary(spark)).selectExpr(
         "doc_id",
         "source",
