@@ -136,8 +136,8 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _update_activity(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
-    inputs, store, grain = _inputs(spark, args), Store(spark, args.store), TIMEFRAMES[args.timeframe]
-    ledger = inputs.ledger()
+    inputs, store = _inputs(spark, args), Store(spark, args.store)
+    ledger, grain = inputs.ledger(), TIMEFRAMES[args.timeframe]
     if args.historic_rates:
         metadata = inputs.table("asset_metadata")
         refresh_rate_intervals(inputs.table("rate_history"), store)
@@ -198,7 +198,7 @@ def _add_report_arguments(report: argparse.ArgumentParser) -> None:
 
 def _add_service_arguments(service: argparse.ArgumentParser) -> None:
     cycles = service.add_mutually_exclusive_group()
-    cycles.add_argument("--pause", type=float, help="keep running, with these seconds between cycles")
+    cycles.add_argument("--pause", type=float, help="run on, with these seconds between cycles")
     cycles.add_argument(
         "--at",
         type=datetime.fromisoformat,

@@ -122,7 +122,8 @@ class ActivityUpdater:
         if not closed:
             self._table.pointer.save_state(**state)
             return
-        rollup, days = scratch_table(self._rollup(closed, published)), set(map(grain.day_of, closed))
+        days = set(map(grain.day_of, closed))
+        rollup = scratch_table(self._rollup(closed, published))
         pricing = pricing.during(*map(grain.closing_hour_of, (closed[0], closed[-1])))
         rows = as_stored(value_activity(rollup, pricing.expecting(rollup), grain), grain)
         if self._table.is_written():

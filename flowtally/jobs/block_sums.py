@@ -51,7 +51,7 @@ def _added_up(store: Store, grain: Grain, stale: set[Block]) -> DataFrame:
 
 
 def refresh_block_sums(store: Store, grain: Grain) -> None:
-    """Bring the sums up to the activity's last commit. It does nothing if they are there already."""
+    """Bring the sums up to the activity's last commit, unless they are there already."""
     activity, table = store.activity(grain), store.block_sums(grain)
     saved, write_id = table.state(), activity.pointer.current().write_id
     if not (changed := activity.partitions(written_after=saved.get("write_id", 0))):

@@ -56,12 +56,12 @@ def _stored_units(tables: LedgerTables, wanted: DataFrame) -> list[DataFrame]:
 def _unit_times(new: Ledger, tables: LedgerTables) -> DataFrame:
     """An instalment's units, and the stored ones that its other rows name."""
     answered = new.responses.selectExpr("stack(2, trigger_unit, response_unit) AS unit").dropna()
-    elsewhere = answered.union(new.outputs.select("unit")).distinct().join(new.units, "unit", "anti")
-    return union_all(new.units, *_stored_units(tables, elsewhere))
+    wanted = answered.union(new.outputs.select("unit")).distinct()
+    return union_all(new.units, *_stored_units(tables, wanted.join(new.units, "unit", "left_anti")))
 
 
 def _dated_responses(responses: DataFrame, times: DataFrame) -> DataFrame:
-    """Fill in what responses do not know yet of their units. They get a `day` once they know all."""
+    """Fill in what responses do not know yet of their units. Knowing all gives them a `day`."""
     rows = responses
     for column in ("trigger_unit", "response_unit"):
         known = times.selectExpr(f"unit AS {column}", f"timestamp AS {column}_time")

@@ -14,7 +14,7 @@ from flowtally.sources.store import Store
 
 @scratch_scope()
 def rebuild_statements(inputs: Inputs, pricing: Pricing, store: Store) -> None:
-    """Replace all statements in one commit. Each depends on the present balance, so none is final."""
+    """Replace all statements in one commit, as each depends on the present balance."""
     balances, definitions = inputs.table("balances"), inputs.table("asset_definitions")
     legs = flow_legs(inputs.ledger())
     store.statements.replace(daily_statements(legs, balances, definitions, pricing))

@@ -53,7 +53,7 @@ def add_up_blocks(rows: DataFrame) -> DataFrame:
 
 
 def _covers(questions: DataFrame) -> DataFrame:
-    """Each question once for each of the fewest blocks that reach from its `first` to its `last`."""
+    """Each question once for each of the fewest blocks from its `first` to its `last`."""
 
     def levels(timeframe: str) -> str:
         lengths = SHORT_BLOCKS[timeframe] + LONG_BLOCKS[timeframe]
@@ -91,7 +91,8 @@ class ActivityRanges:
         wanted = scratch_table(covers.selectExpr(*questions.columns, _BLOCK))
         parts = []
         for timeframe in self.activity:
-            asked = wanted.where(f"timeframe = '{timeframe}'").select("block.length", "block.number")
+            own = wanted.where(F.col("timeframe") == timeframe)
+            asked = own.select("block.length", "block.number")
             parts.append(self._blocks(timeframe, asked).withColumn("timeframe", F.lit(timeframe)))
         per_block, seen = scratch_table_with(
             union_all(*parts).selectExpr(_BLOCK, "address", *_PARTS), hot=hot_keys_of("block")

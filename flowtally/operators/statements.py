@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.assets import normalize_asset
-from flowtally.functions.columns import named, sums
+from flowtally.functions.columns import sums
 from flowtally.functions.periods import DAILY, closing_hour
 from flowtally.operators.activity import AMOUNTS, KEY, flow_amounts
 from flowtally.operators.balances import locked_holdings
@@ -18,7 +18,7 @@ _BACKWARDS = "PARTITION BY address, asset ORDER BY period DESC"
 def _active_days(entries: DataFrame, first_day: int) -> DataFrame:
     """A holding's balances on the days with flows and on the last day.
 
-    Each row also stands for the quiet days `since` the one before it, which hold its opening balance.
+    Each row also stands for the quiet days `since` the one before, at its opening balance.
     """
     undone = f"sum(balance + (amount_out - amount_in)) OVER ({_BACKWARDS} ROWS UNBOUNDED PRECEDING)"
     return (

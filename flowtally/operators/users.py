@@ -97,7 +97,7 @@ def user_profit_loss(legs: DataFrame, agents: DataFrame, pricing: HistoricPricin
     """What each user has paid to agents and received from them, each leg at the rate of its time.
 
     A user is the sender of an inflow or the payee of an outflow, unless that `address` is among the
-    `agents`. Unpriced legs are counted but add no value, and a deposit is a loss until it is repaid.
+    `agents`. Unpriced legs are counted but add no value, and a deposit is a loss until repaid.
     """
     user = "if(direction = 'in', trigger_address, payee) AS user_address"
     stored = scratch_table(

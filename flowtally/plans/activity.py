@@ -56,7 +56,9 @@ def activity_as_of_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.activity_rollup(inputs.ledger(), HistoricPricing.read(inputs), HOURLY)
 
 
-def _refresh(inputs: Inputs, store: Store, grain: Grain, instalments: int, filed: bool) -> DataFrame:
+def _refresh(
+    inputs: Inputs, store: Store, grain: Grain, instalments: int, filed: bool
+) -> DataFrame:
     if filed:
         file_arrivals(inputs, store)
         ledger = StoredLedger.read(store.ledger)

@@ -98,7 +98,8 @@ FROM ranked GROUP BY asset, total"""
 AGENT_STATEMENTS = f"""
 WITH flows AS (
     SELECT seconds // 86400 AS day, address, asset,
-           sum(if(direction = 'in', amount, 0)) AS got, sum(if(direction = 'out', amount, 0)) AS paid
+           sum(if(direction = 'in', amount, 0)) AS got,
+           sum(if(direction = 'out', amount, 0)) AS paid
     FROM ({LEGS}) GROUP BY ALL),
 holdings AS (
     SELECT address, asset, sum(balance) AS balance

@@ -39,7 +39,7 @@ class ReportTables:
         address: str | None = None,
         asset: AssetChoice = ALL,
     ) -> DataFrame:
-        """At least the activity of a range of periods, for one agent or all and one asset or all."""
+        """At least the activity of a range of periods, for all or one agent and asset."""
         if self._store:
             return self._store.activity(grain).read()
         asset = asset if asset is ALL else resolve_asset(asset, self.metadata()).id

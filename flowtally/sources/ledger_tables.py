@@ -1,4 +1,4 @@
-"""How an ingested ledger is laid out: by day, and within a day so that joins and cursors are cheap."""
+"""How an ingested ledger is laid out: by day, and so that joins and cursors are cheap."""
 
 from collections.abc import Collection
 from dataclasses import dataclass

@@ -90,7 +90,7 @@ class CommitPointer(Marker):
         self.save(state=self.state() | values)
 
     def require_feed(self, feed: str) -> None:
-        """Refuse a job if the state is that of another `feed`, which counts its batches differently."""
+        """Refuse a job if the state is that of another `feed`, whose batches are not its own."""
         if (saved := self.state().get("feed", feed)) != feed:
             raise ValueError(f"{self.path.rpartition('/')[0]} is maintained by {saved}, not {feed}")
 

@@ -1,4 +1,4 @@
-"""File the ledger and the quote feed in the store as they land. Spark tracks which files are new."""
+"""File the ledger and the quote feed in the store as they land. Spark tracks what is new."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery

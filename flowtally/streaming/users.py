@@ -54,8 +54,8 @@ def start_new_users(inputs: Inputs, store: Store, every: str | None = None) -> S
     def process(changes: DataFrame, batch: int) -> None:
         (days,) = changes.selectExpr("collect_set(period)").first()
         if days and counts.state().get("batch") != batch:
-            per_agent = counts.read_partitions(days).unionByName(changes).groupBy("period", "address")
-            totals = per_agent.agg(*sums("new_users", "returning_users"))
+            terms = counts.read_partitions(days).unionByName(changes)
+            totals = terms.groupBy("period", "address").agg(*sums("new_users", "returning_users"))
             counts.replace_partitions(totals, {"batch": batch})
 
     changes = user_count_changes(streamed_calls(inputs))

@@ -125,8 +125,8 @@ def test_settled_days_are_compacted_without_changing_a_row(make_inputs, store):
         units=[*TABLES["units"], ("later", START + 30 * 86400)],
     )
     for number in range(2):
-        tables = map(inputs.table, LEDGER_TABLES)
-        ingest(Ledger(*(rows.where(f"pmod(hash(*), 2) = {number}") for rows in tables)), store, number)
+        half = f"pmod(hash(*), 2) = {number}"
+        ingest(Ledger(*(inputs.table(name).where(half) for name in LEDGER_TABLES)), store, number)
     before = control_totals(store).collect()
     assert all(table.scattered(2) >= {(DAY,)} for table in store.ledger)
     compact_ledger(store, least_folders=2)

@@ -4,12 +4,13 @@ from itertools import zip_longest
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowtally.jobs.rates import STILL_IN_FORCE, merge_quotes, refresh_rate_intervals
 from flowtally.operators.rates import rates_at_seconds
 from flowtally.operators.valuation import IntervalPricing
 from flowtally.sources.schemas import INPUTS
-from tests.support import assert_rows, at, files_in, spoil, stopped_at_commit
+from tests.support import assert_rows, files_in, spoil, stopped_at_commit
 from tests.worked_ledger import DAY, HOUR, START
 
 MICROS = 10**6
@@ -18,7 +19,7 @@ MICROS = 10**6
 def feed(spark, quotes):
     """Quotes whose times are given in microseconds."""
     rows = spark.createDataFrame(quotes, INPUTS["rate_history"].replace("TIMESTAMP", "BIGINT"))
-    return rows.coalesce(1).selectExpr(*rows.columns[:3], "timestamp_micros(valid_from) AS valid_from")
+    return rows.coalesce(1).withColumn("valid_from", F.timestamp_micros("valid_from"))
 
 
 def stored(store):
@@ -88,7 +89,8 @@ def test_updating_and_pricing_thousands_of_pairs_read_no_history(spark, store, p
     merge_quotes(quotes(19, 21), store)
 
     hours = (HOUR + 20 * 24 - 1, HOUR + 20 * 24)
-    wanted = spark.range(2500).selectExpr("string(id) AS asset", f"explode(array{hours}) AS rate_hour")
+    assets = spark.range(2500).selectExpr("string(id) AS asset")
+    wanted = assets.selectExpr("*", f"explode(array{hours}) AS rate_hour")
     prices = IntervalPricing.stored(store, pricing.metadata).during(*hours).prices_at(wanted)
     assert_rows(
         prices,

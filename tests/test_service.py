@@ -95,8 +95,8 @@ def test_later_cycles_read_no_history_and_pile_up_nothing(spark, make_inputs, st
     for name in ("responses", "units", "outputs", "rate_history"):
         for file in data_files(inputs.path(name)):
             file.unlink()
-    by_grain = [of(grain) for of in (store.activity, store.sender_tallies) for grain in (HOURLY, DAILY)]
-    for table in (*store.ledger, *by_grain):
+    grains = (HOURLY, DAILY)
+    for table in (*store.ledger, *map(store.activity, grains), *map(store.sender_tallies, grains)):
         spoil(table.path, "day", but={DAY + 100})
     spoil(store.snapshots.path, "period", but=())
 

@@ -59,7 +59,8 @@ def test_scratch_data_lies_in_the_shared_folder(spark):
 
 
 def test_a_scope_removes_its_own_scratch_tables_even_after_an_error(spark):
-    outside, folder = scratch_table(spark.range(1)), Path(shared_folder(spark).removeprefix("file:"))
+    outside = scratch_table(spark.range(1))
+    folder = Path(shared_folder(spark).removeprefix("file:"))
     before = set(folder.iterdir())
     with pytest.raises(Stopped), scratch_scope():
         side_by_side(spark, [partial(store, outside) for store in (scratch_table, materialize)])

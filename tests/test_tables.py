@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from flowtally.sources import files, tables
 from flowtally.sources.tables import GrowingTable, Marker, Table
-from tests.support import assert_rows, data_files, plan_of, rows_scanned, settings, stopped_at_commit
+from tests.support import (
+    assert_rows,
+    data_files,
+    plan_of,
+    rows_scanned,
+    settings,
+    stopped_at_commit,
+)
 
 SCHEMA = "id BIGINT, day BIGINT"
 
@@ -116,10 +123,12 @@ def test_one_address_lies_in_about_one_file_of_each_day(spark, tmp_path, large_c
     schema = f"{SCHEMA}, address STRING"
     table = Table(spark, str(tmp_path / "t"), schema, ("day",), ("address", "id"), clustered=True)
     address = "if(id % 3 = 0, 'busiest', md5(string(id % 1000))) AS address"
+    rows = spark.range(60_000).selectExpr("id", "id div 30000 AS day", address)
     with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
-        table.replace_partitions(spark.range(60_000).selectExpr("id", "id div 30000 AS day", address))
+        table.replace_partitions(rows)
     per_file = table.read().groupBy("day", F.input_file_name().alias("file"))
-    spans = sorted(per_file.agg(F.min("address"), F.max("address"), F.count("*")).drop("file").collect())
+    ranges = per_file.agg(F.min("address"), F.max("address"), F.count("*"))
+    spans = sorted(ranges.drop("file").collect())
     assert len(spans) >= 24 and max(span[3] for span in spans) < 5_000
     assert all(left[2] <= right[1] for left, right in pairwise(spans) if left.day == right.day)
     assert rows_scanned(table.read().where("address = md5('7')")) <= 2_000
