@@ -1,11 +1,14 @@
-"""Largest-inner-product search with a vantage-point tree in each shard of the vectors.
+"""Largest-inner-product search with vantage-point trees in each shard of the vectors.
 
-One more coordinate puts a shard's vectors on a sphere, where a larger inner product is a smaller
+One more coordinate puts a tree's vectors on a sphere, where a larger inner product is a smaller
 distance (Bachrach et al., 2014), so the triangle inequality can rule out subtrees (Yianilos, 1993).
+That works best for like norms, so a shard has a tree for each band of norms (Yan et al., 2018).
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -14,13 +17,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.llm.tasks import ship_package
+from flowtally.llm.tasks import releasing_memory, ship_package
 from flowtally.operators.ordering import top_k_within
 
 # Relative margins that keep rounding from ruling out a tie.
 _PRODUCT_MARGIN = 1e-12
 _DISTANCE_MARGIN = 1e-6
 
+# The longest vector of a band is at most this much longer than the shortest.
+_BAND_RATIO = 1.25
+# Shards are made smaller to keep all cores busy, but no smaller than this many vectors.
+_SMALLEST_SHARD = 4_096
+
+_TASK_ORDER = ("width", "shard", "is_query")
+
 
 @dataclass(frozen=True)
 class _Split:
@@ -38,7 +48,7 @@ def _chord(cosines: np.ndarray) -> np.ndarray:
 
 
 class VantageTree:
-    """An index of one shard's vectors."""
+    """An index of some vectors, at its best if their norms are alike."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int):
         self.ids, self.vectors = ids, vectors
@@ -127,7 +137,48 @@ class TreeSearch:
         self.rows[changed], self.scores[changed] = rows[best], scores[best]
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+class ShardIndex:
+    """The trees of one shard, from the longest vectors to the shortest, for `k` matches."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, leaf_size: int):
+        # Copies tie, so only those with the k smallest ids besides the query's own can be chosen.
+        copies = pd.Series(map(bytes, vectors))
+        rows = np.flatnonzero(copies.groupby(copies).cumcount() <= k)
+        logs = np.log(np.hypot.reduce(vectors[rows], axis=1, initial=0))
+        bands = (logs.max() - logs) // math.log(_BAND_RATIO)
+        members = (rows[bands == band] for band in np.unique(bands))
+        self._trees = [VantageTree(ids[part], vectors[part], leaf_size) for part in members]
+        self._k = k
+
+    def search(self, ids: np.ndarray, queries: np.ndarray, relaxation: float) -> pa.RecordBatch:
+        """A query stops at the first band whose vectors are too short to match its finds."""
+        shape, norms = (len(ids), self._k), np.hypot.reduce(queries, axis=1, initial=0)
+        scores, matches = np.full(shape, -np.inf), np.zeros(shape, np.int64)
+        for tree in self._trees:
+            asking = np.flatnonzero(norms * tree.longest * (1 + _PRODUCT_MARGIN) >= scores[:, -1])
+            if not len(asking):
+                break
+            found = TreeSearch(tree, ids[asking], queries[asking], self._k, relaxation)
+            all_scores = np.hstack([scores[asking], found.scores])
+            all_matches = np.hstack([matches[asking], tree.ids[found.rows]])
+            best = np.lexsort((all_matches, -all_scores))[:, : self._k]
+            scores[asking] = np.take_along_axis(all_scores, best, axis=1)
+            matches[asking] = np.take_along_axis(all_matches, best, axis=1)
+        filled = np.nonzero(scores > -np.inf)
+        columns = {"query_id": ids[filled[0]], "vec_id": matches[filled], "score": scores[filled]}
+        return pa.record_batch(columns)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut sorted batches into parts whose rows agree in `_TASK_ORDER`, each with those values."""
+    for batch in batches:
+        keys = np.column_stack([batch[name].to_numpy() for name in _TASK_ORDER])
+        cuts = 1 + np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1))
+        for start, end in pairwise([0, *cuts, len(batch)]):
+            yield tuple(keys[start]), batch[start:end]
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Ascending ids and their vectors. Of several vectors for an id, the greatest counts."""
     ids = rows["vec_id"].to_numpy()
     vectors = pc.list_flatten(rows["embedding"]).to_numpy().astype(float).reshape(len(ids), -1)
@@ -153,7 +204,7 @@ def nearest_neighbours(
     k: int = 20,
     *,
     relaxation: float = 1.0,
-    shard_size: int = 8_192,
+    shard_bytes: int = 32 * 2**20,
     block_size: int = 8_192,
     leaf_size: int = 256,
 ) -> DataFrame:
@@ -162,10 +213,10 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`; other columns are ignored. Returns (`query_id`,
     `rank`, `vec_id`, `score`) with exact scores, and ties in order of id. A subtree is skipped
     when `relaxation` times its least possible distance exceeds that of the k-th best so far: 1 is
-    exact search. More trades recall for speed, and suits only vectors of like norms: beside a long
-    vector all others are far from every query, so that a factor above 1 skips good and bad alike.
+    exact search. More trades recall for speed.
 
-    Every vector is indexed. A task holds one shard and one block of queries, both dealt by id, so
+    Every vector is shuffled once and indexed once. A task holds one shard of about `shard_bytes` as
+    doubles, and all queries stream through it, `block_size` at a time. Shards are dealt by id, so
     copies of one vector crowd nowhere. Rows with a null id take no part, nor do vectors that are
     null, zero, or have a null or non-finite component. Vectors of different lengths never meet,
     a repeated id counts once, and an empty table gives no rows.
@@ -173,36 +224,35 @@ def nearest_neighbours(
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
     ship_package(vectors.sparkSession)
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards = max(1, math.ceil(vectors.count() / shard_size))
-    blocks = max(1, math.ceil(queries.count() / block_size))
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not shard.num_rows or not block.num_rows:
-            return schema.empty_table()
-        ids, points = _matrix(shard)
-        # Copies tie, so only those with the k smallest ids besides the query's own can be chosen.
-        copies = pd.Series(map(bytes, points))
-        can_win = (copies.groupby(copies).cumcount() <= k).to_numpy()
-        tree = VantageTree(ids[can_win], points[can_win], leaf_size)
-        query_ids, query_points = _matrix(block)
-        found = TreeSearch(tree, query_ids, query_points, k, relaxation)
-        filled = np.nonzero(found.rows >= 0)
-        columns = [query_ids[filled[0]], tree.ids[found.rows[filled]], found.scores[filled]]
-        return pa.table(columns, schema=schema)
-
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
-        return rows.selectExpr(
-            "*",
-            f"int(pmod(xxhash64(vec_id), {parts})) AS {own}",
-            f"explode(sequence(0, {copies - 1})) AS {other}",
-        ).groupBy("width", "shard", "block")
-
+    vectors = _usable(vectors)
+    queries = _usable(queries).groupBy("vec_id", "width").agg(F.max("embedding").alias("embedding"))
+    count, size = vectors.selectExpr("count(*)", "8 * coalesce(sum(width), 0)").first()
+    busy = min(vectors.sparkSession.sparkContext.defaultParallelism, count // _SMALLEST_SHARD)
+    shards = max(1, busy, math.ceil(size / shard_bytes))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexed, index = None, None
+        for (*shard, is_query), runs in groupby(_runs(batches), key=lambda run: run[0]):
+            parts = (part for _, part in runs)
+            if not is_query:
+                ids, points = _matrix(pa.Table.from_batches(parts))
+                indexed, index = shard, ShardIndex(ids, points, k, leaf_size)
+            elif shard == indexed:
+                for part in parts:
+                    for start in range(0, len(part), block_size):
+                        yield index.search(*_matrix(part[start : start + block_size]), relaxation)
+
+    own, every = f"int(pmod(xxhash64(vec_id), {shards}))", f"explode(sequence(0, {shards - 1}))"
+    dealt = vectors.selectExpr("*", f"{own} AS shard", "0 AS is_query")
+    copied = queries.selectExpr("*", f"{every} AS shard", "1 AS is_query")
     per_shard = (
-        dealt(vectors, "shard", shards, "block", blocks)
-        .cogroup(dealt(queries, "block", blocks, "shard", shards))
-        .applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+        dealt.unionByName(copied)
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions(*_TASK_ORDER)
+        .mapInArrow(
+            lambda batches: releasing_memory(search(batches)),
+            "query_id BIGINT, vec_id BIGINT, score DOUBLE",
+        )
     )
     best = top_k_within(per_shard, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.selectExpr("query_id", "int(position) AS rank", "vec_id", "score")

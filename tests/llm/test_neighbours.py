@@ -35,13 +35,13 @@ def test_factor_one_is_exact_with_unequal_norms_ties_and_a_crowd_of_copies(spark
     )
     vectors = dict(zip(random.permutation(600).tolist(), points.tolist()))
     rows = table(spark, vectors.items())
-    sizes = {"shard_size": 200, "block_size": 25, "leaf_size": 4}
+    sizes = {"shard_bytes": 200 * 32, "block_size": 25, "leaf_size": 4}
     found = nearest_neighbours(rows, rows.where("vec_id < 60"), 7, relaxation=1, **sizes)
     assert_rows(found, brute_force(vectors, range(60), 7))
 
 
 @pytest.mark.parametrize("norms", ["lognormal", "one long"])
-def test_the_default_search_is_exact_when_norms_differ(spark, norms):
+def test_the_default_is_exact_and_a_relaxed_search_close_when_norms_differ(spark, norms):
     random = np.random.default_rng(5)
     points = random.normal(size=(2000, 64))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
@@ -55,6 +55,7 @@ def test_the_default_search_is_exact_when_norms_differ(spark, norms):
     exact = list(brute_force(vectors, range(20), 20))
     assert recall(found, spark.createDataFrame(exact, found.schema)) == 1
     assert_rows(found, exact)
+    assert recall(nearest_neighbours(rows, rows.where("vec_id < 20"), relaxation=2), found) >= 0.9
 
 
 def test_pruning_saves_work_and_relaxing_it_saves_more():
