@@ -9,8 +9,8 @@ Tokens are the words of a text, with A-Z lower-cased, and then one end token. To
 sequences are told apart by 64-bit hashes. All counts cover all training texts. The tree grows with
 the corpus and stays in tables. Scoring broadcasts their most frequent rows and joins the others.
 
-Sequences travel to where they are counted or looked up in packed rows. More text makes more buckets,
-and a task holds only the distinct sequences of its bucket while the rest streams through it.
+Sequences travel to where they are counted or looked up in packed rows. More text makes more
+buckets, and a task holds only the distinct sequences of its own while the rest streams through it.
 """
 
 import math
@@ -58,7 +58,7 @@ class Level:
     `sequences` has their hash `key`, their `count`, whether they are `retained` as a context
     themselves, and their `lift`: what each occurrence adds to the log10 probability that the root
     gives a text. `head` has the `_TERMS` of the most frequent ones, indexed by key, and
-    `tail` those of the others, in up to two rows each. The `sieve` passes all seen `min_count` times.
+    `tail` those of the others, in up to two rows each. The `sieve` passes all that can be extended.
     """
 
     sequences: DataFrame
@@ -314,7 +314,7 @@ def _text_sums(rows: pa.RecordBatch) -> pa.RecordBatch:
 def _score_slice(
     rows: pa.RecordBatch, levels: Sequence[tuple[pd.DataFrame, Sieve]], n_buckets: int
 ) -> dict:
-    """Each text's sums over the heads of the levels, and packed rows that ask for its other keys."""
+    """Each text's sums over the heads of the levels, and packed rows that ask for the rest."""
     words, numbers = _bounded_words(rows["text"]), rows["row"].to_numpy()
     totals, asked, endings = dict.fromkeys(_TERMS, 0), [], words.values
     for length, (head, sieve) in enumerate(levels, 1):
@@ -388,14 +388,13 @@ def _sums_per_text(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     )
     tails = union_all(*(level.tail for level in tree.levels))
     listed = tails.mapInArrow(partial(_pack_tails, n_buckets=n_buckets), PACKED)
-    dealt = union_all(asking, listed.withColumnRenamed("records", "listed")).withColumn(
-        "bucket", F.expr(f"coalesce(bucket, int(pmod(row, {n_buckets})))")
-    )
+    dealt = union_all(asking, listed.withColumnRenamed("records", "listed"))
+    bucket = {"bucket": F.expr(f"coalesce(bucket, int(pmod(row, {n_buckets})))")}
     per_copy = named(**{name: f"{_steady_sum(name)} / count(n_tokens)" for name in _TERMS})
     own = named(doc_id="max(doc_id)", n_tokens="max(n_tokens)", copies="count(n_tokens)")
     look_up = partial(_look_up_bucket, n_buckets=n_buckets)
-    answered = map_buckets(dealt, n_buckets, look_up, f"{_SUMS}, {PACKED}")
-    parts = map_buckets(answered, n_buckets, _add_up_answers, _SUMS)
+    answered = map_buckets(dealt.withColumns(bucket), n_buckets, look_up, f"{_SUMS}, {PACKED}")
+    parts = map_buckets(answered.withColumns(bucket), n_buckets, _add_up_answers, _SUMS)
     return parts.groupBy("row").agg(*own, *per_copy)
 
 
