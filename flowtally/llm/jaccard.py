@@ -137,25 +137,58 @@ class _PrefixJoin:
             .distinct()
         )
 
+    def _contested(self, grouped_prefixes: DataFrame) -> DataFrame:
+        """The postings that may pass the positional filter with one of another `label`.
+
+        The smaller set of such a pair has the token *early*: with enough tokens left to link with a
+        set of its own size. So the late holders of a token, such as pages that only share a
+        template, never have to meet each other. They get a `shard` after those of the early ones,
+        and `reach` tells how many shards a posting must visit.
+        """
+        is_early = f"rest >= {self._times_threshold('2 * n_shingles - rest')} AS is_early"
+        postings = self._postings(grouped_prefixes).selectExpr("*", is_early)
+        per_label = named(
+            holders="count(*)",
+            early="count_if(is_early)",
+            other_size="min(if(is_early, n_shingles, NULL))",
+            other_rest="max(if(is_early, rest, NULL))",
+        )
+        per_token = named(
+            labels="count(*)",
+            main_label="max_by(label, holders)",
+            early_shards=f"ceil(sum(early) / {_SETS_PER_SHARD})",
+            late_shards=f"ceil(sum(holders - early) / {_SETS_PER_SHARD})",
+            other_size="min(other_size)",
+            other_rest="max(other_rest)",
+        )
+        tokens = postings.groupBy("token", "label").agg(*per_label).groupBy("token").agg(*per_token)
+        # Stored, so that a retried task cannot break a tie between labels differently.
+        tokens = scratch_table(tokens.where("labels > 1 AND early_shards > 0"))
+        shard = "if(is_early, pmod(set_id, early_shards), early_shards + pmod(set_id, late_shards))"
+        return scratch_table(
+            postings.join(tokens.selectExpr("*", _EVERY_SHARD), ["token", "shard"])
+            .where(f"is_early OR {self._suffices('least(rest, other_rest)')}")
+            .selectExpr(
+                "token",
+                "set_id",
+                "n_shingles",
+                "rest",
+                "label",
+                "main_label",
+                f"{shard} AS shard",
+                "early_shards + if(is_early, late_shards, 0) AS reach",
+            )
+        )
+
     def pairs_across(self, grouped_prefixes: DataFrame) -> DataFrame:
         """Every candidate pair whose sets have different `label`s.
 
         A token's most common label is only ever probed, so its own pairs are never formed.
         """
-        postings = self._postings(grouped_prefixes)
-        contested = (
-            postings.groupBy("token", "label")
-            .agg(*named(holders="count(*)"))
-            .groupBy("token")
-            .agg(*named(labels="count(*)", main_label="max_by(label, holders)"))
-            .where("labels > 1")
-        )
-        # Stored, so that a retried task cannot break a tie between labels differently.
-        contested = scratch_table(contested).selectExpr("token", _EVERY_SHARD, "main_label")
-        postings = scratch_table(postings.join(contested, ["token", "shard"]))
+        postings = self._contested(grouped_prefixes)
         probes = postings.where("label != main_label").selectExpr(
             "token",
-            _EVERY_SHARD,
+            "explode(sequence(0L, reach - 1)) AS shard",
             "set_id AS other_id",
             "n_shingles AS other_size",
             "rest AS other_rest",

@@ -119,3 +119,16 @@ def test_the_sample_equals_brute_force(spark, sample_dir):
         for row, size, first in brute_force_components([row.text for row in documents])
     ]
     assert_rows(queries.near_duplicate_groups(spark, sample_dir), expected)
+
+
+@pytest.mark.parametrize("bare_templates", [0, 1])
+def test_pages_that_only_share_a_template_are_never_paired(spark, bare_templates):
+    random = Random(8)
+    template = prose(random, 84)
+    texts = [f"{template} {prose(random, 20, 10**9)}" for _ in range(2000)]
+    documents = corpus(spark, enumerate(texts + [template] * bare_templates))
+    join = jaccard._PrefixJoin(documents, 0.75, 5)
+    prefixes = join.prefixes.selectExpr("*", "set_id AS label")
+    (copies,) = join._contested(prefixes).selectExpr("coalesce(sum(reach), 0)").first()
+    assert copies <= 7 * len(texts) * bare_templates
+    assert join.pairs_across(prefixes).count() == len(texts) * bare_templates
