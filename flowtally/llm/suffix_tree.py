@@ -46,8 +46,8 @@ _ASKED = np.dtype([("row", np.int64), ("key", np.int64)])
 _TERMS = ("n_known", "logs", "lift")
 _LISTED = np.dtype([("key", np.int64), *((name, np.float64) for name in _TERMS)])
 # Partial sums go back to their text as whole multiples of a unit, which add up alike in any order.
-_ANSWERED = np.dtype([(name, np.int64) for name in ("row", *_TERMS)])
-_UNIT = 2**-32
+_ANSWERED = np.dtype([("row", np.int64), *((name, np.float64) for name in _TERMS)])
+_UNIT = 2**-36
 _SUMS = "row BIGINT, n_known DOUBLE, logs DOUBLE, lift DOUBLE, doc_id BIGINT, n_tokens BIGINT"
 
 
