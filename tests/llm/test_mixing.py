@@ -1,9 +1,11 @@
 from collections import Counter
+from itertools import accumulate
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from flowtally.llm.mixing import cycling_weights, permute, plan_mix, source_targets
 from tests.llm.support import with_clashes, words_of
@@ -22,6 +24,51 @@ def plan(documents):
     return plan_mix(documents, weights, block_size=BLOCK, shard_size=SHARD)
 
 
+def spark_hash(*values):
+    """Spark's `xxhash64`. Python's integers stand for longs, and numpy's have their own width."""
+    state = 42
+    for value in values:
+        if isinstance(value, str):
+            state = xxh64_intdigest(value.encode(), state)
+        elif value is not None:
+            state = xxh64_intdigest(np.asarray(value).tobytes(), state)
+    return state - 2**64 * (state >= 2**63)
+
+
+def shuffled(items, key):
+    """The swap-or-not shuffle, done to a whole list."""
+    size = len(items)
+    for step in np.arange(24, 0, -1, dtype=np.int32):
+        partners = [(spark_hash(key, step) - place) % size for place in range(size)]
+        items = [
+            items[partner if spark_hash(key, step, max(place, partner)) < 0 else place]
+            for place, partner in enumerate(partners)
+        ]
+    return items
+
+
+def targets_by_bisection(sizes, weights):
+    low, high = 0, sizes.total()
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {source: min(3 * sizes[source], level * weights[source]) for source in weights}
+        low, high = (level, high) if sum(targets.values()) < sizes.total() else (low, level)
+    return targets
+
+
+def words_taken(rows, source, target):
+    """Lay out a source word by word, and deal shuffled blocks until the target is nearest."""
+    own = [number for number, row in enumerate(rows) if row.source == source]
+    own.sort(key=lambda number: spark_hash(rows[number].doc_id, source, rows[number].text))
+    words = [(number, word) for number in own for word in words_of(rows[number].text)]
+    blocks = [words[start : start + BLOCK] for start in range(0, len(words), BLOCK)]
+    full, dealt = len(words) // BLOCK, []
+    for epoch in range(3):
+        dealt += shuffled(blocks[:full], spark_hash(np.int32(0), source, epoch)) + blocks[full:]
+    misses = [abs(total - target) for total in accumulate(map(len, dealt), initial=0)]
+    return [word for block in dealt[: np.argmin(misses)] for word in block]
+
+
 @pytest.fixture(scope="module")
 def documents(spark):
     """Every word names its document and its place there."""
@@ -76,6 +123,18 @@ def test_sources_meet_their_targets_and_are_used_up_before_they_repeat(documents
     assert "EvalPython" not in plan_of(mix.usage())
 
 
+def test_the_words_taken_equal_brute_force(documents, mix):
+    rows = documents.collect()
+    sizes = Counter(row.source for row in rows for _ in words_of(row.text))
+    targets = targets_by_bisection(sizes, {"Z": 1, "a": 2, "é": 3, None: 1})
+    taken = [word for source in targets for word in words_taken(rows, source, targets[source])]
+    per_row = Counter(number for number, _ in taken)
+    expected = [(row.doc_id, per_row[number]) for number, row in enumerate(rows)]
+    assert_rows(mix.usage().select("doc_id", "taken"), expected)
+    mixed = Counter(word for row in mix.documents(documents).collect() for word in row.text.split())
+    assert mixed == Counter(word for _, word in taken)
+
+
 @pytest.mark.usefixtures("large_cluster_plans")
 def test_the_mix_does_not_depend_on_partitions(documents, mix):
     assert_rows(plan(documents.repartition(5)).usage(), mix.usage().collect())
