@@ -1,17 +1,20 @@
 """Plans that build activity from the ledger."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.functions.periods import DAILY, HOURLY, WEEKLY, Grain
 from flowtally.jobs import activity as jobs
 from flowtally.jobs.revisions import publish_versions
 from flowtally.operators import activity, catalog, flows
-from flowtally.operators.valuation import CurrentPricing, HistoricPricing, IntervalPricing
+from flowtally.operators.valuation import CurrentPricing, HistoricPricing
+from flowtally.parallel import side_by_side
 from flowtally.plans.defaults import INSTALMENTS
 from flowtally.sources.inputs import Inputs
-from flowtally.sources.ledger import StoredLedger
+from flowtally.sources.ledger import LEDGER_TABLES
 from flowtally.sources.store import Store, without_bookkeeping
-from flowtally.streaming.intake import file_arrivals
+from flowtally.streaming.intake import ledger_for_updates, pricing_for_updates
 from flowtally.streaming.replay import cut_points
 
 
@@ -57,14 +60,12 @@ def activity_as_of_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refresh(
-    inputs: Inputs, store: Store, grain: Grain, instalments: int, filed: bool
+    inputs: Inputs, store: Store, grain: Grain, instalments: int, filed: bool | None
 ) -> DataFrame:
-    if filed:
-        file_arrivals(inputs, store)
-        ledger = StoredLedger.read(store.ledger)
-        pricing = IntervalPricing.stored(store, inputs.table("asset_metadata"))
-    else:
-        ledger, pricing = inputs.ledger(), HistoricPricing.read(inputs)
+    inputs.verify(*LEDGER_TABLES, "rate_history", "asset_metadata")
+    sources = (ledger_for_updates, pricing_for_updates)
+    steps = [partial(source, inputs, store, filed) for source in sources]
+    ledger, pricing = side_by_side(inputs.spark, steps)
     unseen = ledger.responses_after(jobs.ActivityUpdater(store, grain).cursor)
     for up_to in (*cut_points(unseen, "aa_response_id", instalments), None):
         jobs.refresh_activity(ledger, pricing, store, grain, up_to)
@@ -77,13 +78,13 @@ def refresh_activity_hourly(
     *,
     store_dir: str | None = None,
     instalments: int = INSTALMENTS,
-    filed: bool = True,
+    filed: bool | None = None,
 ) -> DataFrame:
     """Catch the stored hourly table up in instalments, each resuming from the saved cursor.
 
-    Rows are valued at the rates of their own time, so the cuts leave no trace in the result. New
-    ledger and quote files are first `filed` in the store, from which an instalment reads only its
-    own days. Without that nothing is copied, but each instalment scans the raw tables.
+    Rows are valued at the rates of their own time, so the cuts leave no trace in the result. A
+    large ledger or quote feed is first `filed` in the store, from which an instalment reads only
+    its own days, and a small one is scanned where it lies. True or False sets that for any size.
     """
     return _refresh(Inputs(spark, data_dir), Store(spark, store_dir), HOURLY, instalments, filed)
 
@@ -94,18 +95,22 @@ def refresh_activity_daily(
     *,
     store_dir: str | None = None,
     instalments: int = INSTALMENTS,
-    filed: bool = True,
+    filed: bool | None = None,
 ) -> DataFrame:
     """Catch the stored daily table up in instalments, with a cursor of its own."""
     return _refresh(Inputs(spark, data_dir), Store(spark, store_dir), DAILY, instalments, filed)
 
 
 def activity_revisions(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, filed: bool | None = None
 ) -> DataFrame:
-    """Publish daily activity as versions, and list the rows that each inserted or corrected."""
+    """Publish daily activity as versions, and list the rows that each inserted or corrected.
+
+    A large ledger is first `filed` in the store, so that later runs read only the days they touch.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
-    publish_versions(inputs.ledger(), CurrentPricing.read(inputs), store)
+    pricing = CurrentPricing.read(inputs)
+    publish_versions(ledger_for_updates(inputs, store, filed), pricing, store)
     return store.activity_revisions.read()
 
 

@@ -5,25 +5,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.jobs.ingest import compact_ledger, ingest
 from flowtally.jobs.rates import merge_quotes
+from flowtally.operators.joins import estimated_bytes
+from flowtally.operators.valuation import HistoricPricing, IntervalPricing
 from flowtally.parallel import side_by_side
 from flowtally.sources.inputs import Inputs
-from flowtally.sources.ledger import LEDGER_TABLES, Ledger
+from flowtally.sources.ledger import LEDGER_TABLES, Ledger, StoredLedger
 from flowtally.sources.store import Store
 from flowtally.streaming.runner import interleave, rows_of_feed, start_batches
 
+# Raw tables up to this size, one task's usual share of a scan, are not worth filing.
+MAX_SCANNED_BYTES = 128 * 2**20
+
+_LEDGER_JOB = "stream_ledger"
+
 
 def start_ledger(inputs: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
     """Ingest each batch of new ledger files as one instalment, and compact the days that settle."""
-    job, pointer = "stream_ledger", store.ledger.pointer
     feeds = interleave(inputs, LEDGER_TABLES)
-    pointer.require_feed(job)
+    store.ledger.pointer.require_feed(_LEDGER_JOB)
 
     def process(events: DataFrame, batch: int) -> None:
         instalment = Ledger(*(rows_of_feed(events, name) for name in LEDGER_TABLES))
-        ingest(instalment, store, batch, feed=job)
+        ingest(instalment, store, batch, feed=_LEDGER_JOB)
         compact_ledger(store)
 
-    return start_batches(feeds, process, store, job, every)
+    return start_batches(feeds, process, store, _LEDGER_JOB, every)
 
 
 def start_rate_intervals(inputs: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
@@ -40,3 +46,33 @@ def file_arrivals(inputs: Inputs, store: Store) -> None:
     inputs.verify(*LEDGER_TABLES, "rate_history")
     queries = [start(inputs, store) for start in (start_ledger, start_rate_intervals)]
     side_by_side(inputs.spark, [query.awaitTermination for query in queries])
+
+
+def _too_large_to_scan(inputs: Inputs, *names: str) -> bool:
+    return sum(estimated_bytes(inputs.table(name)) for name in names) > MAX_SCANNED_BYTES
+
+
+def ledger_for_updates(inputs: Inputs, store: Store, filed: bool | None = None) -> Ledger:
+    """The whole ledger: as it lies in the input, or after its new files are `filed` in the store.
+
+    Each update scans a raw ledger, but reads only its own days of a filed one. By default filing
+    starts once the raw tables outgrow `MAX_SCANNED_BYTES`, unless another job fills the store's
+    ledger. Cursors hold across that change. Input files may be added, but never rewritten.
+    """
+    if filed is None:
+        feed = store.ledger.pointer.state().get("feed")
+        filed = feed == _LEDGER_JOB if feed else _too_large_to_scan(inputs, *LEDGER_TABLES)
+    if not filed:
+        return inputs.ledger()
+    start_ledger(inputs, store).awaitTermination()
+    return StoredLedger.read(store.ledger)
+
+
+def pricing_for_updates(inputs: Inputs, store: Store, filed: bool | None = None) -> HistoricPricing:
+    """Historic prices from the raw quotes or from stored intervals, chosen as for the ledger."""
+    if filed is None:
+        filed = store.rate_intervals.is_written() or _too_large_to_scan(inputs, "rate_history")
+    if not filed:
+        return HistoricPricing.read(inputs)
+    start_rate_intervals(inputs, store).awaitTermination()
+    return IntervalPricing.stored(store, inputs.table("asset_metadata"))
