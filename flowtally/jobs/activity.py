@@ -8,12 +8,13 @@ cursor, so after a stop the next update goes on with whichever step is due.
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.functions.columns import is_in
+from flowtally.functions.columns import is_in, named
 from flowtally.functions.periods import Grain, closing_hour, period_day
 from flowtally.jobs.totals import all_added, publish_counted
 from flowtally.operators.activity import (
@@ -30,6 +31,7 @@ from flowtally.operators.activity import (
 from flowtally.operators.flows import flow_legs, high_water_mark
 from flowtally.operators.joins import join_null_safe, join_skewed
 from flowtally.operators.valuation import Pricing
+from flowtally.parallel import side_by_side
 from flowtally.sources.ledger import Ledger
 from flowtally.sources.scratch import Metrics, materialize_with, scratch_scope, scratch_table
 from flowtally.sources.store import Store, with_write_time
@@ -68,6 +70,18 @@ def _merge(
     )
 
 
+def _due_rows(tallies: DataFrame, published: dict[str, Any]) -> DataFrame:
+    """All rows of the periods that close now, and the touched rows of those closed before.
+
+    A row's newest batch tells whether it was touched, so no join gathers a busy agent's tallies.
+    """
+    newest = named(batch="max(batch)")
+    rows = merge_flows(add_up_tallies(tallies, *newest), *newest)
+    if (was_open := published.get("open_period")) is not None:
+        rows = rows.where(f"period >= {was_open:d} OR batch > {published['cursor']:d}")
+    return rows.drop("batch")
+
+
 @scratch_scope()
 def backfill_activity(ledger: Ledger, pricing: Pricing, store: Store, grain: Grain) -> None:
     """Compute all closed periods from the ledger and store them, replacing whole days."""
@@ -123,9 +137,12 @@ class ActivityUpdater:
             self._table.pointer.save_state(**state)
             return
         days = set(map(grain.day_of, closed))
-        rollup = scratch_table(self._rollup(closed, published))
+        tallies = self._tallies.read_partitions(days).where(is_in("period", closed))
         pricing = pricing.during(*map(grain.closing_hour_of, (closed[0], closed[-1])))
-        rows = as_stored(value_activity(rollup, pricing.expecting(rollup), grain), grain)
+        add_up = partial(scratch_table, _due_rows(tallies, published))
+        price = partial(pricing.prepared_for, tallies, closing_hour("period", grain))
+        rollup, pricing = side_by_side(self.store.spark, [add_up, price])
+        rows = as_stored(value_activity(rollup, pricing, grain), grain)
         if self._table.is_written():
             rows = _merge(self._table.read_partitions(days), rows)
         else:
@@ -133,17 +150,6 @@ class ActivityUpdater:
         written = publish_counted(self._table, rows, "usd_amount_in", **state)
         _log.info("%s: %d rows for days %s, %s", self._table.path, written, sorted(days), state)
 
-    def _rollup(self, periods: list[int], published: dict[str, Any]) -> DataFrame:
-        """All rows of the periods that close now, and the touched rows of those closed before."""
-        days, was_open = set(map(self.grain.day_of, periods)), published.get("open_period")
-        tallies = self._tallies.read_partitions(days).where(is_in("period", periods))
-        if was_open is not None and min(periods) < was_open:
-            earlier = tallies.where(F.col("period") < was_open)
-            touched = earlier.where(F.col("batch") > published["cursor"]).select(*KEY).distinct()
-            repaired = join_null_safe(earlier, touched, KEY, "semi")
-            tallies = tallies.where(F.col("period") >= was_open).union(repaired)
-        return merge_flows(add_up_tallies(tallies))
-
 
 def _legs_between(ledger: Ledger, cursor: int, newest: int) -> DataFrame:
     return flow_legs(ledger.with_responses(ledger.responses_after(cursor, newest)))

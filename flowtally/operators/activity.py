@@ -101,14 +101,14 @@ def sender_tallies(legs: DataFrame, grain: Grain) -> DataFrame:
     return _in_periods(legs, grain).groupBy(*KEY, "trigger_address").agg(*tally_aggregates())
 
 
-def add_up_tallies(tallies: DataFrame) -> DataFrame:
+def add_up_tallies(tallies: DataFrame, *aggregates: Column) -> DataFrame:
     """Combine tallies from several batches or finer periods into one per sender."""
-    return tallies.groupBy(*KEY, "trigger_address").agg(*sums(*TALLIES))
+    return tallies.groupBy(*KEY, "trigger_address").agg(*sums(*TALLIES), *aggregates)
 
 
-def merge_flows(tallies: DataFrame) -> DataFrame:
-    """One row per period, agent and asset, with both directions merged."""
-    return tallies.groupBy(*KEY).agg(*activity_aggregates())
+def merge_flows(tallies: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per period, agent and asset, with both directions merged and any more aggregates."""
+    return tallies.groupBy(*KEY).agg(*activity_aggregates(), *aggregates)
 
 
 def before_period(rows: DataFrame, period: int | None) -> DataFrame:

@@ -54,6 +54,10 @@ class Pricing(ABC):
         """The same prices for rows whose `at_hour` is in a range, from as few rates as possible."""
         return self
 
+    def prepared_for(self, rows: DataFrame, at_hour: Column) -> Self:
+        """The same prices, looked up now, for valuing only the assets and hours of some `rows`."""
+        return self.expecting(rows)
+
     def _per_asset(self, *details: DataFrame) -> DataFrame:
         records = union_all(self.metadata.select("asset", "decimals"), *details)
         columns = named(**{name: f"max({name})" for name in records.columns[1:]})
@@ -95,13 +99,16 @@ class CurrentPricing(Pricing):
         return lookup(rows, _priced(self._per_asset(rates, *details)), "asset", hot=self.hot_assets)
 
 
+@dataclass(frozen=True)
 class HistoricPricing(Pricing):
     """Prices from the quote feed, which give the same values whenever a job runs.
 
     The rows are read twice, to list the prices they need and to attach them, so rows that are
-    costly to compute should be materialized first.
+    costly to compute should be materialized first, or the prices `prepared_for` them.
     """
 
+    prepared: DataFrame | None = None
+
     @classmethod
     def read(cls, inputs: Inputs) -> "HistoricPricing":
         return cls(inputs.table("rate_history"), inputs.table("asset_metadata"))
@@ -110,6 +117,11 @@ class HistoricPricing(Pricing):
         in_time = F.col("valid_from") <= period_start(f"{last_hour:d}L", HOURLY)
         return replace(self, rates=self.rates.where(in_time))
 
+    def prepared_for(self, rows: DataFrame, at_hour: Column) -> Self:
+        pricing = self.expecting(rows)
+        prices = pricing.prices_at(rows.withColumn("rate_hour", at_hour))
+        return replace(pricing, prepared=scratch_table(prices))
+
     def _with_decimals(self, rates: DataFrame, *details: DataFrame) -> DataFrame:
         known = self._per_asset(*details)
         return _priced(lookup(rates.drop("pair"), known, "asset", hot=self.hot_assets))
@@ -132,9 +144,10 @@ class HistoricPricing(Pricing):
     ) -> DataFrame:
         if at_hour is None:
             raise ValueError("historic prices need the hour at which each row is priced")
-        timed = rows.withColumn("rate_hour", at_hour)
+        timed, prices = rows.withColumn("rate_hour", at_hour), self.prepared
+        if prices is None or details:
+            prices = scratch_table(self.prices_at(timed, *details))
         # What is broadcast of a hot asset is one row per hour.
-        prices = scratch_table(self.prices_at(timed, *details))
         return lookup(timed, prices, "asset", "rate_hour", hot=self.hot_assets).drop("rate_hour")
 
 
