@@ -8,6 +8,7 @@ cursor, so after a stop the next update goes on with whichever step is due.
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
@@ -29,12 +30,13 @@ from flowtally.operators.activity import (
     value_activity,
 )
 from flowtally.operators.flows import flow_legs, high_water_mark
-from flowtally.operators.joins import join_null_safe, join_skewed
+from flowtally.operators.joins import join_skewed, union_all
 from flowtally.operators.valuation import Pricing
 from flowtally.parallel import side_by_side
 from flowtally.sources.ledger import Ledger
 from flowtally.sources.scratch import Metrics, materialize_with, scratch_scope, scratch_table
 from flowtally.sources.store import Store, with_write_time
+from flowtally.sources.tables import Table
 
 _log = logging.getLogger(__name__)
 
@@ -50,24 +52,33 @@ def batch_tallies(legs: DataFrame, grain: Grain, batch: int) -> DataFrame:
     return sender_tallies(legs, grain).withColumns(filed)
 
 
-def _merge(
-    stored: DataFrame, fresh: DataFrame, compared: Sequence[str] = (*AMOUNTS, *COUNTERS)
-) -> DataFrame:
-    """The stored rows, except where a fresh one is new or differs in the `compared` columns.
+def _versions(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored rows as `old` and fresh ones as `new`, each under its day and key."""
+    row = f"struct({', '.join(stored.columns)})"
+    old = stored.selectExpr("day", *KEY, f"{row} AS old")
+    return union_all(old, fresh.selectExpr("day", *KEY, f"{row} AS new"))
+
+
+def _merging(table: Table, compared: Sequence[str] = (*AMOUNTS, *COUNTERS)) -> Table:
+    """The table as a target for `_versions`, of which the old one stays unless `compared` differ.
 
-    Each row also gets the `outcome` and the `old_usd` that `publish_counted` takes.
+    The shuffle that clusters the files also brings a row's versions together, so they need no
+    join. Each row gets the `outcome` and the `old_usd` that `publish_counted` takes.
     """
-    row = f"struct({', '.join(stored.columns)})"
     same = " AND ".join(f"old.{name} <=> new.{name}" for name in compared)
-    old, new = stored.selectExpr(*KEY, f"{row} AS old"), fresh.selectExpr(*KEY, f"{row} AS new")
     outcome = f"""CASE WHEN old IS NULL THEN 'added'
                        WHEN NOT (new IS NULL OR {same}) THEN 'corrected' END AS outcome"""
-    return (
-        join_null_safe(old, new, KEY, "full")
-        .selectExpr("*", outcome)
-        .selectExpr("*", "if(outcome IS NULL, old, new) AS chosen")
-        .selectExpr("chosen.*", "outcome", "old.usd_amount_in AS old_usd")
-    )
+
+    def choose(versions: DataFrame) -> DataFrame:
+        return (
+            versions.groupBy(*table.partition_by, *table.sort_by)
+            .agg(*named(old="any_value(old, true)", new="any_value(new, true)"))
+            .selectExpr("*", outcome)
+            .selectExpr("*", "if(outcome IS NULL, old, new) AS chosen")
+            .selectExpr("chosen.*", "outcome", "old.usd_amount_in AS old_usd")
+        )
+
+    return replace(table, combine=choose)
 
 
 def _due_rows(tallies: DataFrame, published: dict[str, Any]) -> DataFrame:
@@ -144,10 +155,10 @@ class ActivityUpdater:
         rollup, pricing = side_by_side(self.store.spark, [add_up, price])
         rows = as_stored(value_activity(rollup, pricing, grain), grain)
         if self._table.is_written():
-            rows = _merge(self._table.read_partitions(days), rows)
+            target, rows = _merging(self._table), _versions(self._table.read_partitions(days), rows)
         else:
-            rows = all_added(rows)
-        written = publish_counted(self._table, rows, "usd_amount_in", **state)
+            target, rows = self._table, all_added(rows)
+        written = publish_counted(target, rows, "usd_amount_in", **state)
         _log.info("%s: %d rows for days %s, %s", self._table.path, written, sorted(days), state)
 
 
@@ -203,6 +214,6 @@ def restate_activity(
     revalued, seen = materialize_with(revalued, days=f"collect_set(if({differs}, day, NULL))")
     changed = revalued.where(differs)
     if seen["days"]:
-        stored = table.read_partitions(seen["days"])
-        table.replace_partitions(_merge(stored, with_write_time(changed), USD_AMOUNTS))
+        versions = _versions(table.read_partitions(seen["days"]), with_write_time(changed))
+        _merging(table, USD_AMOUNTS).replace_partitions(versions)
     return changed.select(*KEY, *old_names.values(), *USD_AMOUNTS)

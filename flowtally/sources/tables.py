@@ -138,6 +138,9 @@ class Table:
     Files are sorted by `sort_by`. In a `clustered` table they also hold disjoint ranges of those
     columns, so that a filter on the first one finds its rows in about one file of a partition.
     Tables that name the same `pointer_path` can be committed together.
+
+    `combine` is applied to the rows of a write once they are dealt to their files. In a clustered
+    table it can group them by the partition and sort columns without a shuffle of its own.
     """
 
     spark: SparkSession
@@ -147,6 +150,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     clustered: bool = False
     pointer_path: str | None = None
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @cached_property
     def columns(self) -> list[str]:
@@ -210,7 +214,7 @@ class Table:
         observation, first = Observation(), (*self.partition_by, "0")[0]
         wanted = named(row_count="count(*)", touched=f"collect_set({first})", **aggregates)
         self._save(
-            self._distributed(rows)
+            self.combine(self._distributed(rows))
             .observe(observation, *wanted)
             .withColumn("write_id", F.lit(write_id).cast("long"))
             .select(*dict.fromkeys([*self.columns, *self._levels]))

@@ -1,5 +1,6 @@
 """The batch jobs, stopped, repeated and resumed."""
 
+import re
 import time
 from dataclasses import replace
 from functools import partial
@@ -20,7 +21,16 @@ from flowtally.jobs.snapshots import snapshot_checks, snapshot_if_due
 from flowtally.operators.flows import flow_legs
 from flowtally.plans.balances import balance_snapshot
 from flowtally.sources.inputs import InputError, Inputs
-from tests.support import assert_activity, assert_rows, at, files_in, land, stopped_at_commit
+from flowtally.sources.tables import Table
+from tests.support import (
+    assert_activity,
+    assert_rows,
+    at,
+    files_in,
+    land,
+    plan_of,
+    stopped_at_commit,
+)
 from tests.worked_ledger import (
     DAILY_ROWS,
     DAY,
@@ -53,6 +63,22 @@ def test_refreshes_publish_an_hour_once_a_later_one_has_flows(worked, pricing, s
     assert files_in(store.root) == before
 
 
+def test_a_repair_shuffles_the_stored_rows_once(make_inputs, pricing, store, monkeypatch):
+    ledger = make_inputs(responses=[*RESPONSES, LATE_RESPONSE]).ledger()
+    refresh_activity(ledger, pricing, store, HOURLY, up_to=7)
+    plans, save = {}, Table._save
+
+    def recording(table, rows):
+        plans[table.path] = plan_of(rows)
+        save(table, rows)
+
+    monkeypatch.setattr(Table, "_save", recording)
+    refresh_activity(ledger, pricing, store, HOURLY)
+    shuffles = re.findall(r"(\w+)partitioning\(.*address#", plans[store.activity(HOURLY).path])
+    assert shuffles == ["range"]
+    assert_activity(store.activity(HOURLY).read(), REPAIRED_HOURLY_ROWS)
+
+
 def test_a_late_response_rewrites_only_its_own_row(make_inputs, pricing, store):
     ledger = make_inputs(responses=[*RESPONSES, LATE_RESPONSE]).ledger()
     refresh_activity(ledger, pricing, store, HOURLY, up_to=7)
