@@ -61,8 +61,12 @@ class Store:
         return self._table(f"activity_{grain.name}", schemas.ACTIVITY, "day", **layout)
 
     def sender_tallies(self, grain: Grain) -> GrowingTable:
-        """Per-sender subtotals of each batch, from which activity is published and repaired."""
-        return self._growing(f"tallies_{grain.name}", schemas.SENDER_TALLIES, "day")
+        """Per-sender subtotals of each batch, from which activity is published and repaired.
+
+        Files are sorted by period, so repairing one hour skips the pages of its day's other hours.
+        """
+        name = f"tallies_{grain.name}"
+        return self._growing(name, schemas.SENDER_TALLIES, "day", sort_by=("period",))
 
     def block_sums(self, grain: Grain) -> Table:
         """Each agent's activity summed over long blocks of periods, for rankings over any range."""
@@ -109,8 +113,8 @@ class Store:
     def _table(self, name: str, schema: str, *partition_by: str, **layout: Any) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by, **layout)
 
-    def _growing(self, name: str, schema: str, *partition_by: str) -> GrowingTable:
-        return GrowingTable(self.spark, f"{self.root}/{name}", schema, partition_by)
+    def _growing(self, name: str, schema: str, *partition_by: str, **layout: Any) -> GrowingTable:
+        return GrowingTable(self.spark, f"{self.root}/{name}", schema, partition_by, **layout)
 
 
 def with_write_time(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 
 import pytest
 
+from flowtally.functions.columns import is_in
 from flowtally.functions.periods import DAILY, HOURLY
 from flowtally.jobs.activity import (
     ActivityUpdater,
@@ -29,6 +30,8 @@ from tests.support import (
     files_in,
     land,
     plan_of,
+    rows_scanned,
+    settings,
     stopped_at_commit,
 )
 from tests.worked_ledger import (
@@ -79,6 +82,24 @@ def test_a_repair_shuffles_the_stored_rows_once(make_inputs, pricing, store, mon
     assert_activity(store.activity(HOURLY).read(), REPAIRED_HOURLY_ROWS)
 
 
+def test_the_tallies_of_some_hours_are_read_without_the_rest_of_their_day(spark, store):
+    legs = spark.range(480_000).selectExpr(
+        f"timestamp_seconds({DAY} * 86400L + id % 24 * 3600) AS event_time",
+        "'in' AS direction",
+        "'A' AS address",
+        "string(NULL) AS asset",
+        "string(id) AS trigger_address",
+        "1L AS amount",
+        "0 AS bounced",
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        ActivityUpdater(store, HOURLY).add(legs, 1)
+    day = store.sender_tallies(HOURLY).read_partitions([DAY])
+    two_hours = day.where(is_in("period", [DAY * 24 + 3, DAY * 24 + 20]))
+    assert two_hours.count() == 40_000
+    assert rows_scanned(two_hours) <= 80_000
+
+
 def test_a_late_response_rewrites_only_its_own_row(make_inputs, pricing, store):
     ledger = make_inputs(responses=[*RESPONSES, LATE_RESPONSE]).ledger()
     refresh_activity(ledger, pricing, store, HOURLY, up_to=7)
