@@ -75,7 +75,7 @@ def test_a_stopped_write_never_shows(spark, table):
     assert table.state() == {"cursor": 1}
     table.replace_partitions(on_day(spark, 2, 3))
     assert_rows(table.read(), [(1, 0), (3, 2)])
-    assert [path.split("/t/")[1] for path in table.leftovers()] == [
+    assert [path.split(f"{table.path}/")[1] for path in table.leftovers()] == [
         "day=0/write_id=2",
         "day=1/write_id=2",
     ]
