@@ -14,6 +14,9 @@ from flowtally.functions.columns import is_in
 
 MAX_BROADCAST_ROWS = 150_000
 
+# Files below this size are not worth a job that counts their rows.
+_TINY_BYTES = 128 * 2**10
+
 _HOT_KEYS = 100
 _HOT_ROWS = 250
 
@@ -30,11 +33,31 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the `estimated_bytes` of some rows are within Spark's broadcast limit."""
+def _looks_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether some rows are within Spark's broadcast limit in bytes, and also few.
+
+    Bytes alone do not tell: Parquet keeps a price per asset and hour in about two of them, and a
+    broadcast takes over a hundred times as many.
+    """
+    if not _looks_small(rows):
+        return False
+    return estimated_bytes(rows) <= _TINY_BYTES or rows.count() <= MAX_BROADCAST_ROWS
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark rows for a sort-merge join, which holds neither side in memory whatever Spark guesses."""
+    return rows.hint("merge")
+
+
+def _too_many(dimension: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a dimension after all that failed `fits_broadcast`."""
+    return never_broadcast(dimension) if _looks_small(dimension) else dimension
+
+
 def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Mark rows for broadcast if there are few of them. Spark cannot tell what a filter leaves."""
     count = rows.count() if count is None else count
@@ -84,10 +107,10 @@ def join_skewed(
         return join_null_safe(facts, F.broadcast(dimension), keys, how)
     hot = hot_keys(facts, *keys) if hot is None else _found(hot)
     if not hot:
-        return join_null_safe(facts, dimension, keys, how)
+        return join_null_safe(facts, _too_many(dimension), keys, how)
     is_hot = _among(hot, *keys)
     apart = join_null_safe(facts.where(is_hot), F.broadcast(dimension.where(is_hot)), keys, how)
-    return join_null_safe(facts.where(~is_hot), dimension, keys, how).union(apart)
+    return join_null_safe(facts.where(~is_hot), _too_many(dimension), keys, how).union(apart)
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, hot: HotKeys = ()) -> DataFrame:
@@ -101,7 +124,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, hot: HotKeys = ()
     is_hot = F.col(keys[0]).isNull() | _among(_found(hot), keys[0])
     values = f"struct({', '.join(name for name in dimension.columns if name not in keys)})"
     few = dimension.where(is_hot).selectExpr(*keys, f"{values} AS _hot")
-    rest = dimension.selectExpr(*keys, f"{values} AS _rest", f"hash({keys[0]}) AS _slot")
+    rest = _too_many(dimension).selectExpr(*keys, f"{values} AS _rest", f"hash({keys[0]}) AS _slot")
     slot = F.when(is_hot, F.hash(*facts.columns)).otherwise(F.hash(keys[0]))
     spread = join_null_safe(facts, F.broadcast(few), keys, "left").withColumn("_slot", slot)
     return (

@@ -125,6 +125,21 @@ def rows_scanned(frame: DataFrame) -> int:
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
+def rows_broadcast(frame: DataFrame) -> int:
+    """How many rows the largest broadcast has that Spark plans from its size estimates."""
+
+    def largest(node) -> int:
+        below = [largest(node.children().apply(n)) for n in range(node.children().size())]
+        if node.nodeName() == "BroadcastExchange":
+            below.append(node.metrics().apply("numOutputRows").value())
+        return max(below, default=0)
+
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    return largest(frame._jdf.queryExecution().executedPlan())
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -10,7 +10,7 @@ from flowtally.operators.balances import balance_snapshot
 from flowtally.operators.joins import broadcast_if_few, hot_keys, join_salted, join_skewed, lookup
 from flowtally.operators.valuation import HOT_ASSETS, CurrentPricing, HistoricPricing
 from flowtally.sources.scratch import materialize_with, scratch_table
-from tests.support import assert_rows, plan_of, settings, stop
+from tests.support import assert_rows, plan_of, rows_broadcast, settings, stop
 
 pytestmark = pytest.mark.usefixtures("large_cluster_plans")
 
@@ -78,3 +78,13 @@ def test_valuing_balances_takes_a_single_shuffled_join(worked, prices):
     balances, definitions = worked.table("balances"), worked.table("asset_definitions")
     plan = plan_of(balance_snapshot(balances, definitions, prices.read(worked), 0))
     assert len(re.findall(r"\(\d+\) (SortMerge|ShuffledHash)Join", plan)) == 1
+
+
+@pytest.mark.parametrize("join", [join_skewed, lookup])
+def test_many_rows_in_a_small_file_are_not_broadcast(spark, join):
+    keys = ["string(id div 100) AS asset", "id % 100 AS hour"]
+    prices = scratch_table(spark.range(200_000).selectExpr(*keys, "id AS price"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10MB"}):
+        joined = join(spark.range(99, 102).selectExpr(*keys), prices, "asset", "hour")
+        assert rows_broadcast(joined) == 0
+        assert_rows(joined, [("0", 99, 99), ("1", 0, 100), ("1", 1, 101)])
