@@ -45,3 +45,11 @@ def test_rankings_by_value_locked_are_not_broadcast(spark, asking):
     answers = plans.batch_top_agents_by_tvl(spark, folder)
     assert rows_broadcast(answers) < 20
     assert_matches_sql(answers, requests_sql.BATCH_TOP_AGENTS_BY_TVL, folder)
+
+
+def test_combined_rankings_are_not_broadcast(spark, asking):
+    asked = [("usd_balance", None), ("usd_balance", 4), ("num_users", 9), ("num_users", 37)]
+    folder = asking(*(request(n, "top_agents_combined", *each) for n, each in enumerate(asked)))
+    answers = plans.batch_top_agents_combined(spark, folder)
+    assert rows_broadcast(answers) < 20
+    assert_matches_sql(answers, requests_sql.BATCH_TOP_AGENTS_COMBINED, folder)

@@ -88,3 +88,9 @@ def test_many_rows_in_a_small_file_are_not_broadcast(spark, join):
         joined = join(spark.range(99, 102).selectExpr(*keys), prices, "asset", "hour")
         assert rows_broadcast(joined) == 0
         assert_rows(joined, [("0", 99, 99), ("1", 0, 100), ("1", 1, 101)])
+
+
+def test_the_copies_of_a_salted_join_are_not_broadcast(spark, facts, names):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10MB"}):
+        joined = join_salted(facts, scratch_table(names), ["asset"], hot_keys(facts, "asset"))
+        assert rows_broadcast(joined) == 0
