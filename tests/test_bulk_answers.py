@@ -1,8 +1,12 @@
 """Answers that far outnumber their requests are computed without passing through one place."""
 
+from itertools import product
+
 import pytest
 
+from flowtally.operators import shortlists
 from flowtally.operators.ordering import rank_within
+from flowtally.operators.reports import ACTIVITY_METRICS
 from flowtally.plans import requests as plans
 from flowtally.plans import requests_sql
 from tests.support import assert_matches_sql, assert_rows, at, rows_broadcast
@@ -53,3 +57,12 @@ def test_combined_rankings_are_not_broadcast(spark, asking):
     answers = plans.batch_top_agents_combined(spark, folder)
     assert rows_broadcast(answers) < 20
     assert_matches_sql(answers, requests_sql.BATCH_TOP_AGENTS_COMBINED, folder)
+
+
+def test_leaders_are_exact_across_shards_and_not_broadcast(spark, asking, monkeypatch):
+    monkeypatch.setattr(shortlists, "SHARD_ROWS", 150)
+    asked = enumerate(product(ACTIVITY_METRICS, [(1, 0), (3, 5), (35, 30), (100, 40), (1000, 60)]))
+    folder = asking(*(request(n, "top_agents", metric, *extent) for n, (metric, extent) in asked))
+    answers = plans.batch_top_agents(spark, folder)
+    assert rows_broadcast(answers) < 20
+    assert_matches_sql(answers, requests_sql.BATCH_TOP_AGENTS, folder)
