@@ -66,3 +66,15 @@ def test_leaders_are_exact_across_shards_and_not_broadcast(spark, asking, monkey
     answers = plans.batch_top_agents(spark, folder)
     assert rows_broadcast(answers) < 20
     assert_matches_sql(answers, requests_sql.BATCH_TOP_AGENTS, folder)
+
+
+@pytest.mark.parametrize("report", ["address_tvl", "top_assets_by_tvl"])
+def test_hours_and_places_of_requests_are_not_broadcast(spark, make_inputs, report):
+    holdings = product(range(30), range(40))
+    folder = make_inputs(
+        balance_checks=[(at(START + hour * 3600), "A", f"token{n}", n) for hour, n in holdings],
+        report_requests=[request(number, report, address="A") for number in range(3)],
+    ).root
+    answers = getattr(plans, f"batch_{report}")(spark, folder)
+    assert rows_broadcast(answers) <= 30
+    assert_matches_sql(answers, getattr(requests_sql, f"BATCH_{report.upper()}"), folder)
