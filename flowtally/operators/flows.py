@@ -111,17 +111,26 @@ def outflow_legs(calls: DataFrame, outputs: DataFrame) -> DataFrame:
     return _legs(calls, outputs, "unit = response_unit AND address != aa_address", "'out'")
 
 
+def call_sides(calls: DataFrame) -> DataFrame:
+    """Each call twice: under the `paying_unit` of its `inward` payments, and of its outward ones."""
+    return calls.selectExpr(
+        "*", "stack(2, true, trigger_unit, false, response_unit) AS (inward, paying_unit)"
+    )
+
+
+def legs_of_sides(sides: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The legs of both directions that some outputs give to some `call_sides`."""
+    match = "unit = paying_unit AND inward = (address = aa_address)"
+    return _legs(sides, outputs, match, "if(inward, 'in', 'out')")
+
+
 def legs_in_one_pass(calls: DataFrame, outputs: DataFrame, mark: Mark = _unmarked) -> DataFrame:
     """Inflow and outflow legs from a single join, which reads and shuffles the outputs once.
 
     Each call is filed under both of its units. The payee is checked after the match on unit, so
     the work for a trigger unit is its responses times its outputs.
     """
-    sides = calls.selectExpr(
-        "*", "stack(2, true, trigger_unit, false, response_unit) AS (inward, paying_unit)"
-    )
-    match = "unit = paying_unit AND inward = (address = aa_address)"
-    return _legs(mark(sides), outputs, match, "if(inward, 'in', 'out')")
+    return legs_of_sides(mark(call_sides(calls)), outputs)
 
 
 def _count_responses(responses: DataFrame) -> tuple[int, bool]:

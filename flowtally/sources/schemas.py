@@ -76,6 +76,18 @@ LEDGER = {
     "outputs": f"{INPUTS['outputs']}, day BIGINT",
 }
 
+# What a stream keeps of its earlier batches, and the columns by which it finds those rows again.
+STREAM_HISTORY = {
+    "responses": (INPUTS["responses"], ("trigger_unit",)),
+    "units": (INPUTS["units"], ("unit",)),
+    "outputs": (INPUTS["outputs"], ("unit",)),
+    "sides": (
+        """aa_response_id BIGINT, trigger_address STRING, aa_address STRING, bounced INT,
+           event_time TIMESTAMP, inward BOOLEAN, paying_unit STRING""",
+        ("paying_unit",),
+    ),
+}
+
 FLOW_LEGS = """
     aa_response_id BIGINT, direction STRING, event_time TIMESTAMP, address STRING,
     trigger_address STRING, payee STRING, asset STRING, amount BIGINT, bounced INT"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.periods import TIMEFRAMES, Grain
-from flowtally.sources import schemas
-from flowtally.sources.ledger_tables import LedgerTables
+from flowtally.sources import files, schemas
+from flowtally.sources.ledger_tables import BucketedTable, LedgerTables
 from flowtally.sources.scratch import scratch_folder
 from flowtally.sources.tables import GrowingTable, StreamSink, Table
 
@@ -92,6 +92,12 @@ class Store:
     def stream_checkpoint(self, job: str) -> str:
         return f"{self.root}/_streams/{job}"
 
+    def stream_history(self, job: str, name: str) -> BucketedTable:
+        """The rows of one kind that a stream has had, each with its `batch`."""
+        columns, key = schemas.STREAM_HISTORY[name]
+        path = f"{self.stream_checkpoint(job)}/history/{name}"
+        return BucketedTable(self.spark, path, f"{columns}, batch BIGINT, era BIGINT", ("era",), key)
+
     def leftovers(self) -> list[str]:
         """All folders that no table needs any more. A run removes only those that it wrote."""
         by_grain = (
@@ -102,11 +108,14 @@ class Store:
             self.window_tallies,
             self.late_legs,
         )
+        streams = files.matching(self.spark, self.stream_checkpoint("*"))
+        jobs = [path.rpartition("/")[2] for path in streams]
         tables = [
             *(table for table in vars(self).values() if isinstance(table, Table)),
             *(table_of(grain) for table_of in by_grain for grain in TIMEFRAMES.values()),
             *map(self.answers, schemas.ANSWERS),
             *self.ledger,
+            *(self.stream_history(job, name) for job in jobs for name in schemas.STREAM_HISTORY),
         ]
         return [path for table in tables for path in table.leftovers()]
 

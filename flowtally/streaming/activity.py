@@ -9,9 +9,11 @@ from flowtally.jobs.activity import ActivityUpdater
 from flowtally.operators.trends import sliding_leaderboards
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.inputs import Inputs
+from flowtally.sources.ledger import LEDGER_TABLES
 from flowtally.sources.store import Store
+from flowtally.streaming.history import History
 from flowtally.streaming.legs import streamed_legs
-from flowtally.streaming.runner import start_batches
+from flowtally.streaming.runner import interleave, start_batches
 
 
 def _update(updater: ActivityUpdater, inputs: Inputs, legs: DataFrame, batch: int) -> None:
@@ -35,7 +37,8 @@ def start_activity(
     def process(legs: DataFrame, batch: int) -> None:
         _update(updater, inputs, legs, batch)
 
-    return start_batches(streamed_legs(inputs), process, store, job, every)
+    events, history = interleave(inputs, LEDGER_TABLES), History(inputs, store, job)
+    return start_batches(events, process, store, job, every, history.new_legs)
 
 
 def _rank_again(store: Store) -> None:

@@ -55,15 +55,16 @@ def start_batches(
     store: Store,
     job: str,
     every: str | None,
+    prepare: Callable[[DataFrame, int], DataFrame] = lambda rows, _batch: rows,
 ) -> StreamingQuery:
     """Hand each numbered batch to a function, which must cope with getting the last one again.
 
-    The batch is first written to a scratch table, so that the stream's state advances exactly once
-    however often it is read. All scratch tables of a batch are removed after it.
+    What `prepare` makes of the batch is first written to a scratch table, so that it is computed
+    once however often it is read. All scratch tables of a batch are removed after it.
     """
 
     @scratch_scope()
     def stored_first(batch: DataFrame, number: int) -> None:
-        process(scratch_table(batch, store.spark), number)
+        process(scratch_table(prepare(batch, number), store.spark), number)
 
     return start(rows.writeStream.foreachBatch(stored_first), store, job, every)
