@@ -14,8 +14,9 @@ from flowtally.operators.joins import union_all
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.parallel import side_by_side
 from flowtally.sources.inputs import Inputs, require_rows
+from flowtally.sources.ledger import LEDGER_TABLES
 from flowtally.sources.store import Store
-from flowtally.streaming.legs import streamed_legs
+from flowtally.streaming.history import History
 from flowtally.streaming.rates import apply_quotes
 from flowtally.streaming.runner import interleave, rows_of_feed, start_batches
 
@@ -23,6 +24,12 @@ _FEEDS = ("rate_history", "metadata_fetches", "balance_checks")
 _JOB = "stream_live"
 
 
+def _with_legs(history: History, events: DataFrame, batch: int) -> DataFrame:
+    """A batch with the legs that its ledger rows complete in the place of those rows."""
+    legs = history.new_legs(events, batch).selectExpr("*", "'legs' AS feed")
+    return union_all(legs, events.where(f"feed IN {_FEEDS}"))
+
+
 def _process(inputs: Inputs, store: Store, events: DataFrame, batch: int) -> None:
     (arrived,) = events.selectExpr("collect_set(feed)").first()
     feed = {name: rows_of_feed(events, name) for name in _FEEDS}
@@ -60,6 +67,6 @@ def start_live(inputs: Inputs, store: Store, every: str | None = None) -> Stream
     inputs.verify("asset_definitions")
     require_rows(inputs.table("rate_history"), "exchange rates")
     require_rows(inputs.table("asset_metadata"), "asset metadata")
-    legs = streamed_legs(inputs).selectExpr("*", "'legs' AS feed")
-    events = union_all(legs, interleave(inputs, _FEEDS))
-    return start_batches(events, partial(_process, inputs, store), store, _JOB, every)
+    events = interleave(inputs, (*LEDGER_TABLES, *_FEEDS))
+    prepare = partial(_with_legs, History(inputs, store, _JOB))
+    return start_batches(events, partial(_process, inputs, store), store, _JOB, every, prepare)

@@ -13,6 +13,7 @@ from flowtally.sources.ledger import LEDGER_TABLES
 from flowtally.sources.store import without_bookkeeping
 from flowtally.streaming import history
 from flowtally.streaming.activity import start_activity
+from flowtally.streaming.live import start_live
 from tests.support import assert_matches_sql, assert_rows, files_in, plan_of
 from tests.worked_ledger import START
 
@@ -57,3 +58,9 @@ def test_large_batches_find_each_leg_once_without_shuffling_history(worked, stor
 def test_a_checkpoint_without_its_history_is_refused(worked, store):
     with pytest.raises(ValueError, match="does not lead up to batch 3"):
         history.History(worked, store, "job").keep(3, units=worked.table("units"))
+
+
+def test_the_live_service_keeps_a_compact_history(inputs, store):
+    assert_compact(start_live, inputs, store)
+    stored = without_bookkeeping(store.activity(DAILY).read())
+    assert_matches_sql(stored, activity_sql.ACTIVITY_DAILY, inputs.root)
