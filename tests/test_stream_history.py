@@ -8,11 +8,11 @@ import pytest
 from flowtally.functions.periods import DAILY
 from flowtally.operators.flows import flow_legs
 from flowtally.operators.joins import union_all
-from flowtally.plans import activity_sql
+from flowtally.plans import activity_sql, streams_sql
 from flowtally.sources.ledger import LEDGER_TABLES
 from flowtally.sources.store import without_bookkeeping
 from flowtally.streaming import history
-from flowtally.streaming.activity import start_activity
+from flowtally.streaming.activity import start_activity, start_top_agents
 from flowtally.streaming.live import start_live
 from tests.support import assert_matches_sql, assert_rows, files_in, plan_of
 from tests.worked_ledger import START
@@ -64,3 +64,9 @@ def test_the_live_service_keeps_a_compact_history(inputs, store):
     assert_compact(start_live, inputs, store)
     stored = without_bookkeeping(store.activity(DAILY).read())
     assert_matches_sql(stored, activity_sql.ACTIVITY_DAILY, inputs.root)
+
+
+def test_leaderboards_keep_a_compact_history(inputs, store):
+    assert_compact(start_top_agents, inputs, store)
+    stored = without_bookkeeping(store.leaderboards.read())
+    assert_matches_sql(stored, streams_sql.SLIDING_LEADERBOARDS, inputs.root)
