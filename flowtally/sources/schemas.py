@@ -86,6 +86,10 @@ STREAM_HISTORY = {
            event_time TIMESTAMP, inward BOOLEAN, paying_unit STRING""",
         ("paying_unit",),
     ),
+    "visits": (
+        "period BIGINT, address STRING, trigger_address STRING",
+        ("trigger_address", "address"),
+    ),
 }
 
 FLOW_LEGS = """

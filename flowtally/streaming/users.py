@@ -1,49 +1,47 @@
 """Daily counts of new and returning users, from a stream of responses.
 
-Spark's state store remembers the days on which each user has called each agent, and the first of
-them. A batch looks up only its own users, and changes only the counts of the days concerned.
+The stream's history has the days on which each user has called each agent. A batch compares its
+users' days with those, and changes only the counts of the days concerned.
 """
 
-from collections.abc import Iterable, Iterator
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flowtally.functions.columns import named, sums
 from flowtally.functions.periods import DAILY, period_of
+from flowtally.operators.joins import join_null_safe
 from flowtally.sources.inputs import Inputs
-from flowtally.sources.schemas import DAILY_USERS
 from flowtally.sources.store import Store
-from flowtally.streaming.legs import streamed_calls
-from flowtally.streaming.runner import start_batches
+from flowtally.streaming.history import History
+from flowtally.streaming.runner import interleave, start_batches
 
+_JOB = "stream_new_users"
+_USER = ("trigger_address", "address")
 
-def user_count_changes(calls: DataFrame) -> DataFrame:
-    """What a stream of calls adds to each agent's daily counts, or takes from them.
+
+def user_count_changes(history: History, events: DataFrame, batch: int) -> DataFrame:
+    """What a batch of responses and units adds to each agent's daily counts, or takes from them.
 
     Every visit counts as a return, except that a user's first day has one return turned into a new
     user. A late call on a still earlier day moves that there.
     """
-
-    def track(user: tuple, parts: Iterable[pd.DataFrame], first: GroupState) -> Iterator:
-        agent, days = user[0], [day for part in parts for day in part["period"].tolist()]
-        changes = [(day, agent, 0, 1) for day in days]
-        if not first.exists or min(days) < first.get[0]:
-            changes += [(day, agent, -1, 1) for day in first.getOption or ()]
-            changes.append((min(days), agent, 1, -1))
-            first.update((min(days),))
-        yield pd.DataFrame(changes, columns=["period", "address", "new_users", "returning_users"])
-
     visit = named(period=period_of("event_time", DAILY), address="aa_address")
+    arrived = history.new_calls(events, batch).select(*visit, "trigger_address").distinct()
+    (visits,) = history.keep(batch, visits=arrived)
+    rows = visits.rows
+    if visits.are_few():
+        rows = join_null_safe(rows, visits.new().select(*_USER), _USER, "left_semi")
+    user = f"OVER (PARTITION BY {', '.join(_USER)})"
+    is_first = f"int(period <=> min(period) {user})"
+    was_first = f"int(period <=> min(if(known, period, NULL)) {user})"
     return (
-        calls.select(*visit, "trigger_address")
-        .dropDuplicates()
-        .groupBy("address", "trigger_address")
-        .applyInPandasWithState(
-            track, DAILY_USERS, "first_day BIGINT", "append", GroupStateTimeout.NoTimeout
-        )
+        rows.groupBy(*_USER, "period")
+        .agg(*named(known=f"min(batch) < {batch:d}"))
+        .selectExpr("*", f"{is_first} - {was_first} AS new_users")
+        .where("NOT known OR new_users != 0")
+        .selectExpr("period", "address", "new_users", "int(NOT known) - new_users AS returning_users")
     )
 
 
@@ -58,5 +56,6 @@ def start_new_users(inputs: Inputs, store: Store, every: str | None = None) -> S
             totals = terms.groupBy("period", "address").agg(*sums("new_users", "returning_users"))
             counts.replace_partitions(totals, {"batch": batch})
 
-    changes = user_count_changes(streamed_calls(inputs))
-    return start_batches(changes, process, store, "stream_new_users", every)
+    events = interleave(inputs, ("responses", "units"))
+    changes = partial(user_count_changes, History(inputs, store, _JOB))
+    return start_batches(events, process, store, _JOB, every, changes)

@@ -14,6 +14,7 @@ from flowtally.sources.store import without_bookkeeping
 from flowtally.streaming import history
 from flowtally.streaming.activity import start_activity, start_top_agents
 from flowtally.streaming.live import start_live
+from flowtally.streaming.users import start_new_users
 from tests.support import assert_matches_sql, assert_rows, files_in, plan_of
 from tests.worked_ledger import START
 
@@ -70,3 +71,9 @@ def test_leaderboards_keep_a_compact_history(inputs, store):
     assert_compact(start_top_agents, inputs, store)
     stored = without_bookkeeping(store.leaderboards.read())
     assert_matches_sql(stored, streams_sql.SLIDING_LEADERBOARDS, inputs.root)
+
+
+def test_user_counts_keep_a_compact_history(inputs, store, monkeypatch):
+    monkeypatch.setattr(history, "MAX_BROADCAST_ROWS", 0)
+    assert_compact(start_new_users, inputs, store)
+    assert_matches_sql(store.daily_users.read(), streams_sql.NEW_AND_RETURNING_USERS, inputs.root)
