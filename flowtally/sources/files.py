@@ -49,6 +49,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def publish_folder(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a folder that was just written the name under which readers look for it."""
+    file_system, location = _locate(spark, staged)
+    if not file_system.rename(location, _locate(spark, path)[1]):
+        raise OSError(f"could not publish {staged} as {path}")
+
+
 def note_own(path: str) -> None:
     """Record that this run made a folder, under a name that was never used before."""
     _made_in_this_run.add(path)

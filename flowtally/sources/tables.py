@@ -9,6 +9,7 @@ Every table expects one writer at a time.
 
 import json
 import re
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
@@ -345,18 +346,30 @@ class GrowingTable(Table):
 
 @dataclass(frozen=True)
 class StreamSink:
-    """A folder that Spark's streaming file sink appends to, and commits in a log of its own."""
+    """A folder that gains one subfolder for each batch of a stream.
+
+    A batch is written under a hidden name and then renamed. Like Spark's own stream checkpoints,
+    this needs a file system whose renames are atomic.
+    """
 
     spark: SparkSession
     path: str
     schema: str
 
+    def append_batch(self, rows: DataFrame, batch: int) -> None:
+        """Add a stream's numbered batch, unless an earlier attempt at it did."""
+        folder, staged = f"{self.path}/batch-{batch:d}", f"{self.path}/_staged-{uuid.uuid4().hex}"
+        if not files.matching(self.spark, folder):
+            rows.write.parquet(staged)
+            files.publish_folder(self.spark, staged, folder)
+
     def read(self) -> DataFrame:
         if not files.matching(self.spark, self.path):
             return _no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
         """Follow the batches as they are committed."""
         files.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.parquet(self.path, recursiveFileLookup=True)

@@ -1,30 +1,27 @@
 """Match responses with their units and outputs as all three arrive on separate streams.
 
-These are stream-stream joins without a watermark, since the parts may come in any order and any
-time apart. Every row stays in Spark's state store, on the executors' disks, and a batch looks up
-only its own units there. The state thus grows with the ledger, and the work of a batch does not.
+There is no watermark, since the parts may come in any order and any time apart. Every row stays in
+the stream's `History`, and a leg is written with the batch that brings the last of its parts.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.operators.flows import legs_in_one_pass, with_trigger_time
 from flowtally.sources.inputs import Inputs
+from flowtally.sources.ledger import LEDGER_TABLES
 from flowtally.sources.store import Store
-from flowtally.streaming.runner import start
+from flowtally.streaming.history import History
+from flowtally.streaming.runner import interleave, start
 
-
-def streamed_calls(inputs: Inputs) -> DataFrame:
-    """Each call once, as soon as its response and its trigger unit are both in."""
-    return with_trigger_time(inputs.stream("responses"), inputs.stream("units"))
-
-
-def streamed_legs(inputs: Inputs) -> DataFrame:
-    """Each leg once, as soon as its call and its output are both in. An output is held once."""
-    return legs_in_one_pass(streamed_calls(inputs), inputs.stream("outputs"))
+_JOB = "stream_flow_legs"
 
 
 def start_flow_legs(inputs: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each leg exactly once to the store's `flow_legs`, which other streams can follow."""
-    sink = streamed_legs(inputs).writeStream.format("parquet").option("path", store.flow_legs.path)
-    return start(sink, store, "stream_flow_legs", every)
+    history = History(inputs, store, _JOB)
+
+    def append(events: DataFrame, batch: int) -> None:
+        store.flow_legs.append_batch(history.new_legs(events, batch), batch)
+
+    writer = interleave(inputs, LEDGER_TABLES).writeStream.foreachBatch(append)
+    return start(writer, store, _JOB, every)

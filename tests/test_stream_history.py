@@ -9,13 +9,15 @@ from flowtally.functions.periods import DAILY
 from flowtally.operators.flows import flow_legs
 from flowtally.operators.joins import union_all
 from flowtally.plans import activity_sql, streams_sql
+from flowtally.sources import files
 from flowtally.sources.ledger import LEDGER_TABLES
 from flowtally.sources.store import without_bookkeeping
 from flowtally.streaming import history
 from flowtally.streaming.activity import start_activity, start_top_agents
+from flowtally.streaming.legs import start_flow_legs
 from flowtally.streaming.live import start_live
 from flowtally.streaming.users import start_new_users
-from tests.support import assert_matches_sql, assert_rows, files_in, plan_of
+from tests.support import Stopped, assert_matches_sql, assert_rows, files_in, plan_of, stop
 from tests.worked_ledger import START
 
 
@@ -77,3 +79,19 @@ def test_user_counts_keep_a_compact_history(inputs, store, monkeypatch):
     monkeypatch.setattr(history, "MAX_BROADCAST_ROWS", 0)
     assert_compact(start_new_users, inputs, store)
     assert_matches_sql(store.daily_users.read(), streams_sql.NEW_AND_RETURNING_USERS, inputs.root)
+
+
+def test_legs_keep_a_compact_history(inputs, store):
+    assert_compact(start_flow_legs, inputs, store)
+    assert_matches_sql(store.flow_legs.read(), activity_sql.FLOW_LEGS, inputs.root)
+
+
+def test_a_batch_of_legs_shows_whole_and_once_despite_a_stop(worked, store, monkeypatch):
+    legs = flow_legs(worked.ledger())
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "publish_folder", stop)
+        store.flow_legs.append_batch(legs, 0)
+    assert_rows(store.flow_legs.read(), [])
+    for _ in range(2):
+        store.flow_legs.append_batch(legs, 0)
+    assert_rows(store.flow_legs.read(), legs.collect())
