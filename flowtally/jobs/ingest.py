@@ -17,8 +17,8 @@ from flowtally.operators.flows import flow_legs
 from flowtally.operators.joins import (
     broadcast_if_few,
     hot_keys,
-    join_skewed,
     lookup,
+    never_broadcast,
     shuffle_partitions,
     union_all,
 )
@@ -74,6 +74,12 @@ def _dated_responses(responses: DataFrame, times: DataFrame) -> DataFrame:
     ).selectExpr("*", f"if(answer_day = {UNDATED}, {UNDATED}, {day_of('timestamp')}) AS day")
 
 
+def _timed_outputs(outputs: DataFrame, times: DataFrame, buckets: int) -> DataFrame:
+    """Outputs with their unit's `timestamp`, joined in the shuffle that deals them to buckets."""
+    outputs, times = (rows.repartition(buckets, "unit") for rows in (outputs, times))
+    return outputs.join(never_broadcast(times), "unit", "left")
+
+
 def _with_last_id(responses: DataFrame) -> DataFrame:
     per_day = responses.groupBy("day").agg(*named(last_id="max(aa_response_id)"))
     return responses.drop("last_id").join(F.broadcast(per_day), "day")
@@ -140,7 +146,7 @@ def ingest(
     filed = (
         _with_last_id(responses),
         new.units.withColumn("day", day),
-        join_skewed(outputs, times, "unit").withColumn("day", day),
+        _timed_outputs(outputs, times, tables.pointer.state()["buckets"]).withColumn("day", day),
     )
     parts = [rows.withColumn("appended", F.col("day") != UNDATED) for rows in filed]
     state |= {} if seen["latest_day"] is None else seen
