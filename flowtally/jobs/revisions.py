@@ -11,6 +11,7 @@ from flowtally.functions.columns import named, sums
 from flowtally.functions.periods import DAILY, period_of
 from flowtally.operators.activity import AMOUNTS, KEY, MEASURES, TALLIES, tally_aggregates
 from flowtally.operators.flows import flow_legs
+from flowtally.operators.joins import union_all
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.ledger import Ledger
 from flowtally.sources.scratch import scratch_scope, scratch_table
@@ -32,6 +33,29 @@ def _new_versions(days: list[tuple[int, int, int]], published: list[Version]) ->
     return versions[len(published) :]
 
 
+def _steps(legs: DataFrame) -> DataFrame:
+    """What each `version` adds to the tallies of a row, and to its distinct senders and payers.
+
+    A single row per sender holds its first versions, and the tallies of its legs that were in time,
+    which all show in the very first. The few late legs are tallied apart, without their senders.
+    """
+    late = legs.where("is_late").groupBy("version", *KEY).agg(*tally_aggregates())
+    per_sender = (
+        legs.withColumn("paid_in", F.expr("if(direction = 'in', version, NULL)"))
+        .withColumn("direction", F.expr("if(is_late, NULL, direction)"))
+        .groupBy(*KEY, "trigger_address")
+        .agg(*tally_aggregates(), *named(first_seen="min(version)", first_paid="min(paid_in)"))
+        .selectExpr("*", "stack(2, first_seen, 1, 0, first_paid, 0, 1) AS (version, senders, payers)")
+        .withColumns({name: F.col(name) * F.col("senders") for name in TALLIES})
+    )
+    return (
+        union_all(per_sender, late)
+        .where("version IS NOT NULL")
+        .groupBy("version", *KEY)
+        .agg(*sums(*TALLIES, "senders", "payers"))
+    )
+
+
 def _changes(legs: DataFrame, versions: list[Version], days: set[int]) -> DataFrame:
     """The amounts and counters of each row in every version that shows more of its legs.
 
@@ -44,23 +68,12 @@ def _changes(legs: DataFrame, versions: list[Version], days: set[int]) -> DataFr
     )
     version = """if(aa_response_id <= get(showing, 0), get(showing, 0),
                     get(filter(showing, number -> number >= aa_response_id), 0))"""
-    per_sender = (
+    shown = (
         legs.withColumn("period", period_of("event_time", DAILY))
         .join(F.broadcast(showing.coalesce(1)), "period")
-        .groupBy(*KEY, "trigger_address", *named(version=version))
-        .agg(*tally_aggregates())
-        .where("version IS NOT NULL")
-    )
-    sender = f"OVER (PARTITION BY {', '.join(KEY)}, trigger_address)"
-    steps = (
-        per_sender.selectExpr(
-            "*",
-            f"int(version = min(version) {sender}) AS senders",
-            f"int(version <=> min(if(legs_in > 0, version, NULL)) {sender}) AS payers",
-        )
-        .groupBy("version", *KEY)
-        .agg(*sums(*TALLIES, "senders", "payers"))
+        .selectExpr("*", f"{version} AS version", "aa_response_id > get(showing, 0) AS is_late")
     )
+    steps = _steps(shown)
     so_far = f"OVER (PARTITION BY {', '.join(KEY)} ORDER BY version)"
     return steps.selectExpr(
         "version",
@@ -75,6 +88,10 @@ def _changes(legs: DataFrame, versions: list[Version], days: set[int]) -> DataFr
     )
 
 
+def _stored_legs(ledger: Ledger) -> DataFrame:
+    return scratch_table(flow_legs(ledger).drop("payee"))
+
+
 @scratch_scope()
 def publish_versions(ledger: Ledger, pricing: CurrentPricing, store: Store) -> None:
     """Publish, in one commit, all versions after the last published one.
@@ -85,7 +102,7 @@ def publish_versions(ledger: Ledger, pricing: CurrentPricing, store: Store) -> N
     table = store.activity_revisions
     last_id, open_day = table.state().get("last_version", (0, None))
     published = [] if open_day is None else [(last_id, open_day)]
-    legs = scratch_table(flow_legs(ledger.with_responses(ledger.responses_after(last_id))))
+    legs = _stored_legs(ledger.with_responses(ledger.responses_after(last_id)))
     ids = named(first_id="min(aa_response_id)", last_id="max(aa_response_id)")
     # One row per day.
     per_day = legs.groupBy(*named(day=period_of("event_time", DAILY))).agg(*ids)
@@ -97,7 +114,7 @@ def publish_versions(ledger: Ledger, pricing: CurrentPricing, store: Store) -> N
     if published:
         touched.add(open_day)
         spans = [(day * DAILY.unit_seconds, (day + 1) * DAILY.unit_seconds) for day in touched]
-        legs = flow_legs(ledger.within(*spans))
+        legs = _stored_legs(ledger.within(*spans))
     changes = _changes(legs, published + new, touched).where(f"version > {last_id}")
     # A version that changes nothing still gets its partition, which records that it exists.
     numbers = [(number,) for number, _ in new]

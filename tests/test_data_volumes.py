@@ -6,10 +6,11 @@ from threading import Lock
 import pytest
 
 from flowtally.jobs import ingest
+from flowtally.jobs.revisions import publish_versions
 from flowtally.sources.ledger_tables import BucketedTable
 from flowtally.sources.tables import Table
 from tests.support import assert_rows, plan_of
-from tests.worked_ledger import TABLES
+from tests.worked_ledger import DAILY_ROWS, TABLES
 
 
 @pytest.fixture
@@ -35,3 +36,9 @@ def test_filing_shuffles_the_outputs_once(worked, store, write_plans):
     ingest.ingest(worked.ledger(), store, 0)
     assert shuffles_with("amount", write_plans[store.ledger.outputs.path]) == 1
     assert_rows(store.ledger.outputs.read().drop("day"), TABLES["outputs"])
+
+
+def test_revisions_shuffle_the_senders_once(worked, pricing, store, write_plans):
+    publish_versions(worked.ledger(), pricing, store)
+    assert shuffles_with("trigger_address", write_plans[store.activity_revisions.path]) == 1
+    assert_rows(store.activity_revisions.read().drop("version", "outcome"), DAILY_ROWS)
