@@ -12,7 +12,7 @@ from dataclasses import replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import is_in, named
@@ -81,13 +81,24 @@ def _merging(table: Table, compared: Sequence[str] = (*AMOUNTS, *COUNTERS)) -> T
     return replace(table, combine=choose)
 
 
-def _due_rows(tallies: DataFrame, published: dict[str, Any]) -> DataFrame:
+def one_per_sender(tallies: DataFrame, fresh_from: int | None, *aggregates: Column) -> DataFrame:
+    """`add_up_tallies` without a shuffle for the periods from `fresh_from` on, if that is known.
+
+    Those occur in a single batch, and so have one tally per sender already.
+    """
+    if fresh_from is None:
+        return add_up_tallies(tallies, *aggregates)
+    added_up = add_up_tallies(tallies.where(f"period < {fresh_from:d}"), *aggregates)
+    return added_up.union(tallies.where(f"period >= {fresh_from:d}").select(*added_up.columns))
+
+
+def _due_rows(tallies: DataFrame, fresh_from: int | None, published: dict[str, Any]) -> DataFrame:
     """All rows of the periods that close now, and the touched rows of those closed before.
 
     A row's newest batch tells whether it was touched, so no join gathers a busy agent's tallies.
     """
     newest = named(batch="max(batch)")
-    rows = merge_flows(add_up_tallies(tallies, *newest), *newest)
+    rows = merge_flows(one_per_sender(tallies, fresh_from, *newest), *newest)
     if (was_open := published.get("open_period")) is not None:
         rows = rows.where(f"period >= {was_open:d} OR batch > {published['cursor']:d}")
     return rows.drop("batch")
@@ -128,7 +139,8 @@ class ActivityUpdater:
         def progress(seen: Metrics) -> dict[str, Any]:
             """`due` lists the periods to publish, and last of all the open one."""
             due = sorted({*waiting, *seen["periods"]})
-            return {"feed": self._feed, "cursor": cursor, "due": due}
+            fresh_from = next((each for each in due if not waiting or each > waiting[-1]), None)
+            return {"feed": self._feed, "cursor": cursor, "due": due, "fresh_from": fresh_from}
 
         tallies = batch_tallies(legs, self.grain, cursor)
         self._tallies.append(tallies, progress, periods="collect_set(period)")
@@ -150,7 +162,7 @@ class ActivityUpdater:
         days = set(map(grain.day_of, closed))
         tallies = self._tallies.read_partitions(days).where(is_in("period", closed))
         pricing = pricing.during(*map(grain.closing_hour_of, (closed[0], closed[-1])))
-        add_up = partial(scratch_table, _due_rows(tallies, published))
+        add_up = partial(scratch_table, _due_rows(tallies, added.get("fresh_from"), published))
         price = partial(pricing.prepared_for, tallies, closing_hour("period", grain))
         rollup, pricing = side_by_side(self.store.spark, [add_up, price])
         rows = as_stored(value_activity(rollup, pricing, grain), grain)

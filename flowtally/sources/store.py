@@ -11,6 +11,8 @@ from flowtally.sources.ledger_tables import BucketedTable, LedgerTables
 from flowtally.sources.scratch import scratch_folder
 from flowtally.sources.tables import GrowingTable, StreamSink, Table
 
+_TALLY_ORDER = ("period", "address", "asset")
+
 
 def _by_agent(*then: str) -> dict[str, Any]:
     """A layout in which each file holds a range of agents, so one agent's report skips the rest."""
@@ -64,9 +66,10 @@ class Store:
         """Per-sender subtotals of each batch, from which activity is published and repaired.
 
         Files are sorted by period, so repairing one hour skips the pages of its day's other hours.
+        A row's senders lie together, which keeps the files and the shuffles that read them small.
         """
         name = f"tallies_{grain.name}"
-        return self._growing(name, schemas.SENDER_TALLIES, "day", sort_by=("period",))
+        return self._growing(name, schemas.SENDER_TALLIES, "day", sort_by=_TALLY_ORDER)
 
     def block_sums(self, grain: Grain) -> Table:
         """Each agent's activity summed over long blocks of periods, for rankings over any range."""

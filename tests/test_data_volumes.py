@@ -5,12 +5,13 @@ from threading import Lock
 
 import pytest
 
-from flowtally.jobs import ingest
+from flowtally.functions.periods import HOURLY
+from flowtally.jobs import activity, ingest
 from flowtally.jobs.revisions import publish_versions
 from flowtally.sources.ledger_tables import BucketedTable
 from flowtally.sources.tables import Table
-from tests.support import assert_rows, plan_of
-from tests.worked_ledger import DAILY_ROWS, TABLES
+from tests.support import assert_activity, assert_rows, plan_of
+from tests.worked_ledger import DAILY_ROWS, HOUR, HOURLY_ROWS, TABLES
 
 
 @pytest.fixture
@@ -28,6 +29,19 @@ def write_plans(monkeypatch, large_cluster_plans):
     return plans
 
 
+@pytest.fixture
+def regrouped_periods(monkeypatch):
+    """The periods whose stored tallies are grouped by sender again."""
+    periods, add_up = set(), activity.add_up_tallies
+
+    def recording(tallies, *aggregates):
+        periods.update(row.period for row in tallies.collect())
+        return add_up(tallies, *aggregates)
+
+    monkeypatch.setattr(activity, "add_up_tallies", recording)
+    return periods
+
+
 def shuffles_with(column, plan):
     return len(re.findall(rf"\(\d+\) Exchange\nInput .*\b{column}#", plan))
 
@@ -42,3 +56,10 @@ def test_revisions_shuffle_the_senders_once(worked, pricing, store, write_plans)
     publish_versions(worked.ledger(), pricing, store)
     assert shuffles_with("trigger_address", write_plans[store.activity_revisions.path]) == 1
     assert_rows(store.activity_revisions.read().drop("version", "outcome"), DAILY_ROWS)
+
+
+def test_a_refresh_regroups_only_hours_of_several_batches(worked, pricing, store, regrouped_periods):
+    for up_to in (1, None):
+        activity.refresh_activity(worked.ledger(), pricing, store, HOURLY, up_to)
+    assert regrouped_periods == {HOUR}
+    assert_activity(store.activity(HOURLY).read(), HOURLY_ROWS)
