@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.sources import files, schemas
+from flowtally.sources.scratch import COMPRESSION
 from flowtally.sources.tables import CommitPointer, Folder, GrowingTable
 
 
@@ -34,6 +35,7 @@ class BucketedTable(GrowingTable):
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {name} ({self._stored_schema}) USING parquet
+            OPTIONS (compression '{COMPRESSION}')
             PARTITIONED BY ({", ".join(self._levels)})
             CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self._buckets:d} BUCKETS
             LOCATION '{quoted}'""")

@@ -14,6 +14,9 @@ from flowtally.sources import files
 
 Metrics = dict[str, Any]
 
+# Most bytes are hashes and addresses in text form, which Spark's default codec cannot shrink.
+COMPRESSION = "zstd"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -69,7 +72,7 @@ def _written(rows: DataFrame, spark: SparkSession, removals: ExitStack | None) -
     if removals is not None:
         files.note_own(path)
         removals.callback(files.remove_own, spark, path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)
 
 

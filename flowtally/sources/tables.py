@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from flowtally.functions.columns import is_in, named
 from flowtally.sources import files
-from flowtally.sources.scratch import Metrics
+from flowtally.sources.scratch import COMPRESSION, Metrics
 
 # Replaced folders outlast this many further writes, for the readers that are still at them.
 KEPT_WRITES = 3
@@ -306,7 +306,7 @@ class Table:
         (
             rows.sortWithinPartitions(*levels, *self.sort_by)
             .write.options(**(_SHORT_PAGES if self.clustered else {}))
-            .parquet(self.path, mode="append", partitionBy=list(levels))
+            .parquet(self.path, mode="append", partitionBy=list(levels), compression=COMPRESSION)
         )
 
 
@@ -360,7 +360,7 @@ class StreamSink:
         """Add a stream's numbered batch, unless an earlier attempt at it did."""
         folder, staged = f"{self.path}/batch-{batch:d}", f"{self.path}/_staged-{uuid.uuid4().hex}"
         if not files.matching(self.spark, folder):
-            rows.write.parquet(staged)
+            rows.write.parquet(staged, compression=COMPRESSION)
             files.publish_folder(self.spark, staged, folder)
 
     def read(self) -> DataFrame:

@@ -3,14 +3,16 @@
 import re
 from threading import Lock
 
+import pyarrow.parquet as pq
 import pytest
 
-from flowtally.functions.periods import HOURLY
+from flowtally.functions.periods import DAILY, HOURLY
 from flowtally.jobs import activity, ingest
 from flowtally.jobs.revisions import publish_versions
 from flowtally.sources.ledger_tables import BucketedTable
+from flowtally.sources.scratch import scratch_table
 from flowtally.sources.tables import Table
-from tests.support import assert_activity, assert_rows, plan_of
+from tests.support import assert_activity, assert_rows, data_files, plan_of
 from tests.worked_ledger import DAILY_ROWS, HOUR, HOURLY_ROWS, TABLES
 
 
@@ -63,3 +65,10 @@ def test_a_refresh_regroups_only_hours_of_several_batches(worked, pricing, store
         activity.refresh_activity(worked.ledger(), pricing, store, HOURLY, up_to)
     assert regrouped_periods == {HOUR}
     assert_activity(store.activity(HOURLY).read(), HOURLY_ROWS)
+
+
+def test_stored_and_scratch_tables_are_compressed_tightly(worked, pricing, store):
+    ingest.ingest(worked.ledger(), store, 0)
+    activity.refresh_activity(worked.ledger(), pricing, store, DAILY)
+    for file in (*data_files(store.root), *scratch_table(worked.table("units")).inputFiles()):
+        assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
