@@ -39,7 +39,10 @@ def _added_up(store: Store, grain: Grain, stale: set[Block]) -> DataFrame:
             parts.update((step, period // step) for period in periods[::step])
         else:
             days.update(map(grain.day_of, periods))
-    fresh = period_sums(store.activity(grain).read_partitions(days)).selectExpr("*", "1L AS covers")
+    # No block divides one of the shortest, so their periods are summed as one before any shuffle.
+    start = f"period - pmod(period, {lengths[0]}) AS period"
+    rows = store.activity(grain).read_partitions(days).selectExpr("* EXCEPT (period)", start)
+    fresh = period_sums(rows).selectExpr("*", "1L AS covers")
     intact = (
         store.block_sums(grain)
         .read()
