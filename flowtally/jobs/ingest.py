@@ -54,7 +54,14 @@ def _stored_units(tables: LedgerTables, wanted: DataFrame) -> list[DataFrame]:
 
 
 def _unit_times(new: Ledger, tables: LedgerTables) -> DataFrame:
-    """An instalment's units, and the stored ones that its other rows name."""
+    """An instalment's units, and at least those stored ones that its other rows name.
+
+    If it has more such rows than there are stored units, taking all costs less than choosing.
+    """
+    stored_count = tables.pointer.state().get("unit_count")
+    if stored_count and stored_count <= union_all(new.responses, new.outputs).count():
+        others = as_input(tables.units.read(), "units").join(new.units, "unit", "left_anti")
+        return union_all(new.units, scratch_table(others))
     answered = new.responses.selectExpr("stack(2, trigger_unit, response_unit) AS unit").dropna()
     wanted = answered.union(new.outputs.select("unit")).distinct()
     return union_all(new.units, *_stored_units(tables, wanted.join(new.units, "unit", "left_anti")))
@@ -133,7 +140,8 @@ def ingest(
     if (state := _with_batch(tables.pointer.state(), batch)) is None:
         return
     if "buckets" not in tables.pointer.state():
-        tables.pointer.save_state(feed=feed, buckets=buckets or shuffle_partitions(store.spark))
+        buckets = buckets or shuffle_partitions(store.spark)
+        tables.pointer.save_state(feed=feed, buckets=buckets, unit_count=0)
 
     new = Ledger(*(as_input(getattr(instalment, name), name) for name in LEDGER_TABLES))
     times, day = _unit_times(new, tables), F.expr(day_of("timestamp"))
@@ -150,6 +158,8 @@ def ingest(
     )
     parts = [rows.withColumn("appended", F.col("day") != UNDATED) for rows in filed]
     state |= {} if seen["latest_day"] is None else seen
+    if "unit_count" in (saved := tables.pointer.state()):
+        state["unit_count"] = saved["unit_count"] + new.units.count()
     _commit(tables, dict(zip(tables, parts)), state, UNDATED)
 
 

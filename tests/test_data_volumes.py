@@ -9,10 +9,12 @@ import pytest
 from flowtally.functions.periods import DAILY, HOURLY
 from flowtally.jobs import activity, ingest
 from flowtally.jobs.revisions import publish_versions
+from flowtally.operators.flows import flow_legs
+from flowtally.sources.ledger import LEDGER_TABLES, UNDATED, Ledger, StoredLedger
 from flowtally.sources.ledger_tables import BucketedTable
 from flowtally.sources.scratch import scratch_table
 from flowtally.sources.tables import Table
-from tests.support import assert_activity, assert_rows, data_files, plan_of
+from tests.support import assert_activity, assert_rows, data_files, plan_of, stop
 from tests.worked_ledger import DAILY_ROWS, HOUR, HOURLY_ROWS, TABLES
 
 
@@ -72,3 +74,13 @@ def test_stored_and_scratch_tables_are_compressed_tightly(worked, pricing, store
     activity.refresh_activity(worked.ledger(), pricing, store, DAILY)
     for file in (*data_files(store.root), *scratch_table(worked.table("units")).inputFiles()):
         assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_an_instalment_that_outnumbers_the_stored_units_needs_no_search(worked, store, monkeypatch):
+    responses, units, outputs = map(worked.table, LEDGER_TABLES)
+    ingest.ingest(Ledger(responses.limit(0), units.where("unit < 't4'"), outputs.limit(0)), store, 0)
+    monkeypatch.setattr(ingest, "_stored_units", stop)
+    # One unit comes with both instalments.
+    ingest.ingest(Ledger(responses, units.where("unit >= 't3'"), outputs), store, 1)
+    assert_rows(store.ledger.outputs.read_partitions([UNDATED]), [])
+    assert_rows(flow_legs(StoredLedger.read(store.ledger)), flow_legs(worked.ledger()).collect())
