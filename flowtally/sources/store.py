@@ -82,7 +82,8 @@ class Store:
 
     def window_tallies(self, grain: Grain) -> GrowingTable:
         """Per-sender subtotals of the legs that came in time for `activity_windows`."""
-        return self._growing(f"window_tallies_{grain.name}", schemas.SENDER_TALLIES, "day")
+        name = f"window_tallies_{grain.name}"
+        return self._growing(name, schemas.SENDER_TALLIES, "day", sort_by=_TALLY_ORDER)
 
     def late_legs(self, grain: Grain) -> GrowingTable:
         """The legs that came after their period was appended to `activity_windows`."""

@@ -13,17 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.functions.periods import DAILY, Grain, period_of
-from flowtally.jobs.activity import as_stored, batch_tallies
-from flowtally.operators.activity import add_up_tallies, merge_flows, value_activity
+from flowtally.jobs.activity import as_stored, batch_tallies, one_per_sender
+from flowtally.operators.activity import merge_flows, value_activity
 from flowtally.operators.filters import in_periods
 from flowtally.operators.valuation import CurrentPricing
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.store import Store
+from flowtally.sources.tables import Table
 from flowtally.streaming.runner import start_batches
 
 _BEFORE_ALL_PERIODS = -(2**40)
 
 
+def _reach(tallies: Table, newest: int) -> dict[str, int]:
+    """To be saved with a batch: the `newest` period so far, and where its own periods begin."""
+    before = tallies.state().get("newest") if tallies.is_written() else _BEFORE_ALL_PERIODS
+    return {} if before is None else {"newest": max(before, newest), "fresh_from": before + 1}
+
+
 def _process(
     inputs: Inputs, store: Store, grain: Grain, delay: timedelta, legs: DataFrame, batch: int
 ) -> None:
@@ -35,17 +42,19 @@ def _process(
     was_open = state.get("open_from", _BEFORE_ALL_PERIODS)
     watermark = f"max(event_time) - INTERVAL {delay // timedelta(seconds=1)} SECONDS"
     is_late = period_of("event_time", grain) < was_open
-    now_open, late = legs.agg(period_of(watermark, grain), F.count_if(is_late)).first()
+    periods = [period_of(time, grain) for time in (watermark, "max(event_time)")]
+    now_open, newest, late = legs.agg(*periods, F.count_if(is_late)).first()
     if now_open is None:
         return
     if late:
         set_aside = legs.where(is_late).withColumn("day", period_of("event_time", DAILY))
         store.late_legs(grain).append_batch(set_aside, batch)
-    tallies.append_batch(batch_tallies(legs.where(~is_late), grain, batch), batch)
+    in_time = batch_tallies(legs.where(~is_late), grain, batch)
+    tallies.append_batch(in_time, batch, **_reach(tallies, newest))
 
     if now_open > was_open:
         closed = in_periods(tallies.read(), was_open, now_open - 1, grain)
-        rollup = merge_flows(add_up_tallies(closed))
+        rollup = merge_flows(one_per_sender(closed, tallies.state().get("fresh_from")))
         rows = as_stored(value_activity(rollup, pricing.expecting(closed), grain), grain)
         published.append_batch(rows, batch, open_from=now_open)
 

@@ -1,6 +1,7 @@
 """Jobs shuffle and write their large tables no more often, and no larger, than they must."""
 
 import re
+from datetime import timedelta
 from threading import Lock
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from flowtally.sources.ledger import LEDGER_TABLES, UNDATED, Ledger, StoredLedge
 from flowtally.sources.ledger_tables import BucketedTable
 from flowtally.sources.scratch import scratch_table
 from flowtally.sources.tables import Table
+from flowtally.streaming.windows import start_activity_windows
 from tests.support import assert_activity, assert_rows, data_files, plan_of, stop
 from tests.worked_ledger import DAILY_ROWS, HOUR, HOURLY_ROWS, TABLES
 
@@ -84,3 +86,11 @@ def test_an_instalment_that_outnumbers_the_stored_units_needs_no_search(worked,
     ingest.ingest(Ledger(responses, units.where("unit >= 't3'"), outputs), store, 1)
     assert_rows(store.ledger.outputs.read_partitions([UNDATED]), [])
     assert_rows(flow_legs(StoredLedger.read(store.ledger)), flow_legs(worked.ledger()).collect())
+
+
+def test_windows_regroup_only_hours_of_several_batches(worked, store, regrouped_periods):
+    for batch, part in enumerate(("aa_response_id = 1", "aa_response_id > 1")):
+        store.flow_legs.append_batch(flow_legs(worked.ledger()).where(part), batch)
+        start_activity_windows(worked, store, HOURLY, timedelta(0)).awaitTermination()
+    assert regrouped_periods == {HOUR}
+    assert_activity(store.activity_windows(HOURLY).read(), HOURLY_ROWS)
