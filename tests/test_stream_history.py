@@ -5,7 +5,7 @@ from hashlib import sha256
 
 import pytest
 
-from flowtally.functions.periods import DAILY
+from flowtally.functions.periods import DAILY, HOURLY
 from flowtally.operators.flows import flow_legs
 from flowtally.operators.joins import union_all
 from flowtally.plans import activity_sql, streams_sql
@@ -95,3 +95,11 @@ def test_a_batch_of_legs_shows_whole_and_once_despite_a_stop(worked, store, monk
     for _ in range(2):
         store.flow_legs.append_batch(legs, 0)
     assert_rows(store.flow_legs.read(), legs.collect())
+
+
+def test_hourly_activity_takes_no_state_store(inputs, store):
+    query = start_activity(inputs, store, HOURLY)
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    stored = without_bookkeeping(store.activity(HOURLY).read())
+    assert_matches_sql(stored, activity_sql.ACTIVITY_HOURLY, inputs.root)
