@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.sources import files, schemas
-from flowtally.sources.scratch import COMPRESSION
+from flowtally.sources.scratch import COMPRESSION, COMPRESSION_LEVEL
 from flowtally.sources.tables import CommitPointer, Folder, GrowingTable
 
 
@@ -29,15 +29,20 @@ class BucketedTable(GrowingTable):
     def _buckets(self) -> int:
         return self.state()["buckets"]
 
+    @property
+    def _layout(self) -> str:
+        key = ", ".join(self.sort_by)
+        return f"""OPTIONS (compression '{COMPRESSION}')
+            CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self._buckets:d} BUCKETS"""
+
     def _in_catalog(self) -> str:
-        location, key = files.qualified(self.spark, self.path), ", ".join(self.sort_by)
+        location = files.qualified(self.spark, self.path)
         name = f"flowtally_{sha256(location.encode()).hexdigest()[:24]}_{self._buckets:d}"
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {name} ({self._stored_schema}) USING parquet
-            OPTIONS (compression '{COMPRESSION}')
             PARTITIONED BY ({", ".join(self._levels)})
-            CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self._buckets:d} BUCKETS
+            {self._layout}
             LOCATION '{quoted}'""")
         return name
 
@@ -63,6 +68,21 @@ class BucketedTable(GrowingTable):
         rows.select(*in_files, *self._levels).write.insertInto(self._in_catalog())
 
 
+@dataclass(frozen=True)
+class UnsortedBuckets(BucketedTable):
+    """A bucketed table for hash joins, which need no order within a bucket. It is quick to write.
+
+    Sorting within a bucketed write is slow, as Spark hashes both keys at each comparison.
+    Parquet's dictionaries are off, since hashes, addresses and amounts soon overflow them.
+    """
+
+    @property
+    def _layout(self) -> str:
+        return f"""OPTIONS (compression '{COMPRESSION}', '{COMPRESSION_LEVEL}' '1',
+                            'parquet.enable.dictionary' 'false')
+            CLUSTERED BY ({", ".join(self.sort_by)}) INTO {self._buckets:d} BUCKETS"""
+
+
 @dataclass(frozen=True)
 class ResponseTable(GrowingTable):
     """Each folder is also named by its greatest id, `last_id`, which Spark can hold to a cursor."""

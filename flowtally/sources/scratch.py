@@ -16,6 +16,7 @@ Metrics = dict[str, Any]
 
 # Most bytes are hashes and addresses in text form, which Spark's default codec cannot shrink.
 COMPRESSION = "zstd"
+COMPRESSION_LEVEL = "parquet.compression.codec.zstd.level"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.periods import TIMEFRAMES, Grain
 from flowtally.sources import files, schemas
-from flowtally.sources.ledger_tables import BucketedTable, LedgerTables
+from flowtally.sources.ledger_tables import LedgerTables, UnsortedBuckets
 from flowtally.sources.scratch import scratch_folder
 from flowtally.sources.tables import GrowingTable, StreamSink, Table
 
@@ -96,11 +96,12 @@ class Store:
     def stream_checkpoint(self, job: str) -> str:
         return f"{self.root}/_streams/{job}"
 
-    def stream_history(self, job: str, name: str) -> BucketedTable:
+    def stream_history(self, job: str, name: str) -> UnsortedBuckets:
         """The rows of one kind that a stream has had, each with its `batch`."""
         columns, key = schemas.STREAM_HISTORY[name]
         path = f"{self.stream_checkpoint(job)}/history/{name}"
-        return BucketedTable(self.spark, path, f"{columns}, batch BIGINT, era BIGINT", ("era",), key)
+        schema = f"{columns}, batch BIGINT, era BIGINT"
+        return UnsortedBuckets(self.spark, path, schema, ("era",), key)
 
     def leftovers(self) -> list[str]:
         """All folders that no table needs any more. A run removes only those that it wrote."""

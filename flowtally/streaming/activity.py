@@ -37,7 +37,7 @@ def start_activity(
         _update(updater, inputs, legs, batch)
 
     events, history = interleave(inputs, LEDGER_TABLES), History(inputs, store, job)
-    return start_batches(events, process, store, job, every, history.new_legs)
+    return start_batches(events, process, store, job, every, history.new_legs, read_once=True)
 
 
 def _rank_again(store: Store) -> None:
@@ -61,4 +61,4 @@ def start_top_agents(inputs: Inputs, store: Store, every: str | None = None) ->
         _rank_again(store)
 
     events, history = interleave(inputs, LEDGER_TABLES), History(inputs, store, job)
-    return start_batches(events, process, store, job, every, history.new_legs)
+    return start_batches(events, process, store, job, every, history.new_legs, read_once=True)

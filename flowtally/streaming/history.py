@@ -3,10 +3,11 @@
 Nothing may ever be forgotten, so what a stream has had is kept as Parquet beside its checkpoint,
 which takes a fraction of the disk and the time of Spark's row-by-row state store. The tables are
 bucketed by their join keys. A row is thus shuffled once, on arrival, and later batches only scan it.
+The batch's own rows are put in hash tables, bucket by bucket, so the history is not sorted either.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from flowtally.operators.joins import (
 from flowtally.parallel import side_by_side
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.ledger import LEDGER_TABLES
-from flowtally.sources.scratch import release_shuffles
+from flowtally.sources.scratch import Metrics, release_shuffles
 from flowtally.sources.store import Store
 from flowtally.sources.tables import Marker
 from flowtally.streaming.runner import rows_of_feed
@@ -32,15 +33,21 @@ from flowtally.streaming.runner import rows_of_feed
 _BATCHES_PER_ERA = 256
 # The outputs of this many bytes of units can be sorted in one task's memory.
 _BUCKET_BYTES = 8 * 2**20
+# A hash table cannot spill, so a task builds one of at most so many rows: about 130 MB.
+MAX_HASHED_ROWS = 500_000
 
 
 class Arrivals(NamedTuple):
-    """The rows of one kind up to a `batch`, and how many came with it and before it."""
+    """The rows of one kind up to a `batch`, and how many came with it and before it.
+
+    `fullest_bucket` is the most rows that the batch brought to any one bucket.
+    """
 
     rows: DataFrame
     batch: int
     new_count: int
     earlier_count: int
+    fullest_bucket: int
 
     def so_far(self) -> DataFrame:
         return self.rows.drop("batch")
@@ -50,7 +57,12 @@ class Arrivals(NamedTuple):
 
     def new(self) -> DataFrame:
         """The batch's own rows, marked for a broadcast or else for a join bucket by bucket."""
-        return (F.broadcast if self.are_few() else never_broadcast)(self._part("=", self.new_count))
+        rows = self._part("=", self.new_count)
+        if self.are_few():
+            return F.broadcast(rows)
+        if self.fullest_bucket <= MAX_HASHED_ROWS:
+            return rows.hint("shuffle_hash")
+        return never_broadcast(rows)
 
     def are_few(self) -> bool:
         return self.new_count <= MAX_BROADCAST_ROWS
@@ -67,6 +79,11 @@ def _new_matches(
     return join(left.new(), right.so_far()).unionByName(join(left.earlier(), right.new()))
 
 
+def _with_place(rows: DataFrame) -> DataFrame:
+    """Add each row's `place` in its task, from 1. Spark counts that in an id's lower 33 bits."""
+    return rows.withColumn("place", F.monotonically_increasing_id() % 2**33 + 1)
+
+
 @dataclass(frozen=True)
 class History:
     """What the stream of one `job` has had. Getting the last batch again gives the same rows."""
@@ -105,7 +122,7 @@ class History:
         return layout.load()["buckets"]
 
     def _keep(self, batch: int, buckets: int, name: str, rows: DataFrame) -> Arrivals:
-        table = self.store.stream_history(self.job, name)
+        table = replace(self.store.stream_history(self.job, name), combine=_with_place)
         saved = {"batch": -1, "new": 0, "earlier": 0} | table.state()
         if saved["batch"] not in (batch - 1, batch):
             raise ValueError(f"{table.path} does not lead up to batch {batch}; use a new store")
@@ -115,6 +132,11 @@ class History:
             era = batch // _BATCHES_PER_ERA
             numbered = rows.selectExpr("*", f"{batch:d}L AS batch", f"{era:d}L AS era")
             state = {"batch": batch, "earlier": saved["earlier"] + saved["new"]}
-            table.append(numbered[table.columns], lambda seen: state | {"new": seen["row_count"]})
+
+            def counted(seen: Metrics) -> dict[str, int]:
+                return state | {"new": seen["row_count"], "fullest": seen["fullest"] or 0}
+
+            table.append(numbered[table.columns], counted, fullest="max(place)")
             saved = table.state()
-        return Arrivals(table.read().drop("era"), batch, saved["new"], saved["earlier"])
+        fullest = saved.get("fullest", saved["new"])
+        return Arrivals(table.read().drop("era"), batch, saved["new"], saved["earlier"], fullest)

@@ -56,15 +56,19 @@ def start_batches(
     job: str,
     every: str | None,
     prepare: Callable[[DataFrame, int], DataFrame] = lambda rows, _batch: rows,
+    *,
+    read_once: bool = False,
 ) -> StreamingQuery:
     """Hand each numbered batch to a function, which must cope with getting the last one again.
 
     What `prepare` makes of the batch is first written to a scratch table, so that it is computed
-    once however often it is read. All scratch tables of a batch are removed after it.
+    once however often it is read. Rows that are `read_once` need no such copy. All scratch tables
+    of a batch are removed after it.
     """
 
     @scratch_scope()
-    def stored_first(batch: DataFrame, number: int) -> None:
-        process(scratch_table(prepare(batch, number), store.spark), number)
+    def handle(batch: DataFrame, number: int) -> None:
+        prepared = prepare(batch, number)
+        process(prepared if read_once else scratch_table(prepared, store.spark), number)
 
-    return start(rows.writeStream.foreachBatch(stored_first), store, job, every)
+    return start(rows.writeStream.foreachBatch(handle), store, job, every)

@@ -3,6 +3,7 @@
 from functools import partial
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 
 from flowtally.functions.periods import DAILY, HOURLY
@@ -12,7 +13,7 @@ from flowtally.plans import activity_sql, streams_sql
 from flowtally.sources import files
 from flowtally.sources.ledger import LEDGER_TABLES
 from flowtally.sources.store import without_bookkeeping
-from flowtally.streaming import history
+from flowtally.streaming import history, runner
 from flowtally.streaming.activity import start_activity, start_top_agents
 from flowtally.streaming.legs import start_flow_legs
 from flowtally.streaming.live import start_live
@@ -58,6 +59,55 @@ def test_large_batches_find_each_leg_once_without_shuffling_history(worked, stor
     assert_rows(flow_legs(worked.ledger()), found)
 
 
+def events_of(inputs):
+    feeds = (inputs.table(name).selectExpr("*", f"'{name}' AS feed") for name in LEDGER_TABLES)
+    return union_all(*feeds)
+
+
+@pytest.mark.usefixtures("large_cluster_plans")
+def test_large_batches_are_matched_without_sorting_history(worked, store, monkeypatch):
+    monkeypatch.setattr(history, "MAX_BROADCAST_ROWS", 0)
+    kept, found = history.History(worked, store, "job"), []
+    for batch in range(2):
+        legs = kept.new_legs(events_of(worked).where(f"pmod(hash(*), 2) = {batch}"), batch)
+        assert "Sort" not in plan_of(legs)
+        found += legs.collect()
+    assert_rows(flow_legs(worked.ledger()), found)
+
+
+@pytest.mark.usefixtures("large_cluster_plans")
+@pytest.mark.parametrize("units, join", [(100, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_only_a_crowded_bucket_takes_a_join_that_spills(make_inputs, store, monkeypatch, units, join):
+    monkeypatch.setattr(history, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(history, "MAX_HASHED_ROWS", 99)
+    inputs = make_inputs(
+        responses=[(n + 1, "u", f"a{n}", f"t{n % units}", None, 0) for n in range(100)],
+        units=[(f"t{n}", START) for n in range(units)],
+        outputs=[(f"t{n % units}", f"a{n}", None, 1) for n in range(100)],
+    )
+    legs = history.History(inputs, store, "job").new_legs(events_of(inputs), 0)
+    assert join in plan_of(legs)
+    assert_matches_sql(legs, activity_sql.FLOW_LEGS, inputs.root)
+
+
+def test_history_is_written_without_sorting_or_dictionaries(inputs, store):
+    (outputs,) = history.History(inputs, store, "job").keep(0, outputs=inputs.table("outputs"))
+    folder = store.stream_history("job", "outputs").path
+    buckets = [pq.ParquetFile(file) for file in files_in(folder) if file.suffix == ".parquet"]
+    for bucket in buckets:
+        units = bucket.read()["unit"].to_pylist()
+        assert units != sorted(units)
+        assert not bucket.metadata.row_group(0).column(1).has_dictionary_page
+    assert outputs.fullest_bucket == max(bucket.metadata.num_rows for bucket in buckets)
+
+
+def test_activity_is_tallied_without_a_copy_of_the_legs(worked, store, monkeypatch):
+    monkeypatch.setattr(runner, "scratch_table", stop)
+    start_activity(worked, store, HOURLY).awaitTermination()
+    stored = without_bookkeeping(store.activity(HOURLY).read())
+    assert_matches_sql(stored, activity_sql.ACTIVITY_HOURLY, worked.root)
+
+
 def test_a_checkpoint_without_its_history_is_refused(worked, store):
     with pytest.raises(ValueError, match="does not lead up to batch 3"):
         history.History(worked, store, "job").keep(3, units=worked.table("units"))
